@@ -49,7 +49,7 @@ def communities(edges: DataFrame, seed: int = 0, sweeps: int = 3, min_gain: floa
             break
         moved = level.nodes
         for sweep in range(sweeps):
-            moved = _move_nodes(level, moved, f"{seed}, {depth}, {sweep}")
+            moved = store(_move_nodes(level, moved, f"{seed}, {depth}, {sweep}"), as_parquet=sweep % 4 == 3)
         coarser = _Level.of(
             with_labels(level.edges, moved)
             .groupBy(F.expr("source_label AS source"), F.expr("target_label AS target"))
@@ -69,7 +69,7 @@ def communities(edges: DataFrame, seed: int = 0, sweeps: int = 3, min_gain: floa
     return parts.join(finest.nodes.frame, "node").selectExpr("node", "component AS community", "strength")
 
 
-def _move_nodes(level: _Level, nodes: Stored, salt: str) -> Stored:
+def _move_nodes(level: _Level, nodes: Stored, salt: str) -> DataFrame:
     """Move all nodes at once, each to the neighbouring community that gains most.
 
     Moves only go from a higher hash of the label to a lower one, so two communities never trade places.
@@ -83,10 +83,9 @@ def _move_nodes(level: _Level, nodes: Stored, salt: str) -> Stored:
     )
     volumes = nodes.frame.groupBy(F.expr("label AS choice")).agg(F.expr("sum(strength) AS volume"))
     gain = f"pull - strength / {level.total} * (volume - if(choice = label, strength, 0))"
-    return store(
+    return (
         lookup(lookup(pulls, nodes, "node"), volumes, "choice")
         .where(f"xxhash64({salt}, choice) <= xxhash64({salt}, label)")
         .groupBy("node")
-        .agg(F.expr(f"max(struct({gain}, choice = label, choice)).choice AS label"), F.expr("max(strength) AS strength")),
-        as_parquet=True,
+        .agg(F.expr(f"max(struct({gain}, choice = label, choice)).choice AS label"), F.expr("max(strength) AS strength"))
     )

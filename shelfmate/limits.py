@@ -33,7 +33,7 @@ def long_column(spark: SparkSession) -> int:
 
 def pruning_pairs(spark: SparkSession) -> int:
     """Pairs in long columns above which pruning them pays for its extra passes."""
-    return int(spark.conf.get(PRUNING_PAIRS, "25000000"))
+    return int(spark.conf.get(PRUNING_PAIRS, "15000000"))
 
 
 def task_count(spark: SparkSession, rows: float) -> int:

@@ -10,6 +10,7 @@ therefore costs one step rather than one per subset.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -20,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from shelfmate import limits
 from shelfmate.kernels import itemsets as kernels
-from shelfmate.mining.pairs import item_frequencies, top_partners
-from shelfmate.operators.joins import lookup
+from shelfmate.mining.pairs import item_frequencies, pair_supports, top_partners
+from shelfmate.operators.joins import join_and_reduce, lookup
 from shelfmate.operators.ranking import top_k
+from shelfmate.similarity.search import both_directions
 from shelfmate.sources.scratch import Stored, Table, store
 
 _BRANCH = ["core", "implied", "floor"]
@@ -69,7 +71,7 @@ def top_itemsets(items: Table, k: int = 50, min_support: int = 3, *, closed_only
     if closed_only:
         return ranked
     per_item = best.groupBy("item").agg(F.lit(k).alias("k"), F.expr("collect_list(struct(itemset, support)) AS closed_sets"))
-    return _per_row(per_item, kernels.best_subsets, ranked.schema)
+    return _per_row(per_item.repartition(limits.task_count(items.spark, items.rows), "item"), kernels.best_subsets, ranked.schema)
 
 
 def association_rules(items: Table, min_support: int = 3, min_confidence: float = 0.5) -> DataFrame:
@@ -110,18 +112,9 @@ def _closed(items: Stored, floors: DataFrame) -> DataFrame:
 
 def _grow(items: Stored, floors: DataFrame, closed: bool) -> DataFrame:
     """All branches (core, implied, support, extendable) whose support reaches the floor of their first item."""
-    # Rare items come first: a bestseller's branch then has few later items to choose from.
-    roots = (
-        lookup(items, floors, "item")
-        .groupBy("basket_id")
-        .agg(F.expr("sort_array(collect_list(struct(floor, freq, item))) AS entries"))
-        .groupBy(F.expr("entries.item AS later"), F.expr("entries.floor AS floors"))
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", *(f"slice(later, 1, 0) AS {name}" for name in ("core", "implied", "earlier")))
-    )
     budget = limits.task_rows(items.spark)
     entries = "1 + size(earlier) + size(later)"
-    children, found = _choose_next(roots, "floors[position]", closed), []
+    children, found = _first_branches(items, store(floors, lowest="min(floor)"), closed), []
     while True:
         branches = store(children, entries=f"coalesce(sum({entries}), 0)")
         sizes = branches.frame.groupBy("core").agg(F.expr(f"sum({entries}) AS entries"))
@@ -135,6 +128,47 @@ def _grow(items: Stored, floors: DataFrame, closed: bool) -> DataFrame:
         children = _choose_next(narrowed, "floor", closed)
 
 
+def _first_branches(items: Stored, floors: Stored, closed: bool) -> DataFrame:
+    """One branch per frequent item. Rare items come first, which leaves a bestseller few later ones."""
+    entries = lookup(items, floors, "item").selectExpr("basket_id", "struct(floor, freq, item) AS entry")
+    longest = math.isqrt(limits.task_rows(items.spark))
+    giants = store(items.frame.groupBy("basket_id").count().where(f"count > {longest}").select("basket_id"))
+    roots = (
+        (lookup(entries, giants, "basket_id", "anti") if giants.rows else entries)
+        .repartition(limits.task_count(items.spark, items.rows), "basket_id")
+        .groupBy("basket_id")
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+        .groupBy(F.expr("entries.item AS later"), F.expr("entries.floor AS floors"))
+        .agg(F.expr("count(*) AS copies"))
+        .selectExpr("*", *(f"slice(later, 1, 0) AS {name}" for name in ("core", "implied", "earlier")))
+    )
+    branches = _choose_next(roots, "floors[position]", closed)
+    if not giants.rows:
+        return branches
+    pairs = both_directions(pair_supports(items, floors.facts["lowest"]), "item_a", "item_b")
+    return branches.unionByName(_giant_branches(lookup(entries, giants, "basket_id", "semi"), pairs, closed))
+
+
+def _giant_branches(entries: DataFrame, frequent_pairs: DataFrame, closed: bool) -> DataFrame:
+    """A giant basket is never gathered. It brings to an item's branch only that item's frequent partners."""
+    stored = store(entries)
+    partners = stored.project("basket_id", "entry.item AS item_b", "entry AS partner")
+
+    def gather(offers: DataFrame) -> DataFrame:
+        held = lookup(offers, partners, ["basket_id", "item_b"], even_keys=True)
+        return held.groupBy("basket_id", "entry").agg(
+            F.expr(f"collect_list(if({closed} AND partner < entry, item_b, NULL)) AS earlier"),
+            F.expr("sort_array(collect_list(if(partner > entry, partner, NULL))).item AS later"),
+        )
+
+    # An item is its own partner too, so that the basket counts for items without any other.
+    links = frequent_pairs.drop("support").union(stored.frame.selectExpr("entry.item", "entry.item AS itself").distinct())
+    seekers = stored.project("basket_id", "entry", "entry.item AS item_a")
+    return join_and_reduce(seekers, links, "item_a", ["basket_id", "entry"], gather).selectExpr(
+        "array(entry.item) AS core", "slice(later, 1, 0) AS implied", "entry.floor", "earlier", "later", "1L AS copies"
+    )
+
+
 def _choose_next(baskets: DataFrame, floor: str, closed: bool) -> DataFrame:
     """Send every basket to one child branch per later item."""
     return baskets.selectExpr("*", "posexplode(later) AS (position, chosen)").selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.limits import require_positive
 from shelfmate.operators.joins import lookup
-from shelfmate.operators.matrices import unit_rows
+from shelfmate.operators.matrices import UNIT_LENGTH, rescale_rows
 from shelfmate.sources.scratch import Table, store
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ class Clustering(NamedTuple):
 def cluster_rows(cells: Table, k: int = 20, unsettled_share: float = 0.03, max_passes: int = 100, seed: int = 0) -> Clustering:
     """Group rows by cosine until at most ``unsettled_share`` of them would be closer to another centre."""
     require_positive(k=k, max_passes=max_passes)
-    units, clusters = store(unit_rows(cells)), range(k)
+    units, clusters = store(rescale_rows(cells, [UNIT_LENGTH]).frame), range(k)
     labels = store(units.frame.selectExpr("row_id", f"int(pmod(xxhash64({seed}, row_id), {k})) AS cluster").distinct())
     for passes in range(max_passes):
         members = lookup(units, labels, "row_id")

@@ -14,7 +14,7 @@ from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import global_rank
 from shelfmate.similarity.dense import largest_dot_products, unit_vectors
 from shelfmate.sources.files import Folder
-from shelfmate.sources.scratch import Stored, Table, store
+from shelfmate.sources.scratch import Stored, Table, in_place, store
 from shelfmate.sources.tables import write_table
 
 _MAX_INDEX = 2**31 - 1
@@ -90,7 +90,7 @@ class ImplicitFactorModel:
         """(user_id, rank, item_id, score): every known user's best items outside ``holdings``."""
         users, items = (self._spark.read.parquet(f"{self._path}/{side}_factors").toDF("id", "vector") for side in ("user", "item"))
         held = store(holdings).project("user_id AS id", "item_id AS match_id")
-        return largest_dot_products(users, items, k, held).selectExpr("id AS user_id", "rank", "match_id AS item_id", "score")
+        return largest_dot_products(in_place(users), items, k, held).selectExpr("id AS user_id", "rank", "match_id AS item_id", "score")
 
 
 class RatingFactorModel:
@@ -127,7 +127,7 @@ class RatingFactorModel:
         rows = cells.frame
         for side in ("user", "item"):
             traits = self._spark.read.parquet(f"{self._path}/{side}_traits").toDF(f"{side}_id", f"{side}_bias", f"{side}_traits")
-            rows = lookup(rows, traits, f"{side}_id", "left")
+            rows = lookup(rows, in_place(traits), f"{side}_id", "left")
         taste = "aggregate(zip_with(user_traits, item_traits, (x, y) -> x * y), 0D, (total, x) -> total + x)"
         estimate = f"{model['mean']!r}D + coalesce(user_bias, 0D) + coalesce(item_bias, 0D) + coalesce({taste}, 0D)"
         lowest, highest = model["scale"]

@@ -20,6 +20,9 @@ from shelfmate.sources.scratch import Stored, Table, frame_of, materialize, stor
 # less than 1/10,000 of the work.
 MAX_SPLIT_KEYS = 10_000
 
+# Matches per row, where the number only sizes tasks and is not worth a pass of its own.
+_ASSUMED_MATCHES = 100
+
 Keys = str | Sequence[str]
 Reduce = Callable[[DataFrame], DataFrame]
 
@@ -69,13 +72,18 @@ class JoinLoad:
         return self.sizes.facts["long_matches"] > max(limits.pruning_pairs(self.sizes.spark), self.matches / 2)
 
 
-def lookup(rows: Table, table: Table, on: Keys, how: str = "inner") -> DataFrame:
-    """Join rows, however skewed, to a table with few rows per key. ``how`` is inner, left, semi or anti."""
+def lookup(rows: Table, table: Table, on: Keys, how: str = "inner", *, even_keys: bool = False) -> DataFrame:
+    """Join rows, however skewed, to a table with few rows per key. ``how`` is inner, left, semi or anti.
+
+    ``even_keys`` promises that no key can hold a noticeable share of the rows, which saves looking for one.
+    """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
     keys, table = key_list(on), store(table)
     if table.broadcastable:
         return frame_of(rows).join(F.broadcast(table.frame), keys, how)
+    if even_keys:
+        return frame_of(rows).join(table.frame.hint("merge"), keys, how)
     rows = store(rows)
     return _Grid(JoinLoad.between(rows, table, keys), keys).join(rows.frame, table.frame, how)
 
@@ -91,12 +99,13 @@ def join_and_reduce(
     """
     keys, owners = key_list(on), key_list(owner)
     left, right = store(left), store(right)
-    load = load or JoinLoad.between(left, right, keys)
-    tasks = limits.task_count(left.spark, load.matches + left.rows)
     if right.broadcastable:
+        tasks = limits.task_count(left.spark, load.matches if load else left.rows * _ASSUMED_MATCHES)
         clustered = left.frame.repartition(tasks, *owners).sortWithinPartitions(*owners, *keys)
         return reduce(clustered.join(F.broadcast(right.frame), keys))
 
+    load = load or JoinLoad.between(left, right, keys)
+    tasks = limits.task_count(left.spark, load.matches + left.rows)
     grid = _Grid(load, keys)
     owner_sizes = left.frame.groupBy(*owners).count().where(f"count > {2 * left.rows / tasks}")
     large = store(owner_sizes.orderBy(F.desc("count")).limit(MAX_SPLIT_KEYS).select(*owners))

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import comparable
 from shelfmate.operators.joins import Keys, key_list, lookup
-from shelfmate.sources.scratch import Table, frame_of, store
+from shelfmate.sources.scratch import Stored, Table, store
 
 _USABLE = "col_id IS NOT NULL AND weight != 0 AND abs(weight) < double('inf')"
 
-# Euclidean length in one pass. Rows of huge or tiny weights are summed at another scale, where squares fit.
-_LENGTH = """CASE WHEN max(abs(weight)) > 1e140 THEN sqrt(sum(weight * 1e-200 * (weight * 1e-200))) * 1e200
-                  WHEN max(abs(weight)) < 1e-140 THEN sqrt(sum(weight * 1e200 * (weight * 1e200))) * 1e-200
-                  ELSE sqrt(sum(weight * weight)) END"""
-
 
 def sparse_cells(vectors: DataFrame, keys: Keys = "row_id") -> DataFrame:
     """The usable cells of sparse vectors. A column repeated within a vector keeps its largest weight."""
@@ -59,28 +56,58 @@ def row_profile(vectors: DataFrame) -> DataFrame:
     )
 
 
-def with_row_statistics(cells: Table, **statistics: str) -> DataFrame:
-    """Attach SQL aggregates over its row to every cell. Unlike a window, this never gathers a row."""
+def with_row_statistics(cells: Table, *statistics: Column) -> Stored:
+    """Attach numeric aggregates over its row to every cell. Unlike a window, this never gathers a row."""
     cells = store(cells)
-    aggregates = (F.expr(f"{sql} AS {name}") for name, sql in statistics.items())
-    return lookup(cells, cells.frame.groupBy("row_id").agg(*aggregates), "row_id")
+    rows = store(cells.frame.groupBy("row_id").agg(*statistics))
+    joined = lookup(cells, rows, "row_id")
+    if not rows.broadcastable:
+        return store(joined)
+    # Repeating a broadcast join costs less than writing the cells again.
+    return replace(cells, frame=joined, nbytes=cells.nbytes + 8 * len(statistics) * cells.rows)
+
+
+class Rescaling(NamedTuple):
+    """One step of normalising rows: a weight becomes ``apply(weight, statistic(the weights of its row))``.
+
+    Without a ``statistic``, ``apply`` takes the weight alone. Cells that become zero or null disappear.
+    """
+
+    apply: Callable[..., Column]
+    statistic: Callable[[Column], Column] | None = None
+
+
+def rescale_rows(cells: Table, steps: Sequence[Rescaling]) -> Stored:
+    """Apply the steps in turn. Cells without a ``weight`` column weigh 1."""
+    cells = store(cells)
+    for step in steps:
+        arguments = [weight_of(cells)]
+        if step.statistic:
+            measured = with_row_statistics(cells, step.statistic(*arguments).alias("statistic"))
+            arguments.append(F.expr("statistic"))
+        else:
+            measured = cells
+        rescaled = measured.frame.select("row_id", "col_id", step.apply(*arguments).cast("double").alias("weight"))
+        cells = replace(measured, frame=rescaled.where("weight != 0"))
+    return cells
+
+
+def weight_of(cells: Stored) -> Column:
+    return F.expr("weight" if "weight" in cells.frame.columns else "1D")
 
 
-def unit_rows(cells: Table, negligible: float = 0.0) -> DataFrame:
-    """Scale rows to Euclidean length 1, leaving out those whose weights are all below ``negligible``."""
-    measured = with_row_statistics(cells, length=_LENGTH, largest="max(abs(weight))")
-    return measured.where(f"largest >= {negligible}").selectExpr("row_id", "col_id", "weight / length AS weight")
+def euclidean_length(weight: Column) -> Column:
+    """An aggregate. Rows of huge or tiny weights are summed at another scale, at which their squares fit."""
 
+    def at_scale(factor: float) -> Column:
+        scaled = weight * factor
+        return F.sqrt(F.sum(scaled * scaled)) / factor
 
-def centred_unit_rows(cells: Table) -> DataFrame:
-    """Subtract each row's mean absolute weight from its cells and scale what is left to length 1."""
-    centred = with_row_statistics(cells, centre="avg(abs(weight))").where("weight != centre")
-    return unit_rows(centred.selectExpr("row_id", "col_id", "weight - centre AS weight"), negligible=5e-10)
+    largest = F.max(F.abs(weight))
+    return F.when(largest > 1e140, at_scale(1e-200)).when(largest < 1e-140, at_scale(1e200)).otherwise(at_scale(1.0))
 
 
-def absolute_rows(cells: Table) -> DataFrame:
-    """Replace weights by their absolute values."""
-    return frame_of(cells).withColumn("weight", F.abs("weight"))
+UNIT_LENGTH = Rescaling(F.try_divide, euclidean_length)
 
 
 def sum_cells(fragments: DataFrame) -> DataFrame:

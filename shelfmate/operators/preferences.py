@@ -14,7 +14,7 @@ from shelfmate.limits import require_positive
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.matrices import pack_vectors
 from shelfmate.operators.ranking import Order, limit_per_key
-from shelfmate.sources.scratch import Stored, Table, frame_of, store
+from shelfmate.sources.scratch import Stored, Table, frame_of, project, store
 
 HAS_IDS = "user_id IS NOT NULL AND item_id IS NOT NULL"
 IS_RATING = f"{HAS_IDS} AND coalesce(abs(pref) < double('inf'), true)"
@@ -110,7 +110,7 @@ def as_matrix(cells: Table, rows: str = "item_id") -> Table:
     names = [f"{rows} AS row_id", f"{columns} AS col_id"]
     if "pref" in frame_of(cells).columns:
         names.append("pref AS weight")
-    return cells.project(*names) if isinstance(cells, Stored) else cells.selectExpr(*names)
+    return project(cells, *names)
 
 
 @dataclass(frozen=True)

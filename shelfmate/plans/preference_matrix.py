@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.ids import id_to_index
 from shelfmate.operators.matrices import pack_vector_segments
 from shelfmate.operators.preferences import Preparation, PreparedCells, item_index, prepare_cells
 from shelfmate.sources.files import Folder
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import store_at
 from shelfmate.sources.tables import write_table
 from shelfmate.sources.text import Paths, TextFormat, accepted_lines, parse_preferences, read_preferences, rejected_lines
 
@@ -22,16 +22,10 @@ RATING_MATRIX_SCHEMA = "item_id bigint, user_id bigint, pref double, item_index
 
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write good lines to ``output/preferences`` and bad ones to ``output/quarantine``; return every verdict."""
-    parsed = materialize(parse_preferences(lines))
-    write_table(accepted_lines(parsed), f"{output}/preferences")
-    write_table(rejected_lines(parsed), f"{output}/quarantine")
-    return parsed
-
-
-def _write_counting(frame: DataFrame, path: str, condition: str = "true") -> int:
-    observation = Observation()
-    write_table(frame.observe(observation, F.expr(f"count_if({condition}) AS n")), path)
-    return observation.get["n"]
+    parsed = parse_preferences(lines)
+    good = write_table(accepted_lines(parsed), f"{output}/preferences").withColumn("status", F.lit("ok"))
+    bad = write_table(rejected_lines(parsed), f"{output}/quarantine").withColumnRenamed("reason", "status")
+    return good.unionByName(bad.drop("line"), allowMissingColumns=True)
 
 
 def write_rating_matrix(
@@ -39,9 +33,7 @@ def write_rating_matrix(
 ) -> tuple[PreparedCells, dict[str, int]]:
     """Write the matrix cells and the rejected lines; return the cells and the counts of what was left out."""
     parsed = read_preferences(spark, inputs, boolean=preparation.boolean, text=text)
-    # One scan serves both outputs; only rejected lines keep their text.
-    parsed = materialize(parsed.withColumn("line", F.expr("if(status = 'ok', NULL, line)")))
-    rejected = _write_counting(rejected_lines(parsed), rejected_path)
+    rejected = store_at(rejected_lines(parsed), rejected_path).rows
     prepared = prepare_cells(accepted_lines(parsed), preparation)
     write_table(prepared.cells.frame.select("item_id", "user_id", "pref", id_to_index("item_id").alias("item_index")), path)
     return prepared, {"lines_rejected": rejected, "ratings_used": prepared.cells.rows, "ratings_neglected": prepared.neglected}
@@ -60,7 +52,7 @@ def run_preparation(
     )
     write_table(item_index(prepared.cells.frame), f"{output}/item_index")
     vectors = pack_vector_segments(prepared.cells, "user_id", {"item_id": "item_ids", "pref": "prefs"})
-    counters["num_users"] = _write_counting(vectors, f"{output}/user_vectors", "segment = 0")
+    counters["num_users"] = store_at(vectors, f"{output}/user_vectors", users="count_if(segment = 0)").facts["users"]
     Folder(spark, output).write_json("counters.json", counters)
     log.info("prepared the rating matrix: %s", counters)
     return counters

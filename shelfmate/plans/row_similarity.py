@@ -12,7 +12,7 @@ from shelfmate.operators.matrices import declared_columns, sparse_cells
 from shelfmate.plans.phases import JobReport, Phase, PhaseRange, input_state, run_phases
 from shelfmate.similarity.index import Comparison, MatrixIndex, weigh
 from shelfmate.similarity.search import best_of_pairs, contending_pairs
-from shelfmate.sources.scratch import frame_of
+from shelfmate.sources.scratch import in_place
 from shelfmate.sources.tables import SCHEMAS, write_table
 
 PHASES = ("weights", "pairwise", "best_per_row")
@@ -38,16 +38,16 @@ def run_row_similarity(
     weights_dir, pairwise_dir = f"{work_dir}/weights", f"{work_dir}/pairwise"
 
     def normalise() -> dict[str, int]:
-        weighted = frame_of(weigh(sparse_cells(vectors), comparison))
+        weighted = weigh(sparse_cells(vectors), comparison).frame
         if "norm" not in weighted.columns:
             weighted = weighted.withColumn("norm", F.lit(1.0))
         return {"rows": write_table(weighted, weights_dir).select("row_id").distinct().count()}
 
     def compare() -> dict[str, int]:
         sized = replace(comparison, num_columns=comparison.num_columns or declared_columns(vectors))
-        index = MatrixIndex(spark.read.parquet(weights_dir), sized)
+        index = MatrixIndex(in_place(spark.read.parquet(weights_dir)), sized)
         write_table(contending_pairs(index, list_size).select("row_a", "row_b", "similarity"), pairwise_dir)
-        return {"cooccurrences": (int(index.load.matches) + index.cells.rows) // 2}
+        return {"cooccurrences": index.cooccurrences}
 
     def keep_best() -> None:
         lists = best_of_pairs(spark.read.parquet(pairwise_dir), comparison, list_size)

@@ -36,7 +36,7 @@ FROM matrix_rows LEFT JOIN usable USING (row_id) GROUP BY row_id"""
 
 def transpose_normalized_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An inverted index: for every column, the rows that hold it and their weights at unit row length."""
-    units = matrices.unit_rows(matrix_cells(spark, sf_dir))
+    units = matrices.rescale_rows(matrix_cells(spark, sf_dir), [matrices.UNIT_LENGTH]).frame
     columns = matrices.pack_vectors(units, "col_id", {"row_id": "row_ids", "weight": "weights"})
     return columns.selectExpr("*", "bigint(size(row_ids)) AS nnz")
 

@@ -69,7 +69,7 @@ def rule_score_accuracy(rules: DataFrame, scores: Mapping[str, RuleScore], later
     contents = cases.project("basket_id", "l_item AS r_item", "true AS held")
 
     def check(offers: DataFrame) -> DataFrame:
-        checked = lookup(offers, contents, ["basket_id", "r_item"], "left")
+        checked = lookup(offers, contents, ["basket_id", "r_item"], "left", even_keys=True)
         return checked.groupBy("basket_id", "l_item", "method").agg(F.expr("any(held) AS hit"))
 
     names = cases.spark.range(1).select(F.explode(F.lit(list(scores))).alias("method"))

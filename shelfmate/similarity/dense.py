@@ -75,14 +75,14 @@ def approximate_cosine_neighbours(vectors: DataFrame, k: int = 10, recall: float
     filed = store(targets.frame.withColumn("cell", nearest_cells(1)[0]))
     trial = store(sample(units, CALIBRATION_QUERIES, 1))
     truth = exact(trial).join(trial.frame.select("id", nearest_cells(len(centres)).alias("cells")), "id")
-    depths = lookup(filed.project("id AS match_id", "cell"), truth, "match_id")
+    depths = lookup(filed.project("id AS match_id", "cell"), truth, "match_id", even_keys=True)
     probes = depths.selectExpr(f"percentile_approx(array_position(cells, cell), {recall})").first()[0]
 
     probing = units.frame.withColumn("cell", F.explode(nearest_cells(probes)))
     found = store(best_matches(probing, filed, kernels.dot_product, k, skip_self=True)).frame
     short = store(units.frame.join(found.where(f"rank = {k}"), "id", "anti"))
     if short.rows:
-        found = lookup(found, short.project("id"), "id", "anti").unionByName(exact(short))
+        found = lookup(found, short.project("id"), "id", "anti", even_keys=True).unionByName(exact(short))
     return _strictly_ranked(found, k)
 
 
@@ -109,7 +109,7 @@ def largest_dot_products(queries: Table, targets: Table, k: int, excluded: Table
         .selectExpr("id", "vector", f"{band(f'try_divide(score - 2e-9, {LENGTH})')} AS cell")
         .where("cell >= 0")
     )
-    others = lookup(targets, longest.project("id"), "id", "anti").selectExpr(
+    others = lookup(targets, longest.project("id"), "id", "anti", even_keys=True).selectExpr(
         "id", "vector", f"explode(sequence({band('length')}, {_LAST_BAND})) AS cell"
     )
     return _strictly_ranked(first.unionByName(best_matches(unsettled, others, kernels.dot_product, k, excluded=excluded)), k)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import DECIMALS, comparable
-from shelfmate.limits import require_positive
+from shelfmate.limits import pruning_pairs, require_positive
 from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce, lookup
+from shelfmate.operators.matrices import rescale_rows, weight_of, with_row_statistics
+from shelfmate.similarity.copies import merge_equal_columns
 from shelfmate.similarity.measures import Measure, RowFacts, measure_named
-from shelfmate.sources.scratch import Stored, Table, frame_of, store
+from shelfmate.sources.scratch import Stored, Table, store
 
 
 @dataclass(frozen=True)
@@ -48,41 +51,37 @@ class Comparison:
         return level > 0 if self.threshold is None else level >= comparable(F.lit(self.threshold), self.decimals)
 
 
-def weigh(cells: Table, comparison: Comparison) -> Table:
+def weigh(cells: Table, comparison: Comparison) -> Stored:
     """Normalise cells and attach the row facts that the comparison needs. Without ``weight``, cells weigh 1.
 
     The facts travel with the cells, so the far larger table of pairs is never joined to anything.
     """
     measure = comparison.measure
-    if measure.normalize:
-        cells = measure.normalize(_with_defaults(frame_of(cells), weight=1.0)).where("weight != 0")
-    weight = F.expr("weight" if "weight" in frame_of(cells).columns else "1D")
+    cells = rescale_rows(cells, measure.normalize)
+    weight = weight_of(cells)
     facts = [measure.norm(weight).cast("double").alias("norm")] if measure.norm else []
     if measure.pair_bound and comparison.bar is not None:
         facts += [F.count("*").alias("nnz"), F.max(F.abs(weight)).alias("max_weight")]
-    if not facts:
-        return cells
-    cells = store(cells)
-    rows = store(cells.frame.groupBy("row_id").agg(*facts))
-    weighted = lookup(cells, rows, "row_id")
-    if not rows.broadcastable:
-        return weighted
-    # Repeating a broadcast join costs less than writing the cells again.
-    return replace(cells, frame=weighted, nbytes=cells.nbytes + 8 * len(facts) * cells.rows)
+    return with_row_statistics(cells, *facts) if facts else cells
 
 
 class MatrixIndex:
     """Weighed cells and their column lengths, with the steps that every search strategy shares.
 
     Strategies pass *overlaps* around: row_id_a, row_id_b, norm_a, norm_b, dot (the sum of the terms) and
-    shared (the number of shared columns).
+    shared (the number of shared columns). A column may stand for several equal ones, counted in ``copies``.
     """
 
-    def __init__(self, weighted: Table, comparison: Comparison, load: JoinLoad | None = None) -> None:
+    def __init__(self, weighted: Table, comparison: Comparison) -> None:
         self.cells = store(weighted)
-        self.load = load or JoinLoad.within(self.cells, "col_id")
+        self.load = JoinLoad.within(self.cells, "col_id")
         self.comparison = replace(comparison, num_columns=comparison.num_columns or max(self.load.sizes.rows, 1))
         self.measure: Measure = comparison.measure
+        self.cooccurrences = (int(self.load.matches) + self.cells.rows) // 2
+        if self.load.matches > pruning_pairs(self.cells.spark):
+            merged = merge_equal_columns(self.cells)
+            if merged is not self.cells:
+                self.cells, self.load = merged, JoinLoad.within(merged, "col_id")
 
     @classmethod
     def build(cls, cells: Table, comparison: Comparison) -> MatrixIndex:
@@ -91,16 +90,18 @@ class MatrixIndex:
 
     def compared_by(self, measure: Measure) -> MatrixIndex:
         """The same cells under another measure that normalises and norms them alike."""
-        return MatrixIndex(self.cells, replace(self.comparison, measure=measure), self.load)
+        other = copy.copy(self)
+        other.measure, other.comparison = measure, replace(self.comparison, measure=measure)
+        return other
 
     @property
     def num_columns(self) -> Column:
         return F.lit(float(self.comparison.num_columns))
 
     def sized_cells(self) -> DataFrame:
-        """The cells with ``weight``, ``norm`` and the ``length`` of their column."""
+        """The cells with ``weight``, ``norm``, and the ``copies`` and ``length`` of their column."""
         lengths = self.load.sizes.project("col_id", "right_rows AS length")
-        return _with_defaults(lookup(self.cells, lengths, "col_id"), weight=1.0, norm=0.0)
+        return _with_defaults(lookup(self.cells, lengths, "col_id"), weight=1.0, norm=0.0, copies=1)
 
     def overlaps(self, reduce: Reduce, *, both_directions: bool) -> DataFrame:
         """Reduce, per row_id_a, the overlaps of all rows that share a column."""
@@ -116,7 +117,7 @@ class MatrixIndex:
 
     def sum_terms(self, matches: DataFrame, *extras: Column, counted: str = "true") -> DataFrame:
         """Overlaps from matched cells. A match that is not ``counted`` names a pair but adds nothing to it."""
-        matches = _with_defaults(matches, weight_a=1.0, weight_b=1.0, norm_a=0.0, norm_b=0.0)
+        matches = _with_defaults(matches, weight_a=1.0, weight_b=1.0, norm_a=0.0, norm_b=0.0, copies_a=1)
         if not self.comparison.include_self:
             matches = matches.where("row_id_a != row_id_b")
         if self.measure.pair_bound and self.comparison.bar is not None:
@@ -125,23 +126,25 @@ class MatrixIndex:
         return matches.groupBy("row_id_a", "row_id_b").agg(
             F.expr("max(norm_a) AS norm_a"),
             F.expr("max(norm_b) AS norm_b"),
-            F.sum(F.when(F.expr(counted), self.term("weight_a", "weight_b")).otherwise(0.0)).alias("dot"),
-            F.expr(f"count_if({counted}) AS shared"),
+            F.sum(F.when(F.expr(counted), self.term("weight_a", "weight_b", "copies_a")).otherwise(0.0)).alias("dot"),
+            F.expr(f"sum(if({counted}, copies_a, 0)) AS shared"),
             *extras,
         )
 
     def with_skipped_terms(self, overlaps: DataFrame, skipped: Stored, members: Stored) -> DataFrame:
-        """One row per overlap and ``skipped`` cell of its first row, with the ``extra`` term of that column.
+        """One row per overlap and ``skipped`` cell of its first row, with that column's extra_dot and extra_shared.
 
-        ``members`` holds all cells of the skipped columns. ``extra`` is null unless the second row has one.
+        ``members`` holds all cells of the skipped columns.
         """
         own = lookup(overlaps, skipped.project("row_id AS row_id_a", "col_id", "weight AS own"), "row_id_a", "left")
-        others = members.project("row_id AS row_id_b", "col_id", "weight AS other")
+        others = members.project("row_id AS row_id_b", "col_id", "weight AS other", "copies")
         both = lookup(own, others, ["row_id_b", "col_id"], "left")
-        return both.withColumn("extra", F.when(F.expr("other IS NOT NULL"), self.term("own", "other")))
+        extra = F.when(F.expr("other IS NOT NULL"), self.term("own", "other")).otherwise(0.0)
+        return both.withColumns({"extra_dot": extra, "extra_shared": F.expr("coalesce(copies, 0)")})
 
-    def term(self, first: str, second: str) -> Column:
-        return self.measure.term(F.expr(first), F.expr(second))
+    def term(self, first: str, second: str, copies: str = "copies") -> Column:
+        """What a column and its copies add, given the names of the two weights."""
+        return self.measure.term(F.expr(first), F.expr(second)) * F.expr(copies)
 
     def score(self, overlaps: DataFrame) -> DataFrame:
         """Add ``similarity`` and keep the pairs that pass. Terms that cancel out count as no overlap."""

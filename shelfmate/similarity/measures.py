@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmate.functions.scores import g_statistic
-from shelfmate.operators.matrices import absolute_rows, centred_unit_rows, unit_rows
+from shelfmate.functions.scores import comparable, g_statistic
+from shelfmate.operators.matrices import UNIT_LENGTH, Rescaling, euclidean_length
 
 
 class RowFacts(NamedTuple):
@@ -43,7 +43,7 @@ class Measure:
     Attributes:
         term: What one shared column adds, given the two weights. It must be symmetric.
         similarity: The final formula. It must be symmetric in the two norms.
-        normalize: Rewrites the cells (row_id, col_id, weight) before anything else.
+        normalize: Steps that rewrite each row's weights before anything else.
         norm: An aggregate over the normalised weights of a row.
 
     The other attributes are optional promises that save work without changing results:
@@ -56,7 +56,7 @@ class Measure:
     name: str
     term: Callable[[Column, Column], Column]
     similarity: Callable[[Column, Column, Column, Column], Column]
-    normalize: Callable[[DataFrame], DataFrame] | None = None
+    normalize: Sequence[Rescaling] = ()
     norm: Callable[[Column], Column] | None = None
     pair_bound: Callable[[RowFacts, RowFacts, float], Column] | None = None
     ceiling: Callable[[Column, Column, MatrixFacts], Column] | None = None
@@ -79,6 +79,12 @@ def _share_of_union(dot: Column, norm_a: Column, norm_b: Column, columns: Column
     return dot / F.greatest(norm_a + norm_b - dot, dot)
 
 
+def _closeness(dot: Column, norm_a: Column, norm_b: Column, columns: Column) -> Column:
+    """1 / (1 + distance). A squared distance within the rounding error of the norms is no distance."""
+    squared = norm_a + norm_b - 2.0 * dot
+    return F.when(squared <= 1e-15 * (norm_a + norm_b), 1.0).otherwise(1.0 / (F.sqrt(squared) + 1.0))
+
+
 def _loglikelihood(dot: Column, norm_a: Column, norm_b: Column, columns: Column) -> Column:
     return 1.0 - 1.0 / (1.0 + g_statistic(dot, norm_a, norm_b, columns))
 
@@ -117,7 +123,7 @@ TANIMOTO = Measure(
     trend=Trend.MONOTONE,
 )
 
-WEIGHTED_JACCARD = replace(TANIMOTO, name="weighted_jaccard", term=F.least, normalize=absolute_rows, norm=F.sum)
+WEIGHTED_JACCARD = replace(TANIMOTO, name="weighted_jaccard", term=F.least, normalize=(Rescaling(F.abs),), norm=F.sum)
 
 CITY_BLOCK = Measure(
     "city_block",
@@ -141,18 +147,26 @@ COSINE = Measure(
     "cosine",
     _product,
     lambda dot, norm_a, norm_b, columns: F.least(dot, F.lit(1.0)),
-    normalize=unit_rows,
+    normalize=(UNIT_LENGTH,),
     pair_bound=_enough_weight,
     ceiling=lambda mass, norm, matrix: F.sqrt(mass),
     trend=Trend.MONOTONE,
 )
 
-PEARSON = replace(COSINE, name="pearson", normalize=centred_unit_rows)
+PEARSON = replace(
+    COSINE,
+    name="pearson",
+    normalize=(
+        Rescaling(lambda weight, centre: weight - centre, lambda weight: F.avg(F.abs(weight))),
+        # What centring leaves of a constant row is rounding noise, which has no direction.
+        Rescaling(F.try_divide, lambda weight: F.when(comparable(F.max(F.abs(weight))) > 0, euclidean_length(weight))),
+    ),
+)
 
 EUCLIDEAN = Measure(
     "euclidean",
     _product,
-    lambda dot, norm_a, norm_b, columns: 1.0 / (F.sqrt(F.greatest(norm_a + norm_b - 2.0 * dot, F.lit(0.0))) + 1.0),
+    _closeness,
     norm=lambda weight: F.sum(weight * weight),
     ceiling=lambda mass, norm, matrix: 1.0 / (F.sqrt(F.greatest(norm * (1 - 1e-12) - mass, F.lit(0.0))) + 1.0),
     trend=Trend.MONOTONE,

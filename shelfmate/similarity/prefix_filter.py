@@ -65,10 +65,10 @@ class PrefixFilter:
         index = self._index
         # The row that skips further comes first: every shared column that was missed is among its skipped ones.
         oriented = matches.where("(last_order_a, last_col_a, row_id_a) >= (last_order_b, last_col_b, row_id_b)")
-        best_mass = F.sum(index.term("weight_a", "weight_a")) + F.expr("coalesce(max(skipped_mass_a), 0D)")
+        best_mass = F.sum(index.term("weight_a", "weight_a", "copies_a")) + F.expr("coalesce(max(skipped_mass_a), 0D)")
         hopeful = index.sum_terms(oriented, best_mass.alias("best_mass")).where(self._may_reach("best_mass", "norm_a"))
         return index.score(
             index.with_skipped_terms(hopeful, self._skipped, self._long_cells)
             .groupBy("row_id_a", "row_id_b", "norm_a", "norm_b")
-            .agg(F.expr("max(dot) + coalesce(sum(extra), 0D) AS dot"), F.expr("max(shared) + count(extra) AS shared"))
+            .agg(F.expr("max(dot) + sum(extra_dot) AS dot"), F.expr("max(shared) + sum(extra_shared) AS shared"))
         )

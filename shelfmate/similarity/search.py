@@ -6,12 +6,15 @@ matrix; otherwise copies are set aside, and a threshold or the list size rules o
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.limits import require_positive
-from shelfmate.operators.joins import lookup
+from shelfmate.limits import long_column, require_positive
+from shelfmate.operators.joins import join_and_reduce, lookup
 from shelfmate.operators.ranking import best_first, top_k
+from shelfmate.similarity.copies import surplus_rows
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.prefix_filter import PrefixFilter
 from shelfmate.similarity.shortlists import Shortlists
@@ -33,10 +36,8 @@ def nearest_rows(cells: Table, comparison: Comparison, k: int = 100) -> DataFram
 
 def pairs_in(index: MatrixIndex) -> DataFrame:
     """:func:`similar_pairs` of an indexed matrix."""
-    if PrefixFilter.applies(index):
-        scored = PrefixFilter(index).pairs()
-    else:
-        scored = index.overlaps(index.score, both_directions=False)
+    surplus = _many_copies(index, kept=1)
+    scored = _pairs_through_stand_ins(index, surplus) if surplus else _scored_pairs(index)
     return scored.selectExpr("least(row_id_a, row_id_b) AS row_a", "greatest(row_id_a, row_id_b) AS row_b", *_VALUES)
 
 
@@ -47,12 +48,13 @@ def contending_pairs(index: MatrixIndex, k: int) -> DataFrame:
 
 def nearest_in(index: MatrixIndex, k: int) -> DataFrame:
     """:func:`nearest_rows` of an indexed matrix."""
-    copies = _surplus_copies(index, k) if index.load.crowded else None
-    if copies is None or not copies.rows:
+    # A row with more than k equal rows of smaller id loses every tie, so it is on no list. Its own list equals
+    # that of the last copy that is kept.
+    surplus = _many_copies(index, kept=k + 1)
+    if not surplus:
         return _search(index, k)
-    originals = lookup(index.cells, copies.project("row_id"), "row_id", "anti")
-    lists = store(_search(MatrixIndex(originals, index.comparison), k))
-    inherited = lookup(copies, lists.project("row_id AS stand_in", "neighbour_id", "rank", *_VALUES), "stand_in")
+    lists = store(_search(_without(index, surplus, index.comparison), k))
+    inherited = lookup(surplus, lists.project("row_id AS stand_in", "neighbour_id", "rank", *_VALUES), "stand_in")
     return lists.frame.unionByName(inherited.drop("stand_in"))
 
 
@@ -82,6 +84,34 @@ def _rank(scored: DataFrame, comparison: Comparison, k: int) -> DataFrame:
     return best.select("row_id", "neighbour_id", "rank", *(name for name in _VALUES if name in named.columns))
 
 
+def _many_copies(index: MatrixIndex, kept: int) -> Stored | None:
+    """The surplus copies among the rows, if there are enough of them to make a column long."""
+    surplus = surplus_rows(index.cells, kept) if index.load.crowded else None
+    return surplus if surplus and surplus.rows > long_column(index.cells.spark) else None
+
+
+def _without(index: MatrixIndex, surplus: Stored, comparison: Comparison) -> MatrixIndex:
+    return MatrixIndex(lookup(index.cells, surplus.project("row_id"), "row_id", "anti"), comparison)
+
+
+def _scored_pairs(index: MatrixIndex) -> DataFrame:
+    if PrefixFilter.applies(index):
+        return PrefixFilter(index).pairs()
+    return index.overlaps(index.score, both_directions=False)
+
+
+def _pairs_through_stand_ins(index: MatrixIndex, surplus: Stored) -> DataFrame:
+    """Pair the stand-ins, each with itself too, and hand their pairs on to the rows that they stand for."""
+    pairs = _scored_pairs(_without(index, surplus, replace(index.comparison, include_self=True)))
+    pairs = pairs.withColumn("same_group", F.expr("row_id_a = row_id_b"))
+    for side, other in (("row_id_a", "row_id_b"), ("row_id_b", "row_id_a")):
+        found = store(pairs)
+        by_stand_in = found.project(*(f"{name} AS stand_in" if name == side else name for name in pairs.columns))
+        heirs = surplus.project("stand_in", f"row_id AS {side}")
+        pairs = found.frame.unionByName(join_and_reduce(by_stand_in, heirs, "stand_in", other, lambda rows: rows.drop("stand_in")))
+    return pairs.where(f"NOT same_group OR row_id_a {'<=' if index.comparison.include_self else '<'} row_id_b")
+
+
 def _search(index: MatrixIndex, k: int) -> DataFrame:
     def rank(scored: DataFrame) -> DataFrame:
         return _rank(scored, index.comparison, k)
@@ -95,23 +125,3 @@ def _search(index: MatrixIndex, k: int) -> DataFrame:
     if filtered:
         return rank(both_directions(filtered.pairs(), "row_id_a", "row_id_b"))
     return index.overlaps(lambda overlaps: rank(index.score(overlaps)), both_directions=True)
-
-
-def _surplus_copies(index: MatrixIndex, k: int) -> Stored:
-    """Rows (row_id, stand_in) that have more than ``k`` equal rows with smaller ids.
-
-    Such a row loses every tie and is on no list, and its own list equals that of the last copy that is kept.
-    Rows are compared by their size and a 128-bit hash of their cells.
-    """
-    cell = "col_id, weight" if "weight" in index.cells.frame.columns else "col_id"
-    content = ["size", "low_hash", "high_hash"]
-    rows = store(
-        index.cells.frame.groupBy("row_id").agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"bit_xor(xxhash64(1, {cell})) AS low_hash"),
-            F.expr(f"bit_xor(xxhash64(2, {cell})) AS high_hash"),
-        )
-    )
-    last_kept = top_k(rows.frame, content, ["row_id"], k + 1).where(f"rank > {k}")
-    copies = lookup(rows, last_kept.selectExpr(*content, "row_id AS stand_in"), content)
-    return store(copies.where("row_id > stand_in").select("row_id", "stand_in"))

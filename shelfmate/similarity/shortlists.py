@@ -34,7 +34,7 @@ class Shortlists:
         # and the row itself, takes one more place on the shortlist.
         longest = (
             self._cells.frame.groupBy("row_id")
-            .agg(F.expr("max(struct(length, col_id, weight, norm)) AS cell"), F.expr("sum(length - 1) AS partners"))
+            .agg(F.expr("max(struct(length, col_id, weight, norm, copies)) AS cell"), F.expr("sum(length - 1) AS partners"))
             .selectExpr("row_id", "cell.*", f"{k} + 1 + partners - (cell.length - 1) AS places")
             .withColumn("saved", F.expr("length - places - 3 * sqrt(length)"))
         )
@@ -56,14 +56,14 @@ class Shortlists:
         whole = F.lit(_WHOLE_COLUMN).cast("bigint")
         cell_key, block_key = ["row_id", "col_id"], ("col_id", "block")
 
-        kept = lookup(cells, self._skipped.project(*cell_key), cell_key, "anti").withColumn("block", whole)
-        seekers = store(kept.unionByName(lookup(opened, cells, cell_key)))
+        kept = lookup(cells, self._skipped.project(*cell_key), cell_key, "anti", even_keys=True).withColumn("block", whole)
+        seekers = store(kept.unionByName(lookup(opened, cells, cell_key, even_keys=True)))
         offers = store(cells.frame.withColumn("block", whole).unionByName(members.frame.select(*kept.columns)))
 
         def complete(matches: DataFrame) -> DataFrame:
             partial = self._index.sum_terms(matches, counted=f"block = {_WHOLE_COLUMN}")
             overlaps = self._index.with_skipped_terms(partial, self._skipped, members).withColumns(
-                {"dot": F.expr("dot + coalesce(extra, 0D)"), "shared": F.expr("shared + int(extra IS NOT NULL)")}
+                {"dot": F.expr("dot + extra_dot"), "shared": F.expr("shared + extra_shared")}
             )
             return reduce(self._index.score(overlaps))
 

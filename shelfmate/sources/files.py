@@ -75,3 +75,16 @@ class Folder:
             yield f"{self.path}/{name}"
         finally:
             self._fs.delete(self._at(name), True)
+
+
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Make sure that overwriting ``path`` can replace nothing but the output of an earlier run.
+
+    The first run leaves a hidden note beside the folder. A folder with content and no such note is refused.
+    """
+    parent, _, name = str(path).rstrip("/").rpartition("/")
+    siblings, note = Folder(spark, parent or "."), f".{name}.output"
+    if not siblings.exists(note):
+        if siblings.exists(name) and Folder(spark, path).names():
+            raise FileExistsError(f"{path} holds files that no job of this library wrote")
+        siblings.write_json(note, {})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +36,18 @@ class Ledger:
 
     A delivery writes only its own rows, as new Parquet folders, and then publishes a numbered manifest that
     lists the folders of every table. A stop before that leaves the previous state in force. Reading applies
-    the table's fold, which must give the same result however the rows are grouped; a table that has reached
-    ``max_parts`` folders is folded into one. There must be one writer at a time.
+    the table's fold, which must give the same result however the rows are grouped. Every ``fan_in`` folders of
+    one generation are folded into one of the next, so a row is rewritten only a logarithmic number of times.
+    There must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, folds: Mapping[str, Fold] | None = None, max_parts: int = 16
+        self, spark: SparkSession, path: str, folds: Mapping[str, Fold] | None = None, fan_in: int = 8
     ) -> None:
         self.spark = spark
         self.path = path
         self._folds = dict(folds or {})
-        self._max_parts = max_parts
+        self._fan_in = fan_in
         self._manifests = Folder(spark, f"{path}/manifests")
         self._known: dict[str, Any] = {"number": 0, "tables": {}, "facts": {}}
         if published := [name for name in self._manifests.names() if name.endswith(".json")]:
@@ -69,9 +70,7 @@ class Ledger:
 
     def changes(self, table: str) -> DataFrame:
         """A table's rows before its fold, for readers that narrow them by key first."""
-        entry = self._manifest()["tables"][table]
-        paths = [f"{self.path}/{table}/{part}" for part in entry["parts"]]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        return self._scan(table, self._manifest()["tables"][table]["parts"])
 
     def fold(self, table: str, rows: DataFrame) -> DataFrame:
         return self._folds[table](rows) if table in self._folds else rows
@@ -90,20 +89,28 @@ class Ledger:
         manifest = self._manifest()
         name, tables = self._next_name(), dict(manifest["tables"])
         for table, rows in (replace or {}).items():
-            tables[table] = self._write(table, rows, [])
+            tables[table] = self._add(table, rows, {})
         for table, rows in (merge or {}).items():
-            parts = tables[table]["parts"] if table in tables else []
-            if len(parts) >= self._max_parts:
-                rows, parts = self.fold(table, self.changes(table).unionByName(rows)), []
-            tables[table] = self._write(table, rows, parts)
+            tables[table] = self._add(table, rows, tables[table]["parts"] if table in tables else {})
         self._manifests.publish_json(
             name, {"number": manifest["number"] + 1, "tables": tables, "facts": {**manifest["facts"], **facts}}
         )
 
-    def _write(self, table: str, rows: DataFrame, kept_parts: list[str]) -> dict[str, Any]:
+    def _add(self, table: str, rows: DataFrame, parts: dict[str, int]) -> dict[str, Any]:
+        """Write rows as one more folder, absorbing full generations. ``parts`` maps folders to generations."""
+        generation = 0
+        while list(parts.values()).count(generation) >= max(self._fan_in - 1, 1):
+            generation += 1
+        kept = {part: age for part, age in parts.items() if age >= generation}
+        if generation:
+            rows = self.fold(table, self._scan(table, parts.keys() - kept.keys()).unionByName(rows))
         part = uuid.uuid4().hex
         rows.write.parquet(f"{self.path}/{table}/{part}")
-        return {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
+        return {"schema": rows.schema.jsonValue(), "parts": {**kept, part: generation}}
+
+    def _scan(self, table: str, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._known["tables"][table]["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{table}/{part}" for part in parts))
 
     def retired_folders(self) -> list[str]:
         """Folders that the current state no longer uses, for the owner's retention policy."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmate import limits
+from shelfmate.sources.tables import write_table
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -84,15 +86,39 @@ def store(table: Table, *, as_parquet: bool = False, **facts: str) -> Stored:
         if missing:
             return replace(table, facts={**table.facts, **table.frame.selectExpr(*missing).first().asDict()})
         return table
+    return _measure(table, _through_parquet if as_parquet else materialize, facts)
+
+
+def store_at(frame: DataFrame, path: str, **facts: str) -> Stored:
+    """Like :func:`store`, but into a job's own table, which it replaces."""
+    return _measure(frame, lambda observed: write_table(observed, path), facts)
+
+
+def in_place(frame: DataFrame) -> Stored:
+    """Measure a frame that is a plain scan of a table, without copying it."""
+
+    def scan(observed: DataFrame) -> DataFrame:
+        observed.write.format("noop").mode("overwrite").save()
+        return frame
+
+    return _measure(frame, scan, {})
+
+
+def _measure(table: DataFrame, compute: Callable[[DataFrame], DataFrame], facts: dict[str, str]) -> Stored:
     sizes = " + ".join(["8L", *(_bytes(f"`{column.name}`", column.dataType) for column in table.schema)])
     wanted = {**facts, "_rows": "count(*)", "_bytes": f"coalesce(sum({sizes}), 0)"}
     observation = Observation()
     observed = table.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items()))
-    frame = _through_parquet(observed) if as_parquet else materialize(observed)
+    frame = compute(observed)
     measured = dict(observation.get)
     return Stored(frame, measured.pop("_rows"), measured.pop("_bytes"), measured)
 
 
+def project(table: Table, *expressions: str) -> Table:
+    """Rename or drop columns of a frame or a stored frame, which stays what it is."""
+    return table.project(*expressions) if isinstance(table, Stored) else table.selectExpr(*expressions)
+
+
 def _through_parquet(frame: DataFrame) -> DataFrame:
     path = new_workspace(frame.sparkSession, "intermediate")
     frame.write.parquet(path)

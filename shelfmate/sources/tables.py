@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.sources.files import claim_output
+
 _CELLS = "array<struct<col_id: bigint, weight: double>>"
 
 SCHEMAS = {
@@ -30,5 +32,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a job's table in place of its earlier version, and return it as read back."""
+    claim_output(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

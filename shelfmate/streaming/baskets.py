@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmate.functions.dates import delivered_in_time, utc_day
+from shelfmate.functions.dates import delivered_in_time, time_slot, utc_day
 from shelfmate.mining.pairs import CONFIDENCE, LOYALTY, item_frequencies, pair_supports, with_item_facts
 from shelfmate.operators.baskets import occurrences
 from shelfmate.operators.preferences import timed_events
 from shelfmate.recommend.neighbourhood import best_add_on
 from shelfmate.similarity.search import both_directions
 from shelfmate.sources.ledger import Fold, latest, summed
-from shelfmate.sources.scratch import store
+from shelfmate.sources.scratch import in_place, store
 from shelfmate.sources.tables import write_table
 from shelfmate.streaming.job import MAX_DELAY_DAYS, Changes, TableJob, watermark_delay
 
@@ -101,7 +101,7 @@ class BasketSuggestions(TableJob):
         write_table(rules, f"{self.path}/model")
 
     def transform(self, baskets: DataFrame) -> DataFrame:
-        self._rules = store(self.spark.read.parquet(f"{self.path}/model"))
+        self._rules = in_place(self.spark.read.parquet(f"{self.path}/model"))
         return _first_deliveries(baskets)
 
     def changes(self, batch: DataFrame) -> Changes:
@@ -116,31 +116,36 @@ class BasketSuggestions(TableJob):
 class PurchaseAttribution(TableJob):
     """Credits each bought item to its buyer's last view of it. Both streams must run in order of dt.
 
-    Each side waits in the join until the watermark shows that no partner can arrive any more. The views of one
-    user and item are dealt over ``shards`` keys, and the far rarer purchases look in all of them.
+    Each side waits in the join until the watermark shows that no partner can arrive any more. Views are filed
+    under their time ``slot``, which spreads a busy user and item over many keys, and the far rarer purchases
+    look into each slot within their reach.
     """
 
     within: timedelta = timedelta(hours=168)
     max_delay_days: int = MAX_DELAY_DAYS
-    shards: int = 4
+    slot: timedelta = timedelta(days=2)
 
     def folds(self) -> Mapping[str, Fold]:
         return {"credits": latest(["basket_id", "item", "user_id"], "last_seen")}
 
     def transform(self, log: DataFrame, baskets: DataFrame) -> DataFrame:
         in_time, delay = delivered_in_time(self.max_delay_days), watermark_delay(self.max_delay_days)
+        earliest = f"event_time - INTERVAL {int(self.within.total_seconds())} SECONDS"
         views = (
             timed_events(log.where(in_time))
-            .selectExpr("user_id", "string(item_id) AS item", f"pmod(hash(event_time), {self.shards}) AS shard", "event_time AS last_seen")
+            .selectExpr("user_id", "string(item_id) AS item", "event_time AS last_seen")
             .withWatermark("last_seen", delay)
+            .dropDuplicates()
+            .withColumn("slot", time_slot("last_seen", self.slot))
         )
         purchases = (
             _distinct_items(baskets.where(in_time).where("user_id IS NOT NULL"), "user_id", "event_time")
-            .withColumn("shard", F.expr(f"explode(sequence(0, {self.shards - 1}))"))
             .withWatermark("event_time", delay)
+            .dropDuplicates()
+            .withColumn("slot", F.explode(F.sequence(*(time_slot(end, self.slot) for end in (earliest, "event_time")))))
         )
-        recent = f"last_seen <= event_time AND event_time <= last_seen + INTERVAL {int(self.within.total_seconds())} SECONDS"
-        return purchases.join(views, ["user_id", "item", "shard"]).where(recent).select("basket_id", "item", "user_id", "last_seen")
+        recent = f"last_seen >= {earliest} AND last_seen <= event_time"
+        return purchases.join(views, ["user_id", "item", "slot"]).where(recent).select("basket_id", "item", "user_id", "last_seen")
 
     def changes(self, batch: DataFrame) -> Changes:
         return Changes({"credits": self.tables.fold("credits", batch)})
