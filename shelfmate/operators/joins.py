@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.sources.scratch import Stored, Table, frame_of, materialize, store
+from shelfmate.sources.scratch import Stored, Table, frame_of, store
 
 # Only this many of the heaviest keys are split. That bounds their broadcast, and every other key carries
 # less than 1/10,000 of the work.
@@ -82,10 +82,20 @@ def lookup(rows: Table, table: Table, on: Keys, how: str = "inner", *, even_keys
     keys, table = key_list(on), store(table)
     if table.broadcastable:
         return frame_of(rows).join(F.broadcast(table.frame), keys, how)
-    if even_keys:
-        return frame_of(rows).join(table.frame.hint("merge"), keys, how)
-    rows = store(rows)
-    return _Grid(JoinLoad.between(rows, table, keys), keys).join(rows.frame, table.frame, how)
+    if not even_keys:
+        rows = store(rows)
+        if rows.rows > limits.task_rows(rows.spark):
+            grid = _Grid(_estimated_sizes(rows, keys), keys, limits.task_count(rows.spark, rows.rows + table.rows))
+            if grid.heavy_keys:
+                return grid.join(rows.frame, table.frame, how)
+    return frame_of(rows).join(table.frame.hint("merge"), keys, how)
+
+
+def _estimated_sizes(rows: Stored, keys: list[str]) -> DataFrame:
+    """Key sizes from a sample in which a heavy key shows some hundred times. They only steer the partitioning."""
+    fraction = min(1.0, 500 / limits.task_rows(rows.spark))
+    sample = rows.frame.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg(F.expr(f"count(*) / {fraction}D AS left_rows"), F.expr("1 AS right_rows"))
 
 
 def join_and_reduce(
@@ -106,11 +116,11 @@ def join_and_reduce(
 
     load = load or JoinLoad.between(left, right, keys)
     tasks = limits.task_count(left.spark, load.matches + left.rows)
-    grid = _Grid(load, keys)
+    grid = _Grid(load.sizes.frame, keys, tasks)
     owner_sizes = left.frame.groupBy(*owners).count().where(f"count > {2 * left.rows / tasks}")
     large = store(owner_sizes.orderBy(F.desc("count")).limit(MAX_SPLIT_KEYS).select(*owners))
     usual = left.frame.join(F.broadcast(large.frame), owners, "anti")
-    result = reduce(grid.join_at_owner(usual, right.frame, owners, tasks))
+    result = reduce(grid.join_at_owner(usual, right.frame, owners))
     if large.rows:
         unusual = left.frame.join(F.broadcast(large.frame), owners, "semi")
         result = result.unionByName(reduce(grid.join(unusual, right.frame, "inner")))
@@ -138,15 +148,14 @@ def reduce_pairs(members: Table, group: Keys, member: str, reduce: Reduce) -> Da
 class _Grid:
     """Cuts heavy keys into tiles. A row hashes to one piece of its side and meets every piece of the other."""
 
-    def __init__(self, load: JoinLoad, keys: list[str]) -> None:
-        spark = load.sizes.spark
-        budget = limits.task_rows(spark)
+    def __init__(self, sizes: DataFrame, keys: list[str], tasks: int) -> None:
+        budget = limits.task_rows(sizes.sparkSession)
         self._keys = keys
         self._tile_keys = [*keys, "_left_piece", "_right_piece"]
         self._side = math.isqrt(budget)
-        self._tasks = limits.task_count(spark, load.matches + load.sizes.rows)
+        self._tasks = tasks
         heavy = (
-            load.sizes.frame.selectExpr(
+            sizes.selectExpr(
                 *keys,
                 f"greatest(1, ceil(left_rows / {budget} * least(right_rows + 1, {self._side}))) AS _left_pieces",
                 f"greatest(1, ceil(right_rows / {self._side})) AS _right_pieces",
@@ -156,7 +165,9 @@ class _Grid:
             .orderBy(F.desc("_work"))
             .limit(MAX_SPLIT_KEYS)
         )
-        self._heavy = F.broadcast(materialize(heavy.drop("_work")))
+        chosen = store(heavy.drop("_work"))
+        self.heavy_keys = chosen.rows
+        self._heavy = F.broadcast(chosen.frame)
 
     def _deal(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         columns = [f"`{name}`" for name in rows.columns]
@@ -174,7 +185,7 @@ class _Grid:
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return self._meet(left, self._deal(right, "right", "left"), how)
 
-    def join_at_owner(self, left: DataFrame, right: DataFrame, owners: list[str], tasks: int) -> DataFrame:
+    def join_at_owner(self, left: DataFrame, right: DataFrame, owners: list[str]) -> DataFrame:
         """The inner join, partitioned by owner. Right rows travel in bounded arrays and unfold on arrival."""
         payload = [name for name in right.columns if name not in self._keys]
         position = f"row_number() OVER (PARTITION BY {', '.join(self._tile_keys)} ORDER BY _right_piece)"
@@ -184,4 +195,4 @@ class _Grid:
             .groupBy(*self._tile_keys, "_pack")
             .agg(F.collect_list(F.struct(*payload)).alias("_matches"))
         )
-        return self._meet(left, packs, "inner").repartition(tasks, *owners).select(*left.columns, F.inline("_matches"))
+        return self._meet(left, packs, "inner").repartition(self._tasks, *owners).select(*left.columns, F.inline("_matches"))

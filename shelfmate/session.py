@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""A Spark session with the settings that suit the jobs. The library also runs on any other session."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ DEFAULTS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -169,7 +169,8 @@ def _in_cells(vectors: Stored) -> Stored:
 
 def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Of equal vectors, only the k + 1 with the smallest ids can be on any list."""
-    return top_k(vectors, "vector", ["id"], k + 1).drop("rank")
+    hashed = vectors.withColumn("digest", F.xxhash64("vector"))
+    return top_k(hashed, ["digest", "vector"], ["id"], k + 1).drop("digest", "rank")
 
 
 def _strictly_ranked(matches: DataFrame, k: int) -> DataFrame:

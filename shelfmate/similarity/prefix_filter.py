@@ -2,7 +2,8 @@
 
 Columns are ordered longest first. Every row skips as many of its first long columns as could not, even
 together, lift any partner over the threshold. The last shared column of a qualifying pair is then skipped by
-neither row, so the pair is still found, and the skipped terms are added for the pairs that are.
+neither row, so the pair is still found. A 64-bit mask of each row's long columns then shows that most pairs
+lack a skipped column they would need, and the skipped terms are looked up for the few that remain.
 """
 
 from __future__ import annotations
@@ -34,15 +35,23 @@ class PrefixFilter:
         mass = F.sum(index.term("weight", "weight")).over(Window.partitionBy("row_id").orderBy("rank"))
         self._skipped = store(first_long.withColumn("mass", mass).where(~self._may_reach("mass", "norm")))
 
-        per_row = self._skipped.frame.groupBy("row_id").agg(
-            F.expr("max(mass) AS skipped_mass"),
-            F.expr("-min(length) AS last_order"),
-            F.expr("max_by(col_id, rank) AS last_col"),
+        bit = "shiftleft(1L, hash(col_id) & 63)"
+        per_row = (
+            self._skipped.frame.unionByName(self._long_cells.frame.select("row_id", "col_id"), allowMissingColumns=True)
+            .groupBy("row_id")
+            .agg(
+                F.expr("-min(length) AS last_order"),
+                F.expr("max_by(col_id, rank) AS last_col"),
+                F.expr(f"bit_or({bit}) AS long_mask"),
+                F.expr(f"bit_or(if(rank > 0, {bit}, 0L)) AS skipped_mask"),
+                F.expr("max(mass) AS skipped_mass"),
+                F.min(F.when(F.expr("rank > 0"), index.term("weight", "weight"))).alias("skipped_least"),
+            )
         )
         kept = lookup(cells, per_row, "row_id", "left").where(
             "last_order IS NULL OR -length > last_order OR (-length = last_order AND col_id > last_col)"
         )
-        self._kept = store(kept.drop("length"))
+        self._kept = store(kept.select(*index.cells.frame.columns, *per_row.columns[1:]))
         self.load = JoinLoad.within(self._kept, "col_id")
 
     @staticmethod
@@ -58,14 +67,21 @@ class PrefixFilter:
 
     def pairs(self) -> DataFrame:
         """Every qualifying pair once, scored, in either direction."""
-        first, second = as_side(self._kept, "a"), as_side(self._kept, "b")
+        partners = self._kept.project(*(name for name in self._kept.frame.columns if not name.startswith("skipped_")))
+        first, second = as_side(self._kept, "a"), as_side(partners, "b")
         return join_and_reduce(first, second, "col_id", "row_id_a", self._complete, self.load)
 
     def _complete(self, matches: DataFrame) -> DataFrame:
         index = self._index
         # The row that skips further comes first: every shared column that was missed is among its skipped ones.
-        oriented = matches.where("(last_order_a, last_col_a, row_id_a) >= (last_order_b, last_col_b, row_id_b)")
-        best_mass = F.sum(index.term("weight_a", "weight_a", "copies_a")) + F.expr("coalesce(max(skipped_mass_a), 0D)")
+        oriented = matches.where(
+            """CASE WHEN last_col_a <=> last_col_b THEN row_id_a >= row_id_b
+                    WHEN last_order_a = last_order_b THEN last_col_a > last_col_b
+                    ELSE last_order_a > last_order_b OR last_order_b IS NULL END"""
+        )
+        lacking = "bit_count(skipped_mask_a & ~coalesce(long_mask_b, 0L))"
+        open_mass = F.expr(f"coalesce(max(greatest(skipped_mass_a - {lacking} * skipped_least_a, 0D)), 0D)")
+        best_mass = F.sum(index.term("weight_a", "weight_a", "copies_a")) + open_mass
         hopeful = index.sum_terms(oriented, best_mass.alias("best_mass")).where(self._may_reach("best_mass", "norm_a"))
         return index.score(
             index.with_skipped_terms(hopeful, self._skipped, self._long_cells)

@@ -18,13 +18,6 @@ from shelfmate.sources.scratch import materialize
 # A row is in time if it is delivered on the UTC day of its event or at most this many days later.
 MAX_DELAY_DAYS = 7
 
-# State lives on disk and is checkpointed as changes. No result waits for a watermark, so empty batches are skipped.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 _starting = threading.Lock()
 
 
@@ -67,7 +60,8 @@ class StreamJob(ABC):
         """Start a query. It copies the session's settings, so defaults for those left unset last only this long."""
         defaults = {
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            **_STREAM_DEFAULTS,
+            # No result waits for a watermark, so a batch without rows would have nothing to do.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").trigger(**self.trigger)
         with _starting:

@@ -11,12 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmate.functions.dates import utc_day
 from shelfmate.functions.text import parse_day
+from shelfmate.operators.joins import lookup
 from shelfmate.operators.preferences import timed_events
 from shelfmate.operators.ranking import top_k
-from shelfmate.sources.ledger import Fold
+from shelfmate.sources.ledger import Fold, summed
+from shelfmate.sources.scratch import store
 from shelfmate.sources.text import accepted_lines, parse_preferences, rejected_lines
 from shelfmate.streaming.job import Changes, StreamJob, TableJob
 
+_ENTRY = ["window_start", "item_id"]
+
 
 class PreferenceIngest(StreamJob):
     """Lands lines (line_id, folder, line) in a typed table divided by day, and bad lines in a quarantine."""
@@ -70,28 +74,64 @@ class RecentUserItems(TableJob):
 class TopItems(TableJob):
     """Keeps the ``size`` items with the most users for a window of ``days`` UTC days starting on every day.
 
-    No row is too late to revise its windows, so who was counted in which window is remembered for good.
+    No row is too late to revise its windows. Instead of state for every window, user and item, the job keeps
+    the days on which a user visited an item in a table, and a batch reads the days around its own.
     """
 
     size: int = 10
     days: int = 7
-    output_mode = "update"
 
     def folds(self) -> Mapping[str, Fold]:
-        return {"charts": _chart("window_start", "n_users", self.size)}
+        return {
+            "visits": lambda rows: rows.distinct().sortWithinPartitions("day"),
+            "audiences": lambda rows: summed(_ENTRY, "n_users")(rows).sortWithinPartitions("window_start"),
+            "charts": _chart("window_start", "n_users", self.size),
+        }
 
     def transform(self, log: DataFrame) -> DataFrame:
+        return timed_events(log).select("item_id", "user_id", F.unix_date(utc_day("event_time")).alias("day"))
+
+    def changes(self, batch: DataFrame) -> Changes:
+        resumed, reach = self.tables.has("visits"), self.days - 1
+        visits = store(batch.distinct(), days="collect_set(day)")
+        near = {day + shift for day in visits.facts["days"] for shift in range(-reach, reach + 1)}
+        near_days = f"({', '.join(map(str, near)) or 'NULL'})"
+
+        history = visits.frame.selectExpr("*", "int(NULL) AS known_day")
+        if resumed:
+            known = self.tables.changes("visits").where(f"day IN {near_days}")
+            visitors = visits.project("item_id", "user_id")
+            known = lookup(known, visitors, ["item_id", "user_id"], "semi", even_keys=True)
+            history = history.unionByName(known.selectExpr("*", "day AS known_day"))
+        gains = store(self._gained_users(history))
+
+        totals = gains.frame
+        if resumed:
+            earlier = self.tables.changes("audiences").where(f"window_start IN {near_days}")
+            earlier = lookup(earlier, gains.project(*_ENTRY), _ENTRY, "semi", even_keys=True)
+            totals = summed(_ENTRY, "n_users")(totals.unionByName(earlier))
+        return Changes(
+            {
+                "visits": visits.frame.sortWithinPartitions("day"),
+                "audiences": gains.frame.sortWithinPartitions("window_start"),
+                "charts": self.tables.fold("charts", totals),
+            }
+        )
+
+    def _gained_users(self, history: DataFrame) -> DataFrame:
+        """A window gains a user through that user's first visit in it, unless it holds a visit known before."""
+        by_day = "PARTITION BY item_id, user_id ORDER BY day DESC"
         return (
-            timed_events(log)
-            .select("user_id", "item_id", utc_day("event_time").alias("day"), F.expr(f"explode(sequence(0, {self.days - 1})) AS age"))
-            .selectExpr("date_sub(day, age) AS window_start", "item_id", "user_id")
-            .dropDuplicates()
-            .groupBy("window_start", "item_id")
+            history.selectExpr(
+                "item_id",
+                f"greatest(day - {self.days}, lead(day) OVER ({by_day})) + 1 AS first_start",
+                f"least(day, min(known_day) OVER ({by_day}) - {self.days}) AS last_start",
+            )
+            .where("first_start <= last_start")
+            .selectExpr("explode(sequence(first_start, last_start)) AS window_start", "item_id")
+            .groupBy(*_ENTRY)
             .agg(F.expr("count(*) AS n_users"))
         )
 
-    def changes(self, batch: DataFrame) -> Changes:
-        return Changes({"charts": self.tables.fold("charts", batch)})
-
     def result(self) -> DataFrame:
-        return self.tables.read("charts")
+        return self.tables.read("charts").withColumn("window_start", F.date_from_unix_date("window_start"))
