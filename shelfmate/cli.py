@@ -76,7 +76,9 @@ def _mine(spark: SparkSession, args: Namespace) -> Report:
 def _rules(spark: SparkSession, args: Namespace) -> Report:
     """Turn stored patterns into lists of related items."""
     mined = related_items.read_mined(spark, args.patterns)
-    rules = related_items.run_rules(mined, args.output, _rule_settings(args), _exceptions(spark, args), args.min_support)
+    rules = related_items.run_rules(
+        mined, args.output, _rule_settings(args), _exceptions(spark, args), args.min_support
+    )
     return {"rules": rules.count()}
 
 
@@ -190,7 +192,9 @@ def build_parser() -> ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def job(name: str, run: Callable[[SparkSession, Namespace], Report]) -> ArgumentParser:
-        added = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
+        added = jobs.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+        )
         added.set_defaults(run=run)
         return added
 

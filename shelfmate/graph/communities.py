@@ -23,7 +23,7 @@ class _Level(NamedTuple):
     def of(cls, edges: DataFrame) -> _Level:
         stored = store(edges, as_parquet=True, total="sum(weight)", inner="sum(if(source = target, weight, 0))")
         nodes = stored.frame.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
-        return cls(stored, store(nodes.selectExpr("node", "node AS label", "strength"), squares="sum(pow(strength, 2))"))
+        return cls(stored, store(nodes.withColumn("label", F.expr("node")), squares="sum(pow(strength, 2))"))
 
     @property
     def total(self) -> int:
@@ -87,5 +87,7 @@ def _move_nodes(level: _Level, nodes: Stored, salt: str) -> DataFrame:
         lookup(lookup(pulls, nodes, "node"), volumes, "choice")
         .where(f"xxhash64({salt}, choice) <= xxhash64({salt}, label)")
         .groupBy("node")
-        .agg(F.expr(f"max(struct({gain}, choice = label, choice)).choice AS label"), F.expr("max(strength) AS strength"))
+        .agg(
+            F.expr(f"max(struct({gain}, choice = label, choice)).choice AS label"), F.expr("max(strength) AS strength")
+        )
     )

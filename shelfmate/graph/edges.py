@@ -25,6 +25,8 @@ def support_edges(items: Stored, min_support: int) -> DataFrame:
 
 def loyal_edges(items: Stored, min_support: int, min_loyalty: float) -> DataFrame:
     """The :func:`support_edges` whose baskets are at least ``min_loyalty`` of those holding either item."""
-    pairs = with_item_facts(support_edges(items, min_support).toDF("l_item", "r_item", "weight"), item_frequencies(items))
+    pairs = with_item_facts(
+        support_edges(items, min_support).toDF("l_item", "r_item", "weight"), item_frequencies(items)
+    )
     loyal = pairs.where(f"weight / (l_freq + r_freq - weight) >= {min_loyalty}")
     return loyal.selectExpr("l_item AS source", "r_item AS target", "weight")

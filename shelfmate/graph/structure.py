@@ -30,8 +30,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     remaining, merges = store(edges.select("source", "target").where("source != target")), []
     while remaining.rows:
-        ends = (f"struct(xxhash64({len(merges)}, {end}) AS priority, {end} AS id)" for end in ("source", "target"))
-        lowest = store(remaining.frame.groupBy(F.expr("source AS node")).agg(F.expr(f"min(least({', '.join(ends)})).id AS label")))
+        choices = remaining.frame.selectExpr("source AS node", "explode(array(source, target)) AS label")
+        lowest_hash = F.expr(f"min(struct(xxhash64({len(merges)}, label), label)).label AS label")
+        lowest = store(choices.groupBy("node").agg(lowest_hash))
         merges.append(store(relabel(relabel(lowest, lowest), lowest)))
         between = with_labels(remaining, merges[-1]).selectExpr("source_label AS source", "target_label AS target")
         remaining = store(between.where("source != target").distinct(), as_parquet=True)
@@ -58,7 +59,9 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         previous_total = cores.facts["total"]
         # A node's histogram has one row per distinct value, fewer than sqrt(2 * edges).
         histogram = lookup(links, cores.project("node AS target", "core"), "target").groupBy("node", "core").count()
-        backed = histogram.selectExpr("node", "least(core, sum(count) OVER (PARTITION BY node ORDER BY core DESC)) AS core")
+        backed = histogram.selectExpr(
+            "node", "least(core, sum(count) OVER (PARTITION BY node ORDER BY core DESC)) AS core"
+        )
         cores = store(backed.groupBy("node").agg(F.expr("max(core) AS core")), total="sum(core)")
     return (
         nodes.selectExpr("node", "0L AS degree", "0L AS core")

@@ -58,7 +58,9 @@ def walk_neighbours(edges: DataFrame, steps: int = 3, decay: float = 0.5, k: int
     starts = moves.frame.selectExpr("position AS source", "position", "1D AS score", "true AS is_start").distinct()
 
     def advance(walks: DataFrame) -> DataFrame:
-        return walks.groupBy("source", "target").agg(F.expr("sum(score * chance) AS score"), F.expr("any(is_start) AS direct"))
+        return walks.groupBy("source", "target").agg(
+            F.expr("sum(score * chance) AS score"), F.expr("any(is_start) AS direct")
+        )
 
     def choose(walks: DataFrame) -> DataFrame:
         return top_k(advance(walks).where("source != target"), "source", best_first("score", "target"), k).drop("rank")

@@ -46,7 +46,8 @@ def euclidean_similarity(queries: np.ndarray, targets: np.ndarray) -> np.ndarray
 
 def best_in_tile(tile: pa.Table, metric: Metric, k: int, skip_self: bool) -> pa.Table:
     """Every query's ``k`` best targets of a tile, by score rounded to 9 decimals, ties to the smaller id."""
-    queries, targets, excluded = (tile.filter(pc.field("role") == role).sort_by("id") for role in (QUERY, TARGET, EXCLUDED))
+    tile = tile.sort_by("id")
+    queries, targets, excluded = (tile.filter(pc.equal(tile["role"], role)) for role in (QUERY, TARGET, EXCLUDED))
     if not len(queries) or not len(targets):
         return _MATCHES.empty_table()
     width = pc.max(pc.list_value_length(tile["vector"])).as_py()
@@ -63,18 +64,38 @@ def best_in_tile(tile: pa.Table, metric: Metric, k: int, skip_self: bool) -> pa.
         scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
         if skip_self:
             scores[ids[:, None] == target_ids] = -np.inf
-        # Anything that could round to the k-th score is in contention.
-        rows, columns = np.nonzero(scores >= np.nan_to_num(np.partition(scores, -k, axis=1)[:, [-k]]) - 2e-9)
-        order = np.lexsort((columns, -np.rint(scores[rows, columns] * 1e9 + 1e-6), rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append(pa.table([ids[rows[kept]], target_ids[columns[kept]], scores[rows[kept], columns[kept]]], schema=_MATCHES))
+        rows, columns = _best_entries(scores, k)
+        found.append(pa.table([ids[rows], target_ids[columns], scores[rows, columns]], schema=_MATCHES))
     return pa.concat_tables(found)
 
 
+def _best_entries(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` best finite scores. Only those near the k-th or above are sorted."""
+    rows, columns = np.nonzero(scores >= np.nan_to_num(np.partition(scores, -k, axis=1)[:, [-k]]) - 2e-9)
+    order = np.lexsort((columns, -np.rint(scores[rows, columns] * 1e9 + 1e-6), rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept]
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances by a matrix product, and a generous bound on their rounding errors."""
+    sizes = np.square(points).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)
+    return sizes - 2 * points @ centres.T, 1e-12 * sizes.max(axis=1, keepdims=True)
+
+
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
-    """The numbers of every vector's ``count`` best centres by dot product, best first."""
-    scores = as_matrix(vectors, centres.shape[1]) @ centres.T
-    return as_vectors(np.argsort(-scores, axis=1, kind="stable")[:, :count])
+    """The numbers of every vector's ``count`` nearest centres, nearest first."""
+    squares, _ = _squared_distances(as_matrix(vectors, centres.shape[1]), centres)
+    return as_vectors(np.argsort(squares, axis=1, kind="stable")[:, :count])
+
+
+def cells_within(vectors: pa.Array, reaches: pa.Array, centres: np.ndarray) -> pa.Array:
+    """The cells within each vector's reach. A cell lies behind the plane halfway to the vector's own centre."""
+    squares, error = _squared_distances(as_matrix(vectors, centres.shape[1]), centres)
+    apart, apart_error = _squared_distances(centres[squares.argmin(axis=1)], centres)
+    to_plane = (squares - squares.min(axis=1, keepdims=True) - error) / (2 * np.sqrt(apart + apart_error))
+    rows, cells = np.nonzero(to_plane <= reaches.to_numpy()[:, None])
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)).astype(np.int32), cells)
 
 
 def partial_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ search and inherits its handling of very long baskets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,15 @@ from shelfmate.operators.diagnostics import sweep
 from shelfmate.operators.joins import lookup, reduce_pairs
 from shelfmate.operators.ranking import global_rank
 from shelfmate.similarity.index import Comparison, MatrixIndex
-from shelfmate.similarity.measures import COOCCURRENCE, DOT_PRODUCT, WEIGHTED_JACCARD
+from shelfmate.similarity.measures import COOCCURRENCE, DOT_PRODUCT, TANIMOTO
 from shelfmate.similarity.search import nearest_in, nearest_rows, pairs_in
 from shelfmate.sources.scratch import Table, frame_of, store
 
 CONFIDENCE = "support / l_freq"
 LOYALTY = "try_divide(support, l_freq + r_freq - support)"
 
+_WEIGHTED_LOYALTY = replace(TANIMOTO, name="weighted_loyalty", term=F.least, norm=F.sum)
+
 
 def item_frequencies(items: Table) -> DataFrame:
     """(item, freq): an item's units over all baskets, or its baskets if units are not given."""
@@ -41,9 +44,10 @@ def _support_index(items: Table, min_support: int) -> MatrixIndex:
     require_positive(min_support=min_support)
     items, cell = store(items), ["item AS row_id", "basket_id AS col_id"]
     threshold = min_support if min_support > 1 else None
+    measure = COOCCURRENCE
     if "units" in items.frame.columns:
-        return MatrixIndex(items.project(*cell, "double(units) AS weight"), Comparison(DOT_PRODUCT, threshold, decimals=None))
-    return MatrixIndex(items.project(*cell), Comparison(COOCCURRENCE, threshold, decimals=None))
+        measure, cell = DOT_PRODUCT, [*cell, "double(units) AS weight"]
+    return MatrixIndex(items.project(*cell), Comparison(measure, threshold, decimals=None))
 
 
 def pair_supports(items: Table, min_support: int = 1) -> DataFrame:
@@ -62,7 +66,8 @@ def with_item_facts(pairs: Table, facts: Table, sides: str = "lr") -> DataFrame:
     """Attach the columns of a per-item table to pairs, prefixed ``l_`` or ``r_``. Unknown items drop the pair."""
     facts = store(facts)
     for side in sides:
-        pairs = lookup(pairs, facts.project(*(f"{name} AS {side}_{name}" for name in facts.frame.columns)), f"{side}_item")
+        prefixed = facts.project(*(f"{name} AS {side}_{name}" for name in facts.frame.columns))
+        pairs = lookup(pairs, prefixed, f"{side}_item")
     return frame_of(pairs)
 
 
@@ -97,8 +102,10 @@ def decayed_partners(items: DataFrame, today: date, half_life_days: float, k: in
     """Every item's ``k`` most loyal partners when a basket's weight halves with every ``half_life_days`` of dt."""
     weight = f"pow(0.5D, datediff(DATE '{today}', dt) / {float(half_life_days)}D)"
     cells = items.selectExpr("item AS row_id", "basket_id AS col_id", f"{weight} AS weight")
-    lists = nearest_rows(cells, Comparison(WEIGHTED_JACCARD, threshold=0.0), k)
-    return lists.selectExpr("row_id AS l_item", "neighbour_id AS r_item", "rank", "dot AS support", "similarity AS loyalty")
+    lists = nearest_rows(cells, Comparison(_WEIGHTED_LOYALTY, threshold=0.0), k)
+    return lists.selectExpr(
+        "row_id AS l_item", "neighbour_id AS r_item", "rank", "dot AS support", "similarity AS loyalty"
+    )
 
 
 def rising_pairs(items: DataFrame, min_support: int = 2, min_growth: int = 2) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.operators.joins import JoinLoad, join_and_reduce, lookup
+from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce, lookup
 from shelfmate.sources.scratch import Stored, store
 
 
@@ -40,20 +40,14 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
     ends = ordinary.project("user_id", "item AS last", "last_time")
     load = JoinLoad.within(ordinary, "user_id")
 
-    def in_order(matches: DataFrame) -> DataFrame:
-        return matches.where("first_time < last_time")
+    def reduce_steps(reduce: Reduce) -> DataFrame:
+        in_order = "first_time < last_time"
+        return join_and_reduce(starts, ends, "user_id", "first", lambda rows: reduce(rows.where(in_order)), load)
 
-    pairs = store(
-        counter.confirm(
-            join_and_reduce(starts, ends, "user_id", "first", lambda rows: counter.count(in_order(rows), "first", "last"), load)
-        )
-    )
+    # The steps from one item to another are made twice, so that only the frequent ones are ever written.
+    pairs = store(counter.confirm(reduce_steps(lambda rows: counter.count(rows, "first", "last"))))
     frequent = pairs.project("first", "last")
-    steps = store(
-        join_and_reduce(
-            starts, ends, "user_id", "first", lambda rows: lookup(in_order(rows), frequent, ["first", "last"], "semi"), load
-        )
-    )
+    steps = store(reduce_steps(lambda rows: lookup(rows, frequent, ["first", "last"], "semi")))
 
     def count_triples(matches: DataFrame) -> DataFrame:
         viable = lookup(matches.where("middle_time < last_time"), frequent, ["first", "last"], "semi")

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from shelfmate.limits import require_positive
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.matrices import UNIT_LENGTH, rescale_rows
-from shelfmate.sources.scratch import Table, store
+from shelfmate.sources.scratch import Stored, Table, store
 
 log = logging.getLogger(__name__)
 
 # In the first passes a row is compared with its centre as it would be without that row. Otherwise its own
 # share would hold a very sparse row in whichever cluster it happened to start.
 _LOOSE_PASSES = 2
+_COSINE_WITHOUT_ROW = "(dots[cluster] - 1) / sqrt(greatest(pow(lengths[cluster], 2) - 2 * dots[cluster] + 1, 1e-12))"
+
+_BEST_CLUSTER = """
+    if(array_max(appeal) > appeal[cluster] + 1e-9, int(array_position(appeal, array_max(appeal))) - 1, cluster)"""
 
 
 class Clustering(NamedTuple):
@@ -30,41 +34,50 @@ class Clustering(NamedTuple):
     centres: DataFrame
 
 
-def cluster_rows(cells: Table, k: int = 20, unsettled_share: float = 0.03, max_passes: int = 100, seed: int = 0) -> Clustering:
+def cluster_rows(
+    cells: Table, k: int = 20, unsettled_share: float = 0.03, max_passes: int = 100, seed: int = 0
+) -> Clustering:
     """Group rows by cosine until at most ``unsettled_share`` of them would be closer to another centre."""
     require_positive(k=k, max_passes=max_passes)
-    units, clusters = store(rescale_rows(cells, [UNIT_LENGTH]).frame), range(k)
-    labels = store(units.frame.selectExpr("row_id", f"int(pmod(xxhash64({seed}, row_id), {k})) AS cluster").distinct())
+    units = store(rescale_rows(cells, [UNIT_LENGTH]).frame)
+    members = units.frame.withColumn("cluster", F.expr(f"int(pmod(xxhash64({seed}, row_id), {k}))"))
     for passes in range(max_passes):
-        members = lookup(units, labels, "row_id")
-        sums = store(
-            members.groupBy("col_id").agg(*(F.expr(f"sum(if(cluster = {c}, weight, 0D)) AS sum_{c}") for c in clusters)),
-            **{f"length_{c}": f"coalesce(sqrt(sum(sum_{c} * sum_{c})), 0D)" for c in clusters},
-        )
-        lengths = f"array({', '.join(f'{sums.facts[f"length_{c}"]!r}D' for c in clusters)})"
-        without_row = f"try_divide(dots[cluster] - 1, sqrt(greatest(pow({lengths}[cluster], 2) - 2 * dots[cluster] + 1, 1e-12)))"
-        appeal = f"transform(cosines, (x, c) -> if(c = cluster, {without_row}, x))" if passes < _LOOSE_PASSES else "cosines"
-        scored = store(
-            lookup(members, sums, "col_id")
-            .groupBy("row_id", "cluster")
-            .agg(F.expr(f"array({', '.join(f'sum(weight * sum_{c})' for c in clusters)}) AS dots"))
-            .selectExpr("*", f"zip_with(dots, {lengths}, (dot, length) -> if(length > 1e-12, dot / length, 0D)) AS cosines")
-            .selectExpr("*", f"{appeal} AS appeal")
-            .selectExpr(
-                "row_id",
-                "cluster",
-                "least(cosines[cluster], 1D) AS similarity",
-                "if(array_max(appeal) > appeal[cluster] + 1e-9, int(array_position(appeal, array_max(appeal))) - 1, cluster) AS best",
-            ),
-            as_parquet=True,
-            unsettled="count_if(best != cluster)",
-        )
-        if passes >= _LOOSE_PASSES and scored.facts["unsettled"] <= unsettled_share * scored.rows:
+        loose = passes < _LOOSE_PASSES
+        sums = _sum_clusters(members, k)
+        rows = store(_compare(members, sums, loose), as_parquet=True, unsettled="count_if(best != cluster)")
+        if not loose and rows.facts["unsettled"] <= unsettled_share * rows.rows:
             break
-        labels = scored.project("row_id", "best AS cluster")
+        members = lookup(units, rows.project("row_id", "best AS cluster"), "row_id")
     else:
-        log.warning("%d rows were still unsettled after %d passes", scored.facts["unsettled"], max_passes)
+        log.warning("%d rows were still unsettled after %d passes", rows.facts["unsettled"], max_passes)
+
+    totals = sums.frame.selectExpr("col_id", "posexplode(totals) AS (cluster, total)").where("total != 0")
+    centres = lookup(totals, rows.frame.groupBy("cluster").count(), "cluster")
+    return Clustering(rows.frame.drop("best"), centres.selectExpr("cluster", "col_id", "total / count AS weight"))
+
+
+def _per_cluster(template: str, k: int) -> str:
+    """SQL for an array with one entry per cluster; ``{c}`` in the template stands for the cluster."""
+    return f"array({', '.join(template.format(c=cluster) for cluster in range(k))})"
+
+
+def _sum_clusters(members: DataFrame, k: int) -> Stored:
+    """Every cluster's sum of rows as (col_id, totals), with the ``lengths`` of these sums."""
+    totals = F.expr(_per_cluster("sum(if(cluster = {c}, weight, 0D))", k)).alias("totals")
+    lengths = {f"length_{c}": f"coalesce(sqrt(sum(pow(totals[{c}], 2))), 0D)" for c in range(k)}
+    return store(members.groupBy("col_id").agg(totals), **lengths)
+
 
-    totals = sums.frame.selectExpr("col_id", f"posexplode(array({', '.join(f'sum_{c}' for c in clusters)})) AS (cluster, total)")
-    centres = lookup(totals.where("total != 0"), scored.frame.groupBy("cluster").count(), "cluster")
-    return Clustering(scored.frame.drop("best"), centres.selectExpr("cluster", "col_id", "total / count AS weight"))
+def _compare(members: DataFrame, sums: Stored, loose: bool) -> DataFrame:
+    """(row_id, cluster, similarity, best): every row's cosine with its own centre, and the centre it prefers."""
+    lengths = [sums.facts[f"length_{cluster}"] for cluster in range(len(sums.facts))]
+    appeal = f"transform(cosines, (x, c) -> if(c = cluster, {_COSINE_WITHOUT_ROW}, x))" if loose else "cosines"
+    return (
+        lookup(members, sums, "col_id")
+        .groupBy("row_id", "cluster")
+        .agg(F.expr(_per_cluster("sum(weight * totals[{c}])", len(lengths))).alias("dots"))
+        .selectExpr("*", f"array({', '.join(f'{length!r}D' for length in lengths)}) AS lengths")
+        .selectExpr("*", "zip_with(dots, lengths, (dot, length) -> if(length > 1e-12, dot / length, 0D)) AS cosines")
+        .selectExpr("*", f"{appeal} AS appeal")
+        .selectExpr("row_id", "cluster", "least(cosines[cluster], 1D) AS similarity", f"{_BEST_CLUSTER} AS best")
+    )

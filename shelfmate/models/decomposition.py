@@ -21,7 +21,12 @@ log = logging.getLogger(__name__)
 
 
 def singular_vectors(
-    cells: DataFrame, components: int = 10, spare: int = 22, tolerance: float = 0.002, max_passes: int = 60, seed: int = 0
+    cells: DataFrame,
+    components: int = 10,
+    spare: int = 22,
+    tolerance: float = 0.002,
+    max_passes: int = 60,
+    seed: int = 0,
 ) -> DataFrame:
     """(row_id, component, singular_value, loading): the row-side vectors of the largest non-zero singular values.
 
@@ -40,7 +45,9 @@ def singular_vectors(
     for passes in range(1, max_passes + 1):
         axes = [f"vector[{axis}]" for axis in range(basis.facts["width"])]
         columns = lookup(matrix, basis, "row_id").groupBy("col_id").agg(_weighted_sum(axes))
-        basis, stretch = _orthonormal(lookup(matrix, columns, "col_id").groupBy("row_id").agg(_weighted_sum(axes)), len(axes))
+        basis, stretch = _orthonormal(
+            lookup(matrix, columns, "col_id").groupBy("row_id").agg(_weighted_sum(axes)), len(axes)
+        )
         previous, values = values, np.sqrt(stretch[:components])
         # At worst the error falls like 1 / passes, and is then about the last change times the passes made.
         if len(previous) == len(values) and np.allclose(previous, values, rtol=tolerance * min(1, 4 / passes), atol=0):
@@ -61,7 +68,9 @@ def _orthonormal(rows: DataFrame, width: int) -> tuple[Stored, np.ndarray]:
     """The left singular vectors of a tall table of vectors, strongest first, and its non-zero singular values."""
     frame = store(rows).frame
     shares = frame.select("vector").mapInArrow(partial(partial_gram, width=width), "entry bigint, value double")
-    gram = np.array([value for _, value in sorted(shares.groupBy("entry").sum("value").collect())]).reshape(width, width)
+    gram = np.array(
+        [value for _, value in sorted(shares.groupBy("entry").sum("value").collect())]
+    ).reshape(width, width)
     # Scaling the columns alike first keeps weak directions from drowning in the rounding errors of strong ones.
     lengths = np.sqrt(np.maximum(np.diag(gram), np.finfo(float).tiny))
     spread, axes = np.linalg.eigh(gram / np.outer(lengths, lengths))

@@ -14,7 +14,7 @@ from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import global_rank
 from shelfmate.similarity.dense import largest_dot_products, unit_vectors
 from shelfmate.sources.files import Folder
-from shelfmate.sources.scratch import Stored, Table, in_place, store
+from shelfmate.sources.scratch import Stored, Table, in_place, store, store_at
 from shelfmate.sources.tables import write_table
 
 _MAX_INDEX = 2**31 - 1
@@ -81,16 +81,19 @@ class ImplicitFactorModel:
     def train(self, holdings: Table, settings: FactorSettings = IMPLICIT) -> None:
         holdings = store(holdings)
         users, items = factorize(holdings, "user_id", "item_id", "1", settings)
-        stored = write_table(users.selectExpr("user_id", "array_append(vector, 1D) AS vector"), f"{self._path}/user_factors")
-        popularity = f"sqrt(count / {max(stored.count(), 1)})"
+        users = users.selectExpr("user_id", "array_append(vector, 1D) AS vector")
+        population = max(store_at(users, f"{self._path}/user_factors").rows, 1)
         items = items.join(holdings.frame.groupBy("item_id").count(), "item_id")
-        write_table(items.selectExpr("item_id", f"array_append(vector, {popularity}) AS vector"), f"{self._path}/item_factors")
+        items = items.selectExpr("item_id", f"array_append(vector, sqrt(count / {population})) AS vector")
+        write_table(items, f"{self._path}/item_factors")
 
     def recommend(self, holdings: Table, k: int = 10) -> DataFrame:
         """(user_id, rank, item_id, score): every known user's best items outside ``holdings``."""
-        users, items = (self._spark.read.parquet(f"{self._path}/{side}_factors").toDF("id", "vector") for side in ("user", "item"))
+        users = in_place(self._spark.read.parquet(f"{self._path}/user_factors").toDF("id", "vector"))
+        items = self._spark.read.parquet(f"{self._path}/item_factors").toDF("id", "vector")
         held = store(holdings).project("user_id AS id", "item_id AS match_id")
-        return largest_dot_products(in_place(users), items, k, held).selectExpr("id AS user_id", "rank", "match_id AS item_id", "score")
+        best = largest_dot_products(users, items, k, held)
+        return best.selectExpr("id AS user_id", "rank", "match_id AS item_id", "score")
 
 
 class RatingFactorModel:
@@ -100,7 +103,9 @@ class RatingFactorModel:
         self._spark = spark
         self._path = path
 
-    def train(self, ratings: Table, scale: tuple[float, float], settings: FactorSettings = RESIDUAL, shrinkage: float = 2.0) -> None:
+    def train(
+        self, ratings: Table, scale: tuple[float, float], settings: FactorSettings = RESIDUAL, shrinkage: float = 2.0
+    ) -> None:
         """Fit the biases, each shrunk as if it had ``shrinkage`` more average ratings, then traits to the rest."""
         ratings = store(ratings, mean="avg(pref)")
         mean = sum(scale) / 2 if ratings.facts["mean"] is None else ratings.facts["mean"]
@@ -126,7 +131,8 @@ class RatingFactorModel:
         model, cells = Folder(self._spark, self._path).read_json("model.json"), store(cells)
         rows = cells.frame
         for side in ("user", "item"):
-            traits = self._spark.read.parquet(f"{self._path}/{side}_traits").toDF(f"{side}_id", f"{side}_bias", f"{side}_traits")
+            traits = self._spark.read.parquet(f"{self._path}/{side}_traits")
+            traits = traits.toDF(f"{side}_id", f"{side}_bias", f"{side}_traits")
             rows = lookup(rows, in_place(traits), f"{side}_id", "left")
         taste = "aggregate(zip_with(user_traits, item_traits, (x, y) -> x * y), 0D, (total, x) -> total + x)"
         estimate = f"{model['mean']!r}D + coalesce(user_bias, 0D) + coalesce(item_bias, 0D) + coalesce({taste}, 0D)"
@@ -143,7 +149,9 @@ def basket_embeddings(items: Table, min_baskets: int = 5, settings: FactorSettin
     items = store(items)
     known = store(item_frequencies(items).where(f"freq >= {min_baskets}").withColumnRenamed("freq", "n_baskets"))
     # Only the item side is wanted, so baskets are hashed into the solver's index range, however many there are.
-    cells = lookup(items, known, "item", "semi").selectExpr(f"pmod(xxhash64(basket_id), {_MAX_INDEX}) AS basket", "item")
+    cells = lookup(items, known, "item", "semi").selectExpr(
+        f"pmod(xxhash64(basket_id), {_MAX_INDEX}) AS basket", "item"
+    )
     _, vectors = factorize(cells, "basket", "item", "1", settings)
     # An item that nothing was learned about gets an arbitrary but fixed direction.
     direction = "if(exists(vector, x -> x != 0), vector, transform(vector, (x, axis) -> double(hash(item, axis))))"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.mining.pairs import pair_supports
-from shelfmate.operators.joins import lookup, reduce_pairs
+from shelfmate.operators.joins import lookup, lookup_both, reduce_pairs
 from shelfmate.sources.files import Folder
 from shelfmate.sources.scratch import Stored, Table, store
 
@@ -41,13 +41,14 @@ def pair_features(items: Stored, first_day: date, days: int, min_support: int) -
     recent = f"count_if(age <= {RECENT_DAYS})"
 
     def describe(pairs: DataFrame) -> DataFrame:
-        statistics = (F.expr("count(*) AS support"), F.expr(f"{recent} AS recent_support"), F.expr("avg(1 / size) AS focus"))
-        return pairs.groupBy("item_a", "item_b").agg(*statistics).where(f"support >= {min_support}")
+        statistics = pairs.groupBy("item_a", "item_b").agg(
+            F.expr("count(*) AS support"), F.expr(f"{recent} AS recent_support"), F.expr("avg(1 / size) AS focus")
+        )
+        return statistics.where(f"support >= {min_support}")
 
     described = reduce_pairs(history, ["basket_id", "age", "size"], "item", describe)
     counts = store(history.frame.groupBy("item").agg(F.expr("count(*) AS freq"), F.expr(f"{recent} AS recent_freq")))
-    for side in "ab":
-        described = lookup(described, counts.project(*(f"{name} AS {name}_{side}" for name in counts.frame.columns)), f"item_{side}")
+    described = lookup_both(described, counts, "item")
     # Twice the mean age is the length of an even history, and a few stray old baskets do not distort it.
     pace = days / (2 * (sizes.facts["typical_age"] or days))
     return described.withColumn("pace", F.lit(pace)).selectExpr(
@@ -68,19 +69,22 @@ class RepurchaseModel:
         period = items.frame.where(f"datediff(dt, DATE '{first_day}') BETWEEN 0 AND {days - 1}")
         repeated = pair_supports(period).selectExpr("item_a", "item_b", "1D AS label")
         features = pair_features(items, first_day, days, self._min_support)
-        examples = store(features.join(repeated, ["item_a", "item_b"], "left").fillna({"label": 0.0}), hits="count_if(label = 1)")
+        labelled = features.join(repeated, ["item_a", "item_b"], "left").fillna({"label": 0.0})
+        examples = store(labelled, hits="count_if(label = 1)")
         hits, misses = examples.facts["hits"], examples.rows - examples.facts["hits"]
         if min(hits, misses) > len(FEATURES):
             assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.frame)
             fitted = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(assembled)
-            model = {"intercept": fitted.intercept, "weights": dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
+            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         else:
-            model = {"intercept": math.log((hits + 1) / (misses + 1)), "weights": {}}
-        self._folder.write_json("model.json", model)
+            # Too few examples of one outcome to learn more than how common it is.
+            intercept, weights = math.log((hits + 1) / (misses + 1)), [0.0] * len(FEATURES)
+        self._folder.write_json("model.json", {"intercept": intercept, "weights": dict(zip(FEATURES, weights))})
 
     def score(self, items: Table, first_day: date, days: int) -> DataFrame:
         """(item_a, item_b, support, probability) for the ``days`` from ``first_day`` on, from the history before."""
         model = self._folder.read_json("model.json")
-        odds = " + ".join([f"{model['intercept']!r}D", *(f"{weight!r}D * {name}" for name, weight in model["weights"].items())])
+        terms = (f"{weight!r}D * {name}" for name, weight in model["weights"].items())
+        odds = " + ".join([f"{model['intercept']!r}D", *terms])
         features = pair_features(store(items), first_day, days, self._min_support)
         return features.selectExpr("item_a", "item_b", "support", f"1 / (1 + exp(-({odds}))) AS probability")

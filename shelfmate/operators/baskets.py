@@ -40,7 +40,7 @@ def transaction_lines(entries: DataFrame) -> DataFrame:
 
     Repeats are counted before the shuffle and only written out in the line itself.
     """
-    runs = "transform(array_sort(collect_list(struct(item, units))), x -> repeat(concat(x.item, ' '), int(x.units)))"
+    runs = "transform(sort_array(collect_list(struct(item, units))), x -> repeat(concat(x.item, ' '), int(x.units)))"
     return (
         count_units(entries)
         .groupBy("basket_id")

@@ -36,7 +36,9 @@ def window_audit(lines: DataFrame, last_day: date, days: int) -> DataFrame:
     )
     by_user = seen.groupBy("dt", "user_id").agg(F.expr("sum(n_lines) AS n_lines"))
     first_seen = seen.where("user_id IS NOT NULL").groupBy("user_id", "item_id").agg(F.expr("min(dt) AS dt"))
-    calendar = lines.sparkSession.range(days, numPartitions=1).selectExpr(f"date_add(DATE '{first_day}', int(id)) AS dt")
+    calendar = lines.sparkSession.range(days, numPartitions=1).selectExpr(
+        f"date_add(DATE '{first_day}', int(id)) AS dt"
+    )
     counts = ["n_lines", "n_rejected", "n_users", "n_new_pairs"]
     return (
         by_user.selectExpr(
@@ -94,4 +96,6 @@ def pruning_report(holdings: Table, percentages: Sequence[int]) -> DataFrame:
         percentages,
         lambda pct: {"total": f"if(pct IS NULL, {all_pairs}, 0)", "pruned": f"if(pct = {pct}, items * up_to_here, 0)"},
     )
-    return report.selectExpr("threshold_pct", f"{audiences.rows}L AS n_rows", "total - pruned AS cooccurrences", "pruned")
+    return report.selectExpr(
+        "threshold_pct", f"{audiences.rows}L AS n_rows", "total - pruned AS cooccurrences", "pruned"
+    )

@@ -91,6 +91,20 @@ def lookup(rows: Table, table: Table, on: Keys, how: str = "inner", *, even_keys
     return frame_of(rows).join(table.frame.hint("merge"), keys, how)
 
 
+def lookup_both(pairs: Table, table: Table, key: str, how: str = "inner") -> DataFrame:
+    """Look up the members ``key_a`` and ``key_b`` of pairs, adding the table's columns with the same suffixes."""
+    table = store(table)
+    for side in "ab":
+        pairs = lookup(pairs, as_side(table, side), f"{key}_{side}", how)
+    return frame_of(pairs)
+
+
+def as_side(table: Stored, side: str, shared: Keys = ()) -> Stored:
+    """A table as one side of pairs: every column but the ``shared`` ones gets the side as its suffix."""
+    kept = key_list(shared)
+    return table.project(*(name if name in kept else f"{name} AS {name}_{side}" for name in table.frame.columns))
+
+
 def _estimated_sizes(rows: Stored, keys: list[str]) -> DataFrame:
     """Key sizes from a sample in which a heavy key shows some hundred times. They only steer the partitioning."""
     fraction = min(1.0, 500 / limits.task_rows(rows.spark))
@@ -133,11 +147,9 @@ def reduce_pairs(members: Table, group: Keys, member: str, reduce: Reduce) -> Da
     ``reduce`` sees the group columns and every other column twice, with the suffixes ``_a`` and ``_b``.
     """
     keys, members = key_list(group), store(members)
-    carried = [name for name in members.frame.columns if name not in keys]
-    first, second = (members.project(*keys, *(f"{name} AS {name}_{side}" for name in carried)) for side in "ab")
     return join_and_reduce(
-        first,
-        second,
+        as_side(members, "a", keys),
+        as_side(members, "b", keys),
         keys,
         f"{member}_a",
         lambda pairs: reduce(pairs.where(f"{member}_a < {member}_b")),
@@ -195,4 +207,5 @@ class _Grid:
             .groupBy(*self._tile_keys, "_pack")
             .agg(F.collect_list(F.struct(*payload)).alias("_matches"))
         )
-        return self._meet(left, packs, "inner").repartition(self._tasks, *owners).select(*left.columns, F.inline("_matches"))
+        delivered = self._meet(left, packs, "inner").repartition(self._tasks, *owners)
+        return delivered.select(*left.columns, F.inline("_matches"))

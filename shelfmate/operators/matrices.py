@@ -35,8 +35,8 @@ def update_cells(updates: DataFrame) -> DataFrame:
 
 
 def declared_columns(vectors: DataFrame) -> int | None:
-    """The largest declared vector length, or ``None`` without vectors."""
-    return vectors.agg(F.max("num_cols")).first()[0]
+    """The largest declared vector length, or ``None`` if no vector declares a column."""
+    return vectors.where("num_cols > 0").agg(F.max("num_cols")).first()[0]
 
 
 def row_profile(vectors: DataFrame) -> DataFrame:
@@ -131,4 +131,5 @@ def pack_vector_segments(entries: Table, key: str, arrays: Mapping[str, str], si
     entries, index = store(entries), next(iter(arrays))
     long_vectors = entries.frame.groupBy(key).agg(F.expr(f"ceil(count(*) / {size}) AS segments")).where("segments > 1")
     segment = F.expr(f"int(pmod(xxhash64({index}), coalesce(segments, 1)))")
-    return pack_vectors(lookup(entries, long_vectors, key, "left").withColumn("segment", segment), [key, "segment"], arrays)
+    dealt = lookup(entries, long_vectors, key, "left").withColumn("segment", segment)
+    return pack_vectors(dealt, [key, "segment"], arrays)

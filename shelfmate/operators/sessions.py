@@ -70,8 +70,11 @@ def reduce_follow_ups(earlier: DataFrame, later: DataFrame, within: timedelta, r
     reaching = earlier.selectExpr(
         "user_id", "item", "first_time", "last_time", "posexplode(array(slot, slot + 1)) AS (ahead, slot)"
     )
-    following = later.selectExpr("user_id", "slot", "item AS next_item", "first_time AS next_first", "last_time AS next_last")
-    close = f"if(ahead = 0, first_time <= next_last, unix_micros(next_first) - unix_micros(last_time) <= {micros(within)})"
+    following = later.selectExpr(
+        "user_id", "slot", "item AS next_item", "first_time AS next_first", "last_time AS next_last"
+    )
+    distance = "unix_micros(next_first) - unix_micros(last_time)"
+    close = f"if(ahead = 0, first_time <= next_last, {distance} <= {micros(within)})"
     return join_and_reduce(
         reaching,
         following,

@@ -61,7 +61,8 @@ def heavy_pairs(items: Table, one_in: int = 10_000) -> DataFrame:
     the limit is reported, and none below half of it.
     """
     items, capacity = store(items).project("basket_id", "item"), 2 * one_in
-    total = items.frame.groupBy("basket_id").count().selectExpr("coalesce(sum(count * (count - 1) DIV 2), 0)").first()[0]
+    sizes = items.frame.groupBy("basket_id").count()
+    total = sizes.selectExpr("coalesce(sum(count * (count - 1) DIV 2), 0)").first()[0]
 
     def summarize(pairs: DataFrame) -> DataFrame:
         counted = pairs.selectExpr("item_a", "item_b", "1L AS count")

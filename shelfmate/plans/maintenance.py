@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.dates import in_window
 from shelfmate.mining.pairs import pair_supports
 from shelfmate.operators.baskets import item_sets
-from shelfmate.operators.joins import join_and_reduce, lookup, reduce_pairs
+from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both, reduce_pairs
 from shelfmate.operators.matrices import sparse_cells, update_cells
 from shelfmate.operators.preferences import IS_RATING, holdings
 from shelfmate.sources.ledger import Ledger, latest, summed
@@ -55,7 +55,9 @@ class CurrentRatings:
         """Merge a delivery of the preference log, setting aside the rows without ids, time or a finite pref."""
         usable = f"{IS_RATING} AND event_time IS NOT NULL"
         rows = delivery.where(usable).selectExpr("user_id", "item_id", "coalesce(pref, 1D) AS pref", "event_time")
-        self._ledger.commit({"ratings": self._ledger.fold("ratings", rows), "ignored": delivery.where(f"NOT ({usable})")})
+        self._ledger.commit(
+            {"ratings": self._ledger.fold("ratings", rows), "ignored": delivery.where(f"NOT ({usable})")}
+        )
 
     def live(self) -> DataFrame:
         return self._ledger.read("ratings").where("pref != 0")
@@ -105,7 +107,7 @@ class IncrementalSimilarity:
 
     def __init__(self, spark: SparkSession, path: str, min_shared_users: int = 2) -> None:
         folds = {
-            "audiences": summed(["item_id"], "users"),
+            "audiences": summed(["item"], "users"),
             "overlaps": summed(_PAIR, "shared_users"),
             "similarities": latest(_PAIR, "delivery"),
         }
@@ -119,21 +121,24 @@ class IncrementalSimilarity:
         new, history = self._separate(delivered) if started else (delivered, None)
         if started and not new.rows:
             return
-        gains = store(new.frame.groupBy("item_id").agg(F.expr("count(*) AS users")))
+        gains = store(new.frame.groupBy(F.expr("item_id AS item")).agg(F.expr("count(*) AS users")))
         added = store(_new_overlaps(new, history), as_parquet=True).frame
         audiences, overlaps = gains, added
         if started:
             audiences = store(ledger.fold("audiences", ledger.changes("audiences").unionByName(gains.frame)))
             overlaps = ledger.fold("overlaps", _touching(ledger.changes("overlaps"), gains).unionByName(added))
         number = ledger.fact("deliveries", 0) + 1
-        refreshed = overlaps.where(f"shared_users >= {self._min_shared_users}")
-        for side in "ab":
-            refreshed = lookup(refreshed, audiences.project(f"item_id AS item_{side}", f"users AS users_{side}"), f"item_{side}")
+        refreshed = lookup_both(overlaps.where(f"shared_users >= {self._min_shared_users}"), audiences, "item")
         similarities = refreshed.selectExpr(
-            *_PAIR, "shared_users", "shared_users / (users_a + users_b - shared_users) AS similarity", f"{number} AS delivery"
+            *_PAIR,
+            "shared_users",
+            "shared_users / (users_a + users_b - shared_users) AS similarity",
+            f"{number} AS delivery",
         )
         ledger.commit(
-            {"holdings": new.frame, "audiences": gains.frame, "overlaps": added, "similarities": similarities}, deliveries=number
+            {
+                "holdings": new.frame, "audiences": gains.frame, "overlaps": added, "similarities": similarities
+            }, deliveries=number
         )
 
     def similarities(self) -> DataFrame:
@@ -154,16 +159,17 @@ def _new_overlaps(new: Stored, history: Stored | None) -> DataFrame:
 
     def count(matches: DataFrame) -> DataFrame:
         counts = matches.where("NOT is_new OR item_id < partner").groupBy("item_id", "partner").count()
-        return counts.selectExpr("least(item_id, partner) AS item_a", "greatest(item_id, partner) AS item_b", "count AS shared_users")
+        return counts.selectExpr(
+            "least(item_id, partner) AS item_a", "greatest(item_id, partner) AS item_b", "count AS shared_users"
+        )
 
     return join_and_reduce(new, partners, "user_id", "item_id", count)
 
 
 def _touching(pairs: DataFrame, items: Stored) -> DataFrame:
     """The pairs with at least one of the items."""
-    for side in "ab":
-        pairs = lookup(pairs, items.project(f"item_id AS item_{side}", f"true AS has_{side}"), f"item_{side}", "left")
-    return pairs.where("has_a OR has_b").drop("has_a", "has_b")
+    marked = lookup_both(pairs, items.project("item", "true AS touched"), "item", "left")
+    return marked.where("touched_a OR touched_b").select(*pairs.columns)
 
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -193,7 +199,9 @@ class ServingLists:
 
     def merge(self, changes: DataFrame, version: date) -> None:
         """Apply the changes that lead to ``version``. Applying them again, or after later ones, changes nothing."""
-        entries = changes.selectExpr("l_item", "r_item", "new_rank AS rank", "new_support AS support", f"DATE '{version}' AS version")
+        entries = changes.selectExpr(
+            "l_item", "r_item", "new_rank AS rank", "new_support AS support", f"DATE '{version}' AS version"
+        )
         self._ledger.commit({"entries": entries})
 
     def lists(self) -> DataFrame:

@@ -67,7 +67,7 @@ def run_phases(spark: SparkSession, phases: Sequence[Phase], wanted: PhaseRange
             raise FileNotFoundError(f"phase {phase.name!r} has not been run with these settings")
         if position >= first and (wanted.overwrite or not current):
             if marker.get("settings", digest) != digest and not wanted.overwrite:
-                raise FileExistsError(f"{phase.folder} was made from other input or settings; overwrite it or use another folder")
+                raise FileExistsError(f"{phase.folder} was made from other input or settings; ask to overwrite it")
             if marker:
                 folder.write_json(MARKER, {})
             marker = {"counters": phase.run() or {}, "settings": digest, "after": previous_run, "run": uuid.uuid4().hex}

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.ids import id_to_index
 from shelfmate.operators.matrices import pack_vector_segments
-from shelfmate.operators.preferences import Preparation, PreparedCells, item_index, prepare_cells
+from shelfmate.operators.preferences import Preparation, item_index, prepare_cells
 from shelfmate.sources.files import Folder
-from shelfmate.sources.scratch import store_at
+from shelfmate.sources.scratch import Stored, store_at
 from shelfmate.sources.tables import write_table
-from shelfmate.sources.text import Paths, TextFormat, accepted_lines, parse_preferences, read_preferences, rejected_lines
+from shelfmate.sources.text import (
+    Paths,
+    TextFormat,
+    accepted_lines,
+    parse_preferences,
+    read_preferences,
+    rejected_lines,
+)
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +37,13 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def write_rating_matrix(
     spark: SparkSession, inputs: Paths, path: str, rejected_path: str, preparation: Preparation, text: TextFormat
-) -> tuple[PreparedCells, dict[str, int]]:
+) -> tuple[Stored, dict[str, int]]:
     """Write the matrix cells and the rejected lines; return the cells and the counts of what was left out."""
     parsed = read_preferences(spark, inputs, boolean=preparation.boolean, text=text)
     rejected = store_at(rejected_lines(parsed), rejected_path).rows
-    prepared = prepare_cells(accepted_lines(parsed), preparation)
-    write_table(prepared.cells.frame.select("item_id", "user_id", "pref", id_to_index("item_id").alias("item_index")), path)
-    return prepared, {"lines_rejected": rejected, "ratings_used": prepared.cells.rows, "ratings_neglected": prepared.neglected}
+    cells, neglected = prepare_cells(accepted_lines(parsed), preparation)
+    write_table(cells.frame.withColumn("item_index", id_to_index("item_id")), path)
+    return cells, {"lines_rejected": rejected, "ratings_used": cells.rows, "ratings_neglected": neglected}
 
 
 def run_preparation(
@@ -47,11 +54,11 @@ def run_preparation(
     text: TextFormat = TextFormat(),
 ) -> dict[str, int]:
     """Write rating_matrix, item_index, user_vectors, rejected_lines and counters.json; return the counters."""
-    prepared, counters = write_rating_matrix(
+    cells, counters = write_rating_matrix(
         spark, inputs, f"{output}/rating_matrix", f"{output}/rejected_lines", preparation, text
     )
-    write_table(item_index(prepared.cells.frame), f"{output}/item_index")
-    vectors = pack_vector_segments(prepared.cells, "user_id", {"item_id": "item_ids", "pref": "prefs"})
+    write_table(item_index(cells.frame), f"{output}/item_index")
+    vectors = pack_vector_segments(cells, "user_id", {"item_id": "item_ids", "pref": "prefs"})
     counters["num_users"] = store_at(vectors, f"{output}/user_vectors", users="count_if(segment = 0)").facts["users"]
     Folder(spark, output).write_json("counters.json", counters)
     log.info("prepared the rating matrix: %s", counters)

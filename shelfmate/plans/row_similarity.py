@@ -51,16 +51,23 @@ def run_row_similarity(
 
     def keep_best() -> None:
         lists = best_of_pairs(spark.read.parquet(pairwise_dir), comparison, list_size)
-        cells = "array_sort(collect_list(struct(rank, struct(neighbour_id AS col_id, similarity AS weight) AS cell))).cell"
+        entry = "struct(rank, struct(neighbour_id AS col_id, similarity AS weight) AS cell)"
+        cells = f"sort_array(collect_list({entry})).cell"
         write_table(lists.groupBy("row_id").agg(F.expr(f"{cells} AS cells")), output)
 
     source = [input_state(spark, [matrix_path]), comparison]
-    settings = (source, [source, list_size], [source, list_size])
-    steps = zip(PHASES, (weights_dir, pairwise_dir, output), settings, (normalise, compare, keep_best))
-    return run_phases(spark, [Phase(*step) for step in steps], phases)
+    steps = [
+        Phase("weights", weights_dir, source, normalise),
+        Phase("pairwise", pairwise_dir, [source, list_size], compare),
+        Phase("best_per_row", output, [source, list_size], keep_best),
+    ]
+    return run_phases(spark, steps, phases)
 
 
 def read_similarity_matrix(spark: SparkSession, output: str) -> DataFrame:
     """The job's result as rows (row_id, neighbour_id, rank, similarity)."""
-    entries = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(output).selectExpr("row_id", "posexplode(cells) AS (position, cell)")
-    return entries.selectExpr("row_id", "cell.col_id AS neighbour_id", "position + 1 AS rank", "cell.weight AS similarity")
+    vectors = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(output)
+    entries = vectors.selectExpr("row_id", "posexplode(cells) AS (position, cell)")
+    return entries.selectExpr(
+        "row_id", "cell.col_id AS neighbour_id", "position + 1 AS rank", "cell.weight AS similarity"
+    )

@@ -21,9 +21,11 @@ parsed AS (
     FROM split)"""
 
 TEXT_RATINGS = f"""{PARSED_LINES},
-ratings AS (SELECT user_id, item_id, max(pref) AS pref FROM parsed WHERE {HAS_IDS} GROUP BY ALL HAVING max(pref) <> 0)"""
+ratings AS (
+    SELECT user_id, item_id, max(pref) AS pref FROM parsed WHERE {HAS_IDS} GROUP BY ALL HAVING max(pref) <> 0)"""
 
-HOLDINGS = f"holdings AS (SELECT user_id, item_id, 1e0 AS pref, min(dt) AS dt FROM preferences WHERE {HAS_IDS} GROUP BY ALL)"
+HOLDINGS = f"""holdings AS (
+    SELECT user_id, item_id, 1e0 AS pref, min(dt) AS dt FROM preferences WHERE {HAS_IDS} GROUP BY ALL)"""
 
 FINITE_PREFS = f"""finite AS (
     SELECT user_id, item_id, coalesce(pref, 1) AS pref, event_time FROM preferences
@@ -42,6 +44,7 @@ EXCEPTIONS = "exceptions AS (SELECT DISTINCT unnest(string_split(item_csv, ','))
 
 TANIMOTO = "d / (n_a + n_b - d)"
 COSINE = "dot / sqrt(squares_a * squares_b)"
+EUCLIDEAN = "1 / (1 + sqrt(greatest(squares_a + squares_b - 2 * dot, 0)))"
 
 
 def line_items(table: str = "basket_lines", splitter: str = "[ ]") -> str:
@@ -62,7 +65,8 @@ def vector_cells(table: str = "matrix_rows", name: str = "cells", keys: str = "r
 def item_cells(source: str, max_items: int | None = None) -> str:
     """``cells`` of the item-by-user matrix, with heavy users cut to ``max_items``."""
     cut = f"QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY md5(user_id || ',' || item_id)) <= {max_items}"
-    return f"cells AS (SELECT item_id AS row_id, user_id AS col_id, pref AS weight FROM {source} {cut if max_items else ''})"
+    kept = f"{source} {cut}" if max_items else source
+    return f"cells AS (SELECT item_id AS row_id, user_id AS col_id, pref AS weight FROM {kept})"
 
 
 def loglikelihood(population: str = "(SELECT count(DISTINCT col_id) FROM cells)") -> str:
@@ -70,7 +74,7 @@ def loglikelihood(population: str = "(SELECT count(DISTINCT col_id) FROM cells)"
     n = f"CAST({population} AS DOUBLE)"
     table = [("d", "n_a", "n_b"), ("n_a - d", "n_a", f"{n} - n_b"), ("n_b - d", f"{n} - n_a", "n_b")]
     table.append((f"{n} - n_a - n_b + d", f"{n} - n_a", f"{n} - n_b"))
-    terms = (f"CASE WHEN {k} > 0 THEN ({k}) * ln(({k}) * {n} / (({row}) * ({col}))) ELSE 0 END" for k, row, col in table)
+    terms = (f"if({k} > 0, ({k}) * ln(({k}) * {n} / (({row}) * ({col}))), 0)" for k, row, col in table)
     return f"1 - 1 / (1 + 2 * ({' + '.join(terms)}))"
 
 
@@ -86,7 +90,8 @@ sums AS (
 scored AS (
     SELECT *, {similarity} AS similarity FROM sums
     JOIN (SELECT row_id, n AS n_a, squares AS squares_a, mass AS mass_a FROM norms) USING (row_id)
-    JOIN (SELECT row_id AS neighbour_id, n AS n_b, squares AS squares_b, mass AS mass_b FROM norms) USING (neighbour_id))"""
+    JOIN (SELECT row_id AS neighbour_id, n AS n_b, squares AS squares_b, mass AS mass_b FROM norms)
+    USING (neighbour_id))"""
 
 
 def ranked(name: str, source: str, keys: str, order: str, k: int) -> str:
@@ -95,7 +100,9 @@ def ranked(name: str, source: str, keys: str, order: str, k: int) -> str:
     return f"\n{name} AS (SELECT *, CAST({position} AS INTEGER) AS rank FROM {source} QUALIFY {position} <= {k})"
 
 
-def neighbours(similarity: str, k: int, keep: str = "round(similarity, 9) > 0", pairing: str = "a.row_id <> b.row_id") -> str:
+def neighbours(
+    similarity: str, k: int, keep: str = "round(similarity, 9) > 0", pairing: str = "a.row_id <> b.row_id"
+) -> str:
     """``neighbours``: every row's ``k`` best of ``scored``."""
     best = ranked("neighbours", f"scored WHERE {keep}", "row_id", "round(similarity, 9) DESC, neighbour_id", k)
     return f"{scored(similarity, pairing)},{best}"
@@ -133,7 +140,8 @@ measured AS (
     SELECT *, support / l_freq AS confidence, support / (l_freq + r_freq - support) AS loyalty,
            ln((SELECT count(*) FROM freqs WHERE freq >= {min_frequency}) / rec_times) AS idf
     FROM listed WHERE l_freq + r_freq > support),
-{ranked("rules", f"(SELECT *, {score} AS score FROM measured WHERE {keep})", "l_item", "round(score, 9) DESC, r_item", k)}"""
+kept AS (SELECT *, {score} AS score FROM measured WHERE {keep}),
+{ranked("rules", "kept", "l_item", "round(score, 9) DESC, r_item", k)}"""
 
 
 LINEAR = "ln(1 + support * idf * loyalty)"
@@ -149,8 +157,10 @@ grown (itemset, holders) AS (
     WHERE item > itemset[-1] GROUP BY itemset, item HAVING count(*) >= 3),
 itemsets AS (SELECT itemset, len(holders) AS support FROM grown)"""
 
+ITEMSET_ORDER = "support DESC, len(itemset) DESC, itemset"
+
 TOP_ITEMSETS = f"""{ITEMSETS},
-{ranked("top_sets", "(SELECT *, unnest(itemset) AS item FROM itemsets)", "item", "support DESC, len(itemset) DESC, itemset", 50)}"""
+{ranked("top_sets", "(SELECT *, unnest(itemset) AS item FROM itemsets)", "item", ITEMSET_ORDER, 50)}"""
 
 
 def sessions(source: str) -> str:

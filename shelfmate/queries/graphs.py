@@ -54,7 +54,9 @@ SELECT * EXCLUDE (rank) FROM best"""
 def exception_item_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How few steps through unfiltered related lists lead from each item to an exception item."""
     items = store(basket_items(spark, sf_dir))
-    routes = nearest_goals(item_nodes(items), list_edges(items, k=10, min_support=2), exceptions(spark, sf_dir).toDF("node"))
+    routes = nearest_goals(
+        item_nodes(items), list_edges(items, k=10, min_support=2), exceptions(spark, sf_dir).toDF("node")
+    )
     return routes.toDF("item", "hops", "nearest")
 
 

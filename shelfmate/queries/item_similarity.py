@@ -133,7 +133,7 @@ def item_euclidean_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ITEM_EUCLIDEAN_NEIGHBOURS_SQL = f"""
 WITH {sql.RATINGS}, {sql.item_cells("ratings")},
-{sql.neighbours("1 / (1 + sqrt(greatest(squares_a + squares_b - 2 * dot, 0)))", 100, "dot <> 0 AND similarity >= 5e-10")}
+{sql.neighbours(sql.EUCLIDEAN, 100, "dot <> 0 AND similarity >= 5e-10")}
 {_ITEM_LISTS}"""
 
 

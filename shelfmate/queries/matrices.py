@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmate.limits import require_positive
 from shelfmate.operators import matrices
@@ -12,7 +13,7 @@ from shelfmate.queries import definitions as sql
 from shelfmate.queries.inputs import embedding_vectors, matrix_cells
 from shelfmate.similarity.dense import euclidean_neighbours
 from shelfmate.similarity.index import Comparison
-from shelfmate.similarity.measures import WEIGHTED_JACCARD, Measure
+from shelfmate.similarity.measures import Measure, Trend
 from shelfmate.similarity.search import nearest_rows, similar_pairs
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table, table_path
@@ -79,16 +80,18 @@ def row_cosine_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ROW_COSINE_THRESHOLD_SQL = f"""
-WITH {sql.vector_cells()}, {sql.scored(sql.COSINE, "a.row_id < b.row_id")} {_ROW_PAIRS} WHERE round(similarity, 9) >= 0.8"""
+WITH {sql.vector_cells()}, {sql.scored(sql.COSINE, "a.row_id < b.row_id")}
+{_ROW_PAIRS} WHERE round(similarity, 9) >= 0.8"""
 
 
 def row_loglikelihood_pairs(spark: SparkSession, sf_dir: str, num_columns: int | None = None) -> DataFrame:
     """All pairs of rows whose overlap is far beyond chance among ``num_columns``, by default the declared length."""
     require_positive(num_columns=num_columns)
     vectors = load_table(spark, sf_dir, "matrix_rows")
-    comparison = Comparison("loglikelihood", threshold=0.99, num_columns=num_columns or matrices.declared_columns(vectors))
-    cells = matrices.sparse_cells(vectors).where(f"col_id >= 0 AND col_id < {comparison.num_columns or 0}")
-    return similar_pairs(cells.drop("weight"), comparison).selectExpr("row_a", "row_b", "similarity", "shared AS shared_cols")
+    num_columns = num_columns or matrices.declared_columns(vectors)
+    cells = matrices.sparse_cells(vectors).where(f"col_id >= 0 AND col_id < {num_columns or 0}").drop("weight")
+    pairs = similar_pairs(cells, Comparison("loglikelihood", threshold=0.99, num_columns=num_columns))
+    return pairs.selectExpr("row_a", "row_b", "similarity", "shared AS shared_cols")
 
 
 ROW_LOGLIKELIHOOD_PAIRS_SQL = f"""
@@ -98,6 +101,18 @@ cells AS (SELECT * FROM usable WHERE col_id BETWEEN 0 AND (SELECT max(num_cols)
 {_ROW_PAIRS} WHERE similarity >= 0.99"""
 
 
+WEIGHTED_JACCARD = Measure(
+    "weighted_jaccard",
+    normalize=(matrices.Rescaling(F.abs),),
+    norm=F.sum,
+    term=F.least,
+    similarity=lambda common, norm_a, norm_b, columns: common / F.greatest(norm_a + norm_b - common, common),
+    pair_bound=lambda a, b, threshold: F.least(a.norm, b.norm) >= F.greatest(a.norm, b.norm) * threshold,
+    ceiling=lambda mass, norm, matrix: mass / norm,
+    trend=Trend.MONOTONE,
+)
+
+
 def row_similarity_custom_measure(spark: SparkSession, sf_dir: str, measure: Measure = WEIGHTED_JACCARD) -> DataFrame:
     """Every row's 100 best under a measure of the caller's, by default weighted Jaccard."""
     return nearest_rows(matrix_cells(spark, sf_dir), Comparison(measure)).drop("dot", "shared")

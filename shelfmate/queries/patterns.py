@@ -54,7 +54,9 @@ def mine_pair_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every item's 50 most frequent companions, as stored by the pair miner."""
     workspace = new_workspace(spark, "pair-patterns")
     mined = run_mining(spark, export_text(spark, sf_dir, "basket_lines", workspace), f"{workspace}/output")
-    companions = mined.patterns.selectExpr("item AS l_item", "array_remove(itemset, item)[0] AS r_item", "rank", "support")
+    companions = mined.patterns.selectExpr(
+        "item AS l_item", "array_remove(itemset, item)[0] AS r_item", "rank", "support"
+    )
     return pairs.with_item_facts(companions, mined.frequencies, "l")
 
 
@@ -66,7 +68,8 @@ def mine_top_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every product tag's 50 most frequent itemsets, as stored by the itemset miner."""
     workspace = new_workspace(spark, "top-itemsets")
     settings = MiningSettings(ItemsetMiner(), DELIMITED_SPLITTER)
-    return run_mining(spark, export_text(spark, sf_dir, "tag_lines", workspace), f"{workspace}/output", settings).patterns
+    transactions = export_text(spark, sf_dir, "tag_lines", workspace)
+    return run_mining(spark, transactions, f"{workspace}/output", settings).patterns
 
 
 MINE_TOP_ITEMSETS_SQL = f"""
@@ -81,7 +84,8 @@ def frequent_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 FREQUENT_ITEMSETS_SQL = f"""
-WITH RECURSIVE {sql.BASKET_ITEMS}, {sql.ITEMSETS} SELECT itemset, len(itemset)::INTEGER AS n_items, support FROM itemsets"""
+WITH RECURSIVE {sql.BASKET_ITEMS}, {sql.ITEMSETS}
+SELECT itemset, len(itemset)::INTEGER AS n_items, support FROM itemsets"""
 
 
 def closed_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,6 +102,17 @@ SELECT itemset, support, best IS NULL AS is_maximal
 FROM itemsets LEFT JOIN supersets USING (itemset) WHERE best IS NULL OR best < support"""
 
 
+def top_closed_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every item's ten most frequent bundles: closed itemsets only, so that no entry just repeats part of another."""
+    return itemsets.top_itemsets(basket_items(spark, sf_dir), k=10, min_support=3, closed_only=True)
+
+
+TOP_CLOSED_ITEMSETS_SQL = f"""
+WITH members AS (SELECT *, unnest(itemset) AS item FROM ({CLOSED_ITEMSETS_SQL})),
+{sql.ranked("best", "members", "item", sql.ITEMSET_ORDER, 10)}
+SELECT item, rank, itemset, support FROM best"""
+
+
 def multi_item_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules from one or more items to a further one that hold in at least three baskets and half of the cases."""
     return itemsets.association_rules(basket_items(spark, sf_dir), min_support=3, min_confidence=0.5)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.operators import diagnostics
-from shelfmate.operators.preferences import indexed_items, ratings, sample_vectors, user_vectors
+from shelfmate.operators.preferences import Preparation, indexed_items, ratings, sample_vectors, user_vectors
 from shelfmate.operators.ranking import top_k_with_cutoff
 from shelfmate.plans.item_similarity import TRAINING_DAYS
 from shelfmate.plans.preference_matrix import read_rating_matrix, run_preparation, validate_lines
@@ -50,6 +50,22 @@ SELECT item_id, user_id, pref, {sql.ITEM_INDEX} AS item_index,
 FROM ratings"""
 
 
+def boolean_preference_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored matrix of who holds what, whatever the values, for users with 2 to a sample of 1,000 items."""
+    workspace = new_workspace(spark, "boolean-matrix")
+    preparation = Preparation(min_items=2, max_items=1000, boolean=True)
+    run_preparation(spark, export_text(spark, sf_dir, "pref_lines", workspace), f"{workspace}/output", preparation)
+    return read_rating_matrix(spark, f"{workspace}/output").drop("pref")
+
+
+BOOLEAN_PREFERENCE_MATRIX_SQL = f"""
+WITH {sql.PARSED_LINES}, held AS (SELECT DISTINCT user_id, item_id, 1 AS pref FROM parsed WHERE {sql.HAS_IDS}),
+{sql.item_cells("(FROM held QUALIFY count(*) OVER (PARTITION BY user_id) >= 2)", 1000)}
+SELECT row_id AS item_id, col_id AS user_id, {sql.ITEM_INDEX} AS item_index,
+       (SELECT count(DISTINCT col_id) FROM cells) AS num_users
+FROM cells"""
+
+
 def training_window_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which days of the nightly training window are missing, thin or damaged."""
     return diagnostics.window_audit(load_table(spark, sf_dir, "pref_lines"), NEWEST_DAY, TRAINING_DAYS)
@@ -120,7 +136,8 @@ def threshold_pruning_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 THRESHOLD_PRUNING_REPORT_SQL = f"""
 WITH {sql.HOLDINGS}, {sql.item_cells("holdings")}, {sql.scored("d", "a.row_id <= b.row_id")}
 SELECT threshold_pct, (SELECT count(*) FROM norms) AS n_rows,
-       coalesce(sum(d) FILTER (100 * least(n_a, n_b) >= threshold_pct * greatest(n_a, n_b)), 0)::BIGINT AS cooccurrences,
+       coalesce(sum(d) FILTER (100 * least(n_a, n_b) >= threshold_pct * greatest(n_a, n_b)), 0)::BIGINT
+           AS cooccurrences,
        coalesce(sum(d) FILTER (100 * least(n_a, n_b) < threshold_pct * greatest(n_a, n_b)), 0)::BIGINT AS pruned
 FROM (SELECT unnest([10, 25, 50, 75, 90]) AS threshold_pct) LEFT JOIN scored ON true GROUP BY threshold_pct"""
 

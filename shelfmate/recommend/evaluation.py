@@ -26,7 +26,9 @@ def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def _one_row_each(scores: Mapping[str, Column], label: str) -> Column:
-    return F.inline(F.array(*(F.struct(F.lit(name).alias(label), value.alias("score")) for name, value in scores.items())))
+    """Repeat a row for every score, with its name as ``label`` and its value as ``score``."""
+    entries = (F.struct(F.lit(name).alias(label), value.alias("score")) for name, value in scores.items())
+    return F.inline(F.array(*entries))
 
 
 def returning_users(split: Split) -> Stored:
@@ -54,7 +56,9 @@ def recommendation_accuracy(methods: Mapping[str, DataFrame], holdout: Stored, u
     )
 
 
-def rule_score_accuracy(rules: DataFrame, scores: Mapping[str, RuleScore], later_items: Table, k: int = 10) -> DataFrame:
+def rule_score_accuracy(
+    rules: DataFrame, scores: Mapping[str, RuleScore], later_items: Table, k: int = 10
+) -> DataFrame:
     """Per score, how often an item's ``k`` best rules name another item of a later basket that holds it.
 
     A case is one item of a later basket with several items.
@@ -64,7 +68,9 @@ def rule_score_accuracy(rules: DataFrame, scores: Mapping[str, RuleScore], later
     cases = store(lookup(later_items.project("basket_id", "item AS l_item"), several, "basket_id", "semi"))
 
     terms = [F.expr(name) for name in ("double(support)", "idf", "loyalty")]
-    rescored = rules.select("l_item", "r_item", _one_row_each({name: score(*terms) for name, score in scores.items()}, "method"))
+    rescored = rules.select(
+        "l_item", "r_item", _one_row_each({name: score(*terms) for name, score in scores.items()}, "method")
+    )
     shown = top_k(rescored, ["l_item", "method"], best_first("score", "r_item"), k).select("l_item", "method", "r_item")
     contents = cases.project("basket_id", "l_item AS r_item", "true AS held")
 
@@ -101,7 +107,8 @@ def lists_by_measure(cells: Table, measures: Mapping[str, Measure], k: int) -> D
     scores = _one_row_each({name: measure.similarity(*terms) for name, measure in measures.items()}, "measure")
 
     def choose(overlaps: DataFrame) -> DataFrame:
-        best = top_k(overlaps.select("row_id_a", "row_id_b", scores), ["row_id_a", "measure"], best_first("score", "row_id_b"), k)
+        scored = overlaps.select("row_id_a", "row_id_b", scores)
+        best = top_k(scored, ["row_id_a", "measure"], best_first("score", "row_id_b"), k)
         return best.select("measure", "row_id_a", "row_id_b", "rank", "score").toDF(*columns)
 
     return index.overlaps(choose, both_directions=True)

@@ -12,7 +12,7 @@ from shelfmate.operators.joins import join_and_reduce, lookup, reduce_pairs
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import COSINE
 from shelfmate.similarity.prefix_filter import PrefixFilter
-from shelfmate.similarity.search import similar_pairs
+from shelfmate.similarity.search import similar_pairs, unordered
 from shelfmate.sources.scratch import Table, store
 
 
@@ -42,7 +42,9 @@ def minhash_pairs(cells: Table, threshold: float = 0.5, miss_rate: float = 0.001
         return alike.groupBy("row_id_a", "row_id_b", "size_a", "size_b").count().where("count >= 2")
 
     def verify(probes: DataFrame) -> DataFrame:
-        shared = lookup(probes, cells.project("row_id AS longer", "col_id"), ["longer", "col_id"], "semi", even_keys=True)
+        shared = lookup(
+            probes, cells.project("row_id AS longer", "col_id"), ["longer", "col_id"], "semi", even_keys=True
+        )
         return shared.groupBy("row_id", "longer", "sizes").count()
 
     buckets = signatures.selectExpr("row_id", "size", "explode(buckets) AS bucket")
@@ -53,7 +55,11 @@ def minhash_pairs(cells: Table, threshold: float = 0.5, miss_rate: float = 0.001
     )
     return (
         join_and_reduce(candidates, cells, "row_id", ["row_id", "longer"], verify)
-        .selectExpr("least(row_id, longer) AS row_a", "greatest(row_id, longer) AS row_b", "count / (sizes - count) AS similarity")
+        .selectExpr(
+            "least(row_id, longer) AS row_a",
+            "greatest(row_id, longer) AS row_b",
+            "count / (sizes - count) AS similarity",
+        )
         .where(f"similarity >= {threshold}")
     )
 
@@ -67,10 +73,12 @@ def screened_cosine_pairs(cells: Table, threshold: float = 0.5) -> DataFrame:
     if threshold <= 0:
         raise ValueError(f"threshold must be above 0, got {threshold}")
     scored = PrefixFilter(MatrixIndex.build(cells, Comparison(COSINE, threshold))).pairs()
-    return scored.selectExpr("least(row_id_a, row_id_b) AS row_a", "greatest(row_id_a, row_id_b) AS row_b", "similarity")
+    return unordered(scored).drop("dot", "shared")
 
 
-def similarity_quantiles(cells: Table, comparison: Comparison, percentages: Sequence[int], accuracy: int = 20_000) -> DataFrame:
+def similarity_quantiles(
+    cells: Table, comparison: Comparison, percentages: Sequence[int], accuracy: int = 20_000
+) -> DataFrame:
     """(pct, similarity, n_pairs) over all pairs that share a column, to a rank error of 1 / ``accuracy``.
 
     Similarities flow from the tasks that compute them into a mergeable summary; none is stored or sorted.

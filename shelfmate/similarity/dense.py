@@ -1,8 +1,4 @@
-"""Neighbours among dense vectors (id, vector).
-
-Dense rows share every column, so nothing is gained by pairing cells. Spark deals the vectors into tiles of
-bounded size, a task scores one tile as a matrix product, and only each query's best leave the task.
-"""
+"""Neighbours among dense vectors (id, vector). Every search returns rows (id, match_id, score, rank)."""
 
 from __future__ import annotations
 
@@ -12,18 +8,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate import limits
-from shelfmate.functions.scores import comparable
-from shelfmate.kernels import vectors as kernels
-from shelfmate.kernels.vectors import Metric, best_in_tile, nearest_centres
+from shelfmate.functions.scores import DECIMALS, comparable
+from shelfmate.kernels.vectors import as_matrix, cells_within, dot_product, euclidean_similarity, nearest_centres
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import best_first, top_k
+from shelfmate.similarity.tiles import best_matches, block_rows
 from shelfmate.sources.scratch import Stored, Table, frame_of, store
 
+# Centres go to every task, so their number has a fixed limit. Cells of any size are cut into tiles.
 MAX_CENTRES = 4096
 CALIBRATION_QUERIES = 200
 
-LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+_LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
+# The lowest score that could still tie with ``score`` once both are rounded.
+_TYING_SCORE = "(score - 2e-9)"
 
 # Each band of targets is this much shorter than the one before; the last band takes the rest.
 _BAND_RATIO = 1.25
@@ -32,8 +30,8 @@ _LAST_BAND = 15
 
 def clean_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     """(id, vector) in double precision. Null and non-finite elements become 0; all-zero vectors drop out."""
-    cleaned = table.selectExpr(f"{key} AS id", f"transform({vector}, x -> if(abs(x) < double('inf'), double(x), 0D)) AS vector")
-    return cleaned.where("exists(vector, x -> x != 0)")
+    finite = f"transform({vector}, x -> if(abs(x) < double('inf'), double(x), 0D))"
+    return table.selectExpr(f"{key} AS id", f"{finite} AS vector").where("exists(vector, x -> x != 0)")
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -43,128 +41,111 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def euclidean_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """(id, match_id, score, rank): every vector's ``k`` nearest others, exactly, scored 1 / (1 + distance)."""
-    stored = store(vectors)
-    matches = best_matches(stored, _first_copies(stored.frame, k), kernels.euclidean_similarity, k, skip_self=True)
-    return matches.where(comparable("score") > 0)
+    """Every vector's ``k`` nearest others, exactly, scored 1 / (1 + distance).
+
+    Vectors are filed under the nearest of some sampled centres. Each searches its own cell first, and then only
+    the cells that could, by the triangle inequality, hold something nearer than its k-th find.
+    """
+    queries = store(vectors, width="max(size(vector))")
+    targets = store(_first_copies(queries.frame, k))
+    cell_count = min(math.ceil(targets.rows / block_rows(targets.spark)), MAX_CENTRES)
+
+    def search(seekers: Table, filed: Stored) -> DataFrame:
+        return best_matches(seekers, filed, euclidean_similarity, k, skip_self=True).where(comparable("score") > 0)
+
+    if cell_count <= 1:
+        return search(queries, targets)
+    cells = _Cells(targets, cell_count, queries.facts["width"], seed=0)
+    placed = store(queries.frame.withColumn("cell", cells.nearest(1)[0]))
+    at_home = store(search(placed, cells.filed)).frame
+    reach = F.expr(f"if({_TYING_SCORE} > 0, 1 / {_TYING_SCORE} - 1, double('inf'))")
+    abroad = _with_last_score(placed.frame, at_home, k).select(
+        "id", "vector", F.explode(F.array_remove(cells.within(reach), F.col("cell"))).alias("cell")
+    )
+    return _ranked(at_home.unionByName(search(abroad, cells.filed)), k, DECIMALS)
 
 
 def approximate_cosine_neighbours(vectors: DataFrame, k: int = 10, recall: float = 0.9, seed: int = 0) -> DataFrame:
-    """(id, match_id, score, rank): about the share ``recall`` of every vector's ``k`` nearest, by exact cosine.
+    """About the share ``recall`` of every vector's ``k`` nearest others, scored by their exact cosine.
 
     Vectors are filed under the nearest of about sqrt(n) sampled centres, and each searches the cells nearest to
-    it. An exact search for a few vectors shows how many cells that takes: few if the data is clustered.
+    it. An exact search for a few vectors shows how many cells that takes: few if the data is clustered. A
+    vector that finds fewer than ``k`` others that way searches everywhere.
     """
     units = store(unit_vectors(vectors), width="max(size(vector))")
     targets = store(_first_copies(units.frame, k))
 
-    def exact(queries: Table) -> DataFrame:
-        return best_matches(queries, targets, kernels.dot_product, k, skip_self=True)
-
-    def sample(rows: Stored, size: int, draw: int) -> DataFrame:
-        return rows.frame.orderBy(F.expr(f"xxhash64({seed}, {draw}, id)"), "id").limit(size)
+    def search(seekers: Table, filed: Stored) -> DataFrame:
+        return best_matches(seekers, filed, dot_product, k, skip_self=True)
 
     if targets.rows <= CALIBRATION_QUERIES:
-        return _strictly_ranked(exact(units), k)
-    drawn = sample(targets, min(math.isqrt(targets.rows), MAX_CENTRES), 0).collect()
-    centres = kernels.as_matrix(pa.array([row.vector for row in drawn]), units.facts["width"])
-
-    def nearest_cells(count: int) -> Column:
-        return F.arrow_udf(lambda batch: nearest_centres(batch, centres, count), "array<bigint>")("vector")
+        return _ranked(search(units, targets), k)
+    cell_count = min(math.isqrt(targets.rows), MAX_CENTRES)
+    cells = _Cells(targets, cell_count, units.facts["width"], seed)
 
-    filed = store(targets.frame.withColumn("cell", nearest_cells(1)[0]))
-    trial = store(sample(units, CALIBRATION_QUERIES, 1))
-    truth = exact(trial).join(trial.frame.select("id", nearest_cells(len(centres)).alias("cells")), "id")
-    depths = lookup(filed.project("id AS match_id", "cell"), truth, "match_id", even_keys=True)
-    probes = depths.selectExpr(f"percentile_approx(array_position(cells, cell), {recall})").first()[0]
+    trial = store(_sample(units, CALIBRATION_QUERIES, seed + 1))
+    truth = search(trial, targets).join(trial.frame.select("id", cells.nearest(cell_count).alias("route")), "id")
+    located = lookup(cells.filed.project("id AS match_id", "cell"), truth, "match_id", even_keys=True)
+    probes = located.selectExpr(f"percentile_approx(array_position(route, cell), {recall})").first()[0]
 
-    probing = units.frame.withColumn("cell", F.explode(nearest_cells(probes)))
-    found = store(best_matches(probing, filed, kernels.dot_product, k, skip_self=True)).frame
+    found = store(search(units.frame.withColumn("cell", F.explode(cells.nearest(probes))), cells.filed)).frame
     short = store(units.frame.join(found.where(f"rank = {k}"), "id", "anti"))
     if short.rows:
-        found = lookup(found, short.project("id"), "id", "anti", even_keys=True).unionByName(exact(short))
-    return _strictly_ranked(found, k)
+        found = found.join(short.frame.select("id"), "id", "anti").unionByName(search(short, targets))
+    return _ranked(found, k)
 
 
 def largest_dot_products(queries: Table, targets: Table, k: int, excluded: Table | None = None) -> DataFrame:
-    """(id, match_id, score, rank): every query's ``k`` targets with the largest dot product, exactly.
+    """Every query's ``k`` targets with the largest dot product, exactly, other than the ``excluded`` ones.
 
     The longest targets are scored first. A dot product is at most the product of two lengths, so each query's
     k-th score then tells how short a target can still matter to it (Teflioudi, Gemulla and Mykytiuk, 2015).
     """
-    queries, targets = store(queries), store(frame_of(targets).withColumn("length", F.expr(LENGTH)))
-    block = _block_rows(targets)
-    if targets.rows <= block:
-        return _strictly_ranked(best_matches(queries, targets, kernels.dot_product, k, excluded=excluded), k)
+    queries, targets = store(queries), store(frame_of(targets).withColumn("length", F.expr(_LENGTH)))
+    block = block_rows(targets.spark)
+
+    def search(seekers: Table, offered: Table) -> DataFrame:
+        return best_matches(seekers, offered, dot_product, k, excluded=excluded)
 
+    if targets.rows <= block:
+        return _ranked(search(queries, targets), k)
     longest = store(targets.frame.orderBy(F.desc("length"), "id").limit(block), shortest="min(length)")
-    first = store(best_matches(queries, longest, kernels.dot_product, k, excluded=excluded)).frame
+    first = store(search(queries, longest)).frame
 
     def band(length: str) -> str:
         drop = f"log({_BAND_RATIO}D, try_divide({longest.facts['shortest']!r}D, {length}))"
         return f"least(floor({drop}), {_LAST_BAND})"
 
-    unsettled = (
-        queries.frame.join(first.where(f"rank = {k}").select("id", "score"), "id", "left")
-        .selectExpr("id", "vector", f"{band(f'try_divide(score - 2e-9, {LENGTH})')} AS cell")
-        .where("cell >= 0")
-    )
+    # Cell b holds the remaining targets of the bands up to b, so a query has one cell to search.
+    deepest_band = band(f"try_divide({_TYING_SCORE}, {_LENGTH})")
+    unsettled = _with_last_score(queries.frame, first, k).selectExpr("id", "vector", f"{deepest_band} AS cell")
     others = lookup(targets, longest.project("id"), "id", "anti", even_keys=True).selectExpr(
         "id", "vector", f"explode(sequence({band('length')}, {_LAST_BAND})) AS cell"
     )
-    return _strictly_ranked(first.unionByName(best_matches(unsettled, others, kernels.dot_product, k, excluded=excluded)), k)
+    return _ranked(first.unionByName(search(unsettled.where("cell >= 0"), others)), k)
 
 
-def best_matches(
-    queries: Table, targets: Table, metric: Metric, k: int, *, skip_self: bool = False, excluded: Table | None = None
-) -> DataFrame:
-    """(id, match_id, score, rank): every query's ``k`` best targets, other than the ``excluded`` (id, match_id).
+class _Cells:
+    """Sampled centres, and the vectors ``filed`` in the ``cell`` of the centre nearest to them."""
 
-    If both sides have a ``cell`` column, a query meets only the targets of the cells that it is listed in.
-    """
-    limits.require_positive(k=k)
-    queries, targets = (_in_cells(store(side)) for side in (queries, targets))
-    spark, block = queries.spark, _block_rows(targets)
-    query_block = max(1, min(block, math.ceil(queries.rows / (2 * spark.sparkContext.defaultParallelism))))
-    sides = queries.frame.selectExpr("*", f"{kernels.QUERY} AS role").union(targets.frame.selectExpr("*", str(kernels.TARGET)))
-    grids = store(
-        sides.groupBy("cell")
-        .agg(
-            F.expr(f"ceil(count_if(role = {kernels.QUERY}) / {query_block}) AS query_blocks"),
-            F.expr(f"ceil(count_if(role = {kernels.TARGET}) / {block}) AS target_blocks"),
-        )
-        .where("query_blocks > 0 AND target_blocks > 0"),
-        tiles="coalesce(sum(query_blocks * target_blocks), 0)",
-    )
-    rows = sides.selectExpr("*", f"if(role = {kernels.TARGET}, id, NULL) AS match_id")
-    if excluded is not None:
-        barred = lookup(excluded, queries.project("id", "cell"), "id").selectExpr("*", f"{kernels.EXCLUDED} AS role")
-        rows = rows.unionByName(barred, allowMissingColumns=True)
-
-    def blocks(name: str, everywhere: int, key: str) -> str:
-        chosen = f"if(role = {everywhere}, sequence(0, {name}s - 1), array(pmod(xxhash64({key}), {name}s)))"
-        return f"explode({chosen}) AS {name}"
-
-    tile = ["cell", "query_block", "target_block"]
-    matches = (
-        lookup(rows, grids, "cell")
-        .selectExpr("*", blocks("query_block", kernels.TARGET, "id"))
-        .selectExpr("*", blocks("target_block", kernels.QUERY, "match_id"))
-        .drop("query_blocks", "target_blocks")
-        .repartition(limits.task_count(spark, grids.facts["tiles"] * limits.task_rows(spark) / 8), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda table: best_in_tile(table, metric, k, skip_self), "id bigint, match_id bigint, score double")
-    )
-    return top_k(matches, "id", best_first("score", "match_id"), k)
+    def __init__(self, vectors: Stored, count: int, width: int, seed: int) -> None:
+        self._centres = as_matrix(pa.array([row.vector for row in _sample(vectors, count, seed).collect()]), width)
+        self.filed = store(vectors.frame.withColumn("cell", self.nearest(1)[0]))
 
+    def nearest(self, count: int) -> Column:
+        """The ``count`` cells nearest to ``vector``, nearest first."""
+        centres = self._centres
+        return F.arrow_udf(lambda vectors: nearest_centres(vectors, centres, count), "array<bigint>")("vector")
 
-def _block_rows(vectors: Stored) -> int:
-    """Matrix products are so much faster than row operations that a tile can hold 64 tasks' worth of pairs."""
-    return 8 * math.isqrt(limits.task_rows(vectors.spark))
+    def within(self, reach: Column) -> Column:
+        """The cells that could hold something within ``reach`` of ``vector``."""
+        centres = self._centres
+        find = F.arrow_udf(lambda vectors, reaches: cells_within(vectors, reaches, centres), "array<bigint>")
+        return find("vector", reach)
 
 
-def _in_cells(vectors: Stored) -> Stored:
-    return vectors.project("bigint(cell)" if "cell" in vectors.frame.columns else "0L AS cell", "bigint(id)", "vector")
+def _sample(vectors: Stored, size: int, seed: int) -> DataFrame:
+    return vectors.frame.orderBy(F.expr(f"xxhash64({seed}, id)"), "id").limit(size)
 
 
 def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
@@ -173,5 +154,9 @@ def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
     return top_k(hashed, ["digest", "vector"], ["id"], k + 1).drop("digest", "rank")
 
 
-def _strictly_ranked(matches: DataFrame, k: int) -> DataFrame:
-    return top_k(matches.drop("rank"), "id", best_first("score", "match_id", decimals=None), k)
+def _with_last_score(queries: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    return queries.join(matches.where(f"rank = {k}").select("id", "score"), "id", "left")
+
+
+def _ranked(matches: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
+    return top_k(matches.drop("rank"), "id", best_first("score", "match_id", decimals=decimals), k)

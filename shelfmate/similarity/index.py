@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import DECIMALS, comparable
 from shelfmate.limits import pruning_pairs, require_positive
-from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce, lookup
+from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup
 from shelfmate.operators.matrices import rescale_rows, weight_of, with_row_statistics
 from shelfmate.similarity.copies import merge_equal_columns
 from shelfmate.similarity.measures import Measure, RowFacts, measure_named
 from shelfmate.sources.scratch import Stored, Table, store
 
+# Looking for equal columns costs about as much as this many pairs per cell.
+_PAIRS_WORTH_A_PASS = 20
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -78,7 +81,7 @@ class MatrixIndex:
         self.comparison = replace(comparison, num_columns=comparison.num_columns or max(self.load.sizes.rows, 1))
         self.measure: Measure = comparison.measure
         self.cooccurrences = (int(self.load.matches) + self.cells.rows) // 2
-        if self.load.matches > pruning_pairs(self.cells.spark):
+        if self.load.matches > max(pruning_pairs(self.cells.spark), _PAIRS_WORTH_A_PASS * self.cells.rows):
             merged = merge_equal_columns(self.cells)
             if merged is not self.cells:
                 self.cells, self.load = merged, JoinLoad.within(merged, "col_id")
@@ -107,8 +110,8 @@ class MatrixIndex:
         """Reduce, per row_id_a, the overlaps of all rows that share a column."""
         order = "true" if both_directions else "row_id_a <= row_id_b"
         return join_and_reduce(
-            as_side(self.cells, "a"),
-            as_side(self.cells, "b"),
+            as_side(self.cells, "a", "col_id"),
+            as_side(self.cells, "b", "col_id"),
             "col_id",
             "row_id_a",
             lambda matches: reduce(self.sum_terms(matches.where(order))),
@@ -155,11 +158,6 @@ class MatrixIndex:
         return scored.where(self.comparison.keeps(F.expr("similarity")))
 
 
-def as_side(cells: Stored, side: str, keys: tuple[str, ...] = ("col_id",)) -> Stored:
-    """Cells as one side of a pair: every column but the join keys gets the suffix of the side."""
-    return cells.project(*(name if name in keys else f"{name} AS {name}_{side}" for name in cells.frame.columns))
-
-
 def _with_defaults(frame: DataFrame, **defaults: float) -> DataFrame:
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in frame.columns}
     return frame.withColumns(missing) if missing else frame

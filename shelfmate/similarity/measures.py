@@ -123,8 +123,6 @@ TANIMOTO = Measure(
     trend=Trend.MONOTONE,
 )
 
-WEIGHTED_JACCARD = replace(TANIMOTO, name="weighted_jaccard", term=F.least, normalize=(Rescaling(F.abs),), norm=F.sum)
-
 CITY_BLOCK = Measure(
     "city_block",
     _one,
@@ -184,7 +182,6 @@ MEASURES = {
         EUCLIDEAN,
         BINARY_COSINE,
         DOT_PRODUCT,
-        WEIGHTED_JACCARD,
     )
 }
 

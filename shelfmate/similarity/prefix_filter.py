@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.operators.joins import JoinLoad, join_and_reduce, lookup
+from shelfmate.operators.joins import JoinLoad, as_side, join_and_reduce, lookup
 from shelfmate.operators.ranking import top_k
-from shelfmate.similarity.index import MatrixIndex, as_side
+from shelfmate.similarity.index import MatrixIndex
 from shelfmate.similarity.measures import MatrixFacts
 from shelfmate.sources.scratch import store
 
@@ -68,7 +68,7 @@ class PrefixFilter:
     def pairs(self) -> DataFrame:
         """Every qualifying pair once, scored, in either direction."""
         partners = self._kept.project(*(name for name in self._kept.frame.columns if not name.startswith("skipped_")))
-        first, second = as_side(self._kept, "a"), as_side(partners, "b")
+        first, second = as_side(self._kept, "a", "col_id"), as_side(partners, "b", "col_id")
         return join_and_reduce(first, second, "col_id", "row_id_a", self._complete, self.load)
 
     def _complete(self, matches: DataFrame) -> DataFrame:

@@ -37,7 +37,11 @@ def nearest_rows(cells: Table, comparison: Comparison, k: int = 100) -> DataFram
 def pairs_in(index: MatrixIndex) -> DataFrame:
     """:func:`similar_pairs` of an indexed matrix."""
     surplus = _many_copies(index, kept=1)
-    scored = _pairs_through_stand_ins(index, surplus) if surplus else _scored_pairs(index)
+    return unordered(_pairs_through_stand_ins(index, surplus) if surplus else _scored_pairs(index))
+
+
+def unordered(scored: DataFrame) -> DataFrame:
+    """Scored pairs with the smaller id as row_a and the larger as row_b."""
     return scored.selectExpr("least(row_id_a, row_id_b) AS row_a", "greatest(row_id_a, row_id_b) AS row_b", *_VALUES)
 
 
@@ -108,7 +112,8 @@ def _pairs_through_stand_ins(index: MatrixIndex, surplus: Stored) -> DataFrame:
         found = store(pairs)
         by_stand_in = found.project(*(f"{name} AS stand_in" if name == side else name for name in pairs.columns))
         heirs = surplus.project("stand_in", f"row_id AS {side}")
-        pairs = found.frame.unionByName(join_and_reduce(by_stand_in, heirs, "stand_in", other, lambda rows: rows.drop("stand_in")))
+        inherited = join_and_reduce(by_stand_in, heirs, "stand_in", other, lambda rows: rows.drop("stand_in"))
+        pairs = found.frame.unionByName(inherited)
     return pairs.where(f"NOT same_group OR row_id_a {'<=' if index.comparison.include_self else '<'} row_id_b")
 
 

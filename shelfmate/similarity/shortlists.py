@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import comparable
-from shelfmate.operators.joins import Reduce, join_and_reduce, lookup
+from shelfmate.operators.joins import Reduce, as_side, join_and_reduce, lookup
 from shelfmate.operators.ranking import global_rank
-from shelfmate.similarity.index import MatrixIndex, as_side
+from shelfmate.similarity.index import MatrixIndex
 from shelfmate.similarity.measures import Trend
 from shelfmate.sources.scratch import Stored, store
 
@@ -34,7 +34,10 @@ class Shortlists:
         # and the row itself, takes one more place on the shortlist.
         longest = (
             self._cells.frame.groupBy("row_id")
-            .agg(F.expr("max(struct(length, col_id, weight, norm, copies)) AS cell"), F.expr("sum(length - 1) AS partners"))
+            .agg(
+                F.expr("max(struct(length, col_id, weight, norm, copies)) AS cell"),
+                F.expr("sum(length - 1) AS partners"),
+            )
             .selectExpr("row_id", "cell.*", f"{k} + 1 + partners - (cell.length - 1) AS places")
             .withColumn("saved", F.expr("length - places - 3 * sqrt(length)"))
         )
@@ -53,12 +56,12 @@ class Shortlists:
         members = self._blocked_members()
         opened = join_and_reduce(self._skipped, _block_ranges(members), "col_id", "row_id", self._open_blocks)
         cells = self._cells.project(*self._index.cells.frame.columns)
-        whole = F.lit(_WHOLE_COLUMN).cast("bigint")
         cell_key, block_key = ["row_id", "col_id"], ("col_id", "block")
 
-        kept = lookup(cells, self._skipped.project(*cell_key), cell_key, "anti", even_keys=True).withColumn("block", whole)
+        ordinary = cells.frame.withColumn("block", F.lit(_WHOLE_COLUMN).cast("bigint"))
+        kept = lookup(ordinary, self._skipped.project(*cell_key), cell_key, "anti", even_keys=True)
         seekers = store(kept.unionByName(lookup(opened, cells, cell_key, even_keys=True)))
-        offers = store(cells.frame.withColumn("block", whole).unionByName(members.frame.select(*kept.columns)))
+        offers = store(ordinary.unionByName(members.frame.select(*kept.columns)))
 
         def complete(matches: DataFrame) -> DataFrame:
             partial = self._index.sum_terms(matches, counted=f"block = {_WHOLE_COLUMN}")
@@ -83,7 +86,8 @@ class Shortlists:
             for weight, norm in product(("low_weight", "high_weight"), ("low_norm", "high_norm"))
         ]
         undefined = "size(array_compact(corners)) < 4 OR isnan(array_max(corners))"
-        has_floor = "true" if index.measure.trend is Trend.MONOTONE else "low_weight = high_weight AND low_norm = high_norm"
+        all_alike = "low_weight = high_weight AND low_norm = high_norm"
+        has_floor = "true" if index.measure.trend is Trend.MONOTONE else all_alike
         highest = F.expr(f"if({undefined}, double('inf'), array_max(corners))")
         lowest = F.expr(f"if({undefined} OR NOT ({has_floor}), double('-inf'), array_min(corners))")
         cases = {

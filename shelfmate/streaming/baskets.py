@@ -145,7 +145,8 @@ class PurchaseAttribution(TableJob):
             .withColumn("slot", F.explode(F.sequence(*(time_slot(end, self.slot) for end in (earliest, "event_time")))))
         )
         recent = f"last_seen >= {earliest} AND last_seen <= event_time"
-        return purchases.join(views, ["user_id", "item", "slot"]).where(recent).select("basket_id", "item", "user_id", "last_seen")
+        matches = purchases.join(views, ["user_id", "item", "slot"]).where(recent)
+        return matches.select("basket_id", "item", "user_id", "last_seen")
 
     def changes(self, batch: DataFrame) -> Changes:
         return Changes({"credits": self.tables.fold("credits", batch)})

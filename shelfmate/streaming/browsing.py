@@ -80,7 +80,8 @@ class CovisitedPairs(TableJob):
         slots = store(slot_spans(spans, self.within))
         active = lookup(slots, users, "user_id", "semi")
         links = reduce_follow_ups(active, active, self.within, lambda found: found.where("item != next_item"))
-        visits = links.selectExpr("user_id", "least(item, next_item) AS item_a", "greatest(item, next_item) AS item_b").distinct()
+        pair = ["least(item, next_item) AS item_a", "greatest(item, next_item) AS item_b"]
+        visits = links.selectExpr("user_id", *pair).distinct()
         if resumed:
             visits = visits.join(lookup(self.tables.read("counted"), users, "user_id", "semi"), visits.columns, "anti")
         visits = materialize(visits)

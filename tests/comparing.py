@@ -31,7 +31,8 @@ def _in_key_order(rows: pa.Table) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; floating-point values may differ in the last digits."""
     actual, expected = _in_key_order(actual), _in_key_order(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for field, got, wanted in zip(actual.schema, actual.columns, expected.columns):
         if not _is_float(field.type):

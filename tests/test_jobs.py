@@ -90,10 +90,10 @@ def test_daily_retrain_replaces_only_its_own_version(job, tmp_path):
     others = [tmp_path / "result" / "2024-03-03", tmp_path / "temp" / "another-job"]
     for folder in others:
         write_text(folder, ["untouched"])
-    command = f"daily-similarity {tmp_path}/in/2024-03-04 {tmp_path}/result {tmp_path}/temp --run-date 2024-03-05 --days 3"
+    command = f"daily-similarity {tmp_path}/in/2024-03-04 {tmp_path}/result {tmp_path}/temp"
     for partner in ("11", "13"):
         write_text(tmp_path / "in" / "2024-03-04", [f"1,{partner},not-a-number"])
-        assert job(command) == {"version": "2024-03-04"}
+        assert job(f"{command} --run-date 2024-03-05 --days 3") == {"version": "2024-03-04"}
         assert [line.split("\t")[:2] for line in read_text(tmp_path / "result" / "2024-03-04")] == [["10", partner]]
     assert all((folder / "lines.txt").exists() for folder in others)
     assert list((tmp_path / "temp").iterdir()) == others[1:]
@@ -108,13 +108,16 @@ def test_backfill_skips_finished_versions_and_replaces_an_unfinished_one(spark,
     (tmp_path / "out" / "2024-01-02" / MARKER).unlink()
     (tmp_path / "out" / "2024-01-02" / "part-torn.parquet").write_text("made-up remains of a stopped write")
     assert job(command) == {"built": ["2024-01-02"]}
-    assert rows(read_versions(spark, f"{tmp_path}/out", days).groupBy("version").count()) == [(days[0], 2), (days[1], 4)]
+    assert rows(read_versions(spark, f"{tmp_path}/out", days).groupBy("version").count()) == [
+        (days[0], 2), (days[1], 4)
+    ]
 
 
 def test_row_similarity_reads_stored_embeddings_and_counts_its_work(spark, job, tmp_path):
     embeddings = spark.createDataFrame([("a", [0.6, 0.8]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0])], ["item", "vector"])
     write_embedding_matrix(embeddings, f"{tmp_path}/matrix")
-    command = f"row-similarity --matrix {tmp_path}/matrix --output {tmp_path}/out --work-dir {tmp_path}/work --measure cosine"
+    command = f"row-similarity --matrix {tmp_path}/matrix --output {tmp_path}/out --work-dir {tmp_path}/work"
+    command += " --measure cosine"
     assert job(f"{command} --last-phase pairwise")["counters"] == {"rows": 3, "cooccurrences": 6}
     assert job(command)["ran"] == ["best_per_row"]
     assert read_similarity_matrix(spark, f"{tmp_path}/out").count() == 7

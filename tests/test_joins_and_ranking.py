@@ -91,7 +91,9 @@ def test_global_rank_numbers_many_partitions_without_gaps(spark):
 def test_sampling_is_uniform_reproducible_and_independent_of_order(spark):
     cells = spark.range(20_000).selectExpr("id DIV 20 AS user_id", "id % 20 AS item_id")
     cases = [(cells, 1), (cells.orderBy(F.desc("item_id")).repartition(5), 1), (cells, 2)]
-    first, shuffled, reseeded = in_parallel(lambda case: rows(sample_cells(case[0], "user_id", 5, case[1]).frame), cases)
+    first, shuffled, reseeded = in_parallel(
+        lambda case: rows(sample_cells(case[0], "user_id", 5, case[1]).frame), cases
+    )
     assert first == shuffled != reseeded
     assert set(Counter(user for user, _ in first).values()) == {5}
     assert all(195 <= times <= 305 for times in Counter(item for _, item in first).values())

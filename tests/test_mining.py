@@ -20,14 +20,18 @@ LINES = ["a b", "a b c", "a c", "b d", "d e", "d e", "a e", "a a b"]
 
 
 def units(spark, lines):
-    return count_units(occurrences(parse_transactions(spark.createDataFrame(list(enumerate(lines)), ["line_id", "line"]))))
+    return count_units(
+        occurrences(parse_transactions(spark.createDataFrame(list(enumerate(lines)), ["line_id", "line"])))
+    )
 
 
 def test_itemsets_equal_brute_force_when_branches_and_baskets_are_split(splitting_spark):
     chance = random.Random(2)
     baskets = [{"hit", *chance.sample("abcdefg", chance.randint(0, 4))} for _ in range(70)]
     baskets += [set("abxyz")] * 4 + [set("abcdefgpqrxyz"), set("pq"), set("pqr"), set("r"), set("s")]
-    counts = Counter(subset for basket in baskets for size in range(1, 9) for subset in combinations(sorted(basket), size))
+    counts = Counter(
+        subset for basket in baskets for size in range(1, 9) for subset in combinations(sorted(basket), size)
+    )
     frequent = {itemset: support for itemset, support in counts.items() if support >= 3}
     larger = {itemset: [n for other, n in frequent.items() if set(other) > set(itemset)] for itemset in frequent}
     ordered = sorted(frequent, key=lambda itemset: (-frequent[itemset], -len(itemset), itemset))
@@ -69,7 +73,9 @@ def test_sequences_equal_brute_force_with_giant_accounts(splitting_spark):
             if len({day for day, _ in steps}) == size
         }
     )
-    purchases = [(user, item, datetime(2024, 1, day)) for user, history in enumerate(histories) for day, item in history]
+    purchases = [
+        (user, item, datetime(2024, 1, day)) for user, history in enumerate(histories) for day, item in history
+    ]
     purchases += [(None, "a", datetime(2024, 1, 1)), (5, "a", None)]
     found = frequent_sequences(splitting_spark.createDataFrame(purchases, ["user_id", "item", "event_time"]), 3)
     assert rows(found) == sorted((list(sequence), n) for sequence, n in support.items() if n >= 3)

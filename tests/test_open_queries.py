@@ -94,7 +94,8 @@ def test_tuning_retrains_with_the_winner_and_counts_its_hits(answer, truth):
     )
     hits = f""", votes AS (SELECT user_id, neighbour_id AS item_id, sum(similarity) AS score
                            FROM known k JOIN neighbours ON k.item_id = row_id GROUP BY 1, 2),
-        {sql.ranked("best", "votes ANTI JOIN known USING (user_id, item_id)", "user_id", "round(score, 9) DESC, item_id", 10)}
+        unheld AS (FROM votes ANTI JOIN known USING (user_id, item_id)),
+        {sql.ranked("best", "unheld", "user_id", "round(score, 9) DESC, item_id", 10)}
         SELECT count(*) AS n FROM best JOIN later USING (user_id, item_id)"""
     assert best.backtest_hits == sum(truth(model(days_back) + hits).n[0] for days_back in (7, 14)) > 0
 
@@ -157,14 +158,16 @@ def test_screened_cosine_pairs_are_the_true_ones(answer, truth):
 
 def test_approximate_dense_neighbours_recall_most_true_ones(answer, truth):
     cells = truth(
-        "FROM (SELECT vec_id, generate_subscripts(embedding, 1) AS axis, unnest(embedding)::DOUBLE AS x FROM embeddings)"
-        " WHERE isfinite(x) AND x <> 0"
+        "FROM (SELECT vec_id, generate_subscripts(embedding, 1) AS axis, unnest(embedding)::DOUBLE AS x"
+        " FROM embeddings) WHERE isfinite(x) AND x <> 0"
     )
     vectors = dense(cells, "vec_id", "axis", "x")
     units = vectors.to_numpy() / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 9 * np.eye(len(units))
     found = answer(estimates.approx_dense_neighbours).sort_values(["vec_id", "rank"])
-    assert list(found["rank"]) == list(range(1, 11)) * len(units) and not found.duplicated(["vec_id", "neighbour_id"]).any()
+    assert list(found["rank"]) == list(range(1, 11)) * len(units) and not found.duplicated(
+        ["vec_id", "neighbour_id"]
+    ).any()
     own, other = vectors.index.get_indexer(found.vec_id), vectors.index.get_indexer(found.neighbour_id)
     np.testing.assert_allclose(found.similarity, cosines[own, other], atol=1e-12)
     assert (found.groupby("vec_id").similarity.diff().dropna() <= 0).all()
@@ -235,7 +238,9 @@ def test_rating_model_beats_the_mean(answer, truth):
     found = answer(models.rating_factor_model).merge(cells[~cells.early], "outer", validate="1:1")
     assert len(found) == len(cells) - len(training) and found.predicted.between(0.5, 5).all()
     assert list(found.cold) == list(~(found.user_id.isin(training.user_id) & found.item_id.isin(training.item_id)))
-    assert np.linalg.norm(found.actual - found.predicted) <= 0.85 * np.linalg.norm(found.actual - training.actual.mean())
+    assert np.linalg.norm(found.actual - found.predicted) <= 0.85 * np.linalg.norm(
+        found.actual - training.actual.mean()
+    )
 
 
 def test_embeddings_bring_later_companions_close(answer, truth):

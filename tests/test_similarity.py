@@ -5,11 +5,14 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import g_statistic
+from shelfmate.kernels.vectors import cells_within
 from shelfmate.operators.matrices import Rescaling, dense_cells
+from shelfmate.queries.matrices import WEIGHTED_JACCARD
 from shelfmate.similarity import dense
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import MEASURES, Measure
@@ -20,6 +23,8 @@ from tests.support import in_parallel, physical_plan, rows
 
 CELLS = "row_id bigint, col_id bigint, weight double"
 
+EVERY_MEASURE = {**MEASURES, WEIGHTED_JACCARD.name: WEIGHTED_JACCARD}
+
 THRESHOLDS = {
     "cooccurrence": 3,
     "loglikelihood": 0.92,
@@ -112,18 +117,18 @@ def test_shortlists_save_most_pairs_and_lose_no_neighbour(pruning_spark):
     matrix = crowded_matrix()
 
     def check(name):
-        comparison = Comparison(name, include_self=name == "cosine")
+        comparison = Comparison(EVERY_MEASURE[name], include_self=name == "cosine")
         index = MatrixIndex.build(as_cells(pruning_spark, matrix), comparison)
         assert Shortlists.applies(index) and Shortlists(index, 3).work < index.load.matches / 2
         assert_lists(nearest_in(index, 3), matrix, comparison, 3)
 
-    in_parallel(check, MEASURES)
+    in_parallel(check, EVERY_MEASURE)
 
 
 def test_threshold_pruning_loses_no_pair(pruning_spark):
     def check(name):
         matrix = crowded_matrix(copies=12 if name in ("cooccurrence", "cosine", "tanimoto") else 0)
-        comparison = Comparison(name, THRESHOLDS[name], include_self=name == "cosine")
+        comparison = Comparison(EVERY_MEASURE[name], THRESHOLDS[name], include_self=name == "cosine")
         index = MatrixIndex.build(as_cells(pruning_spark, matrix), comparison)
         assert PrefixFilter.applies(index) == (name != "dot_product")
         expected = {(a, b): score for (a, b), score in plain_scores(matrix, comparison).items() if a <= b}
@@ -132,7 +137,7 @@ def test_threshold_pruning_loses_no_pair(pruning_spark):
         assert {(a, b): score for a, b, score, _ in found} == pytest.approx(expected), name
         assert name == "pearson" or all(shared == len(matrix[a].keys() & matrix[b]) for a, b, _, shared in found)
 
-    in_parallel(check, MEASURES)
+    in_parallel(check, EVERY_MEASURE)
 
 
 def test_a_threshold_keeps_a_bestseller_out_of_the_pairs(pruning_spark):
@@ -148,7 +153,9 @@ def test_equal_rows_and_columns_are_paired_once(pruning_spark):
         assert "copies" in index.cells.frame.columns
         assert_lists(nearest_in(index, 4), matrix, comparison, 4)
 
-    in_parallel(check, [Comparison("loglikelihood"), Comparison("cosine", include_self=True), Comparison("tanimoto", 0.4)])
+    in_parallel(
+        check, [Comparison("loglikelihood"), Comparison("cosine", include_self=True), Comparison("tanimoto", 0.4)]
+    )
 
 
 def test_search_without_any_broadcast(shuffling_spark):
@@ -175,7 +182,9 @@ def test_a_custom_measure_needs_no_change_to_the_search(spark, capsys):
 
 def test_cosine_ignores_the_scale_of_a_row(spark):
     cells = as_cells(spark, {row: {1: 3 * scale, 2: -4 * scale} for row, scale in enumerate([1e-200, 1.0, 1e200])})
-    assert [pair.similarity for pair in similar_pairs(cells, Comparison("cosine", 0.8)).collect()] == pytest.approx([1] * 3)
+    assert [
+        pair.similarity for pair in similar_pairs(cells, Comparison("cosine", 0.8)).collect()
+    ] == pytest.approx([1] * 3)
 
 
 def test_g_statistic_stays_accurate_for_billions_of_users(spark):
@@ -199,6 +208,12 @@ def test_dense_tiles_agree_with_the_sparse_search(spark, splitting_spark):
     assert rows(dense.euclidean_neighbours(tiled, 5), "id", "match_id", "rank", "score") == expected
 
 
+def test_far_cells_are_not_searched():
+    centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 40.0]])
+    found = cells_within(pa.array([[4.0, 1.0]] * 3), pa.array([0.9, 1.0, math.inf]), centres)
+    assert found.to_pylist() == [[0], [0, 1], [0, 1, 2]]
+
+
 def test_pruning_by_length_finds_the_largest_dot_products(splitting_spark):
     chance = np.random.default_rng(4)
     queries = np.vstack([chance.normal(size=(40, 6)), np.zeros((1, 6))])
@@ -208,6 +223,8 @@ def test_pruning_by_length_finds_the_largest_dot_products(splitting_spark):
     scores = np.where(barred, -np.inf, queries @ targets.T)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :8]
     expected = [(q, rank + 1, t) for q, row in enumerate(best) for rank, t in enumerate(row) if not barred[q, t]]
-    sides = [splitting_spark.createDataFrame(list(enumerate(side.tolist())), ["id", "vector"]) for side in (queries, targets)]
+    sides = [
+        splitting_spark.createDataFrame(list(enumerate(side.tolist())), ["id", "vector"]) for side in (queries, targets)
+    ]
     excluded = splitting_spark.createDataFrame(np.argwhere(barred).tolist(), ["id", "match_id"])
     assert rows(dense.largest_dot_products(*sides, 8, excluded), "id", "rank", "match_id") == expected

@@ -97,5 +97,7 @@ def test_a_commit_that_fails_midway_changes_no_table(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     ledger.commit({"first": spark.range(1), "second": spark.range(1)}, step=1)
     with pytest.raises(Exception, match="disk full"):
-        ledger.commit({"first": spark.range(5), "second": spark.sql("SELECT bigint(raise_error('disk full')) AS id")}, step=2)
+        ledger.commit(
+            {"first": spark.range(5), "second": spark.sql("SELECT bigint(raise_error('disk full')) AS id")}, step=2
+        )
     assert rows(ledger.read("first")) == [(0,)] and ledger.fact("step") == 1
