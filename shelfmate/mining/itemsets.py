@@ -43,15 +43,18 @@ def closed_itemsets(items: Table, min_support: int = 3) -> DataFrame:
 def top_itemsets(items: Table, k: int = 50, min_support: int = 3, *, closed_only: bool = False) -> DataFrame:
     """(item, rank, itemset, support): the ``k`` best itemsets holding each item, by support, size and members.
 
-    An item, with its k - 1 best pairs, already makes ``k`` itemsets, so nothing rarer than the last of these
-    pairs is mined on its behalf (Liu, Hsu and Ma, 1999). That keeps the search around bestsellers small.
+    An item's ``k`` best pairs already fill its list, so nothing rarer than the last of them is mined on its
+    behalf (Liu, Hsu and Ma, 1999). That keeps the search around bestsellers small.
     """
     limits.require_positive(k=k)
     items = _as_sets(items)
-    last_pairs = top_partners(items, max(k - 1, 1), min_support).where(f"rank >= {k - 1}")
+    pairs = top_partners(items, 2 * k if closed_only else k, min_support)
+    if closed_only:
+        # Pairs of equal support may all lie in one closed set, so they count once.
+        pairs = top_k(pairs.select("l_item", "support").distinct(), "l_item", [F.desc("support")], k)
     floors = (
         _floors(items, min_support)
-        .join(last_pairs.selectExpr("l_item AS item", "support"), "item", "left")
+        .join(pairs.where(f"rank = {k}").selectExpr("l_item AS item", "support"), "item", "left")
         .selectExpr("item", "freq", "greatest(floor, support) AS floor")
     )
     listed = _closed(items, floors).selectExpr("explode(itemset) AS item", "itemset", "support")

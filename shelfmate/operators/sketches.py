@@ -57,19 +57,21 @@ def audience_overlaps(log: DataFrame, most_active: int = 100, precision_bits: in
 def heavy_pairs(items: Table, one_in: int = 10_000) -> DataFrame:
     """(item_a < item_b, estimate, total): the pairs that make up at least one in ``one_in`` of all ``total`` pairs.
 
-    Each task keeps 2 * ``one_in`` counters. An estimate is low by at most half the limit, so every pair above
-    the limit is reported, and none below half of it.
+    An item in fewer baskets than that limit is in no such pair and is not paired at all. For the others, each
+    task keeps 2 * ``one_in`` counters. An estimate is low by at most half the limit, so every pair above the
+    limit is reported, and none below half of it.
     """
     items, capacity = store(items).project("basket_id", "item"), 2 * one_in
     sizes = items.frame.groupBy("basket_id").count()
     total = sizes.selectExpr("coalesce(sum(count * (count - 1) DIV 2), 0)").first()[0]
+    common = items.frame.groupBy("item").count().where(f"count * {one_in} >= {total}").select("item")
 
     def summarize(pairs: DataFrame) -> DataFrame:
         counted = pairs.selectExpr("item_a", "item_b", "1L AS count")
         return counted.mapInArrow(partial(frequent_keys, capacity=capacity), counted.schema)
 
     return (
-        reduce_pairs(items, "basket_id", "item", summarize)
+        reduce_pairs(lookup(items, common, "item", "semi"), "basket_id", "item", summarize)
         .groupBy("item_a", "item_b")
         .agg(F.expr("sum(count) AS estimate"), F.expr(f"{total}L AS total"))
         .where(f"estimate * {capacity} >= total")

@@ -57,6 +57,12 @@ def test_a_repeated_long_basket_is_not_expanded_into_its_subsets(spark):
     assert rows(best.where("item = 'part00'"), "rank", "itemset") == [(1, kit), (2, kit[:-1]), (3, kit[:-2] + kit[-1:])]
 
 
+def test_pairs_of_one_closed_set_take_one_place_on_a_list_of_closed_sets(spark):
+    items = basket_rows(spark, ["abc"] * 2 + ["xyz"] * 2 + ["abcxyz"] * 3)
+    best = top_itemsets(items, 2, closed_only=True).where("item = 'a'")
+    assert rows(best, "rank", "itemset") == [(1, list("abc")), (2, list("abcxyz"))]
+
+
 def test_sequences_equal_brute_force_with_giant_accounts(splitting_spark):
     chance = random.Random(8)
     histories = [
