@@ -1,4 +1,4 @@
-"""Command-line entry points of the batch jobs."""
+"""Command-line entry points of the jobs."""
 
 from __future__ import annotations
 
@@ -21,15 +21,34 @@ from shelfmate.operators.preferences import Preparation
 from shelfmate.plans import item_similarity, related_items, row_similarity
 from shelfmate.plans.phases import PhaseRange
 from shelfmate.plans.preference_matrix import run_preparation
+from shelfmate.queries.catalogue import STANDARD_RUNS
 from shelfmate.session import build_session
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.measures import MEASURES
+from shelfmate.sources.scratch import store_at
+from shelfmate.sources.tables import SCHEMAS
 from shelfmate.sources.text import TextFormat
+from shelfmate.streaming.baskets import BasketSuggestions, DailyItemFrequency, PairRules, PurchaseAttribution
+from shelfmate.streaming.browsing import CovisitedPairs, SessionBaskets
+from shelfmate.streaming.preferences import PreferenceIngest, RecentUserItems, TopItems
 
 Report = Mapping[str, Any]
 
 _SPLITTERS = {"space": SPACE_SPLITTER, "delimited": DELIMITED_SPLITTER}
 
+# Each streaming job with the tables that it reads.
+_STREAMS = {
+    "ingest": (PreferenceIngest, ["pref_lines"]),
+    "recent-items": (RecentUserItems, ["preferences"]),
+    "top-items": (TopItems, ["preferences"]),
+    "sessions": (SessionBaskets, ["preferences"]),
+    "covisits": (CovisitedPairs, ["preferences"]),
+    "daily-frequency": (DailyItemFrequency, ["baskets"]),
+    "pair-rules": (PairRules, ["baskets"]),
+    "suggestions": (BasketSuggestions, ["baskets"]),
+    "attribution": (PurchaseAttribution, ["preferences", "baskets"]),
+}
+
 
 def _prepare_matrix(spark: SparkSession, args: Namespace) -> Report:
     """Turn preference text into a rating matrix, an item index and user vectors."""
@@ -95,6 +114,22 @@ def _related_products(spark: SparkSession, args: Namespace) -> Report:
     return {"rules": related_items.run_related_products(spark, args.input, args.output, _text_format(args)).count()}
 
 
+def _stream(spark: SparkSession, args: Namespace) -> Report:
+    """Run a streaming job on Parquet files as they arrive, carrying on from its checkpoint."""
+    job, tables = _STREAMS[args.name]
+    if len(args.input) != len(tables):
+        raise SystemExit(f"{args.name} takes one input folder for each of: {', '.join(tables)}")
+    streams = [spark.readStream.schema(SCHEMAS[table]).parquet(folder) for table, folder in zip(tables, args.input)]
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job(spark, args.folder, trigger=trigger).run(*streams)
+    return {"folder": args.folder}
+
+
+def _run(spark: SparkSession, args: Namespace) -> Report:
+    """Write the result of a standard run as a Parquet table."""
+    return {"rows": store_at(STANDARD_RUNS[args.name](spark, args.data), args.output).rows}
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise ArgumentTypeError("must be at least 1")
@@ -244,6 +279,17 @@ def build_parser() -> ArgumentParser:
     _add_rules(related)
 
     _add_text_job(job("related-products", _related_products))
+
+    stream = job("stream", _stream)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--input", nargs="+", required=True, help="folders in which the files arrive")
+    stream.add_argument("--folder", required=True, help="folder of the job's checkpoints, model and tables")
+    stream.add_argument("--every", help="keep running at an interval such as '10 minutes', instead of once")
+
+    run = job("run", _run)
+    run.add_argument("name", choices=STANDARD_RUNS, metavar="name", help="one of: %(choices)s")
+    run.add_argument("--data", required=True, help="folder of the shop's tables")
+    run.add_argument("--output", required=True, help="result folder")
     return parser
 
 

@@ -26,6 +26,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "2000000"))
 
 
+def group_rows(spark: SparkSession) -> int:
+    """Members of a group whose pairs just fit one task. A larger group is a giant."""
+    return math.isqrt(task_rows(spark))
+
+
 def long_column(spark: SparkSession) -> int:
     """Members above which a matrix column is worth keeping out of pair generation."""
     return int(spark.conf.get(LONG_COLUMN, "64"))

@@ -10,7 +10,6 @@ therefore costs one step rather than one per subset.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -54,7 +53,7 @@ def grow(items: Stored, floors: DataFrame, closed: bool) -> DataFrame:
 def _first_branches(items: Stored, floors: Stored, closed: bool) -> DataFrame:
     """One branch per frequent item. Rare items come first, which leaves a bestseller few later ones."""
     entries = lookup(items, floors, "item").selectExpr("basket_id", "struct(floor, freq, item) AS entry")
-    longest = math.isqrt(limits.task_rows(items.spark))
+    longest = limits.group_rows(items.spark)
     giants = store(items.frame.groupBy("basket_id").count().where(f"count > {longest}").select("basket_id"))
     roots = (
         (lookup(entries, giants, "basket_id", "anti") if giants.rows else entries)
@@ -108,7 +107,7 @@ def _choose_next(baskets: DataFrame, floor: str, closed: bool) -> DataFrame:
 
 def _split(branches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One step on branches too large for a task: their own results, and their baskets cut to what is frequent."""
-    totals = branches.groupBy(*_BRANCH).agg(F.expr("sum(copies) AS support"))
+    totals = store(branches.groupBy(*_BRANCH).agg(F.expr("sum(copies) AS support")))
     # Numbered straight at the scan of a written table, so a retried task gives the same numbers.
     entries = branches.selectExpr("*", "monotonically_increasing_id() AS basket").selectExpr(
         "core", "basket", "copies", "size(earlier) AS passed", "posexplode(concat(earlier, later)) AS (position, item)"
@@ -116,7 +115,6 @@ def _split(branches: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = entries.groupBy("core", "item").agg(
         F.expr("sum(copies) AS holders"), F.expr("any(position < passed) AS is_earlier")
     )
-    totals = store(totals)
     frequent = store(lookup(counts, totals, "core").where("holders >= floor"))
     findings = frequent.frame.groupBy("core").agg(
         F.expr("any(is_earlier AND holders = support) AS found_before"),

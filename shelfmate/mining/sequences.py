@@ -6,8 +6,6 @@ Sequences grow one item at a time, and only from frequent ones (Agrawal and Srik
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
         )
     )
     popular = spans.frame.groupBy("item").count().where(f"count >= {min_users}").select("item")
-    sizes = spans.frame.groupBy("user_id").count().where(f"count > {math.isqrt(limits.task_rows(spans.spark))}")
+    sizes = spans.frame.groupBy("user_id").count().where(f"count > {limits.group_rows(spans.spark)}")
     giants = store(sizes.orderBy(F.desc("count"), "user_id").limit(min_users - 1).select("user_id"))
     ordinary = store(lookup(lookup(spans, giants, "user_id", "anti"), popular, "item", "semi"))
     counter = _SupportCounter(purchases, spans, giants, min_users)

@@ -6,7 +6,6 @@ into a grid of tiles, so that no task gets more than a bounded share of the key'
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -75,7 +74,8 @@ class JoinLoad:
 def lookup(rows: Table, table: Table, on: Keys, how: str = "inner", *, even_keys: bool = False) -> DataFrame:
     """Join rows, however skewed, to a table with few rows per key. ``how`` is inner, left, semi or anti.
 
-    ``even_keys`` promises that no key can hold a noticeable share of the rows, which saves looking for one.
+    ``even_keys`` saves looking for heavy keys. It suits rows that are distinct pairs or cells, of which a key
+    cannot have more than it has different partners, however often it occurs in the input.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -92,10 +92,10 @@ def lookup(rows: Table, table: Table, on: Keys, how: str = "inner", *, even_keys
 
 
 def lookup_both(pairs: Table, table: Table, key: str, how: str = "inner") -> DataFrame:
-    """Look up the members ``key_a`` and ``key_b`` of pairs, adding the table's columns with the same suffixes."""
+    """Look up both members, ``key_a`` and ``key_b``, of distinct pairs. The table's columns get the same suffixes."""
     table = store(table)
     for side in "ab":
-        pairs = lookup(pairs, as_side(table, side), f"{key}_{side}", how)
+        pairs = lookup(pairs, as_side(table, side), f"{key}_{side}", how, even_keys=True)
     return frame_of(pairs)
 
 
@@ -117,9 +117,9 @@ def join_and_reduce(
 ) -> DataFrame:
     """``reduce(left JOIN right)`` for a join that multiplies rows and a ``reduce`` that works per ``owner``.
 
-    ``owner`` names columns of the left side. An owner's matches are produced inside the task that reduces
-    them, so aggregates and rankings by owner need no shuffle of the matches. Owners too large for one task
-    take a tiled join instead, whose matches Spark combines on the map side.
+    ``owner`` names columns of the left side. The right rows come to the owner's task, by broadcast or packed in
+    arrays, and only there become matches, so aggregates and rankings by owner need no further shuffle. Owners
+    too large for one task take a tiled join instead, whose matches Spark combines on the map side.
     """
     keys, owners = key_list(on), key_list(owner)
     left, right = store(left), store(right)
@@ -164,7 +164,7 @@ class _Grid:
         budget = limits.task_rows(sizes.sparkSession)
         self._keys = keys
         self._tile_keys = [*keys, "_left_piece", "_right_piece"]
-        self._side = math.isqrt(budget)
+        self._side = limits.group_rows(sizes.sparkSession)
         self._tasks = tasks
         heavy = (
             sizes.selectExpr(

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from shelfmate.functions.dates import in_window
 from shelfmate.mining.pairs import pair_supports
 from shelfmate.operators.baskets import item_sets
-from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both, reduce_pairs
+from shelfmate.operators.joins import reduce_pairs
 from shelfmate.operators.matrices import sparse_cells, update_cells
-from shelfmate.operators.preferences import IS_RATING, holdings
+from shelfmate.operators.preferences import IS_RATING
 from shelfmate.sources.ledger import Ledger, latest, summed
-from shelfmate.sources.scratch import Stored, store
 
 _PAIR = ["item_a", "item_b"]
 
@@ -97,81 +96,6 @@ class SlidingPairSupports:
         return self._ledger.read("supports")
 
 
-class IncrementalSimilarity:
-    """Tanimoto similarities of items, updated from new preferences.
-
-    Only a user's new items are paired, with each other and with that user's history, and only the similarities
-    of items that gained a user are written again. Known (user, item) pairs are dropped first, so a repeated
-    delivery adds nothing.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, min_shared_users: int = 2) -> None:
-        folds = {
-            "audiences": summed(["item"], "users"),
-            "overlaps": summed(_PAIR, "shared_users"),
-            "similarities": latest(_PAIR, "delivery"),
-        }
-        self._ledger = Ledger(spark, path, folds)
-        self._min_shared_users = min_shared_users
-
-    def update(self, delivery: DataFrame) -> None:
-        """Take in a delivery of the preference log."""
-        ledger, started = self._ledger, self._ledger.has("holdings")
-        delivered = store(holdings(delivery))
-        new, history = self._separate(delivered) if started else (delivered, None)
-        if started and not new.rows:
-            return
-        gains = store(new.frame.groupBy(F.expr("item_id AS item")).agg(F.expr("count(*) AS users")))
-        added = store(_new_overlaps(new, history), as_parquet=True).frame
-        audiences, overlaps = gains, added
-        if started:
-            audiences = store(ledger.fold("audiences", ledger.changes("audiences").unionByName(gains.frame)))
-            overlaps = ledger.fold("overlaps", _touching(ledger.changes("overlaps"), gains).unionByName(added))
-        number = ledger.fact("deliveries", 0) + 1
-        refreshed = lookup_both(overlaps.where(f"shared_users >= {self._min_shared_users}"), audiences, "item")
-        similarities = refreshed.selectExpr(
-            *_PAIR,
-            "shared_users",
-            "shared_users / (users_a + users_b - shared_users) AS similarity",
-            f"{number} AS delivery",
-        )
-        ledger.commit(
-            {
-                "holdings": new.frame, "audiences": gains.frame, "overlaps": added, "similarities": similarities
-            }, deliveries=number
-        )
-
-    def similarities(self) -> DataFrame:
-        return self._ledger.read("similarities").drop("delivery")
-
-    def _separate(self, delivered: Stored) -> tuple[Stored, Stored]:
-        """The delivered pairs that are new, and everything that the delivery's users held before."""
-        users = delivered.frame.select("user_id").distinct()
-        history = store(lookup(self._ledger.read("holdings"), users, "user_id", "semi"))
-        return store(delivered.frame.join(history.frame, ["user_id", "item_id"], "anti")), history
-
-
-def _new_overlaps(new: Stored, history: Stored | None) -> DataFrame:
-    """The users that pairs gain. A pair may have two rows, one from each of its items."""
-    partners = new.frame.selectExpr("user_id", "item_id AS partner", "true AS is_new")
-    if history:
-        partners = partners.union(history.frame.selectExpr("user_id", "item_id", "false"))
-
-    def count(matches: DataFrame) -> DataFrame:
-        counts = matches.where("NOT is_new OR item_id < partner").groupBy("item_id", "partner").count()
-        return counts.selectExpr(
-            "least(item_id, partner) AS item_a", "greatest(item_id, partner) AS item_b", "count AS shared_users"
-        )
-
-    return join_and_reduce(new, partners, "user_id", "item_id", count)
-
-
-def _touching(pairs: DataFrame, items: Stored) -> DataFrame:
-    """The pairs with at least one of the items."""
-    marked = lookup_both(pairs, items.project("item", "true AS touched"), "item", "left")
-    return marked.where("touched_a OR touched_b").select(*pairs.columns)
-
-
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, deletes and updates between two versions of lists (l_item, r_item, rank, support)."""
     before, after = (

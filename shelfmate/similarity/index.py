@@ -139,9 +139,10 @@ class MatrixIndex:
 
         ``members`` holds all cells of the skipped columns.
         """
-        own = lookup(overlaps, skipped.project("row_id AS row_id_a", "col_id", "weight AS own"), "row_id_a", "left")
+        own = skipped.project("row_id AS row_id_a", "col_id", "weight AS own")
         others = members.project("row_id AS row_id_b", "col_id", "weight AS other", "copies")
-        both = lookup(own, others, ["row_id_b", "col_id"], "left")
+        offered = lookup(overlaps, own, "row_id_a", "left", even_keys=True)
+        both = lookup(offered, others, ["row_id_b", "col_id"], "left", even_keys=True)
         extra = F.when(F.expr("other IS NOT NULL"), self.term("own", "other")).otherwise(0.0)
         return both.withColumns({"extra_dot": extra, "extra_shared": F.expr("coalesce(copies, 0)")})
 

@@ -6,8 +6,6 @@ bounded size, a task scores one tile as a matrix product, and only each query's
 
 from __future__ import annotations
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ _TILES_PER_TASK = 8
 
 def block_rows(spark: SparkSession) -> int:
     """Vectors per side of a tile. Matrix products are fast enough for 64 tasks' worth of pairs."""
-    return 8 * math.isqrt(limits.task_rows(spark))
+    return 8 * limits.group_rows(spark)
 
 
 def best_matches(

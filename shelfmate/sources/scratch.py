@@ -65,7 +65,7 @@ class Stored:
 
     def where(self, condition: Column | str) -> Stored:
         """Drop rows. The measured size remains an upper bound."""
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition), facts={})
 
 
 Table = DataFrame | Stored

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import shelfmate.queries
+from shelfmate.queries.catalogue import STANDARD_RUNS
 
 # Small Spark jobs mostly wait for planning and scheduling, so tests run several at once.
 PARALLEL_JOBS = 6
@@ -28,14 +26,7 @@ def run_queries(spark, data_dir, queries):
 
 def standard_runs():
     """Every query of the library with its SQL statement, or with ``None``."""
-    found = {}
-    for entry in pkgutil.iter_modules(shelfmate.queries.__path__):
-        if entry.name not in ("inputs", "definitions"):
-            module = importlib.import_module(f"shelfmate.queries.{entry.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and "sf_dir" in inspect.signature(function).parameters:
-                    found[function] = getattr(module, f"{name.upper()}_SQL", None)
-    return found
+    return {run: getattr(inspect.getmodule(run), f"{name.upper()}_SQL", None) for name, run in STANDARD_RUNS.items()}
 
 
 def rows(frame, *columns):

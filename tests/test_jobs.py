@@ -151,6 +151,14 @@ def test_the_miner_is_a_setting(job, tmp_path):
     assert read_text(tmp_path / "out" / "related_lists") == ["a_b:2.0", "b_a:2.0"]
 
 
+def test_a_stream_and_a_standard_run_from_the_command_line(spark, job, tmp_path):
+    lines = spark.createDataFrame([(1, "2024-01-09", "1,2"), (2, "2024-01-09", "3")], ["line_id", "folder", "line"])
+    lines.write.parquet(f"{tmp_path}/pref_lines.parquet")
+    job(f"stream ingest --input {tmp_path}/pref_lines.parquet --folder {tmp_path}/ingest")
+    assert rows(spark.read.parquet(f"{tmp_path}/ingest/preferences"), "user_id", "item_id") == [(1, 2)]
+    assert job(f"run training_window_audit --data {tmp_path} --output {tmp_path}/audit") == {"rows": 180}
+
+
 def test_no_rules_are_written_if_mining_fails(spark, tmp_path):
     def broken_miner(items):
         raise MemoryError

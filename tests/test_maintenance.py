@@ -1,11 +1,15 @@
 """Stored tables under late, repeated and interrupted deliveries."""
 
+import random
 from datetime import date, datetime
+from itertools import combinations
 
 import pytest
 
 from shelfmate.plans import maintenance
+from shelfmate.plans.incremental_similarity import IncrementalSimilarity
 from shelfmate.sources.files import Folder
+from shelfmate.sources.ledger import Ledger
 from shelfmate.sources.tables import SCHEMAS
 from tests.support import rows
 
@@ -66,7 +70,7 @@ def test_the_window_counts_no_day_twice_and_needs_only_the_moving_days(spark, tm
 
 
 def test_a_similarity_changes_when_only_one_item_gains_a_user(spark, tmp_path):
-    model = maintenance.IncrementalSimilarity(spark, str(tmp_path))
+    model = IncrementalSimilarity(spark, str(tmp_path))
     model.update(log(spark, *((user, item, None, 1) for user in (1, 2) for item in (10, 11, 12))))
     delivery = log(spark, (3, 10, None, 1), (1, 11, None, 1))
     model.update(delivery)
@@ -74,6 +78,20 @@ def test_a_similarity_changes_when_only_one_item_gains_a_user(spark, tmp_path):
     assert rows(model.similarities()) == [(10, 11, 2, 2 / 3), (10, 12, 2, 2 / 3), (11, 12, 2, 1.0)]
 
 
+def test_a_user_who_grows_into_a_giant_counts_once_without_being_paired(splitting_spark, tmp_path):
+    model, chance = IncrementalSimilarity(splitting_spark, str(tmp_path)), random.Random(3)
+    users = {item: set() for item in range(60)}
+    for crawled in (range(6), range(4, 50), range(45, 60)):
+        cells = [(0, item) for item in crawled] + [(chance.randint(1, 15), chance.randrange(60)) for _ in range(25)]
+        model.update(log(splitting_spark, *((user, item, None, 1) for user, item in [*cells, (1, 2), (1, 3)])))
+        for user, item in [*cells, (1, 2), (1, 3)]:
+            users[item].add(user)
+    shared = {(a, b): len(users[a] & users[b]) for a, b in combinations(users, 2)}
+    expected = [(a, b, n, n / len(users[a] | users[b])) for (a, b), n in shared.items() if n >= 2]
+    assert rows(model.similarities()) == expected
+    assert Ledger(splitting_spark, str(tmp_path)).read("overlaps").count() < len(shared) / 4
+
+
 def test_merging_the_changes_gives_the_new_lists(spark, tmp_path):
     schema = "l_item string, r_item string, rank int, support bigint"
     old = spark.createDataFrame([("a", "b", 1, 5), ("a", "c", 2, 2), ("b", "a", 1, 5)], schema)
