@@ -1,4 +1,4 @@
-"""Communities by modularity: parallel local moves on ever coarser graphs (after Blondel et al., 2008)."""
+"""Communities by modularity: parallel local moves of nodes and of whole groups (after Blondel et al., 2008)."""
 
 from __future__ import annotations
 
@@ -12,15 +12,17 @@ from shelfmate.graph.structure import connected_components, relabel, with_labels
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import Stored, store
 
+_SWEEPS = 3
 
-class _Level(NamedTuple):
-    """A graph whose nodes (node, label, strength) are the communities so far; loops hold their inner weight."""
+
+class _Graph(NamedTuple):
+    """Weighted edges, and the nodes (node, strength, label), each in a community of its own."""
 
     edges: Stored
     nodes: Stored
 
     @classmethod
-    def of(cls, edges: DataFrame) -> _Level:
+    def of(cls, edges: DataFrame) -> _Graph:
         stored = store(edges, as_parquet=True, total="sum(weight)", inner="sum(if(source = target, weight, 0))")
         nodes = stored.frame.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
         return cls(stored, store(nodes.withColumn("label", F.expr("node")), squares="sum(pow(strength, 2))"))
@@ -31,63 +33,67 @@ class _Level(NamedTuple):
 
     @property
     def modularity(self) -> float:
-        if not self.edges.rows:
-            return 0.0
         return self.edges.facts["inner"] / self.total - self.nodes.facts["squares"] / self.total**2
 
+    def contracted(self, labels: Stored) -> _Graph:
+        """The graph of the communities. Its loops hold their inner weight."""
+        ends = F.expr("source_label AS source"), F.expr("target_label AS target")
+        return _Graph.of(with_labels(self.edges, labels).groupBy(*ends).agg(F.expr("sum(weight) AS weight")))
+
+    def improved(self, labels: Stored, salt: str) -> Stored:
+        for sweep in range(_SWEEPS):
+            labels = store(self._move_nodes(labels, f"{salt}, {sweep}"), as_parquet=sweep == _SWEEPS - 1)
+        return labels
+
+    def _move_nodes(self, labels: Stored, salt: str) -> DataFrame:
+        """Move all nodes at once, each to the neighbouring community that gains most.
+
+        Moves only go from a higher hash of the label to a lower one, so two communities never trade places.
+        """
+        choices = labels.project("node AS target", "label AS choice")
+        pulls = (
+            lookup(self.edges.where("source != target"), choices, "target")
+            .selectExpr("source AS node", "choice", "weight")
+            .union(labels.frame.selectExpr("node", "label", "0L"))
+            .groupBy("node", "choice")
+            .agg(F.expr("sum(weight) AS pull"))
+        )
+        volumes = labels.frame.groupBy(F.expr("label AS choice")).agg(F.expr("sum(strength) AS volume"))
+        gain = f"pull - strength / {self.total} * (volume - if(choice = label, strength, 0))"
+        best = f"max(struct({gain}, choice = label, choice)).choice"
+        return (
+            lookup(lookup(pulls, labels, "node"), volumes, "choice")
+            .where(f"xxhash64({salt}, choice) <= xxhash64({salt}, label)")
+            .groupBy("node")
+            .agg(F.expr("max(strength) AS strength"), F.expr(f"{best} AS label"))
+        )
+
 
-def communities(edges: DataFrame, seed: int = 0, sweeps: int = 3, min_gain: float = 0.1) -> DataFrame:
+def communities(edges: DataFrame, seed: int = 0, min_gain: float = 0.08) -> DataFrame:
     """(node, community, strength) for whole-number weights given in both directions.
 
-    Coarsening stops when a level raises the modularity by less than the share ``min_gain``. Communities are
-    then cut into their connected parts, which can only raise it, and named by their smallest node.
+    Each cycle moves single nodes and then merges whole communities, until one raises the modularity by less
+    than the share ``min_gain``. Communities are then cut into their connected parts, which can only raise it,
+    and named by their smallest node.
     """
-    finest = level = _Level.of(edges)
-    labels = finest.nodes.frame.select("node", "label")
-    for depth in count():
-        if not level.edges.rows:
-            break
-        moved = level.nodes
-        for sweep in range(sweeps):
-            moved = store(_move_nodes(level, moved, f"{seed}, {depth}, {sweep}"), as_parquet=sweep % 4 == 3)
-        coarser = _Level.of(
-            with_labels(level.edges, moved)
-            .groupBy(F.expr("source_label AS source"), F.expr("target_label AS target"))
-            .agg(F.expr("sum(weight) AS weight"))
-        )
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            labels, level = relabel(labels, moved), coarser
-        if gain <= max(min_gain * level.modularity, 0):
+    graph = grouped = _Graph.of(edges)
+    labels = graph.nodes
+    if not labels.rows:
+        return labels.frame.selectExpr("node", "label AS community", "strength")
+    for cycle in count():
+        before = grouped.modularity
+        moved = graph.improved(labels, f"{seed}, {cycle}, 0")
+        if (candidate := graph.contracted(moved)).modularity > grouped.modularity:
+            labels, grouped = moved, candidate
+        merged = grouped.improved(grouped.nodes, f"{seed}, {cycle}, 1")
+        if (candidate := grouped.contracted(merged)).modularity > grouped.modularity:
+            labels, grouped = store(relabel(labels, merged)), candidate
+        if grouped.modularity - before <= max(min_gain * grouped.modularity, 0):
             break
 
-    inner = finest.edges.frame
+    inner = graph.edges.frame
     # Whole components never score below zero.
-    if level.modularity > 0:
-        inner = with_labels(inner, store(labels)).where("source_label = target_label")
-    parts = connected_components(finest.nodes.frame, inner)
-    return parts.join(finest.nodes.frame, "node").selectExpr("node", "component AS community", "strength")
-
-
-def _move_nodes(level: _Level, nodes: Stored, salt: str) -> DataFrame:
-    """Move all nodes at once, each to the neighbouring community that gains most.
-
-    Moves only go from a higher hash of the label to a lower one, so two communities never trade places.
-    """
-    links = lookup(level.edges.where("source != target"), nodes.project("node AS target", "label AS choice"), "target")
-    pulls = (
-        links.selectExpr("source AS node", "choice", "weight")
-        .union(nodes.frame.selectExpr("node", "label", "0L"))
-        .groupBy("node", "choice")
-        .agg(F.expr("sum(weight) AS pull"))
-    )
-    volumes = nodes.frame.groupBy(F.expr("label AS choice")).agg(F.expr("sum(strength) AS volume"))
-    gain = f"pull - strength / {level.total} * (volume - if(choice = label, strength, 0))"
-    return (
-        lookup(lookup(pulls, nodes, "node"), volumes, "choice")
-        .where(f"xxhash64({salt}, choice) <= xxhash64({salt}, label)")
-        .groupBy("node")
-        .agg(
-            F.expr(f"max(struct({gain}, choice = label, choice)).choice AS label"), F.expr("max(strength) AS strength")
-        )
-    )
+    if grouped.modularity > 0:
+        inner = with_labels(inner, labels).where("source_label = target_label")
+    parts = connected_components(graph.nodes.frame.select("node"), inner)
+    return parts.join(graph.nodes.frame, "node").selectExpr("node", "component AS community", "strength")

@@ -19,7 +19,7 @@ def with_labels(edges: Table, labels: Stored) -> DataFrame:
 def relabel(labels: Table, renaming: Stored) -> DataFrame:
     """Replace each label that is a node of ``renaming`` by that node's label."""
     renamed = lookup(labels, renaming.project("node AS label", "label AS new_label"), "label", "left")
-    return renamed.selectExpr("node", "coalesce(new_label, label) AS label")
+    return renamed.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

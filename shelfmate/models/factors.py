@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.mining.pairs import item_frequencies
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import global_rank
-from shelfmate.similarity.dense import largest_dot_products, unit_vectors
+from shelfmate.similarity.dense import largest_dot_products
 from shelfmate.sources.files import Folder
 from shelfmate.sources.scratch import Stored, Table, in_place, store, store_at
 from shelfmate.sources.tables import write_table
 
-_MAX_INDEX = 2**31 - 1
+MAX_INDEX = 2**31 - 1
 _MAX_BLOCKS = 2000
 
 
@@ -34,7 +33,6 @@ class FactorSettings:
 
 IMPLICIT = FactorSettings(rank=32, regularization=1.0, confidence=20.0)
 RESIDUAL = FactorSettings(rank=8, regularization=0.3, iterations=4)
-EMBEDDING = FactorSettings(rank=32, regularization=0.5, confidence=20.0)
 
 
 def factorize(cells: Table, first: str, second: str, value: str, settings: FactorSettings) -> list[DataFrame]:
@@ -46,8 +44,8 @@ def factorize(cells: Table, first: str, second: str, value: str, settings: Facto
     if not cells.rows:
         return [cells.frame.selectExpr(key, "array(0D) AS vector") for key in keys]
     indexes = [store(global_rank(cells.frame.select(key).distinct(), [key], "id")) for key in keys]
-    if max(index.rows for index in indexes) > _MAX_INDEX:
-        raise ValueError(f"cannot factorize more than {_MAX_INDEX} distinct keys")
+    if max(index.rows for index in indexes) > MAX_INDEX:
+        raise ValueError(f"cannot factorize more than {MAX_INDEX} distinct keys")
     indexed = cells.frame
     for key, index, name in zip(keys, indexes, ("first_index", "second_index")):
         indexed = lookup(indexed, index.project(key, f"int(id) AS {name}"), key)
@@ -142,24 +140,3 @@ class RatingFactorModel:
             "user_bias IS NULL OR item_bias IS NULL AS cold",
             f"least(greatest({estimate}, {lowest}D), {highest}D) AS predicted",
         )
-
-
-def basket_embeddings(items: Table, min_baskets: int = 5, settings: FactorSettings = EMBEDDING) -> DataFrame:
-    """(item, n_baskets, vector): unit vectors under which items that share baskets lie close."""
-    items = store(items)
-    known = store(item_frequencies(items).where(f"freq >= {min_baskets}").withColumnRenamed("freq", "n_baskets"))
-    # Only the item side is wanted, so baskets are hashed into the solver's index range, however many there are.
-    cells = lookup(items, known, "item", "semi").selectExpr(
-        f"pmod(xxhash64(basket_id), {_MAX_INDEX}) AS basket", "item"
-    )
-    _, vectors = factorize(cells, "basket", "item", "1", settings)
-    # An item that nothing was learned about gets an arbitrary but fixed direction.
-    direction = "if(exists(vector, x -> x != 0), vector, transform(vector, (x, axis) -> double(hash(item, axis))))"
-    return known.frame.join(unit_vectors(vectors.withColumn("vector", F.expr(direction))), "item")
-
-
-def write_embedding_matrix(embeddings: DataFrame, path: str) -> DataFrame:
-    """Store embeddings as a matrix (row_id, num_cols, cells) for the row similarity job, keeping their items."""
-    cells = "transform(vector, (weight, axis) -> struct(bigint(axis) AS col_id, weight AS weight)) AS cells"
-    rows = global_rank(embeddings, ["item"], "row_id").selectExpr("*", "size(vector) AS num_cols", cells)
-    return write_table(rows.drop("vector"), path)

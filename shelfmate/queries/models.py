@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.models.clustering import cluster_rows
 from shelfmate.models.decomposition import singular_vectors
-from shelfmate.models.factors import ImplicitFactorModel, RatingFactorModel, basket_embeddings, write_embedding_matrix
+from shelfmate.models.embeddings import basket_embeddings, write_embedding_matrix
+from shelfmate.models.factors import ImplicitFactorModel, RatingFactorModel
 from shelfmate.models.repurchase import RepurchaseModel
 from shelfmate.operators.baskets import item_sets
 from shelfmate.operators.preferences import as_matrix, holdings, split_ratings

@@ -35,9 +35,9 @@ def clean_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """Scale the non-zero ``vector`` column to length 1."""
-    scaled = "aggregate(vector, 0D, (total, x) -> total + x * x, total -> transform(vector, x -> x / sqrt(total)))"
-    return vectors.withColumn("vector", F.expr(scaled))
+    """Scale the ``vector`` column to length 1; a zero vector stays as it is."""
+    scale = "total -> transform(vector, x -> if(total > 0, x / sqrt(total), x))"
+    return vectors.withColumn("vector", F.expr(f"aggregate(vector, 0D, (total, x) -> total + x * x, {scale})"))
 
 
 def euclidean_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:

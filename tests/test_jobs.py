@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from shelfmate.cli import main
-from shelfmate.models.factors import write_embedding_matrix
+from shelfmate.models.embeddings import write_embedding_matrix
 from shelfmate.plans.item_similarity import PHASES, ItemSimilaritySettings, read_versions
 from shelfmate.plans.phases import MARKER, Phase, PhaseRange, run_phases
 from shelfmate.plans.preference_matrix import read_item_index, read_rating_matrix, validate_lines

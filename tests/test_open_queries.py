@@ -254,7 +254,7 @@ def test_embeddings_bring_later_companions_close(answer, truth):
     later = later[later.l_item.isin(found.index) & later.r_item.isin(found.index)]
     cosines = vectors @ vectors.T
     together = cosines[found.index.get_indexer(later.l_item), found.index.get_indexer(later.r_item)]
-    assert area_under_curve(together, cosines[np.triu_indices(len(found), 1)]) >= 0.57
+    assert area_under_curve(together, cosines[np.triu_indices(len(found), 1)]) >= 0.65
 
 
 def test_learned_rule_score_ranks_and_is_calibrated(answer, truth):
