@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.dates import utc_day
-from shelfmate.limits import require_positive
+from shelfmate.limits import group_rows, require_positive
 from shelfmate.operators.diagnostics import sweep
-from shelfmate.operators.joins import lookup, reduce_pairs
+from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup, reduce_pairs
 from shelfmate.operators.ranking import global_rank
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import COOCCURRENCE, DOT_PRODUCT, TANIMOTO
@@ -62,6 +62,30 @@ def top_partners(items: Table, k: int = 50, min_support: int = 1) -> DataFrame:
     return lists.selectExpr("row_id AS l_item", "neighbour_id AS r_item", "rank", "bigint(dot) AS support")
 
 
+def reduce_frequent_pairs(items: Table, basket: Sequence[str], min_support: int, reduce: Reduce) -> DataFrame:
+    """Reduce, per item_a, one row for each basket and pair (item_a < item_b) in it, with the ``basket`` columns.
+
+    Pairs below ``min_support`` in the whole table may be left out. A giant basket is therefore cut into one
+    piece per frequent pair that it holds, instead of being paired up.
+    """
+    items = store(items)
+    load = JoinLoad.within(items, basket)
+    giants = load.sizes.where(f"left_rows > {group_rows(items.spark)}").project("basket_id")
+    members = store(lookup(items, giants, "basket_id", "semi")) if load.crowded and min_support > 1 else None
+    if members is None or not members.rows:
+        return reduce_pairs(items, basket, "item", reduce, load)
+
+    def cut(offers: DataFrame) -> DataFrame:
+        contents = members.project("basket_id", "item AS item_b")
+        held = lookup(offers, contents, ["basket_id", "item_b"], "semi", even_keys=True)
+        return held.selectExpr(*basket, "array(item_a, item_b) AS piece", "explode(array(item_a, item_b)) AS item")
+
+    frequent = pair_supports(items, min_support)
+    pieces = join_and_reduce(as_side(members, "a", basket), frequent, "item_a", ["basket_id", "item_a"], cut)
+    whole = lookup(items, giants, "basket_id", "anti").withColumn("piece", F.array())
+    return reduce_pairs(pieces.unionByName(whole), [*basket, "piece"], "item", reduce)
+
+
 def with_item_facts(pairs: Table, facts: Table, sides: str = "lr") -> DataFrame:
     """Attach the columns of a per-item table to pairs, prefixed ``l_`` or ``r_``. Unknown items drop the pair."""
     facts = store(facts)
@@ -124,7 +148,7 @@ def rising_pairs(items: DataFrame, min_support: int = 2, min_growth: int = 2) ->
         return monthly.withColumn("previous_support", F.expr(previous)).where(f"support >= {min_support}")
 
     before = volumes.frame.selectExpr("add_months(month_start, 1) AS month_start", "baskets AS previous_baskets")
-    supports = reduce_pairs(items, ["basket_id", "month_start"], "item", compare_months)
+    supports = reduce_frequent_pairs(items, ["basket_id", "month_start"], min_support, compare_months)
     return (
         lookup(supports, volumes.frame.join(before, "month_start"), "month_start")
         .where(

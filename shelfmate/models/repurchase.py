@@ -10,8 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.mining.pairs import pair_supports
-from shelfmate.operators.joins import lookup, lookup_both, reduce_pairs
+from shelfmate.mining.pairs import pair_supports, reduce_frequent_pairs
+from shelfmate.operators.joins import lookup, lookup_both
 from shelfmate.sources.files import Folder
 from shelfmate.sources.scratch import Stored, Table, store
 
@@ -46,7 +46,7 @@ def pair_features(items: Stored, first_day: date, days: int, min_support: int) -
         )
         return statistics.where(f"support >= {min_support}")
 
-    described = reduce_pairs(history, ["basket_id", "age", "size"], "item", describe)
+    described = reduce_frequent_pairs(history, ["basket_id", "age", "size"], min_support, describe)
     counts = store(history.frame.groupBy("item").agg(F.expr("count(*) AS freq"), F.expr(f"{recent} AS recent_freq")))
     described = lookup_both(described, counts, "item")
     # Twice the mean age is the length of an even history, and a few stray old baskets do not distort it.

@@ -141,7 +141,7 @@ def join_and_reduce(
     return result
 
 
-def reduce_pairs(members: Table, group: Keys, member: str, reduce: Reduce) -> DataFrame:
+def reduce_pairs(members: Table, group: Keys, member: str, reduce: Reduce, load: JoinLoad | None = None) -> DataFrame:
     """Reduce the unordered pairs of members that share a group, per smaller member.
 
     ``reduce`` sees the group columns and every other column twice, with the suffixes ``_a`` and ``_b``.
@@ -153,7 +153,7 @@ def reduce_pairs(members: Table, group: Keys, member: str, reduce: Reduce) -> Da
         keys,
         f"{member}_a",
         lambda pairs: reduce(pairs.where(f"{member}_a < {member}_b")),
-        JoinLoad.within(members, keys),
+        load or JoinLoad.within(members, keys),
     )
 
 

@@ -58,16 +58,19 @@ def limit_per_key(rows: Table, keys: Keys, order: Order, limit: int) -> Stored:
 
 
 def global_rank(rows: DataFrame, order: Order, rank: str = "rank") -> DataFrame:
-    """Number all rows from 1: sort by range, number each range, and add the sizes of the ranges before it."""
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
-    )
+    """Number all rows from 1."""
+    return running_total(rows, order, "1", rank)
+
+
+def running_total(rows: DataFrame, order: Order, count: str, name: str) -> DataFrame:
+    """Add up a whole-number SQL expression over all rows in ``order``, up to and including each.
+
+    Rows are cut into ranges of the order. Each range sums its own rows, starting from the total of those before.
+    """
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     # One row per partition.
-    extents = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    for (number, first, _), start in zip(extents, accumulate((size for _, _, size in extents), initial=1)):
-        shifts[number] = start - first
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
-    return ranges.withColumn(rank, F.expr(f"_serial + {shift}")).drop("_range", "_serial")
+    totals = dict(ranges.groupBy("_range").agg(F.expr(f"sum({count})")).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[_range]")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.withColumn(name, start + F.sum(F.expr(count)).over(so_far)).drop("_range")

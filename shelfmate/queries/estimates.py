@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmate.operators import sketches
 from shelfmate.operators.preferences import as_matrix
 from shelfmate.queries.inputs import NEWEST_DAY, basket_items, embedding_vectors, user_items, user_ratings
-from shelfmate.similarity.approximate import minhash_pairs, screened_cosine_pairs, similarity_quantiles
+from shelfmate.similarity.approximate import minhash_pairs, screened_cosine_pairs
 from shelfmate.similarity.dense import approximate_cosine_neighbours
-from shelfmate.similarity.index import Comparison
+from shelfmate.similarity.distribution import tanimoto_quantiles
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table, write_table
 
@@ -49,5 +49,4 @@ def approx_heavy_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_similarity_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distribution of Tanimoto similarities, for choosing a threshold."""
-    comparison = Comparison("tanimoto", threshold=0.0)
-    return similarity_quantiles(as_matrix(user_items(spark, sf_dir)), comparison, (10, 25, 50, 75, 90, 95, 99))
+    return tanimoto_quantiles(as_matrix(user_items(spark, sf_dir)), (10, 25, 50, 75, 90, 95, 99))

@@ -1,8 +1,7 @@
-"""Estimates that stand in for a full similarity run."""
+"""Highly similar pairs without the cost of a full similarity run."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from shelfmate.operators.joins import join_and_reduce, lookup, reduce_pairs
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import COSINE
 from shelfmate.similarity.prefix_filter import PrefixFilter
-from shelfmate.similarity.search import similar_pairs, unordered
+from shelfmate.similarity.search import unordered
 from shelfmate.sources.scratch import Table, store
 
 
@@ -74,19 +73,3 @@ def screened_cosine_pairs(cells: Table, threshold: float = 0.5) -> DataFrame:
         raise ValueError(f"threshold must be above 0, got {threshold}")
     scored = PrefixFilter(MatrixIndex.build(cells, Comparison(COSINE, threshold))).pairs()
     return unordered(scored).drop("dot", "shared")
-
-
-def similarity_quantiles(
-    cells: Table, comparison: Comparison, percentages: Sequence[int], accuracy: int = 20_000
-) -> DataFrame:
-    """(pct, similarity, n_pairs) over all pairs that share a column, to a rank error of 1 / ``accuracy``.
-
-    Similarities flow from the tasks that compute them into a mergeable summary; none is stored or sorted.
-    """
-    shares = ", ".join(f"{pct / 100}D" for pct in percentages)
-    summary = similar_pairs(cells, comparison).selectExpr(
-        f"percentile_approx(similarity, array({shares}), {accuracy}) AS quantiles", "count(*) AS n_pairs"
-    )
-    return summary.selectExpr("posexplode(quantiles) AS (position, similarity)", "n_pairs").selectExpr(
-        f"array({', '.join(map(str, percentages))})[position] AS pct", "similarity", "n_pairs"
-    )

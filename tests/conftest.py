@@ -29,8 +29,8 @@ def _session_with(spark, settings):
 
 @pytest.fixture(scope="session")
 def pruning_spark(spark):
-    """A session in which even a small matrix counts as crowded."""
-    return _session_with(spark, {limits.LONG_COLUMN: 4, limits.PRUNING_PAIRS: 0})
+    """A session in which even a small matrix counts as crowded, and a group of over 70 as a giant."""
+    return _session_with(spark, {limits.LONG_COLUMN: 4, limits.PRUNING_PAIRS: 0, limits.TASK_ROWS: 4900})
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ import pytest
 from shelfmate.functions.scores import linear_score
 from shelfmate.mining.itemsets import closed_itemsets, frequent_itemsets, top_itemsets
 from shelfmate.mining.miners import Mined, PairMiner
+from shelfmate.mining.pairs import reduce_frequent_pairs
 from shelfmate.mining.rules import RuleSettings, related_items
 from shelfmate.mining.sequences import frequent_sequences
 from shelfmate.operators.baskets import count_units, item_table, occurrences
@@ -63,6 +64,16 @@ def test_pairs_of_one_closed_set_take_one_place_on_a_list_of_closed_sets(spark):
     assert rows(best, "rank", "itemset") == [(1, list("abc")), (2, list("abcxyz"))]
 
 
+def test_a_giant_basket_counts_for_the_frequent_pairs_without_being_paired_up(pruning_spark):
+    chance, catalogue = random.Random(6), [f"item{number:03d}" for number in range(120)]
+    baskets = [catalogue[:100], *(sorted(chance.sample(catalogue[80:], 3)) for _ in range(90))]
+    supports = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    items = basket_rows(pruning_spark, baskets)
+    found = rows(reduce_frequent_pairs(items, ["basket_id"], 2, lambda made: made.groupBy("item_a", "item_b").count()))
+    assert [row for row in found if row[2] >= 2] == sorted((*pair, n) for pair, n in supports.items() if n >= 2)
+    assert len(found) < len(supports) / 10
+
+
 def test_sequences_equal_brute_force_with_giant_accounts(splitting_spark):
     chance = random.Random(8)
     histories = [

@@ -14,6 +14,7 @@ from shelfmate.kernels.vectors import cells_within
 from shelfmate.operators.matrices import Rescaling, dense_cells
 from shelfmate.queries.matrices import WEIGHTED_JACCARD
 from shelfmate.similarity import dense
+from shelfmate.similarity.distribution import tanimoto_quantiles
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import MEASURES, Measure
 from shelfmate.similarity.prefix_filter import PrefixFilter
@@ -158,6 +159,13 @@ def test_equal_rows_and_columns_are_paired_once(pruning_spark):
     )
 
 
+def test_quantiles_count_the_pairs_of_a_giant_column_by_size(pruning_spark):
+    matrix, percentages = crowded_matrix(), range(1, 100, 7)
+    values = [score for (a, b), score in plain_scores(matrix, Comparison("tanimoto")).items() if a < b]
+    expected = [(pct, np.percentile(values, pct, method="inverted_cdf"), len(values)) for pct in percentages]
+    assert rows(tanimoto_quantiles(as_cells(pruning_spark, matrix), percentages)) == expected
+
+
 def test_search_without_any_broadcast(shuffling_spark):
     matrix = dict(list(crowded_matrix().items())[:40])
     comparison = Comparison("pearson")
