@@ -29,22 +29,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
+    # Every node also has a link to itself that ``stays``. It carries the node's old value through the aggregate.
     moves = transitions(edges).selectExpr("source AS node", "target", f"chance * {damping}D AS chance", "0D AS stays")
     links = store(moves.union(nodes.selectExpr("node", "node", "0D", "1D"))).frame
-    state = store(
-        links.groupBy("node").agg(F.expr("1 / (1 - sum(chance)) AS visits")), worst="double('inf')", total="sum(visits)"
-    )
-    while state.facts["worst"] > tolerance / (2 + tolerance):
-        visits = state.frame
+    visits = links.groupBy("node").agg(F.expr("1 / (1 - sum(chance)) AS visits"))
+    while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            visits = (
-                links.join(visits.hint("shuffle_hash"), "node")
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("sum(visits * stays) AS before"), F.expr("1 + sum(visits * (chance - stays)) AS miss"))
-                .selectExpr("node", f"before + {_RELAXATION}D * miss AS visits", "miss")
-            )
-        state = store(visits, worst="coalesce(max(abs(miss)), 0D)", total="sum(visits)")
-    return state.frame.selectExpr("node", f"visits / {state.facts['total'] or 1.0!r}D AS pagerank")
+            visits = _flow(links, visits)
+        state = store(visits, worst="coalesce(max(abs(miss)), 0D)", total="coalesce(sum(visits), 1D)")
+        visits = state.frame
+        if state.facts["worst"] <= tolerance / (2 + tolerance):
+            return visits.selectExpr("node", f"visits / {state.facts['total']!r}D AS pagerank")
+
+
+def _flow(links: DataFrame, visits: DataFrame) -> DataFrame:
+    return (
+        links.join(visits.hint("shuffle_hash"), "node")
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("sum(visits * stays) AS before"), F.expr("1 + sum(visits * (chance - stays)) AS miss"))
+        .selectExpr("node", f"before + {_RELAXATION}D * miss AS visits", "miss")
+    )
 
 
 def walk_neighbours(edges: DataFrame, steps: int = 3, decay: float = 0.5, k: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfmate.operators.joins import lookup
 from shelfmate.operators.matrices import UNIT_LENGTH, rescale_rows
 from shelfmate.sources.scratch import Stored, Table, store
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # In the first passes a row is compared with its centre as it would be without that row. Otherwise its own
 # share would hold a very sparse row in whichever cluster it happened to start.
@@ -49,7 +49,7 @@ def cluster_rows(
             break
         members = lookup(units, rows.project("row_id", "best AS cluster"), "row_id")
     else:
-        log.warning("%d rows were still unsettled after %d passes", rows.facts["unsettled"], max_passes)
+        logger.warning("%d rows were still unsettled after %d passes", rows.facts["unsettled"], max_passes)
 
     totals = sums.frame.selectExpr("col_id", "posexplode(totals) AS (cluster, total)").where("total != 0")
     centres = lookup(totals, rows.frame.groupBy("cluster").count(), "cluster")

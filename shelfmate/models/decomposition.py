@@ -17,7 +17,7 @@ from shelfmate.kernels.vectors import as_matrix, as_vectors, partial_gram
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import Stored, store
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def singular_vectors(
@@ -45,15 +45,14 @@ def singular_vectors(
     for passes in range(1, max_passes + 1):
         axes = [f"vector[{axis}]" for axis in range(basis.facts["width"])]
         columns = lookup(matrix, basis, "row_id").groupBy("col_id").agg(_weighted_sum(axes))
-        basis, stretch = _orthonormal(
-            lookup(matrix, columns, "col_id").groupBy("row_id").agg(_weighted_sum(axes)), len(axes)
-        )
+        rows = lookup(matrix, columns, "col_id").groupBy("row_id").agg(_weighted_sum(axes))
+        basis, stretch = _orthonormal(rows, len(axes))
         previous, values = values, np.sqrt(stretch[:components])
         # At worst the error falls like 1 / passes, and is then about the last change times the passes made.
         if len(previous) == len(values) and np.allclose(previous, values, rtol=tolerance * min(1, 4 / passes), atol=0):
             break
     else:
-        log.warning("singular values were still moving after %d passes", max_passes)
+        logger.warning("singular values were still moving after %d passes", max_passes)
 
     loadings = basis.frame.selectExpr("row_id", f"posexplode(slice(vector, 1, {len(values)})) AS (axis, loading)")
     value = F.lit(values.tolist())[F.col("axis")]
@@ -68,9 +67,8 @@ def _orthonormal(rows: DataFrame, width: int) -> tuple[Stored, np.ndarray]:
     """The left singular vectors of a tall table of vectors, strongest first, and its non-zero singular values."""
     frame = store(rows).frame
     shares = frame.select("vector").mapInArrow(partial(partial_gram, width=width), "entry bigint, value double")
-    gram = np.array(
-        [value for _, value in sorted(shares.groupBy("entry").sum("value").collect())]
-    ).reshape(width, width)
+    entries = sorted(shares.groupBy("entry").sum("value").collect())
+    gram = np.array([value for _, value in entries]).reshape(width, width)
     # Scaling the columns alike first keeps weak directions from drowning in the rounding errors of strong ones.
     lengths = np.sqrt(np.maximum(np.diag(gram), np.finfo(float).tiny))
     spread, axes = np.linalg.eigh(gram / np.outer(lengths, lengths))

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from shelfmate.similarity.measures import Measure
 from shelfmate.sources.files import Folder
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 MARKER = "_FINISHED.json"
 
@@ -73,7 +73,7 @@ def run_phases(spark: SparkSession, phases: Sequence[Phase], wanted: PhaseRange
             marker = {"counters": phase.run() or {}, "settings": digest, "after": previous_run, "run": uuid.uuid4().hex}
             folder.write_json(MARKER, marker)
             report.ran.append(phase.name)
-            log.info("finished phase %s: %s", phase.name, marker["counters"])
+            logger.info("finished phase %s: %s", phase.name, marker["counters"])
         report.counters.update(marker["counters"])
         previous_run = marker["run"]
     return report

@@ -22,7 +22,7 @@ from shelfmate.sources.text import (
     rejected_lines,
 )
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 RATING_MATRIX_SCHEMA = "item_id bigint, user_id bigint, pref double, item_index int"
 
@@ -61,7 +61,7 @@ def run_preparation(
     vectors = pack_vector_segments(cells, "user_id", {"item_id": "item_ids", "pref": "prefs"})
     counters["num_users"] = store_at(vectors, f"{output}/user_vectors", users="count_if(segment = 0)").facts["users"]
     Folder(spark, output).write_json("counters.json", counters)
-    log.info("prepared the rating matrix: %s", counters)
+    logger.info("prepared the rating matrix: %s", counters)
     return counters
 
 

@@ -17,7 +17,7 @@ from shelfmate.queries.inputs import NEWEST_DAY, export_text, user_items, user_r
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def validate_preference_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ FROM shifted WHERE pref <> 0 GROUP BY user_id HAVING count(*) >= 5"""
 def sample_user_preferences(spark: SparkSession, sf_dir: str, limit: int = 1000, seed: int = 0) -> DataFrame:
     """Every user's items, sampled down to ``limit``, with the numbers used and neglected."""
     sample = sample_vectors(user_items(spark, sf_dir), "user_id", limit, seed)
-    log.info("preferences used: %d, neglected: %d", sample.used, sample.neglected)
+    logger.info("preferences used: %d, neglected: %d", sample.used, sample.neglected)
     return sample.vectors
 
 

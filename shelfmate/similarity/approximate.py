@@ -41,9 +41,8 @@ def minhash_pairs(cells: Table, threshold: float = 0.5, miss_rate: float = 0.001
         return alike.groupBy("row_id_a", "row_id_b", "size_a", "size_b").count().where("count >= 2")
 
     def verify(probes: DataFrame) -> DataFrame:
-        shared = lookup(
-            probes, cells.project("row_id AS longer", "col_id"), ["longer", "col_id"], "semi", even_keys=True
-        )
+        longer = cells.project("row_id AS longer", "col_id")
+        shared = lookup(probes, longer, ["longer", "col_id"], "semi", even_keys=True)
         return shared.groupBy("row_id", "longer", "sizes").count()
 
     buckets = signatures.selectExpr("row_id", "size", "explode(buckets) AS bucket")

@@ -100,8 +100,11 @@ class BasketSuggestions(TableJob):
         """Store rules (l_item, r_item, confidence). Call this while the job is stopped."""
         write_table(rules, f"{self.path}/model")
 
-    def transform(self, baskets: DataFrame) -> DataFrame:
+    def start(self, baskets: DataFrame) -> list[StreamingQuery]:
         self._rules = in_place(self.spark.read.parquet(f"{self.path}/model"))
+        return super().start(baskets)
+
+    def transform(self, baskets: DataFrame) -> DataFrame:
         return _first_deliveries(baskets)
 
     def changes(self, batch: DataFrame) -> Changes:

@@ -48,10 +48,10 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame) -> None:
         """Start the job and wait until it stops. If one query fails, the others are stopped too."""
-        queries = self.start(*streams)
+        queries = running = self.start(*streams)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()

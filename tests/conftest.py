@@ -12,7 +12,7 @@ from shelfmate.session import build_session
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3", "spark.buffer.pageSize": "1m"}
     os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 4g pyspark-shell")
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -5,13 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from shelfmate.functions.dates import in_window, utc_day
 from shelfmate.functions.ids import id_to_index
 from shelfmate.functions.text import DELIMITED_SPLITTER
 from shelfmate.operators.preferences import holdings
 from shelfmate.sources.ledger import Ledger, summed
-from shelfmate.sources.scratch import shared_root
+from shelfmate.sources.scratch import shared_root, store
 from shelfmate.sources.tables import load_table, write_table
 from shelfmate.sources.text import TextFormat, daily_folders, read_preferences, read_transactions
 from tests.support import physical_plan, rows, write_text
@@ -84,6 +85,16 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(cluster)
 
 
+def test_a_task_that_is_lost_midway_is_stored_and_measured_once(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up loss of the executor")
+
+    stored = store(spark.range(60_000).mapInArrow(lose_first_attempt, "id bigint"), total="sum(id)")
+    assert (stored.rows, stored.facts["total"], stored.frame.count()) == (60_000, sum(range(60_000)), 60_000)
+
+
 def test_ledger_compacts_by_generation_without_changing_the_table(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), {"totals": summed(["key"], "n")}, fan_in=2)
     for step, change in enumerate([3, -3, 1, 1, 5]):
