@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from shelfmate import limits
 from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both
 from shelfmate.operators.preferences import holdings
-from shelfmate.sources.ledger import Ledger, latest, summed
+from shelfmate.sources.ledger import Ledger, summed
 from shelfmate.sources.scratch import Stored, store
 
 _PAIR = ["item_a", "item_b"]
+
+
+def _last_written(similarities: DataFrame) -> DataFrame:
+    values = (F.max_by(name, "delivery").alias(name) for name in ("shared_users", "similarity", "delivery"))
+    return similarities.groupBy(*_PAIR).agg(*values)
+
+
 _FOLDS = {
     "audiences": summed(["item"], "users"),
     "overlaps": summed(_PAIR, "shared_users"),
-    "similarities": latest(_PAIR, "delivery"),
+    "similarities": _last_written,
 }
 
 
