@@ -1,0 +1,52 @@
+"""Bounded training samples of labelled documents."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfmate.limits import require_positive
+from shelfmate.llm.columns import or_empty
+from shelfmate.operators.joins import lookup
+from shelfmate.operators.ranking import top_k
+from shelfmate.sources.scratch import store
+
+
+def is_held_out(id_column: str = "doc_id", folds: int = 5) -> Column:
+    """Whether a document belongs to the one fold in ``folds`` that is kept out of training."""
+    return F.crc32(F.col(id_column).cast("string")) % folds == 0
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, np.ndarray]:
+    """(label, draw, text) for at most ``per_class`` documents of each label, and the sizes of both classes.
+
+    ``docs`` has doc_id and text; ``labels`` has doc_id and label. The choice depends on the ids alone. Null ids,
+    labels other than 0 and 1, and labels without a document are ignored. An id with both labels counts as 1, and
+    of several texts with one id the largest is taken.
+    """
+    require_positive(per_class=per_class)
+    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    present = lookup(docs.select("doc_id"), known, "doc_id", even_keys=True).distinct()
+    usable = store(present.withColumn("draw", F.xxhash64("doc_id")), positives="count_if(label = 1)")
+    chosen = top_k(usable.frame, "label", ["draw", "doc_id"], per_class)
+    texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    sizes = np.array([usable.rows - usable.facts["positives"], usable.facts["positives"]])
+    return texts.groupBy("label", "draw").agg(F.max("text").alias("text")), sizes
+
+
+def within_bytes(texts: DataFrame, per_class: int) -> DataFrame:
+    """The distinct texts of a sample, in the order of the draw, for as long as a class fits ``per_class`` bytes."""
+    texts = store(texts.where(F.octet_length("text") <= per_class)).frame
+    sizes = texts.groupBy("label", F.xxhash64("text")).agg(
+        F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size")
+    )
+    running = sizes.select("draw", F.sum("size").over(Window.partitionBy("label").orderBy("draw")).alias("total"))
+    return texts.join(F.broadcast(running.where(F.col("total") <= per_class)), "draw", "semi")
+
+
+def collect_sample(texts: DataFrame, value: Column) -> tuple[pa.Array, np.ndarray]:
+    """Fetch one value and the label for every text of a sample, in a fixed order."""
+    table = texts.select("draw", "label", value.alias("value")).toArrow().sort_by("draw")
+    return table["value"].combine_chunks(), table["label"].to_numpy()
