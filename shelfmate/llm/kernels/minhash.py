@@ -120,7 +120,7 @@ def signatures_agree(payloads: pa.Array, rows: np.ndarray, columns: np.ndarray,
 
 
 def texts_overlap(texts: pa.Array, rows: np.ndarray, columns: np.ndarray, width: int, threshold: float) -> np.ndarray:
-    """Which pairs of texts have a weighted Jaccard similarity of at least ``threshold``.
+    """Which pairs of two texts have a weighted Jaccard similarity of at least ``threshold``.
 
     The n-th occurrence of a shingle is an element of its own, which turns the overlap of bags into that of sets.
     """

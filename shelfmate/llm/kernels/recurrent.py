@@ -27,6 +27,7 @@ class Trace(NamedTuple):
 
 
 def initial_weights(features: int, hidden: int, random: np.random.Generator) -> Weights:
+    """Random weights, but for one unit per direction that passes feature 0 on to the attention and the output."""
     weights = {
         "input": random.normal(0, features**-0.5, (2, 3 * hidden, features)),
         "recurrent": random.normal(0, 0.3 * hidden**-0.5, (2, 3 * hidden, hidden)),
@@ -35,6 +36,9 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
         "output": np.zeros(2 * hidden),
         "output_bias": np.zeros(1),
     }
+    weights["input"][:, 0, 0] = 1
+    weights["query"][::hidden] = 4
+    weights["output"][::hidden] = 2
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 

@@ -15,7 +15,7 @@ from shelfmate.llm.kernels.texts import as_strings, code_points, slices, split_w
 FEATURE_BITS = 22
 NO_FEATURE = 1 << FEATURE_BITS
 
-_GRAM_SIZES = (3, 4, 5)
+_GRAM_SIZES = (3, 5, 7)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”…"
 
 

@@ -16,20 +16,21 @@ from shelfmate.llm.kernels.texts import slices, split_words
 # Windows that pass through the network at once.
 _WINDOW_BATCH = 256
 
+# What the best evidence adds to a feature's first dimension before training.
 _PRIOR_WEIGHT = 0.3
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """A text's logit is the mean of its ``worst_windows``, so clean text around a toxic passage does not dilute it."""
+    """A text's logit is the mean of its ``worst_windows``; its other windows, however many, cannot lower it."""
 
     window_words: int = 24
     stride_words: int = 18
-    worst_windows: int = 4
+    worst_windows: int = 6
     vocabulary: int = 8192
     embedding: int = 8
     hidden: int = 12
-    steps: int = 160
+    steps: int = 120
     docs_per_step: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.1
@@ -80,8 +81,8 @@ class Network:
             pace = min(1.0, 2 * (1 - step / settings.steps))
             optimiser.step(gradients, pace * settings.learning_rate)
             # Plain gradient steps let a rare feature move only a little, which keeps texts from being memorised.
-            d_words = d_inputs.mT.reshape(-1, settings.embedding)
-            np.subtract.at(self.embeddings, rows, pace * settings.embedding_rate * d_words[places])
+            for column, slopes in zip(self.embeddings.T, d_inputs.swapaxes(0, 1)):
+                column -= pace * settings.embedding_rate * np.bincount(rows, slopes.ravel()[places], len(column))
 
     def _read(self, texts: pa.Array) -> _Reading:
         words, row_of = split_words(texts), np.zeros(NO_FEATURE + 1, np.min_scalar_type(len(self.vocabulary)))
