@@ -22,6 +22,7 @@ from shelfmate.llm.columns import wide_hash
 from shelfmate.llm.components import components, name_components
 from shelfmate.llm.kernels.arrays import as_matrix
 from shelfmate.llm.kernels.quantisation import Quantiser, fit_quantiser, rerank_tiles, screen_tiles
+from shelfmate.llm.samples import first_drawn
 from shelfmate.llm.tiles import by_tile, deal_tiles
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import Stored, store
@@ -103,8 +104,8 @@ def _links(nodes: Stored, search: CosineSearch) -> DataFrame:
 
 def _fit(nodes: Stored, search: CosineSearch) -> Quantiser:
     """Learn on those vectors of an evenly drawn sample that have its commonest length."""
-    drawn = nodes.frame.where(f"pmod(digest.low, {nodes.rows}) < {2 * search.sample_size + 32}")
-    sample = drawn.orderBy("digest").limit(search.sample_size).select("vector").toArrow()["vector"].combine_chunks()
+    drawn = first_drawn(nodes.frame.selectExpr("vector", "digest.low AS draw"), nodes.rows, search.sample_size)
+    sample = drawn.toArrow()["vector"].combine_chunks()
     sizes = sample.value_lengths().to_numpy()
     usual = as_matrix(sample.filter(sizes == np.bincount(sizes).argmax()))
     return fit_quantiser(usual, nodes.rows, search.threshold, search.recall)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,16 @@ def encode_by_word(batches: Iterator[pa.Array], encode_words: EncodeWords) -> It
         yield pa.ListArray.from_arrays(ids.offsets.to_numpy()[first_words], ids.values)
 
 
+def encode_in_runs(words: list[str], encode_texts: EncodeWords, token_bytes: np.ndarray) -> Iterator[list[int]]:
+    """The ids of every word, from a tokenizer with a high cost per text. Words are joined where they could be cut."""
+    starts = [at for at, word in enumerate(words) if at % 50 == 0 or word[0] != " " or words[at - 1][-1].isspace()]
+    runs = ["".join(words[start:stop]) for start, stop in pairwise([*starts, len(words)])]
+    ids = list(chain.from_iterable(encode_texts(runs)))
+    word_bytes = np.fromiter(map(len, map(str.encode, words)), np.int64)
+    cuts = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(word_bytes))
+    return (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
+
+
 def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words in order, and where each text begins among them."""
     texts = texts.cast(pa.large_string())

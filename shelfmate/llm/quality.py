@@ -12,7 +12,7 @@ from shelfmate.llm.columns import ColumnOrName, map_texts
 from shelfmate.llm.kernels.arrays import as_lists
 from shelfmate.llm.kernels.statistics import STATISTICS, text_statistics
 from shelfmate.llm.kernels.trees import Boosting, Forest, fit_forest
-from shelfmate.llm.labelled import collect_sample, labelled_texts
+from shelfmate.llm.samples import collect_sample, labelled_texts
 
 
 def document_statistics(text: ColumnOrName) -> Column:

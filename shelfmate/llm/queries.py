@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfmate.llm.bpe import BytePairCodec
 from shelfmate.llm.embedding_dedup import near_duplicate_vectors
 from shelfmate.llm.exact_dedup import exact_duplicates
-from shelfmate.llm.labelled import is_held_out
 from shelfmate.llm.line_dedup import remove_repeated_lines
 from shelfmate.llm.near_dedup import near_duplicates
 from shelfmate.llm.packing import cut_pieces, place_pieces
 from shelfmate.llm.quality import QualityModel
+from shelfmate.llm.samples import is_held_out
 from shelfmate.llm.tokens import id_bytes, token_ids, tokenizer_path
 from shelfmate.llm.toxicity import ToxicityModel
 from shelfmate.llm.url_filter import judge_urls

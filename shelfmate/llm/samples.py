@@ -1,16 +1,15 @@
-"""Bounded training samples of labelled documents."""
+"""Bounded samples to train on."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.limits import require_positive
 from shelfmate.llm.columns import or_empty
 from shelfmate.operators.joins import lookup
-from shelfmate.operators.ranking import top_k
 from shelfmate.sources.scratch import store
 
 
@@ -19,6 +18,14 @@ def is_held_out(id_column: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % folds == 0
 
 
+def first_drawn(rows: DataFrame, count: int, wanted: int) -> DataFrame:
+    """An even sample of at most ``wanted`` out of ``count`` rows, by their hash ``draw``.
+
+    The rows are thinned out where they lie, so only about twice the sample is ever sorted.
+    """
+    return rows.where(f"pmod(draw, {max(count, 1)}) < {2 * wanted + 32}").orderBy("draw").limit(wanted)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, np.ndarray]:
     """(label, draw, text) for at most ``per_class`` documents of each label, and the sizes of both classes.
 
@@ -30,9 +37,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     present = lookup(docs.select("doc_id"), known, "doc_id", even_keys=True).distinct()
     usable = store(present.withColumn("draw", F.xxhash64("doc_id")), positives="count_if(label = 1)")
-    chosen = top_k(usable.frame, "label", ["draw", "doc_id"], per_class)
-    texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     sizes = np.array([usable.rows - usable.facts["positives"], usable.facts["positives"]])
+    classes = (first_drawn(usable.frame.where(f"label = {label}"), sizes[label], per_class) for label in (0, 1))
+    texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(DataFrame.union(*classes)), "doc_id")
     return texts.groupBy("label", "draw").agg(F.max("text").alias("text")), sizes
 
 
@@ -42,8 +49,9 @@ def within_bytes(texts: DataFrame, per_class: int) -> DataFrame:
     sizes = texts.groupBy("label", F.xxhash64("text")).agg(
         F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size")
     )
-    running = sizes.select("draw", F.sum("size").over(Window.partitionBy("label").orderBy("draw")).alias("total"))
-    return texts.join(F.broadcast(running.where(F.col("total") <= per_class)), "draw", "semi")
+    in_order = sizes.toArrow().sort_by("draw").to_pandas()
+    fitting = in_order.draw[in_order.groupby("label")["size"].cumsum() <= per_class]
+    return texts.where(f"draw IN ({', '.join(f'{draw}L' for draw in fitting) or 'NULL'})")
 
 
 def collect_sample(texts: DataFrame, value: Column) -> tuple[pa.Array, np.ndarray]:

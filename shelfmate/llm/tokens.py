@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 from shelfmate.llm.columns import ColumnOrName, stream_texts
 from shelfmate.llm.kernels.arrays import offsets_of
 from shelfmate.llm.kernels.texts import as_strings, slices
-from shelfmate.llm.kernels.word_cache import encode_by_word
+from shelfmate.llm.kernels.word_cache import encode_by_word, encode_in_runs
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -27,7 +29,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 def token_ids(text: ColumnOrName, tokenizer_file: str | Path) -> Column:
     """The ids of a whole text, with no special tokens added. Null and empty texts have none."""
     definition = Path(tokenizer_file).read_text("utf-8")
-    by_word = _treats_words_separately(json.loads(definition))
+    token_bytes = _token_bytes(json.loads(definition))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task on every core.
@@ -37,21 +39,26 @@ def token_ids(text: ColumnOrName, tokenizer_file: str | Path) -> Column:
         tokenizer.no_padding()
 
         def ids_of(texts: list[str]) -> Iterator[list[int]]:
-            for some in batched(texts, 500):
+            for some in batched(texts, 100):
                 yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-        if by_word:
-            return encode_by_word(batches, ids_of)
-        return (pa.array(ids_of(as_strings(texts)), pa.list_(pa.int32())) for texts in slices(batches))
+        if token_bytes is None:
+            return (pa.array(ids_of(as_strings(texts)), pa.list_(pa.int32())) for texts in slices(batches))
+        return encode_by_word(batches, partial(encode_in_runs, encode_texts=ids_of, token_bytes=token_bytes))
 
     return stream_texts(encode, text, "array<int>")
 
 
-def _treats_words_separately(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    spaced = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The length of every token, if this is a plain byte-level tokenizer, which treats each word on its own."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    return bool(is_plain) and definition["normalizer"] is None and not spaced
+    spans_words = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+    if not is_plain or spans_words or definition["normalizer"]:
+        return None
+    lengths = {number: len(spelling) for spelling, number in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
 
 def id_bytes(ids: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.columns import ColumnOrName, map_texts
 from shelfmate.llm.kernels.toxicity import Network, NetworkSettings, fit_network
-from shelfmate.llm.labelled import collect_sample, labelled_texts, within_bytes
+from shelfmate.llm.samples import collect_sample, labelled_texts, within_bytes
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfmate.llm.kernels.recurrent import backward, forward, initial_weights
 from shelfmate.llm.kernels.statistics import STATISTICS, text_statistics
 from shelfmate.llm.kernels.trees import Boosting, fit_forest
-from shelfmate.llm.labelled import labelled_texts, within_bytes
 from shelfmate.llm.quality import QualityModel
+from shelfmate.llm.samples import labelled_texts, within_bytes
 from shelfmate.llm.toxicity import ToxicityModel
 from tests.llm.corpus import DOCUMENTS, insulting, labelled_corpus, listed, prose
 
