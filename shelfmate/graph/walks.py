@@ -44,7 +44,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
 def _flow(links: DataFrame, visits: DataFrame) -> DataFrame:
     return (
-        links.join(visits.hint("shuffle_hash"), "node")
+        links.join(visits.hint("merge"), "node")
         .groupBy(F.expr("target AS node"))
         .agg(F.expr("sum(visits * stays) AS before"), F.expr("1 + sum(visits * (chance - stays)) AS miss"))
         .selectExpr("node", f"before + {_RELAXATION}D * miss AS visits", "miss")

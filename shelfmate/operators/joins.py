@@ -6,6 +6,7 @@ into a grid of tiles, so that no task gets more than a bounded share of the key'
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,9 +20,6 @@ from shelfmate.sources.scratch import Stored, Table, frame_of, store
 # less than 1/10,000 of the work.
 MAX_SPLIT_KEYS = 10_000
 
-# Matches per row, where the number only sizes tasks and is not worth a pass of its own.
-_ASSUMED_MATCHES = 100
-
 Keys = str | Sequence[str]
 Reduce = Callable[[DataFrame], DataFrame]
 
@@ -95,7 +93,7 @@ def lookup_both(pairs: Table, table: Table, key: str, how: str = "inner") -> Dat
     """Look up both members, ``key_a`` and ``key_b``, of distinct pairs. The table's columns get the same suffixes."""
     table = store(table)
     for side in "ab":
-        pairs = lookup(pairs, as_side(table, side), f"{key}_{side}", how, even_keys=True)
+        pairs = lookup(pairs, as_side(table, side), f"{key}_{side}", how)
     return frame_of(pairs)
 
 
@@ -118,27 +116,49 @@ def join_and_reduce(
     """``reduce(left JOIN right)`` for a join that multiplies rows and a ``reduce`` that works per ``owner``.
 
     ``owner`` names columns of the left side. The right rows come to the owner's task, by broadcast or packed in
-    arrays, and only there become matches, so aggregates and rankings by owner need no further shuffle. Owners
-    too large for one task take a tiled join instead, whose matches Spark combines on the map side.
+    arrays, and only there become matches, so aggregates and rankings by owner need no further shuffle. The rows of
+    owners with too many matches for one task are spread over many, and Spark combines theirs on the map side.
+
+    ``load`` may be passed where the left side has at most one row per owner and key. It saves measuring the join.
     """
     keys, owners = key_list(on), key_list(owner)
     left, right = store(left), store(right)
+    cannot_be_hot = load is not None and min(load.matches, right.rows) <= limits.task_rows(left.spark)
+    if load is None and not right.broadcastable:
+        load = JoinLoad.between(left, right, keys)
+    matches, hot = (load.matches, None) if cannot_be_hot else _weigh_owners(left, right, keys, owners, load)
+    tasks = limits.task_count(left.spark, matches + left.rows)
+    usual = left.frame if hot is None else left.frame.join(hot, owners, "anti")
+
     if right.broadcastable:
-        tasks = limits.task_count(left.spark, load.matches if load else left.rows * _ASSUMED_MATCHES)
-        clustered = left.frame.repartition(tasks, *owners).sortWithinPartitions(*owners, *keys)
-        return reduce(clustered.join(F.broadcast(right.frame), keys))
-
-    load = load or JoinLoad.between(left, right, keys)
-    tasks = limits.task_count(left.spark, load.matches + left.rows)
-    grid = _Grid(load.sizes.frame, keys, tasks)
-    owner_sizes = left.frame.groupBy(*owners).count().where(f"count > {2 * left.rows / tasks}")
-    large = store(owner_sizes.orderBy(F.desc("count")).limit(MAX_SPLIT_KEYS).select(*owners))
-    usual = left.frame.join(F.broadcast(large.frame), owners, "anti")
-    result = reduce(grid.join_at_owner(usual, right.frame, owners))
-    if large.rows:
-        unusual = left.frame.join(F.broadcast(large.frame), owners, "semi")
-        result = result.unionByName(reduce(grid.join(unusual, right.frame, "inner")))
-    return result
+        clustered = usual.repartition(tasks, *owners).sortWithinPartitions(*owners, *keys)
+        joins = [clustered.join(F.broadcast(right.frame), keys)]
+        if hot is not None:
+            joins.append(left.frame.join(hot, owners, "semi").repartition(tasks).join(F.broadcast(right.frame), keys))
+    else:
+        grid = _Grid(load.sizes.frame, keys, tasks)
+        joins = [grid.join_at_owner(usual, right.frame, owners)]
+        if hot is not None:
+            joins.append(grid.join(left.frame.join(hot, owners, "semi"), right.frame, "inner"))
+    return functools.reduce(DataFrame.unionByName, map(reduce, joins))
+
+
+def _weigh_owners(
+    left: Stored, right: Stored, keys: list[str], owners: list[str], load: JoinLoad | None
+) -> tuple[float, DataFrame | None]:
+    """The number of matches, and the owners, if any, that have more of them than one task should make."""
+    rows = left.project(*dict.fromkeys([*keys, *owners]))
+    if load is None:
+        sized = rows.frame.join(F.broadcast(right.frame.groupBy(*keys).agg(F.expr("count(*) AS right_rows"))), keys)
+    else:
+        sized = lookup(rows, load.sizes.project(*keys, "right_rows"), keys)
+    is_hot = f"matches > {limits.task_rows(left.spark)}"
+    by_owner = sized.groupBy(*owners).agg(F.expr("sum(double(right_rows)) AS matches"))
+    weights = store(by_owner, total="coalesce(sum(matches), 0)", hot=f"count_if({is_hot})")
+    if not weights.facts["hot"]:
+        return weights.facts["total"], None
+    hottest = weights.frame.where(is_hot).orderBy(F.desc("matches")).limit(MAX_SPLIT_KEYS)
+    return weights.facts["total"], F.broadcast(store(hottest.select(*owners)).frame)
 
 
 def reduce_pairs(members: Table, group: Keys, member: str, reduce: Reduce, load: JoinLoad | None = None) -> DataFrame:

@@ -33,6 +33,13 @@ def pruning_spark(spark):
     return _session_with(spark, {limits.LONG_COLUMN: 4, limits.PRUNING_PAIRS: 0, limits.TASK_ROWS: 4900})
 
 
+@pytest.fixture(scope="session")
+def large_data_spark(spark):
+    """A session that takes the paths of large data: it prunes, and broadcasts no table."""
+    pruning = {limits.LONG_COLUMN: 4, limits.PRUNING_PAIRS: 0, limits.TASK_ROWS: 4900}
+    return _session_with(spark, {**pruning, limits.BROADCAST_BYTES: -1})
+
+
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
     """A session in which even a small group is too large for one task."""
@@ -48,4 +55,6 @@ def shuffling_spark(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
