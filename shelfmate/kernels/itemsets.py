@@ -1,9 +1,8 @@
-"""The last steps of itemset mining, for one branch of the search or one item."""
+"""The last step of itemset mining: from an item's best closed sets to its best itemsets."""
 
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched, islice
 from typing import Any
@@ -19,38 +18,6 @@ def per_row(batches: Iterator[pa.RecordBatch], expand: Any, schema: pa.Schema) -
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 
 
-def finish_branch(core: list, implied: list, floor: int, closed: bool, baskets: list[dict]) -> Iterator[tuple]:
-    """Search a branch depth first over the sets of baskets that hold each item (Zaki, 2000).
-
-    Yields (core, implied, support, extendable) like the distributed steps in :mod:`shelfmate.mining.itemsets`.
-    """
-    holders: dict[str, dict] = {"earlier": defaultdict(set), "later": defaultdict(set)}
-    for number, basket in enumerate(baskets):
-        for side, by_item in holders.items():
-            for item in basket[side]:
-                by_item[item].add(number)
-
-    def support(numbers: set) -> int:
-        return sum(baskets[number]["copies"] for number in numbers)
-
-    def frequent_within(numbers: set, candidates: list) -> list:
-        narrowed = ((item, held & numbers) for item, held in candidates)
-        return [(item, held) for item, held in narrowed if len(held) >= floor or support(held) >= floor]
-
-    pending = [(core, implied, set(range(len(baskets))), *(list(by_item.items()) for by_item in holders.values()))]
-    while pending:
-        core, implied, numbers, earlier, later = pending.pop()
-        earlier, later = frequent_within(numbers, earlier), frequent_within(numbers, later)
-        if any(held == numbers for _, held in earlier):
-            continue
-        implied = implied + [item for item, held in later if held == numbers]
-        later = sorted((entry for entry in later if entry[1] != numbers), key=lambda entry: len(entry[1]))
-        yield core, implied, support(numbers), bool(earlier or later)
-        for position, (item, held) in enumerate(later):
-            passed = earlier + later[:position] if closed else []
-            pending.append((core + [item], implied, held, passed, later[position + 1 :]))
-
-
 def best_subsets(item: Any, k: int, closed_sets: list[dict]) -> Iterator[tuple]:
     """The ``k`` best itemsets holding an item, given its ``k`` best closed ones: (item, rank, itemset, support).
 

@@ -2,7 +2,8 @@
 
 The search is a tree. A *branch* is the ``core`` of items chosen so far, with one row per basket that holds them:
 its ``later`` items, which may still be chosen, and, when mining closed sets, the ``earlier`` ones passed over.
-Spark splits branches with counts and joins until each is small, and one task finishes each small branch.
+Spark splits branches with counts and joins until each is small. Tasks search the small ones on flat arrays, and hand
+back what they cannot finish within their budget of work, to be dealt out again.
 
 Items that all baskets of a branch hold are ``implied`` and not branched on. A long basket that occurs many times
 therefore costs one step rather than one per subset.
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelfmate import limits
 from shelfmate.kernels import itemsets as kernels
+from shelfmate.kernels.branches import search_branches
 from shelfmate.mining.pairs import pair_supports
 from shelfmate.operators.joins import join_and_reduce, lookup
 from shelfmate.similarity.search import both_directions
@@ -27,6 +29,9 @@ from shelfmate.sources.scratch import Stored, store
 
 _BRANCH = ["core", "implied", "floor"]
 
+# A task examines this many entries in the time that a row of a join and its aggregate take.
+_ENTRIES_PER_TASK_ROW = 16
+
 
 def grow(items: Stored, floors: DataFrame, closed: bool) -> DataFrame:
     """All branches (core, implied, support, extendable) whose support reaches the floor of their first item.
@@ -42,12 +47,16 @@ def grow(items: Stored, floors: DataFrame, closed: bool) -> DataFrame:
         sizes = branches.frame.groupBy("core").agg(F.expr(f"sum({entries}) AS entries"))
         large = store(sizes.where(f"entries > {budget}").select("core"))
         tasks = limits.task_count(items.spark, branches.facts["entries"])
-        found.append(_finish(lookup(branches, large, "core", "anti") if large.rows else branches.frame, closed, tasks))
-        if not large.rows:
+        small = lookup(branches, large, "core", "anti") if large.rows else branches.frame
+        searched = store(_search(small, closed, tasks), left="count_if(support IS NULL)")
+        found.append(searched.frame.where("support IS NOT NULL").select("core", "implied", "support", "extendable"))
+        children = searched.frame.where("support IS NULL").select(*small.columns)
+        if large.rows:
+            families, narrowed = _split(store(lookup(branches, large, "core", "semi"), as_parquet=True).frame)
+            found.append(families)
+            children = children.unionByName(_choose_next(narrowed, "floor", closed))
+        elif not searched.facts["left"]:
             return reduce(DataFrame.unionByName, found)
-        families, narrowed = _split(store(lookup(branches, large, "core", "semi"), as_parquet=True).frame)
-        found.append(families)
-        children = _choose_next(narrowed, "floor", closed)
 
 
 def _first_branches(items: Stored, floors: Stored, closed: bool) -> DataFrame:
@@ -146,14 +155,12 @@ def _split(branches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return families.frame.drop("floor"), lookup(narrowed, families.project(*_BRANCH), "core")
 
 
-def _finish(branches: DataFrame, closed: bool, tasks: int) -> DataFrame:
-    gathered = (
-        branches.repartition(tasks, "core")
-        .groupBy(*_BRANCH)
-        .agg(F.lit(closed).alias("closed"), F.expr("collect_list(struct(earlier, later, copies)) AS baskets"))
-    )
-    schema = branches.selectExpr("core", "implied", "0L AS support", "true AS extendable").schema
-    return expand_rows(gathered, kernels.finish_branch, schema)
+def _search(branches: DataFrame, closed: bool, tasks: int) -> DataFrame:
+    baskets = F.expr("collect_list(struct(earlier, later, copies)) AS baskets")
+    schema = branches.selectExpr("*", "0L AS support", "true AS extendable").schema.toNullable()
+    budget = _ENTRIES_PER_TASK_ROW * limits.task_rows(branches.sparkSession)
+    search = partial(search_branches, closed=closed, budget=budget, schema=to_arrow_schema(schema))
+    return branches.repartition(tasks, "core").groupBy(*_BRANCH).agg(baskets).mapInArrow(search, schema)
 
 
 def expand_rows(rows: DataFrame, expand: Callable[..., Iterator[tuple]], schema: StructType) -> DataFrame:
