@@ -83,6 +83,13 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndar
     return sizes - 2 * points @ centres.T, 1e-12 * sizes.max(axis=1, keepdims=True)
 
 
+def in_slices(find: Callable[..., pa.Array], centres: np.ndarray, *columns: pa.Array) -> pa.Array:
+    """``find(*columns, centres)``, for so few rows at a time that their distances to all centres stay small."""
+    step = _SCORES_AT_ONCE // len(centres) + 1
+    starts = range(0, max(len(columns[0]), 1), step)
+    return pa.concat_arrays([find(*(column[at : at + step] for column in columns), centres) for at in starts])
+
+
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """The numbers of every vector's ``count`` nearest centres, nearest first."""
     squares, _ = _squared_distances(as_matrix(vectors, centres.shape[1]), centres)

@@ -5,7 +5,6 @@ The centres are a table with one row per matrix column, so neither side of the m
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,6 @@ from shelfmate.operators.joins import lookup
 from shelfmate.operators.matrices import UNIT_LENGTH, rescale_rows
 from shelfmate.sources.scratch import Stored, Table, store
 
-logger = logging.getLogger(__name__)
-
 # In the first passes a row is compared with its centre as it would be without that row. Otherwise its own
 # share would hold a very sparse row in whichever cluster it happened to start.
 _LOOSE_PASSES = 2
@@ -49,7 +46,7 @@ def cluster_rows(
             break
         members = lookup(units, rows.project("row_id", "best AS cluster"), "row_id")
     else:
-        logger.warning("%d rows were still unsettled after %d passes", rows.facts["unsettled"], max_passes)
+        raise RuntimeError(f"{rows.facts['unsettled']} rows were still unsettled after {max_passes} passes")
 
     totals = sums.frame.selectExpr("col_id", "posexplode(totals) AS (cluster, total)").where("total != 0")
     centres = lookup(totals, rows.frame.groupBy("cluster").count(), "cluster")

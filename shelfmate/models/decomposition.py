@@ -5,7 +5,6 @@ The vectors of both sides stay in tables. Only their Gram matrix, a few dozen nu
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 import numpy as np
@@ -17,8 +16,6 @@ from shelfmate.kernels.vectors import as_matrix, as_vectors, partial_gram
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import Stored, store
 
-logger = logging.getLogger(__name__)
-
 
 def singular_vectors(
     cells: DataFrame,
@@ -52,7 +49,7 @@ def singular_vectors(
         if len(previous) == len(values) and np.allclose(previous, values, rtol=tolerance * min(1, 4 / passes), atol=0):
             break
     else:
-        logger.warning("singular values were still moving after %d passes", max_passes)
+        raise RuntimeError(f"singular values were still moving after {max_passes} passes")
 
     loadings = basis.frame.selectExpr("row_id", f"posexplode(slice(vector, 1, {len(values)})) AS (axis, loading)")
     value = F.lit(values.tolist())[F.col("axis")]

@@ -72,14 +72,15 @@ class RepurchaseModel:
         labelled = features.join(repeated, ["item_a", "item_b"], "left").fillna({"label": 0.0})
         examples = store(labelled, hits="count_if(label = 1)")
         hits, misses = examples.facts["hits"], examples.rows - examples.facts["hits"]
-        if min(hits, misses) > len(FEATURES):
+        if hits and misses:
             assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.frame)
             fitted = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(assembled)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         else:
-            # Too few examples of one outcome to learn more than how common it is.
+            # With one outcome alone, nothing can be learned but how common it is.
             intercept, weights = math.log((hits + 1) / (misses + 1)), [0.0] * len(FEATURES)
-        self._folder.write_json("model.json", {"intercept": intercept, "weights": dict(zip(FEATURES, weights))})
+        model = {"intercept": intercept, "weights": dict(zip(FEATURES, weights)), "hits": hits, "misses": misses}
+        self._folder.write_json("model.json", {**model, "is_constant": not (hits and misses)})
 
     def score(self, items: Table, first_day: date, days: int) -> DataFrame:
         """(item_a, item_b, support, probability) for the ``days`` from ``first_day`` on, from the history before."""

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import DECIMALS, comparable
-from shelfmate.kernels.vectors import as_matrix, cells_within, dot_product, euclidean_similarity, nearest_centres
+from shelfmate.kernels.vectors import (
+    as_matrix,
+    cells_within,
+    dot_product,
+    euclidean_similarity,
+    in_slices,
+    nearest_centres,
+)
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import best_first, top_k
 from shelfmate.similarity.tiles import best_matches, block_rows
 from shelfmate.sources.scratch import Stored, Table, frame_of, store
 
-# Centres go to every task, so their number has a fixed limit. Cells of any size are cut into tiles.
-MAX_CENTRES = 4096
-CALIBRATION_QUERIES = 200
+# Centres go to every task, so their size has a limit. Cells of any size are cut into tiles.
+MAX_CENTRE_BYTES = 128 << 20
 
 _LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
 # The lowest score that could still tie with ``score`` once both are rounded.
@@ -48,7 +54,7 @@ def euclidean_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
     """
     queries = store(vectors, width="max(size(vector))")
     targets = store(_first_copies(queries.frame, k))
-    cell_count = min(math.ceil(targets.rows / block_rows(targets.spark)), MAX_CENTRES)
+    cell_count = math.ceil(targets.rows / block_rows(targets.spark))
 
     def search(seekers: Table, filed: Stored) -> DataFrame:
         return best_matches(seekers, filed, euclidean_similarity, k, skip_self=True).where(comparable("score") > 0)
@@ -69,7 +75,7 @@ def approximate_cosine_neighbours(vectors: DataFrame, k: int = 10, recall: float
     """About the share ``recall`` of every vector's ``k`` nearest others, scored by their exact cosine.
 
     Vectors are filed under the nearest of about sqrt(n) sampled centres, and each searches the cells nearest to
-    it. An exact search for a few vectors shows how many cells that takes: few if the data is clustered. A
+    it. An exact search for 5 sqrt(n) vectors shows how many cells that takes: few if the data is clustered. A
     vector that finds fewer than ``k`` others that way searches everywhere.
     """
     units = store(unit_vectors(vectors), width="max(size(vector))")
@@ -78,15 +84,14 @@ def approximate_cosine_neighbours(vectors: DataFrame, k: int = 10, recall: float
     def search(seekers: Table, filed: Stored) -> DataFrame:
         return best_matches(seekers, filed, dot_product, k, skip_self=True)
 
-    if targets.rows <= CALIBRATION_QUERIES:
+    if not targets.rows:
         return _ranked(search(units, targets), k)
-    cell_count = min(math.isqrt(targets.rows), MAX_CENTRES)
-    cells = _Cells(targets, cell_count, units.facts["width"], seed)
+    cells = _Cells(targets, math.isqrt(targets.rows), units.facts["width"], seed)
 
-    trial = store(_sample(units, CALIBRATION_QUERIES, seed + 1))
-    truth = search(trial, targets).join(trial.frame.select("id", cells.nearest(cell_count).alias("route")), "id")
+    trial = store(_sample(units, 5 * math.isqrt(units.rows), seed + 1))
+    truth = search(trial, targets).join(trial.frame.select("id", cells.nearest(cells.count).alias("route")), "id")
     located = lookup(cells.filed.project("id AS match_id", "cell"), truth, "match_id", even_keys=True)
-    probes = located.selectExpr(f"percentile_approx(array_position(route, cell), {recall})").first()[0]
+    probes = located.selectExpr(f"percentile_approx(array_position(route, cell), {recall})").first()[0] or 1
 
     found = store(search(units.frame.withColumn("cell", F.explode(cells.nearest(probes))), cells.filed)).frame
     short = store(units.frame.join(found.where(f"rank = {k}"), "id", "anti"))
@@ -129,18 +134,20 @@ class _Cells:
     """Sampled centres, and the vectors ``filed`` in the ``cell`` of the centre nearest to them."""
 
     def __init__(self, vectors: Stored, count: int, width: int, seed: int) -> None:
-        self._centres = as_matrix(pa.array([row.vector for row in _sample(vectors, count, seed).collect()]), width)
+        self.count = min(count, MAX_CENTRE_BYTES // (8 * width))
+        drawn = _sample(vectors, self.count, seed).select("vector").toArrow()["vector"]
+        self._centres = as_matrix(drawn.combine_chunks(), width)
         self.filed = store(vectors.frame.withColumn("cell", self.nearest(1)[0]))
 
     def nearest(self, count: int) -> Column:
         """The ``count`` cells nearest to ``vector``, nearest first."""
-        centres = self._centres
-        return F.arrow_udf(lambda vectors: nearest_centres(vectors, centres, count), "array<bigint>")("vector")
+        centres, find = self._centres, partial(nearest_centres, count=count)
+        return F.arrow_udf(lambda vectors: in_slices(find, centres, vectors), "array<bigint>")("vector")
 
     def within(self, reach: Column) -> Column:
         """The cells that could hold something within ``reach`` of ``vector``."""
         centres = self._centres
-        find = F.arrow_udf(lambda vectors, reaches: cells_within(vectors, reaches, centres), "array<bigint>")
+        find = F.arrow_udf(lambda vectors, reaches: in_slices(cells_within, centres, vectors, reaches), "array<bigint>")
         return find("vector", reach)
 
 

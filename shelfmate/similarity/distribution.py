@@ -15,24 +15,23 @@ from shelfmate.similarity.search import pairs_in
 from shelfmate.sources.scratch import Stored, Table, store
 
 
-def tanimoto_quantiles(cells: Table, percentages: Sequence[int], accuracy: int = 20_000) -> DataFrame:
-    """(pct, similarity, n_pairs), to a rank error of 1 / ``accuracy``; the number of pairs is exact.
+def tanimoto_quantiles(cells: Table, percentages: Sequence[int]) -> DataFrame:
+    """(pct, similarity, n_pairs), exactly, from the number of pairs that have each value.
 
-    Similarities flow from the tasks that compute them into a mergeable summary; none is stored or sorted. If one
-    giant column causes most of the pairs, those are counted by the sizes of their rows instead of being formed.
+    Values are ratios of small whole numbers, so there are far fewer of them than pairs, and no pair is stored. If
+    one giant column causes most of the pairs, those are counted by the sizes of their rows instead of being formed.
     """
     index = MatrixIndex.build(cells, Comparison(TANIMOTO, threshold=0.0))
     dominant = index.load.sizes.frame.where(f"pow(left_rows, 2) > {index.load.matches / 2}D").select("col_id")
     if index.load.crowded and (giant := store(dominant)).rows:
-        counts = store(_count_around(index, giant), total="coalesce(sum(pairs), 0)")
-        total = counts.facts["total"]
-        firsts = ", ".join(f"min(if(so_far >= {pct / 100 * total}D, similarity, NULL))" for pct in percentages)
-        cumulative = running_total(counts.frame, ["similarity"], "pairs", "so_far")
-        summary = cumulative.selectExpr(f"array({firsts}) AS quantiles", "sum(pairs) AS n_pairs")
+        histogram = _count_around(index, giant)
     else:
-        shares = ", ".join(f"{pct / 100}D" for pct in percentages)
-        sketched = f"percentile_approx(similarity, array({shares}), {accuracy})"
-        summary = pairs_in(index).selectExpr(f"{sketched} AS quantiles", "count(*) AS n_pairs")
+        histogram = pairs_in(index).groupBy("similarity").agg(F.expr("count(*) AS pairs"))
+    counts = store(histogram, total="coalesce(sum(pairs), 0)")
+    total = counts.facts["total"]
+    firsts = ", ".join(f"min(if(so_far >= {pct / 100 * total}D, similarity, NULL))" for pct in percentages)
+    cumulative = running_total(counts.frame, ["similarity"], "pairs", "so_far")
+    summary = cumulative.selectExpr(f"array({firsts}) AS quantiles", "sum(pairs) AS n_pairs")
     labelled = f"inline(arrays_zip(array({', '.join(map(str, percentages))}), quantiles)) AS (pct, similarity)"
     return summary.where("n_pairs > 0").selectExpr(labelled, "n_pairs")
 
