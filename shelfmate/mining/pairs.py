@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.dates import utc_day
 from shelfmate.limits import group_rows, require_positive
+from shelfmate.mining.giants import admit_giants
 from shelfmate.operators.diagnostics import sweep
 from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup, reduce_pairs
 from shelfmate.operators.ranking import global_rank
@@ -105,10 +106,7 @@ def confident_partners(items: Table, k: int = 50, min_support: int = 2) -> DataF
 def support_sweep(items: Table, levels: Sequence[int], k: int = 50) -> DataFrame:
     """For each minimum support: frequent items, ordered pairs, items with a list, and pairs in lists of ``k``."""
     items = store(items)
-    partner_counts = [F.expr(f"count_if(dot >= {level}) AS partners_{level}") for level in levels]
-    per_item = _support_index(items, 1).overlaps(
-        lambda pairs: pairs.groupBy("row_id_a").agg(*partner_counts), both_directions=True
-    )
+    per_item = partner_counts(items, levels)
     return sweep(
         per_item.unionByName(item_frequencies(items), allowMissingColumns=True),
         "min_support",
@@ -122,6 +120,46 @@ def support_sweep(items: Table, levels: Sequence[int], k: int = 50) -> DataFrame
     )
 
 
+def partner_counts(items: Table, levels: Sequence[int]) -> DataFrame:
+    """For every item with a partner, ``partners_<level>``: how many reach that support with it.
+
+    Giant baskets are not paired up. Items with equal units in them form a class, and partners through them alone
+    are counted class by class. Each pair that an ordinary basket makes then corrects that count.
+    """
+    items = store(items)
+    items = items.project("basket_id", "item", "units" if "units" in items.frame.columns else "1L AS units")
+    giants = [basket for basket, _ in admit_giants(items.frame, "basket_id", [])]
+    in_giants = " + ".join(["0", *(f"coalesce(bulk_a[{n}] * bulk_b[{n}], 0)" for n in range(len(giants)))])
+    is_giant = F.col("basket_id").isin(giants)
+
+    def sums(term: str) -> list[Column]:
+        return [F.expr(f"sum({term.format(level=level)}) AS partners_{level}") for level in levels]
+
+    def corrections(matches: DataFrame) -> DataFrame:
+        pairs = matches.where("item_a != item_b").groupBy("item_a", "item_b")
+        supports = pairs.agg(F.expr("sum(units_a * units_b) AS usual"), F.expr(f"max({in_giants}) AS bulk"))
+        return supports.groupBy("item_a").agg(*sums("int(usual + bulk >= {level}) - int(bulk >= {level})"))
+
+    def reduce_all(table: Stored, group: str, owner: str, reduce: Reduce) -> DataFrame:
+        return join_and_reduce(as_side(table, "a", group), as_side(table, "b", group), group, owner, reduce)
+
+    if not giants:
+        return reduce_all(items, "basket_id", "item_a", corrections)
+    units = (F.sum(F.when(F.col("basket_id") == basket, F.col("units")).otherwise(0)) for basket in giants)
+    bulks = store(items.frame.where(is_giant).groupBy("item").agg(F.array(*units).alias("bulk")))
+    classes = bulks.frame.groupBy("bulk").count().selectExpr("*", "posexplode(bulk) AS (giant, units)")
+
+    def by_class(matches: DataFrame) -> DataFrame:
+        pairs = matches.select("bulk_a", "bulk_b", "count_b").distinct()
+        return pairs.groupBy("bulk_a").agg(*sums(f"if({in_giants} >= {{level}}, count_b - int(bulk_a = bulk_b), 0)"))
+
+    through_giants = reduce_all(store(classes.where("units > 0")), "giant", "bulk_a", by_class)
+    usual = store(lookup(items.where(~is_giant), bulks, "item", "left"))
+    counted = lookup(as_side(bulks, "a"), through_giants, "bulk_a").drop("bulk_a")
+    both = counted.unionByName(reduce_all(usual, "basket_id", "item_a", corrections))
+    return both.groupBy("item_a").agg(*sums("partners_{level}"))
+
+
 def decayed_partners(items: DataFrame, today: date, half_life_days: float, k: int) -> DataFrame:
     """Every item's ``k`` most loyal partners when a basket's weight halves with every ``half_life_days`` of dt."""
     weight = f"pow(0.5D, datediff(DATE '{today}', dt) / {float(half_life_days)}D)"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate import limits
+from shelfmate.mining.giants import add_giants, admit_giants
 from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both
 from shelfmate.operators.preferences import holdings
 from shelfmate.sources.ledger import Ledger, summed
@@ -33,8 +34,8 @@ class IncrementalSimilarity:
     of items that gained a user are written again. Known (user, item) pairs are dropped first, so a repeated
     delivery adds nothing, and a delivery is committed whole or not at all.
 
-    Fewer than ``min_shared_users`` users cannot make a pair by themselves. So that many giant accounts, such as
-    crawlers, have their items left ``unpaired``, and are only added to the pairs that other users make.
+    Giant accounts, such as crawlers, have their items left ``unpaired``. They are added to the pairs that other
+    users make, and pair only the items that enough of them have in common.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_shared_users: int = 2) -> None:
@@ -48,8 +49,8 @@ class IncrementalSimilarity:
         number = self._ledger.fact("deliveries", 0) + 1
         if number > 1 and not held.facts["new_rows"]:
             return
-        giants = self._giants(held)
-        is_giant = F.col("user_id").isin(giants)
+        giants = admit_giants(held.frame, "user_id", self._ledger.fact("giants", []))
+        is_giant = F.col("user_id").isin([user for user, _ in giants])
         new = held.where("is_new").project("user_id", "item")
         gains = store(new.frame.groupBy("item").agg(F.expr("count(*) AS users")))
         added = {
@@ -66,7 +67,10 @@ class IncrementalSimilarity:
         if number > 1:
             overlaps = self._ledger.fold("overlaps", _touching(updated("overlaps"), gains))
         if giants:
-            overlaps = _with_giants(overlaps, updated("holdings").where(is_giant), updated("unpaired"))
+            unpaired = updated("unpaired").withColumn("unpaired", F.lit(True))
+            crawled = updated("holdings").where(is_giant).join(unpaired, ["user_id", "item"], "left")
+            crawled = crawled.selectExpr("user_id AS giant", "item", "unpaired IS NULL AS is_paired")
+            overlaps = add_giants(overlaps, "shared_users", crawled, self._min_shared_users, gains)
         audiences = self._ledger.fold("audiences", updated("audiences"))
         pairs = lookup_both(overlaps.where(f"shared_users >= {self._min_shared_users}"), audiences, "item")
         similarity = "shared_users / (users_a + users_b - shared_users) AS similarity"
@@ -85,13 +89,6 @@ class IncrementalSimilarity:
             held = held.unionByName(history).groupBy("user_id", "item").agg(F.expr("every(is_new) AS is_new"))
         return store(held, new_rows="count_if(is_new)")
 
-    def _giants(self, held: Stored) -> list[int]:
-        """The giant accounts so far, and as many new ones as there is room for."""
-        known = self._ledger.fact("giants", [])
-        sizes = held.frame.where(~F.col("user_id").isin(known)).groupBy("user_id").count()
-        largest = sizes.where(f"count > {limits.group_rows(held.spark)}").orderBy(F.desc("count"), "user_id")
-        return known + [row.user_id for row in largest.take(self._min_shared_users - 1 - len(known))]
-
 
 def _new_overlaps(new: Stored, held: Stored) -> DataFrame:
     """The users that pairs gain. A pair may have two rows, one from each of its items."""
@@ -109,15 +106,3 @@ def _touching(pairs: DataFrame, items: Stored) -> DataFrame:
     """The pairs with at least one of the items."""
     marked = lookup_both(pairs, items.project("item", "true AS touched"), "item", "left")
     return marked.where("touched_a OR touched_b").select(*pairs.columns)
-
-
-def _with_giants(overlaps: DataFrame, giant_holdings: DataFrame, unpaired: DataFrame) -> DataFrame:
-    """Add the giants that hold both items, unless both were paired before that account became a giant."""
-    holders = (
-        giant_holdings.join(unpaired.withColumn("unpaired", F.lit(True)), ["user_id", "item"], "left")
-        .groupBy("item")
-        .agg(F.expr("collect_list(user_id) AS giants"), F.expr("collect_list(if(unpaired, NULL, user_id)) AS counted"))
-    )
-    missing = "array_size(array_intersect(giants_a, giants_b)) - array_size(array_intersect(counted_a, counted_b))"
-    marked = lookup_both(overlaps, holders, "item", "left")
-    return marked.selectExpr(*_PAIR, f"shared_users + coalesce({missing}, 0) AS shared_users")

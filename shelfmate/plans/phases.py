@@ -79,6 +79,11 @@ def run_phases(spark: SparkSession, phases: Sequence[Phase], wanted: PhaseRange
     return report
 
 
+def phase_counters(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The counters that the finished phase in ``folder`` returned."""
+    return Folder(spark, folder).read_json(MARKER)["counters"]
+
+
 def input_state(spark: SparkSession, paths: Sequence[str]) -> dict[str, Any]:
     """The input paths with their sizes, as part of the settings of a first phase."""
     return {path: Folder(spark, path).fingerprint() for path in paths}
@@ -87,7 +92,7 @@ def input_state(spark: SparkSession, paths: Sequence[str]) -> dict[str, Any]:
 def _digest(settings: Any) -> str:
     def plain(value: Any) -> Any:
         if isinstance(value, Measure):
-            return value.name
+            return [value.name, *value.formulas()]
         return vars(value) if dataclasses.is_dataclass(value) else str(value)
 
     return hashlib.sha256(json.dumps(settings, default=plain, sort_keys=True).encode()).hexdigest()

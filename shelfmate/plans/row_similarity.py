@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfmate.limits import require_positive
 from shelfmate.operators.matrices import declared_columns, sparse_cells
-from shelfmate.plans.phases import JobReport, Phase, PhaseRange, input_state, run_phases
+from shelfmate.plans.phases import JobReport, Phase, PhaseRange, input_state, phase_counters, run_phases
 from shelfmate.similarity.index import Comparison, MatrixIndex, weigh
-from shelfmate.similarity.search import best_of_pairs, contending_pairs
-from shelfmate.sources.scratch import in_place
+from shelfmate.similarity.search import best_of_pairs, pairs_in
+from shelfmate.sources.scratch import Stored, store_at
 from shelfmate.sources.tables import SCHEMAS, write_table
 
 PHASES = ("weights", "pairwise", "best_per_row")
@@ -30,8 +30,8 @@ def run_row_similarity(
     """Write every row's most similar rows to ``output`` as a sparse vector, best first.
 
     ``matrix_path`` is a Parquet table (row_id, num_cols, cells). Unless the comparison gives the number of
-    columns, the declared vector length is used. The report counts ``rows`` and ``cooccurrences``: pairs of
-    cells in one column, each cell with itself included.
+    columns, the declared vector length is used. The pairwise phase stores every pair that passes the threshold. The
+    report counts ``rows``, those ``pairs``, and the work of :meth:`MatrixIndex.counters`.
     """
     require_positive(list_size=list_size)
     vectors = spark.read.schema(SCHEMAS["matrix_rows"]).parquet(matrix_path)
@@ -41,13 +41,15 @@ def run_row_similarity(
         weighted = weigh(sparse_cells(vectors), comparison).frame
         if "norm" not in weighted.columns:
             weighted = weighted.withColumn("norm", F.lit(1.0))
-        return {"rows": write_table(weighted, weights_dir).select("row_id").distinct().count()}
+        cells = store_at(weighted, weights_dir)
+        return {"rows": vectors.count(), "cells": cells.rows, "cell_bytes": cells.nbytes}
 
     def compare() -> dict[str, int]:
         sized = replace(comparison, num_columns=comparison.num_columns or declared_columns(vectors))
-        index = MatrixIndex(in_place(spark.read.parquet(weights_dir)), sized)
-        write_table(contending_pairs(index, list_size).select("row_a", "row_b", "similarity"), pairwise_dir)
-        return {"cooccurrences": index.cooccurrences}
+        measured = phase_counters(spark, weights_dir)
+        index = MatrixIndex(Stored(spark.read.parquet(weights_dir), measured["cells"], measured["cell_bytes"]), sized)
+        pairs = store_at(pairs_in(index).select("row_a", "row_b", "similarity"), pairwise_dir)
+        return {**index.counters(), "pairs": pairs.rows}
 
     def keep_best() -> None:
         lists = best_of_pairs(spark.read.parquet(pairwise_dir), comparison, list_size)
@@ -58,7 +60,7 @@ def run_row_similarity(
     source = [input_state(spark, [matrix_path]), comparison]
     steps = [
         Phase("weights", weights_dir, source, normalise),
-        Phase("pairwise", pairwise_dir, [source, list_size], compare),
+        Phase("pairwise", pairwise_dir, source, compare),
         Phase("best_per_row", output, [source, list_size], keep_best),
     ]
     return run_phases(spark, steps, phases)

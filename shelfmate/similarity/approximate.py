@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import join_and_reduce, lookup, reduce_pairs
+from shelfmate.similarity.copies import surplus_rows
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import COSINE
 from shelfmate.similarity.prefix_filter import PrefixFilter
-from shelfmate.similarity.search import unordered
-from shelfmate.sources.scratch import Table, store
+from shelfmate.similarity.search import inherit_pairs, unordered
+from shelfmate.sources.scratch import Stored, Table, store
 
 
 def bands_for(threshold: float, miss_rate: float) -> int:
@@ -27,9 +28,17 @@ def minhash_pairs(cells: Table, threshold: float = 0.5, miss_rate: float = 0.001
     """Nearly all pairs (row_a < row_b, similarity) whose Tanimoto similarity reaches ``threshold``.
 
     Rows whose MinHash signatures agree in two bands are candidates (Broder, 1997), and each candidate is then
-    counted exactly, so no pair is false. Equal rows are always found.
+    counted exactly, so no pair is false. Of equal rows only one is hashed, and the others inherit its pairs.
     """
     cells = store(cells).project("row_id", "col_id")
+    surplus = surplus_rows(cells, kept=1)
+    distinct = store(lookup(cells, surplus.project("row_id"), "row_id", "anti"))
+    themselves = surplus.frame.selectExpr("stand_in AS row_id_a", "stand_in AS row_id_b", "1D AS similarity").distinct()
+    pairs = inherit_pairs(themselves.union(_verified_pairs(distinct, threshold, miss_rate, seed)), surplus, False)
+    return pairs.selectExpr("least(row_id_a, row_id_b) AS row_a", "greatest(row_id_a, row_id_b) AS row_b", "similarity")
+
+
+def _verified_pairs(cells: Stored, threshold: float, miss_rate: float, seed: int) -> DataFrame:
     bands = ", ".join(
         f"xxhash64({band}, min(xxhash64({seed}, {band}, 0, col_id)), min(xxhash64({seed}, {band}, 1, col_id)))"
         for band in range(bands_for(threshold, miss_rate))
@@ -53,11 +62,7 @@ def minhash_pairs(cells: Table, threshold: float = 0.5, miss_rate: float = 0.001
     )
     return (
         join_and_reduce(candidates, cells, "row_id", ["row_id", "longer"], verify)
-        .selectExpr(
-            "least(row_id, longer) AS row_a",
-            "greatest(row_id, longer) AS row_b",
-            "count / (sizes - count) AS similarity",
-        )
+        .selectExpr("row_id", "longer", "count / (sizes - count) AS similarity")
         .where(f"similarity >= {threshold}")
     )
 

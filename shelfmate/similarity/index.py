@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import DECIMALS, comparable
 from shelfmate.limits import pruning_pairs, require_positive
-from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup
+from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup, reduce_pairs
 from shelfmate.operators.matrices import rescale_rows, weight_of, with_row_statistics
 from shelfmate.similarity.copies import merge_equal_columns
 from shelfmate.similarity.measures import Measure, RowFacts, measure_named
@@ -19,6 +19,8 @@ from shelfmate.sources.scratch import Stored, Table, store
 # Looking for equal columns costs about as much as this many pairs per cell.
 _PAIRS_WORTH_A_PASS = 20
 
+_OVERLAP = ("row_id_a", "row_id_b", "dot", "shared")
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -29,7 +31,8 @@ class Comparison:
         threshold: Lowest similarity kept. Without one, only positive similarities are kept.
         num_columns: Columns of the matrix, used or not. By default, those that hold a cell.
         include_self: Whether a row is compared with itself.
-        decimals: Precision at which similarities are ranked and held against the threshold.
+        decimals: Precision at which similarities are ranked and count as positive; ``None`` rounds nothing.
+        threshold_decimals: The same for holding them against the threshold.
     """
 
     measure: Measure | str
@@ -37,6 +40,7 @@ class Comparison:
     num_columns: int | None = None
     include_self: bool = False
     decimals: int | None = DECIMALS
+    threshold_decimals: int | None = DECIMALS
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "measure", measure_named(self.measure))
@@ -47,11 +51,15 @@ class Comparison:
         """A value below which no kept similarity can lie; ``None`` if the threshold allows no pruning."""
         if self.threshold is None or self.threshold <= 0:
             return None
-        return self.threshold * (1 - 1e-12) - (0 if self.decimals is None else 10.0**-self.decimals)
+        rounding = 0 if self.threshold_decimals is None else 0.501 * 10.0**-self.threshold_decimals
+        return self.threshold * (1 - 1e-12) - rounding
 
     def keeps(self, similarity: Column) -> Column:
-        level = comparable(F.nanvl(similarity, F.lit(None)), self.decimals)
-        return level > 0 if self.threshold is None else level >= comparable(F.lit(self.threshold), self.decimals)
+        defined = F.nanvl(similarity, F.lit(None))
+        if self.threshold is None:
+            return comparable(defined, self.decimals) > 0
+        level, lowest = (comparable(value, self.threshold_decimals) for value in (defined, F.lit(self.threshold)))
+        return level >= lowest
 
 
 def weigh(cells: Table, comparison: Comparison) -> Stored:
@@ -63,7 +71,7 @@ def weigh(cells: Table, comparison: Comparison) -> Stored:
     cells = rescale_rows(cells, measure.normalize)
     weight = weight_of(cells)
     facts = [measure.norm(weight).cast("double").alias("norm")] if measure.norm else []
-    if measure.pair_bound and comparison.bar is not None:
+    if (measure.pair_bound or measure.least_columns) and comparison.bar is not None:
         facts += [F.count("*").alias("nnz"), F.max(F.abs(weight)).alias("max_weight")]
     return with_row_statistics(cells, *facts) if facts else cells
 
@@ -80,7 +88,8 @@ class MatrixIndex:
         self.load = JoinLoad.within(self.cells, "col_id")
         self.comparison = replace(comparison, num_columns=comparison.num_columns or max(self.load.sizes.rows, 1))
         self.measure: Measure = comparison.measure
-        self.cooccurrences = (int(self.load.matches) + self.cells.rows) // 2
+        self._cooccurrences = (int(self.load.matches) + self.cells.rows) // 2
+        self._recounts = self.measure.recount is not None and not _sums_are_exact(self.cells)
         if self.load.matches > max(pruning_pairs(self.cells.spark), _PAIRS_WORTH_A_PASS * self.cells.rows):
             merged = merge_equal_columns(self.cells)
             if merged is not self.cells:
@@ -123,9 +132,12 @@ class MatrixIndex:
         matches = _with_defaults(matches, weight_a=1.0, weight_b=1.0, norm_a=0.0, norm_b=0.0, copies_a=1)
         if not self.comparison.include_self:
             matches = matches.where("row_id_a != row_id_b")
-        if self.measure.pair_bound and self.comparison.bar is not None:
+        if "nnz_a" in matches.columns and (bar := self.comparison.bar) is not None:
             first, second = (RowFacts(*(F.expr(f"{fact}_{side}") for fact in RowFacts._fields)) for side in "ab")
-            matches = matches.where(self.measure.pair_bound(first, second, self.comparison.bar))
+            if needs := self.measure.least_columns:
+                matches = matches.where((second.nnz >= needs(first, bar)) & (first.nnz >= needs(second, bar)))
+            if self.measure.pair_bound:
+                matches = matches.where(self.measure.pair_bound(first, second, bar))
         return matches.groupBy("row_id_a", "row_id_b").agg(
             F.expr("max(norm_a) AS norm_a"),
             F.expr("max(norm_b) AS norm_b"),
@@ -153,11 +165,55 @@ class MatrixIndex:
     def score(self, overlaps: DataFrame) -> DataFrame:
         """Add ``similarity`` and keep the pairs that pass. Terms that cancel out count as no overlap."""
         similarity = self.measure.similarity(F.expr("dot"), F.expr("norm_a"), F.expr("norm_b"), self.num_columns)
-        scored = overlaps.where("dot != 0").select(
-            "row_id_a", "row_id_b", "dot", "shared", similarity.cast("double").alias("similarity")
-        )
+        overlaps, doubtful = overlaps.where("dot != 0"), self.doubtful(*map(F.col, ("dot", "norm_a", "norm_b")))
+        scored = overlaps.where(~doubtful).select(*_OVERLAP, similarity.cast("double").alias("similarity"))
+        if self._recounts:
+            scored = scored.unionByName(self._recount(overlaps.where(doubtful)))
         return scored.where(self.comparison.keeps(F.expr("similarity")))
 
+    def doubtful(self, dot: Column, norm_a: Column, norm_b: Column) -> Column:
+        """Whether rounding errors may have spoilt the similarity that these sums give."""
+        return self.measure.recount.doubtful(dot, norm_a, norm_b) if self._recounts else F.lit(False)
+
+    def _recount(self, overlaps: DataFrame) -> DataFrame:
+        recount = self.measure.recount
+
+        def over_all_columns(cells: DataFrame) -> DataFrame:
+            weights = (F.expr(f"sum(if(side = {side}, weight, 0D))") for side in (0, 1))
+            columns = _with_defaults(cells, copies=1).groupBy(*_OVERLAP, "col_id", "copies")
+            terms = columns.agg((recount.term(*weights) * F.col("copies")).alias("term"))
+            return terms.groupBy(*_OVERLAP).agg(recount.finish(F.sum("term")).alias("similarity"))
+
+        sides = overlaps.selectExpr(*_OVERLAP, "posexplode(array(row_id_a, row_id_b)) AS (side, row_id)")
+        return join_and_reduce(sides, self.cells, "row_id", ["row_id_a", "row_id_b"], over_all_columns)
+
+    def counters(self) -> dict[str, int]:
+        """The pairs of cells in one column, each cell with itself included, that are kept and that are ``pruned``.
+
+        Pruned are those of which one row has too few columns for the other. They are counted between classes of
+        rows with equal sizes and needs, without forming them.
+        """
+        if self.measure.least_columns is None or self.comparison.bar is None:
+            return {"cooccurrences": self._cooccurrences, "pruned": 0}
+        cells = _with_defaults(self.cells.frame, norm=0.0, copies=1)
+        need = F.ceil(self.measure.least_columns(RowFacts(*map(F.col, RowFacts._fields)), self.comparison.bar))
+        classes = store(cells.groupBy("col_id", "copies", F.struct("nnz", need.alias("need")).alias("rows")).count())
+
+        def between(pairs: DataFrame) -> DataFrame:
+            unequal = pairs.where("rows_a.nnz < rows_b.need OR rows_b.nnz < rows_a.need")
+            return unequal.selectExpr("copies * count_a * count_b AS pairs")
+
+        within = classes.frame.where("rows.nnz < rows.need").selectExpr("copies * (count * (count + 1) DIV 2)")
+        both = reduce_pairs(classes, ["col_id", "copies"], "rows", between).union(within)
+        pruned = both.agg(F.sum("pairs")).first()[0] or 0
+        return {"cooccurrences": self._cooccurrences - pruned, "pruned": pruned}
+
+
+def _sums_are_exact(cells: Stored) -> bool:
+    """Whether all weights are sixteenths, like ratings, and so small that no sum of their products is rounded."""
+    inexact = "weight * 16 != rint(weight * 16) OR norm > 1e12"
+    return "weight" not in cells.frame.columns or cells.frame.where(inexact).isEmpty()
+
 
 def _with_defaults(frame: DataFrame, **defaults: float) -> DataFrame:
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in frame.columns}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -36,6 +37,17 @@ class Trend(Enum):
     CONVEX = "the maximum lies at an end of any range"
 
 
+class Recount(NamedTuple):
+    """A slower, direct formula for the pairs whose sums are ``doubtful`` because they nearly cancel.
+
+    Their similarity is ``finish(sum of term over the columns of either row)``, where a missing weight is 0.
+    """
+
+    doubtful: Callable[[Column, Column, Column], Column]
+    term: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class Measure:
     """similarity(a, b) = ``similarity(sum of term over the shared columns, norm of a, norm of b, columns)``.
@@ -45,8 +57,10 @@ class Measure:
         similarity: The final formula. It must be symmetric in the two norms.
         normalize: Steps that rewrite each row's weights before anything else.
         norm: An aggregate over the normalised weights of a row.
+        recount: How to score pairs for which ``similarity`` would lose its precision.
 
     The other attributes are optional promises that save work without changing results:
+        least_columns: The fewest columns that a partner of this row needs to reach the threshold.
         pair_bound: False only for two rows that cannot reach the threshold.
         ceiling: The highest similarity that a row with the given norm can have with a partner that shares
             only some of its cells, given their mass, the sum of ``term(weight, weight)``.
@@ -61,6 +75,18 @@ class Measure:
     pair_bound: Callable[[RowFacts, RowFacts, float], Column] | None = None
     ceiling: Callable[[Column, Column, MatrixFacts], Column] | None = None
     trend: Trend | None = None
+    least_columns: Callable[[RowFacts, float], Column] | None = None
+    recount: Recount | None = None
+
+    def formulas(self) -> list[str]:
+        """The expressions that decide the results, as text."""
+        a, b, c, d = map(F.col, "abcd")
+        parts = [self.term(a, b), self.similarity(a, b, c, d), self.norm and self.norm(a)]
+        parts += [step.apply(a, step.statistic(a)) if step.statistic else step.apply(a) for step in self.normalize]
+        if self.recount:
+            parts += [self.recount.doubtful(a, b, c), self.recount.finish(self.recount.term(a, b))]
+        # Spark numbers the variables of lambda functions anew on every call.
+        return [re.sub(r"\b([xyz])_\d+\b", r"\1", str(part)) for part in parts]
 
 
 def _one(first: Column, second: Column) -> Column:
@@ -80,9 +106,11 @@ def _share_of_union(dot: Column, norm_a: Column, norm_b: Column, columns: Column
 
 
 def _closeness(dot: Column, norm_a: Column, norm_b: Column, columns: Column) -> Column:
-    """1 / (1 + distance). A squared distance within the rounding error of the norms is no distance."""
-    squared = norm_a + norm_b - 2.0 * dot
-    return F.when(squared <= 1e-15 * (norm_a + norm_b), 1.0).otherwise(1.0 / (F.sqrt(squared) + 1.0))
+    return _from_squared_distance(F.greatest(norm_a + norm_b - 2.0 * dot, F.lit(0.0)))
+
+
+def _from_squared_distance(squared: Column) -> Column:
+    return 1.0 / (F.sqrt(squared) + 1.0)
 
 
 def _loglikelihood(dot: Column, norm_a: Column, norm_b: Column, columns: Column) -> Column:
@@ -96,16 +124,19 @@ def _loglikelihood_ceiling(mass: Column, norm: Column, matrix: MatrixFacts) -> C
     return F.greatest(*(F.coalesce(_loglikelihood(dot, norm, size, matrix.num_columns), one) for dot, size in extremes))
 
 
-def _similar_norms(first: RowFacts, second: RowFacts, threshold: float) -> Column:
-    return F.least(first.norm, second.norm) >= F.greatest(first.norm, second.norm) * threshold
-
-
 def _enough_weight(first: RowFacts, second: RowFacts, threshold: float) -> Column:
     """Two unit rows share at most the shorter one's columns, and each has limited length on so few."""
     return F.least(first.max_weight, second.max_weight) * F.sqrt(F.least(first.nnz, second.nnz)) >= threshold
 
 
-COOCCURRENCE = Measure("cooccurrence", _one, _total, ceiling=lambda mass, norm, matrix: mass, trend=Trend.MONOTONE)
+COOCCURRENCE = Measure(
+    "cooccurrence",
+    _one,
+    _total,
+    least_columns=lambda row, threshold: F.lit(threshold),
+    ceiling=lambda mass, norm, matrix: mass,
+    trend=Trend.MONOTONE,
+)
 
 DOT_PRODUCT = Measure("dot_product", _product, _total, trend=Trend.MONOTONE)
 
@@ -118,7 +149,7 @@ TANIMOTO = Measure(
     _one,
     _share_of_union,
     norm=F.count,
-    pair_bound=_similar_norms,
+    least_columns=lambda row, threshold: row.nnz * threshold,
     ceiling=lambda mass, norm, matrix: mass / norm,
     trend=Trend.MONOTONE,
 )
@@ -146,6 +177,7 @@ COSINE = Measure(
     _product,
     lambda dot, norm_a, norm_b, columns: F.least(dot, F.lit(1.0)),
     normalize=(UNIT_LENGTH,),
+    least_columns=lambda row, threshold: threshold / row.max_weight,
     pair_bound=_enough_weight,
     ceiling=lambda mass, norm, matrix: F.sqrt(mass),
     trend=Trend.MONOTONE,
@@ -166,6 +198,11 @@ EUCLIDEAN = Measure(
     _product,
     _closeness,
     norm=lambda weight: F.sum(weight * weight),
+    recount=Recount(
+        lambda dot, norm_a, norm_b: 2.0 * dot >= (1 - 1e-5) * (norm_a + norm_b),
+        lambda first, second: F.pow(first - second, 2),
+        _from_squared_distance,
+    ),
     ceiling=lambda mass, norm, matrix: 1.0 / (F.sqrt(F.greatest(norm * (1 - 1e-12) - mass, F.lit(0.0))) + 1.0),
     trend=Trend.MONOTONE,
 )

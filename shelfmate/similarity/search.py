@@ -45,11 +45,6 @@ def unordered(scored: DataFrame) -> DataFrame:
     return scored.selectExpr("least(row_id_a, row_id_b) AS row_a", "greatest(row_id_a, row_id_b) AS row_b", *_VALUES)
 
 
-def contending_pairs(index: MatrixIndex, k: int) -> DataFrame:
-    """Like :func:`pairs_in`, but a crowded matrix leaves out the pairs that enter no list of ``k``."""
-    return picked_pairs(nearest_in(index, k)) if index.load.crowded else pairs_in(index)
-
-
 def nearest_in(index: MatrixIndex, k: int) -> DataFrame:
     """:func:`nearest_rows` of an indexed matrix."""
     # A row with more than k equal rows of smaller id loses every tie, so it is on no list. Its own list equals
@@ -105,8 +100,12 @@ def _scored_pairs(index: MatrixIndex) -> DataFrame:
 
 
 def _pairs_through_stand_ins(index: MatrixIndex, surplus: Stored) -> DataFrame:
-    """Pair the stand-ins, each with itself too, and hand their pairs on to the rows that they stand for."""
     pairs = _scored_pairs(_without(index, surplus, replace(index.comparison, include_self=True)))
+    return inherit_pairs(pairs, surplus, index.comparison.include_self)
+
+
+def inherit_pairs(pairs: DataFrame, surplus: Stored, include_self: bool) -> DataFrame:
+    """Hand the pairs of stand-ins, which include each with itself, on to the rows that they stand for."""
     pairs = pairs.withColumn("same_group", F.expr("row_id_a = row_id_b"))
     for side, other in (("row_id_a", "row_id_b"), ("row_id_b", "row_id_a")):
         found = store(pairs)
@@ -114,7 +113,7 @@ def _pairs_through_stand_ins(index: MatrixIndex, surplus: Stored) -> DataFrame:
         heirs = surplus.project("stand_in", f"row_id AS {side}")
         inherited = join_and_reduce(by_stand_in, heirs, "stand_in", other, lambda rows: rows.drop("stand_in"))
         pairs = found.frame.unionByName(inherited)
-    return pairs.where(f"NOT same_group OR row_id_a {'<=' if index.comparison.include_self else '<'} row_id_b")
+    return pairs.where(f"NOT same_group OR row_id_a {'<=' if include_self else '<'} row_id_b")
 
 
 def _search(index: MatrixIndex, k: int) -> DataFrame:

@@ -1,18 +1,22 @@
-"""Exact neighbour search that does not pair up all members of a very long column, such as a crawler's items.
+"""Exact neighbour search that does not pair up all members of very long columns, such as crawlers' items.
 
 A row finds its partners through all of its columns but the longest. The partners it misses share that one
 column only, so their similarity follows from their weight and norm alone. The members of a long column are
 therefore sorted into about sqrt(n) blocks with known ranges, and a row opens only the blocks that could hold
 one of its best. A column of n members costs about n^1.5 steps instead of n^2.
+
+The giant columns are skipped together. They form one *pool*, in which a row has a weight for each of them, and
+whose blocks keep rows apart that differ in their giants or signs. Every other column is a pool of its own.
 """
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate import limits
 from shelfmate.functions.scores import comparable
 from shelfmate.operators.joins import Reduce, as_side, join_and_reduce, lookup
 from shelfmate.operators.ranking import global_rank
@@ -20,6 +24,9 @@ from shelfmate.similarity.index import MatrixIndex
 from shelfmate.similarity.measures import Trend
 from shelfmate.sources.scratch import Stored, store
 
+# Only this many of the longest columns are pooled, since rows may hold any combination of them.
+MAX_POOLED = 8
+
 # The block number of a cell that is paired in the ordinary way.
 _WHOLE_COLUMN = -1
 
@@ -29,17 +36,22 @@ class Shortlists:
 
     def __init__(self, index: MatrixIndex, k: int) -> None:
         self._index = index
-        self._cells = store(index.sized_cells())
-        # A partner met in another column may score lower than this column suggests, so each such partner,
+        long = index.load.sizes.frame.where(f"right_rows > {limits.group_rows(index.cells.spark)}")
+        giants = [row.col_id for row in long.orderBy(F.desc("right_rows"), "col_id").take(MAX_POOLED)]
+        self._slots = range(max(len(giants), 1))
+        pool = F.when(F.col("col_id").isin(giants), F.lit(next(iter(giants), None))).otherwise(F.col("col_id"))
+        self._cells = store(index.sized_cells().withColumn("pool", pool))
+        self._shares = self._pool_shares(giants)
+        # A partner met in another column may score lower than this pool suggests, so each such partner,
         # and the row itself, takes one more place on the shortlist.
         longest = (
-            self._cells.frame.groupBy("row_id")
+            self._shares.groupBy("row_id")
             .agg(
-                F.expr("max(struct(length, col_id, weight, norm, copies)) AS cell"),
-                F.expr("sum(length - 1) AS partners"),
+                F.expr("max(struct(length, pool, met, weights, copies, norm)) AS share"),
+                F.expr("sum(met) AS partners"),
             )
-            .selectExpr("row_id", "cell.*", f"{k} + 1 + partners - (cell.length - 1) AS places")
-            .withColumn("saved", F.expr("length - places - 3 * sqrt(length)"))
+            .selectExpr("row_id", "share.*", f"{k} + 1 + partners - share.met AS places")
+            .withColumn("saved", F.expr("met + 1 - places - 3 * sqrt(length)"))
         )
         self._skipped = store(longest.where("saved > 0"), total_saved="coalesce(sum(saved), 0D)")
 
@@ -54,64 +66,109 @@ class Shortlists:
     def candidates(self, reduce: Reduce) -> DataFrame:
         """Reduce, per row_id_a, scored pairs that include the row's ``k`` best."""
         members = self._blocked_members()
-        opened = join_and_reduce(self._skipped, _block_ranges(members), "col_id", "row_id", self._open_blocks)
-        cells = self._cells.project(*self._index.cells.frame.columns)
-        cell_key, block_key = ["row_id", "col_id"], ("col_id", "block")
-
-        ordinary = cells.frame.withColumn("block", F.lit(_WHOLE_COLUMN).cast("bigint"))
-        kept = lookup(ordinary, self._skipped.project(*cell_key), cell_key, "anti", even_keys=True)
-        seekers = store(kept.unionByName(lookup(opened, cells, cell_key, even_keys=True)))
-        offers = store(ordinary.unionByName(members.frame.select(*kept.columns)))
+        opened = join_and_reduce(self._skipped, self._block_ranges(members), "pool", "row_id", self._open_blocks)
+        columns, share_key, block_key = self._index.cells.frame.columns, ["row_id", "pool"], ("col_id", "block")
+
+        ordinary = self._cells.frame.selectExpr(*columns, "pool", f"{_WHOLE_COLUMN}L AS block")
+        kept = lookup(ordinary, self._skipped.project(*share_key), share_key, "anti", even_keys=True)
+        # In a block a row needs only its facts, which any of its cells carries.
+        in_blocks = lookup(ordinary.drop("block"), members.project(*share_key, "block"), share_key, even_keys=True)
+        in_blocks = store(in_blocks.dropDuplicates(share_key).withColumn("col_id", F.col("pool")))
+        visiting = lookup(opened, in_blocks.project(*columns, "pool"), share_key, even_keys=True)
+        seekers = store(kept.unionByName(visiting).drop("pool"))
+        offers = store(ordinary.unionByName(in_blocks.frame).drop("pool"))
 
         def complete(matches: DataFrame) -> DataFrame:
             partial = self._index.sum_terms(matches, counted=f"block = {_WHOLE_COLUMN}")
-            overlaps = self._index.with_skipped_terms(partial, self._skipped, members).withColumns(
-                {"dot": F.expr("dot + extra_dot"), "shared": F.expr("shared + extra_shared")}
-            )
-            return reduce(self._index.score(overlaps))
+            own = self._skipped.project("row_id AS row_id_a", "pool", "weights", "copies")
+            others = members.project("row_id AS row_id_b", "pool", "weights AS others")
+            both = lookup(partial, own, "row_id_a", "left", even_keys=True)
+            both = lookup(both, others, ["row_id_b", "pool"], "left", even_keys=True)
+            dot, shared = F.col("dot") + sum(self._terms("others")), F.col("shared") + self._shared("others")
+            return reduce(self._index.score(both.withColumns({"dot": dot, "shared": shared})))
 
         first, second = as_side(seekers, "a", block_key), as_side(offers, "b", block_key)
         return join_and_reduce(first, second, block_key, "row_id_a", complete)
 
+    def _pool_shares(self, giants: list) -> DataFrame:
+        """A row's share in each of its pools: (row_id, pool, norm, weights, copies, met, length).
+
+        ``met`` counts the cells that the row would meet there, and ``length`` the rows of the pool.
+        """
+        row, is_pooled = ("row_id", "pool", "norm"), F.col("col_id").isin(giants if len(giants) > 1 else [])
+        single = self._cells.frame.where(~is_pooled).selectExpr(
+            *row, "array(weight) AS weights", "array(copies) AS copies", "length - 1 AS met", "length"
+        )
+        if len(giants) < 2:
+            return single
+
+        def by_giant(name: str) -> Column:
+            return F.array(*(F.max(F.when(F.col("col_id") == giant, F.col(name))) for giant in giants))
+
+        arrays = by_giant("weight").alias("weights"), by_giant("copies").alias("copies")
+        pooled = store(self._cells.frame.where(is_pooled).groupBy(*row).agg(*arrays, F.expr("sum(length - 1) AS met")))
+        return single.unionByName(pooled.frame.withColumn("length", F.lit(pooled.rows)))
+
+    def _terms(self, others: str) -> list[Column]:
+        """What each column of a pool adds between a row's ``weights`` and the ``others``."""
+        terms = []
+        for slot in self._slots:
+            own, other, copies = (f"get({name}, {slot})" for name in ("weights", others, "copies"))
+            is_shared = F.expr(f"{own} IS NOT NULL AND {other} IS NOT NULL")
+            terms.append(F.when(is_shared, self._index.term(own, other, copies)).otherwise(0.0))
+        return terms
+
+    def _shared(self, others: str) -> Column:
+        return sum(F.expr(f"nvl2(get({others}, {slot}), coalesce(get(copies, {slot}), 0), 0)") for slot in self._slots)
+
     def _blocked_members(self) -> Stored:
-        members = lookup(self._cells, self._skipped.frame.select("col_id").distinct(), "col_id", "semi")
-        ordered = global_rank(members, ["col_id", "weight", "norm", "row_id"])
-        return store(ordered.withColumn("block", F.expr("rank DIV ceil(sqrt(length))")).drop("rank", "length"))
+        members = lookup(self._shares, self._skipped.frame.select("pool").distinct(), "pool", "semi")
+        signs = F.expr("transform(weights, weight -> sign(weight))")
+        ordered = global_rank(members.withColumn("signs", signs), ["pool", "signs", "weights", "norm", "row_id"])
+        block = "shiftrightunsigned(xxhash64(rank DIV ceil(sqrt(length)), string(signs)), 1) AS block"
+        return store(ordered.selectExpr("row_id", "pool", "weights", "norm", block))
+
+    def _block_ranges(self, members: Stored) -> DataFrame:
+        def each_weight(aggregate: str) -> Column:
+            return F.array(*(F.expr(f"{aggregate}(get(weights, {slot}))") for slot in self._slots))
+
+        return members.frame.groupBy("pool", "block").agg(
+            F.expr("count(*) AS members"),
+            each_weight("min").alias("low_weights"),
+            each_weight("max").alias("high_weights"),
+            F.expr("min(norm) AS low_norm"),
+            F.expr("max(norm) AS high_norm"),
+            F.expr("min(row_id) AS first_row"),
+            F.expr("max(row_id) AS last_row"),
+        )
 
     def _open_blocks(self, blocks: DataFrame) -> DataFrame:
         """Keep a row's blocks whose best case is no worse than the worst case of a full shortlist."""
         index, comparison = self._index, self._index.comparison
-        corners = [
-            index.measure.similarity(index.term("weight", weight), F.expr("norm"), F.expr(norm), index.num_columns)
-            for weight, norm in product(("low_weight", "high_weight"), ("low_norm", "high_norm"))
-        ]
+        ends = list(zip(self._terms("low_weights"), self._terms("high_weights")))
+        dots = {"low_dot": sum(F.least(*end) for end in ends), "high_dot": sum(F.greatest(*end) for end in ends)}
+        sums = [(F.col(dot), F.col("norm"), F.col(norm)) for dot, norm in product(dots, ("low_norm", "high_norm"))]
+        corners = [F.when(~index.doubtful(*at), index.measure.similarity(*at, index.num_columns)) for at in sums]
+
         undefined = "size(array_compact(corners)) < 4 OR isnan(array_max(corners))"
-        all_alike = "low_weight = high_weight AND low_norm = high_norm"
+        all_alike = "low_dot = high_dot AND low_norm = high_norm"
         has_floor = "true" if index.measure.trend is Trend.MONOTONE else all_alike
+        may_cancel = "shared > 1 AND low_dot <= 0 AND high_dot >= 0"
         highest = F.expr(f"if({undefined}, double('inf'), array_max(corners))")
-        lowest = F.expr(f"if({undefined} OR NOT ({has_floor}), double('-inf'), array_min(corners))")
+        lowest = F.expr(f"if({undefined} OR {may_cancel} OR NOT ({has_floor}), double('-inf'), array_min(corners))")
         cases = {
             name: F.struct((-comparable(score, comparison.decimals) + 0.0).alias("loss"), F.expr(f"{tie} AS tie"))
             for name, score, tie in (("best_case", highest, "first_row"), ("worst_case", lowest, "last_row"))
         }
+        # A one-element generator keeps the filter after it from copying the corners' long formulas.
         return (
-            blocks.withColumn("corners", F.array(*corners))
+            blocks.withColumns({**dots, "shared": self._shared("low_weights")})
+            .where("shared > 0")
+            .withColumn("corners", F.explode(F.array(F.array(*corners))))
             .where(comparison.keeps(highest))
             .withColumns(cases)
             .withColumn("filled", F.expr("sum(members) OVER (PARTITION BY row_id ORDER BY worst_case)"))
             .withColumn("bar", F.expr("min(if(filled >= places, worst_case, NULL)) OVER (PARTITION BY row_id)"))
             .where("bar IS NULL OR best_case <= bar")
-            .select("row_id", "col_id", "block")
+            .select("row_id", "pool", "block")
         )
-
-
-def _block_ranges(members: Stored) -> DataFrame:
-    return members.frame.groupBy("col_id", "block").agg(
-        F.expr("count(*) AS members"),
-        F.expr("min(weight) AS low_weight"),
-        F.expr("max(weight) AS high_weight"),
-        F.expr("min(norm) AS low_norm"),
-        F.expr("max(norm) AS high_norm"),
-        F.expr("min(row_id) AS first_row"),
-        F.expr("max(row_id) AS last_row"),
-    )

@@ -78,8 +78,11 @@ class CovisitedPairs(TableJob):
             spans = spans.unionByName(self.tables.read("recent").drop("slot"))
         users = store(batch.select("user_id").distinct())
         slots = store(slot_spans(spans, self.within))
-        active = lookup(slots, users, "user_id", "semi")
-        links = reduce_follow_ups(active, active, self.within, lambda found: found.where("item != next_item"))
+        # A new event can pair only with those of its own slot and of the two beside it.
+        fresh = slot_spans(as_spans(batch), self.within)
+        touched = fresh.selectExpr("user_id", "explode(array(slot - 1, slot)) AS slot")
+        earlier = lookup(slots, touched.distinct(), ["user_id", "slot"], "semi")
+        links = reduce_follow_ups(earlier, slots.frame, self.within, lambda found: found.where("item != next_item"))
         pair = ["least(item, next_item) AS item_a", "greatest(item, next_item) AS item_b"]
         visits = links.selectExpr("user_id", *pair).distinct()
         if resumed:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass, field
 from functools import cached_property
 from typing import Any, ClassVar, NamedTuple
@@ -48,10 +49,16 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame) -> None:
         """Start the job and wait until it stops. If one query fails, the others are stopped too."""
-        queries = running = self.start(*streams)
+        with self.running(*streams) as queries:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(1)]
+
+    @contextmanager
+    def running(self, *streams: DataFrame) -> Iterator[list[StreamingQuery]]:
+        """Keep the job's queries going for the length of a block."""
+        queries = self.start(*streams)
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            yield queries
         finally:
             for query in queries:
                 query.stop()
@@ -84,6 +91,7 @@ class Changes(NamedTuple):
 
     merge: Mapping[str, DataFrame]
     replace: Mapping[str, DataFrame] | None = None
+    facts: Mapping[str, Any] | None = None
 
 
 class TableJob(StreamJob):
@@ -114,4 +122,5 @@ class TableJob(StreamJob):
         # A repeated batch is computed too: that is what advances the state of the operators before it.
         batch = materialize(batch)
         if number > self.tables.fact("last_batch", -1):
-            self.tables.commit(*self.changes(batch), last_batch=number)
+            merge, replace, facts = self.changes(batch)
+            self.tables.commit(merge, replace, **(facts or {}), last_batch=number)

@@ -12,6 +12,26 @@ from shelfmate.sources.files import Folder
 from shelfmate.streaming.job import StreamJob
 
 
+class Inbox:
+    """A table, cut into deliveries by a column of their numbers, that arrives as a file ``stream`` when asked to."""
+
+    def __init__(self, table: DataFrame, path: str, delivery: Column) -> None:
+        self._folder = Folder(table.sparkSession, path)
+        table.withColumn("waiting", delivery).write.partitionBy("waiting").parquet(path)
+        # An empty first file gives even a table without rows one batch, and so a result.
+        table.limit(0).write.parquet(f"{path}/delivered-start")
+        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(f"{path}/delivered-*")
+
+    def deliver(self, number: int) -> None:
+        if self._folder.exists(f"waiting={number}"):
+            self._folder.rename(f"waiting={number}", f"delivered-{number}")
+
+
+def delivery_number(day: Column, last_days: Sequence) -> Column:
+    """The number of the first delivery that ends on or after ``day``. Rows without a day come first."""
+    return sum((F.coalesce(day > last, F.lit(False)).cast("int") for last in last_days), F.lit(0))
+
+
 def replay(job: StreamJob, tables: Sequence[DataFrame], day: Column | str = "dt", deliveries: int = 3) -> DataFrame:
     """Feed tables to a new job as file streams, in order of ``day``, and return its result.
 
@@ -19,23 +39,13 @@ def replay(job: StreamJob, tables: Sequence[DataFrame], day: Column | str = "dt"
     started again from its checkpoint for the next.
     """
     require_positive(deliveries=deliveries)
-    spark, day_number = job.spark, F.unix_date(day)
+    day_number = F.unix_date(day)
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     last_days = tables[0].agg(F.percentile_approx(day_number, shares)).first()[0] or [0] * deliveries
-    delivery = sum((F.coalesce(day_number > last, F.lit(False)).cast("int") for last in last_days[:-1]), F.lit(0))
-
-    inboxes, streams = [], []
-    for position, table in enumerate(tables):
-        inbox = Folder(spark, f"{job.path}/input-{position}")
-        table.withColumn("waiting", delivery).write.partitionBy("waiting").parquet(inbox.path)
-        # An empty first file gives even a table without rows one batch, and so a result.
-        table.limit(0).write.parquet(f"{inbox.path}/delivered-start")
-        inboxes.append(inbox)
-        streams.append(spark.readStream.schema(table.schema).parquet(f"{inbox.path}/delivered-*"))
-
+    delivery = delivery_number(day_number, last_days[:-1])
+    inboxes = [Inbox(table, f"{job.path}/input-{position}", delivery) for position, table in enumerate(tables)]
     for number in range(deliveries):
         for inbox in inboxes:
-            if inbox.exists(f"waiting={number}"):
-                inbox.rename(f"waiting={number}", f"delivered-{number}")
-        job.run(*streams)
+            inbox.deliver(number)
+        job.run(*(inbox.stream for inbox in inboxes))
     return job.result()

@@ -195,6 +195,20 @@ def test_cosine_ignores_the_scale_of_a_row(spark):
     ] == pytest.approx([1] * 3)
 
 
+def test_small_distances_survive_beside_huge_values(spark):
+    cells = as_cells(spark, {1: {1: 1e9, 2: 1.0}, 2: {1: 1e9, 2: 5.0}, 3: {1: 1e9, 2: 1.0, 3: 3.0}, 4: {2: 1.0}})
+    found = rows(similar_pairs(cells, Comparison("euclidean", 0.1)), "row_a", "row_b", "similarity")
+    assert found == [(1, 2, 1 / 5), (1, 3, 1 / 4), (2, 3, 1 / 6)]
+
+
+def test_a_threshold_can_be_held_against_the_unrounded_value(spark):
+    # These two score 0.98999999978.
+    cells = as_cells(spark, {row: dict.fromkeys(range(3), 1.0) for row in (1, 2)})
+    rounding = Comparison("loglikelihood", 0.99, num_columns=16_169_091)
+    assert similar_pairs(cells, rounding).count() == 1
+    assert similar_pairs(cells, replace(rounding, threshold_decimals=None)).count() == 0
+
+
 def test_g_statistic_stays_accurate_for_billions_of_users(spark):
     independent = g_statistic(*(F.lit(count) for count in (6e7, 3e8, 8e8, 4e9)))
     assert spark.range(1).select(independent).first()[0] == 0
