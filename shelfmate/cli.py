@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import pkgutil
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from shelfmate.operators.preferences import Preparation
 from shelfmate.plans import item_similarity, related_items, row_similarity
 from shelfmate.plans.phases import PhaseRange
 from shelfmate.plans.preference_matrix import run_preparation
+from shelfmate.plans.releases import Releases
 from shelfmate.queries.catalogue import STANDARD_RUNS
 from shelfmate.session import build_session
 from shelfmate.similarity.index import Comparison
@@ -57,25 +59,29 @@ def _prepare_matrix(spark: SparkSession, args: Namespace) -> Report:
 
 def _item_similarity(spark: SparkSession, args: Namespace) -> Report:
     """Turn preference text into pairs of similar items, in phases that can be resumed."""
-    settings = item_similarity.ItemSimilaritySettings(args.measure, args.list_size, args.threshold, _preparation(args))
     report = item_similarity.run_item_similarity(
-        spark, args.input, args.output, args.work_dir, settings, _phases(args), text=_text_format(args)
+        spark, args.input, args.output, args.work_dir, _item_settings(args), _phases(args), text=_text_format(args)
     )
     return report._asdict()
 
 
 def _daily_similarity(spark: SparkSession, args: Namespace) -> Report:
     """Retrain on the trailing daily folders and publish the pairs as yesterday's version."""
-    version = item_similarity.run_daily_similarity(
-        spark, args.newest_folder, args.result_dir, args.temp_dir, args.run_date, args.days, text=_text_format(args)
-    )
-    return {"version": version}
+    folders = args.newest_folder, args.result_dir, args.temp_dir
+    training = args.days, _item_settings(args), _text_format(args)
+    return {"version": item_similarity.run_daily_similarity(spark, *folders, args.run_date, *training)}
+
+
+def _release(spark: SparkSession, args: Namespace) -> Report:
+    """Retrain on the trailing daily folders, and let the lists go live if they cover the items of the live ones."""
+    releases = Releases(spark, args.result_dir, args.min_coverage)
+    return releases.retrain(args.newest_folder, args.days, _item_settings(args), _text_format(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> Report:
     """Rebuild missed nightly versions from the typed preference log."""
-    log = spark.read.parquet(args.log)
-    return {"built": item_similarity.backfill_versions(log, args.versions, args.result_dir, args.days)}
+    log, settings = spark.read.parquet(args.log), _item_settings(args)
+    return {"built": item_similarity.backfill_versions(log, args.versions, args.result_dir, args.days, settings)}
 
 
 def _row_similarity(spark: SparkSession, args: Namespace) -> Report:
@@ -116,12 +122,17 @@ def _related_products(spark: SparkSession, args: Namespace) -> Report:
 
 def _stream(spark: SparkSession, args: Namespace) -> Report:
     """Run a streaming job on Parquet files as they arrive, carrying on from its checkpoint."""
-    job, tables = _STREAMS[args.name]
+    kind, tables = _STREAMS[args.name]
+    if args.model and kind is not BasketSuggestions:
+        raise SystemExit(f"{args.name} takes no model")
     if len(args.input) != len(tables):
         raise SystemExit(f"{args.name} takes one input folder for each of: {', '.join(tables)}")
     streams = [spark.readStream.schema(SCHEMAS[table]).parquet(folder) for table, folder in zip(tables, args.input)]
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job(spark, args.folder, trigger=trigger).run(*streams)
+    job = kind(spark, args.folder, trigger=trigger)
+    if args.model:
+        job.store_model(spark.read.parquet(args.model))
+    job.run(*streams)
     return {"folder": args.folder}
 
 
@@ -136,6 +147,10 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _limit(text: str) -> int | None:
+    return None if text == "none" else _positive(text)
+
+
 def _built_in_or_imported(built_in: Mapping[str, Any]) -> dict[str, Any]:
     """The ``type`` and ``metavar`` of an option that takes a built-in name or ``module:attribute``."""
 
@@ -150,11 +165,11 @@ def _built_in_or_imported(built_in: Mapping[str, Any]) -> dict[str, Any]:
 
 def _add_text_format(parser: ArgumentParser) -> None:
     parser.add_argument("--encoding", default="UTF-8", help="encoding of the input files")
-    parser.add_argument("--any-line-end", action="store_true", help="accept CR and CRLF besides LF")
+    parser.add_argument("--lf-only", action="store_true", help="take CR for part of a line, not for its end")
 
 
 def _text_format(args: Namespace) -> TextFormat:
-    return TextFormat(None if args.any_line_end else "\n", args.encoding)
+    return TextFormat("\n" if args.lf_only else None, args.encoding)
 
 
 def _add_text_job(parser: ArgumentParser) -> None:
@@ -163,10 +178,10 @@ def _add_text_job(parser: ArgumentParser) -> None:
     _add_text_format(parser)
 
 
-def _add_preparation(parser: ArgumentParser, max_items: int | None) -> None:
-    parser.add_argument("--max-items", type=_positive, default=max_items, help="sample users down to this many items")
+def _add_preparation(parser: ArgumentParser, usual: Preparation) -> None:
+    parser.add_argument("--max-items", type=_limit, default=usual.max_items, help="items sampled per user, or 'none'")
     parser.add_argument("--min-items", type=_positive, default=1, help="leave out users with fewer items")
-    parser.add_argument("--boolean", action="store_true", help="ignore the values")
+    parser.add_argument("--boolean", action=BooleanOptionalAction, default=usual.boolean, help="ignore the values")
     parser.add_argument("--shift", type=float, default=0.0, help="add this to every value")
     parser.add_argument("--seed", type=int, help="seed of the sample; without one, the MD5 of 'user,item' decides")
 
@@ -175,10 +190,18 @@ def _preparation(args: Namespace) -> Preparation:
     return Preparation(args.max_items, args.min_items, args.boolean, args.shift, args.seed)
 
 
-def _add_similarity(parser: ArgumentParser, phases: Sequence[str]) -> None:
-    parser.add_argument("--measure", required=True, **_built_in_or_imported(MEASURES))
-    parser.add_argument("--list-size", type=_positive, default=100, help="neighbours kept per item or row")
+def _add_comparison(parser: ArgumentParser, measure: str | None = None, list_size: int = 100) -> None:
+    parser.add_argument("--measure", default=measure, required=measure is None, **_built_in_or_imported(MEASURES))
+    parser.add_argument("--list-size", type=_positive, default=list_size, help="neighbours kept per item or row")
     parser.add_argument("--threshold", type=float, help="lowest similarity kept; without one, any positive value")
+
+
+def _item_settings(args: Namespace) -> item_similarity.ItemSimilaritySettings:
+    return item_similarity.ItemSimilaritySettings(args.measure, args.list_size, args.threshold, _preparation(args))
+
+
+def _add_similarity(parser: ArgumentParser, phases: Sequence[str]) -> None:
+    _add_comparison(parser)
     parser.add_argument("--work-dir", required=True, help="folder for the results of the phases")
     parser.add_argument("--first-phase", choices=phases, help="start here; earlier phases must be finished")
     parser.add_argument("--last-phase", choices=phases, help="stop after this phase")
@@ -235,25 +258,31 @@ def build_parser() -> ArgumentParser:
 
     prepare = job("prepare-matrix", _prepare_matrix)
     _add_text_job(prepare)
-    _add_preparation(prepare, max_items=None)
+    _add_preparation(prepare, Preparation())
 
     items = job("item-similarity", _item_similarity)
     _add_text_job(items)
-    _add_preparation(items, max_items=1000)
+    _add_preparation(items, item_similarity.ItemSimilaritySettings.preparation)
     _add_similarity(items, item_similarity.PHASES)
 
     daily = job("daily-similarity", _daily_similarity)
-    daily.add_argument("newest_folder", help="the newest input folder, named yyyy-MM-dd")
-    daily.add_argument("result_dir", help="folder of the published versions")
+    release = job("release", _release)
+    for nightly in (daily, release):
+        nightly.add_argument("newest_folder", help="the newest input folder, named yyyy-MM-dd")
+        nightly.add_argument("result_dir", help="folder of the versions")
+        _add_text_format(nightly)
     daily.add_argument("temp_dir", help="folder in which the run makes its own temporary one")
     daily.add_argument("--run-date", type=date.fromisoformat, help="without one, today in UTC")
-    _add_text_format(daily)
+    release.add_argument("--min-coverage", type=Fraction, default="0.9", help="share of the live items to keep")
 
     backfill = job("backfill", _backfill)
     backfill.add_argument("log", help="Parquet table with user_id, item_id and dt")
     backfill.add_argument("result_dir", help="folder of the versions")
     backfill.add_argument("versions", nargs="+", type=date.fromisoformat, help="days to build, as yyyy-MM-dd")
-    for windowed in (daily, backfill):
+    usual = item_similarity.NIGHTLY
+    for windowed in (daily, release, backfill):
+        _add_comparison(windowed, usual.measure.name, usual.list_size)
+        _add_preparation(windowed, usual.preparation)
         windowed.add_argument("--days", type=_positive, default=item_similarity.TRAINING_DAYS, help="window length")
 
     rows = job("row-similarity", _row_similarity)
@@ -284,6 +313,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--input", nargs="+", required=True, help="folders in which the files arrive")
     stream.add_argument("--folder", required=True, help="folder of the job's checkpoints, model and tables")
+    stream.add_argument("--model", help="table of rules that suggestions uses from now on; needed at its first start")
     stream.add_argument("--every", help="keep running at an interval such as '10 minutes', instead of once")
 
     run = job("run", _run)

@@ -18,7 +18,8 @@ from shelfmate.sources.text import (
     TextFormat,
     accepted_lines,
     parse_preferences,
-    read_preferences,
+    parsed_once,
+    read_accepted,
     rejected_lines,
 )
 
@@ -29,7 +30,7 @@ RATING_MATRIX_SCHEMA = "item_id bigint, user_id bigint, pref double, item_index
 
 def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write good lines to ``output/preferences`` and bad ones to ``output/quarantine``; return every verdict."""
-    parsed = parse_preferences(lines)
+    parsed = parsed_once(parse_preferences(lines))
     good = write_table(accepted_lines(parsed), f"{output}/preferences").withColumn("status", F.lit("ok"))
     bad = write_table(rejected_lines(parsed), f"{output}/quarantine").withColumnRenamed("reason", "status")
     return good.unionByName(bad.drop("line"), allowMissingColumns=True)
@@ -39,9 +40,8 @@ def write_rating_matrix(
     spark: SparkSession, inputs: Paths, path: str, rejected_path: str, preparation: Preparation, text: TextFormat
 ) -> tuple[Stored, dict[str, int]]:
     """Write the matrix cells and the rejected lines; return the cells and the counts of what was left out."""
-    parsed = read_preferences(spark, inputs, boolean=preparation.boolean, text=text)
-    rejected = store_at(rejected_lines(parsed), rejected_path).rows
-    cells, neglected = prepare_cells(accepted_lines(parsed), preparation)
+    log, rejected = read_accepted(spark, inputs, rejected_path, preparation.boolean, text)
+    cells, neglected = prepare_cells(log, preparation)
     write_table(cells.frame.withColumn("item_index", id_to_index("item_id")), path)
     return cells, {"lines_rejected": rejected, "ratings_used": cells.rows, "ratings_neglected": neglected}
 
@@ -73,5 +73,5 @@ def read_rating_matrix(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_item_index(spark: SparkSession, output: str) -> DataFrame:
-    """The item index (item_index, kept_id, n_ids) that :func:`run_preparation` stored."""
+    """The item index (item_index, kept_id, n_ids) that a job stored in ``output``."""
     return spark.read.parquet(f"{output}/item_index")

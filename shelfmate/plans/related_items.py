@@ -11,6 +11,7 @@ from shelfmate.functions.text import SPACE_SPLITTER
 from shelfmate.mining.miners import Mined, Miner, PairMiner
 from shelfmate.mining.rules import RuleSettings, flatten_patterns, score_rules, with_rec_times
 from shelfmate.operators.baskets import count_units, item_sets, occurrences
+from shelfmate.sources.scratch import store_at
 from shelfmate.sources.sinks import format_related_lists, write_lines
 from shelfmate.sources.tables import write_table
 from shelfmate.sources.text import Paths, TextFormat, read_transactions
@@ -51,7 +52,7 @@ def run_rules(
     ``min_support`` applies a stricter limit to stored patterns without mining again.
     """
     pairs = flatten_patterns(mined.patterns.where(f"support >= {min_support}"))
-    counted = write_table(with_rec_times(pairs), f"{output}/counted_pairs")
+    counted = store_at(with_rec_times(pairs), f"{output}/counted_pairs")
     rules = write_table(score_rules(counted, mined.frequencies, settings, exceptions), f"{output}/rules")
     write_lines(format_related_lists(rules), f"{output}/related_lists")
     return rules

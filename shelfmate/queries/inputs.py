@@ -12,7 +12,7 @@ from shelfmate.operators.preferences import holdings, ratings
 from shelfmate.similarity.dense import clean_vectors
 from shelfmate.sources.sinks import write_lines
 from shelfmate.sources.tables import load_table
-from shelfmate.sources.text import parse_transactions
+from shelfmate.sources.text import TextFormat, parse_transactions
 
 # The newest day of the nightly training window, and the first day held out in backtests.
 NEWEST_DAY = date(2024, 7, 28)
@@ -20,6 +20,9 @@ HOLDOUT_DAY = date(2024, 7, 1)
 BEFORE_HOLDOUT = f"dt < DATE '{HOLDOUT_DAY}'"
 RATING_SCALE = (0.5, 5.0)
 
+# How exported tables are read back: each row is one line, even if it holds a carriage return.
+EXPORTED = TextFormat(line_end="\n")
+
 
 def user_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return holdings(load_table(spark, sf_dir, "preferences"))

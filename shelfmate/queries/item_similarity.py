@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators.preferences import order_preferences, ratings, with_enough_items
+from shelfmate.operators.preferences import Preparation, order_preferences, ratings, with_enough_items
 from shelfmate.plans import item_similarity as jobs
+from shelfmate.plans.indexed_similarity import export_indexed_model, write_indexed_model
 from shelfmate.plans.phases import PhaseRange
+from shelfmate.plans.releases import Releases
 from shelfmate.queries import definitions as sql
-from shelfmate.queries.inputs import NEWEST_DAY, export_text, user_items, user_ratings
+from shelfmate.queries.inputs import EXPORTED, NEWEST_DAY, export_text, user_items, user_ratings
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.items import item_neighbours, item_pairs, user_neighbours
 from shelfmate.sources.scratch import new_workspace
@@ -26,9 +28,8 @@ def daily_item_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nightly retrain: log-likelihood pairs from 180 daily folders of text, as published."""
     workspace = new_workspace(spark, "daily-similarity")
     folders = write_lines_by_folder(load_table(spark, sf_dir, "pref_lines"), f"{workspace}/input")
-    version = jobs.run_daily_similarity(
-        spark, f"{folders}/{NEWEST_DAY}", f"{workspace}/result", f"{workspace}/temp", NEWEST_DAY + timedelta(days=1)
-    )
+    paths = f"{folders}/{NEWEST_DAY}", f"{workspace}/result", f"{workspace}/temp"
+    version = jobs.run_daily_similarity(spark, *paths, NEWEST_DAY + timedelta(days=1), text=EXPORTED)
     return read_item_pairs(spark, f"{workspace}/result/{version}").withColumn("version", F.lit(version))
 
 
@@ -44,8 +45,8 @@ def item_similarity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "item-similarity")
     paths = [export_text(spark, sf_dir, "pref_lines", workspace)], f"{workspace}/pairs", f"{workspace}/work"
     settings = jobs.ItemSimilaritySettings("cosine")
-    jobs.run_item_similarity(spark, *paths, settings, PhaseRange(last="rating_matrix"))
-    jobs.run_item_similarity(spark, *paths, settings)
+    jobs.run_item_similarity(spark, *paths, settings, PhaseRange(last="rating_matrix"), text=EXPORTED)
+    jobs.run_item_similarity(spark, *paths, settings, text=EXPORTED)
     return read_item_pairs(spark, f"{workspace}/pairs")
 
 
@@ -74,6 +75,69 @@ FROM neighbours GROUP BY row_id)"""
 )
 
 
+_RELEASE_WINDOWS = {"2024-07-18": 180, "2024-07-19": 1, "2024-07-20": 7, "2024-07-21": 180}
+
+
+def gated_similarity_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The decisions on four nightly versions, two of which were trained on far too short a window."""
+    workspace = new_workspace(spark, "releases")
+    folders = write_lines_by_folder(load_table(spark, sf_dir, "pref_lines"), f"{workspace}/input")
+    settings = jobs.ItemSimilaritySettings("tanimoto", 200, preparation=Preparation(boolean=True))
+    releases = Releases(spark, f"{workspace}/model")
+    for day, days in _RELEASE_WINDOWS.items():
+        releases.retrain(f"{folders}/{day}", days, settings, EXPORTED)
+    return releases.decisions()
+
+
+_RELEASE_LISTS = " UNION ALL ".join(
+    f"""(
+WITH held AS (
+    SELECT DISTINCT user_id, item_id, 1 AS pref FROM parsed
+    WHERE {sql.HAS_IDS} AND DATE '{day}' - dt BETWEEN 0 AND {days - 1}),
+{sql.item_cells("held")}, {sql.neighbours(sql.TANIMOTO, 200)}
+SELECT DATE '{day}' AS day, row_id, neighbour_id, rank FROM neighbours)"""
+    for day, days in _RELEASE_WINDOWS.items()
+)
+
+GATED_SIMILARITY_RELEASE_SQL = f"""
+WITH RECURSIVE {sql.PARSED_LINES}, lists AS MATERIALIZED ({_RELEASE_LISTS}),
+common_items AS MATERIALIZED (
+    SELECT a.day, b.day AS other, count(*) AS items
+    FROM lists a JOIN lists b USING (row_id, rank) WHERE rank = 1 GROUP BY ALL),
+common AS MATERIALIZED (
+    FROM common_items LEFT JOIN (
+        SELECT a.day, b.day AS other, count(*) AS entries
+        FROM lists a JOIN lists b USING (row_id, neighbour_id) GROUP BY ALL) USING (day, other)),
+decisions (version, n_items, n_entries, kept_items, kept_entries, released, live_version) AS (
+    SELECT DATE '2024-07-17', 0::BIGINT, 0::BIGINT, 0::BIGINT, 0::BIGINT, false, NULL::DATE
+    UNION ALL
+    SELECT version + 1, coalesce(own.items, 0), coalesce(own.entries, 0),
+           coalesce(kept.items, 0), coalesce(kept.entries, 0),
+           own.items IS NOT NULL AND 10 * coalesce(kept.items, 0) >= 9 * coalesce(live.items, 0) AS passes,
+           if(passes, version + 1, live_version)
+    FROM decisions LEFT JOIN common own ON own.day = version + 1 AND own.other = version + 1
+    LEFT JOIN common kept ON kept.day = version + 1 AND kept.other = live_version
+    LEFT JOIN common live ON live.day = live_version AND live.other = live_version
+    WHERE version < DATE '2024-07-21')
+FROM decisions WHERE version > DATE '2024-07-17'"""
+
+
+def export_indexed_similarities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tanimoto pairs that were stored under 31-bit indexes, and published under ids through the stored item index."""
+    workspace = new_workspace(spark, "indexed-similarity")
+    write_indexed_model(user_items(spark, sf_dir), f"{workspace}/model", Comparison("tanimoto"))
+    return export_indexed_model(spark, f"{workspace}/model", f"{workspace}/pairs")
+
+
+EXPORT_INDEXED_SIMILARITIES_SQL = f"""
+WITH {sql.HOLDINGS}, ids AS (SELECT {sql.ITEM_INDEX} AS code, min(item_id) AS id FROM holdings GROUP BY ALL),
+cells AS (SELECT DISTINCT {sql.ITEM_INDEX} AS row_id, user_id AS col_id, 1 AS weight FROM holdings),
+{sql.neighbours(sql.TANIMOTO, 100)}, {sql.PICKED_PAIRS}
+SELECT least(a.id, b.id) AS item_a, greatest(a.id, b.id) AS item_b, if(a.id < b.id, a.code, b.code) AS index_a,
+       if(a.id < b.id, b.code, a.code) AS index_b, similarity
+FROM picked p JOIN ids a ON a.code = p.item_a JOIN ids b ON b.code = p.item_b"""
+
+
 def item_cooccurrence_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each item, the items that most of its users, and at least two, also hold."""
     return item_neighbours(user_items(spark, sf_dir), Comparison("cooccurrence", threshold=2)).drop("similarity")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfmate.limits import require_positive
 from shelfmate.operators import matrices
+from shelfmate.operators.preferences import as_matrix
+from shelfmate.plans.inverted_index import search_index, write_inverted_index
 from shelfmate.plans.phases import PhaseRange
 from shelfmate.plans.row_similarity import read_similarity_matrix, run_row_similarity
 from shelfmate.queries import definitions as sql
-from shelfmate.queries.inputs import embedding_vectors, matrix_cells
+from shelfmate.queries.inputs import embedding_vectors, matrix_cells, user_ratings
 from shelfmate.similarity.dense import euclidean_neighbours
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.measures import Measure, Trend
@@ -49,6 +51,44 @@ SELECT col_id, list(row_id ORDER BY row_id) AS row_ids, list(scaled ORDER BY row
 FROM units GROUP BY col_id"""
 
 
+def segmented_inverted_index(spark: SparkSession, sf_dir: str, segment_size: int = 100) -> DataFrame:
+    """Every item's users with their ratings at unit user length, in stored segments that no bestseller outgrows."""
+    by_user = as_matrix(user_ratings(spark, sf_dir), rows="user_id")
+    index = write_inverted_index(by_user, f"{new_workspace(spark, 'inverted-index')}/segments", segment_size)
+    return index.selectExpr("col_id AS item_id", "segment", "row_ids AS user_ids", "weights", "nnz")
+
+
+SEGMENTED_INVERTED_INDEX_SQL = f"""
+WITH {sql.RATINGS},
+units AS (
+    SELECT *, pref / sqrt(sum(pref * pref) OVER (PARTITION BY user_id)) AS scaled,
+           ((row_number() OVER (PARTITION BY item_id ORDER BY user_id) - 1) // 100)::INTEGER AS segment,
+           count(*) OVER (PARTITION BY item_id) AS nnz
+    FROM ratings)
+SELECT item_id, segment, list(user_id ORDER BY user_id) AS user_ids, list(scaled ORDER BY user_id) AS weights, nnz
+FROM units GROUP BY ALL"""
+
+
+def search_stored_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vector fragment, the 100 matrix rows nearest to it by cosine, from a stored inverted index."""
+    index = write_inverted_index(matrix_cells(spark, sf_dir), f"{new_workspace(spark, 'inverted-index')}/segments")
+    fragments = matrices.sparse_cells(load_table(spark, sf_dir, "matrix_updates"), "update_id")
+    found = search_index(index, fragments.withColumnRenamed("update_id", "row_id"))
+    return found.withColumnRenamed("lookup_id", "update_id")
+
+
+SEARCH_STORED_MATRIX_SQL = f"""
+WITH {sql.vector_cells()}, {sql.vector_cells("(SELECT update_id AS row_id, cells FROM matrix_updates)", "lookups")},
+cosines AS (
+    SELECT a.row_id AS update_id, b.row_id AS neighbour_id,
+           sum(a.weight * b.weight) / sqrt(max(a.squares) * max(b.squares)) AS similarity
+    FROM (SELECT *, sum(weight * weight) OVER (PARTITION BY row_id) AS squares FROM lookups) a
+    JOIN (SELECT *, sum(weight * weight) OVER (PARTITION BY row_id) AS squares FROM cells) b USING (col_id)
+    GROUP BY 1, 2 HAVING round(similarity, 9) > 0),
+{sql.ranked("best", "cosines", "update_id", "round(similarity, 9) DESC, neighbour_id", 100)}
+SELECT update_id, neighbour_id, rank, similarity FROM best"""
+
+
 def sum_partial_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sum of every row's vector fragments."""
     return matrices.sum_cells(matrices.update_cells(load_table(spark, sf_dir, "matrix_updates")))
@@ -73,6 +113,35 @@ def row_similarity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 ROW_SIMILARITY_JOB_SQL = f"WITH {sql.vector_cells()}, {sql.neighbours(sql.COSINE, 100, pairing='true')} {_ROW_LISTS}"
 
 
+def row_similarity_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the row similarity job reports under a threshold for three measures: work kept and pruned, pairs stored."""
+    reports = []
+    for measure, threshold in {"cooccurrence": 10, "tanimoto": 0.5, "cosine": 0.8}.items():
+        workspace = new_workspace(spark, "row-similarity")
+        paths = table_path(sf_dir, "matrix_rows"), f"{workspace}/similarity_matrix", f"{workspace}/work"
+        run = run_row_similarity(spark, *paths, Comparison(measure, threshold), phases=PhaseRange(last="pairwise"))
+        reports.append((measure, *(run.counters[name] for name in ("rows", "cooccurrences", "pruned", "pairs"))))
+    schema = "measure string, n_rows bigint, cooccurrences bigint, pruned bigint, n_pairs bigint"
+    return spark.createDataFrame(reports, schema)
+
+
+ROW_SIMILARITY_COUNTERS_SQL = f"""
+WITH {sql.vector_cells()}, {sql.scored(sql.COSINE, "a.row_id <= b.row_id")},
+peaks AS (SELECT row_id AS id, max(abs(weight)) / sqrt(sum(weight * weight)) AS peak FROM cells GROUP BY ALL),
+verdicts AS (
+    SELECT d, row_id <> neighbour_id AS different,
+           [least(n_a, n_b) < 10, 2 * least(n_a, n_b) < greatest(n_a, n_b),
+            round(least(a.peak * n_b, b.peak * n_a), 9) < 0.8] AS is_pruned,
+           [d >= 10, {sql.TANIMOTO} >= 0.5, round(similarity, 9) >= 0.8] AS passes
+    FROM scored JOIN peaks a ON a.id = row_id JOIN peaks b ON b.id = neighbour_id)
+SELECT measure, (SELECT count(*) FROM matrix_rows) AS n_rows,
+       coalesce(sum(d) FILTER (NOT is_pruned[place]), 0)::BIGINT AS cooccurrences,
+       coalesce(sum(d) FILTER (is_pruned[place]), 0)::BIGINT AS pruned,
+       count(*) FILTER (different AND passes[place]) AS n_pairs
+FROM (VALUES ('cooccurrence', 1), ('tanimoto', 2), ('cosine', 3)) AS measures(measure, place)
+LEFT JOIN verdicts ON true GROUP BY measure"""
+
+
 def row_cosine_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pairs of near-duplicate rows: those with a cosine of at least 0.8."""
     pairs = similar_pairs(matrix_cells(spark, sf_dir), Comparison("cosine", threshold=0.8))
@@ -90,7 +159,7 @@ def row_loglikelihood_pairs(spark: SparkSession, sf_dir: str, num_columns: int |
     vectors = load_table(spark, sf_dir, "matrix_rows")
     num_columns = num_columns or matrices.declared_columns(vectors)
     cells = matrices.sparse_cells(vectors).where(f"col_id >= 0 AND col_id < {num_columns or 0}").drop("weight")
-    pairs = similar_pairs(cells, Comparison("loglikelihood", threshold=0.99, num_columns=num_columns))
+    pairs = similar_pairs(cells, Comparison("loglikelihood", 0.99, num_columns, threshold_decimals=None))
     return pairs.selectExpr("row_a", "row_b", "similarity", "shared AS shared_cols")
 
 

@@ -11,7 +11,7 @@ from shelfmate.mining.sequences import frequent_sequences
 from shelfmate.operators.baskets import occurrences, order_parts, transaction_lines
 from shelfmate.plans.related_items import MiningSettings, run_mining
 from shelfmate.queries import definitions as sql
-from shelfmate.queries.inputs import basket_items, export_text, line_occurrences, line_units
+from shelfmate.queries.inputs import EXPORTED, basket_items, export_text, line_occurrences, line_units
 from shelfmate.sources.scratch import materialize, new_workspace
 from shelfmate.sources.sinks import write_lines
 from shelfmate.sources.tables import load_table
@@ -53,7 +53,8 @@ SELECT l_item AS item_a, r_item AS item_b, support FROM supports WHERE l_item <
 def mine_pair_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every item's 50 most frequent companions, as stored by the pair miner."""
     workspace = new_workspace(spark, "pair-patterns")
-    mined = run_mining(spark, export_text(spark, sf_dir, "basket_lines", workspace), f"{workspace}/output")
+    transactions = export_text(spark, sf_dir, "basket_lines", workspace)
+    mined = run_mining(spark, transactions, f"{workspace}/output", MiningSettings(text=EXPORTED))
     companions = mined.patterns.selectExpr(
         "item AS l_item", "array_remove(itemset, item)[0] AS r_item", "rank", "support"
     )
@@ -67,7 +68,7 @@ WITH {sql.line_items()}, {sql.partners(50, 2)} SELECT l_item, r_item, rank, supp
 def mine_top_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every product tag's 50 most frequent itemsets, as stored by the itemset miner."""
     workspace = new_workspace(spark, "top-itemsets")
-    settings = MiningSettings(ItemsetMiner(), DELIMITED_SPLITTER)
+    settings = MiningSettings(ItemsetMiner(), DELIMITED_SPLITTER, text=EXPORTED)
     transactions = export_text(spark, sf_dir, "tag_lines", workspace)
     return run_mining(spark, transactions, f"{workspace}/output", settings).patterns
 

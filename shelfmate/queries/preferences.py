@@ -13,7 +13,7 @@ from shelfmate.operators.ranking import top_k_with_cutoff
 from shelfmate.plans.item_similarity import TRAINING_DAYS
 from shelfmate.plans.preference_matrix import read_rating_matrix, run_preparation, validate_lines
 from shelfmate.queries import definitions as sql
-from shelfmate.queries.inputs import NEWEST_DAY, export_text, user_items, user_ratings
+from shelfmate.queries.inputs import EXPORTED, NEWEST_DAY, export_text, user_items, user_ratings
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table
 
@@ -39,7 +39,8 @@ FROM parsed p"""
 def prepare_preference_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The item-by-user rating matrix of all preference text, as stored beside the item index and user vectors."""
     workspace = new_workspace(spark, "preference-matrix")
-    run_preparation(spark, export_text(spark, sf_dir, "pref_lines", workspace), f"{workspace}/output")
+    lines = export_text(spark, sf_dir, "pref_lines", workspace)
+    run_preparation(spark, lines, f"{workspace}/output", text=EXPORTED)
     return read_rating_matrix(spark, f"{workspace}/output")
 
 
@@ -51,16 +52,16 @@ FROM ratings"""
 
 
 def boolean_preference_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored matrix of who holds what, whatever the values, for users with 2 to a sample of 1,000 items."""
+    """The stored matrix of who holds what, whatever the values, for users with at least two items."""
     workspace = new_workspace(spark, "boolean-matrix")
-    preparation = Preparation(min_items=2, max_items=1000, boolean=True)
-    run_preparation(spark, export_text(spark, sf_dir, "pref_lines", workspace), f"{workspace}/output", preparation)
+    lines = export_text(spark, sf_dir, "pref_lines", workspace)
+    run_preparation(spark, lines, f"{workspace}/output", Preparation(min_items=2, boolean=True), EXPORTED)
     return read_rating_matrix(spark, f"{workspace}/output").drop("pref")
 
 
 BOOLEAN_PREFERENCE_MATRIX_SQL = f"""
 WITH {sql.PARSED_LINES}, held AS (SELECT DISTINCT user_id, item_id, 1 AS pref FROM parsed WHERE {sql.HAS_IDS}),
-{sql.item_cells("(FROM held QUALIFY count(*) OVER (PARTITION BY user_id) >= 2)", 1000)}
+{sql.item_cells("(FROM held QUALIFY count(*) OVER (PARTITION BY user_id) >= 2)")}
 SELECT row_id AS item_id, col_id AS user_id, {sql.ITEM_INDEX} AS item_index,
        (SELECT count(DISTINCT col_id) FROM cells) AS num_users
 FROM cells"""

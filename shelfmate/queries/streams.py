@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.functions.dates import in_window
 from shelfmate.functions.text import parse_day
 from shelfmate.mining.pairs import confident_partners
 from shelfmate.operators.baskets import item_sets
+from shelfmate.plans.item_similarity import TRAINING_DAYS
 from shelfmate.queries import definitions as sql
-from shelfmate.queries.inputs import BEFORE_HOLDOUT
+from shelfmate.queries.inputs import BEFORE_HOLDOUT, NEWEST_DAY
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table
-from shelfmate.streaming.baskets import BasketSuggestions, DailyItemFrequency, PairRules, PurchaseAttribution
+from shelfmate.streaming.baskets import (
+    BasketSuggestions,
+    DailyItemFrequency,
+    PairRules,
+    PurchaseAttribution,
+    VersionedSuggestions,
+)
 from shelfmate.streaming.browsing import CovisitedPairs, SessionBaskets
 from shelfmate.streaming.preferences import PreferenceIngest, RecentUserItems, TopItems
-from shelfmate.streaming.replay import replay
+from shelfmate.streaming.replay import Inbox, delivery_number, replay
 
 
 def stream_preference_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,16 +106,51 @@ def stream_basket_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replay(job, [baskets.where(f"NOT {BEFORE_HOLDOUT}")])
 
 
-STREAM_BASKET_SUGGESTIONS_SQL = f"""
-WITH {sql.BASKET_ITEMS}, {sql.partners(50, 2, f"items WHERE {BEFORE_HOLDOUT}")},
-applicable AS (
+_BEST_ADD_ON = f"""applicable AS (
     SELECT basket_id, r_item AS suggestion, l_item AS because_of, support / l_freq AS confidence
     FROM items i JOIN partners ON item = l_item
     WHERE NOT EXISTS (SELECT 1 FROM items held WHERE held.basket_id = i.basket_id AND held.item = r_item)),
-{sql.ranked("best", "applicable", "basket_id", "confidence DESC, suggestion, because_of", 1)}
+{sql.ranked("best", "applicable", "basket_id", "confidence DESC, suggestion, because_of", 1)}"""
+
+STREAM_BASKET_SUGGESTIONS_SQL = f"""
+WITH {sql.BASKET_ITEMS}, {sql.partners(50, 2, f"items WHERE {BEFORE_HOLDOUT}")}, {_BEST_ADD_ON}
 SELECT DISTINCT basket_id, suggestion, because_of, confidence
 FROM baskets LEFT JOIN best USING (basket_id) WHERE NOT {BEFORE_HOLDOUT}"""
 
+_MODEL_DAYS = [NEWEST_DAY - timedelta(days=age) for age in (28, 14, 0)]
+
+
+def stream_rule_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best add-on for every arriving basket, from rules that are retrained fortnightly while the stream runs."""
+    baskets = load_table(spark, sf_dir, "baskets")
+    job = VersionedSuggestions(spark, new_workspace(spark, "model-refresh"), trigger={"processingTime": "0.2 seconds"})
+    arriving = baskets.where(baskets["dt"] > _MODEL_DAYS[0])
+    inbox = Inbox(arriving, f"{job.path}/input", delivery_number(baskets["dt"], _MODEL_DAYS[1:]))
+
+    def retrain(day: date) -> None:
+        job.publish(day, confident_partners(item_sets(baskets.where(in_window(day, TRAINING_DAYS)))))
+
+    retrain(_MODEL_DAYS[0])
+    for fortnights_until_restart in ([0, 1], [2]):
+        with job.running(inbox.stream) as (query,):
+            for fortnight in fortnights_until_restart:
+                if fortnight:
+                    retrain(_MODEL_DAYS[fortnight])
+                inbox.deliver(fortnight)
+                # The first wait can end with a look at the folder that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+    return job.result()
+
+
+STREAM_RULE_MODEL_REFRESH_SQL = " UNION ALL ".join(
+    f"""(
+WITH {sql.BASKET_ITEMS}, {sql.partners(50, 2, f"items WHERE DATE '{day}' - dt BETWEEN 0 AND 179")}, {_BEST_ADD_ON}
+SELECT DISTINCT basket_id, DATE '{day}' AS model_version, suggestion, because_of, confidence
+FROM baskets LEFT JOIN best USING (basket_id) WHERE dt > DATE '{day}' AND dt <= DATE '{next_day}')"""
+    for day, next_day in pairwise([*_MODEL_DAYS, date.max])
+)
+
 
 def stream_top_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten items with the most users in every sliding week, as a live fallback list."""

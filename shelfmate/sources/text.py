@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.dates import window_days
 from shelfmate.functions.text import PREFERENCE_SPLITTER, SPACE_SPLITTER, parse_decimal, parse_id, split_items
 from shelfmate.sources.files import Folder
+from shelfmate.sources.scratch import materialize, store_at
 
 Paths = str | Sequence[str]
 
@@ -21,10 +22,10 @@ Paths = str | Sequence[str]
 class TextFormat:
     """How text files are cut into lines.
 
-    ``line_end=None`` accepts LF, CR and CRLF alike. ``encoding`` must keep ASCII as it is, as ISO-8859-1 does.
+    By default LF, CR and CRLF all end a line. ``encoding`` must keep ASCII as it is, as ISO-8859-1 does.
     """
 
-    line_end: str | None = "\n"
+    line_end: str | None = None
     encoding: str = "UTF-8"
 
 
@@ -51,10 +52,15 @@ def folder_day(folder: str) -> date:
 
 
 def daily_folders(spark: SparkSession, newest: str, days: int) -> list[str]:
-    """The existing sibling folders of the ``days`` days ending on the day of ``newest``."""
+    """The existing sibling folders of the ``days`` days ending on the day of ``newest``.
+
+    Missing days are skipped, but a missing parent is taken for a mistake.
+    """
     last_day = folder_day(newest)
     parent, _, name = newest.rstrip("/").rpartition("/")
     siblings = Folder(spark, parent or ".")
+    if not siblings.exists():
+        raise FileNotFoundError(f"the input folder {siblings.path} does not exist")
     wanted = {f"{name.removesuffix(str(last_day))}{day}" for day in window_days(last_day, days)}
     return [f"{siblings.path}/{sibling}" for sibling in siblings.names() if sibling in wanted]
 
@@ -83,6 +89,11 @@ def parse_preferences(lines: DataFrame, *, boolean: bool = False) -> DataFrame:
     )
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Store parsed lines, the good ones without their text, so that dividing them does not parse them again."""
+    return materialize(parsed.withColumn("line", F.expr("if(status = 'ok', NULL, line)")))
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The typed rows of the good lines."""
     return parsed.where("status = 'ok'").drop("line", "status")
@@ -100,6 +111,14 @@ def read_preferences(
     return parse_preferences(read_lines(spark, paths, text), boolean=boolean)
 
 
+def read_accepted(
+    spark: SparkSession, paths: Paths, rejected_path: str, boolean: bool = False, text: TextFormat = TextFormat()
+) -> tuple[DataFrame, int]:
+    """Read preference files once and set their bad lines aside. Returns the good rows and the number of bad ones."""
+    parsed = parsed_once(read_preferences(spark, paths, boolean=boolean, text=text))
+    return accepted_lines(parsed), store_at(rejected_lines(parsed), rejected_path).rows
+
+
 def parse_transactions(lines: DataFrame, splitter: str = SPACE_SPLITTER) -> DataFrame:
     """Turn (line_id, line) into baskets (basket_id, item_list)."""
     return lines.select(lines["line_id"].alias("basket_id"), split_items("line", splitter).alias("item_list"))

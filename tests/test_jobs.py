@@ -5,14 +5,23 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmate.cli import main
 from shelfmate.models.embeddings import write_embedding_matrix
+from shelfmate.plans.indexed_similarity import export_indexed_model, write_indexed_model
+from shelfmate.plans.inverted_index import search_index, write_inverted_index
 from shelfmate.plans.item_similarity import PHASES, ItemSimilaritySettings, read_versions
 from shelfmate.plans.phases import MARKER, Phase, PhaseRange, run_phases
 from shelfmate.plans.preference_matrix import read_item_index, read_rating_matrix, validate_lines
+from shelfmate.plans.reconciliation import reconcile_feeds
 from shelfmate.plans.related_items import MiningSettings, run_related_items
+from shelfmate.plans.releases import Releases
 from shelfmate.plans.row_similarity import read_similarity_matrix
+from shelfmate.similarity.index import Comparison
+from shelfmate.similarity.measures import Measure
+from shelfmate.sources.tables import SCHEMAS
+from shelfmate.streaming.baskets import BasketSuggestions
 from tests.support import read_text, rows, write_text
 
 
@@ -118,7 +127,8 @@ def test_row_similarity_reads_stored_embeddings_and_counts_its_work(spark, job,
     write_embedding_matrix(embeddings, f"{tmp_path}/matrix")
     command = f"row-similarity --matrix {tmp_path}/matrix --output {tmp_path}/out --work-dir {tmp_path}/work"
     command += " --measure cosine"
-    assert job(f"{command} --last-phase pairwise")["counters"] == {"rows": 3, "cooccurrences": 6}
+    counters = {"rows": 3, "cells": 4, "cell_bytes": 160, "cooccurrences": 6, "pruned": 0, "pairs": 5}
+    assert job(f"{command} --last-phase pairwise")["counters"] == counters
     assert job(command)["ran"] == ["best_per_row"]
     assert read_similarity_matrix(spark, f"{tmp_path}/out").count() == 7
     job(f"{command} --exclude-self --list-size 1 --threshold 0.7 --overwrite")
@@ -173,3 +183,89 @@ def test_bad_lines_are_quarantined_unchanged(spark, tmp_path):
     validate_lines(lines, str(tmp_path))
     assert rows(spark.read.parquet(f"{tmp_path}/preferences")) == [(1, "tmp", 1, 2, 0.0)]
     assert rows(spark.read.parquet(f"{tmp_path}/quarantine")) == [(2, "tmp", " 1,2", "bad_user")]
+
+
+def test_a_wrong_path_or_an_empty_window_keeps_the_published_version(job, tmp_path):
+    write_text(tmp_path / "in" / "2024-03-04", ["1,10", "1,11,3", "1,12", "2,11,4"])
+    (tmp_path / "empty").mkdir()
+    rest = f"2024-03-04 {tmp_path}/result {tmp_path}/temp --run-date 2024-03-05"
+    job(f"daily-similarity {tmp_path}/in/{rest} --measure cosine --no-boolean --max-items none --list-size 1")
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        job(f"daily-similarity {tmp_path}/mistyped/{rest}")
+    with pytest.raises(ValueError, match="no pairs"):
+        job(f"daily-similarity {tmp_path}/empty/{rest}")
+    assert read_text(tmp_path / "result" / "2024-03-04") == ["10\t11\t0.6", "10\t12\t1.0"]
+
+
+def test_a_version_goes_live_only_with_nine_tenths_of_the_live_items(spark, job, tmp_path):
+    for day, (items, released) in enumerate([(0, False), (10, True), (8, False), (9, True)], start=1):
+        folder = write_text(tmp_path / "in" / f"2024-03-0{day}", [f"1,{item}" for item in range(items)])
+        assert job(f"release {folder} {tmp_path}/out --days 1 --measure tanimoto")["released"] == released
+        if items == 8:
+            assert Releases(spark, f"{tmp_path}/out").live_lists().count() == 90
+    last = date(2024, 3, 4)
+    assert rows(Releases(spark, f"{tmp_path}/out").decisions())[-1] == (last, 9, 72, 9, 72, True, last)
+
+
+def test_a_changed_formula_is_not_mistaken_for_the_old_one(spark, tmp_path):
+    def phases(factor):
+        def similarity(dot, *_):
+            return F.transform(F.array(dot), lambda value: value * factor)[0]
+
+        return [Phase("one", f"{tmp_path}/one", Comparison(Measure("mine", F.least, similarity)), dict)]
+
+    assert [run_phases(spark, phases(2)).ran for _ in range(2)] == [["one"], []]
+    with pytest.raises(FileExistsError, match="other input or settings"):
+        run_phases(spark, phases(3))
+
+
+def test_line_ends_do_not_change_the_rules(job, tmp_path):
+    for name, end in {"lf": "\n", "crlf": "\r\n"}.items():
+        (tmp_path / name).write_bytes(end.join(["a b", "b a", "c b", ""]).encode())
+        assert job(f"related-products --input {tmp_path}/{name} --output {tmp_path}/{name}-out") == {"rules": 4}
+    assert read_text(tmp_path / "lf-out" / "related_lists") == read_text(tmp_path / "crlf-out" / "related_lists")
+
+
+def test_suggestions_stream_from_the_rules_of_another_job(spark, job, tmp_path):
+    job(f"related-products --input {write_text(tmp_path / 'in', ['a b', 'a'])} --output {tmp_path}/model")
+    baskets = spark.createDataFrame([(1, None, ["a"], None, date(2024, 1, 1))], SCHEMAS["baskets"])
+    baskets.write.parquet(f"{tmp_path}/baskets")
+    job(f"stream suggestions --input {tmp_path}/baskets --folder {tmp_path}/job --model {tmp_path}/model/rules")
+    assert rows(BasketSuggestions(spark, f"{tmp_path}/job").result()) == [(1, "b", "a", 0.5)]
+
+
+def test_the_row_job_counts_kept_and_pruned_cooccurrences(spark, job, tmp_path):
+    # Rows of 1, 2 and 4 columns. Column 0 makes six co-occurrences, column 1 three, and the others one each.
+    vectors = [(size, 9, [(column, 1.0) for column in range(size)]) for size in (0, 1, 2, 4)]
+    spark.createDataFrame(vectors, SCHEMAS["matrix_rows"]).write.parquet(f"{tmp_path}/matrix")
+    command = f"row-similarity --matrix {tmp_path}/matrix --output {tmp_path}/out --work-dir {tmp_path}/work"
+    for measure, threshold, expected in [("cooccurrence", 2, [4, 8, 3, 1]), ("tanimoto", 0.5, [4, 10, 1, 2])]:
+        options = f"--measure {measure} --threshold {threshold} --exclude-self --overwrite --last-phase pairwise"
+        counters = job(f"{command} {options}")["counters"]
+        assert [counters[name] for name in ("rows", "cooccurrences", "pruned", "pairs")] == expected
+
+
+def test_indexes_are_exported_under_the_smallest_of_their_ids(spark, tmp_path):
+    # The ids 1 and 2**32 share the index 1, and -7 has the index 6.
+    held = spark.createDataFrame([(1, 1), (1, 2**32), (1, -7), (2, 2**32)], "user_id bigint, item_id bigint")
+    write_indexed_model(held, str(tmp_path), Comparison("tanimoto"))
+    assert rows(export_indexed_model(spark, str(tmp_path), f"{tmp_path}/pairs")) == [(-7, 1, 6, 1, 0.5)]
+    assert read_text(tmp_path / "pairs") == ["-7\t1\t0.5"]
+
+
+def test_an_index_in_segments_answers_lookups(spark, tmp_path):
+    cells = spark.createDataFrame([(3, 7, 2.0), (1, 7, 3.0), (1, 8, 4.0), (2, 7, -1.0)], ["row_id", "col_id", "weight"])
+    index = write_inverted_index(cells, f"{tmp_path}/index", segment_size=2)
+    assert rows(index) == [(7, 0, 3, [1, 2], [0.6, -1.0]), (7, 1, 3, [3], [1.0]), (8, 0, 1, [1], [0.8])]
+    lookups = spark.createDataFrame([(50, 7, 4.0), (50, 99, 3.0), (51, 99, 1.0)], cells.columns)
+    assert rows(search_index(index, lookups)) == [(50, 1, 2, 0.48), (50, 3, 1, 0.8)]
+    with pytest.raises(ValueError, match="segment_size"):
+        write_inverted_index(cells, f"{tmp_path}/index", segment_size=0)
+
+
+def test_feeds_are_reconciled_whatever_ends_their_lines(spark, tmp_path):
+    (tmp_path / "preferences").write_bytes(b"1,07\r1,7,0\r\n2,8\n2,8,x\r")
+    (tmp_path / "baskets").write_bytes(b"7 7 07\r\n7\r")
+    report = reconcile_feeds(spark, *(f"{tmp_path}/{name}" for name in ("preferences", "baskets", "rejected")))
+    assert rows(report) == [("07", 0, 0, 1, 1), ("7", 2, 1, 3, 2), ("8", 1, 1, 0, 0)]
+    assert rows(spark.read.parquet(f"{tmp_path}/rejected")) == [("2,8,x", "bad_value")]
