@@ -4,9 +4,10 @@ Documents are cut into pieces that fit a sequence. Which lengths share a sequenc
 all lengths, which has at most ``capacity`` rows however large the corpus is. Pieces then take the planned places
 by their rank among those of equal length.
 
-    sequences = assemble_sequences(place_pieces(cut_pieces(docs, ids, 1024, end_id=0), 1024), 1024, pad_id=0)
+    pieces = cut_pieces(docs, tokenize("text", vocabulary), 1024, end_id=0)
+    sequences = assemble_sequences(place_pieces(pieces, 1024), 1024, pad_id=0)
 
-An empty table gives no pieces and no sequences.
+Ids are little-endian unsigned 32-bit integers in a binary column throughout. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.limits import require_positive
 from shelfmate.llm.columns import ColumnOrName, boxed, unboxed
+from shelfmate.llm.tokens import ID_BYTES
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import store
 
@@ -32,16 +34,17 @@ def cut_pieces(docs: DataFrame, ids: ColumnOrName, capacity: int, end_id: int, i
     document, also if its id is null or repeated. Other columns are ignored.
     """
     require_positive(capacity=capacity)
-    closed = F.concat(F.coalesce(ids, F.array()), F.array(F.lit(end_id)))
+    closed = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     return (
         docs.select(F.col(id_column).alias("id"), closed.alias("ids"))
-        .selectExpr("*", f"explode(sequence(0L, size(ids) - 1L, {capacity}L)) AS start")
+        .selectExpr("*", f"length(ids) DIV {ID_BYTES} AS doc_tokens")
+        .selectExpr("*", f"explode(sequence(0L, doc_tokens - 1, {capacity}L)) AS start")
         .selectExpr(
             f"id AS `{id_column}`",
             "start",
-            f"least({capacity}, size(ids) - start) AS length",
-            f"slice(ids, int(start) + 1, {capacity}) AS ids",
-            "bigint(size(ids)) AS doc_tokens",
+            f"least({capacity}, doc_tokens - start) AS length",
+            f"substring(ids, {ID_BYTES} * int(start) + 1, {ID_BYTES * capacity}) AS ids",
+            "doc_tokens",
         )
     )
 
@@ -85,10 +88,11 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int, id_column:
     sequences = placed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").cast("int").alias("n_tokens")
     )
-    padding = F.array_repeat(F.lit(pad_id), capacity - F.col("n_tokens"))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little") * capacity)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return sequences.select(
         "sequence_id",
-        F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+        F.substring(F.concat(joined, padding), 1, ID_BYTES * capacity).alias("input_ids"),
         "n_tokens",
         F.transform("pieces", lambda entry: entry.dropFields("ids")).alias("pieces"),
     )

@@ -13,7 +13,7 @@ from shelfmate.llm.near_dedup import near_duplicates
 from shelfmate.llm.packing import cut_pieces, place_pieces
 from shelfmate.llm.quality import QualityModel
 from shelfmate.llm.samples import is_held_out
-from shelfmate.llm.tokens import id_bytes, token_ids, tokenizer_path
+from shelfmate.llm.tokens import id_bytes, tokenize, tokenizer_path
 from shelfmate.llm.toxicity import ToxicityModel
 from shelfmate.llm.url_filter import judge_urls
 from shelfmate.sources.tables import load_table
@@ -126,8 +126,8 @@ def near_copy_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(docs: DataFrame) -> DataFrame:
     """Documents as pieces of token ids that fit a training sequence, each with the checksum of its ids."""
-    pieces = cut_pieces(docs, token_ids("text", tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pieces.select("doc_id", "start", "length", F.crc32(id_bytes("ids")).alias("ids_crc32"), "doc_tokens", "ids")
+    pieces = cut_pieces(docs, tokenize("text", tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packing_layout(spark: SparkSession, sf_dir: str) -> DataFrame:

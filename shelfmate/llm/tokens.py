@@ -20,14 +20,16 @@ from shelfmate.llm.kernels.arrays import offsets_of
 from shelfmate.llm.kernels.texts import as_strings, slices
 from shelfmate.llm.kernels.word_cache import encode_by_word, encode_in_runs
 
+ID_BYTES = 4
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(text: ColumnOrName, tokenizer_file: str | Path) -> Column:
-    """The ids of a whole text, with no special tokens added. Null and empty texts have none."""
+def tokenize(text: ColumnOrName, tokenizer_file: str | Path) -> Column:
+    """The :func:`id_bytes` of a whole text, with no special tokens added. Null and empty texts have none."""
     definition = Path(tokenizer_file).read_text("utf-8")
     token_bytes = _token_bytes(json.loads(definition))
 
@@ -43,10 +45,12 @@ def token_ids(text: ColumnOrName, tokenizer_file: str | Path) -> Column:
                 yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
         if token_bytes is None:
-            return (pa.array(ids_of(as_strings(texts)), pa.list_(pa.int32())) for texts in slices(batches))
-        return encode_by_word(batches, partial(encode_in_runs, encode_texts=ids_of, token_bytes=token_bytes))
+            lists = (pa.array(ids_of(as_strings(texts)), pa.list_(pa.int32())) for texts in slices(batches))
+        else:
+            lists = encode_by_word(batches, partial(encode_in_runs, encode_texts=ids_of, token_bytes=token_bytes))
+        return map(_as_bytes, lists)
 
-    return stream_texts(encode, text, "array<int>")
+    return stream_texts(encode, text, "binary")
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -63,10 +67,10 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 def id_bytes(ids: ColumnOrName) -> Column:
     """Ids as little-endian unsigned 32-bit integers, the form in which trainers map them from disk."""
+    return F.arrow_udf(_as_bytes, "binary")(ids)
 
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets = 4 * offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
-    return F.arrow_udf(pack, "binary")(ids)
+def _as_bytes(lists: pa.Array) -> pa.Array:
+    offsets = ID_BYTES * offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.flatten().to_numpy().astype("<u4"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())

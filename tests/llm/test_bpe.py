@@ -2,6 +2,7 @@ import base64
 import random
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shelfmate.llm.bpe import BytePairCodec
 from shelfmate.llm.kernels.bpe import SPLIT_PATTERN, Encoder
-from shelfmate.llm.tokens import id_bytes, token_ids, tokenizer_path
+from shelfmate.llm.tokens import id_bytes, tokenize, tokenizer_path
 from tests.llm.corpus import DOCUMENTS
 
 FRAGMENTS = [*"aaeehtsn  \n\t'.-=0é漢😀\u00a0\u2003\u3000\x85\x1c\x00", "'s", "'ll", " the", "ing", "\r\n", "<|endoftext|>"]
@@ -60,5 +61,5 @@ def test_a_vocabulary_must_cover_all_bytes():
 def test_token_ids_are_those_of_the_whole_text(spark, name):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
     docs = spark.createDataFrame(list(enumerate([None, *awkward_texts(2000)])), DOCUMENTS)
-    for text, ids in docs.select("text", token_ids("text", tokenizer_path(name))).collect():
-        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids
+    for text, ids in docs.select("text", tokenize("text", tokenizer_path(name))).collect():
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -1,4 +1,5 @@
 import random
+import struct
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 from shelfmate.llm.packing import assemble_sequences, closest_fill, cut_pieces, place_pieces, plan_sequences
 from tests.llm.corpus import listed, ordered
 
-ENCODED = "doc_id bigint, ids array<int>"
+ENCODED = "doc_id bigint, ids binary"
+
+
+def packed(*ids):
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def test_a_fill_is_as_close_as_any_multiset_gets():
@@ -30,26 +35,28 @@ def test_the_plan_leaves_no_slack_where_taking_the_longest_fit_would():
 def test_sequences_hold_every_id_once(shuffling_spark):
     chance = random.Random(1)
     lengths = [5000, *[6] * 150, *(chance.randrange(90) for _ in range(300))]
-    docs = {key: [chance.randint(1, 99) for _ in range(length)] for key, length in enumerate(lengths)}
+    docs = {key: packed(*chance.choices(range(1, 70_000), k=length)) for key, length in enumerate(lengths)}
     pieces = cut_pieces(shuffling_spark.createDataFrame(list(docs.items()), ENCODED), "ids", 32, end_id=0)
-    sequences, parts = assemble_sequences(place_pieces(pieces, 32), 32, pad_id=-1).collect(), defaultdict(list)
+    sequences, parts = assemble_sequences(place_pieces(pieces, 32), 32, pad_id=9).collect(), defaultdict(list)
     for sequence in sequences:
-        assert sequence.input_ids[sequence.n_tokens :] == [-1] * (32 - sequence.n_tokens)
-        assert len(sequence.input_ids) == 32
+        assert sequence.input_ids[4 * sequence.n_tokens :] == packed(9) * (32 - sequence.n_tokens)
+        assert len(sequence.input_ids) == 4 * 32
         for piece in sequence.pieces:
-            parts[piece.doc_id].append((piece.start, sequence.input_ids[piece.offset : piece.offset + piece.length]))
-    joined = {key: [token for _, ids in sorted(found) for token in ids] for key, found in parts.items()}
-    assert joined == {key: [*ids, 0] for key, ids in docs.items()}
+            parts[piece.doc_id].append((piece.start, sequence.input_ids[4 * piece.offset :][: 4 * piece.length]))
+    joined = {key: b"".join(ids for _, ids in sorted(found)) for key, found in parts.items()}
+    assert joined == {key: ids + packed(0) for key, ids in docs.items()}
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
     assert 32 * len(sequences) < 1.01 * (sum(lengths) + len(lengths))
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None), (2, []), (None, [7]), (None, [7]), (3, [1, 2, 3, 4])], ENCODED)
+    docs = spark.createDataFrame([(1, None), (2, b""), *[(None, packed(7))] * 2, (3, packed(1, 2, 3, 4))], ENCODED)
     pieces = cut_pieces(docs.withColumn("start", F.lit("mine")), "ids", 4, end_id=0)
     placed = place_pieces(pieces.withColumns({name: F.lit(name) for name in ("rank", "part", "offset")}), 4)
     expected = [(1, 0, [0]), (2, 0, [0]), (None, 0, [7, 0]), (None, 0, [7, 0]), (3, 0, [1, 2, 3, 4]), (3, 4, [0])]
-    assert listed(placed, "doc_id", "start", "ids", "rank") == ordered((*piece, "rank") for piece in expected)
+    assert listed(placed, "doc_id", "start", "ids", "rank") == ordered(
+        (doc_id, start, packed(*ids), "rank") for doc_id, start, ids in expected
+    )
     assert listed(placed, "sequence_id", "offset") == [(0, 0), (1, 0), (1, 2), (2, 0), (2, 1), (2, 2)]
     assert place_pieces(pieces.limit(0), 4).count() == 0
     with pytest.raises(ValueError, match="from 1 to 3"):
