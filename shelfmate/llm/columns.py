@@ -6,10 +6,12 @@ from collections.abc import Callable
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.llm.kernels.texts import slices
+from shelfmate.llm.kernels.texts import SLICE_BYTES, slices
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ColumnOrName = Column | str
 TextStream = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
@@ -20,7 +22,13 @@ def or_empty(text: ColumnOrName) -> Column:
 
 
 def stream_texts(function: TextStream, text: ColumnOrName, result_type: str) -> Column:
-    """Pass a task's batches of texts through ``function``. Null is empty, and invalid UTF-8 becomes U+FFFD."""
+    """Pass a task's batches of texts through ``function``. Null is empty, and invalid UTF-8 becomes U+FFFD.
+
+    A batch is held several times over on its way to Python. So unless the session sets a size, it gets a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * SLICE_BYTES)
 
     def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return function(batches)

@@ -20,7 +20,7 @@ def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.
     """The same texts in runs of about ``size`` bytes. A longer text stays whole."""
     for texts in filter(len, batches):
         ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
-        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        cuts = np.flatnonzero(np.diff((ends - 1) * round(ends[-1] / size) // ends[-1])) + 1
         for start, stop in pairwise([0, *cuts, len(texts)]):
             yield texts[start:stop]
 

@@ -6,7 +6,6 @@ and each distinct part, a word with the white space in front of it, is tokenised
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
@@ -18,8 +17,7 @@ from shelfmate.llm.kernels.texts import SLICE_BYTES, as_strings, slices
 
 EncodeWords = Callable[[list[str]], Iterable[list[int]]]
 
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+_CACHE_BYTES = 16 << 20
 
 # The bytes in which a white-space character can end. U+3000 is the last such character.
 _ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
@@ -27,21 +25,18 @@ _ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(
 
 def encode_by_word(batches: Iterator[pa.Array], encode_words: EncodeWords) -> Iterator[pa.Array]:
     """The token ids of every text."""
-    cache: dict[str, bytes] = {}
-    cached_bytes = 0
+    known_words, known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
     for texts in slices(batches, 2 * SLICE_BYTES):
-        if cached_bytes > _CACHE_BYTES:
-            cache, cached_bytes = {}, 0
+        # Common words turn up first, so it is the later half that goes.
+        while known_words.nbytes + known_ids.nbytes > _CACHE_BYTES:
+            known_words, known_ids = known_words[: len(known_ids) // 2], known_ids[: len(known_ids) // 2]
         words, first_words = _cut_words(texts)
-        distinct = as_strings(words.dictionary)
-        missing = [word for word in distinct if word not in cache]
-        packed = [array("i", ids).tobytes() for ids in encode_words(missing)]
-        cache.update(zip(missing, packed))
-        cached_bytes += _ENTRY_BYTES * len(missing) + sum(map(len, missing + packed))
-
-        known = [cache[word] for word in distinct]
-        sizes = np.fromiter(map(len, known), np.int64) // 4
-        ids = pa.ListArray.from_arrays(offsets_of(sizes), np.frombuffer(b"".join(known), np.int32)).take(words.indices)
+        numbered = pa.concat_arrays([known_words, words]).dictionary_encode()
+        new_words, numbers = numbered.dictionary[len(known_words) :], numbered.indices[len(known_words) :]
+        new_ids = (encode_words(as_strings(some)) for some in slices([new_words]))
+        known_words = numbered.dictionary
+        known_ids = pa.concat_arrays([known_ids, *(pa.array(ids, known_ids.type) for ids in new_ids)])
+        ids = known_ids.take(numbers)
         yield pa.ListArray.from_arrays(ids.offsets.to_numpy()[first_words], ids.values)
 
 
@@ -55,7 +50,7 @@ def encode_in_runs(words: list[str], encode_texts: EncodeWords, token_bytes: np.
     return (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
 
 
-def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words in order, and where each text begins among them."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
@@ -66,4 +61,4 @@ def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+    return words, np.searchsorted(cuts, bounds)
