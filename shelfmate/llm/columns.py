@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.llm.kernels.texts import SLICE_BYTES, slices
+from shelfmate.llm.kernels.texts import BATCH_BYTES, slices
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ColumnOrName = Column | str
 TextStream = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
@@ -27,11 +27,13 @@ def stream_texts(function: TextStream, text: ColumnOrName, result_type: str) ->
     A batch is held several times over on its way to Python. So unless the session sets a size, it gets a small one.
     """
     settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(batches)
+        for results in function(batches):
+            yield results
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(per_task, result_type)(F.make_valid_utf8(or_empty(text)))
 

@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+# The text that Spark sends at once, and the part of it that is worked on at once.
+BATCH_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # What a text counts for besides its bytes, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 512

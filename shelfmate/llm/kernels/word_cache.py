@@ -11,9 +11,10 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfmate.llm.kernels.arrays import offsets_of
-from shelfmate.llm.kernels.texts import SLICE_BYTES, as_strings, slices
+from shelfmate.llm.kernels.texts import BATCH_BYTES, as_strings, slices
 
 EncodeWords = Callable[[list[str]], Iterable[list[int]]]
 
@@ -26,17 +27,21 @@ _ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(
 def encode_by_word(batches: Iterator[pa.Array], encode_words: EncodeWords) -> Iterator[pa.Array]:
     """The token ids of every text."""
     known_words, known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-    for texts in slices(batches, 2 * SLICE_BYTES):
+    for texts in slices(batches, BATCH_BYTES):
         # Common words turn up first, so it is the later half that goes.
         while known_words.nbytes + known_ids.nbytes > _CACHE_BYTES:
             known_words, known_ids = known_words[: len(known_ids) // 2], known_ids[: len(known_ids) // 2]
         words, first_words = _cut_words(texts)
-        numbered = pa.concat_arrays([known_words, words]).dictionary_encode()
-        new_words, numbers = numbered.dictionary[len(known_words) :], numbered.indices[len(known_words) :]
-        new_ids = (encode_words(as_strings(some)) for some in slices([new_words]))
-        known_words = numbered.dictionary
-        known_ids = pa.concat_arrays([known_ids, *(pa.array(ids, known_ids.type) for ids in new_ids)])
-        ids = known_ids.take(numbers)
+        # Looking the cache up in the slice, and not the other way, needs only a small hash table.
+        met = pc.index_in(known_words, words.dictionary)
+        places = np.full(len(words.dictionary), -1, np.int32)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new_words = words.dictionary.filter(places < 0)
+        places[places < 0] = len(known_words) + np.arange(len(new_words))
+
+        new_ids = (pa.array(encode_words(as_strings(some)), known_ids.type) for some in slices([new_words]))
+        known_words, known_ids = pa.concat_arrays([known_words, new_words]), pa.concat_arrays([known_ids, *new_ids])
+        ids = known_ids.take(places[words.indices])
         yield pa.ListArray.from_arrays(ids.offsets.to_numpy()[first_words], ids.values)
 
 
@@ -50,7 +55,7 @@ def encode_in_runs(words: list[str], encode_texts: EncodeWords, token_bytes: np.
     return (ids[start:stop] for start, stop in pairwise(cuts.tolist()))
 
 
-def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words in order, and where each text begins among them."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
@@ -61,4 +66,4 @@ def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words, np.searchsorted(cuts, bounds)
+    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
