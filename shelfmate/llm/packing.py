@@ -55,9 +55,10 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0 without gaps. Equally long pieces take their places in
     the order of the input.
     """
-    # The parts of the input split a length that most pieces have into bounded groups.
-    order = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    numbered = store(boxed(pieces, length=F.col("length"), **order), as_parquet=True)
+    # The parts of the input split every length into bounded groups. Full pieces hold most ids, and are split further.
+    serial = F.monotonically_increasing_id()
+    part = 16 * F.spark_partition_id() + F.when(F.col("length") == capacity, serial % 16).otherwise(0)
+    numbered = store(boxed(pieces, length=F.col("length"), part=part, serial=serial), as_parquet=True)
     counts = store(numbered.frame.groupBy("length", "part").count()).frame
     histogram = dict(counts.groupBy("length").sum("count").limit(capacity + 1).collect())
     if not all(length in range(1, capacity + 1) for length in histogram):
