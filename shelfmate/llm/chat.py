@@ -148,7 +148,7 @@ def _segments(entries: DataFrame, budget: WindowBudget) -> DataFrame:
 
 
 def _choose_windows(segments: DataFrame, budget: WindowBudget) -> DataFrame:
-    """(conversation, first_turn, n_context, entries) for every window. ``before[i]`` counts the tokens before turn i."""
+    """(conversation, first_turn, n_context, entries) for every window. ``before[i]`` sums the turns before i."""
     room = f"{budget.max_tokens} - before[pinned]"
     history = f"""array_min(filter(
         sequence(least(i, greatest(pinned, i - {budget.history_turns})), i),

@@ -14,7 +14,8 @@ from shelfmate.llm.kernels.bpe import SPLIT_PATTERN, Encoder
 from shelfmate.llm.tokens import id_bytes, tokenize, tokenizer_path
 from tests.llm.corpus import DOCUMENTS
 
-FRAGMENTS = [*"aaeehtsn  \n\t'.-=0é漢😀\u00a0\u2003\u3000\x85\x1c\x00", "'s", "'ll", " the", "ing", "\r\n", "<|endoftext|>"]
+FRAGMENTS = [*"aaeehtsn  \n\t'.-=0é漢😀\u00a0\u2003\u3000\x85\x1c\x00", "'s", "'ll", " the", "ing", "\r\n"]
+FRAGMENTS += ["<|endoftext|>"]
 
 
 def awkward_texts(count):
@@ -39,7 +40,8 @@ def test_backtracking_gives_what_merging_gives(name):
 
 
 def test_texts_survive_encoding_and_decoding(spark):
-    codec, (_, merging) = BytePairCodec.from_file(tokenizer_path(name := "byte_bpe_50k.tiktoken")), merging_encoder(name)
+    codec = BytePairCodec.from_file(tokenizer_path("byte_bpe_50k.tiktoken"))
+    _, merging = merging_encoder("byte_bpe_50k.tiktoken")
     texts = [None, "", "twice", "twice", "word after word " * 300_000, *awkward_texts(50)]
     docs = spark.createDataFrame([(None, text) for text in texts], DOCUMENTS).withColumn("ids", codec.encode("text"))
     result = docs.select("text", id_bytes("ids"), codec.decode("ids"))

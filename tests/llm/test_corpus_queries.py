@@ -72,7 +72,8 @@ def planted(tmp_path_factory):
 def test_held_out_documents_are_scored_but_not_learned_from(spark, planted):
     truth = {doc_id: (quality, toxic) for doc_id, _, quality, toxic in labelled_corpus(500)}
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
-    assert {row.doc_id for row in queries.training_labels(spark, planted[0], "toxic").collect()} == set(truth) - held_out
+    learned_from = queries.training_labels(spark, planted[0], "toxic").collect()
+    assert {row.doc_id for row in learned_from} == set(truth) - held_out
     predictions = [queries.quality_predictions, queries.toxicity_predictions]
     for label, rows in enumerate(in_parallel(lambda query: query(spark, planted[0]).collect(), predictions)):
         found = {row.doc_id: row.predicted for row in rows if row.held_out and row.doc_id in truth}
@@ -83,7 +84,7 @@ def test_the_pipeline_packs_exactly_the_clean_texts(spark, planted):
     folder, expected = planted
     tokenizer, ids = Tokenizer.from_file(str(tokenizer_path("byte_bpe_50k.json"))), {}
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
-        ids.setdefault(piece.doc_id, []).extend(piece.ids)
+        ids.setdefault(piece.doc_id, []).extend(struct.unpack(f"<{piece.length}I", piece.ids))
     assert {doc_id: tokenizer.decode(found[:-1]) for doc_id, found in ids.items()} == expected
 
 

@@ -8,7 +8,8 @@ from shelfmate.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.corpus import DOCUMENTS, listed, ordered
 
 LONG = "long " * 400_000
-ROWS = [(1, "a"), (5, "a"), (5, "a"), (None, "a"), (2, "A"), (3, None), (4, ""), (6, LONG), (7, LONG + "."), (None, "é")]
+ROWS = [(1, "a"), (5, "a"), (5, "a"), (None, "a"), (2, "A"), (3, None), (4, "")]
+ROWS += [(6, LONG), (7, LONG + "."), (None, "é")]
 
 
 @pytest.mark.parametrize("filter_bytes", [8, 1 << 20])

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def test_odd_rows(spark):
     rows = [(3, None), (2, ""), (4, " \n"), (5, "Two words"), (5, "Two words"), (None, "two  WORDS"), (5, "words two")]
     rows += [(None, "alone"), (7, " ".join(long)), (6, " ".join(long[5000:])), (8, " ".join(long[:50_000]))]
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({name: F.lit(name) for name in ("key", "row", "kept")})
-    cases = [(operator, table) for operator in (near_duplicates, drop_near_duplicates) for table in (docs, docs.limit(0))]
+    cases = product([near_duplicates, drop_near_duplicates], [docs, docs.limit(0)])
     verdicts, no_verdicts, kept, none_kept = in_parallel(lambda case: case[0](case[1]), cases)
 
     expected = [(3, 2, 3, False), (2, 2, 3, True), (4, 2, 3, False), (5, 5, 3, True), (5, 5, 3, True)]
