@@ -50,7 +50,7 @@ def test_an_owner_with_a_third_of_the_matches_is_spread_over_tasks(session_name,
     session = request.getfixturevalue(session_name)
     left = session.range(3000).selectExpr("id % 1000 AS key", "if(id % 3 = 0, -1, id) AS owner")
     right = session.range(30_000).selectExpr("id % 1000 AS key", "id AS value")
-    made = join_and_reduce(left, right, "key", "owner", lambda found: found.select(F.spark_partition_id().alias("task")))
+    made = join_and_reduce(left, right, "key", "owner", lambda found: found.withColumn("task", F.spark_partition_id()))
     per_task = [count for _, count in rows(made.groupBy("task").count())]
     assert sum(per_task) == 90_000 and max(per_task) < 8000
 
@@ -111,7 +111,8 @@ def test_partners_in_giant_baskets_are_counted_by_class(pruning_spark, matches_o
     found = pairs.support_sweep(pruning_spark.createDataFrame(entries, ["basket_id", "item", "units"]), (1, 3, 5))
     lists = {level: Counter(a for (a, _), support in supports.items() if support >= level) for level in (1, 3, 5)}
     assert rows(found.drop("frequent_items")) == [
-        (level, sizes.total(), len(sizes), sum(min(size, 50) for size in sizes.values())) for level, sizes in lists.items()
+        (level, sizes.total(), len(sizes), sum(min(size, 50) for size in sizes.values()))
+        for level, sizes in lists.items()
     ]
     assert sum(made) < len(supports) / 20
 
@@ -140,7 +141,8 @@ def test_a_dense_branch_is_handed_back_in_parts_for_other_tasks(splitting_spark)
     assert found == sorted((subset, 11 - len(subset), len(subset) == 10) for subset in subsets)
 
     items, number = pa.list_(pa.string()), pa.int64()
-    branch, entry = {"core": items, "implied": items, "floor": number}, {"earlier": items, "later": items, "copies": number}
+    branch = {"core": items, "implied": items, "floor": number}
+    entry = {"earlier": items, "later": items, "copies": number}
     entries = [{"earlier": [], "later": later, "copies": 1} for later in baskets]
     given = pa.record_batch([[[]], [[]], [1], [entries]], pa.schema({**branch, "baskets": pa.list_(pa.struct(entry))}))
     schema = pa.schema({**branch, **entry, "support": number, "extendable": pa.bool_()})
