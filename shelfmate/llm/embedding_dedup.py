@@ -28,6 +28,7 @@ from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import Stored, store
 
 _IS_USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+_CLOSE = "tile bigint, side int, table int, node bigint"
 _LINKS = "node bigint, other bigint, links bigint"
 
 
@@ -88,12 +89,14 @@ def _links(nodes: Stored, search: CosineSearch) -> DataFrame:
     coded = nodes.frame.withColumn("code", encode("vector"))
     coded = store(coded.selectExpr("node", "vector", "copies", "code.keys", "coalesce(code.core, -1) AS core"))
 
+    bucket = "xxhash64(size(vector), table, key) AS group"
     entries = coded.frame.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
-        "xxhash64(size(vector), table, key) AS group", "node", "table", "nullif(core, -1) AS label", "1 AS load"
+        bucket, "node", "table", "keys", "core", "nullif(core, -1) AS label", "1 AS load"
     )
-    tiles = deal_tiles(entries, search.block_vectors).select("tile", "side", "table", "node")
-    with_codes = lookup(tiles, coded.project("node", "keys", "core"), "node", even_keys=True)
-    close = by_tile(with_codes, "node").mapInArrow(partial(screen_tiles, radius=quantiser.radius), tiles.schema)
+    # Unfolding the codes again costs less than storing a copy for every table.
+    unfolded = Stored(entries, coded.rows * quantiser.tables, coded.nbytes * quantiser.tables)
+    tiles = deal_tiles(unfolded, search.block_vectors).drop("group", "label", "load")
+    close = by_tile(tiles, "node").mapInArrow(partial(screen_tiles, radius=quantiser.radius), _CLOSE)
     rerank = partial(rerank_tiles, radius=quantiser.radius, threshold=search.threshold)
     compared = by_tile(lookup(close, coded, "node", even_keys=True), "node").mapInArrow(rerank, _LINKS)
 

@@ -35,6 +35,10 @@ class Quantiser:
     radius: int
     centres: np.ndarray
 
+    @property
+    def tables(self) -> int:
+        return self.projection.shape[1] // self.key_bits
+
     def encode(self, vectors: pa.Array) -> pa.Array:
         """(keys, core) for every vector.
 
