@@ -1,11 +1,12 @@
 """Tokenising texts through their distinct words.
 
-A byte-level tokenizer never joins a space to visible text before it. So a text can be cut before every such space,
-and each distinct part, a word with the white space in front of it, is tokenised once.
+A byte-level tokenizer never joins a space to visible text before it, nor a full stop or comma to a letter. So a text
+can be cut at all such places, and each distinct part, mostly a word with the space in front of it, is tokenised once.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
@@ -23,6 +24,11 @@ _CACHE_BYTES = 16 << 20
 # The bytes in which a white-space character can end. U+3000 is the last such character.
 _ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
+# Whether a text can be cut between two bytes.
+_CAN_CUT = np.zeros((256, 256), bool)
+_CAN_CUT[~_ENDS_SPACE, ord(" ")] = True
+_CAN_CUT[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+
 
 def encode_by_word(batches: Iterator[pa.Array], encode_words: EncodeWords) -> Iterator[pa.Array]:
     """The token ids of every text."""
@@ -62,7 +68,8 @@ def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & ~_ENDS_SPACE[data[:-1]]
+    marks = np.flatnonzero(data[1:] <= max(b" .,")) + 1
+    is_cut[marks] = _CAN_CUT[data[marks - 1], data[marks]]
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut) + bounds[0]
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)

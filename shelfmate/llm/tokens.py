@@ -57,7 +57,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     """The length of every token, if this is a plain byte-level tokenizer, which treats each word on its own."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    spans_words = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+    spans_words = any(token["lstrip"] or token["rstrip"] or set(" .,") & set(token["content"]) for token in added)
     if not is_plain or spans_words or definition["normalizer"]:
         return None
     lengths = {number: len(spelling) for spelling, number in definition["model"]["vocab"].items()}

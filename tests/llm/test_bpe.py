@@ -15,7 +15,7 @@ from shelfmate.llm.tokens import id_bytes, tokenize, tokenizer_path
 from tests.llm.corpus import DOCUMENTS
 
 FRAGMENTS = [*"aaeehtsn  \n\t'.-=0é漢😀\u00a0\u2003\u3000\x85\x1c\x00", "'s", "'ll", " the", "ing", "\r\n"]
-FRAGMENTS += ["<|endoftext|>"]
+FRAGMENTS += [",", "<|endoftext|>"]
 
 
 def awkward_texts(count):
