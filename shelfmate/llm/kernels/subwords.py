@@ -18,6 +18,9 @@ NO_FEATURE = 1 << FEATURE_BITS
 _GRAM_SIZES = (3, 5, 7)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”…"
 
+# The most words that one text counts for as evidence, so that a single long text cannot decide.
+_TEXT_WORTH = 400
+
 
 def word_features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features of all words end to end, and where those of each word start.
@@ -42,27 +45,35 @@ def word_features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features.ravel(), starts * len(_GRAM_SIZES)
 
 
-def document_frequencies(texts: pa.Array) -> np.ndarray:
-    """For every feature, the number of texts that have it."""
-    counts = np.zeros(NO_FEATURE + 1, np.int32)
+def feature_counts(texts: pa.Array) -> tuple[np.ndarray, float]:
+    """For every feature the number of words that have it, and the number of all words.
+
+    A word counts once per text, however often it is repeated there, and those of a long text count for less.
+    """
+    counts, total = np.zeros(NO_FEATURE + 1, np.float32), 0
     for words in map(split_words, slices([texts])):
         features, starts = word_features(words.spellings)
         for codes in map(np.unique, np.split(words.codes, offsets_of(words.counts)[1:-1])):
-            counts[features[ranges(starts[codes], starts[codes + 1] - starts[codes])]] += 1
-    return counts[:NO_FEATURE]
+            worth = min(len(codes), _TEXT_WORTH)
+            found = features[ranges(starts[codes], starts[codes + 1] - starts[codes])]
+            np.add.at(counts, found, np.float32(worth / len(codes)))
+            total += worth
+    return counts[:NO_FEATURE], total
 
 
 def choose_vocabulary(texts: pa.Array, labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that get an embedding, each with the evidence that it marks label 1.
 
     Most are those with the best evidence; an eighth are the commonest, which give the network their context.
+    Evidence is counted in words, so a stem that a few toxic texts use in many forms already stands out.
     """
-    counts = np.array([document_frequencies(texts.filter(labels == label)) for label in (0, 1)])
-    features = np.flatnonzero(counts.sum(axis=0) > 1)
-    counts, totals = counts[:, features], np.bincount(labels)[:, None]
-    # The odds ratio of the classes, each moved towards the other by the uncertainty of its count.
-    clean, toxic = (np.sqrt(counts[0] + 0.5) + 0.5) ** 2, np.maximum(np.sqrt(counts[1]) - 1.2, 1e-3) ** 2
-    evidence = np.log(toxic / totals[1]) - np.log(clean / totals[0])
-    commonest, telling = np.argsort(-counts.sum(axis=0))[: size // 8], np.argsort(-evidence)[: size - size // 8]
+    (clean, clean_words), (toxic, toxic_words) = (feature_counts(texts.filter(labels == label)) for label in (0, 1))
+    features = np.flatnonzero(clean + toxic > 1)
+    clean, toxic = clean[features], toxic[features]
+    # The root of a count deviates by about a half. The toxic rate is lowered by three deviations, the clean one
+    # raised by one.
+    least_toxic, most_clean = np.maximum(np.sqrt(toxic) - 1.5, 1e-3) ** 2, (np.sqrt(clean + 0.5) + 0.5) ** 2
+    evidence = np.log(least_toxic / toxic_words) - np.log(most_clean / clean_words)
+    commonest, telling = np.argsort(-clean - toxic)[: size // 8], np.argsort(-evidence)[: size - size // 8]
     chosen = np.union1d(commonest, telling[evidence[telling] > 0])
     return features[chosen], np.maximum(evidence[chosen], 0)

@@ -1,4 +1,4 @@
-"""A toxicity classifier: a recurrent network reads every overlapping window of a text, and the worst one counts."""
+"""A toxicity classifier: a recurrent network reads every overlapping window of a text, and the worst ones count."""
 
 from __future__ import annotations
 

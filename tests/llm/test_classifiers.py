@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.kernels.recurrent import backward, forward, initial_weights
 from shelfmate.llm.kernels.statistics import STATISTICS, text_statistics
+from shelfmate.llm.kernels.toxicity import NetworkSettings, fit_network
 from shelfmate.llm.kernels.trees import Boosting, fit_forest
 from shelfmate.llm.quality import QualityModel
 from shelfmate.llm.samples import labelled_texts, within_bytes
 from shelfmate.llm.toxicity import ToxicityModel
-from tests.llm.corpus import DOCUMENTS, insulting, labelled_corpus, listed, prose
+from tests.llm.corpus import DOCUMENTS, insulting, labelled_corpus, listed, prose, words
 
 LABELLED = f"{DOCUMENTS}, quality int, toxic int"
 LABELS = "doc_id bigint, label int"
@@ -42,6 +43,19 @@ def test_a_toxic_passage_is_found_anywhere_in_a_very_long_text(spark, models):
     assert [score >= 0.5 for score in scores(spark, models["toxic"], texts)] == [False, True, True, True]
 
 
+def test_a_stem_is_learned_from_three_texts_and_found_in_unseen_forms():
+    chance = random.Random(3)
+
+    def text(insults):
+        # Made up: any word that starts with this stem stands in for an insult.
+        parts = [*words(chance, 150), *(f"zorgw{ending}" for ending in words(chance, insults))]
+        return " ".join(chance.sample(parts, len(parts)))
+
+    labels, unseen = np.array([1] * 3 + [0] * 60), np.array([1, 0] * 50)
+    network = fit_network(pa.array([text(8 * label) for label in labels]), labels, NetworkSettings())
+    assert np.mean((network.score(pa.array([text(8 * label) for label in unseen])) >= 0.5) == unseen) >= 0.98
+
+
 @pytest.mark.parametrize("name", ["quality", "toxic"])
 def test_every_text_gets_a_score_that_depends_on_it_alone(spark, models, name):
     texts = [None, "", "same", "same", " \n\t", "\x00😀", "x" * 3_000_000, "a b " * 100_000, "same"]
