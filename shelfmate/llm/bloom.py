@@ -1,51 +1,58 @@
 """Bloom filters over a 64-bit hash column, which let most rows skip a shuffle.
 
-Every task fills a filter of its own, and the filters are merged shard by shard. The merged filter is broadcast and
-never exceeds ``max_bytes``. Up to ``max_bytes / 2`` keys, one in two hundred others passes it by mistake; beyond
-that, more do. It never misses a key, so its size decides how much is shuffled and never a result.
+Every task fills a filter of its own, and the filters are merged shard by shard. The filter that notices repeats
+grows with the keys and stays spread over the cluster; only the keys asked for go into the one that is broadcast,
+which never exceeds ``max_bytes``. Up to ``max_bytes / 2`` such keys, one in two hundred others passes it by mistake;
+beyond that, more do. It never misses a key, so its size decides how much is shuffled and never a result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.llm.kernels.bloom import SHARD_SCHEMA, fill_shards, locate, merge_shards
+from shelfmate.llm.kernels.arrays import as_matrix
+from shelfmate.llm.kernels.bloom import MERGED_SCHEMA, PARTIAL_SCHEMA, Layout, fill_shards, merge_shards
 
 MAX_FILTER_BYTES = 64 << 20
 
-_KEYS_PER_WORD = 4
+_KEYS_PER_CELL = 4
 
 Probe = Callable[[Column], Column]
 
 
 def seen_filter(keys: DataFrame, count: int, max_bytes: int = MAX_FILTER_BYTES) -> Probe:
     """A test that is true for every one of the ``count`` values in the only column of ``keys``."""
-    return _build(keys, count, max_bytes, "seen")
+    return _build(keys, count, max_bytes, only_repeated=False)
 
 
 def repeat_filter(keys: DataFrame, count: int, max_bytes: int = MAX_FILTER_BYTES) -> Probe:
     """A test that is true for every value that occurs more than once in the only column of ``keys``."""
-    return _build(keys, count, max_bytes, "repeated")
-
-
-def _build(keys: DataFrame, count: int, max_bytes: int, level: str) -> Probe:
-    words = max(1, min(count // _KEYS_PER_WORD, max_bytes // 8))
-    partial_filters = keys.mapInArrow(partial(fill_shards, words=words), SHARD_SCHEMA)
-    merged = partial_filters.repartition("shard").mapInArrow(partial(merge_shards, words=words), SHARD_SCHEMA)
-    word, bits = (pc.list_flatten(column).to_numpy() for column in merged.select("word", level).toArrow().columns)
-    bitmap = np.zeros(words, np.int64)
-    bitmap[word] = bits
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+    return _build(keys, count, max_bytes, only_repeated=True)
+
+
+def _build(keys: DataFrame, count: int, max_bytes: int, only_repeated: bool) -> Probe:
+    cells = max(1, count // _KEYS_PER_CELL)
+    words = max(1, min(cells, max_bytes // 8))
+    layout = Layout(words, layers=math.ceil(cells / words) if only_repeated else 1)
+    merged = (
+        keys.mapInArrow(partial(fill_shards, layout=layout), PARTIAL_SCHEMA)
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(partial(merge_shards, layout=layout, only_repeated=only_repeated), MERGED_SCHEMA)
+    )
+    bitmap = np.zeros((layout.shards, layout.shard_words), np.int64)
+    for batch in filter(len, merged.toArrow().to_batches()):
+        bitmap[batch["shard"].to_numpy()] = as_matrix(batch["words"])
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap.ravel()[:words])
 
     def probe(candidates: pa.Array) -> pa.Array:
-        at, wanted = locate(candidates.to_numpy(), words)
-        return pa.array(shared.value[at] & wanted == wanted)
+        return pa.array(layout.contains(shared.value, candidates.to_numpy()))
 
     return F.arrow_udf(probe, "boolean")

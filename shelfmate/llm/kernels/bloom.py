@@ -1,63 +1,94 @@
-"""Bloom filters that also notice repeats. All bits of a key lie in one 64-bit word (Putze et al., 2007)."""
+"""Bloom filters that also notice repeats.
+
+A key sets one bit in each of the four 16-bit lanes of a single word (Putze et al., 2007).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
-from shelfmate.llm.kernels.arrays import mix
+from shelfmate.llm.kernels.arrays import as_lists, mix
 
-SHARD_SCHEMA = "shard bigint, word array<bigint>, seen array<bigint>, repeated array<bigint>"
+PARTIAL_SCHEMA = "shard bigint, cell array<bigint>, seen array<bigint>, repeated array<bigint>"
+MERGED_SCHEMA = "shard bigint, words array<bigint>"
 
-_BITS_SET = 5
+_LANES = 4
 _SHARD_WORDS = 1024
 
 
-def locate(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of every key, and its bits there."""
-    choice = mix(keys.view(np.uint64)).view(np.int64)
-    bits = np.bitwise_or.reduce([1 << ((choice >> 6 * number) & 63) for number in range(_BITS_SET)])
-    return keys % words, bits
+@dataclass(frozen=True)
+class Layout:
+    """A finished filter has ``words`` words. While it is built, each of them is spread over ``layers`` cells."""
 
+    words: int
+    layers: int
 
-class _Filters:
-    """The bits that were set at least once, and those that were set at least twice."""
+    @property
+    def shard_words(self) -> int:
+        return min(self.words, _SHARD_WORDS)
+
+    @property
+    def shard_cells(self) -> int:
+        return self.shard_words * self.layers
+
+    @property
+    def shards(self) -> int:
+        return -(-self.words // self.shard_words)
 
-    def __init__(self, words: int) -> None:
-        self.seen, self.repeated = np.zeros(words, np.int64), np.zeros(words, np.int64)
+    def locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of every key, and its bits there."""
+        lanes = np.uint16(1) << (mix(keys.view(np.uint64)).view(np.uint16) & 15)
+        return keys % (self.words * self.layers), lanes.view(np.int64)
 
-    def add(self, word: np.ndarray, seen: np.ndarray, repeated: np.ndarray) -> None:
-        np.bitwise_or.at(self.repeated, word, repeated)
-        while len(word):
-            distinct, first = np.unique(word, return_index=True)
-            self.repeated[distinct] |= self.seen[distinct] & seen[first]
+    def contains(self, bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        cell, bits = self.locate(keys)
+        return bitmap[cell // self.layers] & bits == bits
+
+
+class _Filters:
+    """One filter of the keys seen, and one of those that it seemed to hold already when they came."""
+
+    def __init__(self, cells: int) -> None:
+        self.seen, self.repeated = np.zeros(cells, np.int64), np.zeros(cells, np.int64)
+
+    def add(self, cell: np.ndarray, seen: np.ndarray, repeated: np.ndarray) -> None:
+        """Take in words of other filters. Two words can share a key only if they share a bit in every lane."""
+        np.bitwise_or.at(self.repeated, cell, repeated)
+        while len(cell):
+            distinct, first = np.unique(cell, return_index=True)
+            shared = self.seen[distinct] & seen[first]
+            self.repeated[distinct] |= shared * shared.view(np.uint16).reshape(-1, _LANES).all(axis=1)
             self.seen[distinct] |= seen[first]
-            word, seen = np.delete(word, first), np.delete(seen, first)
-
-    def shards(self) -> pa.RecordBatch:
-        word = np.flatnonzero(self.seen)
-        shard, starts = np.unique(word // _SHARD_WORDS, return_index=True)
-        columns = {"word": word, "seen": self.seen[word], "repeated": self.repeated[word]}
-        lists = {name: pa.ListArray.from_arrays([*starts, len(word)], values) for name, values in columns.items()}
-        return pa.record_batch({"shard": shard, **lists})
-
-
-def fill_shards(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The filters of one task's keys, cut into shards without their empty words."""
-    filters = _Filters(words)
-    for batch in batches:
-        keys, copies = np.unique(batch.column(0).to_numpy(), return_counts=True)
-        word, bits = locate(keys, words)
-        filters.add(word, bits, bits * (copies > 1))
-    yield filters.shards()
-
-
-def merge_shards(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Merge the shards of many tasks. A bit that two of them have seen is repeated."""
-    filters = _Filters(words)
-    for batch in batches:
-        for shard in zip(batch["word"], batch["seen"], batch["repeated"]):
-            filters.add(*(column.values.to_numpy() for column in shard))
-    yield filters.shards()
+            cell, seen = np.delete(cell, first), np.delete(seen, first)
+
+
+def fill_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The filters of one task's keys, cut into shards. Only the cells in use are held and sent."""
+    given = pa.chunked_array([batch.column(0) for batch in batches], pa.int64())
+    keys, copies = np.unique(given.to_numpy(), return_counts=True)
+    cell, bits = layout.locate(keys)
+    used, position = np.unique(cell, return_inverse=True)
+    filters = _Filters(len(used))
+    filters.add(position, bits, bits * (copies > 1))
+
+    shard, starts = np.unique(used // layout.shard_cells, return_index=True)
+    columns = {"cell": used % layout.shard_cells, "seen": filters.seen, "repeated": filters.repeated}
+    lists = {name: pa.ListArray.from_arrays([*starts, len(used)], values) for name, values in columns.items()}
+    yield pa.record_batch({"shard": shard, **lists})
+
+
+def merge_shards(batches: Iterator[pa.RecordBatch], layout: Layout, only_repeated: bool) -> Iterator[pa.RecordBatch]:
+    """From the tasks' filters, sorted by shard, the finished words of each shard. One shard is held at a time."""
+    parts = (part for batch in batches for part in zip(*batch.columns))
+    for shard, same_shard in groupby(parts, lambda part: part[0].as_py()):
+        filters = _Filters(layout.shard_cells)
+        for _, *columns in same_shard:
+            filters.add(*(column.values.to_numpy() for column in columns))
+        cells = filters.repeated if only_repeated else filters.seen
+        words = np.bitwise_or.reduce(cells.reshape(1, -1, layout.layers), axis=2)
+        yield pa.record_batch({"shard": [shard], "words": as_lists(words)})

@@ -42,3 +42,12 @@ def test_filters_miss_no_key_and_pass_few_others(spark):
         passed = {row.id for row in others.where(build(values.select(key), 30_500)(key)).collect()}
         assert passed >= set(range(members))
         assert len(passed) < members + 200
+
+
+def test_only_repeated_keys_take_room_in_the_broadcast_filter(spark):
+    # 4 KiB have room for 2,000 keys: for the 500 that repeat, but not for all 100,000.
+    values, key = spark.range(0, 100_500, 1, 5).selectExpr("id % 100000 AS id"), F.xxhash64("id")
+    may_repeat = repeat_filter(values.select(key), 100_500, max_bytes=4096)(key)
+    passed = {row.id for row in values.where(may_repeat).collect()}
+    assert passed >= set(range(500))
+    assert len(passed) < 1000
