@@ -7,8 +7,9 @@ turn and a little history as context, and only an assistant turn's first appeara
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +98,19 @@ def format_conversations(
     role or text is empty, rows with a null ``conv_id`` are one conversation, other columns are ignored, and an
     empty table gives no windows.
     """
+    return reduce(DataFrame.union, format_by_length(turns, template, budget, text_tokens))
+
+
+def format_by_length(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    budget: WindowBudget = WindowBudget(),
+    text_tokens: Callable[[Column], Column] = estimate_tokens,
+) -> list[DataFrame]:
+    """:func:`format_conversations` in parts: conversations of up to ``max_turns`` turns, then any longer ones.
+
+    The first part stays partitioned by ``conv_id``, so grouping it by conversation does not move its texts again.
+    """
     role, text = or_empty("role"), template.escape(or_empty("text"))
     entry = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -106,7 +120,7 @@ def format_conversations(
         (text_tokens(text).cast("bigint") + 4).alias("tokens"),
     )
     entries = turns.select(F.struct("conv_id").alias("conversation"), entry.alias("entry"))
-    return _render(_choose_windows(_segments(entries, budget), budget), template)
+    return [_render(_choose_windows(segments, budget), template) for segments in _segments(entries, budget)]
 
 
 def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -124,31 +138,30 @@ def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return windows.withColumns({"turns": F.transform(new, parse), "targets": F.transform("loss_spans", target)})
 
 
-def _segments(entries: DataFrame, budget: WindowBudget) -> DataFrame:
-    """(conversation, segment, entries, borrowed): ordered turns, of which the first ``borrowed`` are context.
+def _segments(entries: DataFrame, budget: WindowBudget) -> Iterator[DataFrame]:
+    """(conv_id, segment, entries, borrowed): ordered turns, of which the first ``borrowed`` are context.
 
-    Only conversations of several segments need their turns numbered, which is done by ranges. Each later segment
-    borrows the conversation's first turn and the last turns before its own.
+    Conversations of one segment come first. Only the others need their turns numbered, which is done by ranges.
+    Each later segment borrows the conversation's first turn and the last turns before its own.
     """
-    size = budget.max_turns
+    size, in_order = budget.max_turns, F.sort_array(F.collect_list("entry")).alias("entries")
     long = store(entries.groupBy("conversation").count().where(f"count > {size}").drop("count"))
-    dealt = lookup(entries, long, "conversation", "anti").selectExpr("*", "0L AS segment", "false AS is_borrowed")
+    short = lookup(entries, long, "conversation", "anti").select("conversation.conv_id", "entry")
+    yield short.groupBy("conv_id").agg(F.expr("0L AS segment"), in_order, F.expr("0 AS borrowed"))
     if long.rows:
         ranked = store(global_rank(lookup(entries, long, "conversation", "semi"), ["conversation", "entry"]))
         extents = ranked.frame.groupBy("conversation").agg(F.min("rank").alias("first"), F.count("*").alias("turns"))
         reach = f"if(rank = first, turns - 1, least(turns - 1, rank - first + {budget.history_turns}))"
-        dealt = dealt.union(
+        yield (
             lookup(ranked, extents, "conversation")
             .selectExpr("*", f"posexplode(sequence((rank - first) DIV {size}, {reach} DIV {size})) AS (step, segment)")
-            .selectExpr("conversation", "entry", "segment", "step > 0")
+            .groupBy("conversation.conv_id", "segment")
+            .agg(in_order, F.expr("int(count_if(step > 0)) AS borrowed"))
         )
-    return dealt.groupBy("conversation", "segment").agg(
-        F.sort_array(F.collect_list("entry")).alias("entries"), F.count_if("is_borrowed").cast("int").alias("borrowed")
-    )
 
 
 def _choose_windows(segments: DataFrame, budget: WindowBudget) -> DataFrame:
-    """(conversation, first_turn, n_context, entries) for every window. ``before[i]`` sums the turns before i."""
+    """(conv_id, first_turn, n_context, entries) for every window. ``before[i]`` sums the turns before i."""
     room = f"{budget.max_tokens} - before[pinned]"
     history = f"""array_min(filter(
         sequence(least(i, greatest(pinned, i - {budget.history_turns})), i),
@@ -171,7 +184,7 @@ def _choose_windows(segments: DataFrame, budget: WindowBudget) -> DataFrame:
     summed = segments.withColumns(
         {"pinned": F.expr("int(entries[0].role = 'system')"), "before": _prefix_sums(F.col("entries.tokens"))}
     )
-    return summed.withColumn("openings", F.expr(openings)).select("conversation", F.inline(F.expr(windows)))
+    return summed.withColumn("openings", F.expr(openings)).select("conv_id", F.inline(F.expr(windows)))
 
 
 def _render(windows: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -192,7 +205,7 @@ def _render(windows: DataFrame, template: ChatTemplate) -> DataFrame:
         windows.withColumn("marked", F.transform("entries", mark))
         .withColumn("starts", _prefix_sums(F.transform("marked", lambda turn: F.length(turn.text))))
         .select(
-            "conversation.conv_id",
+            "conv_id",
             "first_turn",
             "n_context",
             F.expr("aggregate(entries.tokens, 0L, (total, tokens) -> total + tokens) AS n_tokens"),

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.llm.chat import ChatTemplate, WindowBudget, format_conversations, read_windows
+from shelfmate.llm.chat import ChatTemplate, WindowBudget, format_by_length, format_conversations, read_windows
 from tests.llm.corpus import listed
 from tests.support import physical_plan
 
@@ -66,6 +66,15 @@ def test_windows_are_those_of_a_plain_loop_also_in_a_very_long_conversation(shuf
     ]
 
 
+def test_ordinary_conversations_are_regrouped_without_a_second_shuffle(spark, capsys):
+    rows = [(key, turn, "user", "x" * 30) for key, size in enumerate([3, 7, 8]) for turn in range(size)]
+    short, long = format_by_length(spark.createDataFrame(rows, TURNS), budget=BUDGET, text_tokens=F.length)
+    regrouped = short.groupBy("conv_id").agg(F.collect_list("text"))
+    assert physical_plan(regrouped, capsys).count("Exchange hashpartitioning") == 1
+    assert listed(regrouped, "conv_id") == [(0,), (1,)]
+    assert set(listed(long, "conv_id")) == {(2,)}
+
+
 def test_control_strings_cannot_forge_turns(spark):
     chance, parts = random.Random(1), ["<s>", "</s>", "[TEXT]", "[/INST]", "<", "[", "/s>", "s>", "\\", "\n", "$1", "é"]
     said = [tuple("".join(chance.choices(parts, k=chance.randrange(7))) for _ in "rt") for _ in range(120)]
