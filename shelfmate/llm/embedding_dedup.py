@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, found through learned binary codes.
 
 1. Equal vectors become one node. A rotation learned on a sample gives every node a code, cut into one key per table.
-2. Nodes that share a key are screened by the Hamming distance of their whole codes.
+2. Nodes that share a key are screened by the Hamming distance of their codes, at most 256 bits of them.
 3. Only nodes with a close code fetch their vectors, whose exact cosine decides.
 
 No bucket is capped, and no pair becomes a row: tiles return counts and spanning links. Vectors so close to a dense
@@ -65,12 +65,11 @@ def near_duplicate_vectors(
     """
     given = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     given = given.withColumn("digest", F.when(F.expr(_IS_USABLE), wide_hash("vector")))
-    distinct = given.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies")
-    )
-    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    usable = given.where("digest IS NOT NULL")
+    quantiser = _fit(usable, search)
+    nodes = _coded_nodes(usable, quantiser)
 
-    links = store(_links(nodes, search) if nodes.rows else rows.sparkSession.createDataFrame([], _LINKS)).frame
+    links = store(_links(nodes, quantiser, search.block_vectors)).frame
     named = name_components(nodes.project("node", "digest", "first", "copies"), components(links))
     counted = lookup(named, links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left", even_keys=True)
     return lookup(given.drop("vector"), counted, "digest", "left").selectExpr(
@@ -82,33 +81,46 @@ def near_duplicate_vectors(
     )
 
 
-def _links(nodes: Stored, search: CosineSearch) -> DataFrame:
-    """Rows (node, other, links) whose ``links`` add up to a node's partners, and whose pairs span the components."""
-    quantiser = _fit(nodes, search)
+def _coded_nodes(usable: DataFrame, quantiser: Quantiser) -> Stored:
+    """(node, digest, vector, first, copies, keys, core) for every distinct vector. Outside all cores, core is -1."""
+    distinct = usable.groupBy("digest").agg(
+        F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies")
+    )
     encode = F.arrow_udf(lambda vectors: quantiser.encode(vectors), "keys array<int>, core bigint")
-    coded = nodes.frame.withColumn("code", encode("vector"))
-    coded = store(coded.selectExpr("node", "vector", "copies", "code.keys", "coalesce(code.core, -1) AS core"))
+    coded = distinct.withColumns({"node": F.monotonically_increasing_id(), "code": encode("vector")})
+    return store(coded.selectExpr("node", *distinct.columns, "code.keys", "coalesce(code.core, -1) AS core"))
+
 
-    bucket = "xxhash64(size(vector), table, key) AS group"
-    entries = coded.frame.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
-        bucket, "node", "table", "keys", "core", "nullif(core, -1) AS label", "1 AS load"
+def _links(nodes: Stored, quantiser: Quantiser, block_vectors: int) -> DataFrame:
+    """Rows (node, other, links) whose ``links`` add up to a node's partners, and whose pairs span the components."""
+    entries = nodes.frame.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
+        "xxhash64(size(vector), table, key) AS group",
+        "node",
+        "table",
+        f"slice(keys, 1, {quantiser.screened}) AS keys",
+        "core",
+        "nullif(core, -1) AS label",
+        "1 AS load",
     )
     # Unfolding the codes again costs less than storing a copy for every table.
-    unfolded = Stored(entries, coded.rows * quantiser.tables, coded.nbytes * quantiser.tables)
-    tiles = deal_tiles(unfolded, search.block_vectors).drop("group", "label", "load")
-    close = by_tile(tiles, "node").mapInArrow(partial(screen_tiles, radius=quantiser.radius), _CLOSE)
-    rerank = partial(rerank_tiles, radius=quantiser.radius, threshold=search.threshold)
-    compared = by_tile(lookup(close, coded, "node", even_keys=True), "node").mapInArrow(rerank, _LINKS)
-
-    in_cores = coded.where("core >= 0").project("core", "node", "copies")
+    unfolded = Stored(entries, nodes.rows * quantiser.tables, nodes.nbytes * quantiser.tables)
+    tiles = deal_tiles(unfolded, block_vectors).drop("group", "label", "load")
+    close = by_tile(tiles, "node").mapInArrow(partial(screen_tiles, quantiser=quantiser), _CLOSE)
+    rerank = partial(rerank_tiles, quantiser=quantiser)
+    vectors = nodes.project("node", "vector", "copies", "keys", "core")
+    compared = by_tile(lookup(close, vectors, "node", even_keys=True), "node").mapInArrow(rerank, _LINKS)
+
+    in_cores = nodes.where("core >= 0").project("core", "node", "copies")
     cores = in_cores.frame.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
     return compared.union(lookup(in_cores, cores, "core").selectExpr("node", "other", "total - copies"))
 
 
-def _fit(nodes: Stored, search: CosineSearch) -> Quantiser:
-    """Learn on those vectors of an evenly drawn sample that have its commonest length."""
-    drawn = first_drawn(nodes.frame.selectExpr("vector", "digest.low AS draw"), nodes.rows, search.sample_size)
-    sample = drawn.toArrow()["vector"].combine_chunks()
+def _fit(usable: DataFrame, search: CosineSearch) -> Quantiser:
+    """Learn on those distinct vectors of an evenly drawn sample that have its commonest length."""
+    count = usable.agg(F.approx_count_distinct("digest.low")).first()[0]
+    draws = usable.selectExpr("vector", "digest.low AS draw").groupBy("draw").agg(F.first("vector").alias("vector"))
+    sample = first_drawn(draws, count, search.sample_size).toArrow()["vector"].combine_chunks()
     sizes = sample.value_lengths().to_numpy()
-    usual = as_matrix(sample.filter(sizes == np.bincount(sizes).argmax()))
-    return fit_quantiser(usual, nodes.rows, search.threshold, search.recall)
+    # Without vectors there is nothing to encode, and any quantiser will do.
+    usual = as_matrix(sample.filter(sizes == np.bincount(sizes).argmax())) if len(sample) else np.eye(2)
+    return fit_quantiser(usual, max(count, 1), search.threshold, search.recall)

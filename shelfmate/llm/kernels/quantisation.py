@@ -11,7 +11,15 @@ import pyarrow as pa
 from shelfmate.llm.kernels.arrays import as_lists, as_matrix
 from shelfmate.llm.kernels.tiles import adjacency, each_tile, first_reachable, gathered
 
-_BUCKET_VECTORS = 16
+# Comparing codes costs far less than sending them, so fuller buckets in fewer tables are cheaper.
+_BUCKET_VECTORS = 128
+
+# The start of a code that travels to every table.
+_SCREENED_BITS = 256
+
+# Imagined vectors at the origin, which keep the mean of a tiny sample away from its members.
+_ORIGIN_WEIGHT = 16
+
 _MAX_KEY_BITS = 31
 _MAX_TABLES = 256
 _ITERATIONS = 25
@@ -25,13 +33,15 @@ _DENSE_SPOT = 8
 class Quantiser:
     """Turns vectors into one key per table; the keys are the substrings of one long code.
 
-    Codes further apart than ``radius`` bits are not worth reranking. ``centres`` are dense spots of the data.
+    Codes whose first ``screened`` keys differ in more than ``radius`` bits are not worth reranking. ``centres`` are
+    dense spots of the data.
     """
 
     threshold: float
     mean: np.ndarray
     projection: np.ndarray
     key_bits: int
+    screened: int
     radius: int
     centres: np.ndarray
 
@@ -69,7 +79,7 @@ def fit_quantiser(sample: np.ndarray, vectors: int, threshold: float, recall: fl
     """
     random = np.random.default_rng(0)
     centres, spread = _dense_spots(unit_rows(sample), threshold)
-    mean = spread.sum(axis=0) / (len(spread) + _BUCKET_VECTORS)
+    mean = spread.sum(axis=0) / (len(spread) + _ORIGIN_WEIGHT)
     variances, axes = np.linalg.eigh((spread - mean).T @ (spread - mean))
     axes = axes[:, -max(64, np.count_nonzero(np.cumsum(variances) >= 0.05 * variances.sum())) :]
     points, *trials = ((rows - mean) @ axes for rows in (spread, *_trial_pairs(spread, threshold, random)))
@@ -86,8 +96,9 @@ def fit_quantiser(sample: np.ndarray, vectors: int, threshold: float, recall: fl
         if (differences(improved) == 0).any(axis=1).mean() < recall:
             break
         rotation = improved
-    radius = int(np.bitwise_count(differences(rotation)).sum(axis=1).max())
-    return Quantiser(threshold, mean, axes @ rotation, key_bits, radius, centres)
+    screened = min(tables, _SCREENED_BITS // key_bits)
+    radius = int(np.bitwise_count(differences(rotation)[:, :screened]).sum(axis=1).max())
+    return Quantiser(threshold, mean, axes @ rotation, key_bits, screened, radius, centres)
 
 
 def _dense_spots(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -129,33 +140,36 @@ def _keys(bits: np.ndarray, key_bits: int) -> np.ndarray:
     return (bits.reshape(len(bits), -1, key_bits) @ (1 << np.arange(key_bits))).astype(np.int32)
 
 
-def _candidates(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, radius: int) -> np.ndarray:
-    """Pairs with close codes that are not of one core and have met in no earlier table, so each counts once."""
+def _candidates(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, quantiser: Quantiser) -> np.ndarray:
+    """Pairs with close codes that are not of one core and share none of the given keys of earlier tables.
+
+    Given whole codes, a pair is thus a candidate in one table only.
+    """
     keys, cores, table = as_matrix(members["keys"]), members["core"].to_numpy(), members["table"][0].as_py()
     different = keys[rows, None] ^ keys[columns]
-    close = np.bitwise_count(different).sum(axis=2, dtype=np.uint16) <= radius
+    close = np.bitwise_count(different[:, :, : quantiser.screened]).sum(axis=2, dtype=np.uint16) <= quantiser.radius
     unknown = different[:, :, :table].all(axis=2) & ((cores[rows, None] != cores[columns]) | (cores[columns] < 0))
     return adjacency(len(members), rows, columns, close & unknown)
 
 
-def screen_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+def screen_tiles(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
     """(tile, side, table, node) of the members that are in some candidate pair."""
     names = ["tile", "side", "table", "node"]
 
     def screen(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        wanted = _candidates(members, rows, columns, radius).any(axis=1)
+        wanted = _candidates(members, rows, columns, quantiser).any(axis=1)
         return tuple(members[name].to_numpy()[wanted] for name in names)
 
     return gathered((screen(*tile) for tile in each_tile(batches)), names)
 
 
-def rerank_tiles(batches: Iterator[pa.RecordBatch], radius: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def rerank_tiles(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
     """(node, other, links): every member's number of true links in a tile, and the first member that they lead to."""
 
     def rerank(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
         units, nodes = unit_rows(as_matrix(members["vector"])), members["node"].to_numpy()
-        linked = adjacency(len(members), rows, columns, units[rows] @ units[columns].T >= threshold)
-        linked &= _candidates(members, rows, columns, radius)
+        linked = adjacency(len(members), rows, columns, units[rows] @ units[columns].T >= quantiser.threshold)
+        linked &= _candidates(members, rows, columns, quantiser)
         return nodes, nodes[first_reachable(linked)], linked @ members["copies"].to_numpy()
 
     return gathered((rerank(*tile) for tile in each_tile(batches)), ["node", "other", "links"])

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmate.llm import embedding_dedup
 from shelfmate.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from shelfmate.llm.kernels.arrays import as_lists, as_matrix
 from shelfmate.llm.kernels.quantisation import fit_quantiser, unit_rows
@@ -34,6 +35,18 @@ def test_links_are_nearly_all_of_those_of_brute_force_and_no_others(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_the_long_codes_of_a_huge_table_count_every_link_once(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    units = unit_rows(chance.normal(size=(200, 32)))
+    vectors = np.vstack([units, turned(units, chance.uniform(0.951, 0.97, (200, 1)), chance)])
+    quantiser = fit_quantiser(units, 10**9, 0.95, 0.99)
+    assert quantiser.screened < quantiser.tables / 4
+    monkeypatch.setattr(embedding_dedup, "fit_quantiser", lambda *_: quantiser)
+    found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)).toPandas()
+    assert found.n_links.max() == 1
+    assert found.n_links.mean() >= 0.98
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1.1e-300]), (22, [-1.0, -1.0])]
