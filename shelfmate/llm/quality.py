@@ -12,6 +12,7 @@ from shelfmate.llm.columns import ColumnOrName, map_texts
 from shelfmate.llm.kernels.arrays import as_lists
 from shelfmate.llm.kernels.statistics import STATISTICS, text_statistics
 from shelfmate.llm.kernels.trees import Boosting, Forest, fit_forest
+from shelfmate.llm.model_files import Saveable
 from shelfmate.llm.samples import collect_sample, labelled_texts
 
 
@@ -21,7 +22,7 @@ def document_statistics(text: ColumnOrName) -> Column:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Saveable):
     forest: Forest
 
     @classmethod

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.columns import ColumnOrName, map_texts
 from shelfmate.llm.kernels.toxicity import Network, NetworkSettings, fit_network
+from shelfmate.llm.model_files import Saveable
 from shelfmate.llm.samples import collect_sample, labelled_texts, within_bytes
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Saveable):
     network: Network
 
     @classmethod

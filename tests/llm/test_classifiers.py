@@ -36,6 +36,15 @@ def test_unseen_documents_are_classified_rightly(spark, models, name):
     assert unseen.where((models[name].score("text") >= 0.5).cast("int") != F.col(name)).count() <= 4
 
 
+@pytest.mark.parametrize("name", ["quality", "toxic"])
+def test_a_saved_model_gives_the_same_scores_and_is_not_replaced(spark, models, name, tmp_path):
+    model, texts = models[name], [text for _, text, _, _ in labelled_corpus(20, seed=2)]
+    model.save(spark, tmp_path)
+    assert scores(spark, type(model).load(spark, tmp_path), texts) == scores(spark, model, texts)
+    with pytest.raises(FileExistsError):
+        model.save(spark, tmp_path)
+
+
 def test_a_toxic_passage_is_found_anywhere_in_a_very_long_text(spark, models):
     chance = random.Random(2)
     long, passage = prose(chance, 5000), insulting(chance, prose(chance, 4))
