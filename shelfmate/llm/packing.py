@@ -13,7 +13,7 @@ Ids are little-endian unsigned 32-bit integers in a binary column throughout. An
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,16 +80,19 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int, id_column: str = "doc_id") -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, capacity: int, pad_id: int, id_column: str = "doc_id", unpadded: Collection[int] = ()
+) -> DataFrame:
     """One row per sequence: (sequence_id, input_ids, n_tokens, pieces).
 
-    ``input_ids`` is padded to ``capacity``, and ``pieces`` tells where documents begin, for the attention mask.
+    ``input_ids`` is padded to ``capacity`` unless it has one of the ``unpadded`` lengths, which a trainer takes as
+    they are. ``pieces`` tells where documents begin, for the attention mask.
     """
     piece = F.struct("offset", "length", id_column, "start", "ids")
     sequences = placed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").cast("int").alias("n_tokens")
     )
-    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little") * capacity)
+    padding = F.when(F.col("n_tokens").isin(*unpadded), b"").otherwise(pad_id.to_bytes(ID_BYTES, "little") * capacity)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return sequences.select(
         "sequence_id",

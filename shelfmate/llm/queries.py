@@ -10,7 +10,7 @@ from shelfmate.llm.embedding_dedup import near_duplicate_vectors
 from shelfmate.llm.exact_dedup import exact_duplicates
 from shelfmate.llm.line_dedup import remove_repeated_lines
 from shelfmate.llm.near_dedup import near_duplicates
-from shelfmate.llm.packing import cut_pieces, place_pieces
+from shelfmate.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from shelfmate.llm.quality import QualityModel
 from shelfmate.llm.samples import is_held_out
 from shelfmate.llm.tokens import id_bytes, tokenize, tokenizer_path
@@ -135,6 +135,12 @@ def packing_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return place_pieces(document_pieces(load_table(spark, sf_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(placed: DataFrame) -> DataFrame:
+    """Placed pieces joined into sequences, which are padded to full length unless theirs is a power of two."""
+    powers_of_two = [1 << power for power in range(SEQUENCE_TOKENS.bit_length())]
+    return assemble_sequences(placed, SEQUENCE_TOKENS, END_OF_DOCUMENT, unpadded=powers_of_two)
+
+
 URL_VERDICTS_SQL = f"""
     WITH rules AS (
         SELECT rule, verdict, split_part(rule, '/', 1) AS domain, rule[len(domain) + 1:] AS prefix

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmate.llm.packing import assemble_sequences, closest_fill, cut_pieces, place_pieces, plan_sequences
+from shelfmate.llm.queries import training_sequences
 from tests.llm.corpus import listed, ordered
 
 ENCODED = "doc_id bigint, ids binary"
@@ -49,6 +50,14 @@ def test_sequences_hold_every_id_once(shuffling_spark):
     assert 32 * len(sequences) < 1.01 * (sum(lengths) + len(lengths))
 
 
+def test_training_sequences_are_padded_except_at_a_power_of_two(spark):
+    lengths = [1, 3, 512, 513, 1024]
+    rows = [(key, key, 0, 0, length, packed(7) * length) for key, length in enumerate(lengths)]
+    placed = spark.createDataFrame(rows, "doc_id long, sequence_id long, offset int, start int, length int, ids binary")
+    padded = {row.n_tokens: len(row.input_ids) // 4 for row in training_sequences(placed).collect()}
+    assert padded == {1: 1, 3: 1024, 512: 512, 513: 1024, 1024: 1024}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, b""), *[(None, packed(7))] * 2, (3, packed(1, 2, 3, 4))], ENCODED)
     pieces = cut_pieces(docs.withColumn("start", F.lit("mine")), "ids", 4, end_id=0)
