@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py /data/corpus /data/sequences
+
 Every stage takes the documents that the one before kept, and the folder of the tables, from whose labels the two
 classifiers learn. All but the last return the columns that they were given.
 
@@ -9,6 +11,9 @@ any others, and an empty table stays empty. The operators' docstrings have the d
 
 from __future__ import annotations
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,8 @@ from shelfmate.llm.columns import unboxed
 from shelfmate.llm.line_dedup import remove_repeated_lines
 from shelfmate.llm.near_dedup import drop_near_duplicates
 from shelfmate.llm.packing import place_pieces
+from shelfmate.session import build_session
+from shelfmate.sources.files import claim_output
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table, write_table
 
@@ -58,9 +65,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The folder's documents and every stage's result, by name. Each is written to the shared folder and read back."""
     docs, workspace = load_table(spark, sf_dir, "documents"), new_workspace(spark, "corpus")
+    results = {"documents": docs}
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{workspace}/{name}")
-    return docs
+        results[name] = docs = write_table(stage(spark, docs, sf_dir), f"{workspace}/{name}")
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the placed pieces."""
+    return run_stages(spark, sf_dir)["packing"]
+
+
+def main() -> None:
+    """Write the training sequences, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack documents into training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    claim_output(spark, arguments.output)
+    results = run_stages(spark, arguments.data)
+    results["sequences"] = write_table(queries.training_sequences(results["packing"]), arguments.output)
+    print(json.dumps({name: table.count() for name, table in results.items()}))
+
+
+if __name__ == "__main__":
+    main()
