@@ -35,7 +35,10 @@ class ToxicityModel(Saveable):
         """
         texts, _ = labelled_texts(docs, labels, docs_per_class)
         examples, targets = collect_sample(within_bytes(texts, bytes_per_class), F.make_valid_utf8("text"))
-        return cls(fit_network(examples, targets, settings))
+        network = fit_network(examples, targets, settings)
+        # Arrow would otherwise keep the memory of the sample's words for the rest of the job.
+        pa.default_memory_pool().release_unused()
+        return cls(network)
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability that some part of a text, however long, is toxic. Null counts as empty."""
