@@ -16,29 +16,37 @@ from shelfmate.operators.preferences import timed_events
 from shelfmate.operators.ranking import top_k
 from shelfmate.sources.ledger import Fold, summed
 from shelfmate.sources.scratch import store
+from shelfmate.sources.tables import SCHEMAS
 from shelfmate.sources.text import accepted_lines, parse_preferences, rejected_lines
 from shelfmate.streaming.job import Changes, StreamJob, TableJob
 
 _ENTRY = ["window_start", "item_id"]
+_LANDED = f"{SCHEMAS['pref_lines']}, user_id bigint, item_id bigint, pref double, status string, dt date"
 
 
 class PreferenceIngest(StreamJob):
-    """Lands lines (line_id, folder, line) in a typed table divided by day, and bad lines in a quarantine."""
+    """Lands lines (line_id, folder, line) in a typed table divided by day, and bad lines in a quarantine.
+
+    Both are partitions of the folder ``landed``: ``status=ok`` holds the typed rows, and every other status the
+    unchanged lines with that fault. So a line is read and parsed once, and a batch reaches both or neither.
+    """
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         dated = parse_preferences(lines).withColumn("dt", parse_day(F.expr("folder")))
         checked = dated.withColumn("status", F.expr("if(status = 'ok' AND dt IS NULL, 'bad_folder', status)"))
-        return [
-            self._append_to_files(accepted_lines(checked).drop("folder"), "preferences", "dt"),
-            self._append_to_files(rejected_lines(checked).drop("dt"), "quarantine"),
-        ]
+        is_good = F.col("status") == "ok"
+        typed = {name: F.when(is_good, F.col(name)) for name in ("dt", "user_id", "item_id", "pref")}
+        unchanged = {name: F.when(~is_good, F.col(name)) for name in ("folder", "line")}
+        return [self._append_to_files(checked.withColumns(typed | unchanged), "landed", "status", "dt")]
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema("line_id bigint, user_id bigint, item_id bigint, pref double, dt date")
-        return reader.parquet(f"{self.path}/preferences").select("line_id", "dt", "user_id", "item_id", "pref")
+        return accepted_lines(self._landed()).select("line_id", "dt", "user_id", "item_id", "pref")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/quarantine")
+        return rejected_lines(self._landed()).drop("dt")
+
+    def _landed(self) -> DataFrame:
+        return self.spark.read.schema(_LANDED).parquet(f"{self.path}/landed")
 
 
 def _chart(key: str, value: str, size: int) -> Fold:

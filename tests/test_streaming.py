@@ -52,8 +52,9 @@ def test_ingest_lands_every_line_once(spark, tmp_path):
     forget_first_commit(job)
     deliver(job, pref_lines=[(3, "2023-01-01", "1,2"), (4, "2024-01-09", "1")])
     assert rows(job.result(), "line_id", "dt") == [(1, date(2024, 1, 9)), (3, date(2023, 1, 1))]
-    assert rows(job.quarantine(), "line_id", "reason") == [(2, "bad_folder"), (4, "too_few_fields")]
-    assert (tmp_path / "preferences" / "dt=2023-01-01").is_dir()
+    assert rows(job.quarantine()) == [(2, "tmp", "1,2", "bad_folder"), (4, "2024-01-09", "1", "too_few_fields")]
+    assert (tmp_path / "landed" / "status=ok" / "dt=2023-01-01").is_dir()
+    assert len(list((tmp_path / "checkpoints").iterdir())) == 1
 
 
 def test_the_watermark_keeps_the_latest_basket_allowed(spark, tmp_path):
