@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
+from shelfmate.mining.giants import admit_giants
 from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce, lookup
 from shelfmate.sources.scratch import Stored, store
 
@@ -17,9 +18,9 @@ from shelfmate.sources.scratch import Stored, store
 def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
     """(item_sequence, n_users) from purchases (user_id, item, event_time).
 
-    A user supports a sequence by buying its items at strictly increasing times. A frequent sequence has a
-    supporter outside any ``min_users - 1`` users, so that many giant accounts are kept out of candidate
-    generation and only checked against the candidates of the others.
+    A user supports a sequence by buying its items at strictly increasing times. A frequent sequence has an
+    ordinary supporter, or consists of items that ``min_users`` giant accounts hold. So giants make candidates
+    of such items alone, and are otherwise only checked against the candidates of the others.
     """
     limits.require_positive(min_users=min_users)
     purchases = store(purchases.select("user_id", "item", "event_time").dropna().distinct())
@@ -28,15 +29,16 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
             F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time")
         )
     )
-    popular = spans.frame.groupBy("item").count().where(f"count >= {min_users}").select("item")
-    sizes = spans.frame.groupBy("user_id").count().where(f"count > {limits.group_rows(spans.spark)}")
-    giants = store(sizes.orderBy(F.desc("count"), "user_id").limit(min_users - 1).select("user_id"))
-    ordinary = store(lookup(lookup(spans, giants, "user_id", "anti"), popular, "item", "semi"))
+    giants = [user for user, _ in admit_giants(spans.frame, "user_id", [])]
+    is_giant = F.col("user_id").isin(giants)
+    holders = spans.frame.groupBy("item").agg(F.count("*").alias("users"), F.count_if(is_giant).alias("giants"))
+    popular = lookup(spans, holders.where(f"users >= {min_users}").drop("users"), "item")
+    paired = store(popular.where(~is_giant | (F.col("giants") >= min_users)).drop("giants"))
     counter = _SupportCounter(purchases, spans, giants, min_users)
 
-    starts = ordinary.project("user_id", "item AS first", "first_time")
-    ends = ordinary.project("user_id", "item AS last", "last_time")
-    load = JoinLoad.within(ordinary, "user_id")
+    starts = paired.project("user_id", "item AS first", "first_time")
+    ends = paired.project("user_id", "item AS last", "last_time")
+    load = JoinLoad.within(paired, "user_id")
 
     def reduce_steps(reduce: Reduce) -> DataFrame:
         in_order = "first_time < last_time"
@@ -74,15 +76,16 @@ def _with_middle_time(heads: DataFrame, purchases: Stored) -> DataFrame:
 class _SupportCounter:
     """Counts the ordinary supporters of sequences, then adds the giant ones."""
 
-    def __init__(self, purchases: Stored, spans: Stored, giants: Stored, min_users: int) -> None:
+    def __init__(self, purchases: Stored, spans: Stored, giants: list[int], min_users: int) -> None:
         self._purchases = purchases
-        self._giants = giants.rows
+        self._giants = len(giants)
+        self._is_giant = F.col("user_id").isin(giants)
         self._min_users = min_users
-        self._giant_spans = store(lookup(spans, giants, "user_id", "semi")) if giants.rows else None
+        self._giant_spans = store(spans.frame.where(self._is_giant)) if giants else None
 
     def count(self, supporters: DataFrame, *sequence: str) -> DataFrame:
         """The sequences that are frequent if every giant supports them too."""
-        counts = supporters.groupBy(*sequence).agg(F.expr("count(*) AS n_users"))
+        counts = supporters.groupBy(*sequence).agg(F.count_if(~self._is_giant).alias("n_users"))
         return counts.where(f"n_users >= {self._min_users - self._giants}")
 
     def confirm(self, candidates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmate.kernels.branches import search_branches
-from shelfmate.mining import pairs
+from shelfmate.mining import pairs, sequences
 from shelfmate.mining.itemsets import closed_itemsets
 from shelfmate.operators import sessions
 from shelfmate.operators.joins import JoinLoad, join_and_reduce
@@ -117,6 +117,18 @@ def test_partners_in_giant_baskets_are_counted_by_class(pruning_spark, matches_o
     assert sum(made) < len(supports) / 20
 
 
+def test_more_bulk_buyers_than_a_sequence_needs_are_not_paired_up(pruning_spark, matches_of):
+    # Six giants share four items. Each of their other items has two more buyers, so none is too rare to count.
+    chance, made = random.Random(3), matches_of(sequences)
+    histories = [[*chance.sample(range(4), 4), *range(100 * giant, 100 * giant + 80), 0] for giant in range(1, 7)]
+    histories += [list(range(start, start + 4)) for start in range(100, 700, 4) for _ in range(2)] + [[0, 1, 2]]
+    support = Counter(found for items in histories for size in (2, 3) for found in set(combinations(items, size)))
+    purchases = [(user, item, at(1, step)) for user, items in enumerate(histories) for step, item in enumerate(items)]
+    found = sequences.frequent_sequences(pruning_spark.createDataFrame(purchases, ["user_id", "item", "event_time"]), 3)
+    assert rows(found) == sorted((list(sequence), users) for sequence, users in support.items() if users >= 3)
+    assert max(made) < 80**2
+
+
 def test_equal_rows_are_hashed_and_verified_once(spark, matches_of):
     made, matrix = matches_of(approximate), {row: dict.fromkeys(range(4 + row % 2), 1.0) for row in range(80)}
     expected = [(a, b, 0.8 if (a + b) % 2 else 1.0) for a, b in combinations(matrix, 2)]
