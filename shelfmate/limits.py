@@ -11,6 +11,7 @@ BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 TASK_ROWS = "spark.shelfmate.taskRows"
 LONG_COLUMN = "spark.shelfmate.longColumn"
 PRUNING_PAIRS = "spark.shelfmate.pruningPairs"
+BUCKET_BYTES = "spark.shelfmate.bucketBytes"
 
 MAX_TASKS = 100_000
 
@@ -41,6 +42,11 @@ def pruning_pairs(spark: SparkSession) -> int:
     return int(spark.conf.get(PRUNING_PAIRS, "15000000"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """Size up to which a table stored by key is one bucket. Every fourfold size doubles its buckets."""
+    return int(spark.conf.get(BUCKET_BYTES, "65536"))
+
+
 def task_count(spark: SparkSession, rows: float) -> int:
     """Tasks for a stage that produces ``rows`` rows, in whole waves of the cluster's cores."""
     cores = spark.sparkContext.defaultParallelism

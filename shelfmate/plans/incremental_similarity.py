@@ -61,7 +61,7 @@ class IncrementalSimilarity:
         }
 
         def updated(table: str) -> DataFrame:
-            return self._ledger.changes(table).unionByName(added[table]) if number > 1 else added[table]
+            return self._ledger.read(table).unionByName(added[table]) if number > 1 else added[table]
 
         overlaps = added["overlaps"]
         if number > 1:

@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -67,9 +68,9 @@ class Folder:
         self.rename(draft, name)
 
     @contextmanager
-    def temporary(self) -> Iterator[str]:
+    def temporary(self, prefix: str = "run") -> Iterator[str]:
         """Make an empty subfolder with a unique name, and remove it, and only it, afterwards."""
-        name = f"run-{uuid.uuid4().hex}"
+        name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         try:
             yield f"{self.path}/{name}"
@@ -77,14 +78,60 @@ class Folder:
             self._fs.delete(self._at(name), True)
 
 
-def claim_output(spark: SparkSession, path: str) -> None:
-    """Make sure that overwriting ``path`` can replace nothing but the output of an earlier run.
+class Output:
+    """A job's result folder. A new version is written beside it, and takes its place only when it is complete.
 
-    The first run leaves a hidden note beside the folder. A folder with content and no such note is refused.
+    The version that it replaces is not deleted but set aside under a hidden name, from where it can be brought back
+    until the owner's retention policy clears it. There must be one writer at a time.
     """
-    parent, _, name = str(path).rstrip("/").rpartition("/")
-    siblings, note = Folder(spark, parent or "."), f".{name}.output"
-    if not siblings.exists(note):
-        if siblings.exists(name) and Folder(spark, path).names():
-            raise FileExistsError(f"{path} holds files that no job of this library wrote")
-        siblings.write_json(note, {})
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        parent, _, self._name = self._folder.path.rpartition("/")
+        self._siblings = Folder(spark, parent or ".")
+        self._outgoing, self._replaced = f".{self._name}.outgoing", f".{self._name}.replaced-"
+
+    def claim(self) -> None:
+        """Make sure that the folder holds nothing but the output of an earlier run, and mend a stopped exchange.
+
+        The first run leaves a hidden note beside the folder. A folder with content and no such note is refused.
+        """
+        note = f".{self._name}.output"
+        if not self._siblings.exists(note):
+            if self._folder.names():
+                raise FileExistsError(f"{self._folder.path} holds files that no job of this library wrote")
+            self._siblings.write_json(note, {})
+        self._settle()
+
+    @contextmanager
+    def staged(self) -> Iterator[str]:
+        """A new path to write the next version to. If the block fails, that is removed and nothing else changes."""
+        self.claim()
+        with self._siblings.temporary(f".{self._name}.staged") as staging:
+            yield f"{staging}/{self._name}"
+            self._exchange(f"{staging.rpartition('/')[2]}/{self._name}")
+
+    def replaced_versions(self) -> list[str]:
+        """The paths of the versions that were set aside, oldest first."""
+        return [f"{self._siblings.path}/{name}" for name in self._siblings.names() if name.startswith(self._replaced)]
+
+    def roll_back(self) -> None:
+        """Bring back the version that was replaced last, and set the present one aside in turn."""
+        self._settle()
+        if not (replaced := self.replaced_versions()):
+            raise FileNotFoundError(f"no earlier version of {self._folder.path} is left")
+        self._exchange(replaced[-1].rpartition("/")[2])
+
+    def _exchange(self, incoming: str) -> None:
+        try:
+            if self._folder.exists():
+                self._siblings.rename(self._name, self._outgoing)
+            self._siblings.rename(incoming, self._name)
+        finally:
+            self._settle()
+
+    def _settle(self) -> None:
+        """Set an outgoing version aside if its successor has arrived, and otherwise put it back."""
+        if self._siblings.exists(self._outgoing):
+            aside = f"{self._replaced}{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            self._siblings.rename(self._outgoing, aside if self._folder.exists() else self._name)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmate.sources.buckets import BucketedTable, write_buckets
 from shelfmate.sources.files import Folder
+from shelfmate.sources.scratch import Table, frame_of
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -38,15 +40,21 @@ class Ledger:
     lists the folders of every table. A stop before that leaves the previous state in force. Reading applies
     the table's fold, which must give the same result however the rows are grouped. Every ``fan_in`` folders of
     one generation are folded into one of the next, so a row is rewritten only a logarithmic number of times.
-    There must be one writer at a time.
+    A table that has a column in ``keys`` is stored in buckets of it. There must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, folds: Mapping[str, Fold] | None = None, fan_in: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        folds: Mapping[str, Fold] | None = None,
+        keys: Mapping[str, str] | None = None,
+        fan_in: int = 8,
     ) -> None:
         self.spark = spark
         self.path = path
         self._folds = dict(folds or {})
+        self._keys = dict(keys or {})
         self._fan_in = fan_in
         self._manifests = Folder(spark, f"{path}/manifests")
         self._known: dict[str, Any] = {"number": 0, "tables": {}, "facts": {}}
@@ -68,21 +76,21 @@ class Ledger:
     def has(self, table: str) -> bool:
         return table in self._manifest()["tables"]
 
-    def changes(self, table: str) -> DataFrame:
-        """A table's rows before its fold, for readers that narrow them by key first."""
-        return self._scan(table, self._manifest()["tables"][table]["parts"])
-
     def fold(self, table: str, rows: DataFrame) -> DataFrame:
         return self._folds[table](rows) if table in self._folds else rows
 
     def read(self, table: str) -> DataFrame:
         """A table as of the last commit."""
-        return self.fold(table, self.changes(table))
+        return self.fold(table, self._stored(table).read())
+
+    def matching(self, table: str, keys: Table) -> DataFrame:
+        """The rows of a table that have one of the ``keys``, read from their buckets alone."""
+        return self.fold(table, self._stored(table).matching(keys))
 
     def commit(
         self,
-        merge: Mapping[str, DataFrame] | None = None,
-        replace: Mapping[str, DataFrame] | None = None,
+        merge: Mapping[str, Table] | None = None,
+        replace: Mapping[str, Table] | None = None,
         **facts: Any,
     ) -> None:
         """Merge rows into some tables, replace others and record ``facts``: all of it or nothing."""
@@ -96,21 +104,25 @@ class Ledger:
             name, {"number": manifest["number"] + 1, "tables": tables, "facts": {**manifest["facts"], **facts}}
         )
 
-    def _add(self, table: str, rows: DataFrame, parts: dict[str, int]) -> dict[str, Any]:
+    def _add(self, table: str, rows: Table, parts: dict[str, int]) -> dict[str, Any]:
         """Write rows as one more folder, absorbing full generations. ``parts`` maps folders to generations."""
         generation = 0
         while list(parts.values()).count(generation) >= max(self._fan_in - 1, 1):
             generation += 1
         kept = {part: age for part, age in parts.items() if age >= generation}
         if generation:
-            rows = self.fold(table, self._scan(table, parts.keys() - kept.keys()).unionByName(rows))
+            rows = self.fold(table, self._stored(table, parts.keys() - kept.keys()).read().unionByName(frame_of(rows)))
         part = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/{table}/{part}")
-        return {"schema": rows.schema.jsonValue(), "parts": {**kept, part: generation}}
-
-    def _scan(self, table: str, parts: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._known["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{table}/{part}" for part in parts))
+        if table in self._keys:
+            write_buckets(rows, f"{self.path}/{table}/{part}", self._keys[table])
+        else:
+            frame_of(rows).write.parquet(f"{self.path}/{table}/{part}")
+        return {"schema": frame_of(rows).schema.jsonValue(), "parts": {**kept, part: generation}}
+
+    def _stored(self, table: str, parts: Iterable[str] | None = None) -> BucketedTable:
+        entry = self._manifest()["tables"][table]
+        folders = [f"{self.path}/{table}/{part}" for part in parts or entry["parts"]]
+        return BucketedTable(self.spark, folders, self._keys.get(table), StructType.fromJson(entry["schema"]))
 
     def retired_folders(self) -> list[str]:
         """Folders that the current state no longer uses, for the owner's retention policy."""

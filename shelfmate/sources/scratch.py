@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -14,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmate import limits
+from shelfmate.sources.files import Folder
 from shelfmate.sources.tables import write_table
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,13 +36,30 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession, folder: str | None = None) -> Iterator[str]:
+    """Keep this thread's intermediate results in a new subfolder of a shared ``folder``, and remove that afterwards.
+
+    They are written as Parquet, since checkpoints have one folder for the whole application. Frames made within the
+    block cannot be used after it, so it must write its results elsewhere.
+    """
+    with Folder(spark, folder or shared_root(spark)).temporary() as path:
+        outer = _run_folder.set(path)
+        try:
+            yield path
+        finally:
+            _run_folder.reset(outer)
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage."""
+    if _run_folder.get():
+        return _through_parquet(frame)
     shared_root(frame.sparkSession)
     return frame.checkpoint()
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.sources.files import claim_output
+from shelfmate.sources.files import Output
 
 _CELLS = "array<struct<col_id: bigint, weight: double>>"
 
@@ -31,7 +31,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a job's table in place of its earlier version, and return it as read back."""
-    claim_output(frame.sparkSession, path)
-    frame.write.mode("overwrite").parquet(path)
+    """Write a job's table in place of its earlier version, which a failure leaves whole; return it as read back."""
+    with Output(frame.sparkSession, path).staged() as draft:
+        frame.write.parquet(draft)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
