@@ -23,8 +23,8 @@ from shelfmate.llm.line_dedup import remove_repeated_lines
 from shelfmate.llm.near_dedup import drop_near_duplicates
 from shelfmate.llm.packing import place_pieces
 from shelfmate.session import build_session
-from shelfmate.sources.files import claim_output
-from shelfmate.sources.scratch import new_workspace
+from shelfmate.sources.files import Output
+from shelfmate.sources.scratch import new_workspace, temporary_scratch
 from shelfmate.sources.tables import load_table, write_table
 
 
@@ -84,11 +84,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack documents into training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder for the sequences")
+    parser.add_argument("--temp-dir", help="shared folder for the stages' results; without one, spark.checkpoint.dir")
     arguments, spark = parser.parse_args(), build_session()
-    claim_output(spark, arguments.output)
-    results = run_stages(spark, arguments.data)
-    results["sequences"] = write_table(queries.training_sequences(results["packing"]), arguments.output)
-    print(json.dumps({name: table.count() for name, table in results.items()}))
+    Output(spark, arguments.output).claim()
+    with temporary_scratch(spark, arguments.temp_dir):
+        results = run_stages(spark, arguments.data)
+        results["sequences"] = write_table(queries.training_sequences(results["packing"]), arguments.output)
+        print(json.dumps({name: table.count() for name, table in results.items()}))
 
 
 if __name__ == "__main__":
