@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from typing import Iterator
 
@@ -21,6 +22,12 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """A to Z in lower case, and every other character as it is."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def stream_texts(function: TextStream, text: ColumnOrName, result_type: str) -> Column:
     """Pass a task's batches of texts through ``function``. Null is empty, and invalid UTF-8 becomes U+FFFD.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.llm.bpe import BytePairCodec
+from shelfmate.llm.clustering import cluster_vectors
 from shelfmate.llm.embedding_dedup import near_duplicate_vectors
 from shelfmate.llm.exact_dedup import exact_duplicates
 from shelfmate.llm.line_dedup import remove_repeated_lines
@@ -13,9 +14,11 @@ from shelfmate.llm.near_dedup import near_duplicates
 from shelfmate.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from shelfmate.llm.quality import QualityModel
 from shelfmate.llm.samples import is_held_out
+from shelfmate.llm.token_counts import TokenCountCache, TokenCounter
 from shelfmate.llm.tokens import id_bytes, tokenize, tokenizer_path
 from shelfmate.llm.toxicity import ToxicityModel
 from shelfmate.llm.url_filter import judge_urls
+from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table
 
 # Scores from which a document counts as good, and as toxic.
@@ -25,6 +28,9 @@ TOXICITY_THRESHOLD = 0.5
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 
+# The longest document that a model can read at once.
+CONTEXT_TOKENS = 4096
+
 URL_RULES = (
     ("com/", "allow"),
     ("example.com/en/", "block"),
@@ -124,6 +130,30 @@ def near_copy_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.select("vec_id", "n_links", "component_id", "kept", "component_size")
 
 
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's place among 16 clusters after three rounds, with their inertia and a checksum of its centroid.
+
+    An inertia beyond 63 bits is null.
+    """
+    found = cluster_vectors(load_table(spark, sf_dir, "embeddings"))
+    inertia = found.clusters.agg(F.sum("inertia")).first()[0]
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("bigint").alias("cluster_inertia"),
+        F.lit(inertia).try_cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = found.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select(*found.assignments.columns, *clusters.columns[1:])
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds the context. Without ``cache_dir`` the cache is new."""
+    cache = TokenCountCache(spark, cache_dir or new_workspace(spark, "token-counts"))
+    counted = cache.count(load_table(spark, sf_dir, "documents"), TokenCounter(tokenizer_path("piece_bpe_32k.model")))
+    return counted.rows.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def document_pieces(docs: DataFrame) -> DataFrame:
     """Documents as pieces of token ids that fit a training sequence, each with the checksum of its ids."""
     pieces = cut_pieces(docs, tokenize("text", tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, END_OF_DOCUMENT)
