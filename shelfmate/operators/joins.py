@@ -183,12 +183,14 @@ class _Grid:
     def __init__(self, sizes: DataFrame, keys: list[str], tasks: int) -> None:
         budget = limits.task_rows(sizes.sparkSession)
         self._keys = keys
+        # Heavy keys are recognised by their hash, so that null can be one too.
+        self._key = f"xxhash64({', '.join(keys)})"
         self._tile_keys = [*keys, "_left_piece", "_right_piece"]
         self._side = limits.group_rows(sizes.sparkSession)
         self._tasks = tasks
         heavy = (
             sizes.selectExpr(
-                *keys,
+                f"{self._key} AS _key",
                 f"greatest(1, ceil(left_rows / {budget} * least(right_rows + 1, {self._side}))) AS _left_pieces",
                 f"greatest(1, ceil(right_rows / {self._side})) AS _right_pieces",
                 "(left_rows + 1D) * (right_rows + 1) AS _work",
@@ -203,7 +205,7 @@ class _Grid:
 
     def _deal(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         columns = [f"`{name}`" for name in rows.columns]
-        dealt = rows.join(self._heavy, self._keys, "left").selectExpr(
+        dealt = rows.withColumn("_key", F.expr(self._key)).join(self._heavy, "_key", "left").selectExpr(
             *columns,
             f"pmod(xxhash64({', '.join(columns)}), coalesce(_{own}_pieces, 1)) AS _{own}_piece",
             f"explode(sequence(0L, coalesce(_{other}_pieces, 1) - 1)) AS _{other}_piece",

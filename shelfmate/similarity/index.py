@@ -153,8 +153,7 @@ class MatrixIndex:
         """
         own = skipped.project("row_id AS row_id_a", "col_id", "weight AS own")
         others = members.project("row_id AS row_id_b", "col_id", "weight AS other", "copies")
-        offered = lookup(overlaps, own, "row_id_a", "left", even_keys=True)
-        both = lookup(offered, others, ["row_id_b", "col_id"], "left", even_keys=True)
+        both = lookup(lookup(overlaps, own, "row_id_a", "left"), others, ["row_id_b", "col_id"], "left")
         extra = F.when(F.expr("other IS NOT NULL"), self.term("own", "other")).otherwise(0.0)
         return both.withColumns({"extra_dot": extra, "extra_shared": F.expr("coalesce(copies, 0)")})
 

@@ -31,7 +31,10 @@ class MatrixFacts(NamedTuple):
 
 
 class Trend(Enum):
-    """How the similarity through one shared column varies with the partner's weight, and with its norm."""
+    """How the similarity varies as the sum of the terms grows, as the partner's norm does, and as both grow alike.
+
+    A measure with a trend also has a term that is monotone in either weight, and a formula that accepts a sum of 0.
+    """
 
     MONOTONE = "both extremes lie at the ends of any range"
     CONVEX = "the maximum lies at an end of any range"
@@ -64,7 +67,8 @@ class Measure:
         pair_bound: False only for two rows that cannot reach the threshold.
         ceiling: The highest similarity that a row with the given norm can have with a partner that shares
             only some of its cells, given their mass, the sum of ``term(weight, weight)``.
-        trend: Lets a search for neighbours pass over most members of a very long column.
+        trend: Lets a search for neighbours pass over most members of very long columns. Without one, it can only
+            score members of equal weight and norm together.
     """
 
     name: str
@@ -78,6 +82,12 @@ class Measure:
     least_columns: Callable[[RowFacts, float], Column] | None = None
     recount: Recount | None = None
 
+    @property
+    def ignores_weights(self) -> bool:
+        """Whether every shared column adds the same."""
+        a, b, c, d = map(F.col, "abcd")
+        return str(self.term(a, b)) == str(self.term(c, d))
+
     def formulas(self) -> list[str]:
         """The expressions that decide the results, as text."""
         a, b, c, d = map(F.col, "abcd")

@@ -3,172 +3,157 @@
 A row finds its partners through all of its columns but the longest. The partners it misses share that one
 column only, so their similarity follows from their weight and norm alone. The members of a long column are
 therefore sorted into about sqrt(n) blocks with known ranges, and a row opens only the blocks that could hold
-one of its best. A column of n members costs about n^1.5 steps instead of n^2.
+one of its best. A column of n members costs about n^1.5 steps instead of n^2. For a measure without a trend,
+ranges say nothing, so a block holds rows of equal weight and norm and is scored once for all of them.
 
-The giant columns are skipped together. They form one *pool*, in which a row has a weight for each of them, and
-whose blocks keep rows apart that differ in their giants or signs. Every other column is a pool of its own.
+A row that lies in several giant columns skips them all, and opens leaves of a :class:`GiantTrie` instead.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.functions.scores import comparable
 from shelfmate.operators.joins import Reduce, as_side, join_and_reduce, lookup
 from shelfmate.operators.ranking import global_rank
+from shelfmate.similarity.bounds import computed_once, with_cases, within_bar
 from shelfmate.similarity.index import MatrixIndex
-from shelfmate.similarity.measures import Trend
+from shelfmate.similarity.trie import BEAM, GiantTrie
 from shelfmate.sources.scratch import Stored, store
 
-# Only this many of the longest columns are pooled, since rows may hold any combination of them.
-MAX_POOLED = 8
-
 # The block number of a cell that is paired in the ordinary way.
 _WHOLE_COLUMN = -1
+_IS_ORDINARY = f"block = {_WHOLE_COLUMN}"
+
+# Building and searching the trie takes about this many times the passes of the other ways to prune.
+_TRIE_PASSES = 10
 
 
 class Shortlists:
     """The plan of one search for ``k`` neighbours; ``work`` estimates the cell matches that it leaves."""
 
     def __init__(self, index: MatrixIndex, k: int) -> None:
-        self._index = index
-        long = index.load.sizes.frame.where(f"right_rows > {limits.group_rows(index.cells.spark)}")
-        giants = [row.col_id for row in long.orderBy(F.desc("right_rows"), "col_id").take(MAX_POOLED)]
-        self._slots = range(max(len(giants), 1))
-        pool = F.when(F.col("col_id").isin(giants), F.lit(next(iter(giants), None))).otherwise(F.col("col_id"))
-        self._cells = store(index.sized_cells().withColumn("pool", pool))
-        self._shares = self._pool_shares(giants)
-        # A partner met in another column may score lower than this pool suggests, so each such partner,
-        # and the row itself, takes one more place on the shortlist.
-        longest = (
-            self._shares.groupBy("row_id")
-            .agg(
-                F.expr("max(struct(length, pool, met, weights, copies, norm)) AS share"),
-                F.expr("sum(met) AS partners"),
-            )
-            .selectExpr("row_id", "share.*", f"{k} + 1 + partners - share.met AS places")
-            .withColumn("saved", F.expr("met + 1 - places - 3 * sqrt(length)"))
+        self._index, spark = index, index.cells.spark
+        self._is_giant = f"length > {limits.group_rows(spark)}"
+        cells = index.sized_cells()
+        self._cells = store(cells.withColumn("weight", F.lit(1.0)) if index.measure.ignores_weights else cells)
+        plans = store(
+            self._plan_rows(k),
+            in_blocks="coalesce(sum(saved), 0D)",
+            more_in_trie="coalesce(sum(greatest(trie_saved - saved, 0D)), 0D)",
+            any_giant="max(if(trie_saved > saved, col_id, NULL))",
         )
-        self._skipped = store(longest.where("saved > 0"), total_saved="coalesce(sum(saved), 0D)")
+        self._any_giant = plans.facts["any_giant"]
+        trie_pays = plans.facts["more_in_trie"] > _TRIE_PASSES * limits.pruning_pairs(spark)
+        self.uses_trie = trie_pays and index.measure.trend is not None
+        self.work = index.load.matches - plans.facts["in_blocks"] - self.uses_trie * plans.facts["more_in_trie"]
+        takes_trie = f"{self.uses_trie} AND trie_saved > saved"
+        self._trie_rows = plans.where(takes_trie).project("row_id", "trie_places AS places")
+        skipping = plans.where(f"saved > 0 AND NOT ({takes_trie})")
+        self._skipped = skipping.project("row_id", "col_id", "weight", "copies", "norm", "places")
 
     @staticmethod
     def applies(index: MatrixIndex) -> bool:
-        return index.load.crowded and index.measure.trend is not None
-
-    @property
-    def work(self) -> float:
-        return self._index.load.matches - self._skipped.facts["total_saved"]
+        return index.load.crowded
 
     def candidates(self, reduce: Reduce) -> DataFrame:
         """Reduce, per row_id_a, scored pairs that include the row's ``k`` best."""
-        members = self._blocked_members()
-        opened = join_and_reduce(self._skipped, self._block_ranges(members), "pool", "row_id", self._open_blocks)
-        columns, share_key, block_key = self._index.cells.frame.columns, ["row_id", "pool"], ("col_id", "block")
-
-        ordinary = self._cells.frame.selectExpr(*columns, "pool", f"{_WHOLE_COLUMN}L AS block")
-        kept = lookup(ordinary, self._skipped.project(*share_key), share_key, "anti", even_keys=True)
-        # In a block a row needs only its facts, which any of its cells carries.
-        in_blocks = lookup(ordinary.drop("block"), members.project(*share_key, "block"), share_key, even_keys=True)
-        in_blocks = store(in_blocks.dropDuplicates(share_key).withColumn("col_id", F.col("pool")))
-        visiting = lookup(opened, in_blocks.project(*columns, "pool"), share_key, even_keys=True)
-        seekers = store(kept.unionByName(visiting).drop("pool"))
-        offers = store(ordinary.unionByName(in_blocks.frame).drop("pool"))
-
-        def complete(matches: DataFrame) -> DataFrame:
-            partial = self._index.sum_terms(matches, counted=f"block = {_WHOLE_COLUMN}")
-            own = self._skipped.project("row_id AS row_id_a", "pool", "weights", "copies")
-            others = members.project("row_id AS row_id_b", "pool", "weights AS others")
-            both = lookup(partial, own, "row_id_a", "left", even_keys=True)
-            both = lookup(both, others, ["row_id_b", "pool"], "left", even_keys=True)
-            dot, shared = F.col("dot") + sum(self._terms("others")), F.col("shared") + self._shared("others")
-            return reduce(self._index.score(both.withColumns({"dot": dot, "shared": shared})))
-
-        first, second = as_side(seekers, "a", block_key), as_side(offers, "b", block_key)
-        return join_and_reduce(first, second, block_key, "row_id_a", complete)
+        found = self._through_blocks(reduce)
+        return found.unionByName(self._through_trie(reduce)) if self.uses_trie else found
 
-    def _pool_shares(self, giants: list) -> DataFrame:
-        """A row's share in each of its pools: (row_id, pool, norm, weights, copies, met, length).
+    def _plan_rows(self, k: int) -> DataFrame:
+        """Every row's longest cell, and the matches that it saves by skipping that cell, or all of its giants.
 
-        ``met`` counts the cells that the row would meet there, and ``length`` the rows of the pool.
+        A partner met in another column may score lower than the skipped ones suggest, so each such partner, and the
+        row itself, takes one more of the ``places`` on its shortlist.
         """
-        row, is_pooled = ("row_id", "pool", "norm"), F.col("col_id").isin(giants if len(giants) > 1 else [])
-        single = self._cells.frame.where(~is_pooled).selectExpr(
-            *row, "array(weight) AS weights", "array(copies) AS copies", "length - 1 AS met", "length"
+        longest = (
+            self._cells.frame.groupBy("row_id")
+            .agg(
+                F.expr("max(struct(length, col_id, weight, copies, norm)) AS cell"),
+                F.expr(f"{k} + 1 + sum(length - 1) AS all_places"),
+                F.expr(f"sum(if({self._is_giant}, length - 1, 0)) AS in_giants"),
+                F.expr(f"count_if({self._is_giant}) AS giants"),
+            )
+            .selectExpr("*", "cell.*", "all_places - cell.length + 1 AS places", "all_places - in_giants AS trie_places")
+        )
+        if self._index.measure.trend is None:
+            classes = self._cells.frame.select("col_id", "weight", "norm").distinct().groupBy("col_id").count()
+            longest = lookup(longest, classes.withColumnRenamed("count", "classes"), "col_id")
+        else:
+            longest = longest.withColumn("classes", F.lit(0))
+        return longest.drop("cell").selectExpr(
+            "*",
+            "greatest(length - places - classes - 3 * sqrt(length), 0D) AS saved",
+            f"if(giants > 1, in_giants - ({BEAM}D + giants) * trie_places - 3 * sqrt(in_giants), 0D) AS trie_saved",
         )
-        if len(giants) < 2:
-            return single
-
-        def by_giant(name: str) -> Column:
-            return F.array(*(F.max(F.when(F.col("col_id") == giant, F.col(name))) for giant in giants))
 
-        arrays = by_giant("weight").alias("weights"), by_giant("copies").alias("copies")
-        pooled = store(self._cells.frame.where(is_pooled).groupBy(*row).agg(*arrays, F.expr("sum(length - 1) AS met")))
-        return single.unionByName(pooled.frame.withColumn("length", F.lit(pooled.rows)))
+    def _through_blocks(self, reduce: Reduce) -> DataFrame:
+        index, members = self._index, self._blocked_members()
+        opened = join_and_reduce(self._skipped, _block_ranges(members), "col_id", "row_id", self._open_blocks)
+        # What a row skipped travels with its cells, so its overlaps are looked up only by partner.
+        skips = self._skipped.project("row_id", "xxhash64(col_id) AS skipped", "weight AS own", "copies AS own_copies")
+        others = members.project("row_id AS row_id_b", "xxhash64(col_id) AS skipped", "weight AS other")
+        cells = lookup(self._cells, self._trie_rows, "row_id", "anti") if self.uses_trie else self._cells.frame
+        kept = lookup(cells, self._skipped.project("row_id", "col_id"), ["row_id", "col_id"], "anti", even_keys=True)
+        visits = lookup(opened, members.project("* EXCEPT (block)"), ["row_id", "col_id"], even_keys=True)
 
-    def _terms(self, others: str) -> list[Column]:
-        """What each column of a pool adds between a row's ``weights`` and the ``others``."""
-        terms = []
-        for slot in self._slots:
-            own, other, copies = (f"get({name}, {slot})" for name in ("weights", others, "copies"))
-            is_shared = F.expr(f"{own} IS NOT NULL AND {other} IS NOT NULL")
-            terms.append(F.when(is_shared, self._index.term(own, other, copies)).otherwise(0.0))
-        return terms
+        def complete(matches: DataFrame) -> DataFrame:
+            carried = (F.max(f"{name}_a").alias(name) for name in skips.frame.columns[1:])
+            overlaps = index.sum_terms(matches, *carried, counted=_IS_ORDINARY)
+            both = lookup(overlaps, others, ["row_id_b", "skipped"], "left")
+            term = F.when(F.expr("other IS NOT NULL"), index.term("own", "other", "own_copies")).otherwise(0.0)
+            sums = {"dot": F.col("dot") + term, "shared": F.expr("shared + nvl2(other, own_copies, 0)")}
+            return reduce(index.score(computed_once(both, **sums)))
+
+        seekers = lookup(self._with_blocks(kept, visits), skips, "row_id", "left")
+        return _match(seekers, self._with_blocks(self._cells.frame, members.frame), complete)
+
+    def _through_trie(self, reduce: Reduce) -> DataFrame:
+        index, in_giants = self._index, self._cells.where(self._is_giant)
+        trie, ordinary = GiantTrie(index, in_giants), self._cells.where(f"NOT {self._is_giant}")
+        # In a leaf a row needs only its facts, which any of its cells carries.
+        facts = store(in_giants.frame.dropDuplicates(["row_id"]).withColumn("col_id", F.lit(self._any_giant)))
+        with_facts = partial(lookup, table=facts, on="row_id")
+        kept = lookup(ordinary, self._trie_rows, "row_id", "semi")
+        return _match(
+            self._with_blocks(kept, with_facts(trie.open_leaves(self._trie_rows.frame))),
+            self._with_blocks(ordinary.frame, with_facts(trie.leaves)),
+            lambda matches: reduce(index.score(trie.add_terms(index.sum_terms(matches, counted=_IS_ORDINARY)))),
+        )
 
-    def _shared(self, others: str) -> Column:
-        return sum(F.expr(f"nvl2(get({others}, {slot}), coalesce(get(copies, {slot}), 0), 0)") for slot in self._slots)
+    def _with_blocks(self, ordinary: DataFrame, in_blocks: DataFrame) -> DataFrame:
+        columns = self._index.cells.frame.columns
+        return ordinary.selectExpr(*columns, f"{_WHOLE_COLUMN}L AS block").union(in_blocks.select(*columns, "block"))
 
     def _blocked_members(self) -> Stored:
-        members = lookup(self._shares, self._skipped.frame.select("pool").distinct(), "pool", "semi")
-        signs = F.expr("transform(weights, weight -> sign(weight))")
-        ordered = global_rank(members.withColumn("signs", signs), ["pool", "signs", "weights", "norm", "row_id"])
-        block = "shiftrightunsigned(xxhash64(rank DIV ceil(sqrt(length)), string(signs)), 1) AS block"
-        return store(ordered.selectExpr("row_id", "pool", "weights", "norm", block))
-
-    def _block_ranges(self, members: Stored) -> DataFrame:
-        def each_weight(aggregate: str) -> Column:
-            return F.array(*(F.expr(f"{aggregate}(get(weights, {slot}))") for slot in self._slots))
-
-        return members.frame.groupBy("pool", "block").agg(
-            F.expr("count(*) AS members"),
-            each_weight("min").alias("low_weights"),
-            each_weight("max").alias("high_weights"),
-            F.expr("min(norm) AS low_norm"),
-            F.expr("max(norm) AS high_norm"),
-            F.expr("min(row_id) AS first_row"),
-            F.expr("max(row_id) AS last_row"),
-        )
+        """The cells of the skipped columns, each with its ``block``. A block has weights of one sign."""
+        members = lookup(self._cells, self._skipped.frame.select("col_id").distinct(), "col_id", "semi")
+        alike = "sign(weight)" if self._index.measure.trend else "weight, norm"
+        block = F.expr(f"shiftrightunsigned(xxhash64(rank DIV ceil(sqrt(length)), {alike}), 1)")
+        return store(global_rank(members, ["col_id", "weight", "norm", "row_id"]).withColumn("block", block).drop("rank"))
 
     def _open_blocks(self, blocks: DataFrame) -> DataFrame:
-        """Keep a row's blocks whose best case is no worse than the worst case of a full shortlist."""
-        index, comparison = self._index, self._index.comparison
-        ends = list(zip(self._terms("low_weights"), self._terms("high_weights")))
-        dots = {"low_dot": sum(F.least(*end) for end in ends), "high_dot": sum(F.greatest(*end) for end in ends)}
-        sums = [(F.col(dot), F.col("norm"), F.col(norm)) for dot, norm in product(dots, ("low_norm", "high_norm"))]
-        corners = [F.when(~index.doubtful(*at), index.measure.similarity(*at, index.num_columns)) for at in sums]
-
-        undefined = "size(array_compact(corners)) < 4 OR isnan(array_max(corners))"
-        all_alike = "low_dot = high_dot AND low_norm = high_norm"
-        has_floor = "true" if index.measure.trend is Trend.MONOTONE else all_alike
-        may_cancel = "shared > 1 AND low_dot <= 0 AND high_dot >= 0"
-        highest = F.expr(f"if({undefined}, double('inf'), array_max(corners))")
-        lowest = F.expr(f"if({undefined} OR {may_cancel} OR NOT ({has_floor}), double('-inf'), array_min(corners))")
-        cases = {
-            name: F.struct((-comparable(score, comparison.decimals) + 0.0).alias("loss"), F.expr(f"{tie} AS tie"))
-            for name, score, tie in (("best_case", highest, "first_row"), ("worst_case", lowest, "last_row"))
-        }
-        # A one-element generator keeps the filter after it from copying the corners' long formulas.
-        return (
-            blocks.withColumns({**dots, "shared": self._shared("low_weights")})
-            .where("shared > 0")
-            .withColumn("corners", F.explode(F.array(F.array(*corners))))
-            .where(comparison.keeps(highest))
-            .withColumns(cases)
-            .withColumn("filled", F.expr("sum(members) OVER (PARTITION BY row_id ORDER BY worst_case)"))
-            .withColumn("bar", F.expr("min(if(filled >= places, worst_case, NULL)) OVER (PARTITION BY row_id)"))
-            .where("bar IS NULL OR best_case <= bar")
-            .select("row_id", "pool", "block")
-        )
+        ends = [self._index.term("weight", end) for end in ("low_weight", "high_weight")]
+        prospects = blocks.withColumns({"low_dot": F.least(*ends), "high_dot": F.greatest(*ends)})
+        return within_bar(with_cases(prospects, self._index)).select("row_id", "col_id", "block")
+
+
+def _block_ranges(members: Stored) -> DataFrame:
+    return members.frame.groupBy("col_id", "block").agg(
+        F.expr("count(*) AS members"),
+        F.expr("min(weight) AS low_weight"),
+        F.expr("max(weight) AS high_weight"),
+        F.expr("min(norm) AS low_norm"),
+        F.expr("max(norm) AS high_norm"),
+        F.expr("min(row_id) AS first_row"),
+        F.expr("max(row_id) AS last_row"),
+    )
+
+
+def _match(seekers: DataFrame, offers: DataFrame, reduce: Reduce) -> DataFrame:
+    key = ["col_id", "block"]
+    return join_and_reduce(as_side(store(seekers), "a", key), as_side(store(offers), "b", key), key, "row_id_a", reduce)

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
 from shelfmate import limits
+from shelfmate.cli import main
+from shelfmate.operators.joins import JoinLoad, join_and_reduce
 from shelfmate.session import build_session
+from shelfmate.sources.scratch import store
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +62,32 @@ def data_root():
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def matches_of(monkeypatch):
+    """Start recording how many rows each multiplying join of some modules makes."""
+
+    def record(*modules):
+        def measured(left, right, on, *rest):
+            left, right = store(left), store(right)
+            made.append(JoinLoad.between(left, right, on).matches)
+            return join_and_reduce(left, right, on, *rest)
+
+        made = []
+        for module in modules:
+            monkeypatch.setattr(module, "join_and_reduce", measured)
+        return made
+
+    return record
+
+
+@pytest.fixture
+def job(spark, capsys):
+    """Run a command line and return its report."""
+
+    def run(command):
+        main(command.split())
+        return json.loads(capsys.readouterr().out.splitlines()[-1])
+
+    return run
