@@ -11,16 +11,13 @@ therefore costs one step rather than one per subset.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shelfmate import limits
-from shelfmate.kernels import itemsets as kernels
 from shelfmate.kernels.branches import search_branches
 from shelfmate.mining.pairs import pair_supports
 from shelfmate.operators.joins import join_and_reduce, lookup
@@ -161,9 +158,3 @@ def _search(branches: DataFrame, closed: bool, tasks: int) -> DataFrame:
     budget = _ENTRIES_PER_TASK_ROW * limits.task_rows(branches.sparkSession)
     search = partial(search_branches, closed=closed, budget=budget, schema=to_arrow_schema(schema))
     return branches.repartition(tasks, "core").groupBy(*_BRANCH).agg(baskets).mapInArrow(search, schema)
-
-
-def expand_rows(rows: DataFrame, expand: Callable[..., Iterator[tuple]], schema: StructType) -> DataFrame:
-    """Call ``expand`` inside the tasks with the columns of each row; it yields rows of ``schema``."""
-    schema = schema.toNullable()
-    return rows.mapInArrow(partial(kernels.per_row, expand=expand, schema=to_arrow_schema(schema)), schema)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.kernels.itemsets import best_subsets
-from shelfmate.mining.growth import expand_rows, grow
+from shelfmate.mining.growth import grow
 from shelfmate.mining.pairs import item_frequencies, top_partners
+from shelfmate.mining.subsets import best_subsets, itemset_order
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import top_k
 from shelfmate.sources.scratch import Stored, Table, store
@@ -58,16 +58,10 @@ def top_itemsets(items: Table, k: int = 50, min_support: int = 3, *, closed_only
         .selectExpr("item", "freq", "greatest(floor, support) AS floor")
     )
     listed = _closed(items, floors).selectExpr("explode(itemset) AS item", "itemset", "support")
-    best = top_k(listed, "item", [F.desc("support"), F.size("itemset").desc(), "itemset"], k)
-    ranked = best.select("item", "rank", "itemset", "support")
+    best = top_k(listed, "item", itemset_order(), k).select("item", "rank", "itemset", "support")
     if closed_only:
-        return ranked
-    per_item = (
-        ranked.repartition(limits.task_count(items.spark, items.rows), "item")
-        .groupBy("item")
-        .agg(F.lit(k).alias("k"), F.expr("collect_list(struct(itemset, support)) AS closed_sets"))
-    )
-    return expand_rows(per_item, best_subsets, ranked.schema)
+        return best
+    return best_subsets(best.repartition(limits.task_count(items.spark, items.rows), "item"), k)
 
 
 def association_rules(items: Table, min_support: int = 3, min_confidence: float = 0.5) -> DataFrame:
