@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 from typing import Any
 
@@ -17,40 +17,36 @@ from shelfmate.functions.scores import RULE_SCORES
 from shelfmate.functions.text import DELIMITED_SPLITTER, SPACE_SPLITTER
 from shelfmate.mining.miners import MINERS
 from shelfmate.mining.rules import RuleSettings
-from shelfmate.operators.baskets import item_table
-from shelfmate.operators.preferences import Preparation
+from shelfmate.operators.baskets import item_sets, item_table
+from shelfmate.operators.matrices import sparse_cells
+from shelfmate.operators.preferences import Preparation, holdings
 from shelfmate.plans import item_similarity, related_items, row_similarity
+from shelfmate.plans.bundle_index import BundleIndex, proposed_bundles
+from shelfmate.plans.crawlers import PaceLimit, run_quarantine
+from shelfmate.plans.inverted_index import search_index, write_inverted_index
 from shelfmate.plans.phases import PhaseRange
 from shelfmate.plans.preference_matrix import run_preparation
 from shelfmate.plans.releases import Releases
+from shelfmate.plans.restatement import MonthlyRelatedProducts
+from shelfmate.plans.substitutes import run_substitutes
 from shelfmate.queries.catalogue import STANDARD_RUNS
+from shelfmate.recommend.allocation import allocate
+from shelfmate.recommend.neighbourhood import recommend_items
 from shelfmate.session import build_session
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.measures import MEASURES
-from shelfmate.sources.scratch import store_at
-from shelfmate.sources.tables import SCHEMAS
-from shelfmate.sources.text import TextFormat
-from shelfmate.streaming.baskets import BasketSuggestions, DailyItemFrequency, PairRules, PurchaseAttribution
-from shelfmate.streaming.browsing import CovisitedPairs, SessionBaskets
-from shelfmate.streaming.preferences import PreferenceIngest, RecentUserItems, TopItems
+from shelfmate.sources.buckets import BucketedTable
+from shelfmate.sources.files import Output
+from shelfmate.sources.scratch import store_at, temporary_scratch
+from shelfmate.sources.text import TextFormat, read_transactions
+from shelfmate.streaming import command as stream_command
+from shelfmate.streaming.suggestions import RuleModels
 
 Report = Mapping[str, Any]
+Declare = Callable[[str, Callable[[SparkSession, Namespace], Report]], ArgumentParser]
 
 _SPLITTERS = {"space": SPACE_SPLITTER, "delimited": DELIMITED_SPLITTER}
 
-# Each streaming job with the tables that it reads.
-_STREAMS = {
-    "ingest": (PreferenceIngest, ["pref_lines"]),
-    "recent-items": (RecentUserItems, ["preferences"]),
-    "top-items": (TopItems, ["preferences"]),
-    "sessions": (SessionBaskets, ["preferences"]),
-    "covisits": (CovisitedPairs, ["preferences"]),
-    "daily-frequency": (DailyItemFrequency, ["baskets"]),
-    "pair-rules": (PairRules, ["baskets"]),
-    "suggestions": (BasketSuggestions, ["baskets"]),
-    "attribution": (PurchaseAttribution, ["preferences", "baskets"]),
-}
-
 
 def _prepare_matrix(spark: SparkSession, args: Namespace) -> Report:
     """Turn preference text into a rating matrix, an item index and user vectors."""
@@ -120,20 +116,72 @@ def _related_products(spark: SparkSession, args: Namespace) -> Report:
     return {"rules": related_items.run_related_products(spark, args.input, args.output, _text_format(args)).count()}
 
 
+def _restate(spark: SparkSession, args: Namespace) -> Report:
+    """Take in a delivery of the order feed, and publish the related products of the months that it reaches."""
+    months = MonthlyRelatedProducts(spark, args.result_dir)
+    return {"published": months.restate(spark.read.parquet(args.input), args.temp_dir)}
+
+
+def _substitutes(spark: SparkSession, args: Namespace) -> Report:
+    """Find items that are bought with the same companions in transaction text, but never together."""
+    mining = _mining(args)
+    found = run_substitutes(mining.read_items(spark, args.input), args.output, mining.miner, args.list_size)
+    return {"substitutes": found.count()}
+
+
+def _index_bundles(spark: SparkSession, args: Namespace) -> Report:
+    """Store an index of transaction text from which the support of any set of items can be looked up."""
+    return {"items": BundleIndex.write(item_sets(_transactions(spark, args)), args.output).items.read().count()}
+
+
+def _bundle_supports(spark: SparkSession, args: Namespace) -> Report:
+    """Look up how often each line of items was bought whole."""
+    supports = BundleIndex.open(spark, args.index).supports(proposed_bundles(_transactions(spark, args)))
+    return {"bundles": store_at(supports, args.output).rows}
+
+
+def _index_matrix(spark: SparkSession, args: Namespace) -> Report:
+    """Store the inverted index of a sparse matrix."""
+    index = write_inverted_index(sparse_cells(spark.read.parquet(args.matrix)), args.output, args.segment_size)
+    return {"segments": index.read().count()}
+
+
+def _search_matrix(spark: SparkSession, args: Namespace) -> Report:
+    """Look up the indexed rows that are nearest, by cosine, to each row of a matrix."""
+    index, lookups = BucketedTable.open(spark, args.index), sparse_cells(spark.read.parquet(args.matrix))
+    return {"neighbours": store_at(search_index(index, lookups, args.list_size), args.output).rows}
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> Report:
+    """Split the preference log into the rows of users who browse too fast to be people, and a clean log."""
+    limit = PaceLimit(args.max_items, timedelta(seconds=args.seconds))
+    users, quarantine, clean = run_quarantine(spark.read.parquet(args.log), args.output, limit)
+    return {"crawlers": users.where("is_crawler").count(), "quarantined": quarantine.count(), "clean": clean.count()}
+
+
+def _mailing(spark: SparkSession, args: Namespace) -> Report:
+    """Give every user a few new items, best matches first, without exceeding any item's quota."""
+    candidates = recommend_items(holdings(spark.read.parquet(args.log)), spark.read.parquet(args.neighbours), k=None)
+    return {"offers": store_at(allocate(candidates, args.per_user, args.per_item), args.output).rows}
+
+
+def _publish_model(spark: SparkSession, args: Namespace) -> Report:
+    """Train the rule model of a day on the order feed, for the versioned suggestion streams."""
+    models = RuleModels(spark, args.model_dir)
+    models.retrain(spark.read.parquet(args.baskets), args.version, args.days)
+    return {"versions": models.versions()}
+
+
 def _stream(spark: SparkSession, args: Namespace) -> Report:
     """Run a streaming job on Parquet files as they arrive, carrying on from its checkpoint."""
-    kind, tables = _STREAMS[args.name]
-    if args.model and kind is not BasketSuggestions:
-        raise SystemExit(f"{args.name} takes no model")
-    if len(args.input) != len(tables):
-        raise SystemExit(f"{args.name} takes one input folder for each of: {', '.join(tables)}")
-    streams = [spark.readStream.schema(SCHEMAS[table]).parquet(folder) for table, folder in zip(tables, args.input)]
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job = kind(spark, args.folder, trigger=trigger)
-    if args.model:
-        job.store_model(spark.read.parquet(args.model))
-    job.run(*streams)
-    return {"folder": args.folder}
+    return {"folder": stream_command.run_stream(spark, args).path}
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> Report:
+    """Bring back the version of a result folder that was replaced last."""
+    output = Output(spark, args.folder)
+    output.roll_back()
+    return {"replaced": output.replaced_versions()}
 
 
 def _run(spark: SparkSession, args: Namespace) -> Report:
@@ -212,9 +260,22 @@ def _phases(args: Namespace) -> PhaseRange:
     return PhaseRange(args.first_phase, args.last_phase, args.overwrite)
 
 
+def _add_splitter(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--splitter",
+        type=lambda name: _SPLITTERS.get(name, name),
+        default="space",
+        help="'space', 'delimited' (comma, bar, tab) or a pattern",
+    )
+
+
+def _transactions(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_transactions(spark, args.input, args.splitter, _text_format(args))
+
+
 def _add_mining(parser: ArgumentParser) -> None:
+    _add_splitter(parser)
     parser.add_argument("--miner", choices=MINERS, default="pairs", help="kind of patterns")
-    parser.add_argument("--splitter", default="space", help="'space', 'delimited' (comma, bar, tab) or a pattern")
     parser.add_argument("--min-support", type=_positive, help="without one, 2 for pairs and 3 for itemsets")
     parser.add_argument("--patterns-per-item", type=_positive, default=50, help="patterns kept per item")
     parser.add_argument("--once-per-basket", action="store_true", help="ignore repeats of an item within a line")
@@ -223,8 +284,7 @@ def _add_mining(parser: ArgumentParser) -> None:
 def _mining(args: Namespace) -> related_items.MiningSettings:
     kind = MINERS[args.miner]
     miner = kind(args.min_support or kind.min_support, args.patterns_per_item)
-    splitter = _SPLITTERS.get(args.splitter, args.splitter)
-    return related_items.MiningSettings(miner, splitter, not args.once_per_basket, _text_format(args))
+    return related_items.MiningSettings(miner, args.splitter, not args.once_per_basket, _text_format(args))
 
 
 def _add_rules(parser: ArgumentParser) -> None:
@@ -244,18 +304,7 @@ def _exceptions(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return item_table(spark, args.exceptions.split(",")) if args.exceptions else None
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="shelfmate", description="Similar items and related products on Spark.")
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    jobs = parser.add_subparsers(required=True, metavar="JOB")
-
-    def job(name: str, run: Callable[[SparkSession, Namespace], Report]) -> ArgumentParser:
-        added = jobs.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
-        )
-        added.set_defaults(run=run)
-        return added
-
+def _declare_similarity_jobs(job: Declare) -> None:
     prepare = job("prepare-matrix", _prepare_matrix)
     _add_text_job(prepare)
     _add_preparation(prepare, Preparation())
@@ -292,6 +341,8 @@ def build_parser() -> ArgumentParser:
     rows.add_argument("--exclude-self", action="store_true", help="do not list a row as its own neighbour")
     _add_similarity(rows, row_similarity.PHASES)
 
+
+def _declare_rule_jobs(job: Declare) -> None:
     mine = job("mine", _mine)
     _add_text_job(mine)
     _add_mining(mine)
@@ -309,23 +360,81 @@ def build_parser() -> ArgumentParser:
 
     _add_text_job(job("related-products", _related_products))
 
-    stream = job("stream", _stream)
-    stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--input", nargs="+", required=True, help="folders in which the files arrive")
-    stream.add_argument("--folder", required=True, help="folder of the job's checkpoints, model and tables")
-    stream.add_argument("--model", help="table of rules that suggestions uses from now on; needed at its first start")
-    stream.add_argument("--every", help="keep running at an interval such as '10 minutes', instead of once")
+    restate = job("restate-related-products", _restate)
+    restate.add_argument("input", help="Parquet table with basket_id, item_list and event_time")
+    restate.add_argument("result_dir", help="folder of the months")
+    restate.add_argument("temp_dir", help="shared folder in which the run makes its own temporary one")
+
+    substitutes = job("substitutes", _substitutes)
+    _add_text_job(substitutes)
+    _add_mining(substitutes)
+    substitutes.add_argument("--list-size", type=_positive, default=100, help="substitutes kept per item")
+
+
+def _declare_index_jobs(job: Declare) -> None:
+    index_bundles, supports = job("index-bundles", _index_bundles), job("bundle-supports", _bundle_supports)
+    for on_text in (index_bundles, supports):
+        _add_text_job(on_text)
+        _add_splitter(on_text)
+    index_matrix, search = job("index-matrix", _index_matrix), job("search-matrix", _search_matrix)
+    for on_matrix in (index_matrix, search):
+        on_matrix.add_argument("--matrix", required=True, help="Parquet table with row_id and cells")
+        on_matrix.add_argument("--output", required=True, help="result folder")
+    index_matrix.add_argument("--segment-size", type=_positive, default=1000, help="rows of a column per record")
+    search.add_argument("--list-size", type=_positive, default=100, help="neighbours kept per lookup")
+    for lookup in (supports, search):
+        lookup.add_argument("--index", required=True, help="folder of the index")
+
+
+def _declare_operating_jobs(job: Declare) -> None:
+    quarantine, mailing = job("quarantine-crawlers", _quarantine), job("mailing", _mailing)
+    for on_log in (quarantine, mailing):
+        on_log.add_argument("--log", required=True, help="the preference log as a Parquet table")
+        on_log.add_argument("--output", required=True, help="result folder")
+    quarantine.add_argument("--max-items", type=_positive, default=PaceLimit.max_items, help="items that a person sees")
+    quarantine.add_argument("--seconds", type=_positive, default=PaceLimit.span.seconds, help="within this time")
+    mailing.add_argument("--neighbours", required=True, help="Parquet table with item_id, neighbour_id and similarity")
+    mailing.add_argument("--per-user", type=_positive, default=3, help="items offered to one user")
+    mailing.add_argument("--per-item", type=_positive, default=20, help="users to whom one item is offered")
+
+    model = job("publish-model", _publish_model)
+    model.add_argument("baskets", help="Parquet table with basket_id, item_list and dt")
+    model.add_argument("model_dir", help="folder of the models")
+    model.add_argument("version", type=date.fromisoformat, help="last day of the training window, as yyyy-MM-dd")
+    model.add_argument("--days", type=_positive, default=item_similarity.TRAINING_DAYS, help="window length")
+
+    stream_command.add_arguments(job("stream", _stream))
+    job("roll-back", _roll_back).add_argument("folder", help="a result folder that a rerun has replaced")
 
     run = job("run", _run)
     run.add_argument("name", choices=STANDARD_RUNS, metavar="name", help="one of: %(choices)s")
     run.add_argument("--data", required=True, help="folder of the shop's tables")
     run.add_argument("--output", required=True, help="result folder")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="shelfmate", description="Similar items and related products on Spark.")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--temp-dir", help="shared folder for intermediate results; without one, spark.checkpoint.dir")
+    jobs = parser.add_subparsers(required=True, metavar="JOB")
+
+    def job(name: str, run: Callable[[SparkSession, Namespace], Report]) -> ArgumentParser:
+        added = jobs.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+        )
+        added.set_defaults(run=run)
+        return added
+
+    for declare in (_declare_similarity_jobs, _declare_rule_jobs, _declare_index_jobs, _declare_operating_jobs):
+        declare(job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its report as a line of JSON."""
+    """Run one job, print its report as a line of JSON, and remove the intermediate results that it made."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfmate").setLevel(logging.INFO)
-    print(json.dumps(args.run(build_session(args.master), args), default=str))
+    spark = build_session(args.master)
+    with temporary_scratch(spark, args.temp_dir):
+        print(json.dumps(args.run(spark, args), default=str))

@@ -1,51 +1,143 @@
-"""Counting pairs exactly without pairing up the items of giant groups, such as crawlers or bulk orders."""
+"""Counting pairs exactly without pairing up the items of giant groups, such as crawlers or bulk orders.
+
+Giants are numbered in a table, however many there are. Every item has the set of its giants as a compressed bitmap:
+rows (item, word, units, bits), one for each word of 64 giants in which some hold so many units of it. What giants add
+to a pair is then a count of common bits, and items with equal sets form a *class* that is compared only once.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both
-from shelfmate.sources.scratch import Stored, store
+from shelfmate.operators.joins import JoinLoad, as_side, join_and_reduce, lookup, lookup_both, reduce_pairs
+from shelfmate.operators.ranking import global_rank, top_k
+from shelfmate.sources.scratch import Stored, Table, frame_of, store
+
+WORD_GIANTS = 64
+
+_EACH_GIANT = f"""explode(transform(
+    filter(sequence(0, {WORD_GIANTS - 1}), bit -> bit_get(bits, bit) = 1), bit -> word * {WORD_GIANTS} + bit)) AS giant"""
+
+
+def find_giants(members: Table, group: str, first_number: int = 0) -> Stored:
+    """(group, giant): the groups with more members than one task can pair, numbered in a row."""
+    sizes = frame_of(members).groupBy(group).count()
+    large = store(sizes.where(f"count > {limits.group_rows(sizes.sparkSession)}"))
+    if not large.rows:
+        return large.project(group, "count AS giant")
+    return store(global_rank(large.frame, [group]).selectExpr(group, f"rank + {first_number - 1} AS giant"))
+
+
+def giant_sets(members: DataFrame) -> DataFrame:
+    """The compressed sets of rows (giant, item[, units])."""
+    units = "units" if "units" in members.columns else "1L AS units"
+    bit = f"shiftleft(1L, int(giant % {WORD_GIANTS})) AS bits"
+    return united(members.selectExpr("item", f"giant DIV {WORD_GIANTS} AS word", units, bit))
+
+
+def united(sets: DataFrame) -> DataFrame:
+    """Fold several compressed sets of an item into one."""
+    return sets.groupBy("item", "word", "units").agg(F.expr("bit_or(bits) AS bits"))
+
 
-_PAIR = ["item_a", "item_b"]
+class GiantSets:
+    """What a table of compressed sets says about pairs of items."""
 
-# A group becomes a giant if it is among this many of the largest so far. The others are paired in the usual way.
-LARGEST = 16
+    def __init__(self, sets: Table) -> None:
+        self._words = store(sets, is_flat="min(word) = max(word) AND min(units) = max(units)")
 
+    def with_support(self, pairs: DataFrame) -> DataFrame:
+        """Add to distinct rows with item_a and item_b the support ``in_giants`` of the two."""
+        if not self._words.rows:
+            return pairs.withColumn("in_giants", F.lit(0))
+        words, support = self._common_words(pairs), "coalesce(units * bit_count(bits), 0)"
+        if self._words.facts["is_flat"]:
+            return words.selectExpr(*pairs.columns, f"{support} AS in_giants")
+        return words.groupBy(*pairs.columns).agg(F.expr(f"sum({support}) AS in_giants"))
 
-def admit_giants(members: DataFrame, group: str, known: list[list[int]]) -> list[list[int]]:
-    """The [id, size] of the ``known`` giants, who stay so for good, and of the new ones among the members' groups."""
-    sizes = members.where(~F.col(group).isin([key for key, _ in known])).groupBy(group).count()
-    large = sizes.where(f"count > {limits.group_rows(members.sparkSession)}").orderBy(F.desc("count"), group)
-    contenders = [list(row) for row in large.take(LARGEST)]
-    largest = sorted(known + contenders, key=lambda giant: -giant[1])[:LARGEST]
-    return known + [giant for giant in contenders if giant in largest]
+    def holders(self, pairs: DataFrame) -> DataFrame:
+        """Repeat rows for every ``giant`` that holds both their item_a and their item_b."""
+        return self._common_words(pairs).where("bits != 0").selectExpr(*pairs.columns, _EACH_GIANT)
 
+    def pairs(self, least: int, items: Table | None = None) -> DataFrame:
+        """All (item_a, item_b) that ``least`` giants hold, in both orders and each item with itself.
 
-def add_giants(pairs: DataFrame, count: str, holdings: DataFrame, least: int, items: Stored | None = None) -> DataFrame:
-    """Complete the ``count`` of pairs with the giants' holdings (giant, item, is_paired).
+        With ``items``, only those whose item_a is one of them.
+        """
+        own = self.classes if items is None else store(lookup(self.classes, items, "item", "semi"))
+        found = self.class_pairs(least, None if items is None else own.frame.selectExpr("leader AS item").distinct())
+        found = found.selectExpr("item_a AS leader_a", "item_b AS leader_b")
+        for side, members, owner in (("a", own, "leader_b"), ("b", self.classes, "item_a")):
+            heirs = as_side(members.project("leader", "item"), side)
+            found = join_and_reduce(found, heirs, f"leader_{side}", owner, lambda matches: matches)
+        return found.select("item_a", "item_b")
 
-    Two paired items of a giant are in the count already. The result lacks no pair that reaches ``least``, or with
-    ``items``, none of those that has one of them. Giants alone make such a pair only of items that so many hold.
+    def class_pairs(self, least: int = 1, leaders: DataFrame | None = None) -> DataFrame:
+        """(item_a, item_b, members_b, in_giants) for the leaders of classes with ``least`` giants in common."""
+        heads = self.classes.where(f"item = leader AND giants >= {least}").project("item", "members")
+        entries = store(lookup(self._words, heads, "item").selectExpr("item", "members", _EACH_GIANT))
+        offers = _cheapest_signatures(entries, least)
+        seekers = offers if leaders is None else store(lookup(offers, leaders, "item", "semi"))
+
+        def verify(matches: DataFrame) -> DataFrame:
+            pairs = matches.select("item_a", "item_b", "members_b").distinct()
+            return self.with_support(pairs).where(f"in_giants >= {least}")
+
+        key = ["giant", "other_giant"]
+        return join_and_reduce(as_side(seekers, "a", key), as_side(offers, "b", key), key, "item_a", verify)
+
+    @cached_property
+    def classes(self) -> Stored:
+        """(item, giants, leader, members): every item's number of giants, and the first item and size of its class."""
+        classes = self._items.frame.groupBy("content").agg(F.min("item").alias("leader"), F.count("*").alias("members"))
+        return store(lookup(self._items, classes, "content").select("item", "giants", "leader", "members"))
+
+    @cached_property
+    def _items(self) -> Stored:
+        """Sets are compared by a 128-bit hash of their ``content``, which is an ordinary aggregate."""
+        hashes = (F.expr(f"bit_xor(xxhash64({seed}, word, units, bits))") for seed in (1, 2))
+        sizes = F.expr("count(*) AS words"), F.expr("sum(bit_count(bits)) AS giants")
+        return store(self._words.frame.groupBy("item").agg(*sizes, F.struct(*hashes).alias("content")))
+
+    def _common_words(self, pairs: DataFrame) -> DataFrame:
+        """Pairs with a word, the product of their units and the bits that both have, or else with nulls."""
+        common = [*pairs.columns, "units_a * units_b AS units"]
+        if self._words.facts["is_flat"]:
+            both = lookup_both(pairs, self._words, "item", "left")
+            return both.selectExpr(*common, "word_a AS word", "bits_a & bits_b AS bits")
+        # The words of the smaller set are looked up in the larger, so a bestseller's many words cost nothing.
+        sized = lookup_both(pairs, self._items.project("item", "words"), "item", "left")
+        items = "if(coalesce(words_a, 0) <= coalesce(words_b, 0), array(item_a, item_b), array(item_b, item_a))"
+        ordered = sized.selectExpr(*pairs.columns, f"{items}[0] AS smaller", f"{items}[1] AS larger")
+        own = self._words.project("item AS smaller", "word", "units AS units_a", "bits AS bits_a")
+        other = self._words.project("item AS larger", "word", "units AS units_b", "bits AS bits_b")
+        both = lookup(lookup(ordered, own, "smaller", "left"), other, ["larger", "word"], "left")
+        return both.selectExpr(*common, "word", "bits_a & bits_b AS bits")
+
+
+def _cheapest_signatures(entries: Stored, least: int) -> Stored:
+    """Keys (giant, other_giant) of which two items share one if they have ``least`` giants in common.
+
+    Such items still share a giant when each leaves out its ``least - 1`` largest, and two when it leaves out one
+    fewer. Couples of giants tell far more items apart, but an item in many giants has many; so both are measured.
     """
-    held = store(holdings)
-    holders = store(
-        held.frame.groupBy("item").agg(
-            F.expr("collect_list(giant) AS giants"), F.expr("collect_list(if(is_paired, giant, NULL)) AS counted")
-        )
-    )
-    common = store(lookup(held.project("giant", "item"), holders.where(f"size(giants) >= {least}"), "item", "semi"))
-    if common.rows:
-        seekers = common if items is None else lookup(common, items, "item", "semi")
-        own = join_and_reduce(seekers, common.project("giant", "item AS partner"), "giant", "item", _named_pairs)
-        pairs = pairs.unionByName(own.withColumn(count, F.lit(0))).groupBy(*_PAIR).agg(F.sum(count).alias(count))
-    missing = "array_size(array_intersect(giants_a, giants_b)) - array_size(array_intersect(counted_a, counted_b))"
-    marked = lookup_both(pairs, holders, "item", "left")
-    return marked.selectExpr(*_PAIR, f"{count} + coalesce({missing}, 0) AS {count}")
-
-
-def _named_pairs(matches: DataFrame) -> DataFrame:
-    different = matches.where("item != partner").select("item", "partner").distinct()
-    return different.selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b")
+    sizes = entries.frame.groupBy("giant").count()
+    largest = store(top_k(lookup(entries, sizes, "giant"), "item", [F.desc("count"), "giant"], max(least - 1, 1)))
+
+    def leaving_out(number: int) -> DataFrame:
+        dropped = largest.where(f"rank <= {number}").project("item", "giant")
+        return lookup(entries, dropped, ["item", "giant"], "anti", even_keys=True)
+
+    singles = store(leaving_out(least - 1).withColumn("other_giant", F.col("giant")))
+    if least == 1 or (matches := JoinLoad.within(singles, "giant").matches) <= limits.task_rows(entries.spark):
+        return singles
+    kept = store(leaving_out(least - 2))
+    if (load := JoinLoad.within(kept, ["item", "members"])).matches >= matches:
+        return singles
+    named = ("item", "members", "giant_a AS giant", "giant_b AS other_giant")
+    couples = store(reduce_pairs(kept, ["item", "members"], "giant", lambda pairs: pairs.selectExpr(*named), load))
+    return couples if JoinLoad.within(couples, ["giant", "other_giant"]).matches < matches else singles

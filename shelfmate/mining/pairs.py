@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.dates import utc_day
 from shelfmate.limits import group_rows, require_positive
-from shelfmate.mining.giants import admit_giants
+from shelfmate.mining.giants import GiantSets, find_giants, giant_sets
 from shelfmate.operators.diagnostics import sweep
 from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup, reduce_pairs
 from shelfmate.operators.ranking import global_rank
@@ -128,36 +128,25 @@ def partner_counts(items: Table, levels: Sequence[int]) -> DataFrame:
     """
     items = store(items)
     items = items.project("basket_id", "item", "units" if "units" in items.frame.columns else "1L AS units")
-    giants = [basket for basket, _ in admit_giants(items.frame, "basket_id", [])]
-    in_giants = " + ".join(["0", *(f"coalesce(bulk_a[{n}] * bulk_b[{n}], 0)" for n in range(len(giants)))])
-    is_giant = F.col("basket_id").isin(giants)
+    giants = find_giants(items, "basket_id")
+    sets = GiantSets(giant_sets(lookup(items, giants, "basket_id")))
 
     def sums(term: str) -> list[Column]:
         return [F.expr(f"sum({term.format(level=level)}) AS partners_{level}") for level in levels]
 
     def corrections(matches: DataFrame) -> DataFrame:
         pairs = matches.where("item_a != item_b").groupBy("item_a", "item_b")
-        supports = pairs.agg(F.expr("sum(units_a * units_b) AS usual"), F.expr(f"max({in_giants}) AS bulk"))
-        return supports.groupBy("item_a").agg(*sums("int(usual + bulk >= {level}) - int(bulk >= {level})"))
-
-    def reduce_all(table: Stored, group: str, owner: str, reduce: Reduce) -> DataFrame:
-        return join_and_reduce(as_side(table, "a", group), as_side(table, "b", group), group, owner, reduce)
-
-    if not giants:
-        return reduce_all(items, "basket_id", "item_a", corrections)
-    units = (F.sum(F.when(F.col("basket_id") == basket, F.col("units")).otherwise(0)) for basket in giants)
-    bulks = store(items.frame.where(is_giant).groupBy("item").agg(F.array(*units).alias("bulk")))
-    classes = bulks.frame.groupBy("bulk").count().selectExpr("*", "posexplode(bulk) AS (giant, units)")
-
-    def by_class(matches: DataFrame) -> DataFrame:
-        pairs = matches.select("bulk_a", "bulk_b", "count_b").distinct()
-        return pairs.groupBy("bulk_a").agg(*sums(f"if({in_giants} >= {{level}}, count_b - int(bulk_a = bulk_b), 0)"))
-
-    through_giants = reduce_all(store(classes.where("units > 0")), "giant", "bulk_a", by_class)
-    usual = store(lookup(items.where(~is_giant), bulks, "item", "left"))
-    counted = lookup(as_side(bulks, "a"), through_giants, "bulk_a").drop("bulk_a")
-    both = counted.unionByName(reduce_all(usual, "basket_id", "item_a", corrections))
-    return both.groupBy("item_a").agg(*sums("partners_{level}"))
+        supports = sets.with_support(pairs.agg(F.expr("sum(units_a * units_b) AS usual")))
+        return supports.groupBy("item_a").agg(*sums("int(usual + in_giants >= {level}) - int(in_giants >= {level})"))
+
+    usual = store(lookup(items, giants, "basket_id", "anti")) if giants.rows else items
+    counts = join_and_reduce(*(as_side(usual, side, "basket_id") for side in "ab"), "basket_id", "item_a", corrections)
+    if not giants.rows:
+        return counts
+    by_class = sets.class_pairs().groupBy(F.col("item_a").alias("leader"))
+    through_giants = by_class.agg(*sums("if(in_giants >= {level}, members_b - int(item_a = item_b), 0)"))
+    counted = lookup(sets.classes.project("item AS item_a", "leader"), through_giants, "leader").drop("leader")
+    return counted.unionByName(counts).groupBy("item_a").agg(*sums("partners_{level}"))
 
 
 def decayed_partners(items: DataFrame, today: date, half_life_days: float, k: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.mining.giants import admit_giants
+from shelfmate.mining.giants import GiantSets, find_giants, giant_sets
 from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce, lookup
 from shelfmate.sources.scratch import Stored, store
 
@@ -19,8 +19,8 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
     """(item_sequence, n_users) from purchases (user_id, item, event_time).
 
     A user supports a sequence by buying its items at strictly increasing times. A frequent sequence has an
-    ordinary supporter, or consists of items that ``min_users`` giant accounts hold. So giants make candidates
-    of such items alone, and are otherwise only checked against the candidates of the others.
+    ordinary supporter, or ``min_users`` giant accounts hold all of its items. So giants make candidates of such
+    pairs alone, which their sets name, and are otherwise only checked against the candidates of the others.
     """
     limits.require_positive(min_users=min_users)
     purchases = store(purchases.select("user_id", "item", "event_time").dropna().distinct())
@@ -29,14 +29,12 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
             F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time")
         )
     )
-    giants = [user for user, _ in admit_giants(spans.frame, "user_id", [])]
-    is_giant = F.col("user_id").isin(giants)
-    holders = spans.frame.groupBy("item").agg(F.count("*").alias("users"), F.count_if(is_giant).alias("giants"))
-    popular = lookup(spans, holders.where(f"users >= {min_users}").drop("users"), "item")
-    paired = store(popular.where(~is_giant | (F.col("giants") >= min_users)).drop("giants"))
-    counter = _SupportCounter(purchases, spans, giants, min_users)
-
-    starts = paired.project("user_id", "item AS first", "first_time")
+    popular = store(lookup(spans, spans.frame.groupBy("item").count().where(f"count >= {min_users}"), "item", "semi"))
+    giants = find_giants(spans, "user_id")
+    paired = store(lookup(popular, giants, "user_id", "anti")) if giants.rows else popular
+    counter = _GiantCounter(min_users, purchases, popular, giants) if giants.rows else _Counter(min_users)
+
+    starts = paired.project("user_id", "item AS first", "first_time", "false AS is_giant")
     ends = paired.project("user_id", "item AS last", "last_time")
     load = JoinLoad.within(paired, "user_id")
 
@@ -45,15 +43,15 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
         return join_and_reduce(starts, ends, "user_id", "first", lambda rows: reduce(rows.where(in_order)), load)
 
     # The steps from one item to another are made twice, so that only the frequent ones are ever written.
-    pairs = store(counter.confirm(reduce_steps(lambda rows: counter.count(rows, "first", "last"))))
+    pairs = store(counter.frequent_pairs(reduce_steps(lambda rows: counter.count(rows, "first", "last"))))
     frequent = pairs.project("first", "last")
-    steps = store(reduce_steps(lambda rows: lookup(rows, frequent, ["first", "last"], "semi")))
+    steps = store(counter.all_steps(reduce_steps(lambda rows: lookup(rows, frequent, ["first", "last"], "semi"))))
 
     def count_triples(matches: DataFrame) -> DataFrame:
         viable = lookup(matches.where("middle_time < last_time"), frequent, ["first", "last"], "semi")
         return counter.count(viable, "first", "middle", "last")
 
-    heads = _with_middle_time(steps.frame.selectExpr("user_id", "first", "last AS middle", "first_time"), purchases)
+    heads = _with_middle_time(steps.frame.withColumnRenamed("last", "middle").drop("last_time"), purchases)
     tails = steps.project("user_id", "first AS middle", "last", "last_time")
     triples = counter.confirm(join_and_reduce(heads, tails, ["user_id", "middle"], ["first", "middle"], count_triples))
     return pairs.frame.selectExpr("array(first, last) AS item_sequence", "n_users").union(
@@ -63,42 +61,78 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
 
 def _with_middle_time(heads: DataFrame, purchases: Stored) -> DataFrame:
     """Add the user's earliest purchase of ``middle`` after ``first_time`` to (user_id, first, middle)."""
-    head = ["user_id", "first", "middle"]
+    kept = [name for name in heads.columns if name != "first_time"]
     return join_and_reduce(
         heads,
         purchases.project("user_id", "item AS middle", "event_time"),
         ["user_id", "middle"],
-        head,
-        lambda rows: rows.where("event_time > first_time").groupBy(*head).agg(F.expr("min(event_time) AS middle_time")),
+        ["user_id", "first", "middle"],
+        lambda rows: rows.where("event_time > first_time").groupBy(*kept).agg(F.expr("min(event_time) AS middle_time")),
     )
 
 
-class _SupportCounter:
-    """Counts the ordinary supporters of sequences, then adds the giant ones."""
+class _Counter:
+    """Counts the supporters of sequences where all of them are ordinary users."""
 
-    def __init__(self, purchases: Stored, spans: Stored, giants: list[int], min_users: int) -> None:
-        self._purchases = purchases
-        self._giants = len(giants)
-        self._is_giant = F.col("user_id").isin(giants)
+    def __init__(self, min_users: int) -> None:
         self._min_users = min_users
-        self._giant_spans = store(spans.frame.where(self._is_giant)) if giants else None
 
     def count(self, supporters: DataFrame, *sequence: str) -> DataFrame:
-        """The sequences that are frequent if every giant supports them too."""
-        counts = supporters.groupBy(*sequence).agg(F.count_if(~self._is_giant).alias("n_users"))
-        return counts.where(f"n_users >= {self._min_users - self._giants}")
+        """The sequences that can be frequent, with their ordinary supporters."""
+        return supporters.groupBy(*sequence).agg(F.count("*").alias("n_users")).where(f"n_users >= {self._min_users}")
+
+    def confirm(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that are frequent, with all of their supporters."""
+        return candidates
+
+    def frequent_pairs(self, candidates: DataFrame) -> DataFrame:
+        """Like :meth:`confirm`, with the pairs that have no ordinary supporter."""
+        return candidates
+
+    def all_steps(self, ordinary: DataFrame) -> DataFrame:
+        """The steps from which longer sequences are put together."""
+        return ordinary
+
+
+class _GiantCounter(_Counter):
+    """Adds the giant supporters, of whom only those are looked at who hold both ends of a sequence."""
+
+    def __init__(self, min_users: int, purchases: Stored, spans: Stored, giants: Stored) -> None:
+        super().__init__(min_users)
+        self._purchases = purchases
+        self._spans = store(lookup(spans, giants, "user_id"))
+        self._sets = GiantSets(giant_sets(self._spans.frame))
+        self._own_pairs = store(self._sets.pairs(min_users)).frame.toDF("first", "last")
+
+    def count(self, supporters: DataFrame, *sequence: str) -> DataFrame:
+        counts = supporters.groupBy(*sequence).agg(F.expr("count_if(NOT is_giant) AS n_users"))
+        hopeful = self._sets.with_support(_as_pairs(counts)).where(f"n_users + in_giants >= {self._min_users}")
+        return hopeful.select(*counts.columns)
 
     def confirm(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are frequent with the giants who really support them."""
-        if self._giant_spans is None:
-            return candidates
         sequence, stored = candidates.columns[:-1], store(candidates)
-        begun = lookup(stored, self._giant_spans.project("user_id", "item AS first", "first_time"), "first")
-        ends = self._giant_spans.project("user_id", "item AS last", "last_time")
-        supported = store(lookup(begun, ends, ["user_id", "last"]).where("first_time < last_time")).frame
+        supported = store(self._with_steps(stored.frame.select(*sequence).distinct())).frame
         if "middle" in sequence:
             heads = supported.select("user_id", "first", "middle", "first_time").distinct()
             timed = lookup(supported, _with_middle_time(heads, self._purchases), ["user_id", "first", "middle"])
             supported = timed.where("middle_time < last_time")
         votes = stored.frame.union(supported.selectExpr(*sequence, "1L"))
         return votes.groupBy(*sequence).agg(F.expr("sum(n_users) AS n_users")).where(f"n_users >= {self._min_users}")
+
+    def frequent_pairs(self, candidates: DataFrame) -> DataFrame:
+        return self.confirm(candidates.union(self._own_pairs.withColumn("n_users", F.lit(0))))
+
+    def all_steps(self, ordinary: DataFrame) -> DataFrame:
+        steps = self._with_steps(self._own_pairs).withColumn("is_giant", F.lit(True))
+        return ordinary.union(steps.select(*ordinary.columns))
+
+    def _with_steps(self, sequences: DataFrame) -> DataFrame:
+        """Repeat sequences for every giant who buys their first item before their last, with those times."""
+        starts = self._spans.project("giant", "item AS first", "user_id", "first_time")
+        ends = self._spans.project("giant", "item AS last", "last_time")
+        begun = lookup(self._sets.holders(_as_pairs(sequences)), starts, ["giant", "first"])
+        return lookup(begun, ends, ["giant", "last"]).where("first_time < last_time")
+
+
+def _as_pairs(sequences: DataFrame) -> DataFrame:
+    return sequences.selectExpr("*", "first AS item_a", "last AS item_b")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.mining.giants import add_giants, admit_giants
+from shelfmate.mining.giants import GiantSets, find_giants, giant_sets, united
 from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both
 from shelfmate.operators.preferences import holdings
+from shelfmate.similarity.search import both_directions
 from shelfmate.sources.ledger import Ledger, summed
-from shelfmate.sources.scratch import Stored, store
+from shelfmate.sources.scratch import Stored, Table, store
 
 _PAIR = ["item_a", "item_b"]
 
@@ -22,60 +23,50 @@ def _last_written(similarities: DataFrame) -> DataFrame:
 
 _FOLDS = {
     "audiences": summed(["item"], "users"),
-    "overlaps": summed(_PAIR, "shared_users"),
+    "giant_sets": united,
+    "overlaps": lambda changes: changes.groupBy(*_PAIR).agg(F.sum("shared_users").alias("shared_users")),
     "similarities": _last_written,
 }
 
+# Overlaps are stored under both of their items, so that one bucket holds all of an item's.
+_KEYS = {"holdings": "user_id", "giants": "user_id", "audiences": "item", "giant_sets": "item", "overlaps": "item_a"}
+
 
 class IncrementalSimilarity:
     """The Tanimoto similarities of items with at least ``min_shared_users`` in common.
 
     Only a user's new items are paired, with each other and with that user's history, and only the similarities
-    of items that gained a user are written again. Known (user, item) pairs are dropped first, so a repeated
+    of items that gained a user are written again. Of the stored tables, a delivery reads just the buckets of its
+    users, of their new items and of those items' partners. Known (user, item) pairs are dropped first, so a repeated
     delivery adds nothing, and a delivery is committed whole or not at all.
 
-    Giant accounts, such as crawlers, have their items left ``unpaired``. They are added to the pairs that other
-    users make, and pair only the items that enough of them have in common.
+    The overlaps count ordinary users only. Giant accounts, such as crawlers, are kept as :class:`GiantSets` and added
+    when a pair is scored. A pair that enough giants hold is listed among the overlaps even without an ordinary user.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_shared_users: int = 2) -> None:
         limits.require_positive(min_shared_users=min_shared_users)
-        self._ledger = Ledger(spark, path, _FOLDS)
+        self._ledger = Ledger(spark, path, _FOLDS, _KEYS)
         self._min_shared_users = min_shared_users
 
     def update(self, delivery: DataFrame) -> None:
         """Take in a delivery of the preference log."""
         held = self._with_history(store(holdings(delivery).withColumnRenamed("item_id", "item")))
-        number = self._ledger.fact("deliveries", 0) + 1
+        number, giants_before = self._ledger.fact("deliveries", 0) + 1, self._ledger.fact("giants", 0)
         if number > 1 and not held.facts["new_rows"]:
             return
-        giants = admit_giants(held.frame, "user_id", self._ledger.fact("giants", []))
-        is_giant = F.col("user_id").isin([user for user, _ in giants])
+        giants = self._giants_among(held, giants_before)
+        marked = store(lookup(held, giants, "user_id", "left"))
         new = held.where("is_new").project("user_id", "item")
-        gains = store(new.frame.groupBy("item").agg(F.expr("count(*) AS users")))
-        added = {
-            "holdings": new.frame,
-            "unpaired": new.frame.where(is_giant),
-            "audiences": gains.frame,
-            "overlaps": store(_new_overlaps(new.where(~is_giant), held), as_parquet=True).frame,
-        }
-
-        def updated(table: str) -> DataFrame:
-            return self._ledger.read(table).unionByName(added[table]) if number > 1 else added[table]
-
-        overlaps = added["overlaps"]
-        if number > 1:
-            overlaps = self._ledger.fold("overlaps", _touching(updated("overlaps"), gains))
-        if giants:
-            unpaired = updated("unpaired").withColumn("unpaired", F.lit(True))
-            crawled = updated("holdings").where(is_giant).join(unpaired, ["user_id", "item"], "left")
-            crawled = crawled.selectExpr("user_id AS giant", "item", "unpaired IS NULL AS is_paired")
-            overlaps = add_giants(overlaps, "shared_users", crawled, self._min_shared_users, gains)
-        audiences = self._ledger.fold("audiences", updated("audiences"))
-        pairs = lookup_both(overlaps.where(f"shared_users >= {self._min_shared_users}"), audiences, "item")
-        similarity = "shared_users / (users_a + users_b - shared_users) AS similarity"
-        added["similarities"] = pairs.selectExpr(*_PAIR, "shared_users", similarity, f"{number} AS delivery")
-        self._ledger.commit(added, deliveries=number, giants=giants)
+        added = {"holdings": new.frame, "audiences": store(new.frame.groupBy("item").agg(F.count("*").alias("users")))}
+        changes = _overlap_changes(marked)
+        if giants.rows:
+            added["giants"] = giants.frame.where("is_admitted").drop("is_admitted")
+            added["giant_sets"] = store(giant_sets(marked.frame.where("is_admitted OR is_new AND giant IS NOT NULL")))
+            changes = changes.union(self._pairs_of_giants(marked, added["giant_sets"]))
+        added["overlaps"] = store(changes)
+        added["similarities"] = self._rescore(added).withColumn("delivery", F.lit(number))
+        self._ledger.commit(added, deliveries=number, giants=giants_before + giants.facts["admitted"])
 
     def similarities(self) -> DataFrame:
         return self._ledger.read("similarities").drop("delivery")
@@ -84,25 +75,68 @@ class IncrementalSimilarity:
         """(user_id, item, is_new) for everything that the delivery's users hold now."""
         held = delivered.frame.withColumn("is_new", F.lit(True))
         if self._ledger.has("holdings"):
-            users = delivered.frame.select("user_id").distinct()
-            history = lookup(self._ledger.read("holdings"), users, "user_id", "semi").withColumn("is_new", F.lit(False))
+            history = self._ledger.matching("holdings", delivered).withColumn("is_new", F.lit(False))
             held = held.unionByName(history).groupBy("user_id", "item").agg(F.expr("every(is_new) AS is_new"))
         return store(held, new_rows="count_if(is_new)")
 
+    def _giants_among(self, held: Stored, giants_before: int) -> Stored:
+        """(user_id, giant, is_admitted): who was a giant before, and stays one, and who becomes one now."""
+        if giants_before:
+            known = store(self._ledger.matching("giants", held))
+            others = lookup(held, known, "user_id", "anti")
+            giants = known.frame.union(find_giants(others, "user_id", giants_before).frame)
+        else:
+            giants = find_giants(held, "user_id").frame
+        return store(giants.withColumn("is_admitted", F.col("giant") >= giants_before), admitted="count_if(is_admitted)")
+
+    def _pairs_of_giants(self, marked: Stored, new_sets: Stored) -> DataFrame:
+        """Overlaps of no users for the pairs that enough giants may hold only now. A giant of the delivery is one."""
+        sets = GiantSets(self._current("giant_sets", marked.where("giant IS NOT NULL"), new_sets.frame))
+        pairs = sets.pairs(self._min_shared_users, new_sets.frame.select("item").distinct()).where("item_a != item_b")
+        return both_directions(pairs, *_PAIR).distinct().withColumn("shared_users", F.lit(0))
+
+    def _rescore(self, added: dict[str, Table]) -> DataFrame:
+        """The present similarities of the items that gain a user."""
+        gains = added["audiences"]
+        own = lookup(added["overlaps"], gains.project("item AS item_a"), "item_a", "semi")
+        pairs = store(self._current("overlaps", gains.project("item AS item_a"), own)).frame
+        items = store(pairs.selectExpr("explode(array(item_a, item_b)) AS item").distinct())
+        if "giant_sets" in added or self._ledger.has("giant_sets"):
+            new_sets = added["giant_sets"].frame if "giant_sets" in added else None
+            pairs = GiantSets(self._current("giant_sets", items, new_sets)).with_support(pairs)
+            pairs = pairs.withColumn("shared_users", F.expr("shared_users + in_giants"))
+        audiences = self._current("audiences", items, gains.frame)
+        audiences = lookup(audiences, gains.project("item", "true AS gains"), "item", "left", even_keys=True)
+        return (
+            lookup_both(pairs.where(f"shared_users >= {self._min_shared_users}"), audiences, "item")
+            .where("item_a < item_b OR gains_b IS NULL")
+            .selectExpr(
+                "least(item_a, item_b) AS item_a",
+                "greatest(item_a, item_b) AS item_b",
+                "shared_users",
+                "shared_users / (users_a + users_b - shared_users) AS similarity",
+            )
+        )
 
-def _new_overlaps(new: Stored, held: Stored) -> DataFrame:
-    """The users that pairs gain. A pair may have two rows, one from each of its items."""
+    def _current(self, table: str, keys: Table, changes: DataFrame | None) -> DataFrame:
+        """The stored rows of some keys, together with the changes that are not committed yet."""
+        if not self._ledger.has(table):
+            return self._ledger.fold(table, changes)
+        stored = self._ledger.matching(table, keys)
+        return stored if changes is None else self._ledger.fold(table, stored.unionByName(changes))
 
-    def count(matches: DataFrame) -> DataFrame:
-        counts = matches.where("NOT is_new OR item < partner").groupBy("item", "partner").count()
-        return counts.selectExpr(
-            "least(item, partner) AS item_a", "greatest(item, partner) AS item_b", "count AS shared_users"
-        )
 
-    return join_and_reduce(new, held.project("user_id", "item AS partner", "is_new"), "user_id", "item", count)
+def _overlap_changes(marked: Stored) -> DataFrame:
+    """What pairs gain from ordinary users, less the earlier pairs of the users who become giants; in both orders."""
+    paired = marked.where("giant IS NULL OR is_admitted AND NOT is_new").project(
+        "user_id", "item", "CASE WHEN is_admitted THEN -1 WHEN is_new THEN 1 ELSE 0 END AS change"
+    )
 
+    def count(matches: DataFrame) -> DataFrame:
+        pairs = matches.where("item != partner").groupBy("item", "partner")
+        counts = pairs.agg(F.expr("sum(change) AS forward"), F.expr("count_if(is_passive) AS backward"))
+        both = counts.selectExpr("stack(2, item, partner, forward, partner, item, backward)")
+        return both.toDF(*_PAIR, "shared_users").where("shared_users != 0")
 
-def _touching(pairs: DataFrame, items: Stored) -> DataFrame:
-    """The pairs with at least one of the items."""
-    marked = lookup_both(pairs, items.project("item", "true AS touched"), "item", "left")
-    return marked.where("touched_a OR touched_b").select(*pairs.columns)
+    partners = paired.project("user_id", "item AS partner", "change = 0 AS is_passive")
+    return join_and_reduce(paired.where("change != 0"), partners, "user_id", "item", count)

@@ -10,12 +10,12 @@ from shelfmate.limits import require_positive
 from shelfmate.operators.joins import join_and_reduce, lookup
 from shelfmate.operators.matrices import UNIT_LENGTH, pack_vectors, rescale_rows
 from shelfmate.operators.ranking import best_first, global_rank, top_k
-from shelfmate.sources.scratch import Table, in_place, store
-from shelfmate.sources.tables import write_table
+from shelfmate.sources.buckets import BucketedTable
+from shelfmate.sources.scratch import Table, store
 
 
-def write_inverted_index(cells: Table, path: str, segment_size: int = 1000) -> DataFrame:
-    """Store a matrix's columns at unit row length, and return them: (col_id, segment, nnz, row_ids, weights).
+def write_inverted_index(cells: Table, path: str, segment_size: int = 1000) -> BucketedTable:
+    """Store a matrix's columns at unit row length, in buckets of col_id: (col_id, segment, nnz, row_ids, weights).
 
     A column's rows ascend through consecutive segments of ``segment_size``, and ``nnz`` counts all of them. Cells
     are numbered by range, so neither a record nor a task grows with the length of a column.
@@ -26,17 +26,21 @@ def write_inverted_index(cells: Table, path: str, segment_size: int = 1000) -> D
     segment = F.expr(f"int((rank - first_rank) DIV {segment_size})")
     placed = lookup(ranked, columns, "col_id").withColumn("segment", segment)
     arrays = {"row_id": "row_ids", "weight": "weights"}
-    return write_table(pack_vectors(placed, ["col_id", "segment", "nnz"], arrays), path)
+    return BucketedTable.write(pack_vectors(placed, ["col_id", "segment", "nnz"], arrays), path, "col_id")
 
 
-def search_index(index: DataFrame, lookups: Table, k: int = 100) -> DataFrame:
-    """(lookup_id, neighbour_id, rank, similarity): for every row of the cells ``lookups``, the best stored rows."""
-    postings = index.selectExpr("col_id", "inline(arrays_zip(row_ids, weights)) AS (neighbour_id, stored)")
+def search_index(index: BucketedTable, lookups: Table, k: int = 100) -> DataFrame:
+    """(lookup_id, neighbour_id, rank, similarity): for every row of the cells ``lookups``, the best stored rows.
+
+    Only the buckets of the lookups' columns are read.
+    """
     units = rescale_rows(lookups, [UNIT_LENGTH]).project("row_id AS lookup_id", "col_id", "weight")
+    segments = index.matching(units)
+    postings = segments.selectExpr("col_id", "inline(arrays_zip(row_ids, weights)) AS (neighbour_id, stored)")
 
     def best(matches: DataFrame) -> DataFrame:
         cosines = matches.groupBy("lookup_id", "neighbour_id").agg(F.expr("least(sum(weight * stored), 1D) AS cosine"))
         ranked = top_k(cosines.where(comparable("cosine") > 0), "lookup_id", best_first("cosine", "neighbour_id"), k)
         return ranked.selectExpr("lookup_id", "neighbour_id", "rank", "cosine AS similarity")
 
-    return join_and_reduce(units, in_place(postings), "col_id", "lookup_id", best)
+    return join_and_reduce(units, postings, "col_id", "lookup_id", best)

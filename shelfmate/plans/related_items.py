@@ -26,11 +26,15 @@ class MiningSettings:
     count_repeats: bool = True
     text: TextFormat = TextFormat()
 
+    def read_items(self, spark: SparkSession, inputs: Paths) -> DataFrame:
+        """Transaction text as the rows (basket_id, item[, units]) that the miner takes."""
+        baskets = read_transactions(spark, inputs, self.splitter, self.text)
+        return count_units(occurrences(baskets)) if self.count_repeats else item_sets(baskets)
+
 
 def run_mining(spark: SparkSession, inputs: Paths, output: str, settings: MiningSettings = MiningSettings()) -> Mined:
     """Write ``output/frequencies`` and ``output/patterns``, and return them as read back."""
-    baskets = read_transactions(spark, inputs, settings.splitter, settings.text)
-    mined = settings.miner(count_units(occurrences(baskets)) if settings.count_repeats else item_sets(baskets))
+    mined = settings.miner(settings.read_items(spark, inputs))
     patterns = write_table(mined.patterns, f"{output}/patterns")
     return Mined(write_table(mined.frequencies, f"{output}/frequencies"), patterns)
 

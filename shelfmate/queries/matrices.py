@@ -55,7 +55,7 @@ def segmented_inverted_index(spark: SparkSession, sf_dir: str, segment_size: int
     """Every item's users with their ratings at unit user length, in stored segments that no bestseller outgrows."""
     by_user = as_matrix(user_ratings(spark, sf_dir), rows="user_id")
     index = write_inverted_index(by_user, f"{new_workspace(spark, 'inverted-index')}/segments", segment_size)
-    return index.selectExpr("col_id AS item_id", "segment", "row_ids AS user_ids", "weights", "nnz")
+    return index.read().selectExpr("col_id AS item_id", "segment", "row_ids AS user_ids", "weights", "nnz")
 
 
 SEGMENTED_INVERTED_INDEX_SQL = f"""

@@ -9,6 +9,7 @@ from shelfmate.mining import itemsets, pairs
 from shelfmate.mining.miners import ItemsetMiner
 from shelfmate.mining.sequences import frequent_sequences
 from shelfmate.operators.baskets import occurrences, order_parts, transaction_lines
+from shelfmate.plans.bundle_index import BundleIndex, proposed_bundles
 from shelfmate.plans.related_items import MiningSettings, run_mining
 from shelfmate.queries import definitions as sql
 from shelfmate.queries.inputs import EXPORTED, basket_items, export_text, line_occurrences, line_units
@@ -177,3 +178,22 @@ SELECT m.*, coalesce(e.support, 0) AS previous_support, (m.support / v.n) / ((pr
 FROM monthly m JOIN volumes v USING (month_start) JOIN volumes p ON p.month_start = m.month_start - INTERVAL 1 MONTH
 LEFT JOIN monthly e ON e.month_start = p.month_start AND e.item_a = m.item_a AND e.item_b = m.item_b
 WHERE m.support >= 2 AND m.support * p.n >= 2 * (previous_support + 1) * v.n"""
+
+
+def lookup_bundle_supports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the items of each order were bought whole in the transaction text, answered from a stored index."""
+    index = BundleIndex.write(line_occurrences(spark, sf_dir).distinct(), f"{new_workspace(spark, 'bundles')}/index")
+    return index.supports(proposed_bundles(load_table(spark, sf_dir, "baskets")))
+
+
+LOOKUP_BUNDLE_SUPPORTS_SQL = f"""
+WITH {sql.line_items()},
+bundles AS (SELECT DISTINCT list_sort(list_distinct(list_filter(item_list, lambda x: x <> ''))) AS bundle FROM baskets),
+numbered AS MATERIALIZED (SELECT bundle, len(bundle) AS size, row_number() OVER () AS id FROM bundles WHERE size > 0),
+members AS (SELECT id, size, unnest(bundle) AS item FROM numbered),
+whole AS (SELECT id FROM members JOIN items USING (item) GROUP BY id, size, basket_id HAVING count(*) = size),
+commonest AS (
+    SELECT id, coalesce(max(freq), 0) AS max_freq
+    FROM members LEFT JOIN (SELECT item, count(*) AS freq FROM items GROUP BY ALL) USING (item) GROUP BY ALL)
+SELECT bundle, coalesce(n, 0) AS support, max_freq, coalesce(n, 0) / nullif(max_freq, 0) AS confidence
+FROM numbered JOIN commonest USING (id) LEFT JOIN (SELECT id, count(*) AS n FROM whole GROUP BY ALL) USING (id)"""

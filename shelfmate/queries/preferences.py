@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmate.operators import diagnostics
 from shelfmate.operators.preferences import Preparation, indexed_items, ratings, sample_vectors, user_vectors
 from shelfmate.operators.ranking import top_k_with_cutoff
+from shelfmate.plans.crawlers import run_quarantine
 from shelfmate.plans.item_similarity import TRAINING_DAYS
 from shelfmate.plans.preference_matrix import read_rating_matrix, run_preparation, validate_lines
 from shelfmate.queries import definitions as sql
@@ -158,3 +159,20 @@ SELECT cap, (SELECT count(*) FROM users WHERE n > cap) AS users_capped,
        (SELECT coalesce(sum(least(n, cap) * (least(n, cap) + 1) // 2), 0) FROM users)::BIGINT AS cooccurrences,
        (SELECT count(*) FROM holders WHERE n > cap) AS items_at_risk
 FROM (SELECT unnest([10, 100, 1000, 10000]) AS cap)"""
+
+
+def quarantine_crawlers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's busiest quarter of an hour. Those with over 25 items in one are split off from a clean log."""
+    return run_quarantine(load_table(spark, sf_dir, "preferences"), f"{new_workspace(spark, 'crawlers')}/log").users
+
+
+QUARANTINE_CRAWLERS_SQL = f"""
+WITH {sql.EVENTS},
+spans AS (
+    SELECT user_id, s.event_time AS peak_start, count(DISTINCT v.item_id) AS items
+    FROM views s JOIN views v USING (user_id)
+    WHERE epoch_us(v.event_time) - epoch_us(s.event_time) BETWEEN 0 AND 900e6 GROUP BY ALL),
+{sql.ranked("peaks", "spans", "user_id", "items DESC, peak_start", 1)},
+sizes AS (SELECT user_id, count(*) AS n_rows, count(DISTINCT item_id) AS n_items FROM preferences GROUP BY ALL)
+SELECT user_id, n_rows, n_items, coalesce(items, 0) AS peak_items, peak_start, peak_items > 25 AS is_crawler
+FROM sizes LEFT JOIN peaks USING (user_id) WHERE user_id IS NOT NULL"""

@@ -7,7 +7,6 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.functions.dates import in_window
 from shelfmate.functions.text import parse_day
 from shelfmate.mining.pairs import confident_partners
 from shelfmate.operators.baskets import item_sets
@@ -16,16 +15,12 @@ from shelfmate.queries import definitions as sql
 from shelfmate.queries.inputs import BEFORE_HOLDOUT, NEWEST_DAY
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table
-from shelfmate.streaming.baskets import (
-    BasketSuggestions,
-    DailyItemFrequency,
-    PairRules,
-    PurchaseAttribution,
-    VersionedSuggestions,
-)
+from shelfmate.streaming.baskets import BasketSuggestions, DailyItemFrequency, PairRules, PurchaseAttribution
 from shelfmate.streaming.browsing import CovisitedPairs, SessionBaskets
+from shelfmate.streaming.command import run_command
 from shelfmate.streaming.preferences import PreferenceIngest, RecentUserItems, TopItems
 from shelfmate.streaming.replay import Inbox, delivery_number, replay
+from shelfmate.streaming.suggestions import RuleModels, VersionedSuggestions
 
 
 def stream_preference_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,16 +121,12 @@ def stream_rule_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = VersionedSuggestions(spark, new_workspace(spark, "model-refresh"), trigger={"processingTime": "0.2 seconds"})
     arriving = baskets.where(baskets["dt"] > _MODEL_DAYS[0])
     inbox = Inbox(arriving, f"{job.path}/input", delivery_number(baskets["dt"], _MODEL_DAYS[1:]))
-
-    def retrain(day: date) -> None:
-        job.publish(day, confident_partners(item_sets(baskets.where(in_window(day, TRAINING_DAYS)))))
-
-    retrain(_MODEL_DAYS[0])
+    job.models.retrain(baskets, _MODEL_DAYS[0], TRAINING_DAYS)
     for fortnights_until_restart in ([0, 1], [2]):
         with job.running(inbox.stream) as (query,):
             for fortnight in fortnights_until_restart:
                 if fortnight:
-                    retrain(_MODEL_DAYS[fortnight])
+                    job.models.retrain(baskets, _MODEL_DAYS[fortnight], TRAINING_DAYS)
                 inbox.deliver(fortnight)
                 # The first wait can end with a look at the folder that began before the delivery.
                 query.processAllAvailable()
@@ -152,6 +143,31 @@ FROM baskets LEFT JOIN best USING (basket_id) WHERE dt > DATE '{day}' AND dt <=
 )
 
 
+def stream_suggestion_uptake(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day and model, how many suggested add-ons are bought within a week. The stream is run by its command."""
+    baskets, workspace = load_table(spark, sf_dir, "baskets"), new_workspace(spark, "uptake")
+    arriving, models = baskets.where(baskets["dt"] > _MODEL_DAYS[0]), f"{workspace}/models"
+    inbox = Inbox(arriving, f"{workspace}/input", delivery_number(baskets["dt"], _MODEL_DAYS[1:]))
+    command = ["suggestion-uptake", "--input", inbox.delivered, "--model", models, "--output", f"{workspace}/output"]
+    for fortnight, day in enumerate(_MODEL_DAYS):
+        RuleModels(spark, models).retrain(baskets, day, TRAINING_DAYS)
+        inbox.deliver(fortnight)
+        job = run_command(spark, command)
+    return job.result()
+
+
+STREAM_SUGGESTION_UPTAKE_SQL = f"""
+WITH answers AS ({STREAM_RULE_MODEL_REFRESH_SQL}),
+streamed AS (
+    SELECT DISTINCT * FROM baskets JOIN answers USING (basket_id) WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+taken AS (
+    SELECT DISTINCT s.basket_id, true AS is_taken FROM streamed s JOIN streamed later USING (user_id)
+    WHERE list_contains(later.item_list, s.suggestion)
+      AND epoch_us(later.event_time) - epoch_us(s.event_time) BETWEEN 1 AND 168 * 3600e6)
+SELECT dt, model_version, count(*) AS n_baskets, count(suggestion) AS n_suggested, count(is_taken) AS n_taken
+FROM streamed LEFT JOIN taken USING (basket_id) GROUP BY ALL"""
+
+
 def stream_top_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten items with the most users in every sliding week, as a live fallback list."""
     return replay(TopItems(spark, new_workspace(spark, "top-items")), [load_table(spark, sf_dir, "preferences")])

@@ -21,6 +21,9 @@ from shelfmate.sources.scratch import Table, frame_of, store
 
 MAX_BUCKETS = 1 << 16
 
+# An index is written once and read often, so even a small one is worth dividing.
+INDEX_BUCKETS = 32
+
 _LAYOUT = "_buckets.json"
 _BUCKET = "key_bucket"
 
@@ -38,11 +41,11 @@ class BucketedTable:
     schema: StructType
 
     @classmethod
-    def write(cls, rows: Table, path: str, key: str, min_buckets: int = 32) -> BucketedTable:
+    def write(cls, rows: Table, path: str, key: str) -> BucketedTable:
         """Store a table for many lookups, in place of its earlier version."""
         spark = frame_of(rows).sparkSession
         with Output(spark, path).staged() as draft:
-            write_buckets(rows, draft, key, min_buckets)
+            write_buckets(rows, draft, key, INDEX_BUCKETS)
         return cls.open(spark, path)
 
     @classmethod

@@ -18,6 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,6 +42,10 @@ class Folder:
             prints.append([content.getLength(), content.getFileCount(), entry.getModificationTime()])
         return prints
 
+    def make(self, name: str) -> None:
+        """Make a subfolder, unless it is there."""
+        self._fs.mkdirs(self._at(name))
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, never onto an existing one."""
         target = self._at(new_name)
@@ -71,7 +76,7 @@ class Folder:
     def temporary(self, prefix: str = "run") -> Iterator[str]:
         """Make an empty subfolder with a unique name, and remove it, and only it, afterwards."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
+        self.make(name)
         try:
             yield f"{self.path}/{name}"
         finally:

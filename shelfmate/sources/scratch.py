@@ -43,7 +43,7 @@ def temporary_scratch(spark: SparkSession, folder: str | None = None) -> Iterato
     They are written as Parquet, since checkpoints have one folder for the whole application. Frames made within the
     block cannot be used after it, so it must write its results elsewhere.
     """
-    with Folder(spark, folder or shared_root(spark)).temporary() as path:
+    with Folder(spark, folder or _run_folder.get() or shared_root(spark)).temporary() as path:
         outer = _run_folder.set(path)
         try:
             yield path

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmate.functions.dates import delivered_in_time, time_slot, utc_day
-from shelfmate.mining.giants import add_giants, admit_giants
+from shelfmate.mining.giants import GiantSets, find_giants, giant_sets, united
 from shelfmate.mining.pairs import CONFIDENCE, LOYALTY, item_frequencies, pair_supports, with_item_facts
 from shelfmate.operators.baskets import occurrences
+from shelfmate.operators.joins import lookup
 from shelfmate.operators.preferences import timed_events
 from shelfmate.recommend.neighbourhood import best_add_on
 from shelfmate.similarity.search import both_directions
@@ -22,14 +23,13 @@ from shelfmate.sources.scratch import in_place, store
 from shelfmate.sources.tables import write_table
 from shelfmate.streaming.job import MAX_DELAY_DAYS, Changes, TableJob, watermark_delay
 
-_ANSWER = "basket_id: bigint, suggestion: string, because_of: string, confidence: double"
 
-
-def _distinct_items(baskets: DataFrame, *carried: str) -> DataFrame:
+def distinct_items(baskets: DataFrame, *carried: str) -> DataFrame:
+    """One row per basket and item, found within each row and so without any state."""
     return occurrences(baskets.withColumn("item_list", F.array_distinct("item_list")), *carried)
 
 
-def _first_deliveries(baskets: DataFrame, *carried: str) -> DataFrame:
+def first_deliveries(baskets: DataFrame, *carried: str) -> DataFrame:
     """Each basket once. A repeat may come at any time, so the ids are remembered for good."""
     return baskets.select("basket_id", "item_list", *carried).dropDuplicates(["basket_id"])
 
@@ -78,31 +78,34 @@ class DailyItemFrequency(TableJob):
 class PairRules(TableJob):
     """Keeps item frequencies and pair supports current. A batch writes only its own counts.
 
-    Giant baskets are stored by their items, and count only towards the pairs that can reach ``min_support``.
+    Giant baskets are stored as :class:`GiantSets`, and count only towards the pairs that can reach ``min_support``.
     """
 
     min_support: int = 2
 
     def folds(self) -> Mapping[str, Fold]:
-        return {"frequencies": summed(["item"], "freq"), "supports": summed(["item_a", "item_b"], "support")}
+        supports = summed(["item_a", "item_b"], "support")
+        return {"frequencies": summed(["item"], "freq"), "supports": supports, "giant_sets": united}
 
     def transform(self, baskets: DataFrame) -> DataFrame:
-        return _first_deliveries(baskets)
+        return first_deliveries(baskets)
 
     def changes(self, batch: DataFrame) -> Changes:
-        items = store(_distinct_items(batch))
-        giants = admit_giants(items.frame, "basket_id", self.tables.fact("giants", []))
-        is_giant = F.col("basket_id").isin([basket for basket, _ in giants])
-        counts = {"frequencies": item_frequencies(items), "supports": pair_supports(items.where(~is_giant))}
-        if giants:
-            unpaired = items.frame.where(is_giant)
-            counts["giants"] = unpaired.selectExpr("basket_id AS giant", "item", "false AS is_paired")
-        return Changes(counts, facts={"giants": giants})
+        items = store(distinct_items(batch))
+        giants = find_giants(items, "basket_id", known := self.tables.fact("giants", 0))
+        usual = lookup(items, giants, "basket_id", "anti") if giants.rows else items
+        counts = {"frequencies": item_frequencies(items), "supports": pair_supports(usual)}
+        if giants.rows:
+            counts["giant_sets"] = giant_sets(lookup(items, giants, "basket_id"))
+        return Changes(counts, facts={"giants": known + giants.rows})
 
     def result(self) -> DataFrame:
         supports = self.tables.read("supports")
-        if self.tables.has("giants"):
-            supports = add_giants(supports, "support", self.tables.read("giants"), self.min_support)
+        if self.tables.fact("giants"):
+            sets = GiantSets(self.tables.read("giant_sets"))
+            named = supports.union(sets.pairs(self.min_support).where("item_a < item_b").withColumn("support", F.lit(0)))
+            usual = named.groupBy("item_a", "item_b").agg(F.sum("support").alias("support"))
+            supports = sets.with_support(usual).selectExpr("item_a", "item_b", "support + in_giants AS support")
         pairs = supports.where(f"support >= {self.min_support}").toDF("l_item", "r_item", "support")
         rules = with_item_facts(both_directions(pairs, "l_item", "r_item"), self.tables.read("frequencies"))
         return rules.selectExpr("l_item", "r_item", "support", f"{CONFIDENCE} AS confidence", f"{LOYALTY} AS loyalty")
@@ -120,49 +123,16 @@ class BasketSuggestions(TableJob):
         return super().start(baskets)
 
     def transform(self, baskets: DataFrame) -> DataFrame:
-        return _first_deliveries(baskets)
+        return first_deliveries(baskets)
 
     def changes(self, batch: DataFrame) -> Changes:
-        answers = batch.select("basket_id").join(best_add_on(_distinct_items(batch), self._rules), "basket_id", "left")
+        answers = batch.select("basket_id").join(best_add_on(distinct_items(batch), self._rules), "basket_id", "left")
         return Changes({"answers": answers})
 
     def result(self) -> DataFrame:
         return self.tables.read("answers")
 
 
-class VersionedSuggestions(TableJob):
-    """Answers every arriving basket, once, from the latest rule model that is dated before its ``dt``.
-
-    Every batch looks for models anew, so they can be published while the job runs. A basket that has none gets an
-    answer without a version.
-    """
-
-    def publish(self, version: date, rules: DataFrame) -> None:
-        """Make rules (l_item, r_item, confidence) the model of a day. Batches see all of them or none."""
-        models = self._models()
-        versions = sorted({*models.fact("versions", []), str(version)})
-        models.commit(replace={str(version): rules.select("l_item", "r_item", "confidence")}, versions=versions)
-
-    def transform(self, baskets: DataFrame) -> DataFrame:
-        return _first_deliveries(baskets, "dt")
-
-    def changes(self, batch: DataFrame) -> Changes:
-        models = self._models()
-        published = F.lit(models.fact("versions", [])).cast("array<date>")
-        dated = batch.withColumn("model_version", F.array_max(F.filter(published, lambda day: day < F.col("dt"))))
-        found = self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{_ANSWER}>>))")
-        for (version,) in dated.select("model_version").dropna().distinct().collect():
-            items = _distinct_items(dated.where(F.col("model_version") == version))
-            found = best_add_on(items, models.read(str(version))).unionByName(found)
-        return Changes({"answers": dated.select("basket_id", "model_version").join(found, "basket_id", "left")})
-
-    def result(self) -> DataFrame:
-        return self.tables.read("answers")
-
-    def _models(self) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/models")
-
-
 @dataclass(kw_only=True)
 class PurchaseAttribution(TableJob):
     """Credits each bought item to its buyer's last view of it. Both streams must run in order of dt.
@@ -190,7 +160,7 @@ class PurchaseAttribution(TableJob):
             .withColumn("slot", time_slot("last_seen", self.slot))
         )
         purchases = (
-            _distinct_items(baskets.where(in_time).where("user_id IS NOT NULL"), "user_id", "event_time")
+            distinct_items(baskets.where(in_time).where("user_id IS NOT NULL"), "user_id", "event_time")
             .withWatermark("event_time", delay)
             .dropDuplicates()
             .withColumn("slot", F.explode(F.sequence(*(time_slot(end, self.slot) for end in (earliest, "event_time")))))

@@ -65,6 +65,7 @@ class CovisitedPairs(TableJob):
 
     within: timedelta = timedelta(minutes=10)
     max_delay_days: int = MAX_DELAY_DAYS
+    keys = {"counted": "user_id"}
 
     def folds(self) -> Mapping[str, Fold]:
         return {"pairs": summed(["item_a", "item_b"], "n_users")}
@@ -76,7 +77,6 @@ class CovisitedPairs(TableJob):
         resumed, spans = self.tables.has("recent"), as_spans(batch)
         if resumed:
             spans = spans.unionByName(self.tables.read("recent").drop("slot"))
-        users = store(batch.select("user_id").distinct())
         slots = store(slot_spans(spans, self.within))
         # A new event can pair only with those of its own slot and of the two beside it.
         fresh = slot_spans(as_spans(batch), self.within)
@@ -86,10 +86,11 @@ class CovisitedPairs(TableJob):
         pair = ["least(item, next_item) AS item_a", "greatest(item, next_item) AS item_b"]
         visits = links.selectExpr("user_id", *pair).distinct()
         if resumed:
-            visits = visits.join(lookup(self.tables.read("counted"), users, "user_id", "semi"), visits.columns, "anti")
-        visits = materialize(visits)
+            visits = visits.join(self.tables.matching("counted", batch), visits.columns, "anti")
+        visits = store(visits)
+        gains = visits.frame.groupBy("item_a", "item_b").agg(F.expr("count(*) AS n_users"))
         return Changes(
-            merge={"counted": visits, "pairs": visits.groupBy("item_a", "item_b").agg(F.expr("count(*) AS n_users"))},
+            merge={"counted": visits, "pairs": gains},
             replace={"recent": slots.frame.where(_within_reach(batch, self.max_delay_days, self.within))},
         )
 

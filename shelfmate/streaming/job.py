@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfmate.sources.ledger import Fold, Ledger
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import Table, materialize
 
 # A row is in time if it is delivered on the UTC day of its event or at most this many days later.
 MAX_DELAY_DAYS = 7
@@ -89,19 +89,23 @@ class StreamJob(ABC):
 class Changes(NamedTuple):
     """What one micro-batch does to the job's tables; see :meth:`Ledger.commit`."""
 
-    merge: Mapping[str, DataFrame]
-    replace: Mapping[str, DataFrame] | None = None
+    merge: Mapping[str, Table]
+    replace: Mapping[str, Table] | None = None
     facts: Mapping[str, Any] | None = None
 
 
 class TableJob(StreamJob):
-    """A job that commits each micro-batch, together with its number, to a ledger."""
+    """A job that commits each micro-batch, together with its number, to a ledger.
+
+    ``keys`` names the tables that batches look into, and the column by which each is stored.
+    """
 
     output_mode: ClassVar[str] = "append"
+    keys: ClassVar[Mapping[str, str]] = {}
 
     @cached_property
     def tables(self) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/tables", self.folds())
+        return Ledger(self.spark, f"{self.path}/tables", self.folds(), self.keys)
 
     def folds(self) -> Mapping[str, Fold]:
         return {}

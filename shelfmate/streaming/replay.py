@@ -20,7 +20,8 @@ class Inbox:
         table.withColumn("waiting", delivery).write.partitionBy("waiting").parquet(path)
         # An empty first file gives even a table without rows one batch, and so a result.
         table.limit(0).write.parquet(f"{path}/delivered-start")
-        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(f"{path}/delivered-*")
+        self.delivered = f"{path}/delivered-*"
+        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(self.delivered)
 
     def deliver(self, number: int) -> None:
         if self._folder.exists(f"waiting={number}"):

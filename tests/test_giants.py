@@ -13,11 +13,11 @@ from shelfmate.kernels.branches import search_branches
 from shelfmate.mining import pairs, sequences
 from shelfmate.mining.itemsets import closed_itemsets
 from shelfmate.operators import sessions
-from shelfmate.operators.joins import JoinLoad, join_and_reduce
+from shelfmate.operators.joins import join_and_reduce
 from shelfmate.plans.incremental_similarity import IncrementalSimilarity
 from shelfmate.plans.phases import PhaseRange
 from shelfmate.plans.row_similarity import run_row_similarity
-from shelfmate.similarity import approximate, shortlists
+from shelfmate.similarity import approximate, shortlists, trie
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.search import nearest_rows
 from shelfmate.sources.ledger import Ledger
@@ -29,22 +29,6 @@ from tests.test_similarity import as_cells, assert_lists, crowded_matrix, plain_
 from tests.test_streaming import at, basket, deliver, view
 
 
-@pytest.fixture
-def matches_of(monkeypatch):
-    """Start recording how many rows each multiplying join of a module makes."""
-
-    def record(module):
-        def measured(left, right, on, *rest):
-            made.append(JoinLoad.between(left, right, on).matches)
-            return join_and_reduce(left, right, on, *rest)
-
-        made = []
-        monkeypatch.setattr(module, "join_and_reduce", measured)
-        return made
-
-    return record
-
-
 @pytest.mark.parametrize("session_name", ["pruning_spark", "large_data_spark"])
 def test_an_owner_with_a_third_of_the_matches_is_spread_over_tasks(session_name, request):
     session = request.getfixturevalue(session_name)
@@ -64,10 +48,10 @@ def test_overlapping_crawlers_are_not_paired_up(pruning_spark, large_data_spark,
             matrix[row] = {column: chance.choice(values) for column in columns or [0]}
         assert_lists(nearest_rows(as_cells(session, matrix), Comparison(measure), 3), matrix, Comparison(measure), 3)
 
-    made = matches_of(shortlists)
+    made = matches_of(shortlists, trie)
     cases = [(2, "euclidean", [-1.0, 1.0, 2.0]), (3, "cosine", [1.0]), (3, "loglikelihood", [1.0])]
     in_parallel(check, [(large_data_spark, 2, "tanimoto", [1.0]), *((pruning_spark, *case) for case in cases)])
-    assert len(made) == 8 and max(made) < 330**2 / 3
+    assert len(made) == 24 and max(made) < 330**2 / 3
 
 
 def test_the_row_job_stores_every_pair_with_or_without_pruning(spark, large_data_spark, tmp_path):
@@ -88,7 +72,8 @@ def test_a_later_larger_crawler_is_not_paired_up_either(splitting_spark, tmp_pat
         model.update(splitting_spark.createDataFrame(cells, "user_id bigint, item_id bigint"))
     expected = [(0, 1, 1), (17, 18, 2 / 3), (17, 19, 2 / 3), (18, 19, 1), (150, 151, 1)]
     assert rows(model.similarities().where("shared_users = 2").drop("shared_users")) == expected
-    assert Ledger(splitting_spark, str(tmp_path)).read("overlaps").count() == 2
+    stored = Ledger(splitting_spark, str(tmp_path)).read("overlaps").where("item_a < item_b")
+    assert rows(stored) == [(0, 1, 1), (17, 18, 0), (17, 19, 0), (18, 19, 0), (150, 151, 1)]
 
 
 def test_streamed_rules_store_no_pair_of_a_giant_basket(splitting_spark, tmp_path):

@@ -1,6 +1,5 @@
 """The batch jobs from their entry points: files in, files out, reruns and resumed runs."""
 
-import json
 import math
 from datetime import date
 
@@ -25,17 +24,6 @@ from shelfmate.streaming.baskets import BasketSuggestions
 from tests.support import read_text, rows, write_text
 
 
-@pytest.fixture
-def job(spark, capsys):
-    """Run a command line and return its report."""
-
-    def run(command):
-        main(command.split())
-        return json.loads(capsys.readouterr().out.splitlines()[-1])
-
-    return run
-
-
 def support_alone(support, idf, loyalty):
     return support
 
@@ -256,7 +244,7 @@ def test_indexes_are_exported_under_the_smallest_of_their_ids(spark, tmp_path):
 def test_an_index_in_segments_answers_lookups(spark, tmp_path):
     cells = spark.createDataFrame([(3, 7, 2.0), (1, 7, 3.0), (1, 8, 4.0), (2, 7, -1.0)], ["row_id", "col_id", "weight"])
     index = write_inverted_index(cells, f"{tmp_path}/index", segment_size=2)
-    assert rows(index) == [(7, 0, 3, [1, 2], [0.6, -1.0]), (7, 1, 3, [3], [1.0]), (8, 0, 1, [1], [0.8])]
+    assert rows(index.read()) == [(7, 0, 3, [1, 2], [0.6, -1.0]), (7, 1, 3, [3], [1.0]), (8, 0, 1, [1], [0.8])]
     lookups = spark.createDataFrame([(50, 7, 4.0), (50, 99, 3.0), (51, 99, 1.0)], cells.columns)
     assert rows(search_index(index, lookups)) == [(50, 1, 2, 0.48), (50, 3, 1, 0.8)]
     with pytest.raises(ValueError, match="segment_size"):

@@ -89,7 +89,7 @@ def test_a_user_who_grows_into_a_giant_counts_once_without_being_paired(splittin
     shared = {(a, b): len(users[a] & users[b]) for a, b in combinations(users, 2)}
     expected = [(a, b, n, n / len(users[a] | users[b])) for (a, b), n in shared.items() if n >= 2]
     assert rows(model.similarities()) == expected
-    assert Ledger(splitting_spark, str(tmp_path)).read("overlaps").count() < len(shared) / 4
+    assert Ledger(splitting_spark, str(tmp_path)).read("overlaps").where("item_a < item_b").count() < len(shared) / 4
 
 
 def test_merging_the_changes_gives_the_new_lists(spark, tmp_path):

@@ -3,10 +3,13 @@
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from shelfmate.sources.tables import SCHEMAS
 from shelfmate.streaming.baskets import DailyItemFrequency, PairRules, PurchaseAttribution
 from shelfmate.streaming.browsing import CovisitedPairs, SessionBaskets
 from shelfmate.streaming.preferences import PreferenceIngest, TopItems
+from shelfmate.streaming.suggestions import SuggestionUptake, VersionedSuggestions
 from tests.support import rows
 
 
@@ -98,3 +101,28 @@ def test_either_side_of_an_attribution_may_arrive_first(spark, tmp_path):
     deliver(job, preferences=[view(1, 11, at(8), 15)], baskets=[basket(3, ["10"], at(8), 15)])
     credits = job.result().selectExpr("basket_id", "item", "unix_seconds(last_seen)")
     assert rows(credits) == [(1, "11", at(8).timestamp()), (3, "10", at(1).timestamp())]
+
+
+def test_a_suggestion_is_taken_once_whichever_basket_arrives_first(spark, tmp_path):
+    job, version = SuggestionUptake(spark, str(tmp_path)), date(2023, 12, 31)
+    job.models.publish(version, spark.createDataFrame([("a", "b", 0.5)], ["l_item", "r_item", "confidence"]))
+    deliver(job, baskets=[basket(1, ["a"], at(1), 1), basket(2, ["a"], at(1, -0.001), 1), basket(3, ["b"], at(20), 1)])
+    assert rows(job.result()) == [(date(2024, 1, 1), version, 3, 2, 0)]
+    forget_first_commit(job)
+    guest, purchase = (9, None, ["b"], at(2), date(2024, 1, 21)), basket(4, ["b"], at(8), 21)
+    deliver(job, baskets=[guest, purchase, basket(5, ["a"], at(19), 21), basket(6, ["a"], at(20), 21)])
+    deliver(job, baskets=[purchase, basket(7, ["b"], at(19, 1), 22)])
+    assert rows(job.result().drop("dt", "model_version")) == [(1, 0, 0), (3, 2, 1), (3, 2, 1)]
+    assert rows(job.tables.read("taken"), "basket_id") == [(1,), (5,)] and job.answers().count() == 7
+
+
+def test_the_command_serves_models_from_their_own_folder(spark, job, tmp_path):
+    feed = [basket(1, ["a", "b"], None, 1), basket(2, ["a", "b"], None, 1), basket(3, ["a"], None, 2)]
+    spark.createDataFrame(feed, SCHEMAS["baskets"]).write.parquet(f"{tmp_path}/feed")
+    command = f"stream versioned-suggestions --input {tmp_path}/feed --model {tmp_path}/models --output {tmp_path}/out"
+    with pytest.raises(SystemExit, match="no model"):
+        job(command)
+    assert job(f"publish-model {tmp_path}/feed {tmp_path}/models 2024-01-01") == {"versions": ["2024-01-01"]}
+    job(command)
+    answers = VersionedSuggestions(spark, f"{tmp_path}/out").result()
+    assert rows(answers.dropna()) == [(3, date(2024, 1, 1), "b", "a", 1.0)] and answers.count() == 3
