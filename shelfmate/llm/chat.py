@@ -7,18 +7,15 @@ turn and a little history as context, and only an assistant turn's first appeara
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.limits import require_positive
+from shelfmate.llm.chat_windows import MARKER_TOKENS, WindowBudget, choose_windows, prefix_sums
 from shelfmate.llm.columns import or_empty
-from shelfmate.operators.joins import lookup
-from shelfmate.operators.ranking import global_rank
-from shelfmate.sources.scratch import store
 
 
 @dataclass(frozen=True)
@@ -56,25 +53,6 @@ class ChatTemplate:
         return F.concat(F.lit(self.turn_start), self.escape(role), F.lit(self.text_start))
 
 
-@dataclass(frozen=True)
-class WindowBudget:
-    """How large windows and their history may be.
-
-    A window adds at most ``max_turns`` turns and never reaches across a multiple of that number. Such segments of
-    a conversation are laid out independently, so that no task has to hold a whole conversation.
-    """
-
-    max_tokens: int = 1024
-    history_turns: int = 2
-    history_tokens: int = 256
-    max_turns: int = 128
-
-    def __post_init__(self) -> None:
-        require_positive(max_tokens=self.max_tokens, max_turns=self.max_turns)
-        if not 0 <= self.history_turns < self.max_turns:
-            raise ValueError("history_turns must be at least 0 and below max_turns")
-
-
 def estimate_tokens(text: Column) -> Column:
     """One token for up to four letters or digits in a row, and one for any other visible character."""
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
@@ -107,7 +85,7 @@ def format_by_length(
     budget: WindowBudget = WindowBudget(),
     text_tokens: Callable[[Column], Column] = estimate_tokens,
 ) -> list[DataFrame]:
-    """:func:`format_conversations` in parts: conversations of up to ``max_turns`` turns, then any longer ones.
+    """:func:`format_conversations` in parts: conversations of up to ``segment_turns``, then any longer ones.
 
     The first part stays partitioned by ``conv_id``, so grouping it by conversation does not move its texts again.
     """
@@ -117,10 +95,10 @@ def format_by_length(
         "turn",
         role.alias("role"),
         or_empty("text").alias("text"),
-        (text_tokens(text).cast("bigint") + 4).alias("tokens"),
+        (F.greatest(text_tokens(text).cast("bigint"), F.lit(0)) + MARKER_TOKENS).alias("tokens"),
     )
     entries = turns.select(F.struct("conv_id").alias("conversation"), entry.alias("entry"))
-    return [_render(_choose_windows(segments, budget), template) for segments in _segments(entries, budget)]
+    return [_render(windows, template) for windows in choose_windows(entries, budget)]
 
 
 def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -138,55 +116,6 @@ def read_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     return windows.withColumns({"turns": F.transform(new, parse), "targets": F.transform("loss_spans", target)})
 
 
-def _segments(entries: DataFrame, budget: WindowBudget) -> Iterator[DataFrame]:
-    """(conv_id, segment, entries, borrowed): ordered turns, of which the first ``borrowed`` are context.
-
-    Conversations of one segment come first. Only the others need their turns numbered, which is done by ranges.
-    Each later segment borrows the conversation's first turn and the last turns before its own.
-    """
-    size, in_order = budget.max_turns, F.sort_array(F.collect_list("entry")).alias("entries")
-    long = store(entries.groupBy("conversation").count().where(f"count > {size}").drop("count"))
-    short = lookup(entries, long, "conversation", "anti").select("conversation.conv_id", "entry")
-    yield short.groupBy("conv_id").agg(F.expr("0L AS segment"), in_order, F.expr("0 AS borrowed"))
-    if long.rows:
-        ranked = store(global_rank(lookup(entries, long, "conversation", "semi"), ["conversation", "entry"]))
-        extents = ranked.frame.groupBy("conversation").agg(F.min("rank").alias("first"), F.count("*").alias("turns"))
-        reach = f"if(rank = first, turns - 1, least(turns - 1, rank - first + {budget.history_turns}))"
-        yield (
-            lookup(ranked, extents, "conversation")
-            .selectExpr("*", f"posexplode(sequence((rank - first) DIV {size}, {reach} DIV {size})) AS (step, segment)")
-            .groupBy("conversation.conv_id", "segment")
-            .agg(in_order, F.expr("int(count_if(step > 0)) AS borrowed"))
-        )
-
-
-def _choose_windows(segments: DataFrame, budget: WindowBudget) -> DataFrame:
-    """(conv_id, first_turn, n_context, entries) for every window. ``before[i]`` sums the turns before i."""
-    room = f"{budget.max_tokens} - before[pinned]"
-    history = f"""array_min(filter(
-        sequence(least(i, greatest(pinned, i - {budget.history_turns})), i),
-        h -> h = i OR before[i] - before[h] <= {budget.history_tokens} AND before[i + 1] - before[h] <= {room}))"""
-    # A turn opens a window unless it fits the last one. The turn after the system turn always joins that.
-    openings = f"""aggregate(
-        sequence(borrowed, size(entries) - 1),
-        CAST(array() AS array<struct<history: int, start: int>>),
-        (opened, i) -> if(
-            i > borrowed AND (i = pinned OR before[i + 1] - before[element_at(opened, -1).history] <= {room}),
-            opened,
-            array_append(opened, struct(greatest(pinned, {history}) AS history, i AS start))))"""
-    windows = f"""transform(openings, (w, n) -> struct(
-        segment * {budget.max_turns} + w.start - borrowed AS first_turn,
-        pinned + w.start - w.history AS n_context,
-        concat(
-            slice(entries, 1, pinned),
-            slice(entries, w.history + 1, coalesce(get(openings, n + 1).start, size(entries)) - w.history)
-        ) AS entries))"""
-    summed = segments.withColumns(
-        {"pinned": F.expr("int(entries[0].role = 'system')"), "before": _prefix_sums(F.col("entries.tokens"))}
-    )
-    return summed.withColumn("openings", F.expr(openings)).select("conv_id", F.inline(F.expr(windows)))
-
-
 def _render(windows: DataFrame, template: ChatTemplate) -> DataFrame:
     def mark(entry: Column, position: Column) -> Column:
         header = template.header(entry.role)
@@ -203,7 +132,7 @@ def _render(windows: DataFrame, template: ChatTemplate) -> DataFrame:
 
     return (
         windows.withColumn("marked", F.transform("entries", mark))
-        .withColumn("starts", _prefix_sums(F.transform("marked", lambda turn: F.length(turn.text))))
+        .withColumn("starts", prefix_sums(F.transform("marked", lambda turn: F.length(turn.text))))
         .select(
             "conv_id",
             "first_turn",
@@ -213,8 +142,3 @@ def _render(windows: DataFrame, template: ChatTemplate) -> DataFrame:
             F.array_compact(F.transform("marked", loss_span)).alias("loss_spans"),
         )
     )
-
-
-def _prefix_sums(values: Column) -> Column:
-    zero = F.expr("CAST(array(0) AS array<bigint>)")
-    return F.aggregate(values, zero, lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))

@@ -10,7 +10,7 @@ from tests.llm.corpus import listed
 from tests.support import physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-BUDGET = WindowBudget(max_tokens=80, history_turns=2, history_tokens=30, max_turns=7)
+BUDGET = WindowBudget(max_tokens=80, history_turns=2, history_tokens=30)
 
 
 def plain_windows(turns):
@@ -23,12 +23,15 @@ def plain_windows(turns):
     windows = []
     for position in range(len(turns)):
         fits = windows and cost([*windows[-1][0], *windows[-1][1], position]) <= BUDGET.max_tokens
-        if position % BUDGET.max_turns and (fits or position == len(pinned)):
+        if position and (fits or position == len(pinned)):
             windows[-1][1].append(position)
             continue
         history = list(range(max(len(pinned), position - BUDGET.history_turns), position))
         while history and (cost(history) > BUDGET.history_tokens or cost([*pinned, *history, position]) > 80):
             history.pop(0)
+        is_answer = position > len(pinned) and turns[position][0] == "assistant" != turns[position - 1][0]
+        if is_answer and not history and cost([*pinned, position - 1, position]) <= BUDGET.max_tokens:
+            history = [position - 1]
         windows.append((pinned + history if position else [], [position]))
     return windows
 
@@ -49,8 +52,9 @@ def test_windows_are_those_of_a_plain_loop_also_in_a_very_long_conversation(shuf
     chance = random.Random(0)
     conversations = [
         [(chance.choice(["system", "user", "assistant"]), "x" * chance.choice([0, 3, 9, 20, 90])) for _ in range(size)]
-        for size in [300, 140, *range(1, 17), *range(1, 17)]
+        for size in [300, 140, *range(1, 50), *range(1, 17)]
     ]
+    conversations += [[("system", "")] + [("user", "")] * 400, [("user", "x")] * 353]
     rows = [(key, 10 * at, *turn) for key, turns in enumerate(conversations) for at, turn in enumerate(turns)]
     frame = shuffling_spark.createDataFrame(chance.sample(rows, len(rows)), TURNS)
     windows = read_windows(format_conversations(frame, budget=BUDGET, text_tokens=F.length))
@@ -66,8 +70,15 @@ def test_windows_are_those_of_a_plain_loop_also_in_a_very_long_conversation(shuf
     ]
 
 
+def test_only_the_budget_ends_a_window_and_an_answer_keeps_its_prompt(spark):
+    many = [(1, turn, "user", "x") for turn in range(130)]
+    large = [(2, turn, role, "x" * 300) for turn, role in enumerate(["user", "assistant"] * 2)]
+    windows = format_conversations(spark.createDataFrame(many + large, TURNS), text_tokens=F.length)
+    assert listed(windows.drop("text", "loss_spans")) == [(1, 0, 0, 650), (2, 0, 0, 912), (2, 3, 1, 608)]
+
+
 def test_ordinary_conversations_are_regrouped_without_a_second_shuffle(spark, capsys):
-    rows = [(key, turn, "user", "x" * 30) for key, size in enumerate([3, 7, 8]) for turn in range(size)]
+    rows = [(key, turn, "user", "x" * 30) for key, size in enumerate([3, 22, 23]) for turn in range(size)]
     short, long = format_by_length(spark.createDataFrame(rows, TURNS), budget=BUDGET, text_tokens=F.length)
     regrouped = short.groupBy("conv_id").agg(F.collect_list("text"))
     assert physical_plan(regrouped, capsys).count("Exchange hashpartitioning") == 1
