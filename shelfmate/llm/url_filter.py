@@ -4,19 +4,19 @@ A rule is written ``host/path``. It fits its host and all subdomains if the URL'
 ``*`` stands for any run of characters within the host or within the path.
 
 Every rule is indexed by its literal token that the fewest URLs have. A URL fetches the rules filed under its own
-tokens, and only those run their regular expression.
+tokens, and only those run their regular expression. An index that is measured to be small goes to every task, and
+rows are judged where they lie. A larger one is joined with the distinct URLs.
 """
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.llm.columns import ColumnOrName, boxed, or_empty, unboxed
+from shelfmate import limits
+from shelfmate.llm.columns import ColumnOrName, boxed, lower_ascii, or_empty, unboxed
 from shelfmate.operators.joins import lookup
-from shelfmate.sources.scratch import store
+from shelfmate.sources.scratch import Stored, store
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _RULE = r"(?s)([^/]*)(.*)"
@@ -28,10 +28,15 @@ _LITERAL_TOKEN = "(?<![A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])"
 # Every URL has this token, and rules without a literal one are filed under it.
 _ANY_TOKEN = "*"
 
+# Spark searches a map from end to end, so only an index of a few hundred rules is sent along as one.
+_MAP_BYTES = 128 << 10
+
+_RANKED_RULE = "struct(length(rule) AS length, verdict = 'block' AS blocks, rule, verdict, expression)"
+
 
 def url_host(url: ColumnOrName) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; empty without one."""
-    return _lower_ascii(F.regexp_extract(or_empty(url), _URL, 1))
+    return lower_ascii(F.regexp_extract(or_empty(url), _URL, 1))
 
 
 def url_path(url: ColumnOrName) -> Column:
@@ -50,14 +55,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     """
     rows = boxed(pages, host=url_host(url_column), path=url_path(url_column))
     rows = rows.withColumn("address", F.concat("host", "path"))
-    addresses = store(rows.select("address").where("address != ''").distinct()).frame
-    tokens = store(addresses.select("address", F.explode(_tokens(F.col("address"), _TOKEN)).alias("token")))
-
-    candidates = lookup(tokens, index_rules(rules, tokens.frame), "token")
-    best = F.expr("max(struct(length(rule), verdict = 'block', rule, verdict)) AS best")
-    verdicts = candidates.where("address RLIKE expression").groupBy("address").agg(best)
+    index = store(index_rules(rules, _url_tokens(rows)))
+    fits_in_map = index.nbytes <= min(_MAP_BYTES, limits.broadcast_bytes(index.spark))
     return unboxed(
-        lookup(rows, verdicts, "address", "left"),
+        _judge_in_place(rows, index) if fits_in_map else _judge_by_join(rows, index),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("best.rule"),
@@ -67,16 +68,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """(token, rule, verdict, expression): every rule under its token that is rarest among URLs and rules together."""
-    host, path = _lower_ascii(F.regexp_extract("rule", _RULE, 1)), F.regexp_extract("rule", _RULE, 2)
+    host, path = lower_ascii(F.regexp_extract("rule", _RULE, 1)), F.regexp_extract("rule", _RULE, 2)
     expression = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _quote(host, "[^/]*"), F.lit("(?![^/])"), _quote(path, ".*"))
     literals = _tokens(F.concat(host, F.lit("/"), path), _LITERAL_TOKEN)
     usable = rules.select("rule", "verdict").where("rule != '' AND verdict IS NOT NULL")
     choices = usable.select("*", expression.alias("expression"), F.explode(literals).alias("token"))
 
-    uses = url_tokens.selectExpr("token", "false AS in_rule").union(choices.selectExpr("token", "true"))
-    counts = uses.groupBy("token").agg(F.count("*").alias("uses"), F.bool_or("in_rule").alias("wanted"))
-    rarest = F.expr(f"min(struct(token = '{_ANY_TOKEN}', uses, token)).token AS token")
-    return lookup(choices, counts.where("wanted"), "token").groupBy("rule", "verdict", "expression").agg(rarest)
+    # Tokens that no rule has are dropped where they lie, as long as those of the rules can be broadcast.
+    wanted = choices.select("token")
+    uses = lookup(url_tokens.select("token"), wanted.distinct(), "token", "semi").union(wanted).groupBy("token").count()
+    rarest = F.expr(f"min(struct(token = '{_ANY_TOKEN}', count, token)).token AS token")
+    return lookup(choices, uses, "token").groupBy("rule", "verdict", "expression").agg(rarest)
+
+
+def _judge_in_place(rows: DataFrame, index: Stored) -> DataFrame:
+    filed = index.frame.groupBy("token").agg(F.expr(f"collect_list({_RANKED_RULE}) AS rules"))
+    whole = filed.selectExpr("map_from_entries(collect_list(struct(token, rules))) AS rules")
+    by_token = F.from_json(F.lit(whole.select(F.to_json("rules")).first()[0]), whole.schema["rules"].dataType)
+    address = F.col("address")
+    candidates = F.flatten(F.array_compact(F.transform(_tokens(address, _TOKEN), lambda token: by_token[token])))
+    fitting = F.filter(candidates, lambda rule: F.rlike(address, rule.expression))
+    return rows.withColumn("best", F.when(address != "", F.array_max(fitting)))
+
+
+def _judge_by_join(rows: DataFrame, index: Stored) -> DataFrame:
+    candidates = lookup(_url_tokens(rows.select("address").distinct()), index, "token")
+    verdicts = candidates.where("address RLIKE expression").groupBy("address")
+    return lookup(rows, verdicts.agg(F.expr(f"max({_RANKED_RULE}) AS best")), "address", "left")
+
+
+def _url_tokens(rows: DataFrame) -> DataFrame:
+    return rows.where("address != ''").select("address", F.explode(_tokens(F.col("address"), _TOKEN)).alias("token"))
 
 
 def _tokens(text: Column, pattern: str) -> Column:
@@ -86,7 +108,3 @@ def _tokens(text: Column, pattern: str) -> Column:
 def _quote(pattern: Column, wildcard: str) -> Column:
     literal = F.regexp_replace(pattern, r"[\\.^$|?+()\[\]{}]", r"\\$0")
     return F.regexp_replace(literal, r"\*+", wildcard)
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

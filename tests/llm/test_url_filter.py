@@ -3,6 +3,7 @@
 import random
 from fnmatch import fnmatchcase
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmate.llm.queries import URL_RULES
@@ -33,13 +34,15 @@ def test_hand_worked_urls(spark, capsys):
     rules = spark.createDataFrame([*URL_RULES, URL_RULES[1], (None, "block"), ("", "block"), ("org/", None)], RULES)
     judged = judge_urls(pages, rules)
     assert listed(judged.where("address = 'mine'").drop("address")) == ordered(expected)
-    assert "Python" not in physical_plan(judged, capsys)
+    plan = physical_plan(judged, capsys)
+    assert "Python" not in plan and "Exchange" not in plan and "Join" not in plan
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert listed(judge_urls(pages, rules.limit(0), "block").select("rule", "verdict").distinct()) == [(None, "block")]
 
 
-def test_the_index_loses_no_wildcard_rule(shuffling_spark):
-    chance = random.Random(0)
+@pytest.mark.parametrize("session_name", ["spark", "shuffling_spark"])
+def test_the_index_loses_no_wildcard_rule(session_name, request):
+    session, chance = request.getfixturevalue(session_name), random.Random(0)
 
     def address(parts):
         host = ".".join(chance.choices(parts, k=chance.randint(1, 3)))
@@ -55,8 +58,8 @@ def test_the_index_loses_no_wildcard_rule(shuffling_spark):
 
     rules = [(address(["a", "ab", "b", "a*", "*b", "*"]), chance.choice(["allow", "block"])) for _ in range(60)]
     urls = [address(["a", "ab", "b", "abb", "c"]) for _ in range(400)] + ["ab.b/a"] * 200
-    pages = shuffling_spark.createDataFrame([(url, f"https://{url}") for url in urls], "given string, url string")
-    judged = judge_urls(pages, shuffling_spark.createDataFrame(rules, RULES))
+    pages = session.createDataFrame([(url, f"https://{url}") for url in urls], "given string, url string")
+    judged = judge_urls(pages, session.createDataFrame(rules, RULES))
     assert listed(judged, "given", "verdict", "rule") == ordered((url, *best(url)) for url in urls)
 
 
