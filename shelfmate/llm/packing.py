@@ -2,7 +2,7 @@
 
 Documents are cut into pieces that fit a sequence. Which lengths share a sequence is planned on the histogram of
 all lengths, which has at most ``capacity`` rows however large the corpus is. Pieces then take the planned places
-by their rank among those of equal length.
+by their rank in the order of length.
 
     pieces = cut_pieces(docs, tokenize("text", vocabulary), 1024, end_id=0)
     sequences = assemble_sequences(place_pieces(pieces, 1024), 1024, pad_id=0)
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from shelfmate.limits import require_positive
 from shelfmate.llm.columns import ColumnOrName, boxed, unboxed
 from shelfmate.llm.tokens import ID_BYTES
 from shelfmate.operators.joins import lookup
+from shelfmate.operators.ranking import running_total
 from shelfmate.sources.scratch import store
 
 _PLACES = "length bigint, first_rank bigint, end_rank bigint, copies bigint, first_sequence bigint, first_offset bigint"
@@ -64,8 +66,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    starts = counts.select("length", "part", earlier.alias("earlier"))
+    totals = running_total(counts, ["length", "part"], "count", "total")
+    starts = totals.selectExpr("length", "part", "total - count AS earlier")
     rank = F.col("earlier") + F.row_number().over(Window.partitionBy("length", "part").orderBy("serial")) - 1
     ranked = lookup(numbered, starts, ["length", "part"], even_keys=True).withColumn("rank", rank)
 
@@ -136,7 +138,8 @@ def closest_fill(available: Mapping[int, int], room: int) -> Counter:
 
 def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """The plan as runs of ranks: ``copies`` pieces of a run lie side by side in each of its sequences."""
-    taken, sequence = Counter(), 0
+    lengths, sequence = sorted(histogram), 0
+    taken = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
     for pattern, sequences in plan_sequences(histogram, capacity):
         offset = 0
         for length, copies in pattern.items():
