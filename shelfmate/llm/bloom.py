@@ -1,6 +1,6 @@
 """Bloom filters over a 64-bit hash column, which let most rows skip a shuffle.
 
-Every task fills a filter of its own, and the filters are merged shard by shard. The filter that notices repeats
+Every task sends its distinct hashes, packed in arrays, to the shards of a filter. The filter that notices repeats
 grows with the keys and stays spread over the cluster; only the keys asked for go into the one that is broadcast,
 which never exceeds ``max_bytes``. Up to ``max_bytes / 2`` such keys, one in two hundred others passes it by mistake;
 beyond that, more do. It never misses a key, so its size decides how much is shuffled and never a result.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.llm.kernels.arrays import as_matrix
-from shelfmate.llm.kernels.bloom import MERGED_SCHEMA, PARTIAL_SCHEMA, Layout, fill_shards, merge_shards
+from shelfmate.llm.kernels.bloom import MERGED_SCHEMA, PARTIAL_SCHEMA, Layout, deal_keys, merge_shards
 
 MAX_FILTER_BYTES = 64 << 20
 
@@ -42,7 +42,7 @@ def _build(keys: DataFrame, count: int, max_bytes: int, only_repeated: bool) ->
     words = max(1, min(cells, max_bytes // 8))
     layout = Layout(words, layers=math.ceil(cells / words) if only_repeated else 1)
     merged = (
-        keys.mapInArrow(partial(fill_shards, layout=layout), PARTIAL_SCHEMA)
+        keys.mapInArrow(partial(deal_keys, layout=layout), PARTIAL_SCHEMA)
         .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(partial(merge_shards, layout=layout, only_repeated=only_repeated), MERGED_SCHEMA)

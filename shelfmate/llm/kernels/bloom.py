@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from shelfmate.llm.kernels.arrays import as_lists, mix
 
-PARTIAL_SCHEMA = "shard bigint, cell array<bigint>, seen array<bigint>, repeated array<bigint>"
+PARTIAL_SCHEMA = "shard bigint, keys array<bigint>"
 MERGED_SCHEMA = "shard bigint, words array<bigint>"
 
 _LANES = 4
@@ -56,9 +56,8 @@ class _Filters:
     def __init__(self, cells: int) -> None:
         self.seen, self.repeated = np.zeros(cells, np.int64), np.zeros(cells, np.int64)
 
-    def add(self, cell: np.ndarray, seen: np.ndarray, repeated: np.ndarray) -> None:
-        """Take in words of other filters. Two words can share a key only if they share a bit in every lane."""
-        np.bitwise_or.at(self.repeated, cell, repeated)
+    def add(self, cell: np.ndarray, seen: np.ndarray) -> None:
+        """Take in the bits of some keys. A key can have come before only if its bit in every lane is set."""
         while len(cell):
             distinct, first = np.unique(cell, return_index=True)
             shared = self.seen[distinct] & seen[first]
@@ -67,28 +66,25 @@ class _Filters:
             cell, seen = np.delete(cell, first), np.delete(seen, first)
 
 
-def fill_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """The filters of one task's keys, cut into shards. Only the cells in use are held and sent."""
+def deal_keys(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """One task's keys by shard, none more than twice. They are far smaller than that task's share of the filters."""
     given = pa.chunked_array([batch.column(0) for batch in batches], pa.int64())
     keys, copies = np.unique(given.to_numpy(), return_counts=True)
-    cell, bits = layout.locate(keys)
-    used, position = np.unique(cell, return_inverse=True)
-    filters = _Filters(len(used))
-    filters.add(position, bits, bits * (copies > 1))
-
-    shard, starts = np.unique(used // layout.shard_cells, return_index=True)
-    columns = {"cell": used % layout.shard_cells, "seen": filters.seen, "repeated": filters.repeated}
-    lists = {name: pa.ListArray.from_arrays([*starts, len(used)], values) for name, values in columns.items()}
-    yield pa.record_batch({"shard": shard, **lists})
+    keys = np.repeat(keys, np.minimum(copies, 2))
+    shards = layout.locate(keys)[0] // layout.shard_cells
+    order = np.argsort(shards, kind="stable")
+    shard, starts = np.unique(shards[order], return_index=True)
+    yield pa.record_batch({"shard": shard, "keys": pa.ListArray.from_arrays([*starts, len(keys)], keys[order])})
 
 
 def merge_shards(batches: Iterator[pa.RecordBatch], layout: Layout, only_repeated: bool) -> Iterator[pa.RecordBatch]:
-    """From the tasks' filters, sorted by shard, the finished words of each shard. One shard is held at a time."""
+    """From the tasks' keys, sorted by shard, the finished words of each shard. One shard is held at a time."""
     parts = (part for batch in batches for part in zip(*batch.columns))
     for shard, same_shard in groupby(parts, lambda part: part[0].as_py()):
         filters = _Filters(layout.shard_cells)
-        for _, *columns in same_shard:
-            filters.add(*(column.values.to_numpy() for column in columns))
+        for _, keys in same_shard:
+            cell, bits = layout.locate(keys.values.to_numpy())
+            filters.add(cell % layout.shard_cells, bits)
         cells = filters.repeated if only_repeated else filters.seen
         words = np.bitwise_or.reduce(cells.reshape(1, -1, layout.layers), axis=2)
         yield pa.record_batch({"shard": [shard], "words": as_lists(words)})

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,18 @@ def test_the_largest_id_of_equal_texts_stays_whatever_the_filter_size(spark, fil
     )
 
 
+def test_verdicts_are_those_of_a_plain_dictionary(shuffling_spark):
+    chance, groups = random.Random(0), {}
+    rows = [(key, chance.choice(["hot", None, str(chance.randrange(3000))])) for key in chance.sample(range(9999), 3000)]
+    for key, text in rows:
+        groups.setdefault(text or "", []).append(key)
+    assert listed(exact_duplicates(shuffling_spark.createDataFrame(rows, DOCUMENTS))) == ordered(
+        (key, max(keys), len(keys), key == max(keys), hashlib.sha256(text.encode()).hexdigest())
+        for text, keys in groups.items()
+        for key in keys
+    )
+
+
 def test_dropping_leaves_one_row_per_text_with_all_its_columns(spark):
     docs = spark.createDataFrame(ROWS, DOCUMENTS).withColumns({name: F.lit(name) for name in ("row", "rank", "id")})
     kept = drop_exact_duplicates(docs)
