@@ -1,4 +1,4 @@
-"""Scoring texts by their most toxic windows of words, and learning that from labels on whole texts."""
+"""Scoring texts by their most toxic window of words, and learning that from labels on whole texts."""
 
 from __future__ import annotations
 
@@ -22,11 +22,10 @@ _PRIOR_WEIGHT = 0.3
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """A text's logit is the mean of its ``worst_windows``; its other windows, however many, cannot lower it."""
+    """A text scores as its worst window does. Any passage as long as the windows' overlap lies whole in one."""
 
-    window_words: int = 24
-    stride_words: int = 18
-    worst_windows: int = 6
+    window_words: int = 120
+    stride_words: int = 96
     vocabulary: int = 8192
     embedding: int = 8
     hidden: int = 12
@@ -73,9 +72,9 @@ class Network:
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
         for step in range(settings.steps):
             docs = np.concatenate([random.choice(members, settings.docs_per_step // 2) for members in classes])
-            scores, worst, counts = self._judge(reading, docs)
+            scores, worst = self._judge(reading, docs)
             trace, places, rows = self._forward(reading, worst)
-            errors = np.repeat((scores - labels[docs]) / counts / len(docs), counts)
+            errors = (scores - labels[docs]) / len(docs)
             gradients, d_inputs = backward(self.weights, trace, errors.astype(np.float32))
 
             pace = min(1.0, 2 * (1 - step / settings.steps))
@@ -103,15 +102,14 @@ class Network:
         starts, lengths = offsets_of(np.concatenate(counts)), np.minimum(words.counts, width)[text]
         return _Reading(words.codes, np.concatenate(rows), starts, windows, first_words, lengths)
 
-    def _judge(self, reading: _Reading, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Run all windows of some texts: their scores, the windows that decided, and how many those are for each."""
+    def _judge(self, reading: _Reading, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Run all windows of some texts, and return the score and the number of each text's worst."""
         counts = reading.windows[docs]
         windows, owner = ranges(offsets_of(reading.windows)[docs], counts), owners(counts)
         batches = np.array_split(windows, -(-len(windows) // _WINDOW_BATCH))
         logits = np.concatenate([self._forward(reading, batch)[0].logits for batch in batches])
-        worst = np.lexsort([-logits, owner])[ranges(0, counts) < self.settings.worst_windows]
-        deciding = np.bincount(owner[worst])
-        return sigmoid(np.bincount(owner[worst], logits[worst]) / deciding), windows[worst], deciding
+        worst = np.lexsort([-logits, owner])[offsets_of(counts)[:-1]]
+        return sigmoid(logits[worst].astype(float)), windows[worst]
 
     def _forward(self, reading: _Reading, windows: np.ndarray) -> tuple[Trace, np.ndarray, np.ndarray]:
         """Run some windows. Also says which embedding rows were added up at which places, counted step by step."""

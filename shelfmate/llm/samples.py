@@ -12,6 +12,9 @@ from shelfmate.llm.columns import or_empty
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import store
 
+# A text is very long if a class has no room for this many like it.
+_FEWEST_TEXTS = 32
+
 
 def is_held_out(id_column: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document belongs to the one fold in ``folds`` that is kept out of training."""
@@ -44,13 +47,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[
 
 
 def within_bytes(texts: DataFrame, per_class: int) -> DataFrame:
-    """The distinct texts of a sample, in the order of the draw, for as long as a class fits ``per_class`` bytes."""
+    """The distinct texts of a sample that fit ``per_class`` bytes for each label, taken in the order of the draw.
+
+    One that does not fit is passed over. Very long ones come last, so they get only the room that the others leave.
+    """
     texts = store(texts.where(F.octet_length("text") <= per_class)).frame
     sizes = texts.groupBy("label", F.xxhash64("text")).agg(
         F.min("draw").alias("draw"), F.max(F.octet_length("text")).alias("size")
     )
-    in_order = sizes.toArrow().sort_by("draw").to_pandas()
-    fitting = in_order.draw[in_order.groupby("label")["size"].cumsum() <= per_class]
+    room, fitting = {0: per_class, 1: per_class}, []
+    for text in sorted(sizes.collect(), key=lambda text: (text.size * _FEWEST_TEXTS > per_class, text.draw)):
+        if text.size <= room[text.label]:
+            room[text.label] -= text.size
+            fitting.append(text.draw)
     return texts.where(f"draw IN ({', '.join(f'{draw}L' for draw in fitting) or 'NULL'})")
 
 

@@ -1,4 +1,4 @@
-"""A toxicity classifier: a recurrent network reads every overlapping window of a text, and the worst ones count."""
+"""A toxicity classifier: a recurrent network reads every overlapping window of a text, and the worst one counts."""
 
 from __future__ import annotations
 
@@ -41,6 +41,6 @@ class ToxicityModel(Saveable):
         return cls(network)
 
     def score(self, text: ColumnOrName) -> Column:
-        """The probability that some part of a text, however long, is toxic. Null counts as empty."""
+        """How likely a text's worst window is toxic; clean windows, however many, cannot lower it. Null is empty."""
         network = self.network
         return map_texts(lambda texts: pa.array(network.score(texts)), text, "double")

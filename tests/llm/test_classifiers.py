@@ -47,11 +47,21 @@ def test_a_saved_model_gives_the_same_scores_and_is_not_replaced(spark, models,
 
 def test_a_toxic_passage_is_found_anywhere_in_a_very_long_text(spark, models):
     chance = random.Random(2)
-    long, passage = prose(chance, 5000), insulting(chance, prose(chance, 4))
+    long, passage = prose(chance, 5000), insulting(chance, " ".join(words(chance, 22)))
     texts = [long, f"{passage} {long}", f"{long} {passage} {long}", f"{long} {passage}"]
     assert [score >= 0.5 for score in scores(spark, models["toxic"], texts)] == [False, True, True, True]
 
 
+def test_a_text_scores_as_the_worst_of_its_windows_does_alone(models):
+    network, chance = models["toxic"].network, random.Random(4)
+    width, stride = network.settings.window_words, network.settings.stride_words
+    for size in (1, width, width + 1, width + stride, 1000):
+        parts = insulting(chance, " ".join(words(chance, size))).split()[:size]
+        starts = [*range(0, size - width, stride), max(size - width, 0)]
+        alone = [network.score(pa.array([" ".join(parts[start : start + width])]))[0] for start in starts]
+        assert network.score(pa.array(["other text", " ".join(parts)]))[1] == pytest.approx(max(alone), abs=1e-5)
+
+
 def test_a_stem_is_learned_from_three_texts_and_found_in_unseen_forms():
     chance = random.Random(3)
 
@@ -91,6 +101,18 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     assert listed(within_bytes(texts, 40).groupBy("label").count()) == [(0, 5), (1, 1)]
 
 
+def test_a_huge_text_leaves_the_others_in_the_sample(spark):
+    drawn = [(1, draw, "x" * 9990 if draw == 3 else f"text {draw:03}") for draw in range(1000)] + [(0, -1, "y" * 9990)]
+    sample = within_bytes(spark.createDataFrame(drawn, "label int, draw bigint, text string"), 10_000)
+    assert listed(sample.groupBy("label").count()) == [(0, 1), (1, 999)]
+
+
+def test_building_a_column_changes_no_setting(spark, models, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", lambda *setting: pytest.fail(f"changed {setting}"))
+    monkeypatch.setattr(type(spark.conf), "get", lambda settings, name, default=None: default)
+    models["quality"].score("text")
+
+
 def test_hand_worked_statistics():
     found = dict(zip(STATISTICS, text_statistics(pa.array(["zz", "Go go GO 12!\nno\nno"]))[1]))
     expected = {"characters": 18, "upper_share": 3 / 18, "upper_runs": 1 / 18, "digit_share": 2 / 18, "word_count": 6}
@@ -105,6 +127,28 @@ def test_trees_learn_an_interaction():
     assert np.mean((forest.predict(values[2000:]) > 0.5) == labels[2000:]) > 0.98
 
 
+def test_trees_split_where_trying_every_cut_does_and_predict_as_a_plain_walk():
+    chance = np.random.default_rng(1)
+    values = chance.integers(0, 30, (400, 3)).astype(float)
+    labels = (values @ [1, -2, 1] + chance.normal(0, 8, 400) > 0).astype(int)
+    forest = fit_forest(values, labels, np.ones(400), Boosting(trees=5, depth=3, feature_share=1))
+    prior = 1 / (1 + np.exp(-forest.base))
+
+    def merit(goes_right):
+        sides = labels[goes_right], labels[~goes_right]
+        return sum(np.sum(prior - side) ** 2 / (len(side) * prior * (1 - prior) + 1) for side in sides)
+
+    def walk(row, tree, node=0):
+        if node >= 7:
+            return forest.leaves[tree, node - 7]
+        return walk(row, tree, 2 * node + 1 + int(row[forest.features[tree, node]] > forest.thresholds[tree, node]))
+
+    best = max(merit(column > cut) for column in values.T for cut in range(30))
+    assert merit(values[:, forest.features[0, 0]] > forest.thresholds[0, 0]) == pytest.approx(best)
+    margins = np.array([forest.base + sum(walk(row, tree) for tree in range(5)) for row in values])
+    assert forest.predict(values) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     weights = {name: chance.normal(0, 0.5, value.shape) for name, value in initial_weights(3, 4, chance).items()}
