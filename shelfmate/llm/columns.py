@@ -28,14 +28,17 @@ def lower_ascii(text: ColumnOrName) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
-def stream_texts(function: TextStream, text: ColumnOrName, result_type: str) -> Column:
-    """Pass a task's batches of texts through ``function``. Null is empty, and invalid UTF-8 becomes U+FFFD.
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session that sets no size for its Arrow batches a small one, which suits work on texts.
 
-    A batch is held several times over on its way to Python. So unless the session sets a size, it gets a small one.
+    A batch is held several times over on its way to Python.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def stream_texts(function: TextStream, text: ColumnOrName, result_type: str) -> Column:
+    """Pass a task's batches of texts through ``function``. Null is empty, and invalid UTF-8 becomes U+FFFD."""
 
     def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for results in function(batches):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.bpe import BytePairCodec
 from shelfmate.llm.clustering import cluster_vectors
+from shelfmate.llm.columns import prefer_small_batches
 from shelfmate.llm.embedding_dedup import near_duplicate_vectors
 from shelfmate.llm.exact_dedup import exact_duplicates
 from shelfmate.llm.line_dedup import remove_repeated_lines
@@ -39,6 +40,13 @@ URL_RULES = (
     ("net/fr/", "block"),
 )
 
+
+def load_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The folder's documents, in a session that is set up for texts."""
+    prefer_small_batches(spark)
+    return load_table(spark, sf_dir, "documents")
+
+
 EXACT_COPIES_SQL = """
     SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
         doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -49,13 +57,13 @@ EXACT_COPIES_SQL = """
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the one with the same text that stays."""
-    return exact_duplicates(load_table(spark, sf_dir, "documents"))
+    return exact_duplicates(load_documents(spark, sf_dir))
 
 
 def byte_pair_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the bytes that they decode to."""
     codec = BytePairCodec.from_file(tokenizer_path("byte_bpe_50k.tiktoken"))
-    encoded = load_table(spark, sf_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
+    encoded = load_documents(spark, sf_dir).select("doc_id", codec.encode("text").alias("ids"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -71,24 +79,24 @@ def training_labels(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def toxicity_score(spark: SparkSession, sf_dir: str) -> Column:
     """The toxicity of the column ``text``, by a model fitted to the folder's labelled documents."""
-    docs, labels = load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "toxic")
+    docs, labels = load_documents(spark, sf_dir), training_labels(spark, sf_dir, "toxic")
     return ToxicityModel.fit(docs, labels).score("text")
 
 
 def quality_score(spark: SparkSession, sf_dir: str) -> Column:
     """The quality of the column ``text``, by a model fitted to the folder's labelled documents."""
-    docs, labels = load_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality")
+    docs, labels = load_documents(spark, sf_dir), training_labels(spark, sf_dir, "quality")
     return QualityModel.fit(docs, labels).score("text")
 
 
 def toxicity_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, and whether its label was kept out of training."""
-    return _predictions(load_table(spark, sf_dir, "documents"), toxicity_score(spark, sf_dir), TOXICITY_THRESHOLD)
+    return _predictions(load_documents(spark, sf_dir), toxicity_score(spark, sf_dir), TOXICITY_THRESHOLD)
 
 
 def quality_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, and whether its label was kept out of training."""
-    return _predictions(load_table(spark, sf_dir, "documents"), quality_score(spark, sf_dir), QUALITY_THRESHOLD)
+    return _predictions(load_documents(spark, sf_dir), quality_score(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
@@ -98,7 +106,7 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class of near copies: five-word shingles, a weighted Jaccard similarity of 0.8 or more."""
-    return near_duplicates(load_table(spark, sf_dir, "documents"))
+    return near_duplicates(load_documents(spark, sf_dir))
 
 
 TEXTS_WITHOUT_REPEATS_SQL = r"""
@@ -120,7 +128,7 @@ TEXTS_WITHOUT_REPEATS_SQL = r"""
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text less the three-line passages that came earlier, and how many lines that took."""
-    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = load_documents(spark, sf_dir).select("doc_id", "text")
     return remove_repeated_lines(docs).drop("removed_spans")
 
 
@@ -150,7 +158,7 @@ def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, sf_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds the context. Without ``cache_dir`` the cache is new."""
     cache = TokenCountCache(spark, cache_dir or new_workspace(spark, "token-counts"))
-    counted = cache.count(load_table(spark, sf_dir, "documents"), TokenCounter(tokenizer_path("piece_bpe_32k.model")))
+    counted = cache.count(load_documents(spark, sf_dir), TokenCounter(tokenizer_path("piece_bpe_32k.model")))
     return counted.rows.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -162,7 +170,7 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 def packing_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return place_pieces(document_pieces(load_table(spark, sf_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    return place_pieces(document_pieces(load_documents(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def training_sequences(placed: DataFrame) -> DataFrame:

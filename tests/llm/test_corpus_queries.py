@@ -107,3 +107,8 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, planted):
             assert set(docs.where("length(text) > 0").collect()) <= set(result.collect()) <= set(docs.collect())
 
     in_parallel(check, [(stage, table) for stage in corpus_pipeline.STAGES for table in (docs, docs.limit(0))])
+
+
+def test_the_line_stage_needs_no_character_counts(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nc\nd")], "doc_id bigint, text string")
+    assert sorted(corpus_pipeline.drop_repeated_lines(spark, docs, "unused").collect()) == [(1, "a\nb\nc"), (2, "d")]
