@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.llm import queries
-from shelfmate.llm.columns import unboxed
+from shelfmate.llm.columns import prefer_small_batches, unboxed
 from shelfmate.llm.line_dedup import remove_repeated_lines
 from shelfmate.llm.near_dedup import drop_near_duplicates
 from shelfmate.llm.packing import place_pieces
 from shelfmate.session import build_session
 from shelfmate.sources.files import Output
 from shelfmate.sources.scratch import new_workspace, temporary_scratch
-from shelfmate.sources.tables import load_table, write_table
+from shelfmate.sources.tables import write_table
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +39,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that came earlier, and count the characters again. A document left with nothing goes."""
+    """Cut out the passages that came earlier, and update ``n_chars`` if there is one. A document left with nothing goes."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_lines(docs.select("doc_id", "text", others)).where("removed_lines = 0 OR text != ''")
-    n_chars = F.expr("if(removed_lines = 0, row.n_chars, length(text))")
-    return unboxed(cut, text=F.col("text"), n_chars=n_chars)
+    changed = {"text": F.col("text"), "n_chars": F.expr("if(removed_lines = 0, row.n_chars, length(text))")}
+    return unboxed(cut, **{name: value for name, value in changed.items() if name in docs.columns})
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces of token ids, each with its place in a training sequence."""
+    prefer_small_batches(spark)
     return place_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -67,7 +68,7 @@ STAGES = [
 
 def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     """The folder's documents and every stage's result, by name. Each is written to the shared folder and read back."""
-    docs, workspace = load_table(spark, sf_dir, "documents"), new_workspace(spark, "corpus")
+    docs, workspace = queries.load_documents(spark, sf_dir), new_workspace(spark, "corpus")
     results = {"documents": docs}
     for name, stage in STAGES:
         results[name] = docs = write_table(stage(spark, docs, sf_dir), f"{workspace}/{name}")
