@@ -1,40 +1,41 @@
-"""Grouping rare spellings under the common word that is one edit away, in Spark SQL alone.
+"""Grouping rare spellings under the common word that is one edit away.
 
     occurrences = word_occurrences(docs, min_length=7)
     variants = group_variants(count_words(occurrences))
 
-Near words are found by the pivotal prefix filter (Deng, Li and Feng, 2014). A word's *prefix* is its three rarest
-bigrams, and its *pivots* are the cheapest two of them that do not overlap. One edit spoils at most one pivot. So of
-two near words, the one whose prefix ends on the rarer bigram has a pivot in the prefix of the other.
+Near words are found by pivotal bigrams; see :mod:`shelfmate.llm.kernels.pivots`. Every word is sent once to the list
+of each bigram in its prefix, and candidates are made and verified there, so only true pairs ever become rows.
 
-There are far fewer bigrams than words, so the lists of words under a bigram grow with the vocabulary. Long lists are
-split, without losing a pair, until they are short or hold only words that do differ in one place.
+There are far fewer bigrams than words, so these lists grow with the vocabulary. One that is too long for a task is
+split before the shuffle, and any other as far as it pays within the task. Neither loses a pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.limits import require_positive
+from shelfmate import limits
 from shelfmate.llm.columns import lower_ascii
-from shelfmate.operators.joins import as_side, join_and_reduce, lookup, lookup_both
-from shelfmate.operators.ranking import global_rank, top_k
+from shelfmate.llm.kernels.pivots import GRAMS, count_bigrams, match_lists, prefix_entries
+from shelfmate.operators.joins import lookup
+from shelfmate.operators.ranking import global_rank
 from shelfmate.sources.scratch import Stored, store
 
-LATIN_LETTERS = r"[A-Za-zÀ-ÿ]"
+LATIN_LETTERS = r"[A-Za-z\u00C0-\u00FF]"
 
-_PREFIX_GRAMS = 3
+_ENTRIES = "id bigint, word string, from_end boolean, is_pivot boolean, head bigint, claimed bigint, last bigint"
+_LIST_KEY = "xxhash64(from_end, position, size, head, tail, left(word, head), right(word, tail))"
 
-# A prefix also takes in later repeats of its last bigram, as far as a pivot can match one: a pivot is at most the
-# third of its kind, an edit puts at most two more before it, and at most two rarer bigrams come first.
-_PREFIX_WITH_REPEATS = 7
+# Holding an entry, and matching a word, cost a task about as much as this many rows of a join.
+_ROWS_PER_ENTRY = 20
+_ROWS_PER_WORD = 10
 
-# Candidates above which a list is split.
-_LIST_PAIRS = 256
+# Entries of a list that is just too long which turn up in the sample that looks for such lists.
+_SAMPLED_ENTRIES = 200
 
 
 def word_occurrences(
@@ -48,7 +49,7 @@ def word_occurrences(
 
     Texts of any length are read whole, null and empty ones have no words, and other columns are ignored.
     """
-    require_positive(min_length=min_length)
+    limits.require_positive(min_length=min_length)
     runs = F.regexp_extract_all(text_column, F.lit(f"{letters}{{{min_length},}}"), 0)
     found = docs.select(F.col(id_column).alias("id"), F.explode(runs).alias("run"))
     return found.select(F.col("id").alias(id_column), lower_ascii("run").alias("word"))
@@ -67,124 +68,75 @@ def group_variants(counts: DataFrame, min_ratio: float = 10) -> DataFrame:
     them, or among equals the first in code-point order, is its ``form`` if it is ``min_ratio`` times as common;
     otherwise form and form_n are null. ``root`` is where following the forms ends.
 
-    Words may have any length. Rows of one word are added up, rows with a null or empty word or without a positive
-    ``n`` are left out, other columns are ignored, and an empty table gives an empty result.
+    Words may have any length. Rows of one word are added up, rows whose word is null, empty or invalid UTF-8 or whose
+    ``n`` is not positive are left out, other columns are ignored, and an empty table gives an empty result.
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must exceed 1, or two words could be each other's form")
-    summed = counts.where("word != '' AND n > 0").groupBy("word").agg(F.sum("n").alias("n"))
-    words = store(summed.withColumn("id", F.monotonically_increasing_id()))
-    near = lookup_both(candidate_pairs(words), words, "id").where(one_edit_apart(F.col("word_a"), F.col("word_b")))
-    links = near.selectExpr("stack(2, id_a, word_b, n_b, id_b, word_a, n_a) AS (id, other, other_n)")
-    best = links.groupBy("id").agg(F.expr("count(*) AS n_near"), F.expr("min(struct(-other_n, other, other_n)) best"))
-    has_form = F.col("best.other_n") >= min_ratio * F.col("n")
-    variants = lookup(words, best, "id", "left", even_keys=True).select(
+    usable = counts.where("word != '' AND is_valid_utf8(word) AND n > 0")
+    summed = usable.groupBy("word").agg(F.sum("n").alias("n"))
+    words = store(global_rank(summed, [F.desc("n"), "word"], "id"), as_parquet=True, rarest="coalesce(min(n), 1)")
+    links = near_pairs(words).selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, other)")
+    best = links.groupBy("id").agg(F.count("*").alias("n_near"), F.min("other").alias("best"))
+    forms = words.frame.where(F.col("n") >= min_ratio * words.facts["rarest"])
+    named = lookup(best, forms.selectExpr("id AS best", "word AS form", "n AS form_n"), "best", "left")
+    has_form = F.col("form_n") >= min_ratio * F.col("n")
+    variants = words.frame.join(named.hint("merge"), "id", "left").select(
         "word",
-        F.when(has_form, F.col("best.other")).alias("form"),
+        F.when(has_form, F.col("form")).alias("form"),
         "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(has_form, F.col("best.other_n")).alias("form_n"),
+        F.when(has_form, F.col("form_n")).alias("form_n"),
     )
-    return _with_roots(store(variants)).select("word", "form", "root", "n", "n_near", "form_n")
+    return _with_roots(store(variants, as_parquet=True)).select("word", "form", "root", "n", "n_near", "form_n")
 
 
-def one_edit_apart(first: Column, second: Column) -> Column:
-    """Whether two strings differ by exactly one inserted, deleted or replaced code point; in linear time."""
-    agreements = F.zip_with(F.split(first, ""), F.split(second, ""), lambda one, other: one.eqNullSafe(other))
-    edit, growth = F.array_position(agreements, False).cast("int"), F.length(second) - F.length(first)
-    rests = F.substr(first, edit + (growth <= 0).cast("int")), F.substr(second, edit + (growth >= 0).cast("int"))
-    return (F.abs(growth) <= 1) & (first != second) & (rests[0] == rests[1])
-
-
-def candidate_pairs(words: Stored) -> DataFrame:
-    """Pairs (id_a, id_b) of distinct words (id, word), each once, among which are all that are one edit apart."""
+def near_pairs(words: Stored) -> DataFrame:
+    """All pairs (id_a, id_b) of distinct words (id, word) that are one edit apart, each once, in either order."""
     # Padding changes no distance, and gives even a single letter three bigrams.
-    padded = words.project("id", "concat(' ', word, '  ') AS word")
-    signed = store(lookup(padded, gram_signatures(padded.frame), "id", even_keys=True)).frame
-    pivots = signed.selectExpr("id", "last", "word", "posexplode(pivots) AS (from_end, gram)")
-    pivots = pivots.withColumn("size", F.expr("explode(sequence(length(word) - 1, length(word) + 1))"))
-    prefixes = signed.selectExpr("id", "last", "word", "length(word) AS size", "explode(prefix) AS gram")
-    prefixes = prefixes.withColumn("from_end", F.expr("explode(array(0, 1))"))
-
-    def once_each(matches: DataFrame) -> DataFrame:
-        return matches.where("last_a < last_b OR last_a = last_b AND id_a < id_b").select("id_a", "id_b").distinct()
-
-    entries = _list_entries(pivots, is_pivot=True).union(_list_entries(prefixes, is_pivot=False))
-    listed = store(reduce(DataFrame.union, _short_lists(entries)))
-    index, probes = as_side(listed.where("is_pivot"), "a", "key"), as_side(listed.where("NOT is_pivot"), "b", "key")
-    return join_and_reduce(index, probes, "key", "id_a", once_each)
-
-
-def gram_signatures(words: DataFrame) -> DataFrame:
-    """(id, prefix, pivots, last) for words of at least four code points.
-
-    A bigram is given as (position, rarity), its place from 1 and its rank among all bigrams. ``last`` is the rarity on
-    which the prefix ends.
-    """
-    pairs = "zip_with(slice(letters, 1, size(letters) - 1), slice(letters, 2, size(letters)), (x, y) -> concat(x, y))"
-    spelt = words.selectExpr("id", "split(word, '') AS letters")
-    grams = spelt.selectExpr("id", f"posexplode({pairs}) AS (before, letters)")
-    order = global_rank(grams.groupBy("letters").agg(F.count("*").alias("cost")), ["cost", "letters"], "rarity")
-    ranked = lookup(grams, order, "letters").selectExpr("id", "before + 1 AS position", "rarity", "cost")
-    prefixes = (
-        top_k(ranked, "id", ["rarity", "position"], _PREFIX_WITH_REPEATS)
-        .withColumn("last", F.expr(f"max(if(rank <= {_PREFIX_GRAMS}, rarity, NULL)) OVER (PARTITION BY id)"))
-        .where("rarity <= last")
-        .withColumn("gram", F.struct("position", "rarity"))
-        .withColumn("choice", F.expr(f"if(rank <= {_PREFIX_GRAMS}, struct(cost, gram), NULL)"))
-    )
-    # The dynamic programme: the best two pivots that end on a bigram are that bigram and the best one clear of it.
-    clear_of_it = "PARTITION BY id ORDER BY position RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING"
-    return (
-        prefixes.withColumn("earlier", F.expr(f"min(choice) OVER ({clear_of_it})"))
-        .groupBy("id", "last")
-        .agg(
-            F.collect_list("gram").alias("prefix"),
-            F.expr("min_by(array(earlier.gram, gram), earlier.cost + choice.cost) AS pivots"),
-        )
+    padded = words.frame.selectExpr("id", "concat(' ', word, '  ') AS word")
+    totals = padded.mapInArrow(count_bigrams, "gram bigint, count bigint").groupBy("gram").sum("count").toArrow()
+    counts = np.bincount(*(column.to_numpy() for column in totals.columns), minlength=GRAMS)
+
+    def entries_of(some: DataFrame) -> DataFrame:
+        found = some.mapInArrow(partial(prefix_entries, counts=counts), _ENTRIES)
+        whole_lists = {"position": F.col("head"), "tail": F.expr("0L"), "size": F.expr("bigint(NULL)")}
+        return found.withColumns({"word": F.expr("if(from_end, reverse(word), word)"), **whole_lists})
+
+    longest = max(limits.task_rows(words.spark) // _ROWS_PER_ENTRY, 1)
+    one_in = max(longest // _SAMPLED_ENTRIES, 1)
+    entries, sample = entries_of(padded), entries_of(padded.where(f"pmod(xxhash64(id), {one_in}) = 0"))
+    while (long := _long_lists(sample, longest // one_in)).rows:
+        entries, sample = _split_lists(entries, long), _split_lists(sample, long)
+    dealt = entries.repartition(limits.task_count(words.spark, _ROWS_PER_WORD * words.rows), F.expr(_LIST_KEY))
+    lists = _with_sizes(dealt, "true").withColumn("key", F.expr(_LIST_KEY)).sortWithinPartitions("key")
+    return lists.mapInArrow(match_lists, "id_a bigint, id_b bigint")
+
+
+def _long_lists(entries: DataFrame, longest: int) -> Stored:
+    divisible = entries.where("size IS NULL OR size - head - tail > 1")
+    return store(divisible.groupBy(F.expr(f"{_LIST_KEY} AS key")).count().where(f"count > {longest}"))
+
+
+def _with_sizes(entries: DataFrame, condition: str) -> DataFrame:
+    """File some entries by the ``size`` of the words that they meet: a word's own, and for a pivot one more or less."""
+    sizes = "sequence(length(word) - bigint(is_pivot), length(word) + bigint(is_pivot))"
+    return entries.withColumn("size", F.expr(f"explode(if({condition} AND size IS NULL, {sizes}, array(size)))"))
+
+
+def _split_lists(entries: DataFrame, long: Stored) -> DataFrame:
+    """File the entries of long lists by size, and twice: with either half of the gap between head and tail unedited."""
+    marked = _with_sizes(lookup(entries.withColumn("key", F.expr(_LIST_KEY)), long, "key", "left"), "count > 0")
+    halves = "array(struct(head + gap DIV 2 AS head, tail), struct(head, tail + (gap + 1) DIV 2 AS tail))"
+    return marked.withColumn("gap", F.expr("size - head - tail")).selectExpr(
+        "* EXCEPT (key, count, gap, head, tail)",
+        f"inline(if(count > 0 AND gap > 1, {halves}, array(struct(head, tail))))",
     )
 
 
-def _list_entries(grams: DataFrame, is_pivot: bool) -> DataFrame:
-    """File each ``gram`` of a ``word`` in the list where it can meet the same gram of a word of ``size`` code points.
-
-    An edit lies after the first pivot or before the second. So the first keeps its position counted from the start,
-    or the second its position ``from_end``, and the ``head`` of the word up to there is the same too.
-    """
-    return grams.selectExpr(
-        "xxhash64(gram.rarity, from_end, size) AS key",
-        "id",
-        "last",
-        f"{is_pivot} AS is_pivot",
-        "if(from_end = 1, reverse(word), word) AS word",
-        "size",
-        "if(from_end = 1, length(word) - gram.position, gram.position) + 1 AS head",
-        "0 AS tail",
-    )
-
-
-def _short_lists(entries: DataFrame) -> Iterator[DataFrame]:
-    """Entries (key, id, last, is_pivot), keyed by their ``head`` and ``tail`` too, between which the edit must lie.
-
-    That gap holds the edit in one of its halves, so the entries of a long list are filed anew, once with either half.
-    """
-    gap, carried = "(size - head - tail)", [name for name in entries.columns if name not in ("head", "tail")]
-    halves = f"stack(2, head + int({gap} DIV 2), tail, head, tail + int(({gap} + 1) DIV 2)) AS (head, tail)"
-    while True:
-        key = F.expr("xxhash64(key, head, tail, left(word, head), right(word, tail))")
-        keyed = store(entries.withColumn("key", key), as_parquet=True)
-        pairs = "double(count_if(is_pivot)) * count_if(NOT is_pivot)"
-        sizes = keyed.frame.groupBy("key").agg(F.expr(f"{pairs} > {_LIST_PAIRS} AND max({gap}) > 1 AS is_long"))
-        long = store(sizes.where("is_long").select("key"))
-        yield lookup(keyed.project("key", "id", "last", "is_pivot"), long, "key", "anti")
-        if not long.rows:
-            return
-        entries = lookup(keyed, long, "key", "semi").selectExpr(*carried, halves)
-
-
 def _with_roots(variants: Stored) -> DataFrame:
     """Follow the forms, twice as far in every step. Counts multiply along the way, so few steps are needed."""
-    roots = variants.where("form IS NOT NULL").project("word", "form AS root")
+    roots = store(variants.frame.where("form IS NOT NULL").selectExpr("word", "form AS root"), as_parquet=True)
     while roots.facts.get("moved") != 0:
         onward = lookup(roots, roots.project("word AS root", "root AS further"), "root", "left")
         stepped = onward.selectExpr("word", "coalesce(further, root) AS root", "further IS NOT NULL AS has_moved")

@@ -1,18 +1,14 @@
 import random
-from collections import Counter
 from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.llm.spelling import (
-    candidate_pairs,
-    count_words,
-    gram_signatures,
-    group_variants,
-    one_edit_apart,
-    word_occurrences,
-)
+from shelfmate.llm import spelling
+from shelfmate.llm.kernels import pivots
+from shelfmate.llm.spelling import count_words, group_variants, near_pairs, word_occurrences
 from shelfmate.sources.scratch import store
 from tests.llm.corpus import listed, ordered, words
 from tests.support import in_parallel
@@ -37,7 +33,7 @@ def plain_variants(counts, min_ratio=10):
     )
 
 
-def test_variants_equal_those_of_trying_every_edit(spark, shuffling_spark):
+def test_variants_equal_those_of_trying_every_edit(spark, splitting_spark, shuffling_spark):
     def check(case):
         session, vocabulary = case
         chance = random.Random(len(vocabulary))
@@ -48,32 +44,42 @@ def test_variants_equal_those_of_trying_every_edit(spark, shuffling_spark):
     # Two letters make every kind of repeated bigram, and ties among them.
     binary = {"".join(letters) for size in range(1, 11) for letters in product("ab", repeat=size)}
     mixed = {"".join(chance.choices("aé 😀", [8, 4, 2, 1], k=chance.randint(1, 9))) for _ in range(500)}
-    in_parallel(check, [(spark, binary), (spark, set(words(chance, 3000))), (shuffling_spark, set(sorted(mixed)[:60]))])
-    check((spark, mixed))
+    splitting = [(splitting_spark, {word for word in binary if len(word) < 7}), (shuffling_spark, sorted(mixed)[:60])]
+    in_parallel(check, [(spark, binary), (spark, set(words(chance, 3000))), (spark, mixed), *splitting])
 
 
-def test_pivots_are_the_cheapest_disjoint_bigrams_of_the_prefix(spark):
-    vocabulary = sorted({word for word in words(random.Random(2), 400) if len(word) >= 4})
-    bigrams = [[word[at : at + 2] for at in range(len(word) - 1)] for word in vocabulary]
-    cost = Counter(gram for grams in bigrams for gram in grams)
-    for row in gram_signatures(spark.createDataFrame(list(enumerate(vocabulary)), ["id", "word"])).collect():
-        prefix = sorted((cost[gram], gram, at + 1) for at, gram in enumerate(bigrams[row.id]))[:3]
-        cheapest = min(one[0] + other[0] for one, other in combinations(prefix, 2) if abs(one[2] - other[2]) > 1)
-        first, second = (pivot.position for pivot in row.pivots)
-        assert second - first > 1 and sum(price for price, _, at in prefix if at in (first, second)) == cheapest
+def test_pivots_are_the_cheapest_disjoint_bigrams():
+    random_numbers = np.random.default_rng(2)
+    for grams, wanted in ((3, 2), (7, 3)):
+        positions = np.cumsum(random_numbers.integers(1, 4, (300, grams)), axis=1)
+        costs = random_numbers.integers(1, 50, positions.shape)
+        for places, prices, chosen in zip(positions, costs, pivots.cheapest_disjoint(positions, costs, wanted)):
+            disjoint = [some for some in combinations(places, wanted) if min(np.diff(some)) > 1]
+            totals = {some: prices[np.isin(places, some)].sum() for some in disjoint}
+            assert totals[tuple(chosen)] == min(totals.values())
 
 
-def test_words_with_a_common_stem_are_not_all_paired(spark):
-    chance = random.Random(3)
+def test_words_with_a_common_stem_are_neither_gathered_nor_all_paired(pruning_spark, monkeypatch):
+    chance, compared, common_ends = random.Random(3), [], pivots.Words.common_ends
     vocabulary = {"inter" + "".join(chance.choices("aeiklnrst", k=6)) + "ation" for _ in range(4000)}
-    pairs = candidate_pairs(store(spark.createDataFrame(list(enumerate(vocabulary)), ["id", "word"])))
-    assert pairs.count() < 10 * len(vocabulary)
+    table = store(pruning_spark.createDataFrame(list(enumerate(vocabulary)), ["id", "word"]))
+    in_tasks = type(table.frame).mapInArrow
+    monkeypatch.setattr(
+        type(table.frame),
+        "mapInArrow",
+        lambda rows, kernel, schema: rows if kernel is spelling.match_lists else in_tasks(rows, kernel, schema),
+    )
+    lists = near_pairs(table).toArrow()
+    assert np.unique(lists["key"], return_counts=True)[1].max() < len(vocabulary) / 10
 
+    def counted(self, first, second):
+        compared.append(len(first))
+        return common_ends(self, first, second)
 
-def test_one_edit_is_the_edit_distance_of_one(spark):
-    strings = ["".join(letters) for size in range(5) for letters in product("a😀", repeat=size)]
-    pairs = spark.createDataFrame(list(product(strings, strings)), ["a", "b"])
-    assert pairs.where(~one_edit_apart(pairs.a, pairs.b).eqNullSafe(F.levenshtein("a", "b") == 1)).isEmpty()
+    monkeypatch.setattr(pivots.Words, "common_ends", counted)
+    found = pa.Table.from_batches(pivots.match_lists(iter(lists.to_batches(100))))
+    assert 2 * len(found) == sum(row[4] for row in plain_variants(dict.fromkeys(vocabulary, 1)))
+    assert sum(compared) < 10 * len(vocabulary)
 
 
 def test_forms_are_followed_to_the_root_and_odd_rows_have_a_result(spark):
