@@ -1,6 +1,7 @@
 """Near-duplicate vectors by cosine, found through learned binary codes.
 
 1. Equal vectors become one node. A rotation learned on a sample gives every node a code, cut into one key per table.
+   Every length of vector has its own rotation and tables.
 2. Nodes that share a key are screened by the Hamming distance of their codes, at most 256 bits of them.
 3. Only nodes with a close code fetch their vectors, whose exact cosine decides.
 
@@ -20,14 +21,14 @@ from pyspark.sql import functions as F
 from shelfmate.limits import require_positive
 from shelfmate.llm.columns import wide_hash
 from shelfmate.llm.components import components, name_components
-from shelfmate.llm.kernels.arrays import as_matrix
-from shelfmate.llm.kernels.quantisation import Quantiser, fit_quantiser, rerank_tiles, screen_tiles
+from shelfmate.llm.kernels.quantisation import Codebook, fit_codebook, rerank_tiles, screen_tiles
 from shelfmate.llm.samples import first_drawn
 from shelfmate.llm.tiles import by_tile, deal_tiles
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import Stored, store
 
 _IS_USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+_CODE = "keys array<int>, screened int, radius int, core bigint"
 _CLOSE = "tile bigint, side int, table int, node bigint"
 _LINKS = "node bigint, other bigint, links bigint"
 
@@ -66,10 +67,9 @@ def near_duplicate_vectors(
     given = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     given = given.withColumn("digest", F.when(F.expr(_IS_USABLE), wide_hash("vector")))
     usable = given.where("digest IS NOT NULL")
-    quantiser = _fit(usable, search)
-    nodes = _coded_nodes(usable, quantiser)
+    nodes = _coded_nodes(usable, _fit(usable, search))
 
-    links = store(_links(nodes, quantiser, search.block_vectors)).frame
+    links = store(_links(nodes, search)).frame
     named = name_components(nodes.project("node", "digest", "first", "copies"), components(links))
     counted = lookup(named, links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left", even_keys=True)
     return lookup(given.drop("vector"), counted, "digest", "left").selectExpr(
@@ -81,33 +81,36 @@ def near_duplicate_vectors(
     )
 
 
-def _coded_nodes(usable: DataFrame, quantiser: Quantiser) -> Stored:
-    """(node, digest, vector, first, copies, keys, core) for every distinct vector. Outside all cores, core is -1."""
+def _coded_nodes(usable: DataFrame, codebook: Codebook) -> Stored:
+    """(node, digest, vector, first, copies) and the code of every distinct vector. Outside all cores, core is -1."""
     distinct = usable.groupBy("digest").agg(
         F.first("vector").alias("vector"), F.min("id").alias("first"), F.count("*").alias("copies")
     )
-    encode = F.arrow_udf(lambda vectors: quantiser.encode(vectors), "keys array<int>, core bigint")
+    encode = F.arrow_udf(lambda vectors: codebook.encode(vectors), _CODE)
     coded = distinct.withColumns({"node": F.monotonically_increasing_id(), "code": encode("vector")})
-    return store(coded.selectExpr("node", *distinct.columns, "code.keys", "coalesce(code.core, -1) AS core"))
+    nodes = coded.select("node", *distinct.columns, "code.*").fillna({"core": -1})
+    return store(nodes, tables="coalesce(max(size(keys)), 0)")
 
 
-def _links(nodes: Stored, quantiser: Quantiser, block_vectors: int) -> DataFrame:
+def _links(nodes: Stored, search: CosineSearch) -> DataFrame:
     """Rows (node, other, links) whose ``links`` add up to a node's partners, and whose pairs span the components."""
     entries = nodes.frame.selectExpr("*", "posexplode(keys) AS (table, key)").selectExpr(
         "xxhash64(size(vector), table, key) AS group",
         "node",
         "table",
-        f"slice(keys, 1, {quantiser.screened}) AS keys",
+        "slice(keys, 1, screened) AS keys",
+        "screened",
+        "radius",
         "core",
         "nullif(core, -1) AS label",
         "1 AS load",
     )
     # Unfolding the codes again costs less than storing a copy for every table.
-    unfolded = Stored(entries, nodes.rows * quantiser.tables, nodes.nbytes * quantiser.tables)
-    tiles = deal_tiles(unfolded, block_vectors).drop("group", "label", "load")
-    close = by_tile(tiles, "node").mapInArrow(partial(screen_tiles, quantiser=quantiser), _CLOSE)
-    rerank = partial(rerank_tiles, quantiser=quantiser)
-    vectors = nodes.project("node", "vector", "copies", "keys", "core")
+    unfolded = Stored(entries, nodes.rows * nodes.facts["tables"], nodes.nbytes * nodes.facts["tables"])
+    tiles = deal_tiles(unfolded, search.block_vectors).drop("group", "label", "load")
+    close = by_tile(tiles, "node").mapInArrow(screen_tiles, _CLOSE)
+    rerank = partial(rerank_tiles, threshold=search.threshold)
+    vectors = nodes.project("node", "vector", "copies", "keys", "screened", "radius", "core")
     compared = by_tile(lookup(close, vectors, "node", even_keys=True), "node").mapInArrow(rerank, _LINKS)
 
     in_cores = nodes.where("core >= 0").project("core", "node", "copies")
@@ -115,12 +118,9 @@ def _links(nodes: Stored, quantiser: Quantiser, block_vectors: int) -> DataFrame
     return compared.union(lookup(in_cores, cores, "core").selectExpr("node", "other", "total - copies"))
 
 
-def _fit(usable: DataFrame, search: CosineSearch) -> Quantiser:
-    """Learn on those distinct vectors of an evenly drawn sample that have its commonest length."""
+def _fit(usable: DataFrame, search: CosineSearch) -> Codebook:
+    """Learn on an evenly drawn sample of the distinct vectors."""
     count = usable.agg(F.approx_count_distinct("digest.low")).first()[0]
     draws = usable.selectExpr("vector", "digest.low AS draw").groupBy("draw").agg(F.first("vector").alias("vector"))
     sample = first_drawn(draws, count, search.sample_size).toArrow()["vector"].combine_chunks()
-    sizes = sample.value_lengths().to_numpy()
-    # Without vectors there is nothing to encode, and any quantiser will do.
-    usual = as_matrix(sample.filter(sizes == np.bincount(sizes).argmax())) if len(sample) else np.eye(2)
-    return fit_quantiser(usual, max(count, 1), search.threshold, search.recall)
+    return fit_codebook(sample, count, search.threshold, search.recall)

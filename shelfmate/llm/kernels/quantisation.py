@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,9 @@ _TRIAL_PAIRS = 4096
 # Sample vectors that must lie together for their spot to count as dense.
 _DENSE_SPOT = 8
 
+# A rotation that is learned from fewer vectors fits those alone.
+_LEAST_SAMPLE = 256
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -50,19 +53,59 @@ class Quantiser:
         return self.projection.shape[1] // self.key_bits
 
     def encode(self, vectors: pa.Array) -> pa.Array:
-        """(keys, core) for every vector.
+        """(keys, screened, radius, core) for vectors of the quantiser's length.
 
         ``core`` is the centre, if any, within half the threshold's angle. All vectors of a core are linked.
         """
-        sizes, dimension = vectors.value_lengths().to_numpy(), len(self.mean)
-        units = np.zeros((len(vectors), dimension))
-        for size in np.unique(sizes):
-            units[sizes == size, :size] = unit_rows(as_matrix(vectors.filter(sizes == size)))[:, :dimension]
+        units = unit_rows(as_matrix(vectors))
         near = units @ self.centres.T > np.sqrt((1 + self.threshold) / 2) + 1e-9
         core = np.column_stack([near, np.ones(len(units), bool)]).argmax(axis=1)
         keys = _keys((units - self.mean) @ self.projection > 0, self.key_bits)
-        outside = (core == len(self.centres)) | (sizes != dimension)
-        return pa.StructArray.from_arrays([as_lists(keys), pa.array(core, mask=outside)], ["keys", "core"])
+        # The length in the high bits keeps the cores of different quantisers apart.
+        cores = pa.array(core + (len(self.mean) << 32), mask=core == len(self.centres))
+        screening = (np.full(len(units), value, np.int32) for value in (self.screened, self.radius))
+        return pa.StructArray.from_arrays([as_lists(keys), *screening, cores], ["keys", "screened", "radius", "core"])
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """A quantiser for every length of vector, so that all components of all vectors are coded.
+
+    Lengths that are common in the sample have a ``learned`` one. The at most about ``others`` vectors of any other
+    length get random hyperplanes, whose recall follows from the threshold alone.
+    """
+
+    learned: Mapping[int, Quantiser]
+    threshold: float
+    recall: float
+    others: int
+
+    def encode(self, vectors: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().to_numpy()
+        codes = [self._for_length(length).encode(vectors.filter(lengths == length)) for length in np.unique(lengths)]
+        return pa.concat_arrays(codes).take(np.argsort(np.argsort(lengths, kind="stable")))
+
+    def _for_length(self, length: int) -> Quantiser:
+        if length in self.learned:
+            return self.learned[length]
+        flips = np.arccos(self.threshold) / np.pi
+        key_bits, tables = _table_shape(np.array([1 - flips]), self.others, (1 - self.recall) / 2)
+        screened = min(tables, _SCREENED_BITS // key_bits)
+        expected = screened * key_bits * flips
+        planes = np.random.default_rng(length).standard_normal((length, key_bits * tables), np.float32)
+        radius = int(np.ceil(expected + 4 * np.sqrt(expected)))
+        return Quantiser(self.threshold, np.zeros(length), planes, key_bits, screened, radius, np.zeros((0, length)))
+
+
+def fit_codebook(sample: pa.Array, vectors: int, threshold: float, recall: float) -> Codebook:
+    """From an even sample of ``vectors`` vectors, learn the lengths of which it holds plenty, or most of the table."""
+    lengths, learned = sample.value_lengths().to_numpy(), {}
+    stands_for = max(vectors / max(len(sample), 1), 1)
+    for length, count in zip(*np.unique(lengths, return_counts=True)):
+        if count >= min(_LEAST_SAMPLE, 0.75 * vectors):
+            alike = as_matrix(sample.filter(lengths == length))
+            learned[int(length)] = fit_quantiser(alike, int(count * stands_for), threshold, recall)
+    return Codebook(learned, threshold, recall, int(min(_LEAST_SAMPLE, len(sample) + 1) * stands_for))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -140,36 +183,37 @@ def _keys(bits: np.ndarray, key_bits: int) -> np.ndarray:
     return (bits.reshape(len(bits), -1, key_bits) @ (1 << np.arange(key_bits))).astype(np.int32)
 
 
-def _candidates(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, quantiser: Quantiser) -> np.ndarray:
+def _candidates(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Pairs with close codes that are not of one core and share none of the given keys of earlier tables.
 
     Given whole codes, a pair is thus a candidate in one table only.
     """
-    keys, cores, table = as_matrix(members["keys"]), members["core"].to_numpy(), members["table"][0].as_py()
+    keys, cores = as_matrix(members["keys"]), members["core"].to_numpy()
+    table, screened, radius = (members[name][0].as_py() for name in ("table", "screened", "radius"))
     different = keys[rows, None] ^ keys[columns]
-    close = np.bitwise_count(different[:, :, : quantiser.screened]).sum(axis=2, dtype=np.uint16) <= quantiser.radius
+    close = np.bitwise_count(different[:, :, :screened]).sum(axis=2, dtype=np.uint16) <= radius
     unknown = different[:, :, :table].all(axis=2) & ((cores[rows, None] != cores[columns]) | (cores[columns] < 0))
     return adjacency(len(members), rows, columns, close & unknown)
 
 
-def screen_tiles(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
+def screen_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(tile, side, table, node) of the members that are in some candidate pair."""
     names = ["tile", "side", "table", "node"]
 
     def screen(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        wanted = _candidates(members, rows, columns, quantiser).any(axis=1)
+        wanted = _candidates(members, rows, columns).any(axis=1)
         return tuple(members[name].to_numpy()[wanted] for name in names)
 
     return gathered((screen(*tile) for tile in each_tile(batches)), names)
 
 
-def rerank_tiles(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
+def rerank_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """(node, other, links): every member's number of true links in a tile, and the first member that they lead to."""
 
     def rerank(members: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
         units, nodes = unit_rows(as_matrix(members["vector"])), members["node"].to_numpy()
-        linked = adjacency(len(members), rows, columns, units[rows] @ units[columns].T >= quantiser.threshold)
-        linked &= _candidates(members, rows, columns, quantiser)
+        linked = adjacency(len(members), rows, columns, units[rows] @ units[columns].T >= threshold)
+        linked &= _candidates(members, rows, columns)
         return nodes, nodes[first_reachable(linked)], linked @ members["copies"].to_numpy()
 
     return gathered((rerank(*tile) for tile in each_tile(batches)), ["node", "other", "links"])

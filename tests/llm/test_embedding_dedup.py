@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.llm import embedding_dedup
 from shelfmate.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from shelfmate.llm.kernels import quantisation
 from shelfmate.llm.kernels.arrays import as_lists, as_matrix
 from shelfmate.llm.kernels.quantisation import fit_quantiser, unit_rows
 from tests.llm.corpus import classes_of, listed, ordered
@@ -41,12 +41,28 @@ def test_the_long_codes_of_a_huge_table_count_every_link_once(spark, monkeypatch
     vectors = np.vstack([units, turned(units, chance.uniform(0.951, 0.97, (200, 1)), chance)])
     quantiser = fit_quantiser(units, 10**9, 0.95, 0.99)
     assert quantiser.screened < quantiser.tables / 4
-    monkeypatch.setattr(embedding_dedup, "fit_quantiser", lambda *_: quantiser)
+    monkeypatch.setattr(quantisation, "fit_quantiser", lambda *_: quantiser)
     found = near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)).toPandas()
     assert found.n_links.max() == 1
     assert found.n_links.mean() >= 0.98
 
 
+@pytest.mark.parametrize("sample_size", [4096, 1], ids=["learned", "lengths_that_the_sample_lacks"])
+def test_every_length_is_coded_in_full(spark, sample_size):
+    chance, by_length = np.random.default_rng(3), {}
+    for length, pairs in ((64, 700), (128, 300), (200, 50)):
+        # Most of the weight lies in the second half, which a code of the first components would not see.
+        units = unit_rows(chance.normal(size=(pairs, length)) * np.repeat([0.1, 1], length // 2))
+        by_length[length] = np.vstack([units, turned(units, 0.96, chance)])
+    vectors = [vector for alike in by_length.values() for vector in alike.tolist()]
+    rows = spark.createDataFrame(list(enumerate(vectors)), VECTORS)
+    found = near_duplicate_vectors(rows, CosineSearch(sample_size=sample_size)).toPandas().sort_values("vec_id")
+    for length, alike in by_length.items():
+        links = found.n_links[[len(vector) == length for vector in vectors]]
+        true_links = (alike @ alike.T >= 0.95).sum(axis=1) - 1
+        assert (links <= true_links).all() and links.sum() >= 0.97 * true_links.sum()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1.1e-300]), (22, [-1.0, -1.0])]
