@@ -22,6 +22,8 @@ STATISTICS = (
     *(f"line_{name}" for name in _PART_STATISTICS),
 )
 
+_CHARACTERS_AT_ONCE = 1 << 20
+
 _PUNCTUATION = {"stop": ".。…", "exclamation": "!?¡¿！？", "pause": ",;:'\"()-–—‘’“”«»，、"}
 _CATEGORIES = {"Lu": "upper", "L": "lower", "M": "lower", "N": "digit", "C": "control"}
 
@@ -44,21 +46,25 @@ def _kind(character: str) -> str:
     return next((kind for kind, marks in _PUNCTUATION.items() if character in marks), otherwise)
 
 
-def _character_statistics(texts: pa.Array) -> list[np.ndarray]:
-    """The length, each kind's share of it, and the share of characters that follow one of their own kind."""
-    lengths, points = pc.utf8_length(texts).to_numpy(), code_points("".join(as_strings(texts)))
-    kind_of = np.zeros(points.max(initial=0) + 1, np.uint8)
+def _kinds(points: np.ndarray) -> np.ndarray:
+    kind_of = np.zeros(points.max() + 1, np.uint8)
     kind_of[points] = 1
     present = np.flatnonzero(kind_of)
     kind_of[present] = [CHARACTER_KINDS.index(_kind(chr(point))) for point in present]
+    return kind_of[points]
 
-    kinds = kind_of[points]
-    in_run = np.zeros(len(kinds) + 1, bool)
-    in_run[1:-1] = kinds[1:] == kinds[:-1]
-    in_run[offsets_of(lengths)] = False
-    cells = 2 * len(CHARACTER_KINDS)
-    cell = np.repeat(cells * np.arange(len(texts)), lengths) + (2 * kinds + in_run[:-1])
-    counts = np.bincount(cell, minlength=cells * len(texts)).reshape(len(texts), -1, 2)
+
+def _character_statistics(texts: pa.Array) -> list[np.ndarray]:
+    """The length, each kind's share of it, and the share of characters that follow one of their own kind."""
+    lengths, joined = pc.utf8_length(texts).to_numpy(), "".join(as_strings(texts))
+    bounds, cells = offsets_of(lengths), 2 * len(CHARACTER_KINDS)
+    counts, before = np.zeros((len(texts), len(CHARACTER_KINDS), 2), np.int64), np.uint8(0)
+    for start in range(0, len(joined), _CHARACTERS_AT_ONCE):
+        kinds = _kinds(code_points(joined[start : start + _CHARACTERS_AT_ONCE]))
+        in_run, before, within = np.diff(kinds, prepend=before) == 0, kinds[-1], bounds - start
+        in_run[within[(within >= 0) & (within < len(kinds))]] = False
+        first_cells = np.repeat(cells * np.arange(len(texts)), np.diff(np.clip(within, 0, len(kinds))))
+        counts += np.bincount(first_cells + (2 * kinds + in_run), minlength=counts.size).reshape(counts.shape)
     shares = counts / np.maximum(lengths, 1)[:, None, None]
     return [lengths, *shares.sum(axis=2).T, *shares[:, :, 1].T]
 

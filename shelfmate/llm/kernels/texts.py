@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +18,9 @@ SLICE_BYTES = 1 << 20
 # What a text counts for besides its bytes, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 512
 
+# White space before a byte with which no white space can begin.
+_BEFORE_WORD = re.compile(rb"[ \n](?=[!-~\xc3-\xe0\xe4-\xf4])")
+
 
 def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The same texts in runs of about ``size`` bytes. A longer text stays whole."""
@@ -40,9 +44,33 @@ def _parts(lists: pa.Array) -> Parts:
     return Parts(encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
 
 
-def split_words(texts: pa.Array) -> Parts:
-    """Lower-cased runs of anything but white space. A text without any has one empty word."""
-    return _parts(pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts))))
+def split_words(texts: pa.Array, piece_bytes: int = SLICE_BYTES) -> Parts:
+    """Lower-cased runs of anything but white space. A text without any has one empty word.
+
+    A long text is split a piece at a time, so that only its distinct words are ever held all at once.
+    """
+    pieces, first_pieces = _cut_before_words(pc.utf8_trim_whitespace(texts), piece_bytes)
+    found = [
+        _parts(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(some))))
+        for some in slices([pieces], 2 * piece_bytes)
+    ]
+    encoded = pa.chunked_array(pa.DictionaryArray.from_arrays(part.codes, part.spellings) for part in found)
+    encoded, counts = encoded.unify_dictionaries().combine_chunks(), np.concatenate([part.counts for part in found])
+    return Parts(encoded.dictionary, encoded.indices.to_numpy(), np.add.reduceat(counts, first_pieces))
+
+
+def _cut_before_words(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The same bytes as pieces of about ``size``, and the number of every text's first piece."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds, cuts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1], []
+    for long in np.flatnonzero(np.diff(bounds) > size):
+        position = bounds[long]
+        while found := _BEFORE_WORD.search(content, position + size, bounds[long + 1]):
+            cuts.append(position := found.end())
+    starts = np.sort(np.concatenate([bounds, np.array(cuts, np.int64)]))
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    return pieces, np.arange(len(texts)) + np.searchsorted(cuts, bounds[:-1])
 
 
 def split_lines(texts: pa.Array) -> Parts:

@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmate.llm.kernels import statistics
 from shelfmate.llm.kernels.recurrent import backward, forward, initial_weights
 from shelfmate.llm.kernels.statistics import STATISTICS, text_statistics
+from shelfmate.llm.kernels.texts import split_words
 from shelfmate.llm.kernels.toxicity import NetworkSettings, fit_network
 from shelfmate.llm.kernels.trees import Boosting, fit_forest
 from shelfmate.llm.quality import QualityModel
@@ -120,6 +122,18 @@ def test_hand_worked_statistics():
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def test_reading_texts_in_pieces_changes_no_word_and_no_statistic(monkeypatch):
+    chance = random.Random(5)
+    texts = pa.array("".join(chance.choices("aB7é語 \n\u3000\xa0.!", k=size)) for size in [0, 300, 1, 0, 9] * 12)
+    found = split_words(texts, piece_bytes=5)
+    expected = [text.lower().split() or [""] for text in texts.to_pylist()]
+    assert found.spellings.take(found.codes).to_pylist() == [word for text in expected for word in text]
+    assert found.counts.tolist() == list(map(len, expected))
+    whole = text_statistics(texts)
+    monkeypatch.setattr(statistics, "_CHARACTERS_AT_ONCE", 7)
+    assert (text_statistics(texts) == whole).all()
+
+
 def test_trees_learn_an_interaction():
     values = np.random.default_rng(0).random((3000, 4))
     labels = ((values[:, 0] > 0.3) ^ (values[:, 2] > 0.6)).astype(int)

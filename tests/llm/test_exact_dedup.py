@@ -25,7 +25,7 @@ def test_the_largest_id_of_equal_texts_stays_whatever_the_filter_size(spark, fil
 
 def test_verdicts_are_those_of_a_plain_dictionary(shuffling_spark):
     chance, groups = random.Random(0), {}
-    rows = [(key, chance.choice(["hot", None, str(chance.randrange(3000))])) for key in chance.sample(range(9999), 3000)]
+    rows = [(key, chance.choice(["hot", None, str(chance.randrange(3000))])) for key in range(-1500, 1500)]
     for key, text in rows:
         groups.setdefault(text or "", []).append(key)
     assert listed(exact_duplicates(shuffling_spark.createDataFrame(rows, DOCUMENTS))) == ordered(
