@@ -39,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that came earlier, and update ``n_chars`` if there is one. A document left with nothing goes."""
+    """Cut out the passages that came earlier, and update any ``n_chars``. A document left with nothing goes."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_lines(docs.select("doc_id", "text", others)).where("removed_lines = 0 OR text != ''")
     changed = {"text": F.col("text"), "n_chars": F.expr("if(removed_lines = 0, row.n_chars, length(text))")}
