@@ -77,6 +77,23 @@ def _best_entries(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[kept], columns[kept]
 
 
+def introduce_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In every list of ``members`` (id, is_new, bar, vector), the pairs with a new one that beat the first's bar."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["members"]).to_numpy()
+        for size in np.unique(sizes):
+            alike, step = batch["members"].filter(sizes == size), _SCORES_AT_ONCE // size**2 + 1
+            for members in (alike[start : start + step].flatten() for start in range(0, len(alike), step)):
+                ids, is_new, bars = (
+                    members.field(name).to_numpy(zero_copy_only=False).reshape(-1, size, 1)
+                    for name in ("id", "is_new", "bar")
+                )
+                vectors = as_matrix(members.field("vector")).reshape(len(ids), size, -1)
+                scores = vectors @ vectors.mT
+                circle, first, second = found = np.nonzero((scores > bars) & (is_new | is_new.mT) & (ids != ids.mT))
+                yield pa.record_batch([ids[circle, first, 0], ids[circle, second, 0], scores[found]], schema=_MATCHES)
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances by a matrix product, and a generous bound on their rounding errors."""
     sizes = np.square(points).sum(axis=1)[:, None] + np.square(centres).sum(axis=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from shelfmate.kernels.vectors import (
 )
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import best_first, top_k
+from shelfmate.similarity.descent import descend, expected_comparisons
 from shelfmate.similarity.tiles import best_matches, block_rows
 from shelfmate.sources.scratch import Stored, Table, frame_of, store
 
@@ -29,6 +31,9 @@ _LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
 # The lowest score that could still tie with ``score`` once both are rounded.
 _TYING_SCORE = "(score - 2e-9)"
 
+# Cells that every vector searches for the lists from which a descent starts.
+_FIRST_CELLS = 2
+
 # Each band of targets is this much shorter than the one before; the last band takes the rest.
 _BAND_RATIO = 1.25
 _LAST_BAND = 15
@@ -71,12 +76,16 @@ def euclidean_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(at_home.unionByName(search(abroad, cells.filed)), k, DECIMALS)
 
 
-def approximate_cosine_neighbours(vectors: DataFrame, k: int = 10, recall: float = 0.9, seed: int = 0) -> DataFrame:
+def approximate_cosine_neighbours(
+    vectors: DataFrame, k: int = 10, recall: float = 0.9, seed: int = 0, descent_cost: float = 32
+) -> DataFrame:
     """About the share ``recall`` of every vector's ``k`` nearest others, scored by their exact cosine.
 
     Vectors are filed under the nearest of about sqrt(n) sampled centres, and each searches the cells nearest to
-    it. An exact search for 5 sqrt(n) vectors shows how many cells that takes: few if the data is clustered. A
-    vector that finds fewer than ``k`` others that way searches everywhere.
+    it. An exact search for 5 sqrt(n) vectors shows how many cells that takes: few if the data is clustered.
+    Where it takes many, the lists from the nearest two are refined by :func:`descend` instead, until those vectors
+    show the same recall. In that choice a pair of a descent, which moves more data, counts as ``descent_cost`` pairs
+    of a cell. A vector that finds fewer than ``k`` others searches everywhere.
     """
     units = store(unit_vectors(vectors), width="max(size(vector))")
     targets = store(_first_copies(units.frame, k))
@@ -89,17 +98,42 @@ def approximate_cosine_neighbours(vectors: DataFrame, k: int = 10, recall: float
     cells = _Cells(targets, math.isqrt(targets.rows), units.facts["width"], seed)
 
     trial = store(_sample(units, 5 * math.isqrt(units.rows), seed + 1))
-    truth = search(trial, targets).join(trial.frame.select("id", cells.nearest(cells.count).alias("route")), "id")
-    located = lookup(cells.filed.project("id AS match_id", "cell"), truth, "match_id", even_keys=True)
+    route = trial.frame.select("id", cells.nearest(cells.count).alias("route"))
+    truth = store(search(trial, targets)).frame
+    located = lookup(cells.filed.project("id AS match_id", "cell"), truth.join(route, "id"), "match_id", even_keys=True)
     probes = located.selectExpr(f"percentile_approx(array_position(route, cell), {recall})").first()[0] or 1
 
-    found = store(search(units.frame.withColumn("cell", F.explode(cells.nearest(probes))), cells.filed)).frame
+    def search_cells(count: int) -> DataFrame:
+        return store(search(units.frame.withColumn("cell", F.explode(cells.nearest(count))), cells.filed)).frame
+
+    found, budget = None, probes * targets.rows / cells.count / descent_cost
+    if probes > _FIRST_CELLS and expected_comparisons(2 * k) < budget:
+        refined = _refinements(units, search_cells(_FIRST_CELLS), k, budget)
+        found = next((lists for lists in refined if _recall(lists, truth) >= recall), None)
+    if found is None:
+        found = search_cells(probes)
     short = store(units.frame.join(found.where(f"rank = {k}"), "id", "anti"))
     if short.rows:
         found = found.join(short.frame.select("id"), "id", "anti").unionByName(search(short, targets))
     return _ranked(found, k)
 
 
+def _refinements(units: Stored, lists: DataFrame, k: int, budget: float) -> Iterator[DataFrame]:
+    """Ever better lists of ``k``. A graph that has settled is widened, within a ``budget`` of pairs per vector."""
+    width = 2 * k
+    while expected_comparisons(width) < budget:
+        for done in descend(units, lists, width):
+            lists = done.lists
+            yield lists.where(f"rank <= {k}")
+        width *= 2
+
+
+def _recall(lists: DataFrame, truth: DataFrame) -> float:
+    """The share of the true lists' places that the found lists fill as well."""
+    bars = truth.groupBy("id").agg(F.min(F.expr(_TYING_SCORE)).alias("bar"))
+    return lookup(lists, bars, "id", even_keys=True).where("score >= bar").count() / truth.count()
+
+
 def largest_dot_products(queries: Table, targets: Table, k: int, excluded: Table | None = None) -> DataFrame:
     """Every query's ``k`` targets with the largest dot product, exactly, other than the ``excluded`` ones.
 
