@@ -103,8 +103,8 @@ class PairRules(TableJob):
         supports = self.tables.read("supports")
         if self.tables.fact("giants"):
             sets = GiantSets(self.tables.read("giant_sets"))
-            named = supports.union(sets.pairs(self.min_support).where("item_a < item_b").withColumn("support", F.lit(0)))
-            usual = named.groupBy("item_a", "item_b").agg(F.sum("support").alias("support"))
+            named = sets.pairs(self.min_support).where("item_a < item_b").withColumn("support", F.lit(0))
+            usual = supports.union(named).groupBy("item_a", "item_b").agg(F.sum("support").alias("support"))
             supports = sets.with_support(usual).selectExpr("item_a", "item_b", "support + in_giants AS support")
         pairs = supports.where(f"support >= {self.min_support}").toDF("l_item", "r_item", "support")
         rules = with_item_facts(both_directions(pairs, "l_item", "r_item"), self.tables.read("frequencies"))

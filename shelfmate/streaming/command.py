@@ -36,7 +36,7 @@ def add_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--folder", "--output", required=True, help="folder of the job's checkpoints and tables")
     parser.add_argument(
         "--model",
-        help="for suggestions, the table of rules to use from now on; for its versioned kinds, the folder of the models",
+        help="for suggestions, the table of rules to use from now on; for its versioned kinds, the folder of models",
     )
     parser.add_argument("--every", help="keep running at an interval such as '10 minutes', instead of once")
 

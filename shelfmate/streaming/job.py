@@ -81,9 +81,8 @@ class StreamJob(ABC):
                 for key in unset:
                     self.spark.conf.unset(key)
 
-    def _append_to_files(self, stream: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
-        writer = stream.writeStream.format("parquet").option("path", f"{self.path}/{name}").partitionBy(*partition_by)
-        return self._launch(writer, name)
+    def _append_to_files(self, stream: DataFrame, name: str) -> StreamingQuery:
+        return self._launch(stream.writeStream.format("parquet").option("path", f"{self.path}/{name}"), name)
 
 
 class Changes(NamedTuple):

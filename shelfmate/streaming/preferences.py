@@ -14,8 +14,9 @@ from shelfmate.functions.text import parse_day
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.preferences import timed_events
 from shelfmate.operators.ranking import top_k
+from shelfmate.sources.files import Folder
 from shelfmate.sources.ledger import Fold, summed
-from shelfmate.sources.scratch import store
+from shelfmate.sources.scratch import materialize, store
 from shelfmate.sources.text import accepted_lines, parse_preferences, rejected_lines
 from shelfmate.streaming.job import Changes, StreamJob, TableJob
 
@@ -23,22 +24,38 @@ _ENTRY = ["window_start", "item_id"]
 
 
 class PreferenceIngest(StreamJob):
-    """Lands lines (line_id, folder, line) in a typed table divided by day, and bad lines in a quarantine."""
+    """Lands lines (line_id, folder, line) in a typed table divided by day, and bad lines in a quarantine.
+
+    A batch is read and parsed once, for both tables. Its share of each day, and of the quarantine, is a folder named
+    after the batch that appears by a single rename. A batch that is repeated after a stop adds only the missing ones.
+    """
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
+        if Folder(self.spark, self.path).exists("preferences/_spark_metadata"):
+            raise FileExistsError(f"{self.path} was filled by a file sink, whose log would hide the new batches")
         dated = parse_preferences(lines).withColumn("dt", parse_day(F.expr("folder")))
         checked = dated.withColumn("status", F.expr("if(status = 'ok' AND dt IS NULL, 'bad_folder', status)"))
-        return [
-            self._append_to_files(accepted_lines(checked).drop("folder"), "preferences", "dt"),
-            self._append_to_files(rejected_lines(checked).drop("dt"), "quarantine"),
-        ]
+        return [self._launch(checked.writeStream.foreachBatch(self._land), "lines")]
+
+    def _land(self, batch: DataFrame, number: int) -> None:
+        parsed, folder = materialize(batch), Folder(self.spark, self.path)
+        folder.make("preferences")
+        with folder.temporary("_staged") as path:
+            accepted = accepted_lines(parsed).drop("folder").hint("rebalance", "dt")
+            accepted.write.partitionBy("dt").parquet(f"{path}/preferences")
+            rejected_lines(parsed).drop("dt").hint("rebalance").write.parquet(f"{path}/quarantine")
+            days = (name for name in Folder(self.spark, f"{path}/preferences").names() if name.startswith("dt="))
+            for share in ("quarantine", *(f"preferences/{day}" for day in days)):
+                if not folder.exists(f"{share}/batch={number}"):
+                    folder.make(share)
+                    folder.rename(f"{path.rpartition('/')[2]}/{share}", f"{share}/batch={number}")
 
     def result(self) -> DataFrame:
         reader = self.spark.read.schema("line_id bigint, user_id bigint, item_id bigint, pref double, dt date")
         return reader.parquet(f"{self.path}/preferences").select("line_id", "dt", "user_id", "item_id", "pref")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/quarantine")
+        return self.spark.read.parquet(f"{self.path}/quarantine").drop("batch")
 
 
 def _chart(key: str, value: str, size: int) -> Fold:

@@ -107,8 +107,9 @@ class SuggestionUptake(VersionedSuggestions):
         bought = store(slot_spans(as_spans(distinct_items(batch, "user_id", "event_time"), "item"), self.within))
         waiting, purchases = answers.frame, bought.frame
         if self.tables.has("answers"):
-            earlier = self.tables.matching("answers", batch).join(self.tables.matching("taken", batch), "basket_id", "anti")
-            waiting, purchases = waiting.union(earlier), purchases.union(self.tables.matching("purchases", batch))
+            earlier = {table: self.tables.matching(table, batch) for table in self.keys}
+            waiting = waiting.union(earlier["answers"].join(earlier["taken"], "basket_id", "anti"))
+            purchases = purchases.union(earlier["purchases"])
         taken = store(self._taken(waiting.where("suggestion IS NOT NULL"), purchases))
         counts = answers.frame.selectExpr(*_DAY, "1L", "bigint(suggestion IS NOT NULL)", "0L")
         counts = counts.union(taken.frame.selectExpr(*_DAY, "0L", "0L", "1L")).toDF(*_DAY, *_COUNTS)
@@ -121,7 +122,8 @@ class SuggestionUptake(VersionedSuggestions):
     def _taken(self, answers: DataFrame, purchases: DataFrame) -> DataFrame:
         slot = time_slot("event_time", self.within)
         reaching = answers.withColumns({"item": F.col("suggestion"), "slot": F.explode(F.array(slot, slot + 1))})
-        in_time = f"last_time > event_time AND unix_micros(first_time) - unix_micros(event_time) <= {micros(self.within)}"
+        wait = "unix_micros(first_time) - unix_micros(event_time)"
+        in_time = f"last_time > event_time AND {wait} <= {micros(self.within)}"
         met = lookup(reaching, purchases, ["user_id", "item", "slot"]).where(in_time)
         return met.select("user_id", "basket_id", *_DAY).distinct()
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfmate.sources.files import Folder
 from shelfmate.sources.tables import SCHEMAS
 from shelfmate.streaming.baskets import DailyItemFrequency, PairRules, PurchaseAttribution
 from shelfmate.streaming.browsing import CovisitedPairs, SessionBaskets
@@ -59,6 +60,24 @@ def test_ingest_lands_every_line_once(spark, tmp_path):
     assert (tmp_path / "preferences" / "dt=2023-01-01").is_dir()
 
 
+def test_ingest_reads_a_line_once_and_finishes_a_batch_that_stopped_halfway(spark, tmp_path, monkeypatch):
+    job, rename = PreferenceIngest(spark, str(tmp_path)), Folder.rename
+
+    def stop_at_second_day(folder, name, new_name):
+        if "2024-01-02" in name:
+            raise OSError("a made-up stop")
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as stopping, pytest.raises(Exception, match="made-up stop"):
+        stopping.setattr(Folder, "rename", stop_at_second_day)
+        deliver(job, pref_lines=[(1, "2024-01-01", "1,2"), (2, "2024-01-02", "1,3"), (3, "2024-01-02", "1")])
+    lines = spark.readStream.schema(SCHEMAS["pref_lines"]).parquet(f"{tmp_path}/inbox-pref_lines")
+    with job.running(lines) as (query,):
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert rows(job.result(), "line_id") == [(1,), (2,)] and rows(job.quarantine(), "line_id") == [(3,)]
+
+
 def test_the_watermark_keeps_the_latest_basket_allowed(spark, tmp_path):
     job, newest = DailyItemFrequency(spark, str(tmp_path)), basket(1, ["a"], at(10, 1439.999), 10)
     deliver(job, baskets=[newest, basket(2, ["a"], at(25), 10)])
