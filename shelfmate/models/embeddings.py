@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfmate.mining.pairs import item_frequencies, pair_supports
+from shelfmate.mining.pairs import item_frequencies
 from shelfmate.models.factors import FactorSettings, factorize
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import global_rank
 from shelfmate.similarity.dense import unit_vectors
-from shelfmate.similarity.search import both_directions
 from shelfmate.sources.scratch import Table, store
 from shelfmate.sources.tables import write_table
 
-THEMES = FactorSettings(rank=31, regularization=1.0, confidence=2.0)
+THEMES = FactorSettings(rank=31, regularization=1.0, confidence=20.0)
 
 
 def basket_embeddings(
     items: Table, min_baskets: int = 5, settings: FactorSettings = THEMES, popularity_weight: float = 0.35
 ) -> DataFrame:
-    """(item, n_baskets, vector): unit vectors from factors of the item-by-item supports, with one more axis.
+    """(item, n_baskets, vector): unit vectors from factors of the item-by-basket matrix, with one more axis.
+
+    Items meet only through the factors of their baskets, so a basket costs no more than it has items.
 
     Scaling the factors to length 1 forgets that bestsellers also meet across themes. The last axis brings that
     back: it grows with the logarithm of an item's baskets relative to a typical item's.
@@ -27,9 +29,8 @@ def basket_embeddings(
     items = store(items)
     frequent = item_frequencies(items).where(f"freq >= {min_baskets}").withColumnRenamed("freq", "n_baskets")
     known = store(frequent, typical="coalesce(exp(avg(ln(n_baskets))), 1D)")
-    pairs = both_directions(pair_supports(lookup(items, known, "item", "semi")), "item_a", "item_b")
-    cells = pairs.toDF("item", "companion", "support").union(known.frame.selectExpr("item", "item", "n_baskets"))
-    themes, _ = factorize(cells, "item", "companion", "support", settings)
+    cells = lookup(items, known, "item", "semi").withColumn("bought", F.lit(1))
+    themes, _ = factorize(cells, "item", "basket_id", "bought", settings)
     popularity = f"{popularity_weight}D * log1p(n_baskets / {known.facts['typical']!r}D)"
     directions = known.frame.join(unit_vectors(themes), "item")
     return unit_vectors(directions.selectExpr("item", "n_baskets", f"array_append(vector, {popularity}) AS vector"))

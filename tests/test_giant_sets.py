@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, permutations
 
 import pytest
 
 from shelfmate.mining import giants, pairs, sequences
 from shelfmate.mining.giants import GiantSets, giant_sets
+from shelfmate.models import embeddings
 from shelfmate.plans.incremental_similarity import IncrementalSimilarity
 from shelfmate.sources.ledger import Ledger
 from shelfmate.streaming.baskets import PairRules
@@ -90,3 +92,16 @@ def test_incremental_similarities_are_exact_while_fifty_users_grow_into_giants(p
     expected = [(a, b, both, both / (users[a] + users[b] - both)) for (a, b), both in shared.items() if both >= 2]
     assert rows(model.similarities()) == sorted(expected)
     assert Ledger(pruning_spark, str(tmp_path)).read("overlaps").count() < len(shared) / 10
+
+
+def test_embeddings_take_one_cell_for_each_item_of_a_giant_basket(spark, monkeypatch):
+    cells, factorize = [], embeddings.factorize
+
+    def counted(given, *rest):
+        cells.append(given.count())
+        return factorize(given, *rest)
+
+    monkeypatch.setattr(embeddings, "factorize", counted)
+    items = spark.range(20_000).selectExpr("explode(array(-1, id DIV 4)) AS basket_id", "string(id) AS item")
+    found = embeddings.basket_embeddings(items, 2, replace(embeddings.THEMES, rank=3, iterations=1))
+    assert rows(found.groupBy("n_baskets").count()) == [(2, 20_000)] and cells == [40_000]
