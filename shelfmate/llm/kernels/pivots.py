@@ -150,7 +150,7 @@ def _candidates(words: Words, column: dict[str, np.ndarray]) -> Iterator[tuple[n
     the first half added to the head, and once with the second added to the tail.
     """
     rows, key, head, tail = np.arange(len(words.lengths)), column["key"].view(np.uint64), column["head"], column["tail"]
-    while len(rows):
+    while True:
         lists = np.unique(key, return_inverse=True)[1]
         is_pivot, is_probe = column["is_pivot"][rows], column["size"][rows] == words.lengths[rows]
         pivots, probes = (np.bincount(lists[role], minlength=len(rows)) for role in (is_pivot, is_probe))
@@ -163,6 +163,8 @@ def _candidates(words: Words, column: dict[str, np.ndarray]) -> Iterator[tuple[n
             partners = probes[lists[some]]
             each, met = np.repeat(some, partners), ranges(offsets_of(probes)[lists[some]], partners)
             yield rows[each], by_list[met], head[each], tail[each]
+        if not is_long.any():
+            return
 
         rows, key, head, tail, gap = (values[is_long] for values in (rows, key, head, tail, gap))
         rows, head, tail = np.tile(rows, 2), np.r_[head + gap // 2, head], np.r_[tail, tail + (gap + 1) // 2]
