@@ -19,8 +19,8 @@ from shelfmate.sources.scratch import Stored, Table, frame_of, store
 
 WORD_GIANTS = 64
 
-_EACH_GIANT = f"""explode(transform(
-    filter(sequence(0, {WORD_GIANTS - 1}), bit -> bit_get(bits, bit) = 1), bit -> word * {WORD_GIANTS} + bit)) AS giant"""
+_SET_BITS = f"filter(sequence(0, {WORD_GIANTS - 1}), bit -> bit_get(bits, bit) = 1)"
+_EACH_GIANT = f"explode(transform({_SET_BITS}, bit -> word * {WORD_GIANTS} + bit)) AS giant"
 
 
 def find_giants(members: Table, group: str, first_number: int = 0) -> Stored:

@@ -87,19 +87,22 @@ def reduce_frequent_pairs(items: Table, basket: Sequence[str], min_support: int,
     return reduce_pairs(pieces.unionByName(whole), [*basket, "piece"], "item", reduce)
 
 
-def with_item_facts(pairs: Table, facts: Table, sides: str = "lr") -> DataFrame:
-    """Attach the columns of a per-item table to pairs, prefixed ``l_`` or ``r_``. Unknown items drop the pair."""
+def with_item_facts(pairs: Table, facts: Table, sides: str = "rl", *, are_lists: bool = False) -> DataFrame:
+    """Attach the columns of a per-item table to pairs, prefixed ``l_`` or ``r_``. Unknown items drop the pair.
+
+    Where the pairs ``are_lists``, with few per l_item, that side needs no search for heavy keys.
+    """
     facts = store(facts)
     for side in sides:
         prefixed = facts.project(*(f"{name} AS {side}_{name}" for name in facts.frame.columns))
-        pairs = lookup(pairs, prefixed, f"{side}_item")
+        pairs = lookup(pairs, prefixed, f"{side}_item", even_keys=are_lists and side == "l")
     return frame_of(pairs)
 
 
 def confident_partners(items: Table, k: int = 50, min_support: int = 2) -> DataFrame:
     """:func:`top_partners` with the ``confidence`` of each: the share of l_item's baskets that hold r_item."""
     items = store(items)
-    partners = with_item_facts(top_partners(items, k, min_support), item_frequencies(items), "l")
+    partners = with_item_facts(top_partners(items, k, min_support), item_frequencies(items), "l", are_lists=True)
     return partners.selectExpr("l_item", "r_item", f"{CONFIDENCE} AS confidence")
 
 

@@ -95,7 +95,8 @@ class BundleIndex:
 
         def check(claims: DataFrame) -> DataFrame:
             true = lookup(claims, postings.project("item", "basket_id"), ["item", "basket_id"], "semi")
-            return true.groupBy("id", "unsettled", "basket_id", "copies").count().where("count = unsettled").drop("count")
+            counted = true.groupBy("id", "unsettled", "basket_id", "copies").count()
+            return counted.where("count = unsettled").drop("count")
 
         passed = store(join_and_reduce(plans, postings, "item", "id", screen))
         confirmed = join_and_reduce(passed.where("unsettled > 0"), remaining, "id", ["id", "basket_id"], check)

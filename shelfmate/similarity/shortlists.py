@@ -29,7 +29,7 @@ _WHOLE_COLUMN = -1
 _IS_ORDINARY = f"block = {_WHOLE_COLUMN}"
 
 # Building and searching the trie takes about this many times the passes of the other ways to prune.
-_TRIE_PASSES = 10
+_TRIE_PASSES = 4
 
 
 class Shortlists:
@@ -78,14 +78,15 @@ class Shortlists:
                 F.expr(f"sum(if({self._is_giant}, length - 1, 0)) AS in_giants"),
                 F.expr(f"count_if({self._is_giant}) AS giants"),
             )
-            .selectExpr("*", "cell.*", "all_places - cell.length + 1 AS places", "all_places - in_giants AS trie_places")
+            .selectExpr("* EXCEPT (cell)", "cell.*")
+            .selectExpr("*", "all_places - length + 1 AS places", "all_places - in_giants AS trie_places")
         )
         if self._index.measure.trend is None:
             classes = self._cells.frame.select("col_id", "weight", "norm").distinct().groupBy("col_id").count()
             longest = lookup(longest, classes.withColumnRenamed("count", "classes"), "col_id")
         else:
             longest = longest.withColumn("classes", F.lit(0))
-        return longest.drop("cell").selectExpr(
+        return longest.selectExpr(
             "*",
             "greatest(length - places - classes - 3 * sqrt(length), 0D) AS saved",
             f"if(giants > 1, in_giants - ({BEAM}D + giants) * trie_places - 3 * sqrt(in_giants), 0D) AS trie_saved",
@@ -134,7 +135,8 @@ class Shortlists:
         members = lookup(self._cells, self._skipped.frame.select("col_id").distinct(), "col_id", "semi")
         alike = "sign(weight)" if self._index.measure.trend else "weight, norm"
         block = F.expr(f"shiftrightunsigned(xxhash64(rank DIV ceil(sqrt(length)), {alike}), 1)")
-        return store(global_rank(members, ["col_id", "weight", "norm", "row_id"]).withColumn("block", block).drop("rank"))
+        ordered = global_rank(members, ["col_id", "weight", "norm", "row_id"])
+        return store(ordered.withColumn("block", block).drop("rank"))
 
     def _open_blocks(self, blocks: DataFrame) -> DataFrame:
         ends = [self._index.term("weight", end) for end in ("low_weight", "high_weight")]

@@ -117,7 +117,7 @@ class GiantTrie:
 
     def _describe_nodes(self, placed: Stored, level: int) -> DataFrame:
         """One row per node and word, with the giants of any and of all its rows. No norm is below the ``floor``."""
-        rows = placed.frame.selectExpr("*", f"nodes[{level}] AS node", f"coalesce(get(nodes, {level + 1}), 0) AS parent")
+        rows = placed.frame.selectExpr("*", f"nodes[{level}] AS node", f"nvl(get(nodes, {level + 1}), 0) AS parent")
         nodes = rows.groupBy("parent", "node").agg(
             F.expr("count(*) AS members"),
             F.expr("min(norm) AS low_norm"),

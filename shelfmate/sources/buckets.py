@@ -63,7 +63,9 @@ class BucketedTable:
         wanted = store(frame_of(keys).select(key).distinct())
         if wanted.nbytes <= _PUSHED_KEY_BYTES:
             few = dict(wanted.frame.select(self.key, _bucket(self.key, MAX_BUCKETS)).collect())
-            return self._scan(self._holding(set(few.values()))).where(F.col(self.key).isin(list(few)))
+            # Invalid UTF-8 would not come back from Python as it was.
+            if not any("\N{REPLACEMENT CHARACTER}" in str(value) for value in few):
+                return self._scan(self._holding(set(few.values()))).where(F.col(self.key).isin(list(few)))
         numbers = {row[0] for row in wanted.frame.select(_bucket(self.key, MAX_BUCKETS)).distinct().collect()}
         return lookup(self._scan(self._holding(numbers)), wanted, self.key, "semi").select(*self.schema.names)
 

@@ -92,8 +92,8 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        parent, _, self._name = self._folder.path.rpartition("/")
-        self._siblings = Folder(spark, parent or ".")
+        parent, slash, self._name = self._folder.path.rpartition("/")
+        self._siblings = Folder(spark, parent + slash or ".")
         self._outgoing, self._replaced = f".{self._name}.outgoing", f".{self._name}.replaced-"
 
     def claim(self) -> None:

@@ -76,12 +76,16 @@ class Ledger:
     def has(self, table: str) -> bool:
         return table in self._manifest()["tables"]
 
+    def changes(self, table: str) -> DataFrame:
+        """A table's rows before its fold, for readers that narrow them by range first."""
+        return self._stored(table).read()
+
     def fold(self, table: str, rows: DataFrame) -> DataFrame:
         return self._folds[table](rows) if table in self._folds else rows
 
     def read(self, table: str) -> DataFrame:
         """A table as of the last commit."""
-        return self.fold(table, self._stored(table).read())
+        return self.fold(table, self.changes(table))
 
     def matching(self, table: str, keys: Table) -> DataFrame:
         """The rows of a table that have one of the ``keys``, read from their buckets alone."""

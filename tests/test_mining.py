@@ -13,9 +13,10 @@ from shelfmate.mining.miners import Mined, PairMiner
 from shelfmate.mining.pairs import reduce_frequent_pairs
 from shelfmate.mining.rules import RuleSettings, related_items
 from shelfmate.mining.sequences import frequent_sequences
+from shelfmate.mining.subsets import best_subsets
 from shelfmate.operators.baskets import count_units, item_table, occurrences
 from shelfmate.sources.text import parse_transactions
-from tests.support import basket_rows, in_parallel, rows
+from tests.support import basket_rows, in_parallel, physical_plan, rows
 
 LINES = ["a b", "a b c", "a c", "b d", "d e", "d e", "a e", "a a b"]
 
@@ -58,6 +59,28 @@ def test_a_repeated_long_basket_is_not_expanded_into_its_subsets(spark):
     assert rows(best.where("item = 'part00'"), "rank", "itemset") == [(1, kit), (2, kit[:-1]), (3, kit[:-2] + kit[-1:])]
 
 
+def test_the_best_subsets_are_those_of_listing_them_all_and_need_no_python(spark, capsys):
+    chance = random.Random(4)
+    closed = [
+        (item, sorted({item, *chance.sample("abcdefghijkl", size)}), chance.randint(3, 5))
+        for item in "aflz"
+        for size in chance.sample(range(10), 4)
+    ]
+    table = spark.createDataFrame(closed, "item string, itemset array<string>, support bigint")
+    supports = {}
+    for item, itemset, support in sorted(closed, key=lambda entry: entry[2]):
+        subsets = (subset for size in range(len(itemset)) for subset in combinations(itemset, size + 1))
+        supports.setdefault(item, {}).update({subset: support for subset in subsets if item in subset})
+    for k in (1, 8, 50):
+        assert rows(best_subsets(table, k)) == [
+            (item, rank, list(subset), own[subset])
+            for item, own in sorted(supports.items())
+            for rank, subset in enumerate(sorted(own, key=lambda found: (-own[found], -len(found), found))[:k], start=1)
+        ]
+    plan = physical_plan(best_subsets(table, 50), capsys)
+    assert "Python" not in plan and "Arrow" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_pairs_of_one_closed_set_take_one_place_on_a_list_of_closed_sets(spark):
     items = basket_rows(spark, ["abc"] * 2 + ["xyz"] * 2 + ["abcxyz"] * 3)
     best = top_itemsets(items, 2, closed_only=True).where("item = 'a'")

@@ -70,7 +70,7 @@ def test_a_nightly_rerun_that_fails_while_writing_leaves_the_old_pairs_readable(
     version = item_similarity.run_daily_similarity(spark, *folders, days=1)
     write_text(tmp_path / "2024-03-04", ["1,10", "1,13", "2,12"])
     pairs = item_similarity.item_pairs
-    monkeypatch.setattr(item_similarity, "item_pairs", lambda lists: pairs(lists).withColumn("item_a", failing("item_a")))
+    monkeypatch.setattr(item_similarity, "item_pairs", lambda top: pairs(top).withColumn("item_a", failing("item_a")))
     with pytest.raises(Exception, match="full disk"):
         item_similarity.run_daily_similarity(spark, *folders, days=1)
     assert rows(read_item_pairs(spark, f"{tmp_path}/result/{version}"), "item_a", "item_b") == [(10, 11)]
