@@ -63,15 +63,20 @@ class GiantSets:
         """Repeat rows for every ``giant`` that holds both their item_a and their item_b."""
         return self._common_words(pairs).where("bits != 0").selectExpr(*pairs.columns, _EACH_GIANT)
 
-    def pairs(self, least: int, items: Table | None = None) -> DataFrame:
+    def pairs(self, least: int, items: Table | None = None, partners: Table | None = None) -> DataFrame:
         """All (item_a, item_b) that ``least`` giants hold, in both orders and each item with itself.
 
-        With ``items``, only those whose item_a is one of them.
+        With ``items``, only those whose item_a is one of them, and with ``partners`` likewise for item_b.
         """
-        own = self.classes if items is None else store(lookup(self.classes, items, "item", "semi"))
+        own, others = (
+            self.classes if some is None else store(lookup(self.classes, some, "item", "semi"))
+            for some in (items, partners)
+        )
         found = self.class_pairs(least, None if items is None else own.frame.selectExpr("leader AS item").distinct())
         found = found.selectExpr("item_a AS leader_a", "item_b AS leader_b")
-        for side, members, owner in (("a", own, "leader_b"), ("b", self.classes, "item_a")):
+        if partners is not None:
+            found = lookup(found, others.frame.selectExpr("leader AS leader_b").distinct(), "leader_b", "semi")
+        for side, members, owner in (("a", own, "leader_b"), ("b", others, "item_a")):
             heirs = as_side(members.project("leader", "item"), side)
             found = join_and_reduce(found, heirs, f"leader_{side}", owner, lambda matches: matches)
         return found.select("item_a", "item_b")

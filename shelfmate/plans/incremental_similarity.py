@@ -87,7 +87,8 @@ class IncrementalSimilarity:
             giants = known.frame.union(find_giants(others, "user_id", giants_before).frame)
         else:
             giants = find_giants(held, "user_id").frame
-        return store(giants.selectExpr("*", f"giant >= {giants_before} AS is_admitted"), admitted="count_if(is_admitted)")
+        giants = giants.withColumn("is_admitted", F.col("giant") >= giants_before)
+        return store(giants, admitted="count_if(is_admitted)")
 
     def _pairs_of_giants(self, marked: Stored, new_sets: Stored) -> DataFrame:
         """Overlaps of no users for the pairs that enough giants may hold only now. A giant of the delivery is one."""

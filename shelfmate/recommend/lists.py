@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.mining.follow_ups import best_follow_ups
 from shelfmate.mining.pairs import item_frequencies, pair_supports, with_item_facts
 from shelfmate.operators.baskets import flag_items
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import best_first, top_k
-from shelfmate.operators.sessions import as_spans, reduce_follow_ups, slot_spans
+from shelfmate.operators.sessions import as_spans, slot_spans
 from shelfmate.similarity.search import both_directions
 from shelfmate.sources.scratch import Table, store
 
@@ -67,12 +68,7 @@ def bought_after_viewing(views: DataFrame, purchases: DataFrame, within: timedel
     """
     viewed = store(slot_spans(as_spans(views).dropna(), within)).frame
     bought = slot_spans(as_spans(purchases, "item").dropna(), within)
-
-    def choose(links: DataFrame) -> DataFrame:
-        counts = links.groupBy("item", "next_item").agg(F.expr("count(*) AS n_users"))
-        return top_k(counts, "item", [F.desc("n_users"), "next_item"], k)
-
     viewers = viewed.groupBy("item").agg(F.expr("count(DISTINCT user_id) AS viewers"))
-    return lookup(reduce_follow_ups(viewed, bought, within, choose), viewers, "item").selectExpr(
+    return lookup(best_follow_ups(viewed, bought, within, k), viewers, "item").selectExpr(
         "item AS viewed_item", "next_item AS bought_item", "rank", "n_users", "n_users / viewers AS share"
     )

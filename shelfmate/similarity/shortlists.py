@@ -21,7 +21,7 @@ from shelfmate.operators.joins import Reduce, as_side, join_and_reduce, lookup
 from shelfmate.operators.ranking import global_rank
 from shelfmate.similarity.bounds import computed_once, with_cases, within_bar
 from shelfmate.similarity.index import MatrixIndex
-from shelfmate.similarity.trie import BEAM, GiantTrie
+from shelfmate.similarity.trie import BEAM, WORD_GIANTS, GiantTrie
 from shelfmate.sources.scratch import Stored, store
 
 # The block number of a cell that is paired in the ordinary way.
@@ -39,7 +39,8 @@ class Shortlists:
         self._index, spark = index, index.cells.spark
         self._is_giant = f"length > {limits.group_rows(spark)}"
         cells = index.sized_cells()
-        self._cells = store(cells.withColumn("weight", F.lit(1.0)) if index.measure.ignores_weights else cells)
+        cells = cells.withColumn("weight", F.lit(1.0)) if index.measure.ignores_weights else cells
+        self._cells = store(cells, crawled_rows=f"approx_count_distinct(if({self._is_giant}, row_id, NULL))")
         plans = store(
             self._plan_rows(k),
             in_blocks="coalesce(sum(saved), 0D)",
@@ -86,10 +87,14 @@ class Shortlists:
             longest = lookup(longest, classes.withColumnRenamed("count", "classes"), "col_id")
         else:
             longest = longest.withColumn("classes", F.lit(0))
+        # At worst a row meets every other twice in the trie. Its shortlist there has to fit one task.
+        at_worst = f"2.5D * {self._cells.facts['crawled_rows']} * ceil(giants / {WORD_GIANTS})"
+        in_trie = f"least(({BEAM}D + giants) * trie_places + 3 * sqrt(in_giants), {at_worst})"
+        may_descend = f"giants > 1 AND trie_places <= {limits.task_rows(self._cells.spark)}"
         return longest.selectExpr(
             "*",
             "greatest(length - places - classes - 3 * sqrt(length), 0D) AS saved",
-            f"if(giants > 1, in_giants - ({BEAM}D + giants) * trie_places - 3 * sqrt(in_giants), 0D) AS trie_saved",
+            f"if({may_descend}, in_giants - {in_trie}, 0D) AS trie_saved",
         )
 
     def _through_blocks(self, reduce: Reduce) -> DataFrame:

@@ -3,14 +3,16 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from datetime import timedelta
 from itertools import combinations, permutations
 
 import pytest
 
-from shelfmate.mining import giants, pairs, sequences
+from shelfmate.mining import follow_ups, giants, pairs, sequences
 from shelfmate.mining.giants import GiantSets, giant_sets
 from shelfmate.models import embeddings
 from shelfmate.plans.incremental_similarity import IncrementalSimilarity
+from shelfmate.recommend.lists import bought_after_viewing
 from shelfmate.sources.ledger import Ledger
 from shelfmate.streaming.baskets import PairRules
 from tests.support import rows
@@ -82,6 +84,37 @@ def test_sequences_are_exact_with_fifty_bulk_buyers(pruning_spark, matches_of):
     assert max(made) < 50 * GIANT_ITEMS**2 / 10
 
 
+def test_purchases_after_views_are_exact_without_pairing_those_of_giants(pruning_spark, monkeypatch):
+    chance, totalled, total = random.Random(5), [], follow_ups._total
+
+    def events(user, count):
+        # The users 0 to 2 are giants, whose items overlap at their ends.
+        items = range(280 * user, 280 * user + 300) if user < 3 else chance.sample(range(900), count)
+        return [(user, item, at(1, 10 * chance.randrange(18))) for item in [*items, *items[:2]]]
+
+    views, purchases = ([event for user in range(80) for event in events(user, count)] for count in (8, 3))
+    links = {
+        (user, viewed, str(bought))
+        for user, viewed, seen in views
+        for buyer, bought, paid in purchases
+        if user == buyer and timedelta(0) <= paid - seen <= timedelta(hours=1)
+    }
+    lists = {}
+    for (viewed, bought), users in Counter(link[1:] for link in links).items():
+        lists.setdefault(viewed, []).append((-users, bought))
+
+    monkeypatch.setattr(follow_ups, "_total", lambda counts: totalled.append(counts.count()) or total(counts))
+    viewed = pruning_spark.createDataFrame(views, ["user_id", "item_id", "event_time"])
+    bought = pruning_spark.createDataFrame(purchases, "user_id bigint, item string, event_time timestamp")
+    found = bought_after_viewing(viewed, bought, timedelta(hours=1), 3)
+    assert rows(found, "viewed_item", "rank", "bought_item", "n_users") == [
+        (item, rank, other, -users)
+        for item, entries in sorted(lists.items())
+        for rank, (users, other) in enumerate(sorted(entries)[:3], start=1)
+    ]
+    assert max(totalled) < len(links) / 2
+
+
 def test_incremental_similarities_are_exact_while_fifty_users_grow_into_giants(pruning_spark, tmp_path):
     model, groups = IncrementalSimilarity(pruning_spark, str(tmp_path)), bulk_orders(50, 4000)
     for part in (slice(2), slice(1, 80), slice(75, None)):
