@@ -6,16 +6,14 @@ positions* they leave out. So the first ``k`` choices are worked out once per si
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import chain, islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import Order, top_k
-from shelfmate.sources.scratch import Stored
 
 
 def itemset_order() -> Order:
@@ -31,16 +29,12 @@ def best_subsets(closed: DataFrame, k: int) -> DataFrame:
     # A set with k subsets fills the list by itself, so no rarer one is needed.
     fills_list = f"if(size(itemset) > {(k - 1).bit_length()}, support, 0)"
     needed = closed.withColumn("floor", F.expr(f"max({fills_list}) OVER (PARTITION BY item)")).where("support >= floor")
-    others = needed.selectExpr(
-        "item", "itemset", "support", "array_remove(itemset, item) AS others", f"least(size(itemset) - 1, {k}L) AS size"
-    )
-    plans = pa.Table.from_pylist(
-        [{"size": size, "left_out": choice} for size in range(k + 1) for choice in islice(omissions(size), k)],
-        pa.schema({"size": pa.int64(), "left_out": pa.list_(pa.int32())}),
-    )
-    measured = Stored(closed.sparkSession.createDataFrame(plans), len(plans), 8 * plans.nbytes)
+    choices = json.dumps([list(islice(omissions(size), k)) for size in range(k + 1)])
+    by_size = F.from_json(F.lit(choices), "array<array<array<int>>>")
+    chosen = needed.withColumn("others", F.array_remove("itemset", F.col("item")))
+    chosen = chosen.withColumn("left_out", F.explode(by_size[F.least(F.size("others"), F.lit(k))]))
     subset = F.expr("array_except(itemset, transform(left_out, place -> element_at(others, -place))) AS itemset")
-    subsets = lookup(others, measured, "size").groupBy("item", subset).agg(F.max("support").alias("support"))
+    subsets = chosen.groupBy("item", subset).agg(F.max("support").alias("support"))
     return top_k(subsets, "item", itemset_order(), k).select("item", "rank", "itemset", "support")
 
 

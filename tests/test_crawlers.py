@@ -36,29 +36,19 @@ def cells_of(spark, matrix):
     return spark.createDataFrame(pa.table({"row_id": row_ids, "col_id": col_ids, "weight": weights}))
 
 
-def plain_lists(matrix, measure, k, seekers):
+def plain_lists(matrix, measure, k):
     """(row_id, neighbour_id) in the order of the lists, from the scores of all pairs."""
-    weights = matrix if measure in ("cosine", "euclidean") else (matrix != 0).astype(np.float32)
-    dot, b = (weights[seekers] @ weights.T).astype(float), np.einsum("ij,ij->i", weights, weights).astype(float)
-    a, n = b[seekers, None], np.count_nonzero(matrix.any(axis=0))
-
-    def g_statistic():
-        table = [(dot, a * b), (a - dot, a * (n - b)), (b - dot, (n - a) * b), (n - a - b + dot, (n - a) * (n - b))]
-        return 2 * sum(np.where(count > 0, count * np.log(count * n / margins), 0) for count, margins in table)
-
-    formulas = {
-        "cooccurrence": lambda: dot,
-        "loglikelihood": lambda: 1 - 1 / (1 + g_statistic()),
-        "tanimoto": lambda: dot / (a + b - dot),
-        "city_block": lambda: 1 / (1 + a + b - 2 * dot),
-        "cosine": lambda: dot / np.sqrt(a * b),
-        "euclidean": lambda: 1 / (1 + np.sqrt(a + b - 2 * dot)),
-    }
+    held = (matrix != 0).astype(np.float32)
+    dot, b = (held @ held.T).astype(float), held.sum(axis=1, dtype=float)
+    a, n = b[:, None], np.count_nonzero(matrix.any(axis=0))
+    table = [(dot, a * b), (a - dot, a * (n - b)), (b - dot, (n - a) * b), (n - a - b + dot, (n - a) * (n - b))]
     with np.errstate(all="ignore"):
-        scores = np.where(dot != 0, np.round(formulas[measure](), 9), 0)
-    scores[np.arange(len(seekers)), seekers] = 0
+        g_statistic = 2 * sum(np.where(count > 0, count * np.log(count * n / margins), 0) for count, margins in table)
+    formulas = {"loglikelihood": 1 - 1 / (1 + g_statistic), "city_block": 1 / (1 + a + b - 2 * dot)}
+    scores = np.where(dot != 0, np.round(formulas[measure], 9), 0)
+    np.fill_diagonal(scores, 0)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    return [(row, other) for row, own, others in zip(seekers, scores, best) for other in others if own[other] > 0]
+    return [(row, other) for row, others in enumerate(best) for other in others if scores[row, other] > 0]
 
 
 @pytest.mark.parametrize("crawlers, measure", [(9, "loglikelihood"), (12, "city_block")])
@@ -68,7 +58,7 @@ def test_many_crawlers_cost_under_a_tenth_of_the_full_join(spark, matches_of, cr
     matrix, made = crawled_matrix(3000, crawlers, 0.6), matches_of(shortlists, trie)
     index = MatrixIndex.build(cells_of(session, matrix), Comparison(measure))
     found = rows(nearest_in(index, 10), "row_id", "rank", "neighbour_id")
-    assert [(row, other) for row, _, other in found] == plain_lists(matrix, measure, 10, np.arange(3000))
+    assert [(row, other) for row, _, other in found] == plain_lists(matrix, measure, 10)
     assert sum(made) < index.load.matches / 10
 
 
