@@ -20,7 +20,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = "") -> Any:
         return self._new_path(f"{self.path}/{name}")

@@ -49,6 +49,11 @@ def test_a_table_can_be_replaced_from_itself_and_rolled_back(spark, job, tmp_pat
     assert rows(spark.read.parquet(path)) == [(0,)] and len(list(Path(replaced).glob("*.parquet"))) > 0
 
 
+@pytest.mark.parametrize("path", ["/made-up-result", "file:///made-up-result", "made-up-result"])
+def test_a_result_may_lie_at_the_top_of_a_file_system(spark, path):
+    assert Output(spark, path).replaced_versions() == []
+
+
 def test_an_exchange_that_stops_halfway_is_undone(spark, tmp_path, monkeypatch):
     path, rename = f"{tmp_path}/table", Folder.rename
 
