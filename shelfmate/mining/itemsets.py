@@ -59,9 +59,7 @@ def top_itemsets(items: Table, k: int = 50, min_support: int = 3, *, closed_only
     )
     listed = _closed(items, floors).selectExpr("explode(itemset) AS item", "itemset", "support")
     best = top_k(listed, "item", itemset_order(), k).select("item", "rank", "itemset", "support")
-    if closed_only:
-        return best
-    return best_subsets(best.repartition(limits.task_count(items.spark, items.rows), "item"), k)
+    return best if closed_only else best_subsets(best, k)
 
 
 def association_rules(items: Table, min_support: int = 3, min_confidence: float = 0.5) -> DataFrame:

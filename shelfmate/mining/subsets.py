@@ -13,7 +13,9 @@ from itertools import chain, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate import limits
 from shelfmate.operators.ranking import Order, top_k
+from shelfmate.sources.scratch import store
 
 
 def itemset_order() -> Order:
@@ -26,10 +28,14 @@ def best_subsets(closed: DataFrame, k: int) -> DataFrame:
 
     One of the best itemsets is among the first ``k`` subsets of its closure, which ranks no lower and has its support.
     """
+    stored = store(closed, sizes=f"collect_set(least(size(itemset) - 1, {k}))")
+    by_item = stored.frame.repartition(limits.task_count(stored.spark, k * stored.rows), "item")
     # A set with k subsets fills the list by itself, so no rarer one is needed.
-    fills_list = f"if(size(itemset) > {(k - 1).bit_length()}, support, 0)"
-    needed = closed.withColumn("floor", F.expr(f"max({fills_list}) OVER (PARTITION BY item)")).where("support >= floor")
-    choices = json.dumps([list(islice(omissions(size), k)) for size in range(k + 1)])
+    floor = F.expr(f"max(if(size(itemset) > {(k - 1).bit_length()}, support, 0)) OVER (PARTITION BY item)")
+    needed = by_item.withColumn("floor", floor).where("support >= floor")
+
+    sizes = set(stored.facts["sizes"])
+    choices = json.dumps([list(islice(omissions(size), k)) if size in sizes else [] for size in range(k + 1)])
     by_size = F.from_json(F.lit(choices), "array<array<array<int>>>")
     chosen = needed.withColumn("others", F.array_remove("itemset", F.col("item")))
     chosen = chosen.withColumn("left_out", F.explode(by_size[F.least(F.size("others"), F.lit(k))]))

@@ -71,12 +71,13 @@ def test_the_best_subsets_are_those_of_listing_them_all_and_need_no_python(spark
     for item, itemset, support in sorted(closed, key=lambda entry: entry[2]):
         subsets = (subset for size in range(len(itemset)) for subset in combinations(itemset, size + 1))
         supports.setdefault(item, {}).update({subset: support for subset in subsets if item in subset})
-    for k in (1, 8, 50):
+    for k in (1, 8, 50, 20_000):
         assert rows(best_subsets(table, k)) == [
             (item, rank, list(subset), own[subset])
             for item, own in sorted(supports.items())
             for rank, subset in enumerate(sorted(own, key=lambda found: (-own[found], -len(found), found))[:k], start=1)
         ]
+    assert best_subsets(table.limit(0), 50).isEmpty()
     plan = physical_plan(best_subsets(table, 50), capsys)
     assert "Python" not in plan and "Arrow" not in plan and plan.count("Exchange hashpartitioning") == 1
 
