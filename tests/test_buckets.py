@@ -16,8 +16,9 @@ from shelfmate.plans.incremental_similarity import IncrementalSimilarity
 from shelfmate.plans.inverted_index import search_index, write_inverted_index
 from shelfmate.sources.buckets import BucketedTable
 from shelfmate.sources.ledger import Ledger, summed
+from shelfmate.sources.tables import SCHEMAS
 from shelfmate.streaming.browsing import CovisitedPairs
-from tests.support import basket_rows, physical_plan, rows
+from tests.support import basket_rows, physical_plan, rows, write_text
 from tests.test_streaming import at, deliver, view
 
 
@@ -138,3 +139,16 @@ def test_bundles_of_bestsellers_do_not_scan_their_transactions(spark, tmp_path,
     assert sum(made) == len(bundles)
     nothing = BundleIndex.write(basket_rows(spark, []), f"{tmp_path}/index")
     assert look_up(spark, nothing, [["a"]]) == [(["a"], 0, 0, None)]
+
+
+def test_both_indexes_are_built_and_asked_from_the_command_line(spark, job, tmp_path):
+    bought, asked = write_text(tmp_path / "bought", ["a b c", "a b", "a"]), write_text(tmp_path / "asked", ["b|a"])
+    assert job(f"index-bundles --input {bought} --output {tmp_path}/bundles") == {"items": 3}
+    job(f"bundle-supports --index {tmp_path}/bundles --input {asked} --splitter delimited --output {tmp_path}/supports")
+    assert rows(spark.read.parquet(f"{tmp_path}/supports")) == [(["a", "b"], 2, 3, 2 / 3)]
+
+    vectors = [(1, 9, [(7, 3.0), (8, 4.0)]), (2, 9, [(7, 1.0)])]
+    spark.createDataFrame(vectors, SCHEMAS["matrix_rows"]).write.parquet(f"{tmp_path}/matrix")
+    assert job(f"index-matrix --matrix {tmp_path}/matrix --output {tmp_path}/columns") == {"segments": 2}
+    job(f"search-matrix --index {tmp_path}/columns --matrix {tmp_path}/matrix --output {tmp_path}/found")
+    assert rows(spark.read.parquet(f"{tmp_path}/found").where("rank = 2")) == [(1, 2, 2, 0.6), (2, 1, 2, 0.6)]
