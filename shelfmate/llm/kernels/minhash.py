@@ -3,11 +3,15 @@
 Each unit of a shingle's weight, a level, owns a Poisson process of rate 1 whose points fall on random slots. A slot
 of the signature keeps the earliest point of any level that the bag has. Two bags therefore agree in a slot with
 probability (sum of the smaller weights) / (sum of the larger weights).
+
+Earliest points and overlaps can both be gathered part by part. So only the hashes of a text are held whole, at eight
+bytes a word, and all other work is done on one range of hashes at a time.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +24,9 @@ from shelfmate.llm.kernels.texts import as_strings, split_words
 # A slot is kept as one byte of its point's hash, so that a band is one 64-bit word.
 BAND_SLOTS = 8
 
+# Shingles that are worked on at once.
+PART_SHINGLES = 1 << 18
+
 _SLOT_BITS = 24
 _MATRIX_CELLS = 1 << 20
 
@@ -32,38 +39,78 @@ class Bags(NamedTuple):
     weight: np.ndarray
 
 
-def shingle_bags(texts: pa.Array, width: int) -> Bags:
-    """A text of fewer than ``width`` words, or of none, is a single shingle."""
-    words = split_words(texts)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_strings(words.spellings)), np.uint64)
-    starts = offsets_of(np.maximum(words.counts, width))
-    padded = np.zeros(starts[-1], np.uint64)
-    padded[ranges(starts[:-1], words.counts)] = hashes[words.codes]
-    rolling = np.zeros(len(padded) - width + 1, np.uint64)
-    for shift in range(width):
-        rolling *= GOLDEN
-        rolling += padded[shift : shift + len(rolling)]
-
-    counts = np.maximum(words.counts - width + 1, 1)
-    shingles, owner = rolling[ranges(starts[:-1], counts)], owners(counts)
-    for start, stop in pairwise(offsets_of(counts)):
-        shingles[start:stop].sort()
-    firsts = np.flatnonzero(np.concatenate([[True], (np.diff(shingles) != 0) | (np.diff(owner) != 0)]))
-    return Bags(owner[firsts], shingles[firsts], np.diff(firsts, append=len(shingles)))
+class Shingles:
+    """The hashed shingles of some texts, which have ``sizes`` of them. Iterating gives their bags, part by part.
 
+    A text of fewer than ``width`` words, or of none, is a single shingle.
+    """
 
-def signatures(bags: Bags, bands: int) -> np.ndarray:
-    """One row of ``bands`` words for every bag.
+    def __init__(self, texts: pa.Array, width: int, part_size: int = PART_SHINGLES) -> None:
+        spellings, codes, counts = split_words(texts)
+        strings = (as_strings(spellings[at : at + part_size]) for at in range(0, len(spellings), part_size))
+        hashes = np.fromiter(chain(map(xxhash.xxh3_64_intdigest, chain.from_iterable(strings)), [0]), np.uint64)
+        codes = np.insert(codes, np.repeat(np.cumsum(counts), np.maximum(width - counts, 0)), len(spellings))
+        rolling = np.zeros(len(codes) - width + 1, np.uint64)
+        for at in range(0, len(rolling), part_size):
+            part, words = rolling[at : at + part_size], hashes[codes[at : at + part_size + width - 1]]
+            for shift in range(width):
+                part *= GOLDEN
+                part += words[shift : shift + len(part)]
+
+        self.sizes, self._part_size = np.maximum(counts - width + 1, 1).astype(np.int64), part_size
+        self._runs = [rolling[at : at + size] for at, size in zip(offsets_of(self.sizes + width - 1), self.sizes)]
+        for run in self._runs:
+            run.sort()
+
+    def __iter__(self) -> Iterator[Bags]:
+        for runs in self.parts():
+            hashes, starts = np.concatenate(runs), offsets_of(list(map(len, runs)))
+            is_bound = np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])
+            is_bound[starts] = True
+            bounds = np.flatnonzero(is_bound)
+            yield Bags(owners(np.diff(bounds.searchsorted(starts))), hashes[bounds[:-1]], np.diff(bounds))
+
+    def parts(self) -> Iterable[Sequence[np.ndarray]]:
+        """For one range of hashes after the other, what every text has in it. Empty ranges are skipped."""
+        count = -(-int(self.sizes.sum()) // self._part_size)
+        if count == 1:
+            return [self._runs]
+        limits = np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count)
+        parts = zip(*(np.split(run, run.searchsorted(limits)) for run in self._runs))
+        return (runs for runs in parts if any(map(len, runs)))
+
+    def tell_repeats_apart(self) -> None:
+        """Give the n-th occurrence of a shingle in a text a hash of its own, which turns the bags into sets."""
+        for run in self._runs:
+            if (run[1:] == run[:-1]).any():
+                # From the end, so that what is searched is still in order.
+                for at in reversed(range(0, len(run), self._part_size)):
+                    part = run[at : at + self._part_size]
+                    earlier = np.arange(at, at + len(part)) - run[: at + len(part)].searchsorted(part)
+                    part += GOLDEN * earlier.view(np.uint64)
+                run.sort()
+
+
+def text_signatures(texts: pa.Array, width: int, bands: int, part_size: int = PART_SHINGLES) -> np.ndarray:
+    """One row of ``bands`` words for every text."""
+    shingles = Shingles(texts, width, part_size)
+    return signatures(shingles, shingles.sizes, bands)
+
+
+def signatures(parts: Iterable[Bags], totals: np.ndarray, bands: int) -> np.ndarray:
+    """One row of ``bands`` words for every bag, given its total weight. ``parts`` is gone through repeatedly.
 
     Points are drawn up to a horizon that should fill all slots. A bag whose latest slot lies beyond it is drawn
     again with twice the horizon, so the result is that of following every process for ever.
     """
-    slots, totals = bands * BAND_SLOTS, np.bincount(bags.owner, bags.weight)
+    slots = bands * BAND_SLOTS
     earliest, horizon = np.full((len(totals), slots), np.inf), slots * (np.log(slots) + 2) / totals
-    while len(bags.owner):
-        _draw_points(*_levels_before(bags, horizon), horizon, earliest)
-        unfinished = (earliest.max(axis=1) >= horizon)[bags.owner]
-        bags, horizon = Bags(*(column[unfinished] for column in bags)), 2 * horizon
+    unfinished = np.ones(len(totals), bool)
+    while unfinished.any():
+        for bags in parts:
+            if (wanted := unfinished[bags.owner]).any():
+                _draw_points(*_levels_before(Bags(*(column[wanted] for column in bags)), horizon), horizon, earliest)
+        unfinished, horizon = earliest.max(axis=1) >= horizon, 2 * horizon
     return mix(earliest.view(np.uint64)).astype(np.uint8).view(np.int64)
 
 
@@ -119,22 +166,31 @@ def signatures_agree(payloads: pa.Array, rows: np.ndarray, columns: np.ndarray,
     return np.concatenate([np.bitwise_count(words).sum(axis=2, dtype=np.uint16) for words in equal]) >= least_slots
 
 
-def texts_overlap(texts: pa.Array, rows: np.ndarray, columns: np.ndarray, width: int, threshold: float) -> np.ndarray:
-    """Which pairs of two texts have a weighted Jaccard similarity of at least ``threshold``.
+def similarities(
+    texts: pa.Array, rows: np.ndarray, columns: np.ndarray, width: int, part_size: int = PART_SHINGLES
+) -> np.ndarray:
+    """The weighted Jaccard similarity of each text in ``rows`` to each in ``columns``."""
+    shingles = Shingles(texts, width, part_size)
+    shingles.tell_repeats_apart()
+    overlap = sum(_common_elements(sets, rows, columns) for sets in shingles.parts())
+    union = shingles.sizes[rows, None] + shingles.sizes[columns] - overlap
+    return np.where(rows[:, None] == columns, 1.0, overlap / union)
 
-    The n-th occurrence of a shingle is an element of its own, which turns the overlap of bags into that of sets.
-    """
-    bags = shingle_bags(texts, width)
-    owner = np.repeat(bags.owner, bags.weight)
-    elements = np.repeat(bags.shingle, bags.weight) + ranges(0, bags.weight).view(np.uint64)
+
+def _common_elements(sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    owner, elements = owners(list(map(len, sets))), np.concatenate(sets)
     order = np.argsort(elements)
     holders = np.diff(np.flatnonzero(np.diff(elements[order])), prepend=-1, append=len(elements) - 1)
     sharer, element = owner[order[np.repeat(holders > 1, holders)]], owners(holders[holders > 1])
 
-    overlap, step = np.zeros((len(rows), len(columns))), _MATRIX_CELLS // len(texts)
+    overlap, step = np.zeros((len(rows), len(columns))), _MATRIX_CELLS // len(sets)
     for start, stop in pairwise([*np.flatnonzero(np.diff(element // step, prepend=-1)), len(element)]):
-        holds = np.zeros((len(texts), element[stop - 1] % step + 1), np.float32)
+        holds = np.zeros((len(sets), element[stop - 1] % step + 1), np.float32)
         holds[sharer[start:stop], element[start:stop] % step] = 1
         overlap += holds[rows] @ holds[columns].T
-    sizes = np.bincount(owner)
-    return overlap / (sizes[rows, None] + sizes[columns] - overlap) >= threshold
+    return overlap
+
+
+def texts_overlap(texts: pa.Array, rows: np.ndarray, columns: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """Which pairs of two texts have a weighted Jaccard similarity of at least ``threshold``."""
+    return similarities(texts, rows, columns, width) >= threshold

@@ -8,7 +8,8 @@ Only the texts of family members are shuffled. No bucket or family is capped; se
 
 Words are lower-cased runs of anything but white space, from the whole text. A text with fewer words than a shingle
 is one shingle, so null, empty and blank texts form one class. Documents are ordered by id, null ids last, and
-different texts with one id by their hash. An empty table gives an empty result.
+different texts with one id by their hash. An empty table gives an empty result. A very long text counts in full; its
+shingles are worked through in parts, so that their arrays take a task at most 16 bytes a word.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from shelfmate.llm.bloom import seen_filter
 from shelfmate.llm.columns import ColumnOrName, boxed, document_key, map_texts, or_empty, unboxed, wide_hash
 from shelfmate.llm.components import name_components
 from shelfmate.llm.kernels.arrays import as_lists
-from shelfmate.llm.kernels.minhash import BAND_SLOTS, shingle_bags, signatures, signatures_agree, texts_overlap
+from shelfmate.llm.kernels.minhash import BAND_SLOTS, signatures_agree, text_signatures, texts_overlap
 from shelfmate.llm.tiles import connect
 from shelfmate.operators.joins import lookup
 from shelfmate.sources.scratch import Stored, store
@@ -61,7 +62,7 @@ class MinHash:
     def signature(self, text: ColumnOrName) -> Column:
         """One 64-bit word per band. Each byte is a slot."""
         width, bands = self.shingle_words, self.bands
-        return map_texts(lambda texts: as_lists(signatures(shingle_bags(texts, width), bands)), text, "array<bigint>")
+        return map_texts(lambda texts: as_lists(text_signatures(texts, width, bands)), text, "array<bigint>")
 
 
 def near_duplicates(

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.llm.kernels.minhash import Bags, shingle_bags, signatures, texts_overlap
+from shelfmate.llm.kernels.minhash import Bags, signatures, similarities, text_signatures, texts_overlap
 from shelfmate.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import DOCUMENTS, classes_of, edited, listed, ordered, words
 from tests.support import in_parallel
@@ -74,15 +75,41 @@ def test_slots_agree_as_often_as_the_weights_overlap(heaviest):
     chance = np.random.default_rng(heaviest)
     weights, shingles = chance.integers(0, heaviest + 1, (2, 30)), chance.integers(0, 2**63, 30).astype(np.uint64)
     owner, element = np.nonzero(weights)
-    slots = signatures(Bags(owner, shingles[element], weights[owner, element]), 2000).view(np.uint8)
+    bags = Bags(owner, shingles[element], weights[owner, element])
+    slots = signatures([bags], weights.sum(axis=1), 2000).view(np.uint8)
     expected = weights.min(axis=0).sum() / weights.max(axis=0).sum()
     assert np.mean(slots[0] == slots[1]) == pytest.approx(expected + (1 - expected) / 256, abs=0.015)
 
 
 def test_a_signature_does_not_depend_on_other_texts():
     texts = pa.array(["", "a b", "a " * 500, " ".join(words(random.Random(4), 4000))])
-    alone = [signatures(shingle_bags(texts[at : at + 1], 5), 40)[0] for at in range(len(texts))]
-    assert np.array_equal(signatures(shingle_bags(texts, 5), 40), alone)
+    alone = [text_signatures(texts[at : at + 1], 5, 40)[0] for at in range(len(texts))]
+    assert np.array_equal(text_signatures(texts, 5, 40), alone)
+
+
+@pytest.mark.parametrize("part_size", [3, 100, 10_000])
+def test_working_in_parts_changes_no_signature_and_no_similarity(part_size):
+    chance = random.Random(5)
+    passage = words(chance, 150)
+    texts = ["", "a b", "a " * 500, "a " * 90, *map(" ".join, (passage * 3, edited(chance, passage * 2, 4), passage))]
+    texts += [" ".join(chance.choices("ab", k=length)) for length in (4, 5, 6, 200, 300)]
+    given, members = pa.array(texts), np.arange(len(texts))
+    expected = [[similarity(bag(left), bag(right)) for right in texts] for left in texts]
+    assert similarities(given, members, members, 5, part_size).tolist() == expected
+    assert np.array_equal(text_signatures(given, 5, 4, part_size), text_signatures(given, 5, 4))
+
+
+@pytest.mark.parametrize("vocabulary", [1, 5000])
+def test_long_texts_take_sixteen_bytes_of_arrays_a_word(vocabulary):
+    chance, length, members = random.Random(6), 1_000_000, np.arange(2)
+    texts = pa.array([" ".join(chance.choices(words(chance, vocabulary), k=length))] * 2)
+    tracemalloc.start()
+    try:
+        text_signatures(texts[:1], 5, 40, part_size=1 << 14)
+        assert similarities(texts, members[:1], members[1:], 5, part_size=1 << 14) == 1
+        assert tracemalloc.get_traced_memory()[1] < 16 * 2 * length
+    finally:
+        tracemalloc.stop()
 
 
 def test_repeats_count_and_the_threshold_itself_links():
