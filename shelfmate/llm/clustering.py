@@ -10,15 +10,15 @@ moments and the centroids leave the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.limits import require_positive
@@ -26,6 +26,9 @@ from shelfmate.llm.kernels.arrays import as_lists, as_matrix
 from shelfmate.llm.kernels.centroids import Centroids, Rotation, moments
 from shelfmate.sources.scratch import store
 
+# Up to here every integer is exact as a double, which the lower bounds rely on.
+LARGEST_COMPONENT = 2**53
+
 
 @dataclass(frozen=True)
 class KMeans:
@@ -48,18 +51,15 @@ class KMeans:
         if self.rounds < 0 or not 0 <= self.residual_share <= 1:
             raise ValueError("rounds must be at least 0, and residual_share from 0 to 1")
 
-    @property
-    def largest_component(self) -> int:
-        """The largest magnitude at which every squared distance still fits 63 bits."""
-        return math.isqrt((2**63 - 2) // self.dimension) // 2
-
 
 class Clustering(NamedTuple):
     """The outcome of :func:`cluster_vectors`.
 
     Attributes:
-        assignments: (id, cluster, distance) for every usable vector; the distance is squared.
-        clusters: (cluster, centroid, size, inertia) for every centroid, also one without vectors.
+        assignments: (id, cluster, distance) for every usable vector; the distance is squared, and null if that
+            takes more than 63 bits. The cluster is exact even then.
+        clusters: (cluster, centroid, size, inertia) for every centroid, also one without vectors. The inertia is null
+            if one of its distances is.
         measured: The exact distances that the last assignment needed, out of vectors times centroids.
     """
 
@@ -67,6 +67,10 @@ class Clustering(NamedTuple):
     clusters: DataFrame
     measured: int
 
+    def inertia(self) -> Decimal | None:
+        """The sum of all distances; none if there are no vectors, or a distance is null."""
+        return self.clusters.agg(_whole_sum("inertia")).first()[0]
+
 
 def cluster_vectors(
     rows: DataFrame, settings: KMeans = KMeans(), id_column: str = "vec_id", vector_column: str = "embedding"
@@ -77,20 +81,20 @@ def cluster_vectors(
     near centroids the first wins.
 
     A vector is left out if it is null, has another dimension, or has a null or non-finite component. Components
-    beyond :attr:`KMeans.largest_component` count as that. Repeated rows count each time and may seed several
+    beyond 2**53 after scaling count as that. Repeated rows count each time and may seed several
     centroids; rows with a null id seed last. Fewer vectors than clusters give as many centroids as there are vectors,
     so an empty table gives none. Other columns are ignored.
     """
     given = _integer_points(rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector")), settings)
     size = settings.dimension + 1
-    products = _added_up(given.select("point"), partial(moments, dimension=settings.dimension), (size, size), "double")
+    products = _added_up(given.select("point"), partial(moments, dimension=settings.dimension), (size, size), float)
     rotation = Rotation.from_moments(products.astype(float), settings.residual_share)
     sketch = F.arrow_udf(lambda found: as_lists(rotation.sketch(as_matrix(found)).astype(np.float32)), "array<float>")
     points = store(given.withColumn("sketch", sketch("point")), as_parquet=True).frame
 
     centroids = Centroids(_first_centroids(points, settings), rotation)
     for _ in range(settings.rounds):
-        totals = _added_up(points.drop("id"), centroids.totals, (len(centroids.points), size), "bigint")
+        totals = _added_up(points.drop("id"), centroids.totals, (len(centroids.points), size), int)
         counts, sums = totals[:, :1], totals[:, 1:]
         moved = np.where(counts > 0, sums // np.maximum(counts, 1), centroids.points).astype(np.int64)
         if np.array_equal(moved, centroids.points):
@@ -107,8 +111,8 @@ def cluster_vectors(
 
 
 def _integer_points(vectors: DataFrame, settings: KMeans) -> DataFrame:
-    limit = settings.largest_component
-    component = f"int(floor(greatest(least({settings.scale} * double(x), {limit}D), -{limit}D)))"
+    limit = LARGEST_COMPONENT
+    component = f"floor(greatest(least({settings.scale} * double(x), {limit}D), -{limit}D))"
     usable = vectors.where(f"size(vector) = {settings.dimension} AND forall(vector, x -> abs(x) < double('inf'))")
     return usable.selectExpr("id", f"transform(vector, x -> {component}) AS point")
 
@@ -119,18 +123,23 @@ def _first_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
     return np.array([row.point for row in first], np.int64).reshape(len(first), settings.dimension)
 
 
-def _added_up(points: DataFrame, per_task: Callable, shape: tuple[int, int], kind: str) -> np.ndarray:
+def _added_up(points: DataFrame, per_task: Callable, shape: tuple[int, int], number: type) -> np.ndarray:
     """The sum of the matrices that the tasks make. Integers are added as decimals, which cannot overflow."""
-    wide, number = ("decimal(38)", int) if kind == "bigint" else (kind, float)
+    kind = "decimal(38)" if number is int else "double"
     cells = points.mapInArrow(per_task, f"line bigint, values array<{kind}>").select("line", F.posexplode("values"))
     total = np.zeros(shape, object)
-    for line, position, value in cells.groupBy("line", "pos").agg(F.sum(F.col("col").cast(wide))).collect():
+    for line, position, value in cells.groupBy("line", "pos").agg(F.sum("col")).collect():
         total[line, position] = number(value)
     return total
 
 
+def _whole_sum(column: str) -> Column:
+    """The sum of a column, or null if one of its values is."""
+    return F.expr(f"if(count({column}) = count(*), sum(CAST({column} AS decimal(38))), NULL)")
+
+
 def _describe_clusters(assignments: DataFrame, centroids: Centroids) -> DataFrame:
-    sums = assignments.groupBy("cluster").agg(F.count("*"), F.sum(F.col("distance").cast("decimal(38)")))
+    sums = assignments.groupBy("cluster").agg(F.count("*"), _whole_sum("distance"))
     sizes, inertias = ([0] * len(centroids.points) for _ in range(2))
     for cluster, size, inertia in sums.collect():
         sizes[cluster], inertias[cluster] = size, inertia

@@ -3,17 +3,20 @@
 A point's *sketch* is its leading coordinates along the principal axes, followed by the length of what they leave
 out. Two sketches are never further apart than their points, so a centroid whose sketch lies beyond a known distance
 cannot be the nearest.
+
+Distances and sums are worked out in 64 bits. Only those that could overflow are redone in unbounded integers.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from shelfmate.llm.kernels.arrays import as_lists, as_matrix
+from shelfmate.llm.kernels.arrays import as_matrix
 
 # Sketches are stored in single precision. This share of their squared lengths covers that rounding four times over.
 _SLACK = 1e-6
@@ -21,6 +24,8 @@ _SLACK = 1e-6
 # Components that are compared at once if no centroid can be ruled out.
 _SLICE_COMPONENTS = 1 << 22
 
+_LARGEST_LONG = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Rotation:
@@ -59,32 +64,43 @@ class Centroids:
     def nearest(self, points: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every point's first nearest centroid, its exact squared distance, and the distances measured to find it."""
         bounds, each = self.lower_bounds(sketches), np.arange(len(points))
-        distances, likeliest = np.full(bounds.shape, np.iinfo(np.int64).max), bounds.argmin(axis=1)
-        distances[each, likeliest] = reach = self._distances(points, likeliest)
-        survives = bounds <= reach[:, None]
+        likeliest = bounds.argmin(axis=1)
+        reach = self._distances(points, likeliest)
+        survives = bounds <= reach.astype(float)[:, None]
         survives[each, likeliest] = False
         rows, rivals = np.nonzero(survives)
-        distances[rows, rivals] = self._distances(points[rows], rivals)
+        verified = self._distances(points[rows], rivals)
+        distances = np.full(bounds.shape, reach[:, None] + 1, np.result_type(reach, verified))
+        distances[each, likeliest], distances[rows, rivals] = reach, verified
         return distances.argmin(axis=1), distances.min(axis=1), survives.sum(axis=1) + 1
 
     def _distances(self, points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
         differences = points - self.points[clusters]
-        return np.einsum("ij,ij->i", differences, differences)
+        distances = np.einsum("ij,ij->i", differences, differences)
+        far = np.abs(differences).max(axis=1) > math.isqrt((_LARGEST_LONG - 1) // points.shape[1])
+        if far.any():
+            distances = distances.astype(object)
+            distances[far] = np.sum(differences[far].astype(object) ** 2, axis=1)
+        return distances
 
     def assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(id, cluster, distance, measured) for rows (id, point, sketch)."""
+        """(id, cluster, distance, measured) for rows (id, point, sketch). A distance beyond 63 bits is null."""
         for rows in self._slices(batches):
             cluster, distance, measured = self.nearest(as_matrix(rows["point"]), as_matrix(rows["sketch"]))
+            distance = pa.array(np.minimum(distance, _LARGEST_LONG).astype(np.int64), mask=distance > _LARGEST_LONG)
             columns = {"cluster": cluster.astype(np.int32), "distance": distance, "measured": measured}
             yield pa.record_batch({"id": rows["id"], **columns})
 
     def totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per centroid for a whole task: the number of its points, followed by their sum."""
-        totals = np.zeros((len(self.points), 1 + self.points.shape[1]), np.int64)
+        """One row per centroid for a whole task: the number of its points, followed by their sum, as decimals."""
+        totals = np.zeros((len(self.points), 1 + self.points.shape[1]), object)
         for rows in self._slices(batches):
             points = as_matrix(rows["point"])
-            np.add.at(totals, self.nearest(points, as_matrix(rows["sketch"]))[0], _with_ones(points))
-        yield _numbered(totals)
+            kind = np.int64 if int(np.abs(points).max()) * len(points) <= _LARGEST_LONG else object
+            sums = np.zeros(totals.shape, kind)
+            np.add.at(sums, self.nearest(points, as_matrix(rows["sketch"]))[0], _with_ones(points).astype(kind))
+            totals += sums.astype(object)
+        yield _numbered(totals, pa.decimal128(38))
 
     def _slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = max(1, _SLICE_COMPONENTS // max(self.points.size, 1))
@@ -97,12 +113,12 @@ def moments(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[pa.Re
     for batch in filter(len, batches):
         points = _with_ones(as_matrix(batch["point"])).astype(float)
         products += points.T @ points
-    yield _numbered(products)
+    yield _numbered(products, pa.float64())
 
 
 def _with_ones(points: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(points), np.int64), points])
 
 
-def _numbered(matrix: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"line": np.arange(len(matrix)), "values": as_lists(matrix)})
+def _numbered(matrix: np.ndarray, kind: pa.DataType) -> pa.RecordBatch:
+    return pa.record_batch({"line": np.arange(len(matrix)), "values": pa.array(matrix.tolist(), pa.list_(kind))})

@@ -141,14 +141,13 @@ def near_copy_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding's place among 16 clusters after three rounds, with their inertia and a checksum of its centroid.
 
-    An inertia beyond 63 bits is null.
+    A distance or an inertia beyond 63 bits is null.
     """
     found = cluster_vectors(load_table(spark, sf_dir, "embeddings"))
-    inertia = found.clusters.agg(F.sum("inertia")).first()[0]
     clusters = found.clusters.select(
         "cluster",
         F.col("inertia").try_cast("bigint").alias("cluster_inertia"),
-        F.lit(inertia).try_cast("bigint").alias("inertia"),
+        F.lit(found.inertia()).try_cast("bigint").alias("inertia"),
         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
     )
     joined = found.assignments.join(F.broadcast(clusters), "cluster")

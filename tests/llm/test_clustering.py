@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from shelfmate.llm import queries
-from shelfmate.llm.clustering import KMeans, cluster_vectors
+from shelfmate.llm.clustering import LARGEST_COMPONENT, KMeans, cluster_vectors
 from shelfmate.llm.kernels.arrays import as_lists, as_matrix
 from shelfmate.llm.kernels.centroids import Centroids, Rotation, moments
 from tests.comparing import open_tables
@@ -25,7 +25,7 @@ def plain_kmeans(rows, settings):
     def nearest(point):
         return min((sum((x - y) ** 2 for x, y in zip(point, centre)), at) for at, centre in enumerate(centroids))[::-1]
 
-    limit = settings.largest_component
+    limit = LARGEST_COMPONENT
     points = [
         (key, [math.floor(max(-limit, min(limit, settings.scale * x))) for x in vector])
         for key, vector in rows
@@ -43,10 +43,12 @@ def plain_kmeans(rows, settings):
 def assert_plain(spark, rows, settings):
     found = cluster_vectors(spark.createDataFrame(rows, VECTORS), settings)
     expected, centroids = plain_kmeans(rows, settings)
+    expected = [(key, cluster, distance if distance < 2**63 else None) for key, cluster, distance in expected]
     assert listed(found.assignments) == ordered(expected)
     distances = [[distance for _, own, distance in expected if own == cluster] for cluster in range(len(centroids))]
     assert sorted(map(tuple, found.clusters.collect())) == [
-        (cluster, centroids[cluster], len(own), sum(own)) for cluster, own in enumerate(distances)
+        (cluster, centroids[cluster], len(own), None if None in own else sum(own))
+        for cluster, own in enumerate(distances)
     ]
     return found
 
@@ -91,6 +93,17 @@ def test_odd_rows(spark):
     in_parallel(lambda case: assert_plain(spark, *case), cases)
 
 
+def test_large_components_count_in_full(spark):
+    ordinary, outlier = blobs(60, 64), np.eye(64)[:1] * 4e7
+    tables = [np.vstack([ordinary, outlier]), ordinary + 1e12, np.vstack([ordinary, outlier * 1e6, outlier * -3e6])]
+    cases = [(list(enumerate(table.tolist())), KMeans(2, rounds=1)) for table in tables]
+    # The sum of these takes more than 63 bits within one task.
+    cases.append(([(key, [2.0**47 - key % 7]) for key in range(6000)], KMeans(1, dimension=1)))
+    inertias = in_parallel(lambda case: assert_plain(spark, *case).inertia(), cases)
+    assert [inertia is None for inertia in inertias] == [False, False, True, False]
+    assert inertias[0] > 2**61 and inertias[1] > 0
+
+
 def test_other_columns_are_ignored_and_ids_keep_their_type(spark):
     rows = [("a", [0.0], 7, "x", 1), ("b", [1.0], 7, "x", 1)]
     table = spark.createDataFrame(rows, "point string, sketch array<float>, cluster int, id string, vector int")
