@@ -40,7 +40,8 @@ class Rotation:
         """Keep the fewest axes that leave out at most ``residual_share`` of the variance."""
         mean = moments[0, 1:] / max(moments[0, 0], 1)
         variances, axes = np.linalg.eigh(moments[1:, 1:] - moments[0, 0] * np.outer(mean, mean))
-        leading = np.count_nonzero(np.cumsum(variances) > residual_share * variances.sum())
+        left_out = np.cumsum(np.maximum(variances, 0))
+        leading = np.count_nonzero(left_out > residual_share * left_out[-1])
         return cls(mean, axes[:, ::-1].copy(), leading)
 
     def sketch(self, points: np.ndarray) -> np.ndarray:

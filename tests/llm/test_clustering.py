@@ -61,9 +61,9 @@ def blobs(count, dimension, seed=0):
 
 def test_clusters_equal_plain_kmeans_however_much_the_sketches_keep(spark):
     rows = list(enumerate(blobs(400, 32).tolist()))
-    cases = [KMeans(dimension=32, residual_share=share) for share in (0, 0.1, 1)]
-    whole, usual, none = in_parallel(lambda settings: assert_plain(spark, rows, settings).measured, cases)
-    assert whole < 410 and whole < usual < none < 400 * 16 / 4
+    cases = [KMeans(dimension=32, residual_share=share) for share in (0, 0.1, 0.9, 1)]
+    whole, usual, one_axis, none = in_parallel(lambda settings: assert_plain(spark, rows, settings).measured, cases)
+    assert whole < 410 and whole < usual < one_axis < 400 * 16 / 4 and one_axis < none < 400 * 16 / 2
 
 
 def test_bounds_never_exceed_distances_and_ties_go_to_the_first_centroid():
