@@ -13,7 +13,7 @@ from shelfmate.functions.ids import id_to_index
 from shelfmate.limits import require_positive
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.matrices import pack_vectors
-from shelfmate.operators.ranking import Order, limit_per_key
+from shelfmate.operators.ranking import Order, limit_per_key, top_k
 from shelfmate.sources.scratch import Stored, Table, frame_of, project, store
 
 HAS_IDS = "user_id IS NOT NULL AND item_id IS NOT NULL"
@@ -144,14 +144,33 @@ class PreparedCells(NamedTuple):
 
 def prepare_cells(log: DataFrame, preparation: Preparation) -> PreparedCells:
     """Deduplicate a log, leave out light users and sample heavy ones."""
-    cells = holdings(log).withColumn("pref", F.lit(1.0)) if preparation.boolean else ratings(log, preparation.shift)
-    eligible = store(with_enough_items(cells, preparation.min_items))
+    eligible = store(_eligible_cells(log, preparation))
     if preparation.max_items is None:
         return PreparedCells(eligible, 0)
     kept = sample_cells(eligible, "user_id", preparation.max_items, preparation.seed)
     return PreparedCells(kept, eligible.rows - kept.rows)
 
 
+def cells_to_write(log: DataFrame, preparation: Preparation) -> tuple[DataFrame, int]:
+    """:func:`prepare_cells` for a log that is cheap to scan, and a caller that stores the cells itself.
+
+    A user with no more rows than the limit needs no sampling, so only the other users' cells are stored on the way.
+    """
+    log, limit = log.where(HAS_IDS), preparation.max_items
+    heavy = store(log.groupBy("user_id").count().where(f"count > {limit}").drop("count")) if limit else None
+    if heavy is None or not heavy.rows:
+        return _eligible_cells(log, preparation), 0
+    eligible = store(_eligible_cells(lookup(log, heavy, "user_id", "semi"), preparation))
+    sampled = store(top_k(eligible.frame, "user_id", sample_order(preparation.seed), limit).drop("rank"))
+    others = _eligible_cells(lookup(log, heavy, "user_id", "anti"), preparation)
+    return others.unionByName(sampled.frame), eligible.rows - sampled.rows
+
+
+def _eligible_cells(log: DataFrame, preparation: Preparation) -> DataFrame:
+    cells = holdings(log).withColumn("pref", F.lit(1.0)) if preparation.boolean else ratings(log, preparation.shift)
+    return frame_of(with_enough_items(cells, preparation.min_items))
+
+
 class Split(NamedTuple):
     """Cells first delivered before a day, and the others."""
 

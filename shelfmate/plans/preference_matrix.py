@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.ids import id_to_index
 from shelfmate.operators.matrices import pack_vector_segments
-from shelfmate.operators.preferences import Preparation, item_index, prepare_cells
+from shelfmate.operators.preferences import Preparation, cells_to_write, item_index
 from shelfmate.sources.files import Folder
 from shelfmate.sources.scratch import Stored, store_at
 from shelfmate.sources.tables import write_table
@@ -41,8 +41,8 @@ def write_rating_matrix(
 ) -> tuple[Stored, dict[str, int]]:
     """Write the matrix cells and the rejected lines; return the cells and the counts of what was left out."""
     log, rejected = read_accepted(spark, inputs, rejected_path, preparation.boolean, text)
-    cells, neglected = prepare_cells(log, preparation)
-    write_table(cells.frame.withColumn("item_index", id_to_index("item_id")), path)
+    prepared, neglected = cells_to_write(log, preparation)
+    cells = store_at(prepared.withColumn("item_index", id_to_index("item_id")), path).project(*prepared.columns)
     return cells, {"lines_rejected": rejected, "ratings_used": cells.rows, "ratings_neglected": neglected}
 
 

@@ -1,6 +1,7 @@
 """The batch jobs from their entry points: files in, files out, reruns and resumed runs."""
 
 import math
+import random
 from datetime import date
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfmate.cli import main
 from shelfmate.models.embeddings import write_embedding_matrix
+from shelfmate.operators import preferences
+from shelfmate.operators.preferences import Preparation, cells_to_write, prepare_cells
 from shelfmate.plans.indexed_similarity import export_indexed_model, write_indexed_model
 from shelfmate.plans.inverted_index import search_index, write_inverted_index
 from shelfmate.plans.item_similarity import PHASES, ItemSimilaritySettings, read_versions
@@ -19,9 +22,10 @@ from shelfmate.plans.releases import Releases
 from shelfmate.plans.row_similarity import read_similarity_matrix
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.measures import Measure
+from shelfmate.sources.scratch import store
 from shelfmate.sources.tables import SCHEMAS
 from shelfmate.streaming.baskets import BasketSuggestions
-from tests.support import read_text, rows, write_text
+from tests.support import in_parallel, read_text, rows, write_text
 
 
 def support_alone(support, idf, loyalty):
@@ -38,6 +42,36 @@ def test_preparation_filters_before_sampling_and_reports_both(spark, job, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/out/user_vectors"))[0] == (1, 0, [1, 2**32], [2.0, 1.0])
 
 
+def uneven_log(spark):
+    """Many users with up to 5 rows, one with 40 items, one with 40 rows of 2 items, and 40 rows of no user."""
+    chance = random.Random(0)
+    events = [(user, chance.randrange(30)) for user in range(100) for _ in range(user % 6)]
+    events += [(user, item % items) for user, items in [(-1, 40), (-2, 2), (None, 40)] for item in range(40)]
+    log = [(*event, chance.choice([None, 1.0, 3.0, 5.0])) for event in events]
+    return spark.createDataFrame(log, "user_id bigint, item_id bigint, pref double")
+
+
+def test_cells_written_directly_equal_those_prepared_step_by_step(spark, shuffling_spark):
+    def check(case):
+        log, preparation = uneven_log(case[0]), case[1]
+        (cells, neglected), expected = cells_to_write(log, preparation), prepare_cells(log, preparation)
+        assert (rows(cells), neglected) == (rows(expected.cells.frame), expected.neglected)
+
+    cases = [Preparation(), Preparation(40), Preparation(5, 3, shift=-3), Preparation(2, 4, boolean=True, seed=7)]
+    in_parallel(check, [*((spark, case) for case in cases), (shuffling_spark, Preparation(3))])
+
+
+def test_only_the_cells_of_heavy_users_are_stored_on_the_way(spark, monkeypatch):
+    def recorded(table):
+        stored.append(store(table))
+        return stored[-1]
+
+    stored = []
+    monkeypatch.setattr(preferences, "store", recorded)
+    cells_to_write(uneven_log(spark), Preparation(max_items=5))
+    assert [table.rows for table in stored] == [2, 40 + 2, 5 + 2]
+
+
 def test_item_similarity_resumes_without_redoing_a_phase(spark, job, tmp_path):
     inputs = [write_text(tmp_path / "a", ["1,10", "1,11", "oops"]), write_text(tmp_path / "b", ["2\t10", "2\t12"])]
     command = f"item-similarity --input {' '.join(inputs)} --output {tmp_path}/out --work-dir {tmp_path}/work"
