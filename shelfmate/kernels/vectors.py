@@ -110,6 +110,8 @@ def in_slices(find: Callable[..., pa.Array], centres: np.ndarray, *columns: pa.A
 def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """The numbers of every vector's ``count`` nearest centres, nearest first."""
     squares, _ = _squared_distances(as_matrix(vectors, centres.shape[1]), centres)
+    if count == 1:
+        return as_vectors(squares.argmin(axis=1, keepdims=True))
     return as_vectors(np.argsort(squares, axis=1, kind="stable")[:, :count])
 
 

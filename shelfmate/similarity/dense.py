@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import DECIMALS, comparable
-from shelfmate.kernels.vectors import (
-    as_matrix,
-    cells_within,
-    dot_product,
-    euclidean_similarity,
-    in_slices,
-    nearest_centres,
-)
+from shelfmate.kernels.vectors import dot_product, euclidean_similarity
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import best_first, top_k
+from shelfmate.similarity.cells import Cells, sample
 from shelfmate.similarity.descent import descend, expected_comparisons
 from shelfmate.similarity.tiles import best_matches, block_rows
 from shelfmate.sources.scratch import Stored, Table, frame_of, store
 
-# Centres go to every task, so their size has a limit. Cells of any size are cut into tiles.
-MAX_CENTRE_BYTES = 128 << 20
+logger = logging.getLogger(__name__)
 
 _LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
 # The lowest score that could still tie with ``score`` once both are rounded.
@@ -66,14 +59,14 @@ def euclidean_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
 
     if cell_count <= 1:
         return search(queries, targets)
-    cells = _Cells(targets, cell_count, queries.facts["width"], seed=0)
-    placed = store(queries.frame.withColumn("cell", cells.nearest(1)[0]))
-    at_home = store(search(placed, cells.filed)).frame
+    cells = Cells.drawn_from(targets, cell_count, queries.facts["width"], seed=0)
+    placed, filed = store(cells.place(queries)), store(cells.place(targets))
+    at_home = store(search(placed, filed)).frame
     reach = F.expr(f"if({_TYING_SCORE} > 0, 1 / {_TYING_SCORE} - 1, double('inf'))")
     abroad = _with_last_score(placed.frame, at_home, k).select(
         "id", "vector", F.explode(F.array_remove(cells.within(reach), F.col("cell"))).alias("cell")
     )
-    return _ranked(at_home.unionByName(search(abroad, cells.filed)), k, DECIMALS)
+    return _ranked(at_home.unionByName(search(abroad, filed)), k, DECIMALS)
 
 
 def approximate_cosine_neighbours(
@@ -81,37 +74,36 @@ def approximate_cosine_neighbours(
 ) -> DataFrame:
     """About the share ``recall`` of every vector's ``k`` nearest others, scored by their exact cosine.
 
-    Vectors are filed under the nearest of about sqrt(n) sampled centres, and each searches the cells nearest to
+    Vectors are filed under the nearest of about sqrt(n) trained centres, and each searches the cells nearest to
     it. An exact search for 5 sqrt(n) vectors shows how many cells that takes: few if the data is clustered.
-    Where it takes many, the lists from the nearest two are refined by :func:`descend` instead, until those vectors
-    show the same recall. In that choice a pair of a descent, which moves more data, counts as ``descent_cost`` pairs
-    of a cell. A vector that finds fewer than ``k`` others searches everywhere.
+    Where it takes many, vectors are filed in several cells, or else the lists from the nearest two are refined by
+    :func:`descend` until those vectors show the same recall. In that choice a pair of a descent, which moves more
+    data, counts as ``descent_cost`` pairs of a cell. A vector that finds fewer than ``k`` others searches everywhere.
     """
     units = store(unit_vectors(vectors), width="max(size(vector))")
     targets = store(_first_copies(units.frame, k))
 
-    def search(seekers: Table, filed: Stored) -> DataFrame:
-        return best_matches(seekers, filed, dot_product, k, skip_self=True)
+    def search(seekers: Table, filed: Table, homes: int = 1) -> DataFrame:
+        return best_matches(seekers, filed, dot_product, k, skip_self=True, homes=homes)
 
     if not targets.rows:
         return _ranked(search(units, targets), k)
-    cells = _Cells(targets, math.isqrt(targets.rows), units.facts["width"], seed)
-
-    trial = store(_sample(units, 5 * math.isqrt(units.rows), seed + 1))
-    route = trial.frame.select("id", cells.nearest(cells.count).alias("route"))
-    truth = store(search(trial, targets)).frame
-    located = lookup(cells.filed.project("id AS match_id", "cell"), truth.join(route, "id"), "match_id", even_keys=True)
-    probes = located.selectExpr(f"percentile_approx(array_position(route, cell), {recall})").first()[0] or 1
-
-    def search_cells(count: int) -> DataFrame:
-        return store(search(units.frame.withColumn("cell", F.explode(cells.nearest(count))), cells.filed)).frame
-
-    found, budget = None, probes * targets.rows / cells.count / descent_cost
-    if probes > _FIRST_CELLS and expected_comparisons(2 * k) < budget:
+    cells = Cells.drawn_from(targets, math.isqrt(targets.rows), units.facts["width"], seed).trained(targets, seed + 2)
+    trial = store(sample(units, 5 * math.isqrt(units.rows), seed + 1))
+    truth = store(search(trial, targets))
+    plans = cells.plans(trial, targets, truth, recall)
+    cheapest = min(plans, key=lambda plan: plan.cost)
+    logger.info("the cheapest search of %d cells is %s", len(cells.centres), cheapest)
+
+    def search_cells(probes: int, homes: int = 1) -> DataFrame:
+        return store(search(cells.place(units, probes), cells.place(targets, homes), homes)).frame
+
+    found, budget = None, cheapest.cost / descent_cost
+    if plans[0].probes > _FIRST_CELLS and expected_comparisons(2 * k) < budget:
         refined = _refinements(units, search_cells(_FIRST_CELLS), k, budget)
-        found = next((lists for lists in refined if _recall(lists, truth) >= recall), None)
+        found = next((lists for lists in refined if _recall(lists, truth.frame) >= recall), None)
     if found is None:
-        found = search_cells(probes)
+        found = search_cells(cheapest.probes, cheapest.homes)
     short = store(units.frame.join(found.where(f"rank = {k}"), "id", "anti"))
     if short.rows:
         found = found.join(short.frame.select("id"), "id", "anti").unionByName(search(short, targets))
@@ -164,31 +156,6 @@ def largest_dot_products(queries: Table, targets: Table, k: int, excluded: Table
     return _ranked(first.unionByName(search(unsettled.where("cell >= 0"), others)), k)
 
 
-class _Cells:
-    """Sampled centres, and the vectors ``filed`` in the ``cell`` of the centre nearest to them."""
-
-    def __init__(self, vectors: Stored, count: int, width: int, seed: int) -> None:
-        self.count = min(count, MAX_CENTRE_BYTES // (8 * width))
-        drawn = _sample(vectors, self.count, seed).select("vector").toArrow()["vector"]
-        self._centres = as_matrix(drawn.combine_chunks(), width)
-        self.filed = store(vectors.frame.withColumn("cell", self.nearest(1)[0]))
-
-    def nearest(self, count: int) -> Column:
-        """The ``count`` cells nearest to ``vector``, nearest first."""
-        centres, find = self._centres, partial(nearest_centres, count=count)
-        return F.arrow_udf(lambda vectors: in_slices(find, centres, vectors), "array<bigint>")("vector")
-
-    def within(self, reach: Column) -> Column:
-        """The cells that could hold something within ``reach`` of ``vector``."""
-        centres = self._centres
-        find = F.arrow_udf(lambda vectors, reaches: in_slices(cells_within, centres, vectors, reaches), "array<bigint>")
-        return find("vector", reach)
-
-
-def _sample(vectors: Stored, size: int, seed: int) -> DataFrame:
-    return vectors.frame.orderBy(F.expr(f"xxhash64({seed}, id)"), "id").limit(size)
-
-
 def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Of equal vectors, only the k + 1 with the smallest ids can be on any list."""
     hashed = vectors.withColumn("digest", F.xxhash64("vector"))

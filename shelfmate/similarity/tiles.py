@@ -26,11 +26,19 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def best_matches(
-    queries: Table, targets: Table, metric: Metric, k: int, *, skip_self: bool = False, excluded: Table | None = None
+    queries: Table,
+    targets: Table,
+    metric: Metric,
+    k: int,
+    *,
+    skip_self: bool = False,
+    excluded: Table | None = None,
+    homes: int = 1,
 ) -> DataFrame:
     """(id, match_id, score, rank): every query's ``k`` best targets, other than the ``excluded`` (id, match_id).
 
-    If both sides have a ``cell`` column, a query meets only the targets of the cells that it is listed in.
+    If both sides have a ``cell`` column, a query meets only the targets of the cells that it is listed in. A target
+    may be listed in up to ``homes`` cells, and counts once however often a query meets it.
     """
     limits.require_positive(k=k)
     queries, targets = _in_cells(store(queries)), _in_cells(store(targets))
@@ -55,6 +63,9 @@ def best_matches(
         .groupBy(*_TILE)
         .applyInArrow(score, "id bigint, match_id bigint, score double")
     )
+    if homes > 1:
+        repeated = top_k(matches, "id", best_first("score", "match_id"), k * homes)
+        matches = repeated.groupBy("id", "match_id").agg(F.max("score").alias("score"))
     return top_k(matches, "id", best_first("score", "match_id"), k)
 
 
