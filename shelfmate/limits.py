@@ -12,6 +12,7 @@ TASK_ROWS = "spark.shelfmate.taskRows"
 LONG_COLUMN = "spark.shelfmate.longColumn"
 PRUNING_PAIRS = "spark.shelfmate.pruningPairs"
 BUCKET_BYTES = "spark.shelfmate.bucketBytes"
+BLOCK_CELLS = "spark.shelfmate.blockCells"
 
 MAX_TASKS = 100_000
 
@@ -42,6 +43,11 @@ def pruning_pairs(spark: SparkSession) -> int:
     return int(spark.conf.get(PRUNING_PAIRS, "15000000"))
 
 
+def block_cells(spark: SparkSession) -> int:
+    """Cells from which a matrix is multiplied in packed blocks instead of being joined."""
+    return int(spark.conf.get(BLOCK_CELLS, "100000"))
+
+
 def bucket_bytes(spark: SparkSession) -> int:
     """Size up to which a table stored by key is one bucket. Every fourfold size doubles its buckets."""
     return int(spark.conf.get(BUCKET_BYTES, "65536"))

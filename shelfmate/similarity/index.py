@@ -110,6 +110,10 @@ class MatrixIndex:
     def num_columns(self) -> Column:
         return F.lit(float(self.comparison.num_columns))
 
+    def filled_cells(self) -> DataFrame:
+        """The cells with ``weight``, ``norm``, and the ``copies`` of their column."""
+        return _with_defaults(self.cells.frame, weight=1.0, norm=0.0, copies=1)
+
     def sized_cells(self) -> DataFrame:
         """The cells with ``weight``, ``norm``, and the ``copies`` and ``length`` of their column."""
         lengths = self.load.sizes.project("col_id", "right_rows AS length")

@@ -1,4 +1,4 @@
-"""Similarity measures. Each is a handful of column expressions, so a custom one runs as fast as a built-in."""
+"""Similarity measures. Each is a handful of column expressions, so a custom one needs no code of its own in tasks."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 All searches are exact. The measured column lengths decide how much is done to avoid pairs: nothing for an even
 matrix; otherwise copies are set aside, and a threshold or the list size rules out most of the long columns.
+A large matrix is multiplied in packed blocks where its measure and its shape allow that, and joined otherwise.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfmate.limits import long_column, require_positive
 from shelfmate.operators.joins import join_and_reduce, lookup
 from shelfmate.operators.ranking import best_first, top_k
+from shelfmate.similarity.blocks import screened_overlaps
 from shelfmate.similarity.copies import surplus_rows
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.prefix_filter import PrefixFilter
@@ -94,6 +96,8 @@ def _without(index: MatrixIndex, surplus: Stored, comparison: Comparison) -> Mat
 
 
 def _scored_pairs(index: MatrixIndex) -> DataFrame:
+    if (overlaps := screened_overlaps(index, None)) is not None:
+        return index.score(overlaps.where("row_id_a <= row_id_b"))
     if PrefixFilter.applies(index):
         return PrefixFilter(index).pairs()
     return index.overlaps(index.score, both_directions=False)
@@ -120,6 +124,8 @@ def _search(index: MatrixIndex, k: int) -> DataFrame:
     def rank(scored: DataFrame) -> DataFrame:
         return _rank(scored, index.comparison, k)
 
+    if (overlaps := screened_overlaps(index, k)) is not None:
+        return rank(index.score(overlaps))
     filtered = PrefixFilter(index) if PrefixFilter.applies(index) else None
     if Shortlists.applies(index) and (filtered is None or filtered.load.crowded):
         shortlists = Shortlists(index, k)

@@ -44,6 +44,13 @@ def large_data_spark(spark):
     return _session_with(spark, {**pruning, limits.BROADCAST_BYTES: -1})
 
 
+@pytest.fixture(scope="session")
+def block_spark(spark):
+    """A session that multiplies even a small matrix in packed blocks, of which it makes several."""
+    pruning = {limits.LONG_COLUMN: 4, limits.PRUNING_PAIRS: 0}
+    return _session_with(spark, {**pruning, limits.BLOCK_CELLS: 0, limits.TASK_ROWS: 250})
+
+
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
     """A session in which even a small group is too large for one task."""
