@@ -1,10 +1,13 @@
 """Products of packed blocks: the results of the textbook formulas, without a join that carries every match."""
 
+import random
+
 import pytest
 
+from shelfmate.operators import products
 from shelfmate.similarity import blocks, index, prefix_filter, shortlists, trie
-from shelfmate.similarity.index import Comparison
-from shelfmate.similarity.search import nearest_rows, similar_pairs
+from shelfmate.similarity.index import Comparison, MatrixIndex
+from shelfmate.similarity.search import nearest_in, nearest_rows, similar_pairs
 from tests.support import in_parallel, rows
 from tests.test_similarity import THRESHOLDS, as_cells, assert_lists, crowded_matrix, plain_scores
 
@@ -29,3 +32,13 @@ def test_rows_that_skip_a_bestseller_lose_no_neighbour_and_no_pair(block_spark,
 
     in_parallel(check, ["tanimoto", "cooccurrence", "cosine", "pearson"])
     assert not joined
+
+
+def test_only_a_list_per_row_and_band_leaves_the_tasks(block_spark, joined, monkeypatch):
+    monkeypatch.setattr(products, "BAND_BLOCKS", 2)
+    chance, comparison = random.Random(2), Comparison("cosine")
+    matrix = {row: {col: float(chance.randint(1, 5)) for col in chance.sample(range(150), 5)} for row in range(200)}
+    cells = MatrixIndex.build(as_cells(block_spark, matrix), comparison)
+    assert blocks.screened_overlaps(cells, 3).count() <= 2 * (3 + 1) * len(matrix) < cells.load.matches / 4
+    assert_lists(nearest_in(cells, 3), matrix, comparison, 3)
+    assert not joined
