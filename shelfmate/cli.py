@@ -30,8 +30,7 @@ from shelfmate.plans.releases import Releases
 from shelfmate.plans.restatement import MonthlyRelatedProducts
 from shelfmate.plans.substitutes import run_substitutes
 from shelfmate.queries.catalogue import STANDARD_RUNS
-from shelfmate.recommend.allocation import allocate
-from shelfmate.recommend.neighbourhood import recommend_items
+from shelfmate.recommend.allocation import plan_mailing
 from shelfmate.session import build_session
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.measures import MEASURES
@@ -161,8 +160,8 @@ def _quarantine(spark: SparkSession, args: Namespace) -> Report:
 
 def _mailing(spark: SparkSession, args: Namespace) -> Report:
     """Give every user a few new items, best matches first, without exceeding any item's quota."""
-    candidates = recommend_items(holdings(spark.read.parquet(args.log)), spark.read.parquet(args.neighbours), k=None)
-    return {"offers": store_at(allocate(candidates, args.per_user, args.per_item), args.output).rows}
+    held, neighbours = holdings(spark.read.parquet(args.log)), spark.read.parquet(args.neighbours)
+    return {"offers": store_at(plan_mailing(held, neighbours, args.per_user, args.per_item), args.output).rows}
 
 
 def _publish_model(spark: SparkSession, args: Namespace) -> Report:

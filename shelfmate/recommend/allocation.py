@@ -8,6 +8,9 @@ The result is that of one pass over all candidates in order, but it is reached i
 
 Candidates that each hang on the one before would take a round apiece. When a round decides fewer than one task could
 go through in order, the best so many are therefore settled that way.
+
+A user has about a list of candidates per item held, far too many to store. :func:`plan_mailing` therefore works out
+anew in each of its first rounds what both sides want, and stores candidates only when few are still open.
 """
 
 from __future__ import annotations
@@ -19,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate import limits
-from shelfmate.functions.scores import comparable
+from shelfmate.functions.scores import DECIMALS, comparable
 from shelfmate.kernels.quotas import assign_in_order
 from shelfmate.operators.joins import lookup
 from shelfmate.operators.ranking import global_rank, top_k
-from shelfmate.sources.scratch import Stored, store
+from shelfmate.recommend.neighbourhood import recommend_items
+from shelfmate.recommend.votes import Votes
+from shelfmate.sources.scratch import Stored, Table, store
 
 logger = logging.getLogger(__name__)
 
@@ -33,19 +38,89 @@ _PAIR = ["user_id", "item_id"]
 # A candidate that is taken in order costs about as much as this many rows of an ordinary task.
 _ROWS_PER_TURN = 10
 
+# Open candidates are counted once a round adds less than this share of those assigned, and stored if they are few.
+_SLOW_ROUND = 0.25
+_STORED_PER_HOLDING = 2
+
+
+def plan_mailing(holdings: Table, neighbours: DataFrame, per_user: int = 3, per_item: int = 20) -> DataFrame:
+    """:func:`allocate` over all the new items that :func:`recommend_items` finds."""
+    limits.require_positive(per_user=per_user, per_item=per_item)
+    quotas, held, settled = {"user": per_user, "item": per_item}, store(holdings), None
+    few, is_large = _STORED_PER_HOLDING * held.rows, held.rows >= limits.block_cells(held.spark)
+    floors, is_slow = [], False
+    lists = neighbours.selectExpr("item_id AS item", "neighbour_id AS candidate", "similarity AS weight")
+    while is_large:
+        votes = Votes(held.project("user_id", "item_id AS item"), lists, "user_id")
+        lists = votes.entries.frame.where("weight IS NOT NULL OR NOT item <=> candidate")
+        if is_slow and (rest := votes.best(None, floors=floors)) is not None and rest.count() <= few:
+            return allocate(_unsettled(rest, settled), per_user, per_item, settled)
+        taken, floors = _from_votes(votes, quotas, settled, floors) if votes.count > few / 2 else (None, [])
+        if taken is None or not taken.rows:
+            break
+        settled = store(settled.frame.union(taken.frame)) if settled else taken
+        is_slow = taken.rows < _SLOW_ROUND * settled.rows
+        users, items = (_used(settled, side).where(f"count = {quota}").drop("count") for side, quota in quotas.items())
+        held = store(lookup(held, users, "user_id", "anti", even_keys=True))
+        lists = lookup(lists, items.toDF("candidate"), "candidate", "anti", even_keys=True)
+    still_open = lists.selectExpr("item AS item_id", "candidate AS neighbour_id", "weight AS similarity")
+    return allocate(_unsettled(recommend_items(held, still_open, k=None), settled), per_user, per_item, settled)
+
+
+def _unsettled(found: DataFrame, settled: Stored | None) -> DataFrame:
+    candidates = found.withColumnRenamed("item", "item_id")
+    return lookup(candidates, settled.project(*_PAIR), _PAIR, "anti", even_keys=True) if settled else candidates
+
+
+def _used(taken: Stored, side: str) -> DataFrame:
+    return taken.frame.groupBy(f"{side}_id").count()
+
+
+def _with_loss(candidates: DataFrame) -> DataFrame:
+    return candidates.select(*_PAIR, "score", (-comparable("score") + 0.0).alias("loss"))
+
+
+def _from_votes(
+    votes: Votes, quotas: dict[str, int], settled: Stored | None, floors: list[Stored]
+) -> tuple[Stored | None, list[Stored]]:
+    """What one round assigns, and the scores below which users and items have no room. ``None`` calls for a join."""
+    used = {side: store(_used(settled, side)) for side in quotas} if settled else {}
+
+    def best(rows: DataFrame, side: str) -> DataFrame:
+        """A side's best rows, ranked behind those that it has already."""
+        ranked = top_k(_with_loss(rows), f"{side}_id", _ORDER, quotas[side])
+        if used:
+            ranked = lookup(ranked, used[side], f"{side}_id", "left", even_keys=True)
+            ranked = ranked.withColumn("rank", F.expr("rank + coalesce(count, 0)"))
+        return ranked.where(f"rank <= {quotas[side]}")
+
+    # A whole quota of best candidates fills the room that is left, even if the settled ones are among them.
+    wanted = {}
+    for side, quota in quotas.items():
+        if (found := votes.best(quota, per_item=side == "item", floors=floors)) is None:
+            return None, []
+        wanted[side] = store(best(_unsettled(found, settled), side).select(*_PAIR, "score")).frame
+    # A floor lies below every score that rounds to the same value.
+    floor, floors = f"score - {2 * 10.0**-DECIMALS}D * (1 + abs(score)) AS floor", []
+    for side, other in (("user", "item"), ("item", "user")):
+        filling = best(wanted[other], side).where(f"rank = {quotas[side]}")
+        floors.append(store(filling.selectExpr(f"{side}_id AS row_id", floor), as_parquet=True))
+    return store(wanted["user"].join(wanted["item"].hint("merge"), _PAIR, "semi"), as_parquet=True), floors
+
 
-def allocate(candidates: DataFrame, per_user: int = 3, per_item: int = 20) -> DataFrame:
+def allocate(candidates: DataFrame, per_user: int = 3, per_item: int = 20, settled: Stored | None = None) -> DataFrame:
     """(user_id, item_id, slot, score): the assigned ones among distinct candidates (user_id, item_id, score).
 
     Candidates go by descending rounded score, then by user and item. One is assigned if fewer than ``per_user`` of its
     user and fewer than ``per_item`` of its item were assigned before it. ``slot`` numbers a user's in that order.
+    ``settled`` holds further candidates, which are known to be assigned.
     """
     limits.require_positive(per_user=per_user, per_item=per_item)
     quotas, turns = {"user": per_user, "item": per_item}, limits.task_rows(candidates.sparkSession) // _ROWS_PER_TURN
-    rooms = (F.lit(quota).alias(f"{side}_room") for side, quota in quotas.items())
-    loss = (-comparable("score") + 0.0).alias("loss")
-    waiting = store(candidates.select(*_PAIR, "score", loss, *rooms), as_parquet=True)
-    assigned, is_stalled = [waiting.frame.limit(0)], False
+    rooms = {f"{side}_room": F.lit(quota) for side, quota in quotas.items()}
+    unsettled = _with_loss(candidates).withColumns(rooms)
+    waiting = store(_with_room_left(unsettled, settled) if settled else unsettled, as_parquet=True)
+    assigned, is_stalled = [_with_loss(settled.frame).withColumns(rooms) if settled else waiting.frame.limit(0)], False
     while before := waiting.rows:
         taken, rest = _in_order(waiting, turns) if is_stalled else _in_parallel(waiting, quotas)
         assigned.append(taken.frame)
@@ -80,7 +155,7 @@ def _in_order(waiting: Stored, turns: int) -> tuple[Stored, DataFrame]:
 
 def _with_room_left(rest: DataFrame, taken: Stored) -> DataFrame:
     for side in ("user", "item"):
-        used = lookup(rest, taken.frame.groupBy(f"{side}_id").count(), f"{side}_id", "left")
+        used = lookup(rest, _used(taken, side), f"{side}_id", "left")
         room = F.expr(f"int({side}_room - coalesce(count, 0))")
         rest = used.withColumn(f"{side}_room", room).where(f"{side}_room > 0").select(*rest.columns)
     return rest

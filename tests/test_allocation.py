@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
+from shelfmate import limits
 from shelfmate.queries.recommendations import MAILING_CANDIDATES_SQL, allocate_recommendations
-from shelfmate.recommend.allocation import allocate
+from shelfmate.recommend import neighbourhood
+from shelfmate.recommend.allocation import allocate, plan_mailing
 from tests.comparing import open_tables
 from tests.support import rows
 
@@ -62,3 +64,18 @@ def test_the_command_offers_a_scarce_item_to_its_best_match(spark, job, tmp_path
     folders = f"--log {tmp_path}/log --neighbours {tmp_path}/lists --output {tmp_path}/mailing"
     assert job(f"mailing {folders} --per-item 1") == {"offers": 2}
     assert rows(spark.read.parquet(f"{tmp_path}/mailing")) == [(1, 11, 1, 0.125), (2, 12, 1, 0.75)]
+
+
+def test_a_large_mailing_lists_only_the_candidates_that_stay_open(spark, matches_of):
+    session, chance, made = spark.newSession(), random.Random(4), matches_of(neighbourhood)
+    session.conf.set(limits.BLOCK_CELLS, 0)
+    held = [(user, item) for user in range(60) for item in chance.sample(range(40), 4)]
+    lists = [(item, other, chance.randint(0, 9) / 10) for item in range(40) for other in chance.sample(range(40), 6)]
+    scores = Counter()
+    for user, item in held:
+        scores.update({(user, other): value for own, other, value in lists if own == item})
+    ordered = sorted(scores.keys() - held, key=lambda pair: (-round(scores[pair], 9), pair))
+    neighbours = session.createDataFrame(lists, ["item_id", "neighbour_id", "similarity"])
+    mailing = plan_mailing(session.createDataFrame(held, ["user_id", "item_id"]), neighbours, 2, 3)
+    assert rows(mailing) == plain_pass([(*pair, scores[pair]) for pair in ordered], 2, 3)
+    assert sum(made) <= len(held)
