@@ -4,11 +4,13 @@ import random
 
 import pytest
 
+from shelfmate import limits
 from shelfmate.operators import products
 from shelfmate.similarity import blocks, index, prefix_filter, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.search import nearest_in, nearest_rows, similar_pairs
 from tests.support import in_parallel, rows
+from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
 from tests.test_similarity import THRESHOLDS, as_cells, assert_lists, crowded_matrix, plain_scores
 
 
@@ -42,3 +44,17 @@ def test_only_a_list_per_row_and_band_leaves_the_tasks(block_spark, joined, monk
     assert blocks.screened_overlaps(cells, 3).count() <= 2 * (3 + 1) * len(matrix) < cells.load.matches / 4
     assert_lists(nearest_in(cells, 3), matrix, comparison, 3)
     assert not joined
+
+
+def test_crawlers_are_multiplied_as_dense_columns_and_ties_go_to_the_smaller_id(spark, joined):
+    session, matrix = spark.newSession(), crawled_matrix(3300, 12, 0.8)
+    session.conf.set(limits.BLOCK_CELLS, 0)
+
+    def check(measure):
+        lists = nearest_rows(cells_of(session, matrix), Comparison(measure), 10)
+        found = rows(lists, "row_id", "rank", "neighbour_id", "shared")
+        assert [(row, other) for row, _, other, _ in found] == plain_lists(matrix, measure, 10)
+        assert all(shared == matrix[row] @ matrix[other] for row, _, other, shared in found)
+
+    in_parallel(check, ["loglikelihood", "city_block"])
+    assert not joined
