@@ -6,6 +6,7 @@ import pytest
 
 from shelfmate.plans.row_similarity import read_similarity_matrix
 from shelfmate.plans.substitutes import nearest_apart
+from shelfmate.similarity import index, shortlists, trie
 from shelfmate.similarity.index import Comparison
 from tests.support import rows, write_text
 from tests.test_similarity import as_cells, crowded_matrix, plain_scores
@@ -42,3 +43,18 @@ def test_lists_are_filled_from_outside_even_huge_groups(pruning_spark):
         best = sorted(apart, key=lambda b: (-round(scores[a, b], 9), b))[:3]
         expected += [(a, rank, b) for rank, b in enumerate(best, start=1)]
     assert found == expected
+
+
+def test_a_large_matrix_applies_its_vetoes_without_joining_pairs(block_spark, matches_of):
+    matrix, chance, made = crowded_matrix(), random.Random(1), matches_of(index, shortlists, trie)
+    groups = [set(chance.sample(sorted(matrix), size)) for size in [100, *[4] * 30]]
+    members = [(row, number) for number, group in enumerate(groups) for row in group]
+    table = block_spark.createDataFrame(members, ["row_id", "group_id"])
+    found = rows(nearest_apart(as_cells(block_spark, matrix), table, 3), "row_id", "rank", "neighbour_id", "shared")
+
+    scores, expected = plain_scores(matrix, Comparison("cosine")), []
+    for a in sorted(matrix):
+        apart = [b for b in matrix if (a, b) in scores and not any({a, b} <= group for group in groups)]
+        best = sorted(apart, key=lambda b: (-round(scores[a, b], 9), b))[:3]
+        expected += [(a, rank, b, len(matrix[a].keys() & matrix[b])) for rank, b in enumerate(best, start=1)]
+    assert found == expected and not made
