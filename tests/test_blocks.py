@@ -1,11 +1,14 @@
 """Products of packed blocks: the results of the textbook formulas, without a join that carries every match."""
 
 import random
+from datetime import date
 
 import pytest
 
 from shelfmate import limits
 from shelfmate.operators import products
+from shelfmate.plans import tuning
+from shelfmate.recommend import neighbourhood
 from shelfmate.similarity import blocks, index, prefix_filter, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.search import nearest_in, nearest_rows, similar_pairs
@@ -58,3 +61,17 @@ def test_crawlers_are_multiplied_as_dense_columns_and_ties_go_to_the_smaller_id(
 
     in_parallel(check, ["loglikelihood", "city_block"])
     assert not joined
+
+
+def test_backtests_trial_by_trial_count_the_hits_of_one_pass(spark, matches_of):
+    session, chance = spark.newSession(), random.Random(3)
+    session.conf.set(limits.BLOCK_CELLS, 0)
+    log = [(chance.randrange(60), chance.randrange(40), date(2024, 1, chance.randint(1, 12))) for _ in range(500)]
+    space = tuning.SearchSpace(["tanimoto"], [2, 6], [(1, tuning.NO_LIMIT), (1, 1000), (3, 5)], [7])
+
+    def board(run):
+        seen = run.createDataFrame(log, ["user_id", "item_id", "dt"])
+        return rows(tuning.backtest(seen, [date(2024, 1, 9)], 2, space, k=4))
+
+    expected, made = board(spark), matches_of(tuning, neighbourhood, index)
+    assert board(session) == expected and all(entry[-1] for entry in expected) and not made
