@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmate.functions.dates import delivered_in_time, time_slot, utc_day
+from shelfmate.functions.dates import delivered_in_time, micros, time_slot, utc_day
 from shelfmate.mining.giants import GiantSets, find_giants, giant_sets, united
 from shelfmate.mining.pairs import CONFIDENCE, LOYALTY, item_frequencies, pair_supports, with_item_facts
 from shelfmate.operators.baskets import occurrences
@@ -137,9 +137,9 @@ class BasketSuggestions(TableJob):
 class PurchaseAttribution(TableJob):
     """Credits each bought item to its buyer's last view of it. Both streams must run in order of dt.
 
-    Each side waits in the join until the watermark shows that no partner can arrive any more. Views are filed
-    under their time ``slot``, which spreads a busy user and item over many keys, and the far rarer purchases
-    look into each slot within their reach.
+    Each side waits in a table until the other has advanced so far that no partner can arrive any more. Only the last
+    days of a batch are kept, so a long backlog never enters the state. Views are filed under their time ``slot``, which
+    spreads a busy user and item over many keys, and the far rarer purchases look into each slot within their reach.
     """
 
     within: timedelta = timedelta(hours=168)
@@ -150,27 +150,44 @@ class PurchaseAttribution(TableJob):
         return {"credits": latest(["basket_id", "item", "user_id"], "last_seen")}
 
     def transform(self, log: DataFrame, baskets: DataFrame) -> DataFrame:
-        in_time, delay = delivered_in_time(self.max_delay_days), watermark_delay(self.max_delay_days)
+        in_time = delivered_in_time(self.max_delay_days)
+        views = timed_events(log.where(in_time)).selectExpr("user_id", "string(item_id) AS item", "event_time")
+        purchases = distinct_items(baskets.where(in_time).where("user_id IS NOT NULL"), "user_id", "event_time")
+        purchases = purchases.selectExpr("basket_id", *views.columns, "'purchases' AS side")
+        return purchases.unionByName(views.withColumn("side", F.lit("views")), allowMissingColumns=True)
+
+    def changes(self, batch: DataFrame) -> Changes:
+        newest = dict(self.tables.fact("newest", {}))
+        for side, instant in batch.groupBy("side").agg(F.max(F.unix_micros("event_time"))).collect():
+            newest[side] = max(instant, newest.get(side, instant))
+        events = batch.withColumn("is_new", F.lit(True))
+        if self.tables.has("waiting"):
+            events = events.unionByName(self.tables.read("waiting").withColumn("is_new", F.lit(False)))
+
+        waiting, delay = events.drop("is_new"), timedelta(days=self.max_delay_days + 1)
+        for side, other, reach in (("views", "purchases", delay + self.within), ("purchases", "views", delay)):
+            if other in newest:
+                oldest = newest[other] - micros(reach)
+                waiting = waiting.where(f"side != '{side}' OR unix_micros(event_time) >= {oldest}")
+        credits = self.tables.fold("credits", self._new_matches(events))
+        return Changes({"credits": credits}, {"waiting": waiting.distinct()}, {"newest": newest})
+
+    def _new_matches(self, events: DataFrame) -> DataFrame:
         earliest = f"event_time - INTERVAL {int(self.within.total_seconds())} SECONDS"
         views = (
-            timed_events(log.where(in_time))
-            .selectExpr("user_id", "string(item_id) AS item", "event_time AS last_seen")
-            .withWatermark("last_seen", delay)
-            .dropDuplicates()
+            events.where("side = 'views'")
+            .selectExpr("user_id", "item", "event_time AS last_seen", "is_new AS is_new_view")
+            .distinct()
             .withColumn("slot", time_slot("last_seen", self.slot))
         )
         purchases = (
-            distinct_items(baskets.where(in_time).where("user_id IS NOT NULL"), "user_id", "event_time")
-            .withWatermark("event_time", delay)
-            .dropDuplicates()
+            events.where("side = 'purchases'")
+            .distinct()
             .withColumn("slot", F.explode(F.sequence(*(time_slot(end, self.slot) for end in (earliest, "event_time")))))
         )
+        matches = purchases.join(views.hint("merge"), ["user_id", "item", "slot"]).where("is_new OR is_new_view")
         recent = f"last_seen >= {earliest} AND last_seen <= event_time"
-        matches = purchases.join(views, ["user_id", "item", "slot"]).where(recent)
-        return matches.select("basket_id", "item", "user_id", "last_seen")
-
-    def changes(self, batch: DataFrame) -> Changes:
-        return Changes({"credits": self.tables.fold("credits", batch)})
+        return matches.where(recent).select("basket_id", "item", "user_id", "last_seen")
 
     def result(self) -> DataFrame:
         return self.tables.read("credits")

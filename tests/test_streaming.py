@@ -122,6 +122,15 @@ def test_either_side_of_an_attribution_may_arrive_first(spark, tmp_path):
     assert rows(credits) == [(1, "11", at(8).timestamp()), (3, "10", at(1).timestamp())]
 
 
+def test_a_backlog_is_credited_without_entering_the_state(spark, tmp_path):
+    job, days = PurchaseAttribution(spark, str(tmp_path)), range(1, 31)
+    baskets = [basket(day, [str(day)], at(day, 5), day) for day in days]
+    deliver(job, preferences=[view(1, day, at(day), day) for day in days] * 2, baskets=baskets)
+    assert rows(job.result(), "basket_id", "item") == [(day, str(day)) for day in days]
+    assert not (tmp_path / "checkpoints" / "tables" / "state").exists()
+    assert rows(job.tables.read("waiting").groupBy("side").count()) == [("purchases", 9), ("views", 15)]
+
+
 def test_a_suggestion_is_taken_once_whichever_basket_arrives_first(spark, tmp_path):
     job, version = SuggestionUptake(spark, str(tmp_path)), date(2023, 12, 31)
     job.models.publish(version, spark.createDataFrame([("a", "b", 0.5)], ["l_item", "r_item", "confidence"]))
