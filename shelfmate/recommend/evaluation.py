@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate import limits
 from shelfmate.functions.scores import RuleScore
 from shelfmate.mining.pairs import frequent_items
 from shelfmate.operators.joins import join_and_reduce, lookup
@@ -95,11 +96,11 @@ def rule_score_accuracy(
 def lists_by_measure(cells: Table, measures: Mapping[str, Measure], k: int) -> DataFrame:
     """(measure, row_id, neighbour_id, rank, similarity) under several measures of counts and row sizes.
 
-    The overlaps are counted once for all measures, unless long columns make a pruned search per measure cheaper.
+    The overlaps are counted once for all measures, unless size or long columns make a search per measure cheaper.
     """
     index = MatrixIndex.build(cells, Comparison(TANIMOTO, threshold=0.0))
     columns = ["measure", "row_id", "neighbour_id", "rank", "similarity"]
-    if index.load.crowded:
+    if index.load.crowded or index.cells.rows >= limits.block_cells(index.cells.spark):
         lists = {name: nearest_in(index.compared_by(measure), k) for name, measure in measures.items()}
         return labelled_union(lists, "measure").select(*columns)
 

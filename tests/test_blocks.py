@@ -9,8 +9,10 @@ from shelfmate import limits
 from shelfmate.operators import products
 from shelfmate.plans import tuning
 from shelfmate.recommend import neighbourhood
+from shelfmate.recommend.evaluation import lists_by_measure
 from shelfmate.similarity import blocks, index, prefix_filter, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
+from shelfmate.similarity.measures import MEASURES
 from shelfmate.similarity.search import nearest_in, nearest_rows, similar_pairs
 from tests.support import in_parallel, rows
 from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
@@ -75,3 +77,18 @@ def test_backtests_trial_by_trial_count_the_hits_of_one_pass(spark, matches_of):
 
     expected, made = board(spark), matches_of(tuning, neighbourhood, index)
     assert board(session) == expected and all(entry[-1] for entry in expected) and not made
+
+
+def even_matrix():
+    chance = random.Random(6)
+    return {row: {col: float(chance.randint(1, 5)) for col in chance.sample(range(30), 4)} for row in range(60)}
+
+
+def test_several_measures_are_listed_without_joining_pairs(spark, joined):
+    session, matrix = spark.newSession(), even_matrix()
+    session.conf.set(limits.BLOCK_CELLS, 0)
+    measures = {name: MEASURES[name] for name in ("cooccurrence", "binary_cosine")}
+    lists = lists_by_measure(as_cells(session, matrix), measures, 3)
+    for name in measures:
+        assert_lists(lists.where(f"measure = '{name}'").drop("measure"), matrix, Comparison(name), 3)
+    assert not joined
