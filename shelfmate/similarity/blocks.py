@@ -60,11 +60,11 @@ def screened_overlaps(index: MatrixIndex, k: int | None) -> DataFrame | None:
     """
     form, bar = next((form for measure, form in _FORMS if measure == index.measure), None), index.comparison.bar
     spark = index.cells.spark
-    if form is None or index.cells.rows < limits.block_cells(spark) or (k is None and bar is None):
+    if form is None or index.cells.rows < limits.block_cells(spark):
         return None
     if not (blocks := plan_blocks(index.cells.frame, index.cells.frame, index.load.matches, k)):
         return None
-    skips = index.load.crowded and (k is None or blocks.pairs > _DENSE_PAIRS_PER_CELL * index.cells.rows)
+    skips = index.load.crowded and (blocks.pairs > _DENSE_PAIRS_PER_CELL * index.cells.rows if k else bar is not None)
     if skips and (bar is None or form.ceiling is None):
         return None
 

@@ -11,6 +11,7 @@ from shelfmate.plans import tuning
 from shelfmate.recommend import neighbourhood
 from shelfmate.recommend.evaluation import lists_by_measure
 from shelfmate.similarity import blocks, index, prefix_filter, shortlists, trie
+from shelfmate.similarity.distribution import tanimoto_quantiles
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import MEASURES
 from shelfmate.similarity.search import nearest_in, nearest_rows, similar_pairs
@@ -92,3 +93,11 @@ def test_several_measures_are_listed_without_joining_pairs(spark, joined):
     for name in measures:
         assert_lists(lists.where(f"measure = '{name}'").drop("measure"), matrix, Comparison(name), 3)
     assert not joined
+
+
+def test_quantiles_count_every_pair_without_joining_them(spark, joined):
+    session, matrix = spark.newSession(), even_matrix()
+    session.conf.set(limits.BLOCK_CELLS, 0)
+    values = sorted(score for (a, b), score in plain_scores(matrix, Comparison("tanimoto")).items() if a < b)
+    expected = [(50, values[(len(values) - 1) // 2], len(values)), (100, values[-1], len(values))]
+    assert rows(tanimoto_quantiles(as_cells(session, matrix), [50, 100])) == expected and not joined
