@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import join_and_reduce, lookup, reduce_pairs
+from shelfmate.similarity.blocks import screened_overlaps
 from shelfmate.similarity.copies import surplus_rows
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import COSINE
@@ -75,5 +76,7 @@ def screened_cosine_pairs(cells: Table, threshold: float = 0.5) -> DataFrame:
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be above 0, got {threshold}")
-    scored = PrefixFilter(MatrixIndex.build(cells, Comparison(COSINE, threshold))).pairs()
+    index = MatrixIndex.build(cells, Comparison(COSINE, threshold))
+    overlaps = screened_overlaps(index, None, always_skips=True)
+    scored = PrefixFilter(index).pairs() if overlaps is None else index.score(overlaps.where("row_id_a < row_id_b"))
     return unordered(scored).drop("dot", "shared")

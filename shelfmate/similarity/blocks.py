@@ -53,10 +53,11 @@ _FORMS = (
 )
 
 
-def screened_overlaps(index: MatrixIndex, k: int | None) -> DataFrame | None:
+def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool = False) -> DataFrame | None:
     """Overlaps in both directions that include every row's ``k`` best, or without ``k`` all that pass the threshold.
 
-    ``None`` means that the search is better left to joins.
+    ``None`` means that the search is better left to joins. With ``always_skips``, rows skip the long columns that
+    the threshold allows even if the matrix is not crowded.
     """
     form, bar = next((form for measure, form in _FORMS if measure == index.measure), None), index.comparison.bar
     spark = index.cells.spark
@@ -64,7 +65,8 @@ def screened_overlaps(index: MatrixIndex, k: int | None) -> DataFrame | None:
         return None
     if not (blocks := plan_blocks(index.cells.frame, index.cells.frame, index.load.matches, k)):
         return None
-    skips = index.load.crowded and (blocks.pairs > _DENSE_PAIRS_PER_CELL * index.cells.rows if k else bar is not None)
+    has_excess = blocks.pairs > _DENSE_PAIRS_PER_CELL * index.cells.rows if k else bar is not None
+    skips = always_skips or (index.load.crowded and has_excess)
     if skips and (bar is None or form.ceiling is None):
         return None
 

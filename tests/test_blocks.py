@@ -11,6 +11,7 @@ from shelfmate.plans import tuning
 from shelfmate.recommend import neighbourhood
 from shelfmate.recommend.evaluation import lists_by_measure
 from shelfmate.similarity import blocks, index, prefix_filter, shortlists, trie
+from shelfmate.similarity.approximate import screened_cosine_pairs
 from shelfmate.similarity.distribution import tanimoto_quantiles
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import MEASURES
@@ -101,3 +102,10 @@ def test_quantiles_count_every_pair_without_joining_them(spark, joined):
     values = sorted(score for (a, b), score in plain_scores(matrix, Comparison("tanimoto")).items() if a < b)
     expected = [(50, values[(len(values) - 1) // 2], len(values)), (100, values[-1], len(values))]
     assert rows(tanimoto_quantiles(as_cells(session, matrix), [50, 100])) == expected and not joined
+
+
+def test_screened_cosines_of_a_large_matrix_are_exact_without_joining_pairs(block_spark, joined):
+    matrix = even_matrix()
+    scores = sorted(plain_scores(matrix, Comparison("cosine", 0.5)).items())
+    expected = [(a, b, pytest.approx(score)) for (a, b), score in scores if a < b]
+    assert expected and rows(screened_cosine_pairs(as_cells(block_spark, matrix), 0.5)) == expected and not joined
