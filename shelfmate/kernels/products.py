@@ -89,6 +89,15 @@ def multiply(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.R
         yield from _named(lists.values(), partners)
 
 
+def rank(batches: Iterator[pa.RecordBatch], screen: Screen, include_self: bool) -> Iterator[pa.RecordBatch]:
+    """:func:`multiply` with every pair's ``rank`` on its row's list, for a task that reads all right blocks."""
+    for pairs in multiply(batches, screen):
+        if not include_self:
+            pairs = pairs.filter(pc.not_equal(pairs["row_id_a"], pairs["row_id_b"]))
+        lengths = pc.value_counts(pairs["row_id_a"]).field("counts").to_numpy()
+        yield pairs.append_column("rank", pa.array(_ranges(np.ones_like(lengths), lengths), pa.int32()))
+
+
 def _named(lists: Iterable[_Lists], partners: dict[int, tuple[pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Empty the lists into batches, given the ids and norms of each right block by its number."""
     numbers = sorted(partners)
@@ -315,9 +324,13 @@ class _Lists:
                 self._trim(pieces)
 
     def entries(self) -> Iterator[list[np.ndarray]]:
+        """Empty the lists. Those of ``k`` entries come whole, one after the other and best first."""
         for pieces in filter(None, self._sections):
             if self._screen.k:
                 self._trim(pieces)
+                rows, codes, _, _, losses = pieces[0]
+                order = np.lexsort((codes, losses, (rows % _SECTION).astype(np.int16)))
+                pieces[0] = [values[order] for values in pieces[0]]
             while pieces:
                 yield pieces.pop()
 

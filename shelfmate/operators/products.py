@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmate import limits
-from shelfmate.kernels.products import Screen, multiply, pack
+from shelfmate.kernels.products import Screen, multiply, pack, rank
 from shelfmate.sources.scratch import materialize
 
 # A task reads at most this many full blocks of the right side.
@@ -32,6 +32,8 @@ _DENSE_ROWS = 4096
 # One match of an ordinary join costs about as much as reading this many packed cells.
 _PER_JOINED_MATCH = 64
 
+_OVERLAP = "norm_a double, norm_b double, dot double, shared bigint"
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -52,7 +54,20 @@ class Blocks:
         Both sides have row_id, col_id, the row's ``norm``, and optionally ``weight``. ``shared`` adds up the
         ``copies`` of the columns. A screen with a ceiling needs each cell's ``mass`` and its column's ``heft``.
         """
+        pairs = self._tiles(left, right, screen).mapInArrow(partial(multiply, screen=screen), _schema(left, right))
+        return pairs.repartition(self.left * self.bands, "row_id_a") if screen.k else pairs
+
+    @property
+    def can_rank(self) -> bool:
+        """Whether one task sees all partners of a row."""
+        return self.bands == 1
+
+    def rank(self, left: DataFrame, right: DataFrame, screen: Screen, include_self: bool = True) -> DataFrame:
+        """Like :meth:`multiply`, but the finished lists with their ``rank``, which need no shuffle."""
+        ranked = partial(rank, screen=screen, include_self=include_self)
+        return self._tiles(left, right, screen).mapInArrow(ranked, f"{_schema(left, right)}, rank int")
 
+    def _tiles(self, left: DataFrame, right: DataFrame, screen: Screen) -> DataFrame:
         def packed(cells: DataFrame) -> DataFrame:
             values = [name for name in cells.columns if name not in ("row_id", "col_id")]
             numbered = cells.select(F.spark_partition_id().alias("number"), "row_id", "col_id", *values)
@@ -62,11 +77,12 @@ class Blocks:
         seekers = packed(left.repartitionById(self.left, F.expr(f"int(pmod(xxhash64(row_id), {self.left}))")))
         rights = self.right if screen.ceiling or screen.keeps_zero else self.dense_right
         offers = materialize(packed(right.repartitionByRange(rights, "row_id"))).coalesce(self.bands)
-        tiles = offers.crossJoin(seekers.toDF("own_number", "own_block").hint("shuffle_replicate_nl"))
-        first, second = (cells.schema["row_id"].dataType.simpleString() for cells in (left, right))
-        schema = f"row_id_a {first}, row_id_b {second}, norm_a double, norm_b double, dot double, shared bigint"
-        pairs = tiles.mapInArrow(partial(multiply, screen=screen), schema)
-        return pairs.repartition(self.left * self.bands, "row_id_a") if screen.k else pairs
+        return offers.crossJoin(seekers.toDF("own_number", "own_block").hint("shuffle_replicate_nl"))
+
+
+def _schema(left: DataFrame, right: DataFrame, values: str = _OVERLAP) -> str:
+    first, second = (cells.schema["row_id"].dataType.simpleString() for cells in (left, right))
+    return f"row_id_a {first}, row_id_b {second}, {values}"
 
 
 def plan_blocks(left: DataFrame, right: DataFrame, matches: float, k: int | None) -> Blocks | None:

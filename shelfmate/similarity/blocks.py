@@ -1,7 +1,7 @@
 """Overlaps of a large matrix from a product of packed blocks, for the built-in measures.
 
 A measure's formula is repeated here for arrays, only to drop within the task the pairs that miss the threshold or
-the list. The pairs that remain are scored and ranked by the measure itself.
+the list, and to put the list in order. The pairs that remain are scored by the measure itself.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
     """Overlaps in both directions that include every row's ``k`` best, or without ``k`` all that pass the threshold.
 
     ``None`` means that the search is better left to joins. With ``always_skips``, rows skip the long columns that
-    the threshold allows even if the matrix is not crowded.
+    the threshold allows even if the matrix is not crowded. Lists that the tasks could finish have their ``rank``.
     """
     form, bar = next((form for measure, form in _FORMS if measure == index.measure), None), index.comparison.bar
     spark = index.cells.spark
@@ -80,9 +80,10 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
     lowest = 0.0 if index.comparison.threshold is None else -np.inf if bar is None else bar
     # A row meets itself too, which may take one place on its list.
     places, ceiling = k and k + 1, form.ceiling if skips else None
-    overlaps = blocks.multiply(
-        cells.select(*shared, (weight * F.col("copies")).alias("weight")),
-        cells.select(*shared, form.factor(weight).alias("weight")),
-        Screen(score, places, index.comparison.decimals, lowest, ceiling=ceiling, gain=form.gain),
-    )
+    screen = Screen(score, places, index.comparison.decimals, lowest, ceiling=ceiling, gain=form.gain)
+    left = cells.select(*shared, (weight * F.col("copies")).alias("weight"))
+    right = cells.select(*shared, form.factor(weight).alias("weight"))
+    if k and blocks.can_rank and index.comparison.cuts_in_rank_order:
+        return blocks.rank(left, right, screen, index.comparison.include_self).where(f"rank <= {k}")
+    overlaps = blocks.multiply(left, right, screen)
     return overlaps if index.comparison.include_self else overlaps.where("row_id_a != row_id_b")

@@ -54,6 +54,11 @@ class Comparison:
         rounding = 0 if self.threshold_decimals is None else 0.501 * 10.0**-self.threshold_decimals
         return self.threshold * (1 - 1e-12) - rounding
 
+    @property
+    def cuts_in_rank_order(self) -> bool:
+        """Whether :meth:`keeps` can only drop the end of a list, since it treats tied similarities alike."""
+        return self.threshold is None or self.decimals in (None, self.threshold_decimals)
+
     def keeps(self, similarity: Column) -> Column:
         defined = F.nanvl(similarity, F.lit(None))
         if self.threshold is None:
@@ -165,11 +170,11 @@ class MatrixIndex:
         """What a column and its copies add, given the names of the two weights."""
         return self.measure.term(F.expr(first), F.expr(second)) * F.expr(copies)
 
-    def score(self, overlaps: DataFrame) -> DataFrame:
+    def score(self, overlaps: DataFrame, *carried: str) -> DataFrame:
         """Add ``similarity`` and keep the pairs that pass. Terms that cancel out count as no overlap."""
         similarity = self.measure.similarity(F.expr("dot"), F.expr("norm_a"), F.expr("norm_b"), self.num_columns)
         overlaps, doubtful = overlaps.where("dot != 0"), self.doubtful(*map(F.col, ("dot", "norm_a", "norm_b")))
-        scored = overlaps.where(~doubtful).select(*_OVERLAP, similarity.cast("double").alias("similarity"))
+        scored = overlaps.where(~doubtful).select(*_OVERLAP, *carried, similarity.cast("double").alias("similarity"))
         if self._recounts:
             scored = scored.unionByName(self._recount(overlaps.where(doubtful)))
         return scored.where(self.comparison.keeps(F.expr("similarity")))

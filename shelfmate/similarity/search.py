@@ -73,16 +73,22 @@ def best_of_pairs(pairs: DataFrame, comparison: Comparison, k: int) -> DataFrame
 
 
 def picked_pairs(lists: DataFrame) -> DataFrame:
-    """The pairs (row_a <= row_b) that are on the list of either row, once each."""
-    return lists.groupBy(
-        F.expr("least(row_id, neighbour_id) AS row_a"), F.expr("greatest(row_id, neighbour_id) AS row_b")
-    ).agg(*(F.max(name).alias(name) for name in _VALUES if name in lists.columns))
+    """The pairs (row_a <= row_b) that are on the list of either row, once each.
+
+    A pair's two entries seldom lie in one task, so grouping before the shuffle would only spill them.
+    """
+    values = [name for name in _VALUES if name in lists.columns]
+    pairs = lists.selectExpr("least(row_id, neighbour_id) AS row_a", "greatest(row_id, neighbour_id) AS row_b", *values)
+    return pairs.repartition("row_a", "row_b").groupBy("row_a", "row_b").agg(*(F.max(n).alias(n) for n in values))
 
 
 def _rank(scored: DataFrame, comparison: Comparison, k: int) -> DataFrame:
-    named = scored.withColumnsRenamed({"row_id_a": "row_id", "row_id_b": "neighbour_id"})
-    best = top_k(named, "row_id", best_first("similarity", "neighbour_id", decimals=comparison.decimals), k)
-    return best.select("row_id", "neighbour_id", "rank", *(name for name in _VALUES if name in named.columns))
+    return _as_lists(top_k(scored, "row_id_a", best_first("similarity", "row_id_b", decimals=comparison.decimals), k))
+
+
+def _as_lists(ranked: DataFrame) -> DataFrame:
+    values = (name for name in _VALUES if name in ranked.columns)
+    return ranked.selectExpr("row_id_a AS row_id", "row_id_b AS neighbour_id", "rank", *values)
 
 
 def _many_copies(index: MatrixIndex, kept: int) -> Stored | None:
@@ -125,7 +131,7 @@ def _search(index: MatrixIndex, k: int) -> DataFrame:
         return _rank(scored, index.comparison, k)
 
     if (overlaps := screened_overlaps(index, k)) is not None:
-        return rank(index.score(overlaps))
+        return _as_lists(index.score(overlaps, "rank")) if "rank" in overlaps.columns else rank(index.score(overlaps))
     filtered = PrefixFilter(index) if PrefixFilter.applies(index) else None
     if Shortlists.applies(index) and (filtered is None or filtered.load.crowded):
         shortlists = Shortlists(index, k)
