@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,10 @@ _PIECE = 1 << 17
 _SECTION = 1024
 _GROUP = 32
 
+# The most long columns that a tile sets apart, and the most groups of partners that it bounds beforehand.
+_LONG_COLUMNS = 256
+_MASK_GROUPS = 256
+
 # A row skips at most this many columns, which bounds the lookups for one pair.
 _MAX_SKIPPED = 500
 
@@ -33,6 +37,7 @@ class Screen:
             heaviest columns while those could not reach ``lowest``, and look them up only for hopeful pairs.
         gain: The most that skipped cells add to a dot, given their mass and the partner's mass in all columns that
             have a heft. The score must rise with the dot.
+        counts: Whether every weight is 1, so that long columns can be held as bits.
     """
 
     score: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -42,6 +47,11 @@ class Screen:
     keeps_zero: bool = False
     ceiling: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     gain: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    counts: bool = False
+
+    @property
+    def sets_long_columns_apart(self) -> bool:
+        return not (self.ceiling or self.keeps_zero)
 
     def loss(self, scores: np.ndarray) -> np.ndarray:
         return -scores if self.decimals is None else -np.rint(scores * 10.0**self.decimals + 1e-6)
@@ -72,7 +82,7 @@ def pack(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.Recor
 
 def multiply(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.RecordBatch]:
     """The pairs that pass the screen, from rows of a numbered right block beside a numbered left block."""
-    lists, partners = {}, {}
+    lists, partners, tile = {}, {}, _MaskedTile if screen.counts else _Tile
     for batch in batches:
         for number, right, own_number, left in zip(*batch.columns):
             number, own_number, right, left = number.as_py(), own_number.as_py(), _Block(right), _Block(left)
@@ -80,7 +90,7 @@ def multiply(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.R
             if own_number not in lists:
                 lists[own_number] = _Lists(left, screen)
             with np.errstate(all="ignore"):
-                for rows, others, dot, shared in _Tile(left, right, screen).sums(lists[own_number].bar):
+                for rows, others, dot, shared in tile(left, right, screen).sums(lists[own_number].bar):
                     scores = screen.score(dot, left.norms[rows], right.norms[others])
                     lists[own_number].offer(rows, others + (number << 32), dot, shared, scores)
                     if not screen.k:
@@ -133,6 +143,11 @@ def _cuts(costs: np.ndarray, budget: int) -> np.ndarray:
     return np.r_[0, np.flatnonzero(np.diff((np.cumsum(costs) - costs) // budget)) + 1, len(costs)]
 
 
+def _pieces(costs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of rows that lie within a section and cost about one piece."""
+    return pairwise(np.union1d(_cuts(costs, _PIECE), np.arange(0, len(costs), _SECTION)))
+
+
 def _prefixes(rows: np.ndarray, starts: np.ndarray, cells: dict[str, np.ndarray], screen: Screen) -> dict:
     """A row ``skips`` the cells with a heft above its ``cuts``; they weigh ``masses`` of its ``hefty_masses``."""
     order = np.lexsort((-cells["heft"], rows))
@@ -191,11 +206,16 @@ class _Tile:
         if screen.ceiling:
             self._lengths[left.skips] = 0
         self._long, area = [], len(left.ids) * len(right.ids)
-        if not (screen.ceiling or screen.keeps_zero) and self._lengths.sum() > area / 5:
+        if screen.sets_long_columns_apart and self._lengths.sum() > area / 5:
             matches = np.bincount(self._columns, self._lengths)
             if all(block.weight is None or np.isfinite(block.weight).all() for block in (left, right)):
                 long = np.flatnonzero(matches > area / 200)
-                self._long = long[np.argsort(-matches[long])[: min(256, 32 * _PIECE // len(right.ids))]]
+                room = _LONG_COLUMNS if screen.counts else min(_LONG_COLUMNS, 32 * _PIECE // len(right.ids))
+                self._long = long[np.argsort(-matches[long])[:room]]
+        self._places = np.full(len(right.keys) + 1, -1)
+        self._places[self._long] = np.arange(len(self._long))
+        if len(self._long):
+            self._lengths[self._places[self._columns] >= 0] = 0
 
     def sums(self, bar: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """(row, partner, dot, shared) in pieces within a section. Pairs that lose to the ``bar`` may be missing."""
@@ -203,7 +223,7 @@ class _Tile:
         if is_dense:
             self._spread_long_columns()
         costs = np.add.reduceat(self._lengths, left.starts[:-1]) + is_dense * len(self._right.ids) // 2
-        for first, last in pairwise(np.union1d(_cuts(costs, _PIECE), np.arange(0, len(costs), _SECTION))):
+        for first, last in _pieces(costs):
             if costs[first:last].any():
                 found = self._dense_sums(first, last, bar) if is_dense else self._sparse_sums(first, last)
                 yield self._with_skipped(*found) if self._screen.ceiling else found
@@ -265,9 +285,6 @@ class _Tile:
     def _spread_long_columns(self) -> None:
         """Lay the partners out so that those of a group, which have similar norms, lie a fixed stride apart."""
         right = self._right
-        self._places = np.full(len(right.keys) + 1, -1)
-        self._places[self._long] = np.arange(len(self._long))
-        self._lengths[self._places[self._columns] >= 0] = 0
         by_norm, ranks = np.argsort(right.norms, kind="stable"), np.arange(len(right.ids))
         self._members = np.pad(by_norm, (0, -len(by_norm) % _GROUP), "edge").reshape(-1, _GROUP)
         self._slots = np.empty_like(by_norm)
@@ -299,6 +316,75 @@ class _Tile:
         return rows[opened] + first, others[at], dot[at], shared[rows[opened], member, groups[opened]].astype(np.int64)
 
 
+class _MaskedTile(_Tile):
+    """A product of ones. Long columns are bits, and a row meets only the groups of partners that could beat its bar."""
+
+    def sums(self, bar: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        if not len(self._long):
+            yield from super().sums(bar)
+            return
+        self._own, self._other = self._masks(self._left, self._columns), self._masks(self._right, self._right.columns)
+        kinds, least_losses = self._bound_groups()
+        costs = np.add.reduceat(self._lengths, self._left.starts[:-1])
+        for first, last in _pieces(costs):
+            met = np.array([-1])
+            if costs[first:last].any():
+                rows, others, _, shared = self._sparse_sums(first, last)
+                met, shared = rows << 32 | others, shared + self._common_bits(rows, others, self._other)
+                yield rows, others, shared.astype(float), shared
+            groups, rows = np.nonzero(~(least_losses[kinds[first:last]] > bar[first:last, None]).T)
+            step = max(_PIECE // self._members.shape[1], 1)
+            for start in range(0, len(rows), step):
+                yield self._through_bits(rows[start : start + step] + first, groups[start : start + step], bar, met)
+
+    def _masks(self, block: _Block, columns: np.ndarray) -> np.ndarray:
+        """The long columns of every row, by word and row."""
+        cells = np.flatnonzero(self._places[columns] >= 0)
+        places = self._places[columns[cells]]
+        masks = np.zeros((-(-len(self._long) // 64), len(block.ids)), np.uint64)
+        np.add.at(masks, (places // 64, block.rows[cells]), np.uint64(1) << (places % 64).astype(np.uint64))
+        return masks
+
+    def _common_bits(self, rows: np.ndarray, others: np.ndarray, masks: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(own[rows] & other[others]).astype(np.int16) for own, other in zip(self._own, masks))
+
+    def _bound_groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every row's kind, by its norm and number of bits, and the least loss of each kind with each group."""
+        own_bits, bits = (np.bitwise_count(masks).sum(0, dtype=float) for masks in (self._own, self._other))
+        order = np.lexsort((bits, self._right.norms))
+        size = max(_GROUP, -(-len(order) // _MASK_GROUPS))
+        self._members = np.pad(order, (0, -len(order) % size), "edge").reshape(-1, size)
+        padded = np.pad(self._other[:, order], ((0, 0), (0, -len(order) % size)))
+        self._grouped = padded.reshape(len(padded), -1, size)
+        self._ends = self._right.norms[self._members[:, [0, -1]].T]
+        distinct, kinds = np.unique(self._left.norms + 1j * own_bits, return_inverse=True)
+        most = bits[self._members].max(1)
+        parts = np.array_split(distinct[:, None], 1 + len(distinct) * len(most) // _PIECE)
+        losses = [self._least_loss(1.0, np.minimum(part.imag, most), part.real, self._ends) for part in parts]
+        return kinds, np.concatenate(losses)
+
+    def _least_loss(self, low: np.ndarray | float, high: np.ndarray, norms: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A bound for dots from ``low`` to ``high`` and partners' norms between the ``ends``; NaN if there is none."""
+        screen = self._screen
+        best = reduce(np.maximum, (screen.score(dot, norms, end) for dot in (low, high) for end in ends))
+        return np.where((high == 0) | (best < screen.lowest), np.inf, screen.loss(best))
+
+    def _through_bits(self, rows: np.ndarray, groups: np.ndarray, bar: np.ndarray, met: np.ndarray) -> tuple:
+        """The pairs of rows with members of groups that reach the bar and have not ``met`` in a short column."""
+        screen, norms = self._screen, self._left.norms[rows]
+        shared = self._common_bits(rows[:, None], groups, self._grouped)
+        low, high = np.maximum(shared.min(1), 1).astype(float), shared.max(1).astype(float)
+        least = self._least_loss(low, high, norms, self._ends[:, groups])
+        opened = np.flatnonzero(~((least > bar[rows]) | (least == np.inf)))
+        rows, shared, others = rows[opened], shared[opened], self._members[groups[opened]]
+        losses = screen.loss(screen.score(shared.astype(float), norms[opened, None], self._right.norms[others]))
+        at = np.nonzero((shared > 0) & (losses <= bar[rows, None]))
+        rows, others, shared = rows[at[0]], others[at], shared[at].astype(np.int64)
+        pairs = rows << 32 | others
+        is_new = met.take(np.searchsorted(met, pairs), mode="clip") != pairs
+        return rows[is_new], others[is_new], shared[is_new].astype(float), shared[is_new]
+
+
 def _at(values: np.ndarray | None, places: np.ndarray) -> np.ndarray | int:
     return 1 if values is None else values[places]
 

@@ -75,7 +75,7 @@ class Blocks:
 
         left, right = (cells.where("col_id IS NOT NULL") for cells in (left, right))
         seekers = packed(left.repartitionById(self.left, F.expr(f"int(pmod(xxhash64(row_id), {self.left}))")))
-        rights = self.right if screen.ceiling or screen.keeps_zero else self.dense_right
+        rights = self.dense_right if screen.sets_long_columns_apart and not screen.counts else self.right
         offers = materialize(packed(right.repartitionByRange(rights, "row_id"))).coalesce(self.bands)
         return offers.crossJoin(seekers.toDF("own_number", "own_block").hint("shuffle_replicate_nl"))
 

@@ -24,6 +24,9 @@ from shelfmate.similarity.index import MatrixIndex
 # Beyond this many pairs per cell, passing over long columns beats multiplying them as dense matrices.
 _DENSE_PAIRS_PER_CELL = 4000
 
+# The same for long columns that are held as bits, where most groups of partners are ruled out unseen.
+_MASKED_PAIRS_PER_CELL = 100_000
+
 
 class _ArrayForm(NamedTuple):
     """The parts of a :class:`Screen`. A term is the row's weight times the ``factor`` of the partner's."""
@@ -67,8 +70,11 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
         return None
     has_excess = blocks.pairs > _DENSE_PAIRS_PER_CELL * index.cells.rows if k else bar is not None
     skips = always_skips or (index.load.crowded and has_excess)
+    counts = index.measure.ignores_weights and "copies" not in index.cells.frame.columns
     if skips and (bar is None or form.ceiling is None):
-        return None
+        if not (k and counts) or blocks.pairs > _MASKED_PAIRS_PER_CELL * index.cells.rows:
+            return None
+        skips = False
 
     cells, shared = index.filled_cells(), ["row_id", "col_id", "norm", F.expr("bigint(copies) AS copies")]
     if skips:
@@ -80,7 +86,7 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
     lowest = 0.0 if index.comparison.threshold is None else -np.inf if bar is None else bar
     # A row meets itself too, which may take one place on its list.
     places, ceiling = k and k + 1, form.ceiling if skips else None
-    screen = Screen(score, places, index.comparison.decimals, lowest, ceiling=ceiling, gain=form.gain)
+    screen = Screen(score, places, index.comparison.decimals, lowest, ceiling=ceiling, gain=form.gain, counts=counts)
     left = cells.select(*shared, (weight * F.col("copies")).alias("weight"))
     right = cells.select(*shared, form.factor(weight).alias("weight"))
     if k and blocks.can_rank and index.comparison.cuts_in_rank_order:

@@ -5,10 +5,12 @@ import random
 import pytest
 
 from shelfmate import limits
+from shelfmate.similarity import blocks, index, shortlists, trie
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.search import nearest_rows
-from tests.support import in_parallel, physical_plan
+from tests.support import in_parallel, physical_plan, rows
 from tests.test_blocks import even_matrix
+from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
 from tests.test_similarity import as_cells, assert_lists
 
 
@@ -35,3 +37,19 @@ def test_lists_are_ranked_by_the_tasks_that_find_them(session, capsys):
 
     found = in_parallel(check, [Comparison("cosine"), Comparison("tanimoto", 0.3, include_self=True)])
     assert not any(is_shuffled_after_product(lists, capsys) for lists in found)
+
+
+def test_crawlers_that_link_too_many_pairs_for_dense_columns_are_counted_as_bits(session, matches_of, monkeypatch):
+    monkeypatch.setattr(blocks, "_DENSE_PAIRS_PER_CELL", 0)
+    session.conf.set(limits.PRUNING_PAIRS, 0)
+    joined = matches_of(index, shortlists, trie)
+
+    def check(case):
+        measure, matrix = case
+        lists = nearest_rows(cells_of(session, matrix), Comparison(measure), 5)
+        found = rows(lists, "row_id", "rank", "neighbour_id", "shared")
+        assert [(row, other) for row, _, other, _ in found] == plain_lists(matrix, measure, 5)
+        assert all(shared == matrix[row] @ matrix[other] for row, _, other, shared in found)
+
+    in_parallel(check, [("loglikelihood", crawled_matrix(1500, 12, 0.8)), ("city_block", crawled_matrix(700, 70, 0.3))])
+    assert not joined
