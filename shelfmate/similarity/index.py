@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import DECIMALS, comparable
 from shelfmate.limits import pruning_pairs, require_positive
-from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup, reduce_pairs
+from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup
 from shelfmate.operators.matrices import rescale_rows, weight_of, with_row_statistics
 from shelfmate.similarity.copies import merge_equal_columns
 from shelfmate.similarity.measures import Measure, RowFacts, measure_named
@@ -205,16 +205,40 @@ class MatrixIndex:
             return {"cooccurrences": self._cooccurrences, "pruned": 0}
         cells = _with_defaults(self.cells.frame, norm=0.0, copies=1)
         need = F.ceil(self.measure.least_columns(RowFacts(*map(F.col, RowFacts._fields)), self.comparison.bar))
-        classes = store(cells.groupBy("col_id", "copies", F.struct("nnz", need.alias("need")).alias("rows")).count())
+        classes = cells.groupBy("col_id", "copies", "nnz", F.coalesce(need, F.lit(0)).alias("need")).count()
+        pruned = _mismatched_pairs(classes.where("col_id IS NOT NULL"))
+        return {"cooccurrences": self._cooccurrences - pruned, "pruned": pruned}
 
-        def between(pairs: DataFrame) -> DataFrame:
-            unequal = pairs.where("rows_a.nnz < rows_b.need OR rows_b.nnz < rows_a.need")
-            return unequal.selectExpr("copies * count_a * count_b AS pairs")
 
-        within = classes.frame.where("rows.nnz < rows.need").selectExpr("copies * (count * (count + 1) DIV 2)")
-        both = reduce_pairs(classes, ["col_id", "copies"], "rows", between).union(within)
-        pruned = both.agg(F.sum("pairs")).first()[0] or 0
-        return {"cooccurrences": self._cooccurrences - pruned, "pruned": pruned}
+def _mismatched_pairs(sizes: DataFrame) -> int:
+    """The pairs within columns in which one row has less than the other needs, from (col_id, copies, nnz, need, count).
+
+    Two rows suit each other if their ranges from need to nnz overlap, so one sweep over a column's ranges counts them.
+    A row that needs more than it has suits only rows whose range spans both, and is paired only if there can be one.
+    """
+    classes = store(
+        sizes,
+        least_need="min(if(need <= nnz, need, NULL))",
+        most_in_vain="max(if(need > nnz, nnz, NULL))",
+    )
+    ends = classes.frame.repartition("col_id").selectExpr(
+        "col_id", "copies", "need <= nnz AS is_range", "stack(2, need, count, nnz, -count) AS (position, change)"
+    )
+    in_order = "PARTITION BY col_id ORDER BY position, change DESC ROWS UNBOUNDED PRECEDING"
+    swept = ends.withColumn("open", F.expr(f"sum(if(is_range, change, 0)) OVER ({in_order})")).where("change > 0")
+    suited = "sum(if(is_range, change * open - change * (change - 1) DIV 2, 0))"
+    columns = swept.groupBy("col_id", "copies").agg(F.expr(f"sum(change) * (sum(change) + 1) DIV 2 - {suited} AS rest"))
+    pairs = columns.selectExpr("copies * rest AS pairs")
+
+    def spanned(matches: DataFrame) -> DataFrame:
+        return matches.where("need_b <= nnz_a AND need_a <= nnz_b").selectExpr("-copies * count_a * count_b AS pairs")
+
+    least_need, most_in_vain = classes.facts["least_need"], classes.facts["most_in_vain"]
+    if None not in (least_need, most_in_vain) and least_need <= most_in_vain:
+        column = ["col_id", "copies"]
+        sides = as_side(classes.where("need > nnz"), "a", column), as_side(classes.where("need <= nnz"), "b", column)
+        pairs = pairs.union(join_and_reduce(*sides, column, ["col_id", "nnz_a", "need_a"], spanned))
+    return pairs.agg(F.sum("pairs")).first()[0] or 0
 
 
 def _sums_are_exact(cells: Stored) -> bool:

@@ -1,12 +1,16 @@
 """Operators on the paths of large tables: the rows of a plain computation, while little passes between tasks."""
 
 import random
+from dataclasses import replace
+from itertools import combinations_with_replacement
 
 import pytest
 
 from shelfmate import limits
+from shelfmate.operators import joins
 from shelfmate.similarity import blocks, index, shortlists, trie
-from shelfmate.similarity.index import Comparison
+from shelfmate.similarity.index import Comparison, MatrixIndex
+from shelfmate.similarity.measures import TANIMOTO
 from shelfmate.similarity.search import nearest_rows
 from tests.support import in_parallel, physical_plan, rows
 from tests.test_blocks import even_matrix
@@ -53,3 +57,17 @@ def test_crawlers_that_link_too_many_pairs_for_dense_columns_are_counted_as_bits
 
     in_parallel(check, [("loglikelihood", crawled_matrix(1500, 12, 0.8)), ("city_block", crawled_matrix(700, 70, 0.3))])
     assert not joined
+
+
+@pytest.mark.parametrize(
+    "need, is_joined", [(lambda n: n / 2, False), (lambda n: n * 0 + 5, False), (lambda n: 9 - n, True)]
+)
+def test_pruned_cooccurrences_are_counted_without_pairing_the_rows(spark, matches_of, need, is_joined):
+    chance, joined = random.Random(1), matches_of(index, joins)
+    matrix = {row: dict.fromkeys(chance.sample(range(15), chance.randint(1, 12)), 1.0) for row in range(50)}
+    expected = {"cooccurrences": 0, "pruned": 0}
+    for a, b in combinations_with_replacement(matrix.values(), 2):
+        expected["pruned" if len(a) < need(len(b)) or len(b) < need(len(a)) else "cooccurrences"] += len(a.keys() & b)
+    measure = replace(TANIMOTO, least_columns=lambda row, threshold: need(row.nnz))
+    assert MatrixIndex.build(as_cells(spark, matrix), Comparison(measure, 0.5)).counters() == expected
+    assert bool(joined) == is_joined
