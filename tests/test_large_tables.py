@@ -1,18 +1,20 @@
 """Operators on the paths of large tables: the rows of a plain computation, while little passes between tasks."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from itertools import combinations_with_replacement
 
 import pytest
 
 from shelfmate import limits
-from shelfmate.operators import joins
+from shelfmate.operators import joins, products
+from shelfmate.recommend import neighbourhood
 from shelfmate.similarity import blocks, index, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import TANIMOTO
 from shelfmate.similarity.search import nearest_rows
-from tests.support import in_parallel, physical_plan, rows
+from tests.support import basket_rows, in_parallel, physical_plan, rows
 from tests.test_blocks import even_matrix
 from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
 from tests.test_similarity import as_cells, assert_lists
@@ -71,3 +73,29 @@ def test_pruned_cooccurrences_are_counted_without_pairing_the_rows(spark, matche
     measure = replace(TANIMOTO, least_columns=lambda row, threshold: need(row.nnz))
     assert MatrixIndex.build(as_cells(spark, matrix), Comparison(measure, 0.5)).counters() == expected
     assert bool(joined) == is_joined
+
+
+def baskets_and_rules(session):
+    """Baskets, rules (l_item, r_item, confidence) with many ties, and the tables of both."""
+    chance, items = random.Random(4), [*"abcdefghijklé", "ab"]
+    baskets = [set(chance.sample(items, chance.randint(1, 5))) for _ in range(60)] + [set(items), {"unknown"}]
+    rules = [(item, other, chance.randint(0, 4) / 4) for item in items for other in chance.sample(items, 4)]
+    table = session.createDataFrame(rules, ["l_item", "r_item", "confidence"])
+    return baskets, rules, (basket_rows(session, baskets), table)
+
+
+@pytest.mark.parametrize("band_blocks", [1, 32])
+def test_add_ons_are_shuffled_only_where_several_tasks_share_a_basket(session, capsys, monkeypatch, band_blocks):
+    monkeypatch.setattr(products, "BAND_BLOCKS", band_blocks)
+    session.conf.set(limits.TASK_ROWS, 50)
+    (baskets, rules, tables), expected = baskets_and_rules(session), []
+    for number, held in enumerate(baskets):
+        votes = Counter()
+        for item, other, confidence in rules:
+            if item in held and other not in held:
+                votes[other] += confidence
+        best = sorted(votes, key=lambda item: (-votes[item], item))[:3]
+        expected += [(number, item, rank, votes[item]) for rank, item in enumerate(best, start=1)]
+    found = neighbourhood.suggest_add_ons(*tables, 3)
+    assert is_shuffled_after_product(found, capsys) == (band_blocks == 1)
+    assert rows(found) == sorted(expected)
