@@ -9,6 +9,11 @@ def total(dot: np.ndarray, norm_a: np.ndarray, norm_b: np.ndarray, columns: floa
     return dot
 
 
+def with_reserve(dot: np.ndarray, reserve_a: np.ndarray, reserve_b: np.ndarray) -> np.ndarray:
+    """The most that a count can become through the columns that each side holds apart."""
+    return dot + np.minimum(reserve_a, reserve_b)
+
+
 def cosine(dot: np.ndarray, norm_a: np.ndarray, norm_b: np.ndarray, columns: float) -> np.ndarray:
     return np.fmin(dot, 1.0)
 

@@ -38,6 +38,7 @@ class Screen:
         gain: The most that skipped cells add to a dot, given their mass and the partner's mass in all columns that
             have a heft. The score must rise with the dot.
         counts: Whether every weight is 1, so that long columns can be held as bits.
+        term: What a shared column adds to the dot, given the two weights, if that is not their product.
     """
 
     score: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -48,10 +49,11 @@ class Screen:
     ceiling: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     gain: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     counts: bool = False
+    term: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
     @property
     def sets_long_columns_apart(self) -> bool:
-        return not (self.ceiling or self.keeps_zero)
+        return not (self.ceiling or self.keeps_zero or self.term)
 
     def loss(self, scores: np.ndarray) -> np.ndarray:
         return -scores if self.decimals is None else -np.rint(scores * 10.0**self.decimals + 1e-6)
@@ -238,7 +240,10 @@ class _Tile:
             None if values is None else np.repeat(values[own], lengths)
             for values in (left.rows, left.weight, left.copies)
         )
-        if right.weight is not None:
+        if self._screen.term:
+            weights = (np.broadcast_to(side, len(other)) for side in (_at(terms, ...), _at(right.weight, other)))
+            terms = 1.0 * _at(copies, ...) * self._screen.term(*weights)
+        elif right.weight is not None:
             terms = right.weight.take(other) if terms is None else terms * right.weight.take(other)
         return rows - np.int64(first), right.rows.take(other), terms, copies
 

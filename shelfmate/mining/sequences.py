@@ -6,12 +6,17 @@ Sequences grow one item at a time, and only from frequent ones (Agrawal and Srik
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmate import limits
+from shelfmate.kernels.formulas import with_reserve
+from shelfmate.kernels.products import Screen
 from shelfmate.mining.giants import GiantSets, find_giants, giant_sets
-from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce, lookup
+from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce, lookup, sieve
+from shelfmate.operators.products import plan_blocks
 from shelfmate.sources.scratch import Stored, store
 
 
@@ -26,7 +31,9 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
     purchases = store(purchases.select("user_id", "item", "event_time").dropna().distinct())
     spans = store(
         purchases.frame.groupBy("user_id", "item").agg(
-            F.expr("min(event_time) AS first_time"), F.expr("max(event_time) AS last_time")
+            F.expr("min(event_time) AS first_time"),
+            F.expr("max(event_time) AS last_time"),
+            F.expr("count(*) AS times"),
         )
     )
     popular = store(lookup(spans, spans.frame.groupBy("item").count().where(f"count >= {min_users}"), "item", "semi"))
@@ -34,9 +41,17 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
     paired = store(lookup(popular, giants, "user_id", "anti")) if giants.rows else popular
     counter = _GiantCounter(min_users, purchases, popular, giants) if giants.rows else _Counter(min_users)
 
-    starts = paired.project("user_id", "item AS first", "first_time", "false AS is_giant")
-    ends = paired.project("user_id", "item AS last", "last_time")
     load = JoinLoad.within(paired, "user_id")
+    pairs, triples = _in_blocks(paired, purchases, counter, load) or _by_joins(paired, purchases, counter, load)
+    return pairs.frame.selectExpr("array(first, last) AS item_sequence", "n_users").union(
+        counter.confirm(triples).selectExpr("array(first, middle, last)", "n_users")
+    )
+
+
+def _by_joins(spans: Stored, purchases: Stored, counter: _Counter, load: JoinLoad) -> tuple[Stored, DataFrame]:
+    """The frequent pairs, and the triples that can be frequent."""
+    starts = spans.project("user_id", "item AS first", "first_time", "false AS is_giant")
+    ends = spans.project("user_id", "item AS last", "last_time")
 
     def reduce_steps(reduce: Reduce) -> DataFrame:
         in_order = "first_time < last_time"
@@ -45,18 +60,75 @@ def frequent_sequences(purchases: DataFrame, min_users: int) -> DataFrame:
     # The steps from one item to another are made twice, so that only the frequent ones are ever written.
     pairs = store(counter.frequent_pairs(reduce_steps(lambda rows: counter.count(rows, "first", "last"))))
     frequent = pairs.project("first", "last")
-    steps = store(counter.all_steps(reduce_steps(lambda rows: lookup(rows, frequent, ["first", "last"], "semi"))))
+    steps = reduce_steps(lambda rows: lookup(rows, frequent, ["first", "last"], "semi"))
+    if (of_giants := counter.giant_steps()) is not None:
+        steps = steps.unionByName(of_giants)
+    return pairs, _joined_triples(store(steps), frequent, purchases, counter)
 
+
+def _joined_triples(steps: Stored, frequent: Stored, purchases: Stored, counter: _Counter) -> DataFrame:
     def count_triples(matches: DataFrame) -> DataFrame:
         viable = lookup(matches.where("middle_time < last_time"), frequent, ["first", "last"], "semi")
         return counter.count(viable, "first", "middle", "last")
 
     heads = _with_middle_time(steps.frame.withColumnRenamed("last", "middle").drop("last_time"), purchases)
     tails = steps.project("user_id", "first AS middle", "last", "last_time")
-    triples = counter.confirm(join_and_reduce(heads, tails, ["user_id", "middle"], ["first", "middle"], count_triples))
-    return pairs.frame.selectExpr("array(first, last) AS item_sequence", "n_users").union(
-        triples.selectExpr("array(first, middle, last)", "n_users")
-    )
+    return join_and_reduce(heads, tails, ["user_id", "middle"], ["first", "middle"], count_triples)
+
+
+def _in_blocks(spans: Stored, purchases: Stored, counter: _Counter, load: JoinLoad) -> tuple[Stored, DataFrame] | None:
+    """Like :func:`_by_joins` for a large table, or ``None`` if joins suit it better.
+
+    Sequences and items are the rows of two matrices whose columns are the users. Their product counts, within the
+    tasks, who buys an item after completing a sequence, and only the counts that can be frequent leave.
+    """
+    if spans.rows < limits.block_cells(spans.spark) or spans.frame.schema["last_time"].dataType != T.TimestampType():
+        return None
+    spans = counter.with_giant_counts(spans)
+
+    def cells(time: str) -> Stored:
+        return spans.project("item AS row_id", "user_id AS col_id", "giants AS norm", f"unix_micros({time}) AS weight")
+
+    def extended(heads: Stored, matches: float) -> DataFrame | None:
+        if not (blocks := plan_blocks(heads.frame, ends.frame, matches, None)):
+            return None
+        screen = Screen(with_reserve, None, None, counter.min_users, term=np.less)
+        counts = blocks.multiply(heads.frame, ends.frame, screen)
+        return counts.selectExpr("row_id_a AS row_id", "row_id_b AS last", "bigint(dot) AS n_users")
+
+    ends = cells("last_time")
+    if (counts := extended(cells("first_time"), load.matches)) is None:
+        return None
+    pairs = counter.frequent_pairs(counter.hopeful(counts.withColumnRenamed("row_id", "first")))
+    pairs = store(pairs.withColumn("row_id", F.monotonically_increasing_id()))
+    begun = pairs.project("row_id", "first", "last AS middle")
+    heads = lookup(_earliest_steps(spans, purchases, begun, load), begun, ["first", "middle"], even_keys=True)
+    heads = store(heads.selectExpr("row_id", "user_id AS col_id", "norm", "unix_micros(middle_time) AS weight"))
+    if (counts := extended(heads, JoinLoad.between(heads, ends, "col_id").matches)) is None:
+        return None
+    triples = lookup(counts, begun, "row_id", even_keys=True).select("first", "middle", "last", "n_users")
+    triples = counter.hopeful(triples)
+    if (of_giants := counter.giant_steps()) is not None:
+        triples = triples.union(_joined_triples(store(of_giants), pairs.project("first", "last"), purchases, counter))
+    return pairs, triples
+
+
+def _earliest_steps(spans: Stored, purchases: Stored, wanted: Stored, load: JoinLoad) -> DataFrame:
+    """(user_id, first, middle, norm, middle_time): when each user first completes at least the ``wanted`` pairs.
+
+    The pairs of an ordinary user fit a task, and are sifted there. The purchases themselves are needed only
+    for an item that the user bought three times or more, both before and after the first one.
+    """
+    by_user = spans.frame.repartition(limits.task_count(spans.spark, load.matches), "user_id")
+    starts = by_user.selectExpr("user_id", "item AS first", "first_time", "giants AS norm")
+    middles = by_user.selectExpr("user_id", "item AS middle", "first_time AS earliest", "last_time", "times")
+    steps = starts.join(middles.hint("merge"), "user_id").where("first_time < last_time")
+    time = "CASE WHEN earliest > first_time THEN earliest WHEN times = 2 THEN last_time END"
+    names = "user_id", "first", "middle", "norm"
+    timed = f"{time} AS middle_time", f"if({time} IS NULL, first_time, NULL) AS first_time"
+    steps = store(sieve(steps, wanted, ["first", "middle"]).selectExpr(*names, *timed))
+    between = _with_middle_time(steps.frame.where("middle_time IS NULL").drop("middle_time"), purchases)
+    return steps.frame.where("middle_time IS NOT NULL").drop("first_time").unionByName(between)
 
 
 def _with_middle_time(heads: DataFrame, purchases: Stored) -> DataFrame:
@@ -75,11 +147,15 @@ class _Counter:
     """Counts the supporters of sequences where all of them are ordinary users."""
 
     def __init__(self, min_users: int) -> None:
-        self._min_users = min_users
+        self.min_users = min_users
 
     def count(self, supporters: DataFrame, *sequence: str) -> DataFrame:
         """The sequences that can be frequent, with their ordinary supporters."""
-        return supporters.groupBy(*sequence).agg(F.count("*").alias("n_users")).where(f"n_users >= {self._min_users}")
+        return self.hopeful(supporters.groupBy(*sequence).agg(F.expr("count_if(NOT is_giant) AS n_users")))
+
+    def hopeful(self, counts: DataFrame) -> DataFrame:
+        """The counted sequences that can be frequent."""
+        return counts.where(f"n_users >= {self.min_users}")
 
     def confirm(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are frequent, with all of their supporters."""
@@ -89,9 +165,13 @@ class _Counter:
         """Like :meth:`confirm`, with the pairs that have no ordinary supporter."""
         return candidates
 
-    def all_steps(self, ordinary: DataFrame) -> DataFrame:
-        """The steps from which longer sequences are put together."""
-        return ordinary
+    def giant_steps(self) -> DataFrame | None:
+        """The steps from which the sequences without an ordinary supporter are put together."""
+        return None
+
+    def with_giant_counts(self, spans: Stored) -> Stored:
+        """Add the number of ``giants`` who hold each item."""
+        return spans.project("*", "0D AS giants")
 
 
 class _GiantCounter(_Counter):
@@ -104,9 +184,8 @@ class _GiantCounter(_Counter):
         self._sets = GiantSets(giant_sets(self._spans.frame))
         self._own_pairs = store(self._sets.pairs(min_users)).frame.toDF("first", "last")
 
-    def count(self, supporters: DataFrame, *sequence: str) -> DataFrame:
-        counts = supporters.groupBy(*sequence).agg(F.expr("count_if(NOT is_giant) AS n_users"))
-        hopeful = self._sets.with_support(_as_pairs(counts)).where(f"n_users + in_giants >= {self._min_users}")
+    def hopeful(self, counts: DataFrame) -> DataFrame:
+        hopeful = self._sets.with_support(_as_pairs(counts)).where(f"n_users + in_giants >= {self.min_users}")
         return hopeful.select(*counts.columns)
 
     def confirm(self, candidates: DataFrame) -> DataFrame:
@@ -117,14 +196,18 @@ class _GiantCounter(_Counter):
             timed = lookup(supported, _with_middle_time(heads, self._purchases), ["user_id", "first", "middle"])
             supported = timed.where("middle_time < last_time")
         votes = stored.frame.union(supported.selectExpr(*sequence, "1L"))
-        return votes.groupBy(*sequence).agg(F.expr("sum(n_users) AS n_users")).where(f"n_users >= {self._min_users}")
+        return votes.groupBy(*sequence).agg(F.expr("sum(n_users) AS n_users")).where(f"n_users >= {self.min_users}")
 
     def frequent_pairs(self, candidates: DataFrame) -> DataFrame:
         return self.confirm(candidates.union(self._own_pairs.withColumn("n_users", F.lit(0))))
 
-    def all_steps(self, ordinary: DataFrame) -> DataFrame:
-        steps = self._with_steps(self._own_pairs).withColumn("is_giant", F.lit(True))
-        return ordinary.union(steps.select(*ordinary.columns))
+    def giant_steps(self) -> DataFrame:
+        steps = self._with_steps(self._own_pairs)
+        return steps.selectExpr("user_id", "first", "first_time", "true AS is_giant", "last", "last_time")
+
+    def with_giant_counts(self, spans: Stored) -> Stored:
+        counted = lookup(spans, self._spans.frame.groupBy("item").count(), "item", "left")
+        return store(counted.selectExpr(*spans.frame.columns, "double(coalesce(count, 0)) AS giants"))
 
     def _with_steps(self, sequences: DataFrame) -> DataFrame:
         """Repeat sequences for every giant who buys their first item before their last, with those times."""

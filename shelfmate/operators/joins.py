@@ -97,6 +97,19 @@ def lookup_both(pairs: Table, table: Table, key: str, how: str = "inner") -> Dat
     return frame_of(pairs)
 
 
+def sieve(rows: DataFrame, wanted: Stored, on: Keys) -> DataFrame:
+    """The rows whose key is ``wanted``, and all rows of a few other keys, without shuffling or storing any of them.
+
+    The keys are broadcast as a Bloom filter of at most one word per row of a task. A fuller one lets more through.
+    """
+    digest = f"xxhash64({', '.join(key_list(on))})"
+    word = f"pmod(shiftright({digest}, 18), {min(wanted.rows // 4 + 1, limits.task_rows(wanted.spark))})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    keys = wanted.frame.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in key_list(on)))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "semi")
+
+
 def as_side(table: Stored, side: str, shared: Keys = ()) -> Stored:
     """A table as one side of pairs: every column but the ``shared`` ones gets the side as its suffix."""
     kept = key_list(shared)

@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from dataclasses import replace
-from itertools import combinations_with_replacement
+from datetime import datetime
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 
 from shelfmate import limits
+from shelfmate.mining import sequences
 from shelfmate.operators import joins, products
 from shelfmate.recommend import neighbourhood
 from shelfmate.similarity import blocks, index, shortlists, trie
@@ -99,3 +101,21 @@ def test_add_ons_are_shuffled_only_where_several_tasks_share_a_basket(session, c
     found = neighbourhood.suggest_add_ons(*tables, 3)
     assert is_shuffled_after_product(found, capsys) == (band_blocks == 1)
     assert rows(found) == sorted(expected)
+
+
+@pytest.mark.parametrize("giants", [0, 3])
+def test_sequences_of_ordinary_users_are_counted_without_joining_their_steps(session, matches_of, giants):
+    session.conf.set(limits.TASK_ROWS, 900)
+    chance, joined = random.Random(8), matches_of(sequences)
+    histories = [[(chance.randint(1, 7), chance.randrange(12)) for _ in range(12)] for _ in range(30)]
+    for giant in range(giants):
+        shared = list(enumerate([0, 20, 1, 21, 2, 20], start=1))
+        histories.append([*shared, *((1, 100 * (giant + 1) + item) for item in range(30))])
+    support = Counter()
+    for history in histories:
+        runs = (run for size in (2, 3) for run in combinations(sorted(history), size) if len(dict(run)) == size)
+        support.update({tuple(item for _, item in run) for run in runs})
+    log = [(user, item, datetime(2024, 1, day)) for user, history in enumerate(histories) for day, item in history]
+    found = sequences.frequent_sequences(session.createDataFrame(log, ["user_id", "item", "event_time"]), 3)
+    assert rows(found) == sorted((list(sequence), users) for sequence, users in support.items() if users >= 3)
+    assert sum(joined) < support.total() / 3
