@@ -73,11 +73,14 @@ class Blocks:
             numbered = cells.select(F.spark_partition_id().alias("number"), "row_id", "col_id", *values)
             return numbered.mapInArrow(partial(pack, screen=screen), "number int, block binary")
 
+        # Lists need blocks with equally many rows. Without them, a table times itself is packed only once.
+        is_square = left is right and not screen.k and self.right == self.dense_right
         left, right = (cells.where("col_id IS NOT NULL") for cells in (left, right))
-        seekers = packed(left.repartitionById(self.left, F.expr(f"int(pmod(xxhash64(row_id), {self.left}))")))
         rights = self.dense_right if screen.sets_long_columns_apart and not screen.counts else self.right
-        offers = materialize(packed(right.repartitionByRange(rights, "row_id"))).coalesce(self.bands)
-        return offers.crossJoin(seekers.toDF("own_number", "own_block").hint("shuffle_replicate_nl"))
+        offers = materialize(packed(right.repartitionByRange(rights, "row_id")))
+        block = F.expr(f"int(pmod(xxhash64(row_id), {self.left}))")
+        seekers = (offers if is_square else packed(left.repartitionById(self.left, block))).toDF("own", "own_block")
+        return offers.coalesce(self.bands).crossJoin(seekers.hint("shuffle_replicate_nl"))
 
 
 def _schema(left: DataFrame, right: DataFrame, values: str = _OVERLAP) -> str:

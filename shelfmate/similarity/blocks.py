@@ -89,6 +89,8 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
     screen = Screen(score, places, index.comparison.decimals, lowest, ceiling=ceiling, gain=form.gain, counts=counts)
     left = cells.select(*shared, (weight * F.col("copies")).alias("weight"))
     right = cells.select(*shared, form.factor(weight).alias("weight"))
+    if form.factor is F.positive and "copies" not in index.cells.frame.columns:
+        left = right
     if k and blocks.can_rank and index.comparison.cuts_in_rank_order:
         return blocks.rank(left, right, screen, index.comparison.include_self).where(f"rank <= {k}")
     overlaps = blocks.multiply(left, right, screen)

@@ -15,11 +15,11 @@ from shelfmate.recommend import neighbourhood
 from shelfmate.similarity import blocks, index, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import TANIMOTO
-from shelfmate.similarity.search import nearest_rows
+from shelfmate.similarity.search import nearest_rows, similar_pairs
 from tests.support import basket_rows, in_parallel, physical_plan, rows
 from tests.test_blocks import even_matrix
 from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
-from tests.test_similarity import as_cells, assert_lists
+from tests.test_similarity import as_cells, assert_lists, plain_scores
 
 
 @pytest.fixture
@@ -119,3 +119,11 @@ def test_sequences_of_ordinary_users_are_counted_without_joining_their_steps(ses
     found = sequences.frequent_sequences(session.createDataFrame(log, ["user_id", "item", "event_time"]), 3)
     assert rows(found) == sorted((list(sequence), users) for sequence, users in support.items() if users >= 3)
     assert sum(joined) < support.total() / 3
+
+
+def test_a_search_for_pairs_packs_its_matrix_once(session, capsys):
+    matrix, comparison = even_matrix(), Comparison("cosine", 0.6)
+    pairs, scores = similar_pairs(as_cells(session, matrix), comparison), plain_scores(matrix, comparison)
+    assert "Exchange" not in physical_plan(pairs, capsys)
+    expected = [(a, b, pytest.approx(score)) for (a, b), score in sorted(scores.items()) if a < b]
+    assert expected and rows(pairs, "row_a", "row_b", "similarity") == expected
