@@ -7,12 +7,15 @@ A large matrix is multiplied in packed blocks where its measure and its shape al
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.limits import long_column, require_positive
+from shelfmate.functions.scores import comparable
+from shelfmate.limits import long_column, require_positive, task_rows
 from shelfmate.operators.joins import join_and_reduce, lookup
 from shelfmate.operators.ranking import best_first, top_k
 from shelfmate.similarity.blocks import screened_overlaps
@@ -24,6 +27,9 @@ from shelfmate.sources.scratch import Stored, Table, store
 
 _VALUES = ("similarity", "dot", "shared")
 
+# The share of stored pairs from which the lowest similarity on each list is estimated.
+_FLOOR_SAMPLE = 0.08
+
 
 def similar_pairs(cells: Table, comparison: Comparison) -> DataFrame:
     """All pairs (row_a <= row_b, similarity, dot, shared) that share a column and pass the threshold."""
@@ -67,9 +73,32 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def best_of_pairs(pairs: DataFrame, comparison: Comparison, k: int) -> DataFrame:
-    """Neighbour lists from unordered pairs (row_a, row_b, similarity, ...)."""
-    directed = both_directions(pairs, "row_a", "row_b")
-    return _rank(directed.withColumnsRenamed({"row_a": "row_id_a", "row_b": "row_id_b"}), comparison, k)
+    """Neighbour lists from a stored table of unordered pairs (row_a, row_b, similarity, ...).
+
+    In a large table, a sample gives each row with many pairs a floor, and only its pairs from there up are shuffled.
+    That is exact if they fill its list; the few rows for which they do not keep all their pairs.
+    """
+    spark, level = pairs.sparkSession, comparable("similarity", comparison.decimals)
+
+    def directed(some: DataFrame) -> DataFrame:
+        return both_directions(some, "row_a", "row_b").withColumnsRenamed({"row_a": "row_id_a", "row_b": "row_id_b"})
+
+    if pairs.count() <= task_rows(spark):
+        return _rank(directed(pairs), comparison, k)
+    depth = math.ceil(k * _FLOOR_SAMPLE + 2.5 * math.sqrt(k * _FLOOR_SAMPLE)) + 1
+    sample = directed(pairs.sample(_FLOOR_SAMPLE, seed=0)).select("row_id_a", level.alias("floor"))
+    floors = store(top_k(sample, "row_id_a", [F.desc("floor")], depth).where(f"rank = {depth}").drop("rank"))
+    # Each share of the rows takes a scan of its own, so that no broadcast of floors exceeds the rows of a task.
+    shares, lists = floors.rows // task_rows(spark) + 1, []
+    for share in range(shares):
+        is_own = f"pmod(xxhash64(row_id_a), {shares}) = {share}"
+        floored = directed(pairs).where(is_own).join(F.broadcast(floors.frame.where(is_own)), "row_id_a", "left")
+        is_high = level >= F.col("floor")
+        short = store(floored.where(is_high).groupBy("row_id_a").count().where(f"count < {k}"))
+        marked = floored.join(F.broadcast(short.frame), "row_id_a", "left")
+        best = _rank(marked.where(is_high | F.isnull("floor") | F.isnotnull("count")), comparison, k)
+        lists.append(store(best).frame if share < shares - 1 else best)
+    return reduce(DataFrame.union, lists)
 
 
 def picked_pairs(lists: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfmate import limits
 from shelfmate.mining import sequences
 from shelfmate.operators import joins, products
 from shelfmate.recommend import neighbourhood
-from shelfmate.similarity import blocks, index, shortlists, trie
+from shelfmate.similarity import blocks, index, search, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import TANIMOTO
 from shelfmate.similarity.search import nearest_rows, similar_pairs
@@ -127,3 +127,20 @@ def test_a_search_for_pairs_packs_its_matrix_once(session, capsys):
     assert "Exchange" not in physical_plan(pairs, capsys)
     expected = [(a, b, pytest.approx(score)) for (a, b), score in sorted(scores.items()) if a < b]
     assert expected and rows(pairs, "row_a", "row_b", "similarity") == expected
+
+
+@pytest.mark.parametrize("task_rows, k", [(200, 3), (5000, 12)])
+def test_few_stored_pairs_are_ranked_and_no_list_loses_an_entry(session, monkeypatch, task_rows, k):
+    session.conf.set(limits.TASK_ROWS, task_rows)
+    chance, ranked, rank = random.Random(k), [], search._rank
+    scores = {pair: chance.randint(1, 200) / 200 for pair in [*combinations_with_replacement(range(250), 2), (0, 999)]}
+    lists = {}
+    for (a, b), score in scores.items():
+        for row, other in {(a, b), (b, a)}:
+            lists.setdefault(row, []).append((-score, other))
+    monkeypatch.setattr(search, "_rank", lambda pairs, *rest: ranked.append(pairs.count()) or rank(pairs, *rest))
+    pairs = session.createDataFrame([(*pair, scores[pair]) for pair in scores], ["row_a", "row_b", "similarity"])
+    assert rows(search.best_of_pairs(pairs, Comparison("cosine"), k), "row_id", "rank", "neighbour_id") == [
+        (row, place, other) for row in sorted(lists) for place, (_, other) in enumerate(sorted(lists[row])[:k], start=1)
+    ]
+    assert sum(ranked) < 2 * len(scores) / 3
