@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
+def among(columns: float, similarity: Callable) -> Callable:
+    """A similarity with its last argument, the number of columns, filled in."""
+    return lambda dot, norm_a, norm_b: similarity(dot, norm_a, norm_b, columns)
+
+
 def total(dot: np.ndarray, norm_a: np.ndarray, norm_b: np.ndarray, columns: float) -> np.ndarray:
     return dot
 

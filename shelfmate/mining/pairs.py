@@ -20,14 +20,14 @@ from shelfmate.operators.diagnostics import sweep
 from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup, reduce_pairs
 from shelfmate.operators.ranking import global_rank
 from shelfmate.similarity.index import Comparison, MatrixIndex
-from shelfmate.similarity.measures import COOCCURRENCE, DOT_PRODUCT, TANIMOTO
+from shelfmate.similarity.measures import COOCCURRENCE, DOT_PRODUCT, SHARED_WEIGHT, TANIMOTO
 from shelfmate.similarity.search import nearest_in, nearest_rows, pairs_in
 from shelfmate.sources.scratch import Table, frame_of, store
 
 CONFIDENCE = "support / l_freq"
 LOYALTY = "try_divide(support, l_freq + r_freq - support)"
 
-_WEIGHTED_LOYALTY = replace(TANIMOTO, name="weighted_loyalty", term=F.least, norm=F.sum)
+_WEIGHTED_LOYALTY = replace(TANIMOTO, name="weighted_loyalty", term=F.least, norm=F.sum, arrays=SHARED_WEIGHT)
 
 
 def item_frequencies(items: Table) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfmate.queries import definitions as sql
 from shelfmate.queries.inputs import embedding_vectors, matrix_cells, user_ratings
 from shelfmate.similarity.dense import euclidean_neighbours
 from shelfmate.similarity.index import Comparison
-from shelfmate.similarity.measures import Measure, Trend
+from shelfmate.similarity.measures import SHARED_WEIGHT, Measure, Trend
 from shelfmate.similarity.search import nearest_rows, similar_pairs
 from shelfmate.sources.scratch import new_workspace
 from shelfmate.sources.tables import load_table, table_path
@@ -179,6 +179,7 @@ WEIGHTED_JACCARD = Measure(
     pair_bound=lambda a, b, threshold: F.least(a.norm, b.norm) >= F.greatest(a.norm, b.norm) * threshold,
     ceiling=lambda mass, norm, matrix: mass / norm,
     trend=Trend.MONOTONE,
+    arrays=SHARED_WEIGHT,
 )
 
 

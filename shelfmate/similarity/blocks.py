@@ -1,4 +1,4 @@
-"""Overlaps of a large matrix from a product of packed blocks, for the built-in measures.
+"""Overlaps of a large matrix from a product of packed blocks, for measures that have formulas for arrays.
 
 A measure's formula is repeated here for arrays, only to drop within the task the pairs that miss the threshold or
 the list, and to put the list in order. The pairs that remain are scored by the measure itself.
@@ -7,7 +7,6 @@ the list, and to put the list in order. The pairs that remain are scored by the
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +28,13 @@ _MASKED_PAIRS_PER_CELL = 100_000
 
 
 class _ArrayForm(NamedTuple):
-    """The parts of a :class:`Screen`. A term is the row's weight times the ``factor`` of the partner's."""
+    """The parts of a :class:`Screen`. By default a term is the row's weight times the ``factor`` of the partner's."""
 
     score: Callable
     ceiling: Callable | None = None
     gain: Callable = np.minimum
     factor: Callable[[Column], Column] = F.positive
+    term: Callable | None = None
 
 
 def _unless_veto(weight: Column) -> Column:
@@ -56,21 +56,27 @@ _FORMS = (
 )
 
 
+def _form_of(measure: measures.Measure) -> _ArrayForm | None:
+    if measure.arrays and not measure.recount:
+        return _ArrayForm(measure.arrays.similarity, term=measure.arrays.term)
+    return next((form for known, form in _FORMS if known == measure), None)
+
+
 def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool = False) -> DataFrame | None:
     """Overlaps in both directions that include every row's ``k`` best, or without ``k`` all that pass the threshold.
 
     ``None`` means that the search is better left to joins. With ``always_skips``, rows skip the long columns that
     the threshold allows even if the matrix is not crowded. Lists that the tasks could finish have their ``rank``.
     """
-    form, bar = next((form for measure, form in _FORMS if measure == index.measure), None), index.comparison.bar
-    spark = index.cells.spark
+    form, bar, spark = _form_of(index.measure), index.comparison.bar, index.cells.spark
     if form is None or index.cells.rows < limits.block_cells(spark):
         return None
     if not (blocks := plan_blocks(index.cells.frame, index.cells.frame, index.load.matches, k)):
         return None
-    has_excess = blocks.pairs > _DENSE_PAIRS_PER_CELL * index.cells.rows if k else bar is not None
+    work = index.load.matches if form.term else blocks.pairs
+    has_excess = work > _DENSE_PAIRS_PER_CELL * index.cells.rows if k else bar is not None
     skips = always_skips or (index.load.crowded and has_excess)
-    counts = index.measure.ignores_weights and "copies" not in index.cells.frame.columns
+    counts = index.measure.ignores_weights and not form.term and "copies" not in index.cells.frame.columns
     if skips and (bar is None or form.ceiling is None):
         if not (k and counts) or blocks.pairs > _MASKED_PAIRS_PER_CELL * index.cells.rows:
             return None
@@ -82,12 +88,14 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
         heft = F.expr(f"if(length > {limits.long_column(spark)}, length + pmod(hash(col_id), 65536) / 65536D, 0D)")
         cells, shared = index.sized_cells(), [*shared, heft.alias("heft"), index.term("weight", "weight").alias("mass")]
     weight = F.lit(1.0) if index.measure.ignores_weights else F.expr("double(weight)")
-    score = partial(form.score, columns=float(index.comparison.num_columns))
+    score = formulas.among(float(index.comparison.num_columns), form.score)
     lowest = 0.0 if index.comparison.threshold is None else -np.inf if bar is None else bar
     # A row meets itself too, which may take one place on its list.
     places, ceiling = k and k + 1, form.ceiling if skips else None
-    screen = Screen(score, places, index.comparison.decimals, lowest, ceiling=ceiling, gain=form.gain, counts=counts)
-    left = cells.select(*shared, (weight * F.col("copies")).alias("weight"))
+    screen = Screen(
+        score, places, index.comparison.decimals, lowest, ceiling=ceiling, gain=form.gain, counts=counts, term=form.term
+    )
+    left = cells.select(*shared, (weight if form.term else weight * F.col("copies")).alias("weight"))
     right = cells.select(*shared, form.factor(weight).alias("weight"))
     if form.factor is F.positive and "copies" not in index.cells.frame.columns:
         left = right

@@ -8,10 +8,12 @@ from dataclasses import dataclass, replace
 from enum import Enum
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import comparable, g_statistic
+from shelfmate.kernels.formulas import tanimoto
 from shelfmate.operators.matrices import UNIT_LENGTH, Rescaling, euclidean_length
 
 
@@ -51,6 +53,13 @@ class Recount(NamedTuple):
     finish: Callable[[Column], Column]
 
 
+class ArrayFormulas(NamedTuple):
+    """A measure's ``term`` and ``similarity`` for NumPy arrays. An undefined similarity is NaN."""
+
+    term: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    similarity: Callable[[np.ndarray, np.ndarray, np.ndarray, float], np.ndarray]
+
+
 @dataclass(frozen=True)
 class Measure:
     """similarity(a, b) = ``similarity(sum of term over the shared columns, norm of a, norm of b, columns)``.
@@ -69,6 +78,7 @@ class Measure:
             only some of its cells, given their mass, the sum of ``term(weight, weight)``.
         trend: Lets a search for neighbours pass over most members of very long columns. Without one, it can only
             score members of equal weight and norm together.
+        arrays: Lets a large matrix be multiplied in packed blocks, whose matches are never shuffled.
     """
 
     name: str
@@ -81,6 +91,7 @@ class Measure:
     trend: Trend | None = None
     least_columns: Callable[[RowFacts, float], Column] | None = None
     recount: Recount | None = None
+    arrays: ArrayFormulas | None = None
 
     @property
     def ignores_weights(self) -> bool:
@@ -139,6 +150,9 @@ def _enough_weight(first: RowFacts, second: RowFacts, threshold: float) -> Colum
     return F.least(first.max_weight, second.max_weight) * F.sqrt(F.least(first.nnz, second.nnz)) >= threshold
 
 
+# The smaller weights of two rows as a share of the larger ones.
+SHARED_WEIGHT = ArrayFormulas(np.minimum, tanimoto)
+
 COOCCURRENCE = Measure(
     "cooccurrence",
     _one,

@@ -11,6 +11,7 @@ import pytest
 from shelfmate import limits
 from shelfmate.mining import sequences
 from shelfmate.operators import joins, products
+from shelfmate.queries.matrices import WEIGHTED_JACCARD
 from shelfmate.recommend import neighbourhood
 from shelfmate.similarity import blocks, index, search, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
@@ -19,7 +20,7 @@ from shelfmate.similarity.search import nearest_rows, similar_pairs
 from tests.support import basket_rows, in_parallel, physical_plan, rows
 from tests.test_blocks import even_matrix
 from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
-from tests.test_similarity import as_cells, assert_lists, plain_scores
+from tests.test_similarity import as_cells, assert_lists, crowded_matrix, plain_scores
 
 
 @pytest.fixture
@@ -144,3 +145,15 @@ def test_few_stored_pairs_are_ranked_and_no_list_loses_an_entry(session, monkeyp
         (row, place, other) for row in sorted(lists) for place, (_, other) in enumerate(sorted(lists[row])[:k], start=1)
     ]
     assert sum(ranked) < 2 * len(scores) / 3
+
+
+def test_a_custom_measure_is_searched_without_joining_its_matches(block_spark, matches_of):
+    comparison, joined = Comparison(WEIGHTED_JACCARD), matches_of(index, shortlists, trie)
+
+    def check(matrix):
+        assert_lists(nearest_rows(as_cells(block_spark, matrix), comparison, 3), matrix, comparison, 3)
+
+    ones = {row: dict.fromkeys(vector, 1.0) for row, vector in even_matrix().items()}
+    twice = {row: cells | {-1 - col: cells[col] for col in cells} for row, cells in crowded_matrix().items()}
+    in_parallel(check, [ones, twice])
+    assert not joined
