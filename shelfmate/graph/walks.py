@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.limits import require_positive
-from shelfmate.operators.joins import join_and_reduce
+from shelfmate.functions.scores import DECIMALS
+from shelfmate.kernels.formulas import among, total
+from shelfmate.kernels.products import Screen
+from shelfmate.limits import block_cells, require_positive
+from shelfmate.operators.joins import JoinLoad, Reduce, join_and_reduce
+from shelfmate.operators.products import plan_blocks
 from shelfmate.operators.ranking import best_first, top_k
-from shelfmate.sources.scratch import store
+from shelfmate.sources.scratch import Stored, store
 
 _STEPS_PER_CHECKPOINT = 8
 # Going only part of the way in each step calms the swing between a hub and the items that list only it.
@@ -58,7 +62,10 @@ def walk_neighbours(edges: DataFrame, steps: int = 3, decay: float = 0.5, k: int
     ``steps``. ``direct`` says whether a single step leads there.
     """
     require_positive(steps=steps, k=k)
-    moves = store(transitions(edges).selectExpr("source AS position", "target", f"chance * {decay}D AS chance"))
+    moves = store(
+        transitions(edges).selectExpr("source AS position", "target", f"chance * {decay}D AS chance"),
+        unbounded="count_if(chance IS NULL OR abs(chance) >= double('inf'))",
+    )
     starts = moves.frame.selectExpr("position AS source", "position", "1D AS score", "true AS is_start").distinct()
 
     def advance(walks: DataFrame) -> DataFrame:
@@ -72,6 +79,27 @@ def walk_neighbours(edges: DataFrame, steps: int = 3, decay: float = 0.5, k: int
     # Horner's rule: a new walk starts before every step, so the last step ends walks of all lengths.
     walkers = starts
     for _ in range(steps - 1):
-        moved = join_and_reduce(walkers, moves, "position", "source", advance)
+        moved = _step(store(walkers), moves, advance)
         walkers = starts.union(moved.selectExpr("source", "target", "score", "false"))
-    return join_and_reduce(walkers, moves, "position", "source", choose)
+    return _step(store(walkers), moves, choose, k)
+
+
+def _step(walkers: Stored, moves: Stored, reduce: Reduce, k: int | None = None) -> DataFrame:
+    """Move all walkers once. Where that is a product of packed blocks, their tasks do the work of ``reduce``."""
+    cell = "position AS col_id", "0D AS norm"
+    left = walkers.frame.selectExpr("source AS row_id", *cell, "score AS weight", "bigint(is_start) AS copies")
+    right = moves.frame.selectExpr("target AS row_id", *cell, "chance AS weight")
+    # A walk may end where it began, which can take one place on a list.
+    blocks, places = None, k and k + 1
+    if max(walkers.rows, moves.rows) >= block_cells(moves.spark) and not moves.facts["unbounded"]:
+        blocks = plan_blocks(left, right, JoinLoad.between(left, right, "col_id").matches, places)
+    if not blocks:
+        return join_and_reduce(walkers, moves, "position", "source", reduce)
+    screen = Screen(among(0, total), places, DECIMALS, keeps_zero=True)
+    if k and blocks.can_rank:
+        sums = blocks.rank(left, right, screen, include_self=False).where(f"rank <= {k}")
+    else:
+        sums = blocks.multiply(left, right, screen)
+        if k:
+            sums = top_k(sums.where("row_id_a != row_id_b"), "row_id_a", best_first("dot", "row_id_b"), k)
+    return sums.selectExpr("row_id_a AS source", "row_id_b AS target", "dot AS score", "shared > 0 AS direct")

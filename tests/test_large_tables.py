@@ -9,6 +9,7 @@ from itertools import combinations, combinations_with_replacement
 import pytest
 
 from shelfmate import limits
+from shelfmate.graph import walks
 from shelfmate.mining import sequences
 from shelfmate.operators import joins, products
 from shelfmate.queries.matrices import WEIGHTED_JACCARD
@@ -157,3 +158,22 @@ def test_a_custom_measure_is_searched_without_joining_its_matches(block_spark, m
     twice = {row: cells | {-1 - col: cells[col] for col in cells} for row, cells in crowded_matrix().items()}
     in_parallel(check, [ones, twice])
     assert not joined
+
+
+@pytest.mark.parametrize("band_blocks", [1, 32])
+def test_walks_are_summed_without_sending_a_list_to_every_walker(session, matches_of, monkeypatch, band_blocks):
+    monkeypatch.setattr(products, "BAND_BLOCKS", band_blocks)
+    session.conf.set(limits.TASK_ROWS, 50)
+    chance, joined, expected = random.Random(2), matches_of(walks), []
+    lists = {node: dict(zip(chance.sample(range(23), 3), (1, 1, 2))) for node in range(20)}
+    for source in lists:
+        scores, ends = Counter(), [(source, 1.0)]
+        for _ in range(3):
+            ends = [(to, share * weight / 8) for at, share in ends for to, weight in lists.get(at, {}).items()]
+            for node, share in ends:
+                scores[node] += share
+        best = sorted(scores.keys() - {source}, key=lambda node: (-scores[node], node))[:5]
+        expected += [(source, node, scores[node], node in lists[source]) for node in best]
+    edges = [(source, *edge) for source in lists for edge in lists[source].items()]
+    found = walks.walk_neighbours(session.createDataFrame(edges, ["source", "target", "weight"]), k=5)
+    assert rows(found) == sorted(expected) and not joined
