@@ -177,3 +177,11 @@ def test_walks_are_summed_without_sending_a_list_to_every_walker(session, matche
     edges = [(source, *edge) for source in lists for edge in lists[source].items()]
     found = walks.walk_neighbours(session.createDataFrame(edges, ["source", "target", "weight"]), k=5)
     assert rows(found) == sorted(expected) and not joined
+
+
+def test_the_best_add_on_is_found_without_sending_a_list_to_every_basket(session, matches_of):
+    (baskets, rules, tables), joined, expected = baskets_and_rules(session), matches_of(neighbourhood), []
+    for number, held in enumerate(baskets):
+        fitting = sorted((-sure, other, item) for item, other, sure in rules if item in held and other not in held)
+        expected += [(number, other, item, -doubt) for doubt, other, item in fitting[:1]]
+    assert rows(neighbourhood.best_add_on(*tables)) == expected and not joined
