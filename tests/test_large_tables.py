@@ -185,3 +185,19 @@ def test_the_best_add_on_is_found_without_sending_a_list_to_every_basket(session
         fitting = sorted((-sure, other, item) for item, other, sure in rules if item in held and other not in held)
         expected += [(number, other, item, -doubt) for doubt, other, item in fitting[:1]]
     assert rows(neighbourhood.best_add_on(*tables)) == expected and not joined
+
+
+def test_ratings_are_predicted_without_sending_a_list_to_every_cell(spark, session, matches_of):
+    chance = random.Random(7)
+    known = [(chance.randrange(20), chance.randrange(30), chance.randint(0, 10) / 2) for _ in range(150)]
+    wanted = [(chance.randrange(22), chance.randrange(32)) for _ in range(120)] + [(None, 1), (1, None)]
+    lists = [(item, other, chance.randint(1, 8) / 8) for item in range(28) for other in chance.sample(range(33), 5)]
+
+    def predictions(run):
+        cell, entry = ["user_id", "item_id"], ["item_id", "neighbour_id", "similarity"]
+        tables = map(run.createDataFrame, (wanted, known, lists), (cell, [*cell, "pref"], entry))
+        return Counter(neighbourhood.predict_ratings(*tables).collect())
+
+    expected, joined = predictions(spark), matches_of(neighbourhood)
+    assert {0, 1, 2} <= {row.n_neighbours for row in expected}
+    assert predictions(session) == expected and not joined
