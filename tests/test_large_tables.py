@@ -11,6 +11,8 @@ import pytest
 from shelfmate import limits
 from shelfmate.graph import walks
 from shelfmate.mining import sequences
+from shelfmate.mining.miners import PairMiner
+from shelfmate.mining.rules import RuleSettings, flatten_patterns, rules_from, score_rules, with_rec_times
 from shelfmate.operators import joins, products
 from shelfmate.queries.matrices import WEIGHTED_JACCARD
 from shelfmate.recommend import neighbourhood
@@ -18,6 +20,7 @@ from shelfmate.similarity import blocks, index, search, shortlists, trie
 from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import TANIMOTO
 from shelfmate.similarity.search import nearest_rows, similar_pairs
+from shelfmate.sources import scratch
 from tests.support import basket_rows, in_parallel, physical_plan, rows
 from tests.test_blocks import even_matrix
 from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
@@ -201,3 +204,12 @@ def test_ratings_are_predicted_without_sending_a_list_to_every_cell(spark, sessi
     expected, joined = predictions(spark), matches_of(neighbourhood)
     assert {0, 1, 2} <= {row.n_neighbours for row in expected}
     assert predictions(session) == expected and not joined
+
+
+def test_the_rule_stage_stores_the_mined_pairs_once(session, monkeypatch):
+    session.conf.set(limits.BROADCAST_BYTES, -1)
+    mined, stored, materialize = PairMiner(1, 4)(baskets_and_rules(session)[2][0]), [], scratch.materialize
+    expected = rows(score_rules(with_rec_times(flatten_patterns(mined.patterns)), mined.frequencies, RuleSettings()))
+    monkeypatch.setattr(scratch, "materialize", lambda frame: stored.append(frame.columns) or materialize(frame))
+    assert expected and rows(rules_from(mined)) == expected
+    assert sum("support" in columns for columns in stored) == 1
