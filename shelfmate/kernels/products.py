@@ -113,6 +113,13 @@ def rank(batches: Iterator[pa.RecordBatch], screen: Screen, include_self: bool)
         yield pairs.append_column("rank", pa.array(_ranges(np.ones_like(lengths), lengths), pa.int32()))
 
 
+def count_partners(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.RecordBatch]:
+    """:func:`multiply` with one row for those of a row's partners in a block that share equally many columns."""
+    for pairs in multiply(batches, screen):
+        groups = pa.table(pairs).group_by(["row_id_a", "shared"], use_threads=False).aggregate([("row_id_b", "list")])
+        yield from groups.rename_columns(["row_id", "shared", "partners"]).to_batches()
+
+
 def multiply_asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The entries of a product that the left cells which are not known ask for, by naming a right row as column."""
     for batch in batches:

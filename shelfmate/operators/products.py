@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shelfmate import limits
 from shelfmate.kernels.formulas import among, total
-from shelfmate.kernels.products import Screen, multiply, multiply_asked, pack, rank
+from shelfmate.kernels.products import Screen, count_partners, multiply, multiply_asked, pack, rank
 from shelfmate.sources.scratch import materialize
 
 # A task reads at most this many full blocks of the right side.
@@ -35,6 +35,8 @@ _PER_JOINED_MATCH = 64
 
 _OVERLAP = "norm_a double, norm_b double, dot double, shared bigint"
 
+_EVERY_PAIR = Screen(among(0, total), None, None, keeps_zero=True)
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -68,13 +70,19 @@ class Blocks:
         ranked = partial(rank, screen=screen, include_self=include_self)
         return self._tiles(left, right, screen).mapInArrow(ranked, f"{_schema(left, right)}, rank int")
 
+    def count_partners(self, cells: DataFrame) -> DataFrame:
+        """(row_id, shared, partners): all rows that share columns with a row, in lists no longer than a block."""
+        cells, kind = cells.selectExpr("row_id", "col_id", "0D AS norm"), cells.schema["row_id"].dataType.simpleString()
+        schema = f"row_id {kind}, shared bigint, partners array<{kind}>"
+        return self._tiles(cells, cells, _EVERY_PAIR).mapInArrow(partial(count_partners, screen=_EVERY_PAIR), schema)
+
     def multiply_asked(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """(row_id_a, row_id_b, dot, mass, shared) for the pairs that are asked for and share a column.
 
         A left cell asks for the right row named by its col_id unless it ``is_known``. ``mass`` adds up the right
         weights in the shared columns.
         """
-        tiles = self._tiles(left, right, Screen(among(0, total), None, None, keeps_zero=True))
+        tiles = self._tiles(left, right, _EVERY_PAIR)
         return tiles.mapInArrow(multiply_asked, _schema(left, right, "dot double, mass double, shared bigint"))
 
     def _tiles(self, left: DataFrame, right: DataFrame, screen: Screen) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate import limits
 from shelfmate.mining.giants import GiantSets, find_giants, giant_sets, united
-from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both
+from shelfmate.operators.joins import join_and_reduce, lookup, lookup_both, sieve
 from shelfmate.operators.preferences import holdings
+from shelfmate.operators.products import plan_blocks
 from shelfmate.similarity.search import both_directions
 from shelfmate.sources.ledger import Ledger, summed
 from shelfmate.sources.scratch import Stored, Table, store
@@ -25,11 +29,15 @@ _FOLDS = {
     "audiences": summed(["item"], "users"),
     "giant_sets": united,
     "overlaps": lambda changes: changes.groupBy(*_PAIR).agg(F.sum("shared_users").alias("shared_users")),
+    "links": lambda totals: totals.groupBy(*_PAIR).agg(F.max("shared_users").alias("shared_users")),
     "similarities": _last_written,
 }
 
-# Overlaps are stored under both of their items, so that one bucket holds all of an item's.
-_KEYS = {"holdings": "user_id", "giants": "user_id", "audiences": "item", "giant_sets": "item", "overlaps": "item_a"}
+_OVERLAPS = ("overlaps", "overlap_lists")
+
+# Overlaps and links are stored under both of their items, so that one bucket holds all of an item's.
+_KEYS = {"holdings": "user_id", "giants": "user_id", "audiences": "item", "giant_sets": "item"}
+_KEYS |= dict.fromkeys([*_OVERLAPS, "links"], "item_a")
 
 
 class IncrementalSimilarity:
@@ -42,6 +50,8 @@ class IncrementalSimilarity:
 
     The overlaps count ordinary users only. Giant accounts, such as crawlers, are kept as :class:`GiantSets` and added
     when a pair is scored. A pair that enough giants hold is listed among the overlaps even without an ordinary user.
+    The overlaps of many new users, as in a first load, are stored as lists of partners. The pairs that have enough
+    users are also kept apart, as links, so that scoring them again does not pass over the far more that have not.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_shared_users: int = 2) -> None:
@@ -59,12 +69,16 @@ class IncrementalSimilarity:
         marked = store(lookup(held, giants, "user_id", "left"))
         new = held.where("is_new").project("user_id", "item")
         added = {"holdings": new.frame, "audiences": store(new.frame.groupBy("item").agg(F.count("*").alias("users")))}
-        changes = _overlap_changes(marked)
+        lists, others = _newcomers_apart(marked)
+        if lists:
+            added["overlap_lists"] = lists
+        changes = _overlap_changes(others)
         if giants.rows:
             added["giants"] = giants.frame.where("is_admitted").drop("is_admitted")
             added["giant_sets"] = store(giant_sets(marked.frame.where("is_admitted OR is_new AND giant IS NOT NULL")))
             changes = changes.union(self._pairs_of_giants(marked, added["giant_sets"]))
         added["overlaps"] = store(changes)
+        added["links"] = self._new_links(added, marked)
         added["similarities"] = self._rescore(added).withColumn("delivery", F.lit(number))
         self._ledger.commit(added, deliveries=number, giants=giants_before + giants.facts["admitted"])
 
@@ -96,20 +110,55 @@ class IncrementalSimilarity:
         pairs = sets.pairs(self._min_shared_users, new_sets.frame.select("item").distinct()).where("item_a != item_b")
         return both_directions(pairs, *_PAIR).distinct().withColumn("shared_users", F.lit(0))
 
+    def _touched_overlaps(self, added: dict[str, Table], marked: Stored) -> DataFrame:
+        """The present overlaps of the items that gain a user, at least with the partners that may gain one with them.
+
+        Stored overlaps are sifted as they are read, so the many that the delivery leaves alone are not shuffled.
+        """
+        changes = _as_pairs(added[table].frame for table in _OVERLAPS if table in added)
+        if not self._ledger.has("overlaps"):
+            # Only the placeholders for pairs of giants can repeat a pair, and the larger total wins.
+            return changes
+        gains = added["audiences"].project("item AS item_a")
+        own = store(lookup(changes, gains, "item_a", "semi"))
+        crawled = store(marked.frame.where("is_new AND giant IS NOT NULL").selectExpr("item AS item_a").distinct())
+
+        def stored(items: Table) -> DataFrame:
+            return _as_pairs(self._ledger.changes(table, items) for table in _OVERLAPS if self._ledger.has(table))
+
+        earlier = sieve(stored(lookup(gains, crawled, "item_a", "anti", even_keys=True)), own, _PAIR)
+        if crawled.rows:
+            earlier = earlier.union(stored(crawled))
+        return self._ledger.fold("overlaps", earlier.unionByName(own.frame))
+
+    def _new_links(self, added: dict[str, Table], marked: Stored) -> Stored:
+        """The pairs with enough users in common, giants included, whose number may have grown; in both orders."""
+        pairs, enough = self._touched_overlaps(added, marked), f"shared_users >= {self._min_shared_users}"
+        is_first = not self._ledger.has("overlaps")
+        if "giant_sets" in added or self._ledger.has("giant_sets"):
+            pairs = pairs if is_first else store(pairs).frame
+            new_sets = added["giant_sets"].frame if "giant_sets" in added else None
+            sets = store(self._current("giant_sets", _items_of(pairs), new_sets))
+            marks = sets.frame.groupBy("item").agg(F.expr("bit_or(bits) AS bits"))
+            hopeful = lookup_both(pairs, marks, "item", "left").where(f"{enough} OR (bits_a & bits_b) != 0")
+            pairs = GiantSets(sets).with_support(hopeful.select(*_PAIR, "shared_users"))
+            pairs = pairs.selectExpr(*_PAIR, "shared_users + in_giants AS shared_users")
+        links = pairs.where(enough)
+        if is_first:
+            return store(links)
+        if not self._ledger.has("links"):
+            links = links.union(self.similarities().select(*links.columns))
+        return store(both_directions(links, *_PAIR).distinct())
+
     def _rescore(self, added: dict[str, Table]) -> DataFrame:
         """The present similarities of the items that gain a user."""
         gains = added["audiences"]
-        own = lookup(added["overlaps"], gains.project("item AS item_a"), "item_a", "semi")
-        pairs = store(self._current("overlaps", gains.project("item AS item_a"), own)).frame
-        items = store(pairs.selectExpr("explode(array(item_a, item_b)) AS item").distinct())
-        if "giant_sets" in added or self._ledger.has("giant_sets"):
-            new_sets = added["giant_sets"].frame if "giant_sets" in added else None
-            pairs = GiantSets(self._current("giant_sets", items, new_sets)).with_support(pairs)
-            pairs = pairs.withColumn("shared_users", F.expr("shared_users + in_giants"))
-        audiences = self._current("audiences", items, gains.frame)
+        own = lookup(added["links"], gains.project("item AS item_a"), "item_a", "semi")
+        pairs = store(self._current("links", gains.project("item AS item_a"), own))
+        audiences = self._current("audiences", _items_of(pairs.frame), gains.frame)
         audiences = lookup(audiences, gains.project("item", "true AS gains"), "item", "left", even_keys=True)
         return (
-            lookup_both(pairs.where(f"shared_users >= {self._min_shared_users}"), audiences, "item")
+            lookup_both(pairs, audiences, "item")
             .where("item_a < item_b OR gains_b IS NULL")
             .selectExpr(
                 "least(item_a, item_b) AS item_a",
@@ -127,6 +176,38 @@ class IncrementalSimilarity:
         return stored if changes is None else self._ledger.fold(table, stored.unionByName(changes))
 
 
+def _items_of(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(item_a, item_b)) AS item")
+
+
+def _as_pairs(tables: Iterable[DataFrame]) -> DataFrame:
+    """Overlaps and lists of them as one table (item_a, item_b, shared_users)."""
+
+    def unfolded(rows: DataFrame) -> DataFrame:
+        partner = "explode(partners) AS item_b" if "partners" in rows.columns else "item_b"
+        return rows.selectExpr("item_a", partner, "shared_users").where("item_a != item_b")
+
+    return reduce(DataFrame.union, map(unfolded, tables))
+
+
+def _newcomers_apart(marked: Stored) -> tuple[Stored | None, Stored]:
+    """(item_a, shared_users, partners) for the ordinary users without a history, if they are many; and the others."""
+    many = limits.block_cells(marked.spark)
+    if marked.rows < many:
+        return None, marked
+    is_newcomer = F.expr("every(is_new AND giant IS NULL) AS new")
+    users = marked.frame.groupBy("user_id").agg(F.expr("count(*) AS n"), is_newcomer)
+    users = store(users, cells="coalesce(sum(if(new, n, 0)), 0)", matches="sum(if(new, double(n) * n, 0))")
+    if users.facts["cells"] < max(many, 1):
+        return None, marked
+    known = store(users.frame.where("NOT new").select("user_id"))
+    cells = lookup(marked, known, "user_id", "anti").selectExpr("item AS row_id", "user_id AS col_id")
+    if not (blocks := plan_blocks(cells, cells, users.facts["matches"], None)):
+        return None, marked
+    lists = blocks.count_partners(cells).toDF("item_a", "shared_users", "partners")
+    return store(lists), store(lookup(marked, known, "user_id", "semi"))
+
+
 def _overlap_changes(marked: Stored) -> DataFrame:
     """What pairs gain from ordinary users, less the earlier pairs of the users who become giants; in both orders."""
     paired = marked.where("giant IS NULL OR is_admitted AND NOT is_new").project(

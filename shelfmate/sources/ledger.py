@@ -76,9 +76,9 @@ class Ledger:
     def has(self, table: str) -> bool:
         return table in self._manifest()["tables"]
 
-    def changes(self, table: str) -> DataFrame:
-        """A table's rows before its fold, for readers that narrow them by range first."""
-        return self._stored(table).read()
+    def changes(self, table: str, keys: Table | None = None) -> DataFrame:
+        """A table's rows, or those of some ``keys``, before its fold, for readers that narrow them first."""
+        return self._stored(table).read() if keys is None else self._stored(table).matching(keys)
 
     def fold(self, table: str, rows: DataFrame) -> DataFrame:
         return self._folds[table](rows) if table in self._folds else rows
@@ -89,7 +89,7 @@ class Ledger:
 
     def matching(self, table: str, keys: Table) -> DataFrame:
         """The rows of a table that have one of the ``keys``, read from their buckets alone."""
-        return self.fold(table, self._stored(table).matching(keys))
+        return self.fold(table, self.changes(table, keys))
 
     def commit(
         self,

@@ -14,6 +14,7 @@ from shelfmate.mining import sequences
 from shelfmate.mining.miners import PairMiner
 from shelfmate.mining.rules import RuleSettings, flatten_patterns, rules_from, score_rules, with_rec_times
 from shelfmate.operators import joins, products
+from shelfmate.plans.incremental_similarity import IncrementalSimilarity
 from shelfmate.queries.matrices import WEIGHTED_JACCARD
 from shelfmate.recommend import neighbourhood
 from shelfmate.similarity import blocks, index, search, shortlists, trie
@@ -21,6 +22,7 @@ from shelfmate.similarity.index import Comparison, MatrixIndex
 from shelfmate.similarity.measures import TANIMOTO
 from shelfmate.similarity.search import nearest_rows, similar_pairs
 from shelfmate.sources import scratch
+from shelfmate.sources.ledger import Ledger
 from tests.support import basket_rows, in_parallel, physical_plan, rows
 from tests.test_blocks import even_matrix
 from tests.test_crawlers import cells_of, crawled_matrix, plain_lists
@@ -213,3 +215,20 @@ def test_the_rule_stage_stores_the_mined_pairs_once(session, monkeypatch):
     monkeypatch.setattr(scratch, "materialize", lambda frame: stored.append(frame.columns) or materialize(frame))
     assert expected and rows(rules_from(mined)) == expected
     assert sum("support" in columns for columns in stored) == 1
+
+
+def test_a_first_load_is_stored_as_lists_that_later_deliveries_add_to(session, tmp_path):
+    session.conf.set(limits.TASK_ROWS, 400)
+    model, chance = IncrementalSimilarity(session, str(tmp_path)), random.Random(5)
+    # The users -1 and -2 are giants from the start, and user 0 becomes one.
+    first = [(user, item) for user in range(40) for item in chance.sample(range(90), 6)]
+    first += [(-1, item) for item in range(25)] + [(-2, item) for item in range(20, 45)]
+    second = [(chance.randrange(35, 45), chance.randrange(90)) for _ in range(20)]
+    second += [(0, item) for item in range(43, 66)] + [(-1, item) for item in range(80, 85)]
+    for delivery in (first, second):
+        model.update(session.createDataFrame(delivery, ["user_id", "item_id"]))
+    users = [{user for user, held in first + second if held == item} for item in range(90)]
+    shared = {(a, b): len(users[a] & users[b]) for a, b in combinations(range(90), 2)}
+    expected = [(a, b, both, both / len(users[a] | users[b])) for (a, b), both in shared.items() if both >= 2]
+    assert rows(model.similarities()) == expected
+    assert Ledger(session, str(tmp_path)).read("overlaps").count() < 40 * 6 * 5 / 3
