@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from itertools import combinations, combinations_with_replacement
 
 import pytest
@@ -14,6 +14,7 @@ from shelfmate.mining import sequences
 from shelfmate.mining.miners import PairMiner
 from shelfmate.mining.rules import RuleSettings, flatten_patterns, rules_from, score_rules, with_rec_times
 from shelfmate.operators import joins, products
+from shelfmate.plans import item_similarity
 from shelfmate.plans.incremental_similarity import IncrementalSimilarity
 from shelfmate.queries.matrices import WEIGHTED_JACCARD
 from shelfmate.recommend import neighbourhood
@@ -232,3 +233,16 @@ def test_a_first_load_is_stored_as_lists_that_later_deliveries_add_to(session, t
     expected = [(a, b, both, both / len(users[a] | users[b])) for (a, b), both in shared.items() if both >= 2]
     assert rows(model.similarities()) == expected
     assert Ledger(session, str(tmp_path)).read("overlaps").count() < 40 * 6 * 5 / 3
+
+
+def holdings_of(session, matrix):
+    return as_cells(session, matrix).selectExpr("col_id AS user_id", "row_id AS item_id")
+
+
+def test_a_backfill_writes_its_lists_from_the_tasks_that_find_them(session, tmp_path, capsys, monkeypatch):
+    matrix, written, write = even_matrix(), [], item_similarity.write_table
+    monkeypatch.setattr(item_similarity, "write_table", lambda lists, path: written.append(lists) or write(lists, path))
+    log, day = holdings_of(session, matrix).selectExpr("*", "1D AS pref", "DATE '2024-01-01' AS dt"), date(2024, 1, 2)
+    item_similarity.backfill_versions(log, [day], str(tmp_path))
+    assert_lists(session.read.parquet(f"{tmp_path}/{day}"), matrix, Comparison("loglikelihood"), 200)
+    assert not is_shuffled_after_product(*written, capsys)
