@@ -246,3 +246,11 @@ def test_a_backfill_writes_its_lists_from_the_tasks_that_find_them(session, tmp_
     item_similarity.backfill_versions(log, [day], str(tmp_path))
     assert_lists(session.read.parquet(f"{tmp_path}/{day}"), matrix, Comparison("loglikelihood"), 200)
     assert not is_shuffled_after_product(*written, capsys)
+
+
+@pytest.mark.parametrize("measure", ["city_block"])
+def test_lists_beside_a_bestseller_leave_their_tasks_ranked(session, capsys, measure):
+    matrix, comparison = crowded_matrix(), Comparison(measure)
+    lists = nearest_rows(as_cells(session, matrix), comparison, 7)
+    assert not is_shuffled_after_product(lists, capsys)
+    assert_lists(lists, matrix, comparison, 7)
