@@ -254,3 +254,12 @@ def test_lists_beside_a_bestseller_leave_their_tasks_ranked(session, capsys, mea
     lists = nearest_rows(as_cells(session, matrix), comparison, 7)
     assert not is_shuffled_after_product(lists, capsys)
     assert_lists(lists, matrix, comparison, 7)
+
+
+def test_recommendations_leave_their_tasks_ranked(session, capsys):
+    held = session.createDataFrame([(1, 10), (1, 11), (2, 10)], ["user_id", "item_id"])
+    lists = [(10, 11, 0.5), (10, 12, 0.25), (10, -3, 0.25), (11, 12, 0.125)]
+    neighbours = session.createDataFrame(lists, ["item_id", "neighbour_id", "similarity"])
+    found = neighbourhood.recommend_items(held, neighbours, 2)
+    assert not is_shuffled_after_product(found, capsys)
+    assert rows(found) == [(1, -3, 2, 0.25), (1, 12, 1, 0.375), (2, -3, 2, 0.25), (2, 11, 1, 0.5)]
