@@ -248,7 +248,7 @@ def test_a_backfill_writes_its_lists_from_the_tasks_that_find_them(session, tmp_
     assert not is_shuffled_after_product(*written, capsys)
 
 
-@pytest.mark.parametrize("measure", ["city_block"])
+@pytest.mark.parametrize("measure", ["city_block", "loglikelihood"])
 def test_lists_beside_a_bestseller_leave_their_tasks_ranked(session, capsys, measure):
     matrix, comparison = crowded_matrix(), Comparison(measure)
     lists = nearest_rows(as_cells(session, matrix), comparison, 7)
