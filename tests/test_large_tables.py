@@ -14,7 +14,7 @@ from shelfmate.mining import sequences
 from shelfmate.mining.miners import PairMiner
 from shelfmate.mining.rules import RuleSettings, flatten_patterns, rules_from, score_rules, with_rec_times
 from shelfmate.operators import joins, products
-from shelfmate.plans import item_similarity
+from shelfmate.plans import indexed_similarity, item_similarity
 from shelfmate.plans.incremental_similarity import IncrementalSimilarity
 from shelfmate.queries.matrices import WEIGHTED_JACCARD
 from shelfmate.recommend import neighbourhood
@@ -263,3 +263,11 @@ def test_recommendations_leave_their_tasks_ranked(session, capsys):
     found = neighbourhood.recommend_items(held, neighbours, 2)
     assert not is_shuffled_after_product(found, capsys)
     assert rows(found) == [(1, -3, 2, 0.25), (1, 12, 1, 0.375), (2, -3, 2, 0.25), (2, 11, 1, 0.5)]
+
+
+def test_an_indexed_model_is_written_by_the_tasks_that_find_its_lists(session, tmp_path, capsys, monkeypatch):
+    matrix, comparison, written = even_matrix(), Comparison("tanimoto"), []
+    monkeypatch.setattr(indexed_similarity, "write_table", lambda table, path: written.append(table))
+    indexed_similarity.write_indexed_model(holdings_of(session, matrix), str(tmp_path), comparison, 3)
+    assert not is_shuffled_after_product(written[-1], capsys)
+    assert_lists(written[-1], matrix, comparison, 3)
