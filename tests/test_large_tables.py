@@ -271,3 +271,8 @@ def test_an_indexed_model_is_written_by_the_tasks_that_find_its_lists(session, t
     indexed_similarity.write_indexed_model(holdings_of(session, matrix), str(tmp_path), comparison, 3)
     assert not is_shuffled_after_product(written[-1], capsys)
     assert_lists(written[-1], matrix, comparison, 3)
+
+
+def test_a_small_batch_gets_no_copies_of_a_model_too_large_to_broadcast(spark, large_data_spark, matches_of):
+    expected, joined = rows(neighbourhood.best_add_on(*baskets_and_rules(spark)[2])), matches_of(neighbourhood)
+    assert rows(neighbourhood.best_add_on(*baskets_and_rules(large_data_spark)[2])) == expected and not joined
