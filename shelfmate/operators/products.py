@@ -21,9 +21,12 @@ from shelfmate.kernels.formulas import among, total
 from shelfmate.kernels.products import Screen, count_partners, multiply, multiply_asked, pack, rank
 from shelfmate.sources.scratch import materialize
 
-# A task reads at most this many full blocks of the right side.
+# A task reads this many full blocks of the right side, or more where that spares the shuffle of long lists.
 BAND_BLOCKS = 32
 
+# Every band hands on a list of its own for each row. Together they may have this many entries, or else are one band.
+_BANDED_ENTRIES = 16
+
 # A row is never split, so the longest may have at most this many times the cells of a full block.
 _LONGEST_ROW = 4
 
@@ -121,7 +124,8 @@ def plan_blocks(left: DataFrame, right: DataFrame, matches: float, k: int | None
     if lefts * other.cells + rights * own.cells > _PER_JOINED_MATCH * matches:
         return None
     dense_rights = max(rights, is_dense * other.rows // _DENSE_ROWS)
-    return Blocks(lefts, rights, dense_rights, math.ceil(other.cells / full / BAND_BLOCKS), pairs)
+    bands = math.ceil(other.cells / full / BAND_BLOCKS)
+    return Blocks(lefts, rights, dense_rights, min(bands, max(_BANDED_ENTRIES // k, 1)) if k else bands, pairs)
 
 
 def _shape(cells: DataFrame) -> Row:

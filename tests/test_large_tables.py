@@ -276,3 +276,12 @@ def test_an_indexed_model_is_written_by_the_tasks_that_find_its_lists(session, t
 def test_a_small_batch_gets_no_copies_of_a_model_too_large_to_broadcast(spark, large_data_spark, matches_of):
     expected, joined = rows(neighbourhood.best_add_on(*baskets_and_rules(spark)[2])), matches_of(neighbourhood)
     assert rows(neighbourhood.best_add_on(*baskets_and_rules(large_data_spark)[2])) == expected and not joined
+
+
+def test_long_lists_are_not_shuffled_however_many_blocks_the_matrix_has(session, capsys, monkeypatch):
+    monkeypatch.setattr(products, "BAND_BLOCKS", 1)
+    session.conf.set(limits.TASK_ROWS, 100)
+    matrix, comparison = even_matrix(), Comparison("loglikelihood")
+    lists = nearest_rows(as_cells(session, matrix), comparison, 10)
+    assert not is_shuffled_after_product(lists, capsys)
+    assert_lists(lists, matrix, comparison, 10)
