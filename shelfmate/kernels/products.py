@@ -62,7 +62,7 @@ class Screen:
 
 
 def pack(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.RecordBatch]:
-    """A partition of cells as one row (number, block), with ids replaced by their places in ascending order."""
+    """A partition of cells as one row (number, block, rows), with ids replaced by their places in sorted order."""
     if not (batches := [batch for batch in batches if len(batch)]):
         return
     cells = pa.Table.from_batches(batches)
@@ -82,7 +82,8 @@ def pack(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.Recor
     packed, sink = pa.record_batch({name: _one_list(part) for name, part in parts.items()}), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, packed.schema) as writer:
         writer.write(packed)
-    yield pa.record_batch({"number": cells["number"].chunk(0)[:1], "block": [sink.getvalue().to_pybytes()]})
+    number = cells["number"].chunk(0)[:1]
+    yield pa.record_batch({"number": number, "block": [sink.getvalue().to_pybytes()], "rows": [len(ids)]})
 
 
 def multiply(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.RecordBatch]:

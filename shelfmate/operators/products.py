@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shelfmate import limits
 from shelfmate.kernels.formulas import among, total
 from shelfmate.kernels.products import Screen, count_partners, multiply, multiply_asked, pack, rank
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import store
 
 # A task reads this many full blocks of the right side, or more where that spares the shuffle of long lists.
 BAND_BLOCKS = 32
@@ -30,6 +30,9 @@ _BANDED_ENTRIES = 16
 # A row is never split, so the longest may have at most this many times the cells of a full block.
 _LONGEST_ROW = 4
 
+# A task may keep the lists of this many times its even share of the rows.
+_UNEVEN_ROWS = 2
+
 # Rows in a right block of a dense product. The first block fills the lists, and so is the only one scored in full.
 _DENSE_ROWS = 4096
 
@@ -92,16 +95,20 @@ class Blocks:
         def packed(cells: DataFrame) -> DataFrame:
             values = [name for name in cells.columns if name not in ("row_id", "col_id")]
             numbered = cells.select(F.spark_partition_id().alias("number"), "row_id", "col_id", *values)
-            return numbered.mapInArrow(partial(pack, screen=screen), "number int, block binary")
+            return numbered.mapInArrow(partial(pack, screen=screen), "number int, block binary, rows bigint")
 
-        # Lists need blocks with equally many rows. Without them, a table times itself is packed only once.
-        is_square = left is right and not screen.k and self.right == self.dense_right
+        is_square = left is right and self.right == self.dense_right
         left, right = (cells.where("col_id IS NOT NULL") for cells in (left, right))
         rights = self.dense_right if screen.sets_long_columns_apart and not screen.counts else self.right
-        offers = materialize(packed(right.repartitionByRange(rights, "row_id")))
+        ranges = right.repartitionByRange(self.left if is_square else rights, "row_id")
+        stored = store(packed(ranges), is_even=f"max(rows) * {self.left} <= {_UNEVEN_ROWS} * sum(rows)")
+        offers = stored.frame.drop("rows")
+        # A table times itself is packed only once, unless that would leave some task with too many of the lists.
+        if is_square and screen.k:
+            is_square = stored.facts["is_even"] and offers.rdd.getNumPartitions() >= stored.rows
         block = F.expr(f"int(pmod(xxhash64(row_id), {self.left}))")
-        seekers = (offers if is_square else packed(left.repartitionById(self.left, block))).toDF("own", "own_block")
-        return offers.coalesce(self.bands).crossJoin(seekers.hint("shuffle_replicate_nl"))
+        seekers = offers if is_square else packed(left.repartitionById(self.left, block)).drop("rows")
+        return offers.coalesce(self.bands).crossJoin(seekers.toDF("own", "own_block").hint("shuffle_replicate_nl"))
 
 
 def _schema(left: DataFrame, right: DataFrame, values: str = _OVERLAP) -> str:

@@ -285,3 +285,12 @@ def test_long_lists_are_not_shuffled_however_many_blocks_the_matrix_has(session,
     lists = nearest_rows(as_cells(session, matrix), comparison, 10)
     assert not is_shuffled_after_product(lists, capsys)
     assert_lists(lists, matrix, comparison, 10)
+
+
+def test_a_search_for_lists_packs_its_matrix_once_unless_the_rows_are_uneven(session, capsys):
+    comparison = Comparison("city_block")
+    uneven = {row: dict.fromkeys(range(row, 60) if row < 4 else [row], 1.0) for row in range(60)}
+    for matrix, is_packed_again in ((even_matrix(), False), (uneven, True)):
+        lists = nearest_rows(as_cells(session, matrix), comparison, 3)
+        assert ("Exchange" in physical_plan(lists, capsys)) == is_packed_again
+        assert_lists(lists, matrix, comparison, 3)
