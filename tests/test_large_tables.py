@@ -294,3 +294,16 @@ def test_a_search_for_lists_packs_its_matrix_once_unless_the_rows_are_uneven(ses
         lists = nearest_rows(as_cells(session, matrix), comparison, 3)
         assert ("Exchange" in physical_plan(lists, capsys)) == is_packed_again
         assert_lists(lists, matrix, comparison, 3)
+
+
+@pytest.mark.parametrize("twins", [1, 2])
+def test_users_are_fingerprinted_in_full_only_if_many_look_alike(session, monkeypatch, twins):
+    session.conf.set(limits.PRUNING_PAIRS, 0)
+    chance, passes, merge = random.Random(3), [], index.merge_equal_columns
+    monkeypatch.setattr(index, "merge_equal_columns", lambda cells: passes.append(cells) or merge(cells))
+    users = [set(chance.sample(range(40), 25)) for _ in range(12)] * twins
+    matrix = {item: {user: 1.0 for user, held in enumerate(users) if item in held} for item in range(40)}
+    comparison = Comparison("tanimoto", 0.0)
+    built = MatrixIndex.build(as_cells(session, matrix), comparison)
+    assert len(passes) == twins - 1 and built.load.matches == 12 * 25**2
+    assert_lists(search.nearest_in(built, 3), matrix, comparison, 3)
