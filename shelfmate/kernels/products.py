@@ -70,7 +70,8 @@ def pack(batches: Iterator[pa.RecordBatch], screen: Screen) -> Iterator[pa.Recor
     order = np.argsort(rows * len(keys) + columns)
     values = {name: cells[name].to_numpy()[order] for name in cells.column_names[3:]}
     rows, columns, starts = rows[order], columns[order].astype(np.int32), _starts(rows, len(ids))
-    parts = {"ids": ids, "keys": keys, "starts": starts, "columns": columns, "norms": values["norm"][starts[:-1]]}
+    norms = values["norm"][starts[:-1]] if "norm" in values else np.diff(starts).astype(float)
+    parts = {"ids": ids, "keys": keys, "starts": starts, "columns": columns, "norms": norms}
     optional = (name for name in ("weight", "copies", "is_known") if name in values)
     parts |= {name: values[name] for name in optional if (values[name] != 1).any()}
     paired = np.arange(len(rows))

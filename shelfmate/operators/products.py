@@ -60,8 +60,9 @@ class Blocks:
     def multiply(self, left: DataFrame, right: DataFrame, screen: Screen) -> DataFrame:
         """(row_id_a, row_id_b, norm_a, norm_b, dot, shared) for at least the pairs that pass the screen.
 
-        Both sides have row_id, col_id, the row's ``norm``, and optionally ``weight``. ``shared`` adds up the
-        ``copies`` of the columns. A screen with a ceiling needs each cell's ``mass`` and its column's ``heft``.
+        Both sides have row_id, col_id, and optionally ``weight`` and the row's ``norm``, which is otherwise its number
+        of cells. ``shared`` adds up the ``copies`` of the columns. A screen with a ceiling needs the ``norm``, each
+        cell's ``mass`` and its column's ``heft``.
         """
         pairs = self._tiles(left, right, screen).mapInArrow(partial(multiply, screen=screen), _schema(left, right))
         return pairs.repartition(self.left * self.bands, "row_id_a") if screen.k else pairs

@@ -68,25 +68,27 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
     ``None`` means that the search is better left to joins. With ``always_skips``, rows skip the long columns that
     the threshold allows even if the matrix is not crowded. Lists that the tasks could finish have their ``rank``.
     """
-    form, bar, spark = _form_of(index.measure), index.comparison.bar, index.cells.spark
-    if form is None or index.cells.rows < limits.block_cells(spark):
+    form, bar, spark = _form_of(index.measure), index.comparison.bar, index.stored.spark
+    if form is None or index.stored.rows < limits.block_cells(spark):
         return None
-    if not (blocks := plan_blocks(index.cells.frame, index.cells.frame, index.load.matches, k)):
+    if not (blocks := plan_blocks(index.stored.frame, index.stored.frame, index.load.matches, k)):
         return None
     work = index.load.matches if form.term else blocks.pairs
-    has_excess = work > _DENSE_PAIRS_PER_CELL * index.cells.rows if k else bar is not None
+    has_excess = work > _DENSE_PAIRS_PER_CELL * index.stored.rows if k else bar is not None
     skips = always_skips or (index.load.crowded and has_excess)
-    counts = index.measure.ignores_weights and not form.term and "copies" not in index.cells.frame.columns
+    counts = index.measure.ignores_weights and not form.term and "copies" not in index.stored.frame.columns
     if skips and (bar is None or form.ceiling is None):
-        if not (k and counts) or blocks.pairs > _MASKED_PAIRS_PER_CELL * index.cells.rows:
+        if not (k and counts) or blocks.pairs > _MASKED_PAIRS_PER_CELL * index.stored.rows:
             return None
         skips = False
 
-    cells, shared = index.filled_cells(), ["row_id", "col_id", "norm", F.expr("bigint(copies) AS copies")]
+    cells = index.sized_cells() if skips else index.packable_cells()
+    shared = [name for name in ("row_id", "col_id", "norm") if name in cells.columns]
+    shared.append(F.expr("bigint(copies) AS copies"))
     if skips:
         # The fraction puts columns of equal length into one order for all rows.
         heft = F.expr(f"if(length > {limits.long_column(spark)}, length + pmod(hash(col_id), 65536) / 65536D, 0D)")
-        cells, shared = index.sized_cells(), [*shared, heft.alias("heft"), index.term("weight", "weight").alias("mass")]
+        shared += [heft.alias("heft"), index.term("weight", "weight").alias("mass")]
     weight = F.lit(1.0) if index.measure.ignores_weights else F.expr("double(weight)")
     score = formulas.among(float(index.comparison.num_columns), form.score)
     lowest = 0.0 if index.comparison.threshold is None else -np.inf if bar is None else bar
@@ -97,7 +99,7 @@ def screened_overlaps(index: MatrixIndex, k: int | None, *, always_skips: bool =
     )
     left = cells.select(*shared, (weight if form.term else weight * F.col("copies")).alias("weight"))
     right = cells.select(*shared, form.factor(weight).alias("weight"))
-    if form.factor is F.positive and "copies" not in index.cells.frame.columns:
+    if form.factor is F.positive and "copies" not in index.stored.frame.columns:
         left = right
     if k and blocks.can_rank and index.comparison.cuts_in_rank_order:
         return blocks.rank(left, right, screen, index.comparison.include_self).where(f"rank <= {k}")

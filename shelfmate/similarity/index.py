@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import copy
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scores import DECIMALS, comparable
-from shelfmate.limits import pruning_pairs, require_positive
+from shelfmate.limits import block_cells, pruning_pairs, require_positive
 from shelfmate.operators.joins import JoinLoad, Reduce, as_side, join_and_reduce, lookup
 from shelfmate.operators.matrices import rescale_rows, weight_of, with_row_statistics
 from shelfmate.similarity.copies import column_digest, merge_equal_columns, merging_may_pay
 from shelfmate.similarity.measures import Measure, RowFacts, measure_named
-from shelfmate.sources.scratch import Stored, Table, store
+from shelfmate.sources.scratch import Stored, Table, frame_of, store
 
 # Looking for equal columns costs about as much as this many pairs per cell.
 _PAIRS_WORTH_A_PASS = 20
@@ -86,26 +87,41 @@ class MatrixIndex:
 
     Strategies pass *overlaps* around: row_id_a, row_id_b, norm_a, norm_b, dot (the sum of the terms) and
     shared (the number of shared columns). A column may stand for several equal ones, counted in ``copies``.
+
+    Packed blocks count the cells of a row by themselves. Where that count is the norm, the ``stored`` cells may
+    therefore come ``without_norms``, which are then joined to them only for a strategy that asks for :attr:`cells`.
     """
 
-    def __init__(self, weighted: Table, comparison: Comparison) -> None:
-        self.cells = store(weighted)
-        self.load = JoinLoad.within(self.cells, "col_id", column_digest(self.cells))
+    def __init__(self, weighted: Table, comparison: Comparison, *, without_norms: bool = False) -> None:
+        self.stored = stored = store(weighted)
+        self.without_norms, self._with_norms = without_norms, cache(lambda: weigh(stored, comparison))
+        self.load = JoinLoad.within(stored, "col_id", column_digest(stored))
         self.comparison = replace(comparison, num_columns=comparison.num_columns or max(self.load.sizes.rows, 1))
         self.measure: Measure = comparison.measure
-        self._cooccurrences = (int(self.load.matches) + self.cells.rows) // 2
+        self._cooccurrences = (int(self.load.matches) + stored.rows) // 2
         self._recounts = self.measure.recount is not None and not _sums_are_exact(self.cells)
-        is_costly = self.load.matches > max(pruning_pairs(self.cells.spark), _PAIRS_WORTH_A_PASS * self.cells.rows)
+        is_costly = self.load.matches > max(pruning_pairs(stored.spark), _PAIRS_WORTH_A_PASS * stored.rows)
         if is_costly and merging_may_pay(self.load.sizes.frame.selectExpr("right_rows AS size", "digest")):
             merged = merge_equal_columns(self.cells)
             if merged is not self.cells:
-                self.cells, self.load = merged, JoinLoad.within(merged, "col_id")
+                self.stored, self.without_norms, self.load = merged, False, JoinLoad.within(merged, "col_id")
 
     @classmethod
     def build(cls, cells: Table, comparison: Comparison) -> MatrixIndex:
         """Index raw cells, which must be unique by (row_id, col_id)."""
+        measure = comparison.measure
+        if measure.norm is F.count and not measure.normalize:
+            gaps = " OR ".join(f"`{name}` IS NULL" for name in frame_of(cells).columns)
+            cells = store(cells, incomplete_cells=f"count_if({gaps})")
+            if cells.rows >= block_cells(cells.spark) and not cells.facts["incomplete_cells"]:
+                return cls(cells, comparison, without_norms=True)
         return cls(weigh(cells, comparison), comparison)
 
+    @property
+    def cells(self) -> Stored:
+        """The cells with the facts of their rows."""
+        return self._with_norms() if self.without_norms else self.stored
+
     def compared_by(self, measure: Measure) -> MatrixIndex:
         """The same cells under another measure that normalises and norms them alike."""
         other = copy.copy(self)
@@ -120,6 +136,10 @@ class MatrixIndex:
         """The cells with ``weight``, ``norm``, and the ``copies`` of their column."""
         return _with_defaults(self.cells.frame, weight=1.0, norm=0.0, copies=1)
 
+    def packable_cells(self) -> DataFrame:
+        """:meth:`filled_cells`, less a ``norm`` that the blocks can count."""
+        return _with_defaults(self.stored.frame, weight=1.0, copies=1) if self.without_norms else self.filled_cells()
+
     def sized_cells(self) -> DataFrame:
         """The cells with ``weight``, ``norm``, and the ``copies`` and ``length`` of their column."""
         lengths = self.load.sizes.project("col_id", "right_rows AS length")

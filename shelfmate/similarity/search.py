@@ -122,8 +122,8 @@ def _as_lists(ranked: DataFrame) -> DataFrame:
 
 def _many_copies(index: MatrixIndex, kept: int) -> Stored | None:
     """The surplus copies among the rows, if there are enough of them to make a column long."""
-    surplus = surplus_rows(index.cells, kept) if index.load.crowded else None
-    return surplus if surplus and surplus.rows > long_column(index.cells.spark) else None
+    surplus = surplus_rows(index.stored, kept) if index.load.crowded else None
+    return surplus if surplus and surplus.rows > long_column(index.stored.spark) else None
 
 
 def _without(index: MatrixIndex, surplus: Stored, comparison: Comparison) -> MatrixIndex:

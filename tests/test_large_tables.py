@@ -307,3 +307,17 @@ def test_users_are_fingerprinted_in_full_only_if_many_look_alike(session, monkey
     built = MatrixIndex.build(as_cells(session, matrix), comparison)
     assert len(passes) == twins - 1 and built.load.matches == 12 * 25**2
     assert_lists(search.nearest_in(built, 3), matrix, comparison, 3)
+
+
+def test_audiences_too_many_to_broadcast_are_not_joined_to_the_cells(session, monkeypatch):
+    session.conf.set(limits.BROADCAST_BYTES, -1)
+    matrix, comparison, stored, materialize = even_matrix(), Comparison("loglikelihood"), [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda frame: stored.append(frame.columns) or materialize(frame))
+    assert_lists(nearest_rows(as_cells(session, matrix), comparison, 3), matrix, comparison, 3)
+    assert stored and not any("norm" in columns for columns in stored)
+
+
+def test_a_cell_without_a_column_counts_in_the_size_of_its_row(session):
+    cells = session.createDataFrame([(1, 7), (1, None), (2, 7), (None, 7)], ["row_id", "col_id"])
+    lists = nearest_rows(cells, Comparison("tanimoto"))
+    assert rows(lists, "row_id", "neighbour_id", "similarity") == [(1, 2, 0.5), (2, 1, 0.5)]
