@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.functions.ids import id_to_index
-from shelfmate.operators.joins import lookup_both
+from shelfmate.operators.joins import as_side, lookup
 from shelfmate.operators.preferences import item_index
 from shelfmate.plans.preference_matrix import read_item_index
 from shelfmate.similarity.index import Comparison
 from shelfmate.similarity.search import nearest_rows, picked_pairs
-from shelfmate.sources.scratch import Table, in_place, materialize, store
+from shelfmate.sources.scratch import Table, frame_of, in_place, materialize
 from shelfmate.sources.sinks import write_item_pairs
 from shelfmate.sources.tables import write_table
 
 
 def write_indexed_model(holdings: Table, folder: str, comparison: Comparison, list_size: int = 100) -> None:
     """Store ``item_index``, and a ``similarity_matrix`` of indexes alone. Items with one index count as one."""
-    holdings = store(holdings).frame
+    # Both tables drop repeats by themselves. Unless the holdings are stored first, Spark does that in one shuffle.
+    holdings = frame_of(holdings)
     write_table(item_index(holdings), f"{folder}/item_index")
     cells = holdings.select(id_to_index("item_id"), "user_id").toDF("row_id", "col_id").distinct()
     write_table(nearest_rows(cells, comparison, list_size).drop("dot", "shared"), f"{folder}/similarity_matrix")
@@ -26,9 +27,11 @@ def write_indexed_model(holdings: Table, folder: str, comparison: Comparison, li
 def export_indexed_model(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Publish a stored model as text under the smallest id of each index; return the pairs with their indexes."""
     pairs = picked_pairs(spark.read.parquet(f"{folder}/similarity_matrix"))
-    index = read_item_index(spark, folder)
-    ids = in_place(index.selectExpr("item_index AS row", "struct(kept_id, item_index) AS item"))
-    ordered = lookup_both(pairs, ids, "row").selectExpr("sort_array(array(item_a, item_b)) AS items", "similarity")
+    ids = in_place(read_item_index(spark, folder).selectExpr("item_index AS row", "kept_id"))
+    for side in "ab":
+        pairs = lookup(pairs, as_side(ids, side), f"row_{side}", even_keys=True)
+    items = ", ".join(f"struct(kept_id_{side} AS kept_id, row_{side} AS item_index)" for side in "ab")
+    ordered = pairs.selectExpr(f"sort_array(array({items})) AS items", "similarity")
     exported = materialize(
         ordered.selectExpr(
             "items[0].kept_id AS item_a",

@@ -321,3 +321,15 @@ def test_a_cell_without_a_column_counts_in_the_size_of_its_row(session):
     cells = session.createDataFrame([(1, 7), (1, None), (2, 7), (None, 7)], ["row_id", "col_id"])
     lists = nearest_rows(cells, Comparison("tanimoto"))
     assert rows(lists, "row_id", "neighbour_id", "similarity") == [(1, 2, 0.5), (2, 1, 0.5)]
+
+
+def test_an_export_stores_neither_the_holdings_nor_half_mapped_pairs(session, tmp_path, monkeypatch):
+    session.conf.set(limits.BROADCAST_BYTES, -1)
+    # The ids -1, 2**32 and 1 have the indexes 0, 1 and 1, and the id -6 has 5.
+    log, stored, materialize = [(7, -1), (7, 2**32), (7, 1), (8, 1), (8, -6), (8, -6)], [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda frame: stored.extend(frame.columns) or materialize(frame))
+    held = session.createDataFrame(log, ["user_id", "item_id"])
+    indexed_similarity.write_indexed_model(held, f"{tmp_path}/model", Comparison("tanimoto"))
+    pairs = indexed_similarity.export_indexed_model(session, f"{tmp_path}/model", f"{tmp_path}/pairs")
+    assert rows(pairs) == [(-6, 1, 5, 1, 0.5), (-1, 1, 0, 1, 0.5)]
+    assert stored and not {"item_id", "row_a"} & set(stored)
