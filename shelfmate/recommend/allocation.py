@@ -55,7 +55,9 @@ def plan_mailing(holdings: Table, neighbours: DataFrame, per_user: int = 3, per_
         lists = votes.entries.frame.where("weight IS NOT NULL OR NOT item <=> candidate")
         if is_slow and (rest := votes.best(None, floors=floors)) is not None and rest.count() <= few:
             return allocate(_unsettled(rest, settled), per_user, per_item, settled)
-        taken, floors = _from_votes(votes, quotas, settled, floors) if votes.count > few / 2 else (None, [])
+        # In a join, every held item also meets its own entry.
+        is_costly = votes.count + held.rows > few / 2
+        taken, floors = _from_votes(votes, quotas, settled, floors) if is_costly else (None, [])
         if taken is None or not taken.rows:
             break
         settled = store(settled.frame.union(taken.frame)) if settled else taken
