@@ -333,3 +333,12 @@ def test_an_export_stores_neither_the_holdings_nor_half_mapped_pairs(session, tm
     pairs = indexed_similarity.export_indexed_model(session, f"{tmp_path}/model", f"{tmp_path}/pairs")
     assert rows(pairs) == [(-6, 1, 5, 1, 0.5), (-1, 1, 0, 1, 0.5)]
     assert stored and not {"item_id", "row_a"} & set(stored)
+
+
+def test_a_batch_copies_only_the_rules_of_its_own_items(session, monkeypatch):
+    (_, rules, (items, table)), made, votes = baskets_and_rules(session), [], neighbourhood.Votes
+    expected = rows(neighbourhood.best_add_on(items, table))
+    unused = session.range(5000).selectExpr("concat('unsold', id)", "'a'", "1D")
+    monkeypatch.setattr(neighbourhood, "Votes", lambda *args, **more: made.append(votes(*args, **more)) or made[-1])
+    assert expected and rows(neighbourhood.best_add_on(items, table.union(unused))) == expected
+    assert made[0].entries.rows < len(rules) + 250
